@@ -1,0 +1,61 @@
+"""Ingesting spreadsheet exports, whose quoted fields hold commas, doubled quotes and line breaks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakedock.catalog import DELIVERY_KEY, INVALID, OK, VALID
+from lakedock.functions.text import column, matches_pattern
+from lakedock.operators.reconcile import ReconciliationError
+from lakedock.operators.split import split
+from lakedock.plans.deliveries import FILES_PER_WAVE, admit, waves
+from lakedock.plans.lake import Lake
+from lakedock.plans.run import Run, log_success
+from lakedock.sources.dialects import LOSSLESS
+from lakedock.sources.feeds import Feed, read_files
+from lakedock.sources.files import list_files, with_header
+from lakedock.sources.readers import read_parquet, read_written_csv
+from lakedock.sources.sinks import write_csv, write_parquet
+
+SPREADSHEET_FEED = Feed(pattern="*", exact_header=True, spreadsheet=True)
+
+
+def ingest_spreadsheets(
+    spark: SparkSession, lake: Lake, feed: Feed = SPREADSHEET_FEED, *, files_per_wave: int = FILES_PER_WAVE
+) -> dict[str, int]:
+    """Rebuild the lake's three zones from all exports in its ingress; return the rows written to each.
+
+    Exports are many and small, so each zone is one dataset with ``source`` and ``file_name`` as columns.
+    The sides are written in the exports' own dialect and read back to exactly the same values. A file
+    with another header is reported and gives no rows. The files stay in ingress.
+    """
+    with Run(lake.ingress, lake.audit) as run:
+        with run.stage("guard"):
+            exports = list_files(spark, lake.ingress).where(matches_pattern(F.col("file_name"), feed.pattern))
+            files, n_files = admit(run, with_header(exports).withColumn("archived", F.lit(False)), feed)
+
+        with run.stage("raw", files):
+            parsed = spark.createDataFrame([], feed.raw_schema).limit(0)
+            for wave in waves(files, n_files[OK], files_per_wave):
+                parsed = parsed.unionByName(read_files(wave, feed))
+            n_rows = {"raw": write_parquet(parsed, lake.raw)}
+            log_success("raw", n_rows["raw"])
+
+        raw = read_parquet(spark, lake.raw, feed.raw_schema).select(*map(column, feed.columns), *DELIVERY_KEY)
+        for side, rows, zone in zip((VALID, INVALID), split(raw, feed.rule), (lake.valid, lake.invalid)):
+            with run.stage(side, files):
+                n_rows[side] = write_csv(rows, zone, dialect=LOSSLESS)
+                log_success(side, n_rows[side])
+        if n_rows[VALID] + n_rows[INVALID] != n_rows["raw"]:
+            raise ReconciliationError(f"The published rows don't add up to the raw rows: {n_rows}")
+    return n_rows
+
+
+def read_spreadsheet_sides(spark: SparkSession, lake: Lake, feed: Feed = SPREADSHEET_FEED) -> DataFrame:
+    """The records of both sides, with a ``flag`` naming the side."""
+    valid, invalid = (
+        read_written_csv(spark, zone, feed.published_schema, LOSSLESS).withColumn("flag", F.lit(side))
+        for side, zone in ((VALID, lake.valid), (INVALID, lake.invalid))
+    )
+    return valid.unionByName(invalid)
