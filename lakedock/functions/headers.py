@@ -16,7 +16,7 @@ NONSTANDARD = "nonstandard"
 
 def header_fields(header: Column) -> Column:
     """The names in a raw first line as they are spelled; none if the line is null or blank."""
-    line = without_final_cr(F.regexp_replace(header, "^﻿", ""))
+    line = without_final_cr(F.regexp_replace(header, "^\N{BYTE ORDER MARK}", ""))
     return F.when(~is_blank(line), csv_line.fields(line)).otherwise(F.array().cast("array<string>"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 BLANK_CHARACTERS = "".join(map(chr, range(0x21)))
 
 # What a reader puts in place of bytes that are not UTF-8.
-REPLACEMENT_CHARACTER = "�"
+REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
 def column(name: str) -> Column:

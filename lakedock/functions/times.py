@@ -26,3 +26,8 @@ def hour_start(time: Column) -> Column:
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Elapsed seconds as an exact decimal."""
     return (later - earlier).cast("decimal(18,6)")
+
+
+def in_utc(instant: Column) -> Column:
+    """The zone-less UTC time of a timestamp that has a zone."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")

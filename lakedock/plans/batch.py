@@ -19,10 +19,10 @@ from lakedock.operators.ranking import greatest_per_key
 from lakedock.plans.deliveries import FILES_PER_WAVE, admit, publish_files
 from lakedock.plans.lake import Lake
 from lakedock.plans.run import Run, log, utc_now
-from lakedock.session import materialize
+from lakedock.session import materialize_measured
 from lakedock.sources import storage
 from lakedock.sources.feeds import CATALOG_FEED, Feed
-from lakedock.sources.files import list_files, move_files, path_under, with_exists, with_header
+from lakedock.sources.files import list_files, move_files, path_under
 from lakedock.sources.merged_table import MergedTable
 
 MANIFEST_COLUMNS = (*DELIVERY_KEY, "n_bytes", "n_rows", "n_valid", "n_invalid")
@@ -55,9 +55,7 @@ def ingest_batch(
     with Run(storage.join(lake.ingress, "*", feed.pattern), lake.audit) as run:
         with run.stage("guard"):
             waiting = list_files(spark, lake.ingress).where(matches_pattern(F.col("file_name"), feed.pattern))
-            # Asking for each waiting name costs the same however large the archive has grown.
-            waiting = with_exists(waiting, "archived", path_under(spark, lake.archive))
-            files, n_files = admit(run, with_header(waiting), feed)
+            files, n_files = admit(run, waiting, feed, lake.archive)
         if n_files[OK]:
             _commit(run, publish_files(run, files, n_files[OK], lake, feed, files_per_wave), lake)
         else:
@@ -71,11 +69,16 @@ def _commit(run: Run, published: DataFrame, lake: Lake) -> None:
         if lake.manifest is not None:
             manifest_table(lake.manifest).merge(published.select(*MANIFEST_COLUMNS, utc_now().alias("recorded_at")))
         files = published.select(*DELIVERY_KEY, "path", "n_bytes", "modified_at")
-        moves = materialize(move_files(files, path_under(published.sparkSession, lake.archive)), "moves")
-
-    stayed = F.col("problem").isNotNull()
-    run.audit(moves, "archive", F.when(stayed, FAILED).otherwise(OK), detail=F.col("problem"))
+        moves, stayed = materialize_measured(
+            move_files(files, path_under(published.sparkSession, lake.archive)).hint("rebalance"),
+            "moves",
+            n_files=F.count("problem"),
+            example=F.min(F.concat("path", F.lit(": "), "problem")),
+        )
+
+    problem = F.col("problem")
+    run.audit(moves, "archive", F.when(problem.isNull(), OK).otherwise(FAILED), detail=problem)
     with run.stage("archive"):
-        if (file := moves.where(stayed).first()) is not None:
-            raise OSError(f"Not all files were archived, among them {file.path}: {file.problem}")
+        if stayed["n_files"]:
+            raise OSError("{n_files} files could not be archived, such as {example}".format(**stayed))
     log.info("SUCCESS: archive")

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakedock.catalog import DELIVERY_KEY, FAILED, INVALID, OK, SKIPPED, VALID
@@ -21,10 +23,11 @@ from lakedock.operators.reconcile import ReconciliationError
 from lakedock.operators.split import split
 from lakedock.plans.lake import Lake
 from lakedock.plans.run import Run, log, log_success
-from lakedock.session import materialize
-from lakedock.sources import zones
+from lakedock.session import materialize_measured
+from lakedock.sources import storage, zones
 from lakedock.sources.feeds import CATALOG_FEED, Feed, read_files
-from lakedock.sources.files import with_exists
+from lakedock.sources.files import existing, inspected
+from lakedock.sources.readers import no_rows
 from lakedock.sources.sinks import write_csv, write_parquet
 
 # Bounds the list of paths that Spark plans a scan from, and the table of headers that is broadcast.
@@ -34,22 +37,32 @@ _COUNT_OF_STAGE = {"raw": "n_rows", VALID: "n_valid", INVALID: "n_invalid"}
 _REFUSALS_LOGGED = 20
 
 
-def admit(run: Run, files: DataFrame, feed: Feed) -> tuple[DataFrame, dict[str, int]]:
-    """Decide on ``files`` (with ``archived`` and their header) and report the decisions.
+@dataclass(frozen=True)
+class _Counts:
+    """Each delivery's raw, valid and invalid rows, and per stage the totals that its write must show."""
+
+    deliveries: DataFrame
+    totals: dict
+
+
+def admit(run: Run, files: DataFrame, feed: Feed, archive: str | None = None) -> tuple[DataFrame, dict[str, int]]:
+    """Check ``files`` against the archive and the feed before anything is written, and report the outcome.
 
     Returns the files to ingest, and the number of files with each status.
     """
     detail = F.when(F.col("archived"), "name found in the archive").otherwise(feed.refusal())
     status = F.when(F.col("archived"), SKIPPED).when(F.col("detail").isNotNull(), FAILED).otherwise(OK)
-    judged = materialize(files.withColumn("detail", detail).withColumn("status", status), "guard")
+    judged, n_files = materialize_measured(
+        inspected(files, archive).withColumn("detail", detail).withColumn("status", status).hint("rebalance"),
+        "guard",
+        **{outcome: F.count_if(F.col("status") == outcome) for outcome in (OK, SKIPPED, FAILED)},
+    )
     run.audit(judged, "guard", F.col("status"), detail=F.col("detail"))
-
-    n_files = {OK: 0, SKIPPED: 0, FAILED: 0} | dict(judged.groupBy("status").count().collect())
     log.info("guard: %(ok)d files taken, %(skipped)d already archived, %(failed)d refused", n_files)
     if n_files[FAILED]:
         for file in judged.where(F.col("status") == FAILED).take(_REFUSALS_LOGGED):
             log.warning("refused %s/%s: %s", file.source, file.file_name, file.detail)
-    return judged.where(F.col("status") == OK).drop("status", "detail", "archived"), n_files
+    return judged.where(F.col("status") == OK).select(*files.columns, "header", "has_rows"), n_files
 
 
 def waves(files: DataFrame, n_files: int, files_per_wave: int) -> Iterator[DataFrame]:
@@ -67,26 +80,25 @@ def publish_files(
     for wave in waves(files, n_files, files_per_wave):
         with run.stage("raw", wave):
             raw, written = _write_raw(wave, lake.raw, feed)
-            counted = _count_rows(raw, wave, feed)
-            expected = _expected_tallies(counted)
-            _confirm(run, "raw", written, expected, counted)
-        _write_sides(run, raw, counted, expected, lake, feed)
-        published.append(counted)
+            counts = _count(raw, wave, feed)
+            _confirm(run, "raw", written, counts)
+        _write_sides(run, raw, counts, lake, feed)
+        published.append(counts.deliveries)
     return reduce(DataFrame.unionByName, published)
 
 
-def publish_rows(rows: DataFrame, deliveries: DataFrame, lake: Lake, feed: Feed = CATALOG_FEED) -> None:
-    """Publish ``deliveries`` from their raw ``rows``, in place of whatever they had on either side.
+def publish_rows(rows: DataFrame, lake: Lake, deliveries: DataFrame | None = None, feed: Feed = CATALOG_FEED) -> None:
+    """Publish ``deliveries`` (by default all) from their raw ``rows``, in place of their earlier output.
 
     This is how a corrected delivery is retried. One that is left without rows on a side ends with
     only a header there; deliveries that are not listed keep their output.
     """
-    deliveries = deliveries.select(*DELIVERY_KEY).distinct()
-    own_rows = rows.join(deliveries, list(DELIVERY_KEY), "left_semi")
     with Run(f"publishing to {lake.valid} and {lake.invalid}", lake.audit) as run:
         with run.stage("raw"):
-            counted = _count_rows(rows, deliveries, feed)
-        _write_sides(run, own_rows.hint("rebalance", *DELIVERY_KEY), counted, _expected_tallies(counted), lake, feed)
+            counts = _count(rows, None if deliveries is None else deliveries.select(*DELIVERY_KEY).distinct(), feed)
+        if deliveries is not None:
+            rows = rows.join(counts.deliveries, list(DELIVERY_KEY), "left_semi")
+        _write_sides(run, rows.hint("rebalance", *DELIVERY_KEY), counts, lake, feed)
 
 
 def read_sides(spark: SparkSession, lake: Lake, feed: Feed = CATALOG_FEED) -> DataFrame:
@@ -98,60 +110,70 @@ def read_sides(spark: SparkSession, lake: Lake, feed: Feed = CATALOG_FEED) -> Da
     return valid.unionByName(invalid).select(*DELIVERY_KEY, *map(column, feed.columns), "flag")
 
 
+def _delivery_checksum(copies: Column | None = None) -> Column:
+    """Equal for two sets of rows only if each delivery has as many rows in the one as in the other."""
+    return checksum(*map(F.col, DELIVERY_KEY), copies=copies)
+
+
 def _tallied(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    """``rows``, counted as they are written. The checksum ties the count to the individual deliveries."""
+    """``rows``, tallied as they are written, which spares reading the CSV back to count it."""
     tally = Observation()
-    key = [F.col(name) for name in DELIVERY_KEY]
-    return rows.observe(tally, F.count("*").alias("n_rows"), checksum(*key).alias("checksum")), tally
-
-
-def _expected_tallies(counted: DataFrame) -> dict[str, dict]:
-    """For each stage, the tally that its write has if every delivery got the rows it was counted with."""
-    key = [F.col(name) for name in DELIVERY_KEY]
-    tallies = (
-        F.struct(
-            F.coalesce(F.sum(count), F.lit(0)).alias("n_rows"), checksum(*key, copies=F.col(count)).alias("checksum")
-        ).alias(stage)
-        for stage, count in _COUNT_OF_STAGE.items()
-    )
-    return counted.agg(*tallies).first().asDict(recursive=True)
+    return rows.observe(tally, F.count("*").alias("n_rows"), _delivery_checksum().alias("checksum")), tally
 
 
-def _confirm(run: Run, stage: str, written: dict, expected: dict[str, dict], counted: DataFrame) -> None:
-    if written != expected[stage]:
-        raise ReconciliationError(f"Stage {stage} wrote {written}, but the raw rows call for {expected[stage]}")
-    log_success(stage, written["n_rows"])
-    run.audit(counted, stage, n_rows=F.col(_COUNT_OF_STAGE[stage]))
+def _count(rows: DataFrame, deliveries: DataFrame | None, feed: Feed) -> _Counts:
+    counted = rows.groupBy(*DELIVERY_KEY).agg(*side_counts(feed.rule))
+    if deliveries is not None:
+        counted = deliveries.join(counted, list(DELIVERY_KEY), "left").fillna(0, list(_COUNT_OF_STAGE.values()))
+    totals = {}
+    for stage, count in _COUNT_OF_STAGE.items():
+        totals[f"{stage}_rows"] = F.coalesce(F.sum(count), F.lit(0))
+        totals[f"{stage}_checksum"] = _delivery_checksum(F.col(count))
+        totals[f"{stage}_empty"] = F.count_if(F.col(count) == 0)
+    return _Counts(*materialize_measured(counted, "counts", **totals))
 
 
-def _count_rows(rows: DataFrame, deliveries: DataFrame, feed: Feed) -> DataFrame:
-    """``deliveries`` with their counts. Valid plus invalid is the raw count, as the sides are complements."""
-    counts = rows.groupBy(*DELIVERY_KEY).agg(*side_counts(feed.rule))
-    counted = deliveries.join(counts, list(DELIVERY_KEY), "left").fillna(0, list(_COUNT_OF_STAGE.values()))
-    return materialize(counted, "counts")
+def _confirm(run: Run, stage: str, written: dict, counts: _Counts) -> None:
+    """Raise unless a write gave every delivery the rows it was counted with; otherwise audit those counts.
 
+    The sides' counts add up to the raw count, so passing all three proves raw = valid + invalid per file.
+    """
+    expected = {"n_rows": counts.totals[f"{stage}_rows"], "checksum": counts.totals[f"{stage}_checksum"]}
+    if written != expected:
+        raise ReconciliationError(f"Stage {stage} wrote {written}, but the raw rows call for {expected}")
+    log_success(stage, written["n_rows"])
+    run.audit(counts.deliveries, stage, n_rows=F.col(_COUNT_OF_STAGE[stage]))
 
-def _write_raw(files: DataFrame, zone: str, feed: Feed) -> tuple[DataFrame, dict]:
-    """Copy ``files`` into the raw zone; return the copy and the tally of the write."""
-    spark = files.sparkSession
-    with_rows = files.where("has_rows")
-    rows, tally = _tallied(read_files(with_rows, feed))
+
+def _write_raw(wave: DataFrame, zone: str, feed: Feed) -> tuple[DataFrame, dict]:
+    """Copy a wave of files into the raw zone; return the copy and the tally of the write."""
+    spark = wave.sparkSession
+    rows, tally = _tallied(read_files(wave.where("has_rows"), feed))
     write_parquet(rows, zone, zones.PER_DELIVERY)
 
-    # A file without rows gets no folder. It has one only if it was emptied after a stopped launch.
-    without_rows = files.where(~F.col("has_rows")).select(zones.delivery_folder(spark, zone).alias("path"))
-    for folder in with_exists(without_rows, "stale", F.col("path")).where("stale").collect():
-        write_parquet(spark.createDataFrame([], feed.raw_schema).drop(*DELIVERY_KEY), folder.path)
-    return zones.read_raw_deliveries(with_rows, zone, feed.raw_schema), tally.get
+    filled, empty = [], []
+    for source, file_name, has_rows in wave.select(*DELIVERY_KEY, "has_rows").collect():
+        (filled if has_rows else empty).append((source, file_name))
+    _clear_raw(spark, zone, feed, empty)
+    return zones.read_raw_deliveries(spark, zone, feed.raw_schema, filled), tally.get
+
+
+def _clear_raw(spark: SparkSession, zone: str, feed: Feed, deliveries: list[tuple[str, str]]) -> None:
+    """Empty the raw folders of files without rows. One has a folder only if it was emptied between tries."""
+    if not deliveries:
+        return
+    zone = storage.qualified(spark, zone)
+    folders = pa.table({"path": [zones.delivery_folder(zone, *delivery) for delivery in deliveries]})
+    for stale in existing(spark.createDataFrame(folders)).collect():
+        write_parquet(no_rows(spark, feed.raw_schema).drop(*DELIVERY_KEY), stale.path)
 
 
-def _write_sides(
-    run: Run, raw: DataFrame, counted: DataFrame, expected: dict[str, dict], lake: Lake, feed: Feed
-) -> None:
+def _write_sides(run: Run, raw: DataFrame, counts: _Counts, lake: Lake, feed: Feed) -> None:
     sides = split(raw.select(*map(column, feed.columns), *DELIVERY_KEY), feed.rule)
     for side, side_rows, zone in ((VALID, sides.valid, lake.valid), (INVALID, sides.invalid, lake.invalid)):
-        with run.stage(side, counted):
+        with run.stage(side, counts.deliveries):
             rows, tally = _tallied(side_rows)
             write_csv(rows, zone, zones.PER_DELIVERY)
-            zones.write_headers_only(counted.where(F.col(_COUNT_OF_STAGE[side]) == 0), zone, feed.columns)
-            _confirm(run, side, tally.get, expected, counted)
+            if counts.totals[f"{side}_empty"]:
+                zones.write_headers_only(counts.deliveries.where(F.col(_COUNT_OF_STAGE[side]) == 0), zone, feed.columns)
+            _confirm(run, side, tally.get, counts)

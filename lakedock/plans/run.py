@@ -66,7 +66,7 @@ class Run:
             F.lit(detail).cast("string").alias("detail"),
             utc_now().alias("logged_at"),
         )
-        events.hint("rebalance").write.mode("append").parquet(self._audit_folder)
+        events.write.mode("append").parquet(self._audit_folder)
 
     @contextmanager
     def stage(self, stage: str, deliveries: DataFrame | None = None) -> Iterator[None]:

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakedock.catalog import CATALOG_FILE, INVALID, OK, SKIPPED, VALID
+from lakedock.catalog import CATALOG_FILE, DELIVERY_KEY, INVALID, OK, SKIPPED, VALID
 from lakedock.functions.rules import has_image
 from lakedock.operators.reconcile import ReconciliationError
 from lakedock.operators.split import split, with_flag
@@ -116,7 +116,7 @@ def _ingest(
     waiting = storage.join(lake.ingress, file_name)
     archived = output_path(lake.archive, source, file_name)
     raw_copy = raw_path(lake.raw, source, file_name)
-    delivery = spark.range(1, numPartitions=1).select(F.lit(source).alias("source"), F.lit(file_name).alias("file_name"))
+    delivery = spark.range(1, numPartitions=1).select(F.lit(source), F.lit(file_name)).toDF(*DELIVERY_KEY)
     n_rows: dict[str, int] = {}
 
     with Run(f"{source}/{file_name}", lake.audit) as run:

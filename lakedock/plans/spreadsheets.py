@@ -14,8 +14,8 @@ from lakedock.plans.lake import Lake
 from lakedock.plans.run import Run, log_success
 from lakedock.sources.dialects import LOSSLESS
 from lakedock.sources.feeds import Feed, read_files
-from lakedock.sources.files import list_files, with_header
-from lakedock.sources.readers import read_parquet, read_written_csv
+from lakedock.sources.files import list_files
+from lakedock.sources.readers import no_rows, read_parquet, read_written_csv
 from lakedock.sources.sinks import write_csv, write_parquet
 
 SPREADSHEET_FEED = Feed(pattern="*", exact_header=True, spreadsheet=True)
@@ -33,10 +33,10 @@ def ingest_spreadsheets(
     with Run(lake.ingress, lake.audit) as run:
         with run.stage("guard"):
             exports = list_files(spark, lake.ingress).where(matches_pattern(F.col("file_name"), feed.pattern))
-            files, n_files = admit(run, with_header(exports).withColumn("archived", F.lit(False)), feed)
+            files, n_files = admit(run, exports, feed)
 
         with run.stage("raw", files):
-            parsed = spark.createDataFrame([], feed.raw_schema).limit(0)
+            parsed = no_rows(spark, feed.raw_schema)
             for wave in waves(files, n_files[OK], files_per_wave):
                 parsed = parsed.unionByName(read_files(wave, feed))
             n_rows = {"raw": write_parquet(parsed, lake.raw)}

@@ -21,7 +21,7 @@ from lakedock.plans.run import log
 from lakedock.session import materialize, work_folder
 from lakedock.sources import storage
 from lakedock.sources.readers import read_parquet, with_folder_text
-from lakedock.sources.sinks import Layout, write_parquet
+from lakedock.sources.sinks import PARALLEL, Layout, write_parquet
 from lakedock.sources.tables import read_table, table_query, text_schema
 
 HELD = "held"
@@ -34,7 +34,7 @@ def _names_where(conditions: dict[str, Column]) -> Column:
     return null_if_empty(F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items())))
 
 
-def _store(rows: DataFrame, path: str, layout: Layout = Layout()) -> DataFrame:
+def _store(rows: DataFrame, path: str, layout: Layout = PARALLEL) -> DataFrame:
     write_parquet(rows, path, layout)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
@@ -97,7 +97,8 @@ def delivery_quality_gate(spark: SparkSession, tables: str, output: str | None =
     """
     output = output or work_folder(spark, "gate")
     rows = read_table(spark, tables, "catalog_rows")
-    verdicts = _store(delivery_verdicts(rows, read_table(spark, tables, "feed_rules")), storage.join(output, "verdicts"))
+    verdicts = delivery_verdicts(rows, read_table(spark, tables, "feed_rules"))
+    verdicts = _store(verdicts, storage.join(output, "verdicts"))
 
     # Stored on their own, the held deliveries are broadcast for as long as they are few.
     held = materialize(verdicts.where(F.col("verdict") == HELD).select(*DELIVERY_KEY, "verdict"), "held")

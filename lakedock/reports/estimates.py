@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakedock.catalog import CATALOG_COLUMNS
@@ -33,9 +33,8 @@ def approx_distinct_products(spark: SparkSession, tables: str) -> DataFrame:
         .groupBy("flag", "source")
         .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg(product, _HLL_LOG_REGISTERS).alias("sketch"))
     )
-    return (
-        sketches.groupingSets([["source", "flag"], ["flag"]], "source", "flag")
-        .agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_products"))
+    return sketches.groupingSets([["source", "flag"], ["flag"]], "source", "flag").agg(
+        F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_products")
     )
 
 
@@ -69,17 +68,21 @@ def frequent_images(spark: SparkSession, tables: str, min_share: float = 0.0015)
     Instead each task keeps one sketch, and the sketches are merged in two steps. With the default, an
     image on 0.2% of the rows is always reported and one on under 0.1% never.
     """
-    tracked = F.lit(_IMAGES_TRACKED)
+
+    def top_k(step: str, name: str) -> Column:
+        return F.call_function(f"approx_top_k_{step}", F.col(name), F.lit(_IMAGES_TRACKED))
+
     sketch = (
         split(read_table(spark, tables, "catalog_rows"), has_image())
         .valid.select("image", F.pmod(F.spark_partition_id(), F.lit(_SKETCH_GROUPS)).alias("group"))
         .groupBy("group")
-        .agg(F.count("*").alias("n"), F.call_function("approx_top_k_accumulate", F.col("image"), tracked).alias("sketch"))
-        .agg(F.sum("n").alias("n"), F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"))
+        .agg(F.count("*").alias("n"), top_k("accumulate", "image").alias("sketch"))
+        # Without a key, a task that got no sketch would emit an empty one, on which Spark fails.
+        .groupBy(F.lit(True))
+        .agg(F.sum("n").alias("n"), top_k("combine", "sketch").alias("sketch"))
     )
     return (
-        sketch.where(F.col("n") > 0)
-        .select("n", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)))
+        sketch.select("n", F.inline(top_k("estimate", "sketch")))
         .where(F.col("count") >= F.col("n") * min_share)
         .select(F.col("item").alias("image"), F.col("count").alias("n_rows"))
     )

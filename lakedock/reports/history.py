@@ -72,7 +72,8 @@ def image_periods(rows: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFram
     """Each product's periods with one image, or none, from ``from_at`` up to but excluding ``to_at``."""
     # Wrapped in a struct, a null image is a value that is remembered and compared like any other.
     state = F.struct("image")
-    timeline = with_running(_image_timeline(rows, crowded_rows), PRODUCT_KEY, ["delivered_at"], {"was": LastSeen(state)})
+    timeline = _image_timeline(rows, crowded_rows)
+    timeline = with_running(timeline, PRODUCT_KEY, ["delivered_at"], {"was": LastSeen(state)})
     starts = timeline.where(~state.eqNullSafe(F.col("was"))).drop("was")
     periods = with_running(
         starts, PRODUCT_KEY, ["delivered_at"], {"to_at": LastSeen(F.col("delivered_at"))}, descending=True

@@ -118,7 +118,8 @@ def stage_durations(spark: SparkSession, tables: str) -> DataFrame:
     """
     group = ["source", "stage"]
     seconds = F.col("seconds")
-    histogram = materialize(_durations(read_table(spark, tables, "run_events")).groupBy(*group, seconds).count(), "times")
+    durations = _durations(read_table(spark, tables, "run_events"))
+    histogram = materialize(durations.groupBy(*group, seconds).count(), "durations")
     totals = histogram.groupBy(*group).agg(F.sum("count").alias("n_attempts"))
     ranked = with_running(
         histogram.withColumn("block", F.floor(F.log1p(seconds) * _BLOCKS_PER_LOG_UNIT)),

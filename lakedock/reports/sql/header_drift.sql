@@ -16,6 +16,6 @@ WITH lines AS (
   FROM named WINDOW w AS (PARTITION BY source ORDER BY arrived_at, delivery_id)
 )
 SELECT delivery_id, source, previous_id,
-       nullif(array_to_string(list_sort(list_distinct([n FOR n IN now IF NOT list_contains(before, n)])), ','), '') AS added,
-       nullif(array_to_string(list_sort(list_distinct([n FOR n IN before IF NOT list_contains(now, n)])), ','), '') AS removed
+       nullif(array_to_string(list_sort(list_distinct([n FOR n IN now IF n NOT IN before])), ','), '') AS added,
+       nullif(array_to_string(list_sort(list_distinct([n FOR n IN before IF n NOT IN now])), ','), '') AS removed
 FROM paired WHERE now <> before

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from lakedock.sources import storage
 
@@ -24,6 +26,25 @@ def session_builder(app_name: str = "lakedock") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
+@contextmanager
+def preferring(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Apply a setting within the block, unless the session has a value of its own."""
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
+def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have readers list many folders with one task per core, where Spark would start one per folder."""
+    cores = spark.sparkContext.defaultParallelism
+    return preferring(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cores))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, visible to every executor, that the cluster names in ``spark.checkpoint.dir``.
 
@@ -55,3 +76,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     folder = work_folder(spark, purpose)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(storage.literal(folder))
+
+
+def materialize_measured(rows: DataFrame, purpose: str, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, and the values of ``aggregates`` over the rows, taken in the same pass."""
+    observation = Observation()
+    observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+    return materialize(observed, purpose), observation.get

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from lakedock.catalog import CATALOG_COLUMNS, CATALOG_PATTERN, DELIVERY_KEY
 from lakedock.functions import headers, rules
 from lakedock.functions.text import is_blank, null_if_empty, without_final_cr
+from lakedock.session import listing_per_core
 from lakedock.sources import storage
 from lakedock.sources.dialects import LOSSLESS
 from lakedock.sources.files import decoded, delivery_of
+from lakedock.sources.readers import no_rows
 from lakedock.sources.tables import text_schema
 
 OTHER_COLUMNS = "other_columns"
@@ -60,7 +62,7 @@ class Feed:
         return f"{text_schema(self.columns)}, {OTHER_COLUMNS} {_OTHER_COLUMNS_TYPE}, {text_schema(DELIVERY_KEY)}"
 
     def refusal(self) -> Column:
-        """Why a file, given as a row of ``with_header``, cannot be ingested; null if it can."""
+        """Why a file, given as a row of ``inspected``, cannot be ingested; null if it can."""
         verdict = headers.header_verdict(headers.header_names(F.col("header")), self.columns, self.required)
         usable = [headers.STANDARD] if self.exact_header else [headers.STANDARD, headers.NONSTANDARD]
         # Spark silently passes over hidden files, and Hadoop cannot open a name with a colon.
@@ -122,7 +124,7 @@ def _scan_spreadsheets(files: DataFrame, paths: list[str], width: int) -> DataFr
 
 
 def read_files(files: DataFrame, feed: Feed) -> DataFrame:
-    """The rows of ``files`` (as from ``with_header``, and few enough to broadcast) in ``feed.raw_schema``.
+    """The rows of ``files`` (as from ``inspected``, and few enough to broadcast) in ``feed.raw_schema``.
 
     All files are read by position in a single scan, whatever their headers, and each row then picks
     its columns by the header of its own file. Fields that are not among the feed's columns are kept in
@@ -131,9 +133,10 @@ def read_files(files: DataFrame, feed: Feed) -> DataFrame:
     layouts = _layouts(files, feed)
     listed = layouts.select("path", "_width").collect()
     if not listed:
-        return files.sparkSession.createDataFrame([], feed.raw_schema)
+        return no_rows(files.sparkSession, feed.raw_schema)
     scan = _scan_spreadsheets if feed.spreadsheet else _scan_lines
-    records = scan(files, [storage.literal(file.path) for file in listed], max(file["_width"] for file in listed))
+    with listing_per_core(files.sparkSession):
+        records = scan(files, [storage.literal(file.path) for file in listed], max(file["_width"] for file in listed))
 
     others = F.transform("_others", lambda field: field.withField("value", F.get("_fields", field.position)))
     return (

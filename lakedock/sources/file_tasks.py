@@ -23,6 +23,9 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _BLANK = "".join(map(chr, range(0x21)))
 _ROWS_PER_BATCH = 10_000
 
+# A file that is no CSV may have no line ending at all. It is refused rather than read into memory.
+_MAX_HEADER_LENGTH = 2**20
+
 
 class Files:
     """File operations that share one client per file system."""
@@ -65,19 +68,26 @@ def list_folder(files: Files, row: dict) -> Iterator[dict]:
             }
 
 
-def check_exists(files: Files, row: dict) -> Iterator[dict]:
-    yield {**row, "found": files.info(row["probe"]).type != fs.FileType.NotFound}
+def keep_existing(files: Files, row: dict) -> Iterator[dict]:
+    if files.info(row["path"]).type != fs.FileType.NotFound:
+        yield row
 
 
-def peek(files: Files, row: dict) -> Iterator[dict]:
-    """Read a file's first line, and on only as far as is needed to see whether a row follows."""
+def inspect(files: Files, row: dict) -> Iterator[dict]:
+    """See whether a file is archived and, if not, read it just far enough to find a header and a row."""
+    row = {**row, "archived": row["archive_path"] is not None and files.info(row["archive_path"]).is_file}
+    if row["archived"]:
+        yield row
+        return
     client, location = files.locate(row["path"])
     try:
-        with io.TextIOWrapper(client.open_input_stream(location), encoding="utf-8", errors="replace") as text:
-            first = text.readline()
-            has_rows = any(line.strip(_BLANK) for line in text)
+        with io.TextIOWrapper(client.open_input_stream(location), "utf-8", "replace", newline="") as text:
+            first = text.readline(_MAX_HEADER_LENGTH)
+            if len(first) == _MAX_HEADER_LENGTH:
+                raise OSError(f"the first line has {_MAX_HEADER_LENGTH} characters or more")
+            has_rows = any(chunk.strip(_BLANK) for chunk in iter(lambda: text.read(io.DEFAULT_BUFFER_SIZE), ""))
     except OSError as error:
-        yield {**row, "header": None, "has_rows": False, "read_error": str(error)}
+        yield {**row, "read_error": str(error)}
     else:
         yield {**row, "header": first.removesuffix("\n") if first else None, "has_rows": has_rows}
 

@@ -19,10 +19,12 @@ LISTING_SCHEMA = "source string, file_name string, path string, n_bytes bigint,
 def _run(
     files: DataFrame, work: Callable[[file_tasks.Files, dict], Iterable[dict]], schema: StructType
 ) -> DataFrame:
-    """Do ``work`` for each row. Hashing by path spreads a source with many files over all tasks."""
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    spread = files.repartition(tasks, "path" if "path" in files.columns else "folder")
-    return spread.mapInArrow(file_tasks.for_each_row(work, to_arrow_schema(schema)), schema)
+    return files.mapInArrow(file_tasks.for_each_row(work, to_arrow_schema(schema)), schema)
+
+
+def _spread(files: DataFrame) -> DataFrame:
+    """Files cost by their number, not by their bytes, so all cores get a share, whatever the sources."""
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
 
 
 def _plus(files: DataFrame, added: str) -> StructType:
@@ -44,20 +46,25 @@ def path_under(spark: SparkSession, root: str) -> Column:
     return F.concat_ws("/", F.lit(storage.qualified(spark, root).rstrip("/")), *DELIVERY_KEY)
 
 
-def with_exists(files: DataFrame, name: str, path: Column) -> DataFrame:
-    """Add the column ``name``: whether anything lies at ``path``."""
-    probes = files.withColumn("probe", path)
-    return _run(probes, file_tasks.check_exists, _plus(files, "found boolean")).withColumnRenamed("found", name)
+def existing(files: DataFrame) -> DataFrame:
+    """The rows at whose ``path`` there is a file or folder."""
+    return _run(files, file_tasks.keep_existing, files.schema)
+
 
+def inspected(files: DataFrame, archive: str | None = None) -> DataFrame:
+    """Add ``archived`` and, for the other files, ``header``, ``has_rows`` and ``read_error``.
 
-def with_header(files: DataFrame) -> DataFrame:
-    """Add ``header`` (the first line; null for zero bytes), ``has_rows`` and ``read_error``."""
-    return _run(files, file_tasks.peek, _plus(files, "header string, has_rows boolean, read_error string"))
+    ``header`` is the first line, null for a file of zero bytes. The archive is asked for each name
+    rather than listed, which costs the same however large it has grown.
+    """
+    archive_path = F.lit(None).cast("string") if archive is None else path_under(files.sparkSession, archive)
+    schema = _plus(files, "archived boolean, header string, has_rows boolean, read_error string")
+    return _run(_spread(files).withColumn("archive_path", archive_path), file_tasks.inspect, schema)
 
 
 def move_files(files: DataFrame, target: Column) -> DataFrame:
     """Move each file to ``target`` when the result is evaluated; ``problem`` says why one stayed."""
-    return _run(files.withColumn("target", target), file_tasks.move, _plus(files, "problem string"))
+    return _run(_spread(files).withColumn("target", target), file_tasks.move, _plus(files, "problem string"))
 
 
 def decoded(encoded: Column) -> Column:

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lakedock.sources import storage
+from lakedock.sources.readers import no_rows
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
@@ -35,7 +36,7 @@ class MergedTable:
     def read(self, spark: SparkSession) -> DataFrame:
         parts = self._live_parts(spark)
         if not parts:
-            return spark.createDataFrame([], self.schema)
+            return no_rows(spark, self.schema)
         rows = spark.read.schema(self.schema).parquet(*map(storage.literal, parts))
         return rows if len(parts) == 1 else self.fold(rows)
 

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakedock.session import listing_per_core
 from lakedock.sources import storage
 from lakedock.sources.dialects import PUBLISHED, Dialect
 from lakedock.sources.tables import text_schema
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def read_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Read a delivered CSV file by its header, every column as text.
@@ -29,7 +32,8 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None
     describes the dataset even if it has no files.
     """
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(storage.literal(path))
+    with listing_per_core(spark):
+        return reader.parquet(storage.literal(path))
 
 
 def read_written_csv(
@@ -37,13 +41,23 @@ def read_written_csv(
 ) -> DataFrame:
     """Read back a CSV dataset that was written in ``dialect``; ``schema`` includes its folder columns."""
     reader = spark.read.schema(schema).options(**dialect.read_options)
-    return reader.csv(storage.literal(path), header=True)
+    with listing_per_core(spark):
+        return reader.csv(storage.literal(path), header=True)
 
 
 def list_data_files(spark: SparkSession, path: str, folders: Sequence[str]) -> DataFrame:
     """The ``path`` and the folder columns of each of a dataset's files, none of which is opened."""
-    schema = f"path string, modificationTime timestamp, length bigint, content binary, {text_schema(folders)}"
-    return spark.read.format("binaryFile").schema(schema).load(storage.literal(path)).select("path", *folders)
+    reader = spark.read.format("binaryFile").schema(f"{BINARY_FILE_SCHEMA}, {text_schema(folders)}")
+    with listing_per_core(spark):
+        files = reader.load(storage.literal(path))
+    # Without any folder, Spark would look for the folder columns inside the files.
+    return files.select("path", *folders) if files.inputFiles() else no_rows(spark, text_schema(["path", *folders]))
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema))
+    return spark.range(1).select(*nulls).limit(0)
 
 
 def with_folder_text(rows: DataFrame, *names: str) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from lakedock.session import preferring
 from lakedock.sources.dialects import PUBLISHED, Dialect
 
 
@@ -50,7 +51,7 @@ def _write(rows: DataFrame, path: str, file_format: str, layout: Layout, options
         rows = rows.hint("rebalance", *layout.folders)
     # Counted in the writing stage itself, where Spark takes each task's count once, even after retries.
     written = Observation()
-    (
+    writer = (
         rows.observe(written, F.count("*").alias("n_rows"))
         .write.format(file_format)
         .mode("overwrite")
@@ -58,8 +59,11 @@ def _write(rows: DataFrame, path: str, file_format: str, layout: Layout, options
         .option("partitionOverwriteMode", "dynamic" if layout.keep_other_folders else "static")
         .option("maxRecordsPerFile", layout.max_rows_per_file or 0)
         .partitionBy(*layout.folders)
-        .save(path)
     )
+    # Many small folders cost by the file, so a shuffle of few bytes must not end up in a single task.
+    smallest_task = "16KB" if layout.folders else "1MB"
+    with preferring(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", smallest_task):
+        writer.save(path)
     return written.get["n_rows"]
 
 

@@ -6,32 +6,28 @@ replaced without touching another.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakedock.catalog import DELIVERY_KEY
+from lakedock.session import listing_per_core
 from lakedock.sources import storage
-from lakedock.sources.readers import read_parquet, read_written_csv, with_folder_text
+from lakedock.sources.readers import no_rows, read_parquet, read_written_csv, with_folder_text
 from lakedock.sources.sinks import Layout, write_csv
 
 PER_DELIVERY = Layout(folders=DELIVERY_KEY, keep_other_folders=True)
 
-# The characters that Spark writes as %XX in a folder name. The percent sign must come first.
-_ESCAPED_IN_FOLDERS = "%\"#'*/:=?\\{[]^\x7f" + "".join(map(chr, range(1, 0x20)))
+# The characters that Spark writes as %XX in a folder's name.
+_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
-def _folder_value(value: Column) -> Column:
-    for character in _ESCAPED_IN_FOLDERS:
-        value = F.replace(value, F.lit(character), F.lit(f"%{ord(character):02X}"))
-    return value
-
-
-def delivery_folder(spark: SparkSession, zone: str) -> Column:
-    """The path of the folder in which ``zone`` keeps a row's delivery."""
-    names = (F.concat(F.lit(f"{key}="), _folder_value(F.col(key))) for key in DELIVERY_KEY)
-    return F.concat_ws("/", F.lit(storage.qualified(spark, zone).rstrip("/")), *names)
+def delivery_folder(zone: str, source: str, file_name: str) -> str:
+    """The folder in which ``zone`` keeps a delivery."""
+    values = (_ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", value) for value in (source, file_name))
+    return storage.join(zone, *(f"{key}={value}" for key, value in zip(DELIVERY_KEY, values)))
 
 
 def write_headers_only(deliveries: DataFrame, zone: str, columns: Sequence[str]) -> None:
@@ -46,20 +42,22 @@ def write_headers_only(deliveries: DataFrame, zone: str, columns: Sequence[str])
 
 def read_raw_zone(spark: SparkSession, zone: str, schema: str) -> DataFrame:
     if not storage.exists(spark, zone):
-        return spark.createDataFrame([], schema)
+        return no_rows(spark, schema)
     return with_folder_text(read_parquet(spark, zone, schema), *DELIVERY_KEY)
 
 
-def read_raw_deliveries(deliveries: DataFrame, zone: str, schema: str) -> DataFrame:
-    """The raw rows of a bounded number of ``deliveries``, found without listing the rest of the zone."""
-    spark = deliveries.sparkSession
-    folders = [storage.literal(row[0]) for row in deliveries.select(delivery_folder(spark, zone)).collect()]
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", zone).parquet(*folders)
+def read_raw_deliveries(
+    spark: SparkSession, zone: str, schema: str, deliveries: Sequence[tuple[str, str]]
+) -> DataFrame:
+    """The raw rows of some ``deliveries``, found without listing the rest of the zone."""
+    if not deliveries:
+        return no_rows(spark, schema)
+    folders = [storage.literal(delivery_folder(zone, *delivery)) for delivery in deliveries]
+    with listing_per_core(spark):
+        return spark.read.schema(schema).option("basePath", zone).parquet(*folders)
 
 
 def read_published_zone(spark: SparkSession, zone: str, schema: str) -> DataFrame:
     if not storage.exists(spark, zone):
-        return spark.createDataFrame([], schema)
+        return no_rows(spark, schema)
     return with_folder_text(read_written_csv(spark, zone, schema), *DELIVERY_KEY)

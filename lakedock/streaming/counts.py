@@ -25,12 +25,14 @@ def _totals_table(folder: str, keys: dict[str, str], totals: Sequence[str]) -> M
 
 
 def hourly_counts_table(folder: str) -> MergedTable:
-    return _totals_table(folder, {"source": "string", "hour_start": "timestamp_ntz"}, ["n_rows", "n_valid", "n_invalid"])
+    keys = {"source": "string", "hour_start": "timestamp_ntz"}
+    return _totals_table(folder, keys, ["n_rows", "n_valid", "n_invalid"])
 
 
 def start_hourly_counts(rows: DataFrame, folder: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Keep the numbers of valid and invalid rows per source and hour in ``hourly_counts_table(folder)``."""
-    counts = rows.groupBy("source", hour_start(F.col("delivered_at")).alias("hour_start")).agg(*side_counts(has_image()))
+    hour = hour_start(F.col("delivered_at")).alias("hour_start")
+    counts = rows.groupBy("source", hour).agg(*side_counts(has_image()))
     return start(counts, hourly_counts_table(folder).merge, checkpoint, every, output_mode="update")
 
 

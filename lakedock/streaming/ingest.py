@@ -13,13 +13,12 @@ from lakedock.plans.lake import Lake
 from lakedock.plans.run import Run
 from lakedock.sources import storage
 from lakedock.sources.feeds import Feed
-from lakedock.sources.files import delivery_of, path_under, with_header
+from lakedock.sources.files import delivery_of, path_under
+from lakedock.sources.readers import BINARY_FILE_SCHEMA
 from lakedock.streaming.runner import file_stream, start
 
 STREAMED_FEED = Feed(exact_header=True)
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def start_ingest(
     spark: SparkSession,
@@ -41,7 +40,7 @@ def start_ingest(
     files = (
         file_stream(spark, max_files_per_batch)
         .format("binaryFile")
-        .schema(_FILE_SCHEMA)
+        .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .load(storage.literal(lake.ingress))
         .select("path", *delivery_of(F.col("path")))
@@ -52,7 +51,7 @@ def start_ingest(
     def ingest(batch: DataFrame) -> None:
         with Run(storage.join(lake.ingress, "*", feed.pattern), lake.audit) as run:
             with run.stage("guard"):
-                admitted, n_files = admit(run, with_header(batch).withColumn("archived", F.lit(False)), feed)
+                admitted, n_files = admit(run, batch, feed)
             if n_files[OK]:
                 publish_files(run, admitted, n_files[OK], lake, feed)
 

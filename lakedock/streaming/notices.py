@@ -10,9 +10,9 @@ from lakedock.catalog import PRODUCT_KEY
 from lakedock.functions.rules import has_image
 from lakedock.functions.times import day_of, month_of
 from lakedock.operators.split import split
-from lakedock.session import materialize
+from lakedock.session import materialize_measured
 from lakedock.sources import storage
-from lakedock.sources.readers import read_parquet
+from lakedock.sources.readers import no_rows, read_parquet
 from lakedock.streaming.runner import start
 
 _NOTICE = [*PRODUCT_KEY, "day"]
@@ -20,15 +20,15 @@ _SCHEMA = "source string, product_id string, day date, month string"
 
 
 def _issued(spark: SparkSession, folder: str) -> DataFrame:
-    return read_parquet(spark, folder, _SCHEMA) if storage.exists(spark, folder) else spark.createDataFrame([], _SCHEMA)
+    return read_parquet(spark, folder, _SCHEMA) if storage.exists(spark, folder) else no_rows(spark, _SCHEMA)
 
 
 def issue_notices(due: DataFrame, folder: str) -> None:
     """Append those of the ``due`` notices that ``folder`` doesn't hold yet. Repeating this adds nothing."""
-    due = materialize(due.distinct().withColumn("month", month_of(F.col("day"))), "notices")
-    # The calendar bounds these lists. They let the scan skip the folders and files of all other days.
-    days, months = due.agg(F.collect_set("day"), F.collect_set("month")).first()
-    issued = _issued(due.sparkSession, folder).where(F.col("month").isin(months) & F.col("day").isin(days))
+    due = due.distinct().withColumn("month", month_of(F.col("day")))
+    # The calendar bounds the list of months. With it the scan skips the folders of all other months.
+    due, span = materialize_measured(due, "notices", months=F.collect_set("month"))
+    issued = _issued(due.sparkSession, folder).where(F.col("month").isin(list(span["months"])))
     fresh = due.join(issued, _NOTICE, "left_anti").hint("rebalance", "month").sortWithinPartitions("month", "day")
     fresh.write.mode("append").partitionBy("month").parquet(folder)
 

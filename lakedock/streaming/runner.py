@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from lakedock.session import listing_per_core
 from lakedock.sources import storage
 from lakedock.sources.tables import SCHEMAS
 
@@ -34,10 +35,11 @@ def start(
     With ``every``, such as ``"1 minute"``, the query keeps running. Without, it ends once it has caught up.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .foreachBatch(lambda batch, _: handle(batch))
-        .start()
     )
+    with listing_per_core(stream.sparkSession):
+        return writer.start()
