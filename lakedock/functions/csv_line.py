@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 _QUOTED_TEXT = r'(?:[^"\\]++|\\.?)*+'
 _ANY_FIELD = rf'"{_QUOTED_TEXT}(?:"[^,]*+)?|[^,]*+'
-_SOUND_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
+_SOUND_FIELD = r'(?:"(?:[^"\\\r\n]++|\\[^\r\n])*+"|(?!")[^,\r\n]*+)'
 
 
 def _raw_fields(line: Column) -> Column:
@@ -34,14 +34,20 @@ def fields(line: Column) -> Column:
     return F.transform(_raw_fields(line), _unquoted)
 
 
+def is_sound(line: Column, header: Sequence[str]) -> Column:
+    """Whether a line is one row of well-quoted fields, as many as ``header`` has, and not the header again."""
+    header_again = ",".join(f'(?:{name}|"{name}")' for name in map(re.escape, header))
+    return line.rlike(rf"^(?!{header_again}\z){_SOUND_FIELD}(?:,{_SOUND_FIELD}){{{len(header) - 1}}}+\z")
+
+
 def line_fault(line: Column, header: Sequence[str]) -> Column:
-    """Why a tolerant read would pad, cut or misread a non-blank line; null if it would not."""
+    """Why a tolerant read would pad, cut or misread a non-blank line; null if it is sound."""
     n_fields = F.size(_raw_fields(line))
-    header_again = ",".join(f'(?:{name}|"{name}")' for name in map(re.escape, header))
     return (
-        F.when(line.contains("\r") | line.contains("\n"), "line_break")
-        .when(~line.rlike(rf"(?s)^{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"), "bad_quote")
+        F.when(is_sound(line, header), None)
+        .when(line.contains("\r") | line.contains("\n"), "line_break")
+        .when(~line.rlike(rf"^{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"), "bad_quote")
         .when(n_fields < len(header), "too_few_fields")
         .when(n_fields > len(header), "too_many_fields")
-        .when(line.rlike(rf"^{header_again}\z"), "repeated_header")
+        .otherwise("repeated_header")
     )

@@ -1,29 +1,35 @@
-"""Strict conversion of catalog text to numbers: never rounded, never a failed job."""
+"""Strict conversion of catalog text to numbers: never an approximation, never a failed job."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakedock.functions.text import null_if_empty
-
-SIZE_TYPE = "int"
 PRICE_TYPE = "decimal(12,2)"
 
 _SIZE = r"[0-9]{1,9}"
 _PRICE = r"[0-9]{1,10}(?:\.[0-9]{1,2})?"
 
 
-def _converted(text: Column, number: str, data_type: str) -> Column:
-    digits = F.regexp_extract(text, rf"^[\x00-\x20]*+({number})[\x00-\x20]*+\z", 1)
-    return null_if_empty(digits).cast(data_type)
+def _is_just(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"^[\x00-\x20]*+{pattern}[\x00-\x20]*+\z")
 
 
 def to_size(text: Column) -> Column:
     """Up to nine digits, padding aside, as an integer; otherwise null."""
-    return _converted(text, _SIZE, SIZE_TYPE)
+    return F.when(_is_just(text, _SIZE), text.try_cast("int"))
 
 
 def to_price(text: Column) -> Column:
     """Up to ten digits and two decimals, padding aside, as a decimal; otherwise null."""
-    return _converted(text, _PRICE, PRICE_TYPE)
+    return F.when(_is_just(text, _PRICE), text.try_cast(PRICE_TYPE))
+
+
+def is_bad_size(text: Column) -> Column:
+    """Whether something other than a size was given. Null and blank text are no errors."""
+    return text.isNotNull() & ~_is_just(text, f"(?:{_SIZE})?")
+
+
+def is_bad_price(text: Column) -> Column:
+    """Whether something other than a price was given. Null and blank text are no errors."""
+    return text.isNotNull() & ~_is_just(text, f"(?:{_PRICE})?")

@@ -21,7 +21,8 @@ def column(name: str) -> Column:
 
 def stripped(text: Column) -> Column:
     """``text`` without leading and trailing blank characters."""
-    return F.btrim(text, F.lit(BLANK_CHARACTERS))
+    # Few values are padded, and trimming by a set of characters is slow even when it finds none.
+    return F.when(is_padded(text), F.btrim(text, F.lit(BLANK_CHARACTERS))).otherwise(text)
 
 
 def null_if_empty(text: Column) -> Column:
@@ -40,8 +41,9 @@ def is_blank(text: Column) -> Column:
 
 def is_padded(text: Column) -> Column:
     """Whether ``text`` starts or ends with a blank character; null for null."""
-    first, last = F.substring(text, 1, 1), F.substring(text, -1, 1)
-    return (text != "") & ((first <= " ") | (last <= " "))
+    # In UTF-8 a byte up to 0x20 is always that character, and the last byte is found without a scan.
+    data, space = text.cast("binary"), F.lit(b" ")
+    return (text != "") & ((F.substring(data, 1, 1) <= space) | (F.substring(data, -1, 1) <= space))
 
 
 def without_final_cr(line: Column) -> Column:

@@ -1,33 +1,59 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node joins the neighbour with the lowest hash, or stays if its own is lowest, and
-the edges are rewritten between the nodes that remain. Their number falls by a constant factor per
-pass, so a chain of any length takes logarithmically many passes, each cheaper than the last.
+In each pass every node follows a leader in its own component, and the edges are rewritten between the
+leaders. Following the neighbour with the lowest hash shrinks the graph by a constant factor, so a chain
+of any length takes logarithmically many passes, each cheaper than the last. Tasks look beyond direct
+neighbours within each batch of edges, which saves most of the passes over a graph that has become small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakedock.operators.skew import salted_join
-from lakedock.session import materialize
+from lakedock.session import materialize, materialize_measured
 
 
-def _simple_edges(edges: DataFrame) -> DataFrame:
-    """Each edge once, whichever way it points, and no loops."""
+def _simple_edges(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Each edge once, whichever way it points, without loops; and how many there are."""
     proper = edges.where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    unique = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    stored, measured = materialize_measured(unique, "edges", n_edges=F.count("*"))
+    return stored, measured["n_edges"]
+
+
+def _lowest_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a batch of edges, the node with the lowest hash that this batch connects it to."""
+    for batch in batches:
+        ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+        nodes, codes = ends.dictionary, ends.indices.to_numpy()
+        hashes = np.empty(len(nodes), np.int64)
+        hashes[codes] = pa.concat_arrays([batch["hash_a"], batch["hash_b"]]).to_numpy()
+
+        # Nodes are numbered by hash. Each tree hooks onto its lowest neighbour and is then flattened.
+        by_hash = np.argsort(hashes)
+        a, b = np.split(np.argsort(by_hash)[codes], 2)
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        leaders = by_hash[root]
+        yield pa.record_batch({"node": nodes.take(by_hash), "hash": hashes[leaders], "leader": nodes.take(leaders)})
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one among itself and its neighbours that has the lowest hash."""
-
-    def ticket(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
-
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ticket("a"), ticket("b")).alias("best"))
-    return ends.groupBy("node").agg(F.min("best")["node"].alias("leader"))
+    kind = edges.schema["a"].dataType.simpleString()
+    hashed = edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    proposals = hashed.mapInArrow(_lowest_connected, f"node {kind}, hash bigint, leader {kind}")
+    return proposals.groupBy("node").agg(F.min_by("leader", "hash").alias("leader"))
 
 
 def _follow(rows: DataFrame, name: str, leaders: DataFrame) -> DataFrame:
@@ -43,17 +69,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     linked to another one. Each pass is written to the shared folder, which keeps plans short and
     lets adaptive execution split the joins of a node that has absorbed a large part of the graph.
     """
-    edges = materialize(_simple_edges(edges), "edges")
+    edges, n_edges = _simple_edges(edges)
     passes: list[DataFrame] = []
-    while not edges.isEmpty():
+    while n_edges or not passes:
         leaders = materialize(_leaders(edges, seed=len(passes)), "leaders")
-        edges = materialize(_simple_edges(_follow(_follow(edges, "a", leaders), "b", leaders)), "edges")
+        edges, n_edges = _simple_edges(_follow(_follow(edges, "a", leaders), "b", leaders))
         passes.append(leaders)
 
-    roots = passes.pop() if passes else _leaders(edges, seed=0)
+    roots = passes.pop()
     for earlier in reversed(passes):
-        roots = _follow(earlier, "leader", roots)
-    roots = materialize(roots, "roots")
-
+        roots = materialize(_follow(earlier, "leader", roots), "roots")
     components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return salted_join(roots, components, ["leader"]).select("node", "component", "component_size")
+
+
+# Sends _lowest_connected with the job, so that executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

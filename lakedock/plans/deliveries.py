@@ -23,7 +23,7 @@ from lakedock.operators.reconcile import ReconciliationError
 from lakedock.operators.split import split
 from lakedock.plans.lake import Lake
 from lakedock.plans.run import Run, log, log_success
-from lakedock.session import materialize_measured
+from lakedock.session import materialize_measured, preferring
 from lakedock.sources import storage, zones
 from lakedock.sources.feeds import CATALOG_FEED, Feed, read_files
 from lakedock.sources.files import existing, inspected
@@ -33,6 +33,9 @@ from lakedock.sources.sinks import write_csv, write_parquet
 # Bounds the list of paths that Spark plans a scan from, and the table of headers that is broadcast.
 FILES_PER_WAVE = 20_000
 
+# At Spark's 4 MB per file, a crowd of small files inflates the splits until one task gets all large ones.
+_OPEN_COST = "256KB"
+
 _COUNT_OF_STAGE = {"raw": "n_rows", VALID: "n_valid", INVALID: "n_invalid"}
 _REFUSALS_LOGGED = 20
 
@@ -78,11 +81,12 @@ def publish_files(
     """Write admitted ``files`` to the raw, valid and invalid zones; return them with their row counts."""
     published = []
     for wave in waves(files, n_files, files_per_wave):
-        with run.stage("raw", wave):
-            raw, written = _write_raw(wave, lake.raw, feed)
-            counts = _count(raw, wave, feed)
-            _confirm(run, "raw", written, counts)
-        _write_sides(run, raw, counts, lake, feed)
+        with preferring(files.sparkSession, "spark.sql.files.openCostInBytes", _OPEN_COST):
+            with run.stage("raw", wave):
+                raw, written = _write_raw(wave, lake.raw, feed)
+                counts = _count(raw, wave, feed)
+                _confirm(run, "raw", written, counts)
+            _write_sides(run, raw, counts, lake, feed)
         published.append(counts.deliveries)
     return reduce(DataFrame.unionByName, published)
 

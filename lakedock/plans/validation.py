@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakedock.catalog import CATALOG_COLUMNS, DELIVERY_KEY, RAW_COLUMNS
-from lakedock.functions.csv_line import line_fault
+from lakedock.functions.csv_line import is_sound, line_fault
 from lakedock.functions.headers import name_list
-from lakedock.functions.numbers import to_price, to_size
+from lakedock.functions.numbers import is_bad_price, is_bad_size, to_price, to_size
 from lakedock.functions.rules import flag_of, has_image, required_names, side_counts
 from lakedock.functions.text import is_blank, null_if_empty, without_final_cr
 from lakedock.operators.reconcile import require_same_rows
@@ -108,14 +108,6 @@ def delivery_quality_gate(spark: SparkSession, tables: str, output: str | None =
     return verdicts
 
 
-def conversion_errors() -> Column:
-    """Which of a row's size and price hold text that is no number; null if neither does."""
-    size, price = F.col("size"), F.col("price")
-    return _names_where(
-        {"size": ~is_blank(size) & to_size(size).isNull(), "price": ~is_blank(price) & to_price(price).isNull()}
-    )
-
-
 def with_numbers(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"size": to_size(F.col("size")), "price": to_price(F.col("price"))})
 
@@ -128,9 +120,10 @@ def typed_catalog(spark: SparkSession, tables: str, output: str | None = None) -
     """
     output = output or work_folder(spark, "typed")
     valid = split(read_table(spark, tables, "catalog_rows"), has_image()).valid
-    sound, faulty = split(valid.withColumn("errors", conversion_errors()), F.col("errors").isNull())
-    typed = _store(with_numbers(sound).drop("errors"), storage.join(output, "typed"))
-    quarantined = _store(faulty, storage.join(output, QUARANTINE))
+    errors = {"size": is_bad_size(F.col("size")), "price": is_bad_price(F.col("price"))}
+    sound, faulty = split(valid, ~errors["size"] & ~errors["price"])
+    typed = _store(with_numbers(sound), storage.join(output, "typed"))
+    quarantined = _store(faulty.withColumn("errors", _names_where(errors)), storage.join(output, QUARANTINE))
     both = typed.unionByName(with_numbers(quarantined), allowMissingColumns=True)
     return both.select(*DELIVERY_KEY, "product_id", "size", "price", "errors")
 
@@ -142,10 +135,11 @@ def quarantine_lines(lines: DataFrame, output: str) -> DataFrame:
     """
     text = without_final_cr(F.col("line"))
     records = lines.where(~is_blank(F.col("line")))
-    sound, faulty = split(records.withColumn("reason", line_fault(text, CATALOG_COLUMNS)), F.col("reason").isNull())
+    sound, faulty = split(records, is_sound(text, CATALOG_COLUMNS))
     parsed = sound.select("line_no", F.from_csv(text, text_schema(CATALOG_COLUMNS)).alias("row"))
 
     rows = _store(parsed.select("line_no", "row.*"), storage.join(output, "rows"))
+    faulty = faulty.withColumn("reason", line_fault(text, CATALOG_COLUMNS))
     quarantined = _store(faulty, storage.join(output, QUARANTINE))
     landed = rows.select("line_no").unionByName(quarantined.select("line_no"))
     require_same_rows(records.select("line_no"), landed, "Lines were lost or doubled")

@@ -40,7 +40,8 @@ IMAGES = [
 ]
 NUMBERS = [
     None, "", " ", "0", "007", " 12 ", "12.5", "12.50", "12.505", "12.", ".5", "12,50", "-1", "+1", "1e3", "€9", "XL",
-    "999999999", "1000000000", "9999999999.99", "10000000000", "١٢", "12\n", "1\n2",
+    "999999999", "1000000000", "9999999999.99", "10000000000", "١٢", "12\n", "1\n2", "\x00\x1f7\x01",
+    "7\x7f",
 ]
 HEADERS = [
     HEADER, HEADER, HEADER, HEADER.upper(), f"\ufeff{HEADER}\r", '"product_id",name,brand,category,size,price,"Image"',

@@ -81,7 +81,8 @@ def test_the_greatest_row_is_in_code_point_order_with_null_lowest(spark):
     assert set(bag(greatest)) == {("a", "\U0001f600", None), ("b", None, -1)}
 
 
-def test_components_of_a_long_chain_a_large_star_and_random_links(spark):
+@pytest.mark.parametrize("edges_per_batch", ["1", "100", "10000"])
+def test_components_of_a_long_chain_a_large_star_and_random_links(spark, edges_per_batch):
     rng = random.Random(3)
     chain = [f"c{number}" for number in rng.sample(range(700), 700)]
     edges = [*zip(chain, chain[1:]), *(("hub", f"s{number}") for number in range(700)), ("alone", "alone")]
@@ -93,7 +94,9 @@ def test_components_of_a_long_chain_a_large_star_and_random_links(spark):
         merged = groups.get(a, {a}) | groups.get(b, {b})
         groups.update(dict.fromkeys(merged, merged))
     expected = Counter((node, min(group), len(group)) for node, group in groups.items() if len(group) > 1)
-    assert bag(connected_components(frame(spark, edges, "a string, b string"))) == expected
+    edges = frame(spark, edges, "a string, b string")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
+        assert bag(connected_components(edges)) == expected
 
 
 def test_a_sample_gives_each_row_the_same_chance_copies_included(spark):
