@@ -21,6 +21,7 @@ from lakedock.plans.snapshot import write_snapshot
 from lakedock.plans.spreadsheets import SPREADSHEET_FEED, ingest_spreadsheets
 from lakedock.queries import table_queries
 from lakedock.session import session_builder
+from lakedock.sources import storage
 from lakedock.sources.feeds import CATALOG_FEED, Feed
 from lakedock.sources.sinks import PARALLEL, SINGLE_FILE, write_parquet
 from lakedock.sources.tables import read_table
@@ -103,6 +104,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = table_queries()[args.name]
     if args.output and "output" not in inspect.signature(query).parameters:
         raise ValueError(f"{args.name} writes nothing of its own; use --result to keep what it returns")
+    if args.result:
+        storage.require_outside(spark, args.tables, args.result)
     result = query(spark, args.tables, **({"output": args.output} if args.output else {}))
     if args.result:
         write_parquet(result, args.result)

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from lakedock.catalog import DELIVERY_KEY
 from lakedock.functions.rules import required
-from lakedock.models.holdout import TRAIN_BEFORE, earlier_and_later
-from lakedock.plans.run import log
-from lakedock.session import materialize, work_folder
+from lakedock.models.holdout import TRAIN_BEFORE, earlier_and_later, report_quality
+from lakedock.session import materialize, output_folder
 from lakedock.sources import storage
 from lakedock.sources.readers import read_parquet
 from lakedock.sources.sinks import write_parquet
@@ -70,9 +69,9 @@ def category_from_name(
 ) -> DataFrame:
     """Learn categories from names, and propose one for each later row with the saved model.
 
-    Writes ``model`` and ``predictions`` into ``output``, and logs the accuracy.
+    Writes ``model``, ``predictions`` and, with the accuracy, ``quality`` into ``output``.
     """
-    output = output or work_folder(spark, "categories")
+    output = output_folder(spark, tables, output, "categories")
     model_folder, predictions_folder = storage.join(output, "model"), storage.join(output, "predictions")
     earlier, later = earlier_and_later(read_table(spark, tables, "catalog_rows"), train_before)
     train(earlier, model_folder)
@@ -80,5 +79,5 @@ def category_from_name(
     predicted = predict(later.select(*DELIVERY_KEY, "product_id", "name", "category"), model_folder)
     write_parquet(predicted, predictions_folder)
     predicted = read_parquet(spark, predictions_folder, predicted.schema)
-    log.info("accuracy on the later rows that have a category: %s", accuracy(predicted))
+    report_quality(spark, output, "accuracy", accuracy(predicted))
     return predicted

@@ -16,7 +16,7 @@ from lakedock.catalog import CATALOG_COLUMNS, DELIVERY_KEY
 from lakedock.functions.times import hour_start, seconds_between
 from lakedock.operators.ranking import greatest_per_key
 from lakedock.operators.running import LastSeen, Total, with_running
-from lakedock.session import materialize, work_folder
+from lakedock.session import materialize, output_folder
 from lakedock.sources.readers import read_parquet
 from lakedock.sources.sinks import write_parquet
 from lakedock.sources.tables import read_table, table_query
@@ -127,7 +127,7 @@ def unusual_deliveries(spark: SparkSession, tables: str, output: str | None = No
 
     The norms are saved in ``output``, so that new deliveries can be scored before they are published.
     """
-    output = output or work_folder(spark, "norms")
+    output = output_folder(spark, tables, output, "norms")
     traits = materialize(delivery_traits(read_table(spark, tables, "catalog_rows")), "traits")
     write_parquet(learn_norms(traits), output)
     return score_deliveries(traits, read_parquet(spark, output))

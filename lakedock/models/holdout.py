@@ -1,10 +1,14 @@
-"""Dividing the raw zone in time, so that a model is judged on rows later than any it has seen."""
+"""Judging a model on rows later than any it has seen."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakedock.plans.run import log
+from lakedock.sources import storage
+from lakedock.sources.sinks import write_parquet
+
 TRAIN_BEFORE = "2024-03-01"
 
 
@@ -12,3 +16,10 @@ def earlier_and_later(rows: DataFrame, day: str) -> tuple[DataFrame, DataFrame]:
     """The rows delivered before ``day``, and those delivered from that day on."""
     start = F.lit(day).cast("timestamp_ntz")
     return rows.where(F.col("delivered_at") < start), rows.where(F.col("delivered_at") >= start)
+
+
+def report_quality(spark: SparkSession, output: str, measure: str, value: float | None) -> None:
+    """Log how a model did on the later rows, and keep that in ``<output>/quality``; None if they can't tell."""
+    log.info("%s on the later rows: %s", measure, value)
+    quality = spark.range(1, numPartitions=1).select(F.lit(value).cast("double").alias(measure))
+    write_parquet(quality, storage.join(output, "quality"))

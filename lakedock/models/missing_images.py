@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from lakedock.catalog import CATALOG_COLUMNS, DELIVERY_KEY, INVALID, PRODUCT_KEY
 from lakedock.functions.rules import has_image, side_counts
 from lakedock.functions.text import stripped
-from lakedock.models.holdout import TRAIN_BEFORE, earlier_and_later
+from lakedock.models.holdout import TRAIN_BEFORE, earlier_and_later, report_quality
 from lakedock.operators.skew import salted_join
 from lakedock.operators.split import with_flag
-from lakedock.plans.run import log
-from lakedock.session import materialize, work_folder
+from lakedock.session import materialize, output_folder
 from lakedock.sources import storage
 from lakedock.sources.readers import read_parquet
 from lakedock.sources.sinks import write_parquet
@@ -95,9 +94,9 @@ def missing_image_risk(
 ) -> DataFrame:
     """Learn which listings tend to lack an image, and score the later rows with the saved model.
 
-    Writes ``model`` and ``scores`` into ``output``, and logs the area under the ROC curve.
+    Writes ``model``, ``scores`` and, with the area under the ROC curve, ``quality`` into ``output``.
     """
-    output = output or work_folder(spark, "missing-images")
+    output = output_folder(spark, tables, output, "missing-images")
     model_folder, scores_folder = storage.join(output, "model"), storage.join(output, "scores")
     earlier, later = earlier_and_later(read_table(spark, tables, "catalog_rows"), train_before)
     train(earlier, model_folder)
@@ -105,6 +104,5 @@ def missing_image_risk(
     scored = with_flag(score(later, model_folder), has_image()).select(*DELIVERY_KEY, "product_id", "flag", "risk")
     n_scored = write_parquet(scored, scores_folder)
     scored = read_parquet(spark, scores_folder, scored.schema)
-    if n_scored:
-        log.info("area under the ROC curve on %d later rows: %.4f", n_scored, area_under_roc(scored))
+    report_quality(spark, output, "area_under_roc", area_under_roc(scored) if n_scored else None)
     return scored

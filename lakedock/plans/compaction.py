@@ -10,7 +10,7 @@ from lakedock.functions.hashes import checksum
 from lakedock.functions.times import month_of
 from lakedock.operators.reconcile import require_agreement
 from lakedock.operators.running import Total, with_running
-from lakedock.session import materialize, work_folder
+from lakedock.session import materialize, output_folder
 from lakedock.sources.readers import read_parquet, with_folder_text
 from lakedock.sources.sinks import Layout, write_parquet
 from lakedock.sources.tables import SCHEMAS, read_table, table_query
@@ -79,4 +79,4 @@ def compact(raw: DataFrame, output: str, rows_per_file: int = ROWS_PER_FILE) ->
 @table_query
 def raw_zone_compaction(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Rewrite the raw zone with a folder per source and month, so that later reads can skip folders."""
-    return compact(read_table(spark, tables, "catalog_rows"), output or work_folder(spark, "compacted"))
+    return compact(read_table(spark, tables, "catalog_rows"), output_folder(spark, tables, output, "compacted"))

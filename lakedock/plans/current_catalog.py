@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakedock.catalog import PRODUCT_KEY, RAW_COLUMNS
 from lakedock.functions.rules import required
 from lakedock.operators.ranking import greatest_per_key
-from lakedock.session import work_folder
+from lakedock.session import output_folder
 from lakedock.sources.merged_table import MergedTable
 from lakedock.sources.tables import SCHEMAS, read_table, table_query
 
@@ -30,7 +30,7 @@ def catalog_upsert(
     spark: SparkSession, tables: str, output: str | None = None, late_month: str = "2024-02"
 ) -> DataFrame:
     """Merge the raw zone into the catalog in three loads: before, after and, last, in ``late_month``."""
-    table = catalog_table(output or work_folder(spark, "catalog"))
+    table = catalog_table(output_folder(spark, tables, output, "catalog"))
     rows = read_table(spark, tables, "catalog_rows")
     time = F.col("delivered_at")
     start = F.lit(f"{late_month}-01").cast("timestamp_ntz")

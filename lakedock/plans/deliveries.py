@@ -69,8 +69,8 @@ def admit(run: Run, files: DataFrame, feed: Feed, archive: str | None = None) ->
 
 
 def waves(files: DataFrame, n_files: int, files_per_wave: int) -> Iterator[DataFrame]:
-    """All of ``files``, in parts of about ``files_per_wave``."""
-    n_waves = math.ceil(n_files / files_per_wave)
+    """All of ``files``, in one or more parts of about ``files_per_wave``."""
+    n_waves = max(1, math.ceil(n_files / files_per_wave))
     for wave in range(n_waves):
         yield files.where(F.pmod(F.xxhash64(*DELIVERY_KEY), F.lit(n_waves)) == wave)
 

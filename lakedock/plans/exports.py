@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakedock.catalog import CATALOG_COLUMNS, DELIVERY_KEY
 from lakedock.functions.rules import has_image
 from lakedock.operators.split import split, with_flag
-from lakedock.session import materialize, work_folder
+from lakedock.session import materialize, output_folder
 from lakedock.sources.dialects import LOSSLESS
 from lakedock.sources.readers import list_data_files, read_parquet, read_written_csv, with_folder_text
 from lakedock.sources.sinks import Layout, write_csv, write_parquet
@@ -40,7 +40,7 @@ def write_one_file_per_source(rows: DataFrame, output: str) -> None:
 @table_query
 def single_file_export(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Give each source its rejected rows as one CSV file; ``n_files`` counts the source's files."""
-    output = output or work_folder(spark, "rejects")
+    output = output_folder(spark, tables, output, "rejects")
     rejects = split(_export_rows(spark, tables), has_image()).invalid
     write_one_file_per_source(rejects.select("source", *CATALOG_COLUMNS), output)
 
@@ -55,7 +55,7 @@ def parallel_sink(
     spark: SparkSession, tables: str, output: str | None = None, max_rows_per_file: int = 50_000
 ) -> DataFrame:
     """Publish the valid rows as CSV files of bounded size, each task writing its own without a shuffle."""
-    output = output or work_folder(spark, "valid")
+    output = output_folder(spark, tables, output, "valid")
     valid = split(_export_rows(spark, tables), has_image()).valid
     write_csv(valid, output, Layout(max_rows_per_file=max_rows_per_file))
     return read_written_csv(spark, output, valid.schema)
@@ -64,7 +64,7 @@ def parallel_sink(
 @table_query
 def partitioned_sink(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Publish both sides in one pass, as a CSV dataset with a folder per flag."""
-    output = output or work_folder(spark, "flagged")
+    output = output_folder(spark, tables, output, "flagged")
     flagged = with_flag(_export_rows(spark, tables), has_image())
     write_csv(flagged, output, Layout(folders=["flag"], max_rows_per_file=ROWS_PER_CSV_FILE))
     return read_written_csv(spark, output, flagged.schema)
@@ -79,7 +79,7 @@ def balanced_partitioned_sink(
     Rows are dealt out in turn rather than by a column, so neither uneven sides nor a dominant source
     nor repeated rows can unbalance the files.
     """
-    output = output or work_folder(spark, "flagged")
+    output = output_folder(spark, tables, output, "flagged")
     flagged = with_flag(_export_rows(spark, tables), has_image())
     write_csv(flagged, output, Layout(folders=["flag"], n_files=n_files))
 
@@ -95,7 +95,7 @@ def lossless_csv_round_trip(spark: SparkSession, tables: str, output: str | None
 
     The one thing CSV cannot keep is the difference between empty text and null.
     """
-    output = output or work_folder(spark, "lossless")
+    output = output_folder(spark, tables, output, "lossless")
     rows = _export_rows(spark, tables)
     write_csv(rows, output, Layout(max_rows_per_file=ROWS_PER_CSV_FILE), LOSSLESS)
     return read_written_csv(spark, output, rows.schema, LOSSLESS)
@@ -104,7 +104,7 @@ def lossless_csv_round_trip(spark: SparkSession, tables: str, output: str | None
 @table_query
 def csv_sink(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Publish all rows as CSV with a header, trimmed as on the valid and invalid sides."""
-    output = output or work_folder(spark, "published")
+    output = output_folder(spark, tables, output, "published")
     rows = _export_rows(spark, tables)
     write_csv(rows, output, Layout(max_rows_per_file=ROWS_PER_CSV_FILE))
     return read_written_csv(spark, output, rows.schema)
@@ -113,6 +113,6 @@ def csv_sink(spark: SparkSession, tables: str, output: str | None = None) -> Dat
 @table_query
 def parquet_sink(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Copy the raw zone to Parquet, every value unchanged, and read the copy by its stored schema."""
-    output = output or work_folder(spark, "copy")
+    output = output_folder(spark, tables, output, "copy")
     write_parquet(read_table(spark, tables, "catalog_rows"), output)
     return read_parquet(spark, output)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from itertools import permutations
 
 from lakedock.sources import storage
 
@@ -30,7 +31,13 @@ class Lake:
     audit: str | None = None
     manifest: str | None = None
 
+    def __post_init__(self) -> None:
+        folders = [storage.join(folder, "") for field in fields(self) if (folder := getattr(self, field.name))]
+        for inner, outer in permutations(folders, 2):
+            if inner.startswith(outer):
+                raise ValueError(f"A lake's folders must be apart, but {outer} holds {inner}")
+
     @classmethod
     def under(cls, root: str) -> Lake:
         """A lake whose folders all lie in ``root`` under their own names."""
-        return cls(**{name: storage.join(root, name) for name in cls.__dataclass_fields__})
+        return cls(**{field.name: storage.join(root, field.name) for field in fields(cls)})

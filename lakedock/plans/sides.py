@@ -15,7 +15,7 @@ from lakedock.functions.text import as_published, is_padded
 from lakedock.operators.reconcile import require_agreement
 from lakedock.operators.split import Sides, split, split_cached, with_flag
 from lakedock.plans.exports import EXPORT_COLUMNS, ROWS_PER_CSV_FILE
-from lakedock.session import materialize, work_folder
+from lakedock.session import materialize, output_folder
 from lakedock.sources import storage
 from lakedock.sources.readers import read_written_csv, with_folder_text
 from lakedock.sources.sinks import Layout, write_csv
@@ -43,7 +43,7 @@ def read_written_sides(spark: SparkSession, output: str, columns: Sequence[str])
 @table_query
 def cached_split(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Publish both sides from a single, cached read of the raw zone."""
-    output = output or work_folder(spark, "sides")
+    output = output_folder(spark, tables, output, "sides")
     with split_cached(read_table(spark, tables, "catalog_rows").select(*EXPORT_COLUMNS), has_image()) as sides:
         write_sides(sides, output)
     return read_written_sides(spark, output, EXPORT_COLUMNS)
@@ -92,7 +92,7 @@ def reconcile_sides(raw: DataFrame, output: str) -> DataFrame:
 @table_query
 def zone_reconciliation(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Publish both sides with a folder per source, and prove that together they hold every raw row."""
-    output = output or work_folder(spark, "sides")
+    output = output_folder(spark, tables, output, "sides")
     raw = read_table(spark, tables, "catalog_rows").select(*CATALOG_COLUMNS, "source")
     layout = Layout(folders=["source"], gather=True, max_rows_per_file=ROWS_PER_CSV_FILE)
     write_sides(split(raw, has_image()), output, layout)
@@ -112,7 +112,7 @@ def split_strategy_comparison(spark: SparkSession, tables: str, output: str | No
     The first reads the rows twice and the second sends them over the network once; which is cheaper
     depends on the cluster. Raises unless both layouts end up with the same rows on each side.
     """
-    output = output or work_folder(spark, "strategies")
+    output = output_folder(spark, tables, output, "strategies")
     separate, flagged = storage.join(output, "two_outputs"), storage.join(output, "one_flagged_output")
     rows = read_table(spark, tables, "catalog_rows")
     n_files = max(2, spark.sparkContext.defaultParallelism)

@@ -57,6 +57,7 @@ def raw_path(zone: str, source: str, file_name: str = CATALOG_FILE) -> str:
 def convert(spark: SparkSession, csv_path: str, parquet_path: str, layout: Layout = PARALLEL) -> DataFrame:
     """Copy a CSV file to Parquet, every row and column as text, and return the copy."""
     with Run(csv_path) as run, run.stage("convert"):
+        storage.require_outside(spark, csv_path, parquet_path)
         n_read = write_parquet(read_csv(spark, csv_path), parquet_path, layout)
         log_success("read_csv", n_read)
         copy = read_parquet(spark, parquet_path)

@@ -15,8 +15,8 @@ from lakedock.plans.run import Run, log_success
 from lakedock.sources.dialects import LOSSLESS
 from lakedock.sources.feeds import Feed, read_files
 from lakedock.sources.files import list_files
-from lakedock.sources.readers import no_rows, read_parquet, read_written_csv
-from lakedock.sources.sinks import write_csv, write_parquet
+from lakedock.sources.readers import read_parquet, read_written_csv
+from lakedock.sources.sinks import Layout, write_csv, write_parquet
 
 SPREADSHEET_FEED = Feed(pattern="*", exact_header=True, spreadsheet=True)
 
@@ -36,10 +36,10 @@ def ingest_spreadsheets(
             files, n_files = admit(run, exports, feed)
 
         with run.stage("raw", files):
-            parsed = no_rows(spark, feed.raw_schema)
-            for wave in waves(files, n_files[OK], files_per_wave):
-                parsed = parsed.unionByName(read_files(wave, feed))
-            n_rows = {"raw": write_parquet(parsed, lake.raw)}
+            n_rows = {"raw": 0}
+            for number, wave in enumerate(waves(files, n_files[OK], files_per_wave)):
+                layout = Layout(replaces="nothing" if number else "all")
+                n_rows["raw"] += write_parquet(read_files(wave, feed), lake.raw, layout)
             log_success("raw", n_rows["raw"])
 
         raw = read_parquet(spark, lake.raw, feed.raw_schema).select(*map(column, feed.columns), *DELIVERY_KEY)

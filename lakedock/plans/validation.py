@@ -18,7 +18,7 @@ from lakedock.functions.text import is_blank, null_if_empty, without_final_cr
 from lakedock.operators.reconcile import require_same_rows
 from lakedock.operators.split import split
 from lakedock.plans.run import log
-from lakedock.session import materialize, work_folder
+from lakedock.session import materialize, output_folder
 from lakedock.sources import storage
 from lakedock.sources.readers import read_parquet, with_folder_text
 from lakedock.sources.sinks import PARALLEL, Layout, write_parquet
@@ -64,7 +64,7 @@ def rule_driven_split(spark: SparkSession, tables: str, output: str | None = Non
 
     Writes ``broken_rules`` first, then ``rows`` with a folder per flag and source.
     """
-    output = output or work_folder(spark, "rules")
+    output = output_folder(spark, tables, output, "rules")
     rules = checked_rules(read_table(spark, tables, "feed_rules"))
     broken_path = storage.join(output, "broken_rules")
     if n_broken := write_parquet(rules.where(F.size("unknown") > 0), broken_path):
@@ -95,7 +95,7 @@ def delivery_quality_gate(spark: SparkSession, tables: str, output: str | None =
     Writes ``verdicts``, and in one pass ``rows`` with the folders ``zone=valid``, ``zone=invalid`` and
     ``zone=quarantine``.
     """
-    output = output or work_folder(spark, "gate")
+    output = output_folder(spark, tables, output, "gate")
     rows = read_table(spark, tables, "catalog_rows")
     verdicts = delivery_verdicts(rows, read_table(spark, tables, "feed_rules"))
     verdicts = _store(verdicts, storage.join(output, "verdicts"))
@@ -118,7 +118,7 @@ def typed_catalog(spark: SparkSession, tables: str, output: str | None = None) -
 
     Writes ``typed`` and, with the original text and the ``errors``, ``quarantine``.
     """
-    output = output or work_folder(spark, "typed")
+    output = output_folder(spark, tables, output, "typed")
     valid = split(read_table(spark, tables, "catalog_rows"), has_image()).valid
     errors = {"size": is_bad_size(F.col("size")), "price": is_bad_price(F.col("price"))}
     sound, faulty = split(valid, ~errors["size"] & ~errors["price"])
@@ -149,4 +149,5 @@ def quarantine_lines(lines: DataFrame, output: str) -> DataFrame:
 @table_query
 def malformed_line_quarantine(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Set aside the lines that a tolerant read would silently pad, cut or misread, with the reason."""
-    return quarantine_lines(read_table(spark, tables, "catalog_lines"), output or work_folder(spark, "lines"))
+    output = output_folder(spark, tables, output, "lines")
+    return quarantine_lines(read_table(spark, tables, "catalog_lines"), output)

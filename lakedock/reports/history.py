@@ -16,7 +16,7 @@ from lakedock.operators.ranking import greatest_per_key
 from lakedock.operators.running import LastSeen, with_running
 from lakedock.operators.skew import CROWDED_ROWS, crowded_keys, salted_join, with_block_if_crowded
 from lakedock.operators.split import split
-from lakedock.session import work_folder
+from lakedock.session import output_folder
 from lakedock.sources.readers import read_parquet
 from lakedock.sources.sinks import write_parquet
 from lakedock.sources.tables import read_table, table_query
@@ -86,7 +86,7 @@ def image_periods(rows: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFram
 @table_query
 def image_history(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store each product's history of images as periods, showing when it was valid and when rejected."""
-    output = output or work_folder(spark, "image-history")
+    output = output_folder(spark, tables, output, "image-history")
     periods = image_periods(read_table(spark, tables, "catalog_rows"))
     write_parquet(periods, output)
     return read_parquet(spark, output, periods.schema)

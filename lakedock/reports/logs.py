@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakedock.functions.text import null_if_empty
 from lakedock.operators.running import LastSeen, line_block, with_running
-from lakedock.session import work_folder
+from lakedock.session import output_folder
 from lakedock.sources.readers import read_parquet
 from lakedock.sources.sinks import write_parquet
 from lakedock.sources.tables import read_table, table_query
@@ -82,7 +82,7 @@ def log_entries(lines: DataFrame) -> DataFrame:
 @table_query
 def log_to_audit(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store the logs as a table of entries with time, level, file, step and row count."""
-    output = output or work_folder(spark, "log-entries")
+    output = output_folder(spark, tables, output, "log-entries")
     entries = log_entries(read_table(spark, tables, "log_lines"))
     write_parquet(entries, output)
     return read_parquet(spark, output, entries.schema)

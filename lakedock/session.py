@@ -66,6 +66,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return storage.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def output_folder(spark: SparkSession, tables: str, output: str | None, purpose: str) -> str:
+    """Where a job over ``tables`` writes: to ``output`` unless that holds them, by default to a new folder."""
+    if output is None:
+        return work_folder(spark, purpose)
+    storage.require_outside(spark, tables, output)
+    return output
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table under the shared folder, and read that table.
 

@@ -2,72 +2,102 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakedock.sources import storage
 from lakedock.sources.readers import no_rows
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+
+class _Part(NamedTuple):
+    """A dataset that stands for all those numbered from ``first`` up to its own ``number``."""
+
+    number: int
+    first: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:09d}-from-{self.first:09d}"
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A folder of numbered Parquet datasets: the latest snapshot, and the changes merged in since.
+    """A folder of numbered Parquet datasets, one per load, that read as a table with one row per key.
 
     ``fold`` reduces any rows of ``schema`` to one per key. Its result must not depend on the order of
     the rows, on how they were grouped into loads, or on their being repeated; keeping the greatest row
-    is such a fold. Late and replayed loads then need no special handling.
+    is such a fold. Late and replayed loads then need no special handling. Whenever ``fan_in`` datasets
+    of similar age have piled up they are folded into one, so reads stay short and small loads don't
+    rewrite a large table.
 
     A dataset counts only once Spark has marked it complete and is never changed afterwards, so a load
-    that stops leaves the table as it was, and readers are not disturbed by a writer. There must be only
-    one writer. Datasets numbered below the latest snapshot are no longer read and can be expired.
+    that stops leaves the table as it was, and readers are not disturbed. There must be only one writer.
     """
 
     path: str
     schema: str
     fold: Callable[[DataFrame], DataFrame]
-    max_changes: int = 16
+    fan_in: int = 16
 
     def read(self, spark: SparkSession) -> DataFrame:
-        parts = self._live_parts(spark)
-        if not parts:
-            return no_rows(spark, self.schema)
-        rows = spark.read.schema(self.schema).parquet(*map(storage.literal, parts))
-        return rows if len(parts) == 1 else self.fold(rows)
+        return self._read(spark, self._live_parts(spark))
 
     def merge(self, rows: DataFrame) -> None:
         """Insert the new keys of ``rows`` and fold the others into their stored rows."""
         spark = rows.sparkSession
-        self._add(self.fold(rows), _CHANGES)
-        if len(self._live_parts(spark)) > self.max_changes:
-            self.compact(spark)
+        self._add(self.fold(rows))
+        while len(pile := self._newest_pile(spark)) >= self.fan_in:
+            self._add(self._read(spark, pile), first=pile[-1].first)
 
     def compact(self, spark: SparkSession) -> None:
-        """Write the table as one snapshot, which reads without a shuffle."""
-        if len(self._live_parts(spark)) > 1:
-            self._add(self.read(spark), _SNAPSHOT)
-
-    def _names(self, spark: SparkSession) -> list[str]:
-        """The datasets, complete or not, newest first."""
-        names = storage.entries(spark, self.path)
-        return sorted((name for name in names if re.fullmatch(rf"\d+-({_SNAPSHOT}|{_CHANGES})", name)), reverse=True)
-
-    def _live_parts(self, spark: SparkSession) -> list[str]:
-        parts = []
-        for name in self._names(spark):
-            if storage.exists(spark, storage.join(self.path, name, "_SUCCESS")):
-                parts.append(storage.join(self.path, name))
-                if name.endswith(_SNAPSHOT):
-                    break
-        return parts
-
-    def _add(self, rows: DataFrame, kind: str) -> None:
-        names = self._names(rows.sparkSession)
-        number = int(names[0].partition("-")[0]) + 1 if names else 1
+        """Fold the whole table into one dataset, which reads without a shuffle."""
+        if len(parts := self._live_parts(spark)) > 1:
+            self._add(self._read(spark, parts), first=parts[-1].first)
+
+    def unused_folders(self, spark: SparkSession) -> list[str]:
+        """Datasets that were folded into newer ones or never finished, for a retention job to expire."""
+        live = self._live_parts(spark)
+        newest = live[0].number if live else 0
+        return [self._folder(part) for part in self._parts(spark) if part.number < newest and part not in live]
+
+    def _folder(self, part: _Part) -> str:
+        return storage.join(self.path, part.name)
+
+    def _parts(self, spark: SparkSession) -> list[_Part]:
+        """All datasets, complete or not, newest first."""
+        names = (re.fullmatch(r"(\d+)-from-(\d+)", name) for name in storage.entries(spark, self.path))
+        return sorted((_Part(*map(int, name.groups())) for name in names if name), reverse=True)
+
+    def _live_parts(self, spark: SparkSession) -> list[_Part]:
+        live: list[_Part] = []
+        for part in self._parts(spark):
+            superseded = live and part.number >= live[-1].first
+            if not superseded and storage.exists(spark, storage.join(self._folder(part), "_SUCCESS")):
+                live.append(part)
+        return live
+
+    def _newest_pile(self, spark: SparkSession) -> list[_Part]:
+        """The newest datasets that have been folded no more often than the very newest."""
+
+        def times_folded(part: _Part) -> int:
+            return int(math.log(part.number - part.first + 1, self.fan_in))
+
+        live = self._live_parts(spark)
+        return list(takewhile(lambda part: times_folded(part) <= times_folded(live[0]), live))
+
+    def _read(self, spark: SparkSession, parts: list[_Part]) -> DataFrame:
+        if not parts:
+            return no_rows(spark, self.schema)
+        rows = spark.read.schema(self.schema).parquet(*(storage.literal(self._folder(part)) for part in parts))
+        return rows if len(parts) == 1 else self.fold(rows)
+
+    def _add(self, rows: DataFrame, first: int | None = None) -> None:
+        number = max((part.number for part in self._parts(rows.sparkSession)), default=0) + 1
         marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.parquet(storage.join(self.path, f"{number:012d}-{kind}"))
+        marked.parquet(self._folder(_Part(number, first or number)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -23,18 +24,20 @@ class Layout:
         gather: shuffle the rows by folder, for few files per folder. Adaptive execution still gives
             a large folder several tasks.
         max_rows_per_file: start a new file after this many rows.
-        keep_other_folders: replace only the folders that get rows, instead of the whole dataset.
+        replaces: what goes of earlier output: ``all`` of it, the ``folders`` that get rows, or ``nothing``.
     """
 
     folders: Sequence[str] = ()
     n_files: int | None = None
     gather: bool = False
     max_rows_per_file: int | None = None
-    keep_other_folders: bool = False
+    replaces: Literal["all", "folders", "nothing"] = "all"
 
     def __post_init__(self) -> None:
         if self.gather and self.n_files is not None:
             raise ValueError("Choose either gather or n_files")
+        if self.replaces not in ("all", "folders", "nothing"):
+            raise ValueError(f"Cannot replace {self.replaces!r}")
         for name in ("n_files", "max_rows_per_file"):
             if (value := getattr(self, name)) is not None and value < 1:
                 raise ValueError(f"{name} must be at least 1, not {value}")
@@ -54,9 +57,9 @@ def _write(rows: DataFrame, path: str, file_format: str, layout: Layout, options
     writer = (
         rows.observe(written, F.count("*").alias("n_rows"))
         .write.format(file_format)
-        .mode("overwrite")
+        .mode("append" if layout.replaces == "nothing" else "overwrite")
         .options(**options)
-        .option("partitionOverwriteMode", "dynamic" if layout.keep_other_folders else "static")
+        .option("partitionOverwriteMode", "dynamic" if layout.replaces == "folders" else "static")
         .option("maxRecordsPerFile", layout.max_rows_per_file or 0)
         .partitionBy(*layout.folders)
     )

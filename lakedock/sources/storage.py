@@ -38,6 +38,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def require_outside(spark: SparkSession, path: str, output: str) -> None:
+    """Raise if replacing the folder ``output`` would take ``path`` with it."""
+    if join(qualified(spark, path), "").startswith(join(qualified(spark, output), "")):
+        raise ValueError(f"Writing to {output} would replace {path}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)

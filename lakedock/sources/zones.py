@@ -18,7 +18,7 @@ from lakedock.sources import storage
 from lakedock.sources.readers import no_rows, read_parquet, read_written_csv, with_folder_text
 from lakedock.sources.sinks import Layout, write_csv
 
-PER_DELIVERY = Layout(folders=DELIVERY_KEY, keep_other_folders=True)
+PER_DELIVERY = Layout(folders=DELIVERY_KEY, replaces="folders")
 
 # The characters that Spark writes as %XX in a folder's name.
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")

@@ -13,9 +13,10 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session in which, as on a cluster, a task that fails is tried again."""
     session = (
         session_builder("lakedock-tests")
-        .master("local[*]")
+        .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

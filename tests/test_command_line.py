@@ -8,7 +8,7 @@ from lakedock import read_parquet
 from lakedock.cli import main
 from lakedock.queries import table_queries
 from lakedock.streaming.run_monitor import read_attempt_states
-from tests.support import HEADER, bag, catalog_file, data_files, put
+from tests.support import HEADER, bag, catalog_file, data_files, files_under, put, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -77,3 +77,11 @@ def test_an_output_folder_is_refused_by_a_query_that_writes_nothing(awkward, tmp
     assert main(["query", "row_counts", awkward, "--output", str(tmp_path)]) == 1
     assert main(["query", "parquet_sink", awkward, "--output", str(tmp_path)]) == 0
     assert data_files(tmp_path)
+
+
+@pytest.mark.parametrize("option", ["--output", "--result"])
+def test_a_query_never_replaces_its_own_tables(tmp_path, option):
+    tables = write_tables(tmp_path / "tables")
+    before = files_under(tmp_path)
+    assert main(["query", "parquet_sink", tables, option, str(tmp_path)]) == 1
+    assert files_under(tmp_path) == before

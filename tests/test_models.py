@@ -30,10 +30,9 @@ def tables(request, data_dir):
     return str(data_dir / request.param)
 
 
-def test_risk_beats_the_sources_share_of_rejects(spark, tables, tmp_path, caplog):
+def test_risk_beats_the_sources_share_of_rejects(spark, tables, tmp_path):
     earlier, later = earlier_and_later(read_table(spark, tables, "catalog_rows"), TRAIN_BEFORE)
-    with caplog.at_level(logging.INFO, "lakedock"):
-        scored = missing_images.missing_image_risk(spark, tables, str(tmp_path)).collect()
+    scored = missing_images.missing_image_risk(spark, tables, str(tmp_path)).collect()
     assert Counter(row[:3] for row in scored) == bag(later.select("source", "file_name", "product_id"))
 
     missing = defaultdict(list)
@@ -44,7 +43,7 @@ def test_risk_beats_the_sources_share_of_rejects(spark, tables, tmp_path, caplog
     baseline = area_under_roc([(share.get(row.source, share[None]), row.flag == "invalid") for row in scored])
     area = area_under_roc([(row.risk, row.flag == "invalid") for row in scored])
     assert area > baseline
-    assert float(caplog.messages[-1].split()[-1]) == pytest.approx(area, abs=0.005)
+    assert read_parquet(spark, str(tmp_path / "quality")).first().area_under_roc == pytest.approx(area, abs=0.005)
 
     blind = missing_images.score(later.withColumn("image", F.lit(None).cast("string")), str(tmp_path / "model"))
     assert bag(blind.select("risk")) == Counter((row.risk,) for row in scored)

@@ -1,5 +1,6 @@
 import logging
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -96,6 +97,15 @@ def test_names_cannot_lead_an_overwrite_out_of_its_folder(spark, lake, source, n
         ingest_file(spark, lake, source, name)
 
 
+def test_an_output_may_not_hold_an_input(spark, lake, tmp_path):
+    with pytest.raises(ValueError, match="apart"):
+        replace(lake, valid=f"{lake.archive}/")
+    waiting = put(tmp_path, "in/a.csv", "id\n1\n")
+    with pytest.raises(ValueError, match="would replace"):
+        convert(spark, str(waiting), f"file:{tmp_path}/in/")
+    assert waiting.exists()
+
+
 def test_empty_sides_are_single_files_with_a_header(spark, lake):
     put(lake.ingress, "a.csv", "id,image\n")
     ingest_file(spark, lake, "shop", "a.csv", single_file=True)

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lakedock import Layout, has_image, read_parquet, required, split, split_cached, with_flag, write_csv, write_parquet
@@ -93,18 +94,33 @@ def test_files_are_balanced_even_if_every_eighth_row_is_invalid(spark, tmp_path)
     assert all(path.read_text().startswith("id,image\n") for path in data_files(tmp_path))
 
 
-@pytest.mark.parametrize(("keep_other_folders", "n_invalid"), [(False, 0), (True, 2)])
-def test_folders_without_new_rows_go_unless_kept(spark, tmp_path, keep_other_folders, n_invalid):
+@pytest.mark.parametrize(("replaces", "n_valid", "n_invalid"), [("all", 1, 0), ("folders", 1, 2), ("nothing", 15, 2)])
+def test_what_a_second_write_replaces(spark, tmp_path, replaces, n_valid, n_invalid):
     flagged = with_flag(numbers(spark, 16, 2), has_image())
-    layout = Layout(folders=["flag"], keep_other_folders=keep_other_folders)
+    layout = Layout(folders=["flag"], replaces=replaces)
     write_parquet(flagged, str(tmp_path / "out"), layout)
     write_parquet(flagged.where("id = 1"), str(tmp_path / "out"), layout)
     assert bag(
         read_parquet(spark, str(tmp_path / "out")).select("flag")
-    ) == Counter({("valid",): 1, ("invalid",): n_invalid})
+    ) == Counter({("valid",): n_valid, ("invalid",): n_invalid})
 
 
-@pytest.mark.parametrize("options", [{"n_files": 0}, {"max_rows_per_file": -1}, {"n_files": 2, "gather": True}])
+@pytest.mark.parametrize("layout", [Layout(), Layout(folders=["flag"], n_files=3, replaces="folders")])
+def test_a_retried_task_neither_writes_nor_counts_its_rows_twice(spark, tmp_path, layout):
+    def fail_midway_at_first(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("made-up loss of an executor")
+            yield batch
+
+    rows = with_flag(numbers(spark, 50_000, 2), has_image())
+    assert write_parquet(rows.mapInArrow(fail_midway_at_first, rows.schema), str(tmp_path / "out"), layout) == 50_000
+    assert bag(read_parquet(spark, str(tmp_path / "out"))) == bag(rows)
+
+
+@pytest.mark.parametrize(
+    "options", [{"n_files": 0}, {"max_rows_per_file": -1}, {"n_files": 2, "gather": True}, {"replaces": "folder"}]
+)
 def test_impossible_layouts_are_refused(options):
     with pytest.raises(ValueError):
         Layout(**options)
