@@ -36,6 +36,7 @@ _SIZE_NOISE = 0.1
 _CLOCK_NOISE = 0.25
 _SHARE_NOISE = 0.02
 
+# Deliveries are ranked in narrow bands of the score; only the bands' sizes meet in one task.
 _BLOCKS_PER_SCORE_UNIT = 1000
 
 

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lakedock.functions.rules import breaks, flag_of
 
@@ -41,3 +42,8 @@ def with_flag(rows: DataFrame, rule: Column) -> DataFrame:
     if "flag" in (name.lower() for name in rows.columns):
         raise ValueError("The rows already have a column named flag")
     return rows.withColumn("flag", flag_of(rule))
+
+
+def reunite(valid: DataFrame, invalid: DataFrame) -> DataFrame:
+    """Both sides as one table, with a ``flag`` that tells which side a row came from."""
+    return with_flag(valid, F.lit(True)).unionByName(with_flag(invalid, F.lit(False)))

@@ -20,7 +20,7 @@ from lakedock.functions.hashes import checksum
 from lakedock.functions.rules import side_counts
 from lakedock.functions.text import column
 from lakedock.operators.reconcile import ReconciliationError
-from lakedock.operators.split import split
+from lakedock.operators.split import reunite, split
 from lakedock.plans.lake import Lake
 from lakedock.plans.run import Run, log, log_success
 from lakedock.session import materialize_measured, preferring
@@ -107,11 +107,22 @@ def publish_rows(rows: DataFrame, lake: Lake, deliveries: DataFrame | None = Non
 
 def read_sides(spark: SparkSession, lake: Lake, feed: Feed = CATALOG_FEED) -> DataFrame:
     """The records of the valid and the invalid zone, with their delivery and a ``flag`` naming the zone."""
-    valid, invalid = (
-        zones.read_published_zone(spark, zone, feed.published_schema).withColumn("flag", F.lit(side))
-        for side, zone in ((VALID, lake.valid), (INVALID, lake.invalid))
+    sides = (zones.read_published_zone(spark, zone, feed.published_schema) for zone in (lake.valid, lake.invalid))
+    return reunite(*sides).select(*DELIVERY_KEY, *map(column, feed.columns), "flag")
+
+
+def side_sizes(spark: SparkSession, lake: Lake, feed: Feed = CATALOG_FEED) -> DataFrame:
+    """``n_rows`` for each delivery and ``flag`` that has records, counted in the written files."""
+    return read_sides(spark, lake, feed).groupBy(*DELIVERY_KEY, "flag").agg(F.count("*").alias("n_rows"))
+
+
+def zone_sizes(spark: SparkSession, lake: Lake, feed: Feed = CATALOG_FEED) -> DataFrame:
+    """``n_raw``, ``n_valid`` and ``n_invalid`` for each delivery that has records, counted in the written files."""
+    raw = zones.read_raw_zone(spark, lake.raw, feed.raw_schema).withColumn("flag", F.lit("raw"))
+    records = raw.select(*DELIVERY_KEY, "flag").unionByName(read_sides(spark, lake, feed).select(*DELIVERY_KEY, "flag"))
+    return records.groupBy(*DELIVERY_KEY).agg(
+        *(F.count_if(F.col("flag") == zone).alias(f"n_{zone}") for zone in ("raw", VALID, INVALID))
     )
-    return valid.unionByName(invalid).select(*DELIVERY_KEY, *map(column, feed.columns), "flag")
 
 
 def _delivery_checksum(copies: Column | None = None) -> Column:

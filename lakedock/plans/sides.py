@@ -13,7 +13,7 @@ from lakedock.functions.hashes import checksum
 from lakedock.functions.rules import flag_of, has_image, side_counts
 from lakedock.functions.text import as_published, is_padded
 from lakedock.operators.reconcile import require_agreement
-from lakedock.operators.split import Sides, split, split_cached, with_flag
+from lakedock.operators.split import Sides, reunite, split, split_cached, with_flag
 from lakedock.plans.exports import EXPORT_COLUMNS, ROWS_PER_CSV_FILE
 from lakedock.session import materialize, output_folder
 from lakedock.sources import storage
@@ -33,11 +33,8 @@ def write_sides(sides: Sides, output: str, layout: Layout = _BOUNDED_FILES) -> N
 
 def read_written_sides(spark: SparkSession, output: str, columns: Sequence[str]) -> DataFrame:
     """The records that ``write_sides`` wrote, as text, with a ``flag`` naming their dataset."""
-    valid, invalid = (
-        read_written_csv(spark, storage.join(output, side), text_schema(columns)).withColumn("flag", F.lit(side))
-        for side in (VALID, INVALID)
-    )
-    return valid.unionByName(invalid)
+    schema = text_schema(columns)
+    return reunite(*(read_written_csv(spark, storage.join(output, side), schema) for side in (VALID, INVALID)))
 
 
 @table_query

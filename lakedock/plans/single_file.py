@@ -20,16 +20,17 @@ from pyspark.sql import functions as F
 from lakedock.catalog import CATALOG_FILE, DELIVERY_KEY, INVALID, OK, SKIPPED, VALID
 from lakedock.functions.rules import has_image
 from lakedock.operators.reconcile import ReconciliationError
-from lakedock.operators.split import split, with_flag
+from lakedock.operators.split import reunite, split, with_flag
 from lakedock.plans.lake import Lake
 from lakedock.plans.run import Run, log, log_success
 from lakedock.sources import storage
-from lakedock.sources.readers import read_csv, read_parquet
+from lakedock.sources.readers import read_csv, read_parquet, read_written_csv
 from lakedock.sources.sinks import PARALLEL, SINGLE_FILE, Layout, write_csv, write_parquet
+from lakedock.sources.tables import text_schema
 
 
 @dataclass(frozen=True)
-class Output:
+class _Output:
     """One published dataset: its stage name, which of the raw rows it takes, and where and how."""
 
     stage: str
@@ -79,16 +80,16 @@ def ingest_file(
 ) -> Outcome:
     """Ingest a file into separate valid and invalid outputs, unless ``source`` has it archived.
 
-    ``rule`` defaults to "has an image". With ``single_file`` each output is one part file, written by
-    one task.
+    ``rule`` defaults to "has an image". With ``single_file`` each side is one part file, written by
+    one task; the raw copy is still written in parallel.
     """
     rule = has_image() if rule is None else rule
     layout = SINGLE_FILE if single_file else PARALLEL
     outputs = [
-        Output(VALID, lambda raw: split(raw, rule).valid, output_path(lake.valid, source, file_name), layout),
-        Output(INVALID, lambda raw: split(raw, rule).invalid, output_path(lake.invalid, source, file_name), layout),
+        _Output(VALID, lambda raw: split(raw, rule).valid, output_path(lake.valid, source, file_name), layout),
+        _Output(INVALID, lambda raw: split(raw, rule).invalid, output_path(lake.invalid, source, file_name), layout),
     ]
-    return _ingest(spark, lake, source, file_name, layout, outputs)
+    return _ingest(spark, lake, source, file_name, outputs)
 
 
 def ingest_file_flagged(
@@ -107,13 +108,30 @@ def ingest_file_flagged(
     """
     rule = has_image() if rule is None else rule
     path = output_path(flagged_zone, source, file_name)
-    flagged = Output("flagged", lambda raw: with_flag(raw, rule), path, Layout(folders=["flag"], n_files=n_files))
-    return _ingest(spark, lake, source, file_name, PARALLEL, [flagged])
+    flagged = _Output("flagged", lambda raw: with_flag(raw, rule), path, Layout(folders=["flag"], n_files=n_files))
+    return _ingest(spark, lake, source, file_name, [flagged])
 
 
-def _ingest(
-    spark: SparkSession, lake: Lake, source: str, file_name: str, raw_layout: Layout, outputs: list[Output]
-) -> Outcome:
+def read_raw_copy(spark: SparkSession, lake: Lake, source: str, file_name: str = CATALOG_FILE) -> DataFrame:
+    return read_parquet(spark, raw_path(lake.raw, source, file_name))
+
+
+def read_file_sides(spark: SparkSession, lake: Lake, source: str, file_name: str = CATALOG_FILE) -> DataFrame:
+    """The records that ``ingest_file`` published, with a ``flag`` naming their output."""
+    schema = read_raw_copy(spark, lake, source, file_name).schema
+    zones = (lake.valid, lake.invalid)
+    return reunite(*(read_written_csv(spark, output_path(zone, source, file_name), schema) for zone in zones))
+
+
+def read_flagged_file(
+    spark: SparkSession, lake: Lake, source: str, flagged_zone: str, file_name: str = CATALOG_FILE
+) -> DataFrame:
+    """The records that ``ingest_file_flagged`` published, with the ``flag`` of their folder."""
+    schema = text_schema([*read_raw_copy(spark, lake, source, file_name).columns, "flag"])
+    return read_written_csv(spark, output_path(flagged_zone, source, file_name), schema)
+
+
+def _ingest(spark: SparkSession, lake: Lake, source: str, file_name: str, outputs: list[_Output]) -> Outcome:
     waiting = storage.join(lake.ingress, file_name)
     archived = output_path(lake.archive, source, file_name)
     raw_copy = raw_path(lake.raw, source, file_name)
@@ -139,7 +157,7 @@ def _ingest(
         run.audit(delivery, "guard")
 
         with run.stage("raw", delivery):
-            finished("raw", write_parquet(parsed, raw_copy, raw_layout))
+            finished("raw", write_parquet(parsed, raw_copy))
             raw = read_parquet(spark, raw_copy, parsed.schema)
         for output in outputs:
             with run.stage(output.stage, delivery):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakedock.catalog import DELIVERY_KEY, INVALID, OK, VALID
 from lakedock.functions.text import column, matches_pattern
 from lakedock.operators.reconcile import ReconciliationError
-from lakedock.operators.split import split
+from lakedock.operators.split import reunite, split
 from lakedock.plans.deliveries import FILES_PER_WAVE, admit, waves
 from lakedock.plans.lake import Lake
 from lakedock.plans.run import Run, log_success
@@ -54,8 +54,5 @@ def ingest_spreadsheets(
 
 def read_spreadsheet_sides(spark: SparkSession, lake: Lake, feed: Feed = SPREADSHEET_FEED) -> DataFrame:
     """The records of both sides, with a ``flag`` naming the side."""
-    valid, invalid = (
-        read_written_csv(spark, zone, feed.published_schema, LOSSLESS).withColumn("flag", F.lit(side))
-        for side, zone in ((VALID, lake.valid), (INVALID, lake.invalid))
-    )
-    return valid.unionByName(invalid)
+    zones = (lake.valid, lake.invalid)
+    return reunite(*(read_written_csv(spark, zone, feed.published_schema, LOSSLESS) for zone in zones))

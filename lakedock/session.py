@@ -27,16 +27,22 @@ def session_builder(app_name: str = "lakedock") -> SparkSession.Builder:
 
 
 @contextmanager
-def preferring(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
-    """Apply a setting within the block, unless the session has a value of its own."""
-    if spark.conf.get(setting, None) is not None:
-        yield
-        return
+def overriding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Apply a setting within the block."""
+    before = spark.conf.get(setting, None)
     spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.unset(setting)
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
+def preferring(spark: SparkSession, setting: str, value: str) -> AbstractContextManager[None]:
+    """Apply a setting within the block, unless the session has a value of its own."""
+    return overriding(spark, setting, spark.conf.get(setting, None) or value)
 
 
 def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:

@@ -6,7 +6,7 @@ merges those that changed into a stored table. A total only grows, so the greate
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +15,22 @@ from pyspark.sql.streaming import StreamingQuery
 from lakedock.catalog import CATALOG_COLUMNS
 from lakedock.functions.rules import has_image, required_names, side_counts
 from lakedock.functions.times import hour_start
+from lakedock.session import overriding
 from lakedock.sources.merged_table import MergedTable
 from lakedock.streaming.runner import start
 
+# Each partition of the state writes a file per batch, and their number is fixed at the first start.
+MAX_STATE_PARTITIONS = 32
+
+
+def _start_totals(
+    totals: DataFrame, merge_changed: Callable[[DataFrame], None], checkpoint: str, every: str | None
+) -> StreamingQuery:
+    spark, setting = totals.sparkSession, "spark.sql.shuffle.partitions"
+    n_partitions = min(MAX_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    with overriding(spark, setting, str(n_partitions)):
+        return start(totals, merge_changed, checkpoint, every, output_mode="update")
+
 
 def _totals_table(folder: str, keys: dict[str, str], totals: Sequence[str]) -> MergedTable:
     schema = ", ".join([*(f"{name} {kind}" for name, kind in keys.items()), *(f"{name} bigint" for name in totals)])
@@ -33,7 +46,7 @@ def start_hourly_counts(rows: DataFrame, folder: str, checkpoint: str, every: st
     """Keep the numbers of valid and invalid rows per source and hour in ``hourly_counts_table(folder)``."""
     hour = hour_start(F.col("delivered_at")).alias("hour_start")
     counts = rows.groupBy("source", hour).agg(*side_counts(has_image()))
-    return start(counts, hourly_counts_table(folder).merge, checkpoint, every, output_mode="update")
+    return _start_totals(counts, hourly_counts_table(folder).merge, checkpoint, every)
 
 
 def rule_violations_table(folder: str) -> MergedTable:
@@ -59,4 +72,4 @@ def start_rule_violations(
             .where(F.array_contains(required_names(F.col("required_columns")), F.col("column_name")))
         )
 
-    return start(nulls, merge_required, checkpoint, every, output_mode="update")
+    return _start_totals(nulls, merge_required, checkpoint, every)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import dataclasses
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakedock import Lake
 from lakedock.catalog import CATALOG_COLUMNS, RAW_COLUMNS
+from lakedock.session import overriding
 from lakedock.sources.tables import SCHEMAS
 
 HEADER = ",".join(CATALOG_COLUMNS)
@@ -109,17 +110,10 @@ def with_outage(lake: Lake, folder: str) -> Lake:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
+    with ExitStack() as stack:
+        for name, value in settings.items():
+            stack.enter_context(overriding(spark, name, value))
         yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
 
 
 def plan_of(rows: DataFrame) -> str:
