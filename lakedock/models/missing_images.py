@@ -18,7 +18,7 @@ from lakedock.catalog import CATALOG_COLUMNS, DELIVERY_KEY, INVALID, PRODUCT_KEY
 from lakedock.functions.rules import has_image, side_counts
 from lakedock.functions.text import stripped
 from lakedock.models.holdout import TRAIN_BEFORE, earlier_and_later, report_quality
-from lakedock.operators.skew import salted_join
+from lakedock.operators.skew import CrowdedKeys
 from lakedock.operators.split import with_flag
 from lakedock.session import materialize, output_folder
 from lakedock.sources import storage
@@ -78,7 +78,8 @@ def score(rows: DataFrame, model_folder: str) -> DataFrame:
     )
     n_invalid, n_rows = F.coalesce("n_invalid", F.lit(0)), F.coalesce("n_rows", F.lit(0))
     risk = (n_invalid + F.col("_estimate") * _ESTIMATE_ROWS) / (n_rows + _ESTIMATE_ROWS)
-    return salted_join(estimated, records, PRODUCT_KEY, "left").select(*rows.columns, risk.alias("risk"))
+    with_record = CrowdedKeys(rows, PRODUCT_KEY).join(estimated, records, "left")
+    return with_record.select(*rows.columns, risk.alias("risk"))
 
 
 def area_under_roc(scored: DataFrame) -> float:

@@ -1,4 +1,4 @@
-"""Finding crowded keys, and joins that don't send a crowded key to a single task.
+"""Finding crowded keys, so that joins and scans don't send one of them to a single task.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing
 downstream relies on the join's partitioning. A join with an aggregate on the same key is neither.
@@ -16,53 +16,58 @@ MAX_CROWDED_KEYS = 100_000
 MAX_SALTS = 4096
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], crowded_rows: int = CROWDED_ROWS) -> DataFrame:
-    """The hashes of the keys with more than ``crowded_rows`` rows, and the tasks that each deserves.
+class CrowdedKeys:
+    """The keys that have more than ``crowded_rows`` of ``rows``, found at once by a pass over the key columns.
 
-    The result is safe to broadcast: it holds two numbers for each of at most ``MAX_CROWDED_KEYS``
-    keys, the fullest first. Any key beyond those has under a 100,000th of the rows and is simply
-    not split, so the list decides how work is spread and never what is computed.
+    Where there are none, the methods give plain plans. Otherwise the keys are broadcast, which is safe:
+    two numbers are kept for each of at most ``MAX_CROWDED_KEYS`` keys, the fullest first. Any key beyond
+    those has under a 100,000th of the rows and is simply not split. The list thus decides how work is
+    spread, and never what is computed.
     """
-    return (
-        rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .count()
-        .where(F.col("count") > crowded_rows)
-        .orderBy(F.desc("count"), "_key_hash")
-        .limit(MAX_CROWDED_KEYS)
-        .select("_key_hash", F.least(F.ceil(F.col("count") / crowded_rows), F.lit(MAX_SALTS)).alias("_tasks"))
-    )
-
-
-def _with_tasks(rows: DataFrame, keys: Sequence[str], crowded: DataFrame) -> DataFrame:
-    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
-    return hashed.join(F.broadcast(crowded), "_key_hash", "left").drop("_key_hash")
-
-
-def with_block_if_crowded(
-    rows: DataFrame, keys: Sequence[str], crowded: DataFrame, block: Column
-) -> DataFrame:
-    """Add the column ``block``: the given value for the rows of ``crowded`` keys, else null."""
-    marked = _with_tasks(rows, keys, crowded)
-    return marked.withColumn("block", F.when(F.col("_tasks").isNotNull(), block)).drop("_tasks")
-
-
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    crowded: DataFrame | None = None,
-) -> DataFrame:
-    """Join ``rows`` to ``lookup``, which has one row per key, spreading the crowded keys over tasks.
-
-    Only the lookup rows of crowded keys are replicated. The salt comes from the row and its partition,
-    so equal rows spread too and a retried task places rows as before. ``how`` is ``inner``, ``left``,
-    ``left_semi`` or ``left_anti``.
-    """
-    if crowded is None:
-        crowded = crowded_keys(rows, keys)
-    tasks = F.coalesce("_tasks", F.lit(1))
-    salt = F.when(tasks > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), tasks)).otherwise(0)
-    spread = _with_tasks(rows, keys, crowded).withColumn("_salt", salt)
-    replicated = _with_tasks(lookup, keys, crowded).withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return spread.drop("_tasks").join(replicated.drop("_tasks"), [*keys, "_salt"], how).drop("_salt")
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], crowded_rows: int = CROWDED_ROWS) -> None:
+        self._keys = list(keys)
+        tasks = F.least(F.ceil(F.col("count") / crowded_rows), F.lit(MAX_SALTS))
+        self._found = (
+            rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
+            .count()
+            .where(F.col("count") > crowded_rows)
+            .orderBy(F.desc("count"))
+            .limit(MAX_CROWDED_KEYS)
+            .select("_key_hash", tasks.alias("_tasks"))
+            .toArrow()
+        )
+
+    def __len__(self) -> int:
+        return self._found.num_rows
+
+    def with_block(self, rows: DataFrame, block: Column) -> DataFrame:
+        """Add the column ``block`` for a running scan: the given value for crowded keys, else null."""
+        if not self:
+            return rows.withColumn("block", F.when(F.lit(False), block))
+        return self._with_tasks(rows).withColumn("block", F.when(F.col("_tasks") > 1, block)).drop("_tasks")
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``rows`` to ``lookup``, which has one row per key, with each crowded key salted over tasks.
+
+        Only the lookup rows of crowded keys are replicated. The salt comes from the row and its partition,
+        so equal rows spread too and a retried task places rows as before. ``how`` is ``inner``, ``left``,
+        ``left_semi`` or ``left_anti``.
+        """
+        if not self:
+            return rows.join(lookup, self._keys, how)
+        tasks = F.col("_tasks")
+        salt = F.when(tasks > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), tasks)).otherwise(0)
+        spread = self._with_tasks(rows).withColumn("_salt", salt)
+        replicated = self._with_tasks(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+        return spread.drop("_tasks").join(replicated.drop("_tasks"), [*self._keys, "_salt"], how).drop("_salt")
+
+    def _with_tasks(self, rows: DataFrame) -> DataFrame:
+        crowded = F.broadcast(rows.sparkSession.createDataFrame(self._found))
+        hashed = rows.withColumn("_key_hash", F.xxhash64(*self._keys))
+        return hashed.join(crowded, "_key_hash", "left").drop("_key_hash").fillna(1, ["_tasks"])
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``CrowdedKeys.join`` for ``rows`` whose key columns are cheap to read twice."""
+    return CrowdedKeys(rows, keys).join(rows, lookup, how)

@@ -14,7 +14,7 @@ from lakedock.functions.rules import flag_of, has_image
 from lakedock.functions.times import hour_start
 from lakedock.operators.ranking import greatest_per_key
 from lakedock.operators.running import LastSeen, with_running
-from lakedock.operators.skew import CROWDED_ROWS, crowded_keys, salted_join, with_block_if_crowded
+from lakedock.operators.skew import CROWDED_ROWS, CrowdedKeys
 from lakedock.operators.split import split
 from lakedock.session import output_folder
 from lakedock.sources.readers import read_parquet
@@ -30,8 +30,7 @@ def _product_rows(rows: DataFrame) -> DataFrame:
 
 
 def _in_blocks(timeline: DataFrame, rows: DataFrame, crowded_rows: int) -> DataFrame:
-    crowded = crowded_keys(rows, PRODUCT_KEY, crowded_rows)
-    return with_block_if_crowded(timeline, PRODUCT_KEY, crowded, hour_start(F.col("delivered_at")))
+    return CrowdedKeys(rows, PRODUCT_KEY, crowded_rows).with_block(timeline, hour_start(F.col("delivered_at")))
 
 
 def _image_timeline(rows: DataFrame, crowded_rows: int) -> DataFrame:
@@ -121,7 +120,8 @@ def unsettled_rejects(rows: DataFrame, crowded_rows: int = CROWDED_ROWS) -> Data
     rejected = rejected.select(*PRODUCT_KEY, "file_name", "delivered_at")
     last_valid = valid.groupBy(*PRODUCT_KEY).agg(F.max("delivered_at").alias("last_valid_at"))
     return (
-        salted_join(rejected, last_valid, PRODUCT_KEY, "left", crowded_keys(rejected, PRODUCT_KEY, crowded_rows))
+        CrowdedKeys(rejected, PRODUCT_KEY, crowded_rows)
+        .join(rejected, last_valid, "left")
         .where(F.col("last_valid_at").isNull() | (F.col("delivered_at") > F.col("last_valid_at")))
         .groupBy(*PRODUCT_KEY)
         .agg(

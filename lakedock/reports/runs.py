@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakedock.catalog import ATTEMPT_KEY, DELIVERY_KEY, FAILED, INVALID, OK, SKIPPED, STAGES, VALID
 from lakedock.functions.times import hour_start, seconds_between
 from lakedock.operators.running import Total, with_running
-from lakedock.operators.skew import salted_join
+from lakedock.operators.skew import CrowdedKeys
 from lakedock.session import materialize
 from lakedock.sources.tables import read_table, table_query
 
@@ -133,7 +133,8 @@ def stage_durations(spark: SparkSession, tables: str) -> DataFrame:
         return F.min(F.when(F.col("position") * 100 >= F.col("n_attempts") * percent, seconds)).cast("double")
 
     return (
-        salted_join(ranked, totals, group)
+        CrowdedKeys(histogram, group)
+        .join(ranked, totals)
         .groupBy(*group, "n_attempts")
         .agg(
             percentile(50).alias("median_seconds"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakedock.functions.rules import required
 from lakedock.operators.components import connected_components
 from lakedock.operators.ranking import top_per_key
-from lakedock.operators.skew import salted_join
+from lakedock.operators.skew import CrowdedKeys
 from lakedock.session import materialize
 from lakedock.sources.tables import read_table, table_query
 
@@ -30,7 +30,7 @@ def image_links(rows: DataFrame, max_ids_per_image: int = 20, max_images_per_id:
         .where(F.col("n_ids").between(2, max_ids_per_image))
         .select("product_id", "image")
     )
-    linking = salted_join(shared, placeholder_ids, ["product_id"], "left_anti")
+    linking = CrowdedKeys(uses, ["product_id"]).join(shared, placeholder_ids, "left_anti")
     return linking.select(F.col("product_id").alias("a"), F.min("product_id").over(same_image).alias("b"))
 
 

@@ -104,23 +104,28 @@ def _scan_spreadsheets(files: DataFrame, paths: list[str], width: int) -> DataFr
     """The same for spreadsheet exports.
 
     Left to detect the line ending, Spark's parser rewrites CRLF inside values and merges records of
-    a file that mixes endings. So records end at LF here, and the CR of a CRLF is taken off the last
-    field afterwards; a last field that itself ends in CR inside its quotes loses that too.
+    a file that mixes endings. So records end at LF here, and the CR that a CRLF leaves on an unquoted
+    last field is taken off afterwards.
     """
+    # With one declared column too many, the parser hands over the raw text of the records as well.
     names = [f"_{position}" for position in range(width + 1)]
     scan = (
         files.sparkSession.read.schema(text_schema([*names, "_record"]))
         .options(**LOSSLESS.read_options, columnNameOfCorruptRecord="_record")
         .csv(paths, header=True)
     )
-    fields = [
-        F.when(F.coalesce(*names[position + 1 :]).isNotNull(), F.col(name)).otherwise(
-            null_if_empty(without_final_cr(F.col(name)))
-        )
-        for position, name in enumerate(names[:width])
-    ]
-    records = scan.where(~F.coalesce(is_blank(F.col("_record")), F.lit(False)))
-    return records.select(F.array(*fields).alias("_fields"), F.col("_metadata.file_path").alias("_file"))
+    record = F.col("_record")
+
+    def field(position: int) -> Column:
+        value = F.col(names[position])
+        bare = without_final_cr(value)
+        is_last = F.coalesce(*names[position + 1 :]).isNull()
+        is_unquoted = F.concat(F.lit(","), record).endswith(F.concat(F.lit(","), bare))
+        return F.when(value.endswith("\r") & is_last & is_unquoted, null_if_empty(bare)).otherwise(value)
+
+    return scan.where(record.isNull() | ~is_blank(record)).select(
+        F.array(*map(field, range(width))).alias("_fields"), F.col("_metadata.file_path").alias("_file")
+    )
 
 
 def read_files(files: DataFrame, feed: Feed) -> DataFrame:

@@ -37,7 +37,8 @@ def write_headers_only(deliveries: DataFrame, zone: str, columns: Sequence[str])
     folder clears any number of them in one job.
     """
     header = (F.lit(name).alias(name) for name in columns)
-    write_csv(deliveries.select(*header, *DELIVERY_KEY), zone, PER_DELIVERY, header=False)
+    spread = deliveries.repartition(deliveries.sparkSession.sparkContext.defaultParallelism, *DELIVERY_KEY)
+    write_csv(spread.select(*header, *DELIVERY_KEY), zone, PER_DELIVERY, header=False)
 
 
 def read_raw_zone(spark: SparkSession, zone: str, schema: str) -> DataFrame:

@@ -50,7 +50,7 @@ def test_running_values_cross_blocks(spark, descending, include_current):
 def test_a_salted_join_equals_a_plain_one(spark, how):
     rows = frame(spark, [*keyed_rows(600), *[(None, 0, None)] * 50], "key string, at int, value int")
     lookup = frame(spark, [("hot", 1), ("key 1", 2), ("unused", 3), (None, 4)], "key string, found int")
-    salted = skew.salted_join(rows, lookup, ["key"], how, skew.crowded_keys(rows, ["key"], crowded_rows=8))
+    salted = skew.CrowdedKeys(rows, ["key"], crowded_rows=8).join(rows, lookup, how)
     assert bag(salted) == bag(rows.join(lookup, "key", how))
 
 
@@ -59,7 +59,7 @@ def test_a_salted_join_spreads_even_identical_rows(spark):
     rows = rows.withColumn("key", F.when(F.spark_partition_id() >= 0, F.col("key")))
     lookup = frame(spark, [("hot", 1), ("other", 2)], "key string, found int")
     with session_settings(spark, SHUFFLED_JOINS):
-        joined = skew.salted_join(rows, lookup, ["key"], crowded=skew.crowded_keys(rows, ["key"], crowded_rows=50))
+        joined = skew.CrowdedKeys(rows, ["key"], crowded_rows=50).join(rows, lookup)
         per_task = bag(joined.select(F.spark_partition_id()))
     assert per_task.total() == 4000
     assert max(per_task.values()) < 2000
@@ -68,9 +68,9 @@ def test_a_salted_join_spreads_even_identical_rows(spark):
 def test_the_list_of_crowded_keys_is_bounded(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_CROWDED_KEYS", 3)
     rows = frame(spark, keyed_rows(600), "key string, at int, value int")
-    crowded = skew.crowded_keys(rows, ["key"], crowded_rows=2)
-    assert crowded.count() == 3
-    blocks = skew.with_block_if_crowded(rows, ["key"], crowded, F.col("at"))
+    crowded = skew.CrowdedKeys(rows, ["key"], crowded_rows=2)
+    assert len(crowded) == 3
+    blocks = crowded.with_block(rows, F.col("at"))
     assert blocks.count() == 600
     assert blocks.where("key = 'hot' AND block IS NULL").isEmpty()
 

@@ -7,9 +7,10 @@ import pytest
 
 from lakedock import Feed
 from lakedock.queries import table_queries
-from lakedock.reports import estimates, quality, raw_zone
+from lakedock.reports import estimates, history, quality, raw_zone
 from lakedock.sources.feeds import read_files
 from lakedock.sources.files import inspected, list_files
+from lakedock.sources.tables import read_table
 from tests.support import catalog_file, plan_of, put
 
 REPORTS = sorted(name for name, query in table_queries().items() if "output" not in inspect.signature(query).parameters)
@@ -35,6 +36,13 @@ def test_top_rows_are_cut_before_the_shuffle(spark, sample_tables, query):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(spark, sample_tables)))
 
 
+def test_products_are_split_only_if_one_is_crowded(spark, sample_tables):
+    rows = read_table(spark, sample_tables, "catalog_rows")
+    plain = plan_of(history.image_periods(rows))
+    assert (plain.count("FileScan"), plain.count("Exchange"), plain.count("Join")) == (1, 2, 0)
+    assert "Join" in plan_of(history.image_periods(rows, crowded_rows=3))
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_stay_in_the_jvm_and_form_no_pairs(spark, awkward, name):
     plan = plan_of(table_queries()[name](spark, awkward))

@@ -17,12 +17,12 @@ def expected_row(file_name, *values):
     return (*values, "shop", file_name, "invalid" if values[-1] is None else "valid")
 
 
-def random_export(rng):
+def random_export(rng, large):
     """An export as Python's own writer makes it, with mixed line endings, and the records it holds."""
-    alphabet = ["a", "é", ",", '"', "\\", " ", "\n", "\r\n", "\x00", "#"]
+    alphabet = ["a", "é", ",", '"', "\\", " ", "\n", "\r\n", "x\r", "\x00", "#"]
     records = [
         ["id", *("".join(rng.choices(alphabet, k=rng.randrange(5))) for _ in range(rng.randrange(10)))]
-        for _ in range(300)
+        for _ in range(60_000 if large else 300)
     ]
     text = io.StringIO(newline="")
     for record in [CATALOG_COLUMNS, *records]:
@@ -35,7 +35,7 @@ def test_exports_keep_their_text(spark, lake):
     rng = random.Random(5)
     expected = Counter()
     for number in range(4):
-        content, records = random_export(rng)
+        content, records = random_export(rng, large=number == 0)
         put(lake.ingress, f"shop/{number}.csv", content)
         expected.update(expected_row(f"{number}.csv", *record) for record in records)
 
