@@ -6,13 +6,13 @@ from lakedock.operators.split import split, split_cached, with_flag
 from lakedock.plans.batch import ingest_batch
 from lakedock.plans.lake import Lake
 from lakedock.plans.single_file import convert, ingest_file, ingest_file_flagged
-from lakedock.plans.spreadsheets import ingest_spreadsheets
-from lakedock.sources.feeds import Feed
+from lakedock.sources.feeds import SPREADSHEET_FEED, Feed
 from lakedock.sources.readers import read_csv, read_parquet
 from lakedock.sources.sinks import Layout, write_csv, write_parquet
 from lakedock.streaming.ingest import start_ingest
 
 __all__ = [
+    "SPREADSHEET_FEED",
     "Feed",
     "Lake",
     "Layout",
@@ -22,7 +22,6 @@ __all__ = [
     "ingest_batch",
     "ingest_file",
     "ingest_file_flagged",
-    "ingest_spreadsheets",
     "read_csv",
     "read_parquet",
     "required",

@@ -18,16 +18,15 @@ from lakedock.plans.lake import Lake
 from lakedock.plans.run import LOG_FORMAT, log
 from lakedock.plans.single_file import convert, ingest_file, ingest_file_flagged
 from lakedock.plans.snapshot import write_snapshot
-from lakedock.plans.spreadsheets import SPREADSHEET_FEED, ingest_spreadsheets
 from lakedock.queries import table_queries
 from lakedock.session import session_builder
 from lakedock.sources import storage
-from lakedock.sources.feeds import CATALOG_FEED, Feed
+from lakedock.sources.feeds import CATALOG_FEED, SPREADSHEET_FEED, Feed
 from lakedock.sources.sinks import PARALLEL, SINGLE_FILE, write_parquet
 from lakedock.sources.tables import read_table
 from lakedock.streaming import counts, live_catalog, notices, run_monitor
 from lakedock.streaming.ingest import STREAMED_FEED, start_ingest
-from lakedock.streaming.runner import arriving_rows
+from lakedock.streaming.runner import arriving_rows, wait_for
 
 _ZONES = ("ingress", "raw", "valid", "invalid", "archive")
 
@@ -47,6 +46,7 @@ def _lake(args: argparse.Namespace) -> Lake:
 
 
 def _feed(args: argparse.Namespace, default: Feed) -> Feed:
+    default = SPREADSHEET_FEED if args.spreadsheet else default
     return dataclasses.replace(
         default, columns=tuple(args.columns), required=tuple(args.required), pattern=args.pattern or default.pattern
     )
@@ -75,12 +75,7 @@ def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest files as they arrive, each exactly once."""
-    start_ingest(spark, _lake(args), args.checkpoint, _feed(args, STREAMED_FEED), every=args.every).awaitTermination()
-
-
-def _spreadsheets(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild the zones from spreadsheet exports, whose values may span lines."""
-    ingest_spreadsheets(spark, _lake(args), _feed(args, SPREADSHEET_FEED))
+    wait_for(spark, start_ingest(spark, _lake(args), args.checkpoint, _feed(args, STREAMED_FEED), every=args.every))
 
 
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,7 +91,7 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
         if not args.tables:
             raise ValueError("This job needs --tables, the folder that holds feed_rules")
         inputs.append(read_table(spark, args.tables, "feed_rules"))
-    start(*inputs, args.output, args.checkpoint, args.every).awaitTermination()
+    wait_for(spark, start(*inputs, args.output, args.checkpoint, args.every))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -135,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--audit", metavar="FOLDER", help="append each stage's outcome to this table")
     conversion = command(_convert, "csv", "parquet")
     batch, stream = command(_batch, "lake"), command(_stream, "lake", "checkpoint")
-    spreadsheets, snapshot = command(_spreadsheets, "lake"), command(_snapshot, "lake", "tables")
+    snapshot = command(_snapshot, "lake", "tables")
     snapshot.add_argument("--logs", help="a log file, or a folder of them")
 
     follow = command(_follow)
@@ -154,12 +149,13 @@ def _parser() -> argparse.ArgumentParser:
 
     for sub in (ingest, conversion):
         sub.add_argument("--single-file", action="store_true", help="write each output as one part file")
-    for sub in (ingest, batch, stream, spreadsheets):
+    for sub in (ingest, batch, stream):
         sub.add_argument("--required", nargs="+", default=["image"], metavar="COLUMN", help="must not be null")
-    for sub in (batch, stream, spreadsheets):
+    for sub in (batch, stream):
+        sub.add_argument("--spreadsheet", action="store_true", help="quotes are doubled and values may span lines")
         sub.add_argument("--columns", nargs="+", default=CATALOG_COLUMNS, metavar="COLUMN", help="columns to publish")
         sub.add_argument("--pattern", help="the file names to take, with * and ? as wildcards")
-    for sub in (batch, stream, spreadsheets, snapshot):
+    for sub in (batch, stream, snapshot):
         for field in dataclasses.fields(Lake):
             sub.add_argument(f"--{field.name}", metavar="FOLDER", help=f"default: <lake>/{field.name}")
     for sub in (stream, follow):

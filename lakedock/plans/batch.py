@@ -8,7 +8,10 @@ launch that stopped is simply repeated. Run one launch per lake at a time.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,7 @@ from lakedock.sources import storage
 from lakedock.sources.feeds import CATALOG_FEED, Feed
 from lakedock.sources.files import list_files, move_files, path_under
 from lakedock.sources.merged_table import MergedTable
+from lakedock.sources.zones import PerDelivery
 
 MANIFEST_COLUMNS = (*DELIVERY_KEY, "n_bytes", "n_rows", "n_valid", "n_invalid")
 
@@ -57,12 +61,20 @@ def ingest_batch(
             waiting = list_files(spark, lake.ingress).where(matches_pattern(F.col("file_name"), feed.pattern))
             files, n_files = admit(run, waiting, feed, lake.archive)
         if n_files[OK]:
-            _commit(run, publish_files(run, files, n_files[OK], lake, feed, files_per_wave), lake)
+            waves = _waves(files, math.ceil(n_files[OK] / files_per_wave))
+            published = [publish_files(run, wave, lake, feed, PerDelivery()) for wave in waves]
+            _commit(run, reduce(DataFrame.unionByName, published), lake)
         else:
             log.info("ABORTING: no file to ingest")
     return Launch(run.run_id, n_files[OK], n_files[SKIPPED], n_files[FAILED])
 
 
+def _waves(files: DataFrame, n_waves: int) -> Iterator[DataFrame]:
+    """All of ``files``, in parts of about equal number."""
+    for wave in range(n_waves):
+        yield files.where(F.pmod(F.xxhash64(*DELIVERY_KEY), F.lit(n_waves)) == wave)
+
+
 def _commit(run: Run, published: DataFrame, lake: Lake) -> None:
     """Record the published files in the manifest, then move them to the archive."""
     with run.stage("archive", published):

@@ -1,4 +1,4 @@
-"""Publishing many deliveries at once into per-delivery zones, each in place of its earlier output.
+"""Publishing many deliveries at once, in place of what an earlier try wrote for them.
 
 Batch launches, streams and retries share these steps. No data row is shuffled on the way from ingress
 to the zones, and a large file is handled by as many tasks as it has splits.
@@ -6,12 +6,8 @@ to the zones, and a large file is handled by as many tasks as it has splits.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +20,9 @@ from lakedock.operators.split import reunite, split
 from lakedock.plans.lake import Lake
 from lakedock.plans.run import Run, log, log_success
 from lakedock.session import materialize_measured, preferring
-from lakedock.sources import storage, zones
 from lakedock.sources.feeds import CATALOG_FEED, Feed, read_files
-from lakedock.sources.files import existing, inspected
-from lakedock.sources.readers import no_rows
-from lakedock.sources.sinks import write_csv, write_parquet
+from lakedock.sources.files import inspected
+from lakedock.sources.zones import Arrangement, PerDelivery, read_published_zone, read_raw_zone
 
 # Bounds the list of paths that Spark plans a scan from, and the table of headers that is broadcast.
 FILES_PER_WAVE = 20_000
@@ -68,27 +62,16 @@ def admit(run: Run, files: DataFrame, feed: Feed, archive: str | None = None) ->
     return judged.where(F.col("status") == OK).select(*files.columns, "header", "has_rows"), n_files
 
 
-def waves(files: DataFrame, n_files: int, files_per_wave: int) -> Iterator[DataFrame]:
-    """All of ``files``, in one or more parts of about ``files_per_wave``."""
-    n_waves = max(1, math.ceil(n_files / files_per_wave))
-    for wave in range(n_waves):
-        yield files.where(F.pmod(F.xxhash64(*DELIVERY_KEY), F.lit(n_waves)) == wave)
-
-
-def publish_files(
-    run: Run, files: DataFrame, n_files: int, lake: Lake, feed: Feed, files_per_wave: int = FILES_PER_WAVE
-) -> DataFrame:
-    """Write admitted ``files`` to the raw, valid and invalid zones; return them with their row counts."""
-    published = []
-    for wave in waves(files, n_files, files_per_wave):
-        with preferring(files.sparkSession, "spark.sql.files.openCostInBytes", _OPEN_COST):
-            with run.stage("raw", wave):
-                raw, written = _write_raw(wave, lake.raw, feed)
-                counts = _count(raw, wave, feed)
-                _confirm(run, "raw", written, counts)
-            _write_sides(run, raw, counts, lake, feed)
-        published.append(counts.deliveries)
-    return reduce(DataFrame.unionByName, published)
+def publish_files(run: Run, files: DataFrame, lake: Lake, feed: Feed, arrangement: Arrangement) -> DataFrame:
+    """Write a wave of admitted ``files`` to the raw, valid and invalid zones; return them with their counts."""
+    with preferring(files.sparkSession, "spark.sql.files.openCostInBytes", _OPEN_COST):
+        with run.stage("raw", files):
+            rows, tally = _tallied(read_files(files.where("has_rows"), feed))
+            raw = arrangement.write_raw(rows, files, lake.raw, feed)
+            counts = _count(raw, files, feed)
+            _confirm(run, "raw", tally.get, counts)
+        _write_sides(run, raw, counts, lake, feed, arrangement)
+    return counts.deliveries
 
 
 def publish_rows(rows: DataFrame, lake: Lake, deliveries: DataFrame | None = None, feed: Feed = CATALOG_FEED) -> None:
@@ -102,12 +85,12 @@ def publish_rows(rows: DataFrame, lake: Lake, deliveries: DataFrame | None = Non
             counts = _count(rows, None if deliveries is None else deliveries.select(*DELIVERY_KEY).distinct(), feed)
         if deliveries is not None:
             rows = rows.join(counts.deliveries, list(DELIVERY_KEY), "left_semi")
-        _write_sides(run, rows.hint("rebalance", *DELIVERY_KEY), counts, lake, feed)
+        _write_sides(run, rows.hint("rebalance", *DELIVERY_KEY), counts, lake, feed, PerDelivery())
 
 
 def read_sides(spark: SparkSession, lake: Lake, feed: Feed = CATALOG_FEED) -> DataFrame:
     """The records of the valid and the invalid zone, with their delivery and a ``flag`` naming the zone."""
-    sides = (zones.read_published_zone(spark, zone, feed.published_schema) for zone in (lake.valid, lake.invalid))
+    sides = (read_published_zone(spark, zone, feed) for zone in (lake.valid, lake.invalid))
     return reunite(*sides).select(*DELIVERY_KEY, *map(column, feed.columns), "flag")
 
 
@@ -118,7 +101,7 @@ def side_sizes(spark: SparkSession, lake: Lake, feed: Feed = CATALOG_FEED) -> Da
 
 def zone_sizes(spark: SparkSession, lake: Lake, feed: Feed = CATALOG_FEED) -> DataFrame:
     """``n_raw``, ``n_valid`` and ``n_invalid`` for each delivery that has records, counted in the written files."""
-    raw = zones.read_raw_zone(spark, lake.raw, feed.raw_schema).withColumn("flag", F.lit("raw"))
+    raw = read_raw_zone(spark, lake.raw, feed).withColumn("flag", F.lit("raw"))
     records = raw.select(*DELIVERY_KEY, "flag").unionByName(read_sides(spark, lake, feed).select(*DELIVERY_KEY, "flag"))
     return records.groupBy(*DELIVERY_KEY).agg(
         *(F.count_if(F.col("flag") == zone).alias(f"n_{zone}") for zone in ("raw", VALID, INVALID))
@@ -160,35 +143,11 @@ def _confirm(run: Run, stage: str, written: dict, counts: _Counts) -> None:
     run.audit(counts.deliveries, stage, n_rows=F.col(_COUNT_OF_STAGE[stage]))
 
 
-def _write_raw(wave: DataFrame, zone: str, feed: Feed) -> tuple[DataFrame, dict]:
-    """Copy a wave of files into the raw zone; return the copy and the tally of the write."""
-    spark = wave.sparkSession
-    rows, tally = _tallied(read_files(wave.where("has_rows"), feed))
-    write_parquet(rows, zone, zones.PER_DELIVERY)
-
-    filled, empty = [], []
-    for source, file_name, has_rows in wave.select(*DELIVERY_KEY, "has_rows").collect():
-        (filled if has_rows else empty).append((source, file_name))
-    _clear_raw(spark, zone, feed, empty)
-    return zones.read_raw_deliveries(spark, zone, feed.raw_schema, filled), tally.get
-
-
-def _clear_raw(spark: SparkSession, zone: str, feed: Feed, deliveries: list[tuple[str, str]]) -> None:
-    """Empty the raw folders of files without rows. One has a folder only if it was emptied between tries."""
-    if not deliveries:
-        return
-    zone = storage.qualified(spark, zone)
-    folders = pa.table({"path": [zones.delivery_folder(zone, *delivery) for delivery in deliveries]})
-    for stale in existing(spark.createDataFrame(folders)).collect():
-        write_parquet(no_rows(spark, feed.raw_schema).drop(*DELIVERY_KEY), stale.path)
-
-
-def _write_sides(run: Run, raw: DataFrame, counts: _Counts, lake: Lake, feed: Feed) -> None:
+def _write_sides(run: Run, raw: DataFrame, counts: _Counts, lake: Lake, feed: Feed, arrangement: Arrangement) -> None:
     sides = split(raw.select(*map(column, feed.columns), *DELIVERY_KEY), feed.rule)
     for side, side_rows, zone in ((VALID, sides.valid, lake.valid), (INVALID, sides.invalid, lake.invalid)):
         with run.stage(side, counts.deliveries):
             rows, tally = _tallied(side_rows)
-            write_csv(rows, zone, zones.PER_DELIVERY)
-            if counts.totals[f"{side}_empty"]:
-                zones.write_headers_only(counts.deliveries.where(F.col(_COUNT_OF_STAGE[side]) == 0), zone, feed.columns)
+            without_rows = counts.deliveries.where(F.col(_COUNT_OF_STAGE[side]) == 0)
+            arrangement.write_side(rows, without_rows if counts.totals[f"{side}_empty"] else None, zone, feed)
             _confirm(run, side, tally.get, counts)

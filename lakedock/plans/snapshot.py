@@ -1,4 +1,4 @@
-"""Describing a lake that batch launches run on as the tables that the reports read."""
+"""Describing a lake of batch launches or of a stream as the tables that the reports read."""
 
 from __future__ import annotations
 
@@ -43,7 +43,7 @@ def _archived_files(archived: DataFrame, events: DataFrame) -> DataFrame:
 def _catalog_rows(spark: SparkSession, raw_zone: str, files: DataFrame) -> DataFrame:
     """Raw rows, delivered at the time of their file. One whose file is gone has the time of its copy."""
     times = materialize(files.groupBy(*DELIVERY_KEY).agg(F.min("modified_at").alias("sent_at")), "times")
-    raw = zones.read_raw_zone(spark, raw_zone, CATALOG_FEED.raw_schema)
+    raw = zones.read_raw_zone(spark, raw_zone, CATALOG_FEED)
     raw = raw.withColumn("copied_at", in_utc(F.col("_metadata.file_modification_time")))
     timed = raw.join(times, _DELIVERY, "left").withColumn("delivered_at", F.coalesce("sent_at", "copied_at"))
     return timed.select(*RAW_COLUMNS)

@@ -1,31 +1,43 @@
-"""The CSV dialects that the lake reads and writes, as options of Spark's CSV source."""
+"""The CSV dialects that the lake writes and reads back, as options of Spark's CSV source."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """Options for writing files, and the options with which those files read back whole."""
+    """How values are written.
 
-    write_options: Mapping[str, str]
-    read_options: Mapping[str, str]
+    Attributes:
+        doubles_quotes: a quote inside quotes is doubled; otherwise a backslash escapes it.
+        trims: values lose their leading and trailing characters up to U+0020.
+    """
 
+    doubles_quotes: bool
+    trims: bool
 
-# Naming the line separator keeps the reader from rewriting line breaks inside values.
-_RECORDS_SPAN_LINES = {"multiLine": "true", "lineSep": "\n"}
+    def untrimmed(self) -> Dialect:
+        return replace(self, trims=False)
 
-# With a quote as the escape character, the parser otherwise takes NUL as the escape's escape.
-_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+    @property
+    def write_options(self) -> dict[str, str]:
+        trims = str(self.trims).lower()
+        return {**self._quoting, "ignoreLeadingWhiteSpace": trims, "ignoreTrailingWhiteSpace": trims}
 
-# Spark's defaults, which consumers of the valid and invalid zones expect: a backslash escapes
-# quotes, and values are trimmed of characters up to U+0020.
-PUBLISHED = Dialect(write_options={}, read_options=_RECORDS_SPAN_LINES)
+    @property
+    def read_options(self) -> dict[str, str]:
+        # Naming the line separator keeps the reader from rewriting line breaks inside values.
+        return {**self._quoting, "multiLine": "true", "lineSep": "\n"}
 
-# RFC 4180, as spreadsheets use it: quotes are doubled, backslashes are plain, nothing is trimmed.
-LOSSLESS = Dialect(
-    write_options={**_DOUBLED_QUOTES, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
-    read_options={**_DOUBLED_QUOTES, **_RECORDS_SPAN_LINES},
-)
+    @property
+    def _quoting(self) -> dict[str, str]:
+        # With a quote as the escape character, the parser otherwise takes NUL as the escape's escape.
+        return {"escape": '"', "charToEscapeQuoteEscaping": '"'} if self.doubles_quotes else {}
+
+
+# Spark's defaults, which consumers of the valid and invalid zones expect.
+PUBLISHED = Dialect(doubles_quotes=False, trims=True)
+
+# RFC 4180, as spreadsheets use it. Every value reads back as it was, except that empty text is null.
+LOSSLESS = Dialect(doubles_quotes=True, trims=False)

@@ -12,7 +12,7 @@ from lakedock.functions import headers, rules
 from lakedock.functions.text import is_blank, null_if_empty, without_final_cr
 from lakedock.session import listing_per_core
 from lakedock.sources import storage
-from lakedock.sources.dialects import LOSSLESS
+from lakedock.sources.dialects import LOSSLESS, PUBLISHED, Dialect
 from lakedock.sources.files import decoded, delivery_of
 from lakedock.sources.readers import no_rows
 from lakedock.sources.tables import text_schema
@@ -30,8 +30,8 @@ class Feed:
         required: those of ``columns`` that must not be null. A header must name each exactly once.
         pattern: the file names to take, with ``*`` and ``?`` as wildcards.
         exact_header: refuse a file unless its header is exactly ``columns``.
-        spreadsheet: the files double their quotes and may break lines inside them. Such a file cannot
-            be split, so it is read by one task.
+        spreadsheet: the files double their quotes and may break lines inside them, and their rows are
+            published in the same way, untrimmed. Such a file cannot be split, so one task reads it.
     """
 
     columns: tuple[str, ...] = CATALOG_COLUMNS
@@ -53,6 +53,11 @@ class Feed:
     def rule(self) -> Column:
         return rules.required(*self.required)
 
+    @property
+    def dialect(self) -> Dialect:
+        """The dialect in which the feed's rows are published."""
+        return LOSSLESS if self.spreadsheet else PUBLISHED
+
     @property
     def published_schema(self) -> str:
         return text_schema([*self.columns, *DELIVERY_KEY])
@@ -75,6 +80,7 @@ class Feed:
 
 
 CATALOG_FEED = Feed()
+SPREADSHEET_FEED = Feed(pattern="*.csv", exact_header=True, spreadsheet=True)
 
 
 def _layouts(files: DataFrame, feed: Feed) -> DataFrame:

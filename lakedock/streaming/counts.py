@@ -6,9 +6,10 @@ merges those that changed into a stored table. A total only grows, so the greate
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,19 +18,15 @@ from lakedock.functions.rules import has_image, required_names, side_counts
 from lakedock.functions.times import hour_start
 from lakedock.session import overriding
 from lakedock.sources.merged_table import MergedTable
-from lakedock.streaming.runner import start
+from lakedock.streaming.runner import start, start_merging
 
 # Each partition of the state writes a file per batch, and their number is fixed at the first start.
 MAX_STATE_PARTITIONS = 32
 
 
-def _start_totals(
-    totals: DataFrame, merge_changed: Callable[[DataFrame], None], checkpoint: str, every: str | None
-) -> StreamingQuery:
-    spark, setting = totals.sparkSession, "spark.sql.shuffle.partitions"
+def _small_state(spark: SparkSession) -> AbstractContextManager[None]:
     n_partitions = min(MAX_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    with overriding(spark, setting, str(n_partitions)):
-        return start(totals, merge_changed, checkpoint, every, output_mode="update")
+    return overriding(spark, "spark.sql.shuffle.partitions", str(n_partitions))
 
 
 def _totals_table(folder: str, keys: dict[str, str], totals: Sequence[str]) -> MergedTable:
@@ -46,7 +43,8 @@ def start_hourly_counts(rows: DataFrame, folder: str, checkpoint: str, every: st
     """Keep the numbers of valid and invalid rows per source and hour in ``hourly_counts_table(folder)``."""
     hour = hour_start(F.col("delivered_at")).alias("hour_start")
     counts = rows.groupBy("source", hour).agg(*side_counts(has_image()))
-    return _start_totals(counts, hourly_counts_table(folder).merge, checkpoint, every)
+    with _small_state(rows.sparkSession):
+        return start_merging(counts, hourly_counts_table(folder), checkpoint, every, output_mode="update")
 
 
 def rule_violations_table(folder: str) -> MergedTable:
@@ -65,11 +63,12 @@ def start_rule_violations(
         F.count("*").alias("n_rows"), *(F.count_if(F.col(name).isNull()).alias(name) for name in CATALOG_COLUMNS)
     )
 
-    def merge_required(changed: DataFrame) -> None:
+    def merge_required(changed: DataFrame, batch_no: int) -> None:
         table.merge(
             changed.unpivot(["source", "n_rows"], list(CATALOG_COLUMNS), "column_name", "n_missing")
             .join(feed_rules, "source", "left")
             .where(F.array_contains(required_names(F.col("required_columns")), F.col("column_name")))
         )
 
-    return _start_totals(nulls, merge_required, checkpoint, every)
+    with _small_state(rows.sparkSession):
+        return start(nulls, merge_required, checkpoint, every, output_mode="update")

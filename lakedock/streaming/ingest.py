@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakedock.catalog import OK
 from lakedock.functions.text import matches_pattern
 from lakedock.plans.deliveries import FILES_PER_WAVE, admit, publish_files
 from lakedock.plans.lake import Lake
@@ -15,6 +14,7 @@ from lakedock.sources import storage
 from lakedock.sources.feeds import Feed
 from lakedock.sources.files import delivery_of, path_under
 from lakedock.sources.readers import BINARY_FILE_SCHEMA
+from lakedock.sources.zones import PerBatch
 from lakedock.streaming.runner import file_stream, start
 
 STREAMED_FEED = Feed(exact_header=True)
@@ -32,11 +32,13 @@ def start_ingest(
     """Write each new file's rows to the raw, valid and invalid zones, exactly once.
 
     The stream follows the files' names, and each batch reads its files as CSV with the feed's declared
-    columns. That way a file with another header is reported before it is parsed and stops nothing. A
-    replayed batch replaces its deliveries' folders. The checkpoint takes the place of the archive and
-    files stay in ingress, so don't run batch launches on the same lake. Files must appear whole, for
-    example by being renamed into place; one of zero bytes is passed over.
+    columns. That way a file with another header is reported before it is parsed and stops nothing. Each
+    batch has one folder in every zone, which a replay replaces, so the zones belong with one checkpoint.
+    That takes the place of the archive, and files stay in ingress. They must appear whole, for example
+    by being renamed into place; one of zero bytes is passed over.
     """
+    if storage.entries(spark, lake.raw) and not storage.exists(spark, checkpoint):
+        raise ValueError(f"{lake.raw} was not written under {checkpoint}; a new stream would replace its batches")
     files = (
         file_stream(spark, max_files_per_batch)
         .format("binaryFile")
@@ -48,11 +50,11 @@ def start_ingest(
         .where(matches_pattern(F.col("file_name"), feed.pattern))
     )
 
-    def ingest(batch: DataFrame) -> None:
+    def ingest(batch: DataFrame, batch_no: int) -> None:
         with Run(storage.join(lake.ingress, "*", feed.pattern), lake.audit) as run:
             with run.stage("guard"):
                 admitted, n_files = admit(run, batch, feed)
-            if n_files[OK]:
-                publish_files(run, admitted, n_files[OK], lake, feed)
+            if any(n_files.values()):
+                publish_files(run, admitted, lake, feed, PerBatch(batch_no))
 
     return start(files, ingest, checkpoint, every)

@@ -11,7 +11,7 @@ from lakedock.functions.rules import has_image
 from lakedock.operators.ranking import greatest_per_key
 from lakedock.sources.merged_table import MergedTable
 from lakedock.sources.tables import SCHEMAS
-from lakedock.streaming.runner import start
+from lakedock.streaming.runner import start_merging
 
 # The latest row wins, and at the same time one with an image. The other columns break ties.
 _PRECEDENCE = ("delivered_at", "image", "file_name", "name", "brand", "category", "size", "price")
@@ -28,7 +28,7 @@ def start_live_catalog(rows: DataFrame, folder: str, checkpoint: str, every: str
     The table is the only state. It is as large as the catalog, which a state store would have to hold too.
     """
     products = rows.where(F.col("product_id").isNotNull()).select(*RAW_COLUMNS)
-    return start(products, newest_rows_table(folder).merge, checkpoint, every)
+    return start_merging(products, newest_rows_table(folder), checkpoint, every)
 
 
 def read_live_catalog(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,7 +41,7 @@ def start_reject_notices(rows: DataFrame, folder: str, checkpoint: str, every: s
     """
     rejects = split(rows, has_image()).invalid.where(F.col("product_id").isNotNull())
     due = rejects.select(*PRODUCT_KEY, day_of(F.col("delivered_at")).alias("day"))
-    return start(due, lambda batch: issue_notices(batch, folder), checkpoint, every)
+    return start(due, lambda batch, _: issue_notices(batch, folder), checkpoint, every)
 
 
 def read_notices(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakedock.catalog import ATTEMPT_KEY, FAILED, OK, SKIPPED
 from lakedock.sources.merged_table import MergedTable
-from lakedock.streaming.runner import start
+from lakedock.streaming.runner import start_merging
 
 _SCHEMA = (
     "run_id string, source string, file_name string, started_at timestamp_ntz, last_event_at timestamp_ntz, "
@@ -44,7 +44,7 @@ def start_run_monitor(events: DataFrame, folder: str, checkpoint: str, every: st
         (status == SKIPPED).alias("skipped"),
         F.array_compact(F.array(F.when(status == OK, F.col("stage")))).alias("stages_ok"),
     )
-    return start(states, attempts_table(folder).merge, checkpoint, every)
+    return start_merging(states, attempts_table(folder), checkpoint, every)
 
 
 def read_attempt_states(spark: SparkSession, folder: str, silent_minutes: int = 60) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from lakedock.session import listing_per_core
 from lakedock.sources import storage
+from lakedock.sources.merged_table import MergedTable
 from lakedock.sources.tables import SCHEMAS
 
 
@@ -25,12 +26,12 @@ def arriving_rows(spark: SparkSession, folder: str, table: str, max_files_per_ba
 
 def start(
     stream: DataFrame,
-    handle: Callable[[DataFrame], None],
+    handle: Callable[[DataFrame, int], None],
     checkpoint: str,
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Pass each batch to ``handle``, which must do no harm when a batch is replayed after a stop.
+    """Pass each batch and its number to ``handle``, which must do no harm when one is replayed after a stop.
 
     With ``every``, such as ``"1 minute"``, the query keeps running. Without, it ends once it has caught up.
     """
@@ -39,7 +40,19 @@ def start(
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
-        .foreachBatch(lambda batch, _: handle(batch))
+        .foreachBatch(handle)
     )
-    with listing_per_core(stream.sparkSession):
-        return writer.start()
+    return writer.start()
+
+
+def start_merging(
+    rows: DataFrame, table: MergedTable, checkpoint: str, every: str | None = None, output_mode: str = "append"
+) -> StreamingQuery:
+    """Merge each batch into ``table``, whose fold is not changed by a replay."""
+    return start(rows, lambda batch, _: table.merge(batch), checkpoint, every, output_mode)
+
+
+def wait_for(spark: SparkSession, query: StreamingQuery) -> None:
+    """Block until ``query`` ends, and raise if it failed. Meanwhile it lists its files with a task per core."""
+    with listing_per_core(spark):
+        query.awaitTermination()

@@ -23,7 +23,7 @@ def sides(spark, lake):
 
 
 def raw(spark, lake):
-    return zones.read_raw_zone(spark, lake.raw, CATALOG_FEED.raw_schema)
+    return zones.read_raw_zone(spark, lake.raw, CATALOG_FEED)
 
 
 def manifest(spark, lake):

@@ -59,13 +59,13 @@ def test_reports_run_on_a_snapshot_of_a_live_lake(spark, lake, tmp_path):
     ) == {("completed", 5), ("failed", 0)}
 
 
-@pytest.mark.parametrize("command", ["stream", "spreadsheets"])
+@pytest.mark.parametrize("command", ["batch", "stream"])
 def test_other_feeds_and_folders(lake, tmp_path, command):
-    put(lake.ingress, "shop/stock.txt", "sku,price\na,1\nb,\n")
+    put(lake.ingress, "shop/stock.txt", 'sku,price\na,1\n" b""\n",\n')
     folders = [str(Path(lake.ingress).parent), *[str(tmp_path / "checkpoint")] * (command == "stream")]
-    feed = ["--pattern", "*.txt", "--columns", "sku", "price", "--required", "price"]
+    feed = ["--spreadsheet", "--pattern", "*.txt", "--columns", "sku", "price", "--required", "price"]
     assert main([command, *folders, *feed, "--invalid", str(tmp_path / "rejects")]) == 0
-    assert any("\nb," in path.read_text() for path in data_files(tmp_path / "rejects"))
+    assert any('\n" b""\n",' in path.read_text() for path in data_files(tmp_path / "rejects"))
 
 
 def test_convert(spark, tmp_path):

@@ -5,16 +5,18 @@ import io
 import random
 from collections import Counter
 
-from lakedock import ingest_spreadsheets, read_parquet
+import pytest
+
+from lakedock import SPREADSHEET_FEED, ingest_batch, read_parquet, start_ingest
 from lakedock.catalog import CATALOG_COLUMNS
+from lakedock.plans.deliveries import read_sides
 from lakedock.plans.run import read_audit
-from lakedock.plans.spreadsheets import read_spreadsheet_sides
 from tests.support import HEADER, bag, put
 
 
 def expected_row(file_name, *values):
     values = [value or None for value in [*values, *[None] * 7][:7]]
-    return (*values, "shop", file_name, "invalid" if values[-1] is None else "valid")
+    return ("shop", file_name, *values, "invalid" if values[-1] is None else "valid")
 
 
 def random_export(rng, large):
@@ -31,7 +33,8 @@ def random_export(rng, large):
     return text.getvalue(), records
 
 
-def test_exports_keep_their_text(spark, lake):
+@pytest.mark.parametrize("streamed", [False, True])
+def test_exports_keep_their_text(spark, lake, tmp_path, streamed):
     rng = random.Random(5)
     expected = Counter()
     for number in range(4):
@@ -47,9 +50,13 @@ def test_exports_keep_their_text(spark, lake):
     put(lake.ingress, "shop/header_only.csv", HEADER)
     put(lake.ingress, "shop/other_header.csv", "image,product_id\nx.jpg,1\n")
 
-    n_rows = ingest_spreadsheets(spark, lake, files_per_wave=3)
+    if streamed:
+        query = start_ingest(spark, lake, str(tmp_path / "checkpoint"), SPREADSHEET_FEED, max_files_per_batch=4)
+        query.awaitTermination()
+    else:
+        ingest_batch(spark, lake, SPREADSHEET_FEED)
 
-    assert bag(read_spreadsheet_sides(spark, lake)) == expected
-    assert n_rows["raw"] == read_parquet(spark, lake.raw).count() == expected.total()
+    assert bag(read_sides(spark, lake, SPREADSHEET_FEED)) == expected
+    assert read_parquet(spark, lake.raw).count() == expected.total()
     refused = read_audit(spark, lake.audit).where("status = 'failed'").select("file_name", "detail")
     assert bag(refused) == {("other_header.csv", "header: nonstandard"): 1}

@@ -130,9 +130,9 @@ def test_each_arriving_file_is_ingested_exactly_once(spark, lake, tmp_path):
     put(lake.ingress, "shop/stock.csv", catalog_file(("8", "a.jpg")))
     put(lake.ingress, "shop/deeper/product_catalog_9.csv", catalog_file(("9", "a.jpg")))
     start_ingest(spark, lake, checkpoint).awaitTermination()
-    first = {path: state for path, state in files_under(lake.raw, lake.valid).items() if "source=" in str(path)}
+    first = {path: state for path, state in files_under(lake.raw, lake.valid).items() if "batch=" in str(path)}
 
-    late = put(lake.ingress, "007/product_catalog_2.csv", catalog_file(("3", "b.jpg"), ("4", "")))
+    late = put(lake.ingress, " 007/product_catalog_2.csv", catalog_file((" 3 ", " "), ("4", "")))
     os.utime(late, (1e9, 1e9))
     with pytest.raises(StreamingQueryException, match="offline"):
         start_ingest(spark, with_outage(lake, "invalid"), checkpoint).awaitTermination()
@@ -141,9 +141,12 @@ def test_each_arriving_file_is_ingested_exactly_once(spark, lake, tmp_path):
     assert bag(read_sides(spark, lake).select("source", "file_name", "product_id", "flag")) == {
         ("shop", "product_catalog_1 %.csv", "1", "valid"): 1,
         ("shop", "product_catalog_1 %.csv", "2", "invalid"): 1,
-        ("007", "product_catalog_2.csv", "3", "valid"): 1,
-        ("007", "product_catalog_2.csv", "4", "invalid"): 1,
+        (" 007", "product_catalog_2.csv", "3", "valid"): 1,
+        (" 007", "product_catalog_2.csv", "4", "invalid"): 1,
     }
     assert first.items() < files_under(lake.raw, lake.valid).items()
     refused = read_audit(spark, lake.audit).where("stage = 'guard' AND status = 'failed'").select("file_name")
     assert bag(refused) == {("product_catalog_other_header.csv",): 1}
+
+    with pytest.raises(ValueError, match="would replace its batches"):
+        start_ingest(spark, lake, str(tmp_path / "another checkpoint"))
