@@ -1,15 +1,19 @@
-"""Reading many CSV files in one scan, each by its own header."""
+"""Reading many CSV files at once, each by its own header."""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakedock.catalog import CATALOG_COLUMNS, CATALOG_PATTERN, DELIVERY_KEY
 from lakedock.functions import headers, rules
-from lakedock.functions.text import is_blank, null_if_empty, without_final_cr
+from lakedock.functions.text import column, is_blank, null_if_empty, without_final_cr
 from lakedock.session import listing_per_core
 from lakedock.sources import storage
 from lakedock.sources.dialects import LOSSLESS, PUBLISHED, Dialect
@@ -19,6 +23,7 @@ from lakedock.sources.tables import text_schema
 
 OTHER_COLUMNS = "other_columns"
 _OTHER_COLUMNS_TYPE = "array<struct<position:int,name:string,value:string>>"
+_SURPLUS = "_surplus"
 
 
 @dataclass(frozen=True)
@@ -97,16 +102,15 @@ def _layouts(files: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _scan_lines(files: DataFrame, paths: list[str], width: int) -> DataFrame:
-    """The first ``width`` fields of each record of catalog files, and the record's file."""
+def _scan_lines(spark: SparkSession, paths: list[str], names: Sequence[str]) -> DataFrame:
+    """Each record of catalog files as an array of as many fields as there are ``names``, with its file."""
     # With one declared column left unselected, the parser pads and cuts rows itself instead of
     # raising and catching an error for each row of another width.
-    names = [f"_{position}" for position in range(width + 1)]
-    scan = files.sparkSession.read.schema(text_schema(names)).csv(paths, header=True)
-    return scan.select(F.array(*names[:width]).alias("_fields"), F.col("_metadata.file_path").alias("_file"))
+    scan = spark.read.schema(text_schema([*names, _SURPLUS])).csv(paths, header=True)
+    return scan.select(F.array(*map(column, names)).alias("_fields"), F.col("_metadata.file_path").alias("_file"))
 
 
-def _scan_spreadsheets(files: DataFrame, paths: list[str], width: int) -> DataFrame:
+def _scan_spreadsheets(spark: SparkSession, paths: list[str], names: Sequence[str]) -> DataFrame:
     """The same for spreadsheet exports.
 
     Left to detect the line ending, Spark's parser rewrites CRLF inside values and merges records of
@@ -114,40 +118,46 @@ def _scan_spreadsheets(files: DataFrame, paths: list[str], width: int) -> DataFr
     last field is taken off afterwards.
     """
     # With one declared column too many, the parser hands over the raw text of the records as well.
-    names = [f"_{position}" for position in range(width + 1)]
     scan = (
-        files.sparkSession.read.schema(text_schema([*names, "_record"]))
+        spark.read.schema(text_schema([*names, _SURPLUS, "_record"]))
         .options(**LOSSLESS.read_options, columnNameOfCorruptRecord="_record")
         .csv(paths, header=True)
     )
-    record = F.col("_record")
+    record, values = F.col("_record"), [column(name) for name in (*names, _SURPLUS)]
 
     def field(position: int) -> Column:
-        value = F.col(names[position])
+        value = values[position]
         bare = without_final_cr(value)
-        is_last = F.coalesce(*names[position + 1 :]).isNull()
+        is_last = F.coalesce(*values[position + 1 :]).isNull()
         is_unquoted = F.concat(F.lit(","), record).endswith(F.concat(F.lit(","), bare))
         return F.when(value.endswith("\r") & is_last & is_unquoted, null_if_empty(bare)).otherwise(value)
 
     return scan.where(record.isNull() | ~is_blank(record)).select(
-        F.array(*map(field, range(width))).alias("_fields"), F.col("_metadata.file_path").alias("_file")
+        F.array(*map(field, range(len(names)))).alias("_fields"), F.col("_metadata.file_path").alias("_file")
     )
 
 
 def read_files(files: DataFrame, feed: Feed) -> DataFrame:
     """The rows of ``files`` (as from ``inspected``, and few enough to broadcast) in ``feed.raw_schema``.
 
-    All files are read by position in a single scan, whatever their headers, and each row then picks
-    its columns by the header of its own file. Fields that are not among the feed's columns are kept in
-    ``other_columns``, so the result holds everything that the files do.
+    Files with equally many columns are read by position in one scan, whatever their headers, and each
+    row then picks its columns by the header of its own file. Fields that are not among the feed's
+    columns are kept in ``other_columns``, so the result holds everything that the files do.
     """
-    layouts = _layouts(files, feed)
-    listed = layouts.select("path", "_width").collect()
-    if not listed:
-        return no_rows(files.sparkSession, feed.raw_schema)
-    scan = _scan_spreadsheets if feed.spreadsheet else _scan_lines
-    with listing_per_core(files.sparkSession):
-        records = scan(files, [storage.literal(file.path) for file in listed], max(file["_width"] for file in listed))
+    spark, layouts = files.sparkSession, _layouts(files, feed)
+    paths_by_width = defaultdict(list)
+    for path, width in layouts.select("path", "_width").collect():
+        paths_by_width[width].append(storage.literal(path))
+    if not paths_by_width:
+        return no_rows(spark, feed.raw_schema)
+
+    def scan(width: int, paths: list[str]) -> DataFrame:
+        # Only positions matter, but Spark logs a warning for each file whose header has other names.
+        names = feed.columns if width == len(feed.columns) else [f"_{position}" for position in range(width)]
+        return (_scan_spreadsheets if feed.spreadsheet else _scan_lines)(spark, paths, names)
+
+    with listing_per_core(spark):
+        records = reduce(DataFrame.unionByName, starmap(scan, paths_by_width.items()))
 
     others = F.transform("_others", lambda field: field.withField("value", F.get("_fields", field.position)))
     return (

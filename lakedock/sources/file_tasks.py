@@ -12,6 +12,7 @@ import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timedelta
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -124,9 +125,9 @@ def for_each_row(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = Files()
-        for batch in batches:
-            results = [result for row in batch.to_pylist() for result in work(files, row)]
-            yield from pa.Table.from_pylist(results, schema).to_batches(_ROWS_PER_BATCH)
+        results = (result for batch in batches for row in batch.to_pylist() for result in work(files, row))
+        while some := list(islice(results, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, schema)
 
     return run
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,9 +28,11 @@ def _issued(spark: SparkSession, folder: str) -> DataFrame:
 def issue_notices(due: DataFrame, folder: str) -> None:
     """Append those of the ``due`` notices that ``folder`` doesn't hold yet. Repeating this adds nothing."""
     due = due.distinct().withColumn("month", month_of(F.col("day")))
-    # The calendar bounds the list of months. With it the scan skips the folders of all other months.
-    due, span = materialize_measured(due, "notices", months=F.collect_set("month"))
-    issued = _issued(due.sparkSession, folder).where(F.col("month").isin(list(span["months"])))
+    # The calendar bounds the list of days. With it the scan skips the folders and files of all other days.
+    due, span = materialize_measured(due, "notices", days=F.collect_set(F.col("day").cast("string")))
+    months = {day.rpartition("-")[0] for day in span["days"]}
+    days = [date.fromisoformat(day) for day in span["days"]]
+    issued = _issued(due.sparkSession, folder).where(F.col("month").isin(*months) & F.col("day").isin(days))
     fresh = due.join(issued, _NOTICE, "left_anti").hint("rebalance", "month").sortWithinPartitions("month", "day")
     fresh.write.mode("append").partitionBy("month").parquet(folder)
 

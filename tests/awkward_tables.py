@@ -45,6 +45,7 @@ NUMBERS = [
 ]
 HEADERS = [
     HEADER, HEADER, HEADER, HEADER.upper(), f"\ufeff{HEADER}\r", '"product_id",name,brand,category,size,price,"Image"',
+    ",image", "product_id,,image,,,,", "product_id,name,brand,image",
     "image,product_id", "product_id,image,price,price,grade,,name", 'image,"a,b","c\\"d"', f"{HEADER},", "IMAGE",
     f"{HEADER},Image", "product_id, image", '"ima"ge,x', '"unclosed,image', ",,", " \t", "", "\ufeff", None,
 ]

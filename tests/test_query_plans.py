@@ -49,9 +49,9 @@ def test_reports_stay_in_the_jvm_and_form_no_pairs(spark, awkward, name):
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", plan)
 
 
-def test_files_with_different_headers_share_one_scan_and_no_shuffle(spark, tmp_path):
+def test_equally_wide_files_with_different_headers_share_one_scan_and_no_shuffle(spark, tmp_path):
     put(tmp_path, "a/1.csv", catalog_file(("1", "x")))
-    put(tmp_path, "b/2.csv", "image,grade\nx,A\n")
+    put(tmp_path, "b/2.csv", "image,a,b,c,d,e,f\nx,A\n")
     files = spark.createDataFrame(inspected(list_files(spark, str(tmp_path))).toArrow())
     plan = plan_of(read_files(files, Feed()))
     assert plan.count("FileScan csv") == 1
