@@ -1,6 +1,7 @@
 import gzip
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -8,7 +9,7 @@ from lakedock import Feed, ReconciliationError, ingest_batch
 from lakedock.plans import batch, deliveries
 from lakedock.plans.deliveries import publish_rows, read_sides
 from lakedock.plans.run import read_audit
-from lakedock.sources import zones
+from lakedock.sources import file_tasks, zones
 from lakedock.sources.feeds import CATALOG_FEED
 from lakedock.sources.files import list_files, move_files, path_under
 from tests.support import HEADER, bag, catalog_file, data_files, files_under, frame, put, raw_row, with_outage
@@ -202,3 +203,17 @@ def test_republishing_clears_a_side_that_gets_no_rows(spark, lake):
     corrected = frame(spark, [("shop", "a"), ("shop", "b")], "source string, file_name string")
     publish_rows(rows(("a", "1", "x"), ("c", "5", "ignored")), lake, corrected)
     assert sides(spark, lake) == {("shop", "a", "1", "valid"): 1, ("shop", "c", "4", "invalid"): 1}
+
+
+@pytest.mark.parametrize(
+    ("path", "root", "prefix", "expected"),
+    [
+        ("file:/lake/a b%.csv", "file:///", "/", "/lake/a b%.csv"),
+        ("hdfs://node:8020/lake/a#1.csv", "hdfs://node:8020/", "/", "/lake/a#1.csv"),
+        ("s3a://bucket/lake/a?.csv", "s3://bucket/", "bucket", "bucket/lake/a?.csv"),
+    ],
+)
+def test_tasks_translate_hadoop_paths_for_arrow(monkeypatch, path, root, prefix, expected):
+    clients = SimpleNamespace(from_uri={root: ("client", prefix)}.__getitem__)
+    monkeypatch.setattr(file_tasks, "fs", SimpleNamespace(FileSystem=clients))
+    assert file_tasks.Files().locate(path) == ("client", expected)

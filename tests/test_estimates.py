@@ -85,9 +85,10 @@ def test_frequent_images(spark, tables, rows):
     exact = Counter(row["image"] for row in rows if row["image"] is not None)
     with session_settings(spark, MANY_TASKS):
         reported = dict(estimates.frequent_images(spark, tables).collect())
-    assert {image for image, n in exact.items() if n >= 0.002 * exact.total()} <= set(reported)
+    n_valid = exact.total()
+    assert {image for image, n in exact.items() if n >= 0.002 * n_valid} <= set(reported)
     for image, n_rows in reported.items():
-        assert exact[image] >= 0.001 * exact.total() >= abs(n_rows - exact[image])
+        assert exact[image] >= 0.001 * n_valid >= abs(n_rows - exact[image])
 
 
 def test_sample_of_rejects(spark, tables, rows):
