@@ -17,6 +17,7 @@ _PRECEDENCE = ("delivered_at", "file_name", "image", "name", "brand", "category"
 
 
 def catalog_table(folder: str) -> MergedTable:
+    """One raw row per product: the latest that ``upsert`` has been given."""
     return MergedTable(folder, SCHEMAS["catalog_rows"], lambda rows: greatest_per_key(rows, PRODUCT_KEY, _PRECEDENCE))
 
 

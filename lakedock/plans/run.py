@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lakedock.catalog import DELIVERY_KEY, FAILED, OK
 from lakedock.sources.readers import read_parquet
+from lakedock.sources.sinks import Layout, write_parquet
 from lakedock.sources.tables import SCHEMAS
 
 LOG_FORMAT = "%(asctime)s - %(levelname)s - %(message)s"
@@ -66,7 +67,7 @@ class Run:
             F.lit(detail).cast("string").alias("detail"),
             utc_now().alias("logged_at"),
         )
-        events.write.mode("append").parquet(self._audit_folder)
+        write_parquet(events, self._audit_folder, Layout(replaces="nothing"))
 
     @contextmanager
     def stage(self, stage: str, deliveries: DataFrame | None = None) -> Iterator[None]:
@@ -81,4 +82,5 @@ class Run:
 
 
 def read_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The events of all runs that have used this audit folder."""
     return read_parquet(spark, folder, SCHEMAS["run_events"])

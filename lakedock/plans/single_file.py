@@ -113,6 +113,7 @@ def ingest_file_flagged(
 
 
 def read_raw_copy(spark: SparkSession, lake: Lake, source: str, file_name: str = CATALOG_FILE) -> DataFrame:
+    """Every row of an ingested file, exactly as it was parsed."""
     return read_parquet(spark, raw_path(lake.raw, source, file_name))
 
 
@@ -151,6 +152,7 @@ def _ingest(spark: SparkSession, lake: Lake, source: str, file_name: str, output
                 run.audit(delivery, "guard", SKIPPED, detail="name found in the archive")
                 return Outcome(SKIPPED, n_rows)
             parsed = read_csv(spark, waiting)
+            version = storage.size_and_time(spark, waiting)
             # Resolves the rule against the header, so that a missing column fails before any write.
             for output in outputs:
                 output.select(parsed)
@@ -166,6 +168,8 @@ def _ingest(spark: SparkSession, lake: Lake, source: str, file_name: str, output
         with run.stage("archive", delivery):
             if sum(n_rows[output.stage] for output in outputs) != n_rows["raw"]:
                 raise ReconciliationError(f"The published rows don't add up to the raw rows: {n_rows}")
+            if storage.size_and_time(spark, waiting) != version:
+                raise OSError(f"{waiting} changed during the run")
             storage.move(spark, waiting, archived)
         log.info("SUCCESS: archive")
         run.audit(delivery, "archive")

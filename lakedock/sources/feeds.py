@@ -49,7 +49,7 @@ class Feed:
         names = [name.lower() for name in self.columns]
         if not names or len(set(names)) < len(names):
             raise ValueError(f"A feed needs distinct column names, not {self.columns}")
-        if reserved := set(names) & {*DELIVERY_KEY, OTHER_COLUMNS}:
+        if reserved := set(names) & {*DELIVERY_KEY, OTHER_COLUMNS, "flag", "batch"}:
             raise ValueError(f"The lake uses these column names itself: {sorted(reserved)}")
         if unknown := [name for name in self.required if name.lower() not in names]:
             raise ValueError(f"Required columns that the feed doesn't have: {unknown}")

@@ -1,4 +1,4 @@
-"""Sinks that replace earlier output and report how many rows they wrote."""
+"""Sinks that, by default, replace earlier output. Each returns the number of rows that it wrote."""
 
 from __future__ import annotations
 
@@ -71,6 +71,7 @@ def _write(rows: DataFrame, path: str, file_format: str, layout: Layout, options
 
 
 def write_parquet(rows: DataFrame, path: str, layout: Layout = PARALLEL) -> int:
+    """Write Parquet, which keeps every value and type as it is."""
     return _write(rows, path, "parquet", layout, {})
 
 

@@ -49,6 +49,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
+    """What tells one version of a file from the next: its bytes and the millisecond of its last change."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return status.getLen(), status.getModificationTime()
+
+
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder that holds few of them; none if the folder doesn't exist."""
     file_system, location = _locate(spark, folder)

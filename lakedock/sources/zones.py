@@ -93,12 +93,14 @@ Arrangement = PerDelivery | PerBatch
 
 
 def read_raw_zone(spark: SparkSession, zone: str, feed: Feed) -> DataFrame:
+    """The parsed rows of all deliveries, in either arrangement; none before the first is written."""
     if not storage.exists(spark, zone):
         return no_rows(spark, feed.raw_schema)
     return with_folder_text(read_parquet(spark, zone, feed.raw_schema), *DELIVERY_KEY)
 
 
 def read_published_zone(spark: SparkSession, zone: str, feed: Feed) -> DataFrame:
+    """The records of one side for all deliveries, in either arrangement; none before the first is written."""
     if not storage.exists(spark, zone):
         return no_rows(spark, feed.published_schema)
     return with_folder_text(read_written_csv(spark, zone, feed.published_schema, feed.dialect), *DELIVERY_KEY)

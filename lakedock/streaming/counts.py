@@ -35,6 +35,7 @@ def _totals_table(folder: str, keys: dict[str, str], totals: Sequence[str]) -> M
 
 
 def hourly_counts_table(folder: str) -> MergedTable:
+    """All, valid and invalid rows per source and clock hour of delivery."""
     keys = {"source": "string", "hour_start": "timestamp_ntz"}
     return _totals_table(folder, keys, ["n_rows", "n_valid", "n_invalid"])
 
@@ -48,6 +49,7 @@ def start_hourly_counts(rows: DataFrame, folder: str, checkpoint: str, every: st
 
 
 def rule_violations_table(folder: str) -> MergedTable:
+    """Per source and required column: the source's rows, and those in which the column is null."""
     return _totals_table(folder, {"source": "string", "column_name": "string"}, ["n_rows", "n_missing"])
 
 

@@ -32,4 +32,5 @@ def start_live_catalog(rows: DataFrame, folder: str, checkpoint: str, every: str
 
 
 def read_live_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The products on offer now, each as its newest row."""
     return newest_rows_table(folder).read(spark).where(has_image())

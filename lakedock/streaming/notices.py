@@ -15,6 +15,7 @@ from lakedock.operators.split import split
 from lakedock.session import materialize_measured
 from lakedock.sources import storage
 from lakedock.sources.readers import no_rows, read_parquet
+from lakedock.sources.sinks import Layout, write_parquet
 from lakedock.streaming.runner import start
 
 _NOTICE = [*PRODUCT_KEY, "day"]
@@ -34,7 +35,7 @@ def issue_notices(due: DataFrame, folder: str) -> None:
     days = [date.fromisoformat(day) for day in span["days"]]
     issued = _issued(due.sparkSession, folder).where(F.col("month").isin(*months) & F.col("day").isin(days))
     fresh = due.join(issued, _NOTICE, "left_anti").hint("rebalance", "month").sortWithinPartitions("month", "day")
-    fresh.write.mode("append").partitionBy("month").parquet(folder)
+    write_parquet(fresh, folder, Layout(folders=["month"], replaces="nothing"))
 
 
 def start_reject_notices(rows: DataFrame, folder: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -49,4 +50,5 @@ def start_reject_notices(rows: DataFrame, folder: str, checkpoint: str, every: s
 
 
 def read_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """All notices issued so far."""
     return _issued(spark, folder).select(*_NOTICE)

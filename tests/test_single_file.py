@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from lakedock import convert, ingest_file, ingest_file_flagged, read_parquet
+from lakedock import convert, ingest_file, ingest_file_flagged, read_parquet, write_csv
+from lakedock.plans import single_file
 from lakedock.plans.run import read_audit
 from tests.support import bag, data_files, files_under, put, with_outage
 
@@ -86,6 +87,20 @@ def test_an_unusable_header_fails_before_any_write(spark, lake, content):
     assert not files_under(lake.raw, lake.valid, lake.invalid, lake.archive)
 
 
+def test_a_file_replaced_during_the_run_is_not_archived_unread(spark, lake, monkeypatch):
+    put(lake.ingress, NAME, "id,image\n1,old.jpg\n")
+
+    def write_then_resend(*args):
+        put(lake.ingress, NAME, CONTENT)
+        return write_csv(*args)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="changed during the run"):
+        patch.setattr(single_file, "write_csv", write_then_resend)
+        ingest_file(spark, lake, "shop")
+    ingest_file(spark, lake, "shop")
+    assert_ingested(spark, lake)
+
+
 def test_a_missing_file_is_an_error(spark, lake):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         ingest_file(spark, lake, "shop")
