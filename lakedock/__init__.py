@@ -4,6 +4,7 @@ from lakedock.functions.rules import has_image, required
 from lakedock.operators.reconcile import ReconciliationError
 from lakedock.operators.split import split, split_cached, with_flag
 from lakedock.plans.batch import ingest_batch
+from lakedock.plans.deliveries import publish_rows, read_sides
 from lakedock.plans.lake import Lake
 from lakedock.plans.single_file import convert, ingest_file, ingest_file_flagged
 from lakedock.sources.feeds import SPREADSHEET_FEED, Feed
@@ -22,8 +23,10 @@ __all__ = [
     "ingest_batch",
     "ingest_file",
     "ingest_file_flagged",
+    "publish_rows",
     "read_csv",
     "read_parquet",
+    "read_sides",
     "required",
     "split",
     "split_cached",

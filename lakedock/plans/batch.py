@@ -1,15 +1,20 @@
 """Ingesting every waiting file of every source in one launch.
 
 Ingress and the archive have one folder per source. A launch takes the files that fit the feed's
-pattern, are not archived and have a usable header, and leaves all others where they are. It archives
-nothing until everything is written, and every write replaces that delivery's earlier output, so a
-launch that stopped is simply repeated. Run one launch per lake at a time.
+pattern, are not archived and have a usable header, and leaves all others where they are. It goes in
+three steps, and wherever it stops it is simply repeated:
+
+1. It writes the files' rows as new batches, numbered on from the last one in the manifest. A retry
+   therefore gets the same numbers and replaces all that a stopped launch wrote.
+2. It adds the files to the manifest, all at once. From then on their batches never change.
+3. It moves the files to the archive. A retry only moves those that the manifest already has.
+
+Run one launch per lake at a time.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,18 +24,20 @@ from pyspark.sql import functions as F
 from lakedock.catalog import DELIVERY_KEY, FAILED, OK, SKIPPED
 from lakedock.functions.text import matches_pattern
 from lakedock.operators.ranking import greatest_per_key
-from lakedock.plans.deliveries import FILES_PER_WAVE, admit, publish_files
+from lakedock.plans.deliveries import FILES_PER_BATCH, admit, publish_files
 from lakedock.plans.lake import Lake
-from lakedock.plans.run import Run, log, utc_now
+from lakedock.plans.run import Run, log
 from lakedock.session import materialize_measured
-from lakedock.sources import storage
+from lakedock.sources import storage, zones
 from lakedock.sources.feeds import CATALOG_FEED, Feed
-from lakedock.sources.files import list_files, move_files, path_under
+from lakedock.sources.files import changed_files, list_files, move_files, path_under
 from lakedock.sources.merged_table import MergedTable
-from lakedock.sources.zones import PerDelivery
 
 MANIFEST_COLUMNS = (*DELIVERY_KEY, "n_bytes", "n_rows", "n_valid", "n_invalid")
 
+# What tells one version of a file from the next.
+_VERSION = ("n_bytes", "modified_at")
+
 
 @dataclass(frozen=True)
 class Launch:
@@ -43,46 +50,87 @@ class Launch:
 
 
 def manifest_table(folder: str) -> MergedTable:
-    """One row per ingested file, from the last launch that published it."""
+    """One row per published file: its size, its row counts, its time and the batch that holds its rows."""
     return MergedTable(
         folder,
         "source string, file_name string, n_bytes bigint, n_rows bigint, n_valid bigint, n_invalid bigint, "
-        "recorded_at timestamp_ntz",
-        lambda rows: greatest_per_key(rows, DELIVERY_KEY, ["recorded_at"]),
+        "modified_at timestamp_ntz, batch int",
+        lambda rows: greatest_per_key(rows, DELIVERY_KEY, ["batch"]),
     )
 
 
 def ingest_batch(
-    spark: SparkSession, lake: Lake, feed: Feed = CATALOG_FEED, *, files_per_wave: int = FILES_PER_WAVE
+    spark: SparkSession, lake: Lake, feed: Feed = CATALOG_FEED, *, files_per_batch: int = FILES_PER_BATCH
 ) -> Launch:
     """Run one launch. A refused file is reported and stops nothing; any other failure is raised."""
     with Run(storage.join(lake.ingress, "*", feed.pattern), lake.audit) as run:
         with run.stage("guard"):
-            waiting = list_files(spark, lake.ingress).where(matches_pattern(F.col("file_name"), feed.pattern))
-            files, n_files = admit(run, waiting, feed, lake.archive)
+            manifest = _open_manifest(spark, lake)
+            recorded = manifest.read(spark)
+            files, n_files = _admit_waiting(run, recorded, lake, feed)
+            unpublished = files.where(F.col("published_version").isNull())
+            n_needed = math.ceil(unpublished.count() / files_per_batch)
+            batches = _batches_to_write(recorded, lake, n_needed)
+
+        if batches:
+            _record(run, _publish(run, unpublished, batches, n_needed, lake, feed), manifest)
         if n_files[OK]:
-            waves = _waves(files, math.ceil(n_files[OK] / files_per_wave))
-            published = [publish_files(run, wave, lake, feed, PerDelivery()) for wave in waves]
-            _commit(run, reduce(DataFrame.unionByName, published), lake)
+            _archive(run, files, lake)
         else:
             log.info("ABORTING: no file to ingest")
     return Launch(run.run_id, n_files[OK], n_files[SKIPPED], n_files[FAILED])
 
 
-def _waves(files: DataFrame, n_waves: int) -> Iterator[DataFrame]:
-    """All of ``files``, in parts of about equal number."""
-    for wave in range(n_waves):
-        yield files.where(F.pmod(F.xxhash64(*DELIVERY_KEY), F.lit(n_waves)) == wave)
+def _open_manifest(spark: SparkSession, lake: Lake) -> MergedTable:
+    """The manifest, whose folder is made before the first batch so that its loss can be noticed."""
+    if lake.manifest is None:
+        raise ValueError("A launch needs a lake with a manifest")
+    if not storage.exists(spark, lake.manifest):
+        if storage.entries(spark, lake.raw):
+            raise ValueError(f"{lake.raw} was not written under {lake.manifest}; a launch would replace its batches")
+        storage.make_folder(spark, lake.manifest)
+    return manifest_table(lake.manifest)
+
+
+def _admit_waiting(run: Run, recorded: DataFrame, lake: Lake, feed: Feed) -> tuple[DataFrame, dict[str, int]]:
+    """The files to archive. One that is published but was never moved has a ``published_version``."""
+    version = F.struct(*_VERSION)
+    waiting = (
+        list_files(recorded.sparkSession, lake.ingress)
+        .where(matches_pattern(F.col("file_name"), feed.pattern))
+        .join(recorded.select(*DELIVERY_KEY, version.alias("published_version")), list(DELIVERY_KEY), "left")
+    )
+    resent = F.when(F.col("published_version") != version, "another version of this name is already published")
+    return admit(run, waiting, feed, lake.archive, objection=resent)
+
+
+def _batches_to_write(recorded: DataFrame, lake: Lake, n_needed: int) -> range:
+    """The next numbers: as many as are needed, and at least all those that a stopped launch began."""
+    last_recorded = recorded.agg(F.max("batch")).first()[0] or 0
+    last_begun = max(zones.batch_numbers(recorded.sparkSession, lake.raw), default=0)
+    return range(last_recorded + 1, max(last_recorded + n_needed, last_begun) + 1)
+
+
+def _publish(run: Run, files: DataFrame, batches: range, n_needed: int, lake: Lake, feed: Feed) -> DataFrame:
+    """Deal all of ``files`` out to the last ``n_needed`` batches, empty the others, and return the files' counts."""
+    from_last = F.pmod(F.xxhash64(*DELIVERY_KEY), max(1, n_needed))
+    dealt = files.withColumn("batch", (batches[-1] - from_last).cast("int"))
+    published = [publish_files(run, dealt.where(F.col("batch") == batch), lake, feed, batch) for batch in batches]
+    return reduce(DataFrame.unionByName, published)
 
 
-def _commit(run: Run, published: DataFrame, lake: Lake) -> None:
-    """Record the published files in the manifest, then move them to the archive."""
+def _record(run: Run, published: DataFrame, manifest: MergedTable) -> None:
     with run.stage("archive", published):
-        if lake.manifest is not None:
-            manifest_table(lake.manifest).merge(published.select(*MANIFEST_COLUMNS, utc_now().alias("recorded_at")))
-        files = published.select(*DELIVERY_KEY, "path", "n_bytes", "modified_at")
+        if changed := changed_files(published.select("path", *_VERSION)).agg(F.min("path")).first()[0]:
+            raise OSError(f"{changed} changed during the run")
+        manifest.merge(published.select(*MANIFEST_COLUMNS, "modified_at", "batch"))
+
+
+def _archive(run: Run, files: DataFrame, lake: Lake) -> None:
+    with run.stage("archive", files):
+        moving = files.select(*DELIVERY_KEY, "path", *_VERSION)
         moves, stayed = materialize_measured(
-            move_files(files, path_under(published.sparkSession, lake.archive)).hint("rebalance"),
+            move_files(moving, path_under(files.sparkSession, lake.archive)).hint("rebalance"),
             "moves",
             n_files=F.count("problem"),
             example=F.min(F.concat("path", F.lit(": "), "problem")),

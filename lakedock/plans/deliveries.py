@@ -1,11 +1,12 @@
 """Publishing many deliveries at once, in place of what an earlier try wrote for them.
 
-Batch launches, streams and retries share these steps. No data row is shuffled on the way from ingress
+Launches, streams and corrections share these steps. No data row is shuffled on the way from ingress
 to the zones, and a large file is handled by as many tasks as it has splits.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,12 +21,12 @@ from lakedock.operators.split import reunite, split
 from lakedock.plans.lake import Lake
 from lakedock.plans.run import Run, log, log_success
 from lakedock.session import materialize_measured, preferring
+from lakedock.sources import zones
 from lakedock.sources.feeds import CATALOG_FEED, Feed, read_files
 from lakedock.sources.files import inspected
-from lakedock.sources.zones import Arrangement, PerDelivery, read_published_zone, read_raw_zone
 
 # Bounds the list of paths that Spark plans a scan from, and the table of headers that is broadcast.
-FILES_PER_WAVE = 20_000
+FILES_PER_BATCH = 20_000
 
 # At Spark's 4 MB per file, a crowd of small files inflates the splits until one task gets all large ones.
 _OPEN_COST = "256KB"
@@ -42,12 +43,16 @@ class _Counts:
     totals: dict
 
 
-def admit(run: Run, files: DataFrame, feed: Feed, archive: str | None = None) -> tuple[DataFrame, dict[str, int]]:
+def admit(
+    run: Run, files: DataFrame, feed: Feed, archive: str | None = None, objection: Column | None = None
+) -> tuple[DataFrame, dict[str, int]]:
     """Check ``files`` against the archive and the feed before anything is written, and report the outcome.
 
-    Returns the files to ingest, and the number of files with each status.
+    ``objection`` is the caller's own reason, if not null, to refuse a file. Returns the files to ingest,
+    and the number of files with each status.
     """
-    detail = F.when(F.col("archived"), "name found in the archive").otherwise(feed.refusal())
+    refusal = F.coalesce(F.lit(objection), feed.refusal())
+    detail = F.when(F.col("archived"), "name found in the archive").otherwise(refusal)
     status = F.when(F.col("archived"), SKIPPED).when(F.col("detail").isNotNull(), FAILED).otherwise(OK)
     judged, n_files = materialize_measured(
         inspected(files, archive).withColumn("detail", detail).withColumn("status", status).hint("rebalance"),
@@ -62,35 +67,44 @@ def admit(run: Run, files: DataFrame, feed: Feed, archive: str | None = None) ->
     return judged.where(F.col("status") == OK).select(*files.columns, "header", "has_rows"), n_files
 
 
-def publish_files(run: Run, files: DataFrame, lake: Lake, feed: Feed, arrangement: Arrangement) -> DataFrame:
-    """Write a wave of admitted ``files`` to the raw, valid and invalid zones; return them with their counts."""
-    with preferring(files.sparkSession, "spark.sql.files.openCostInBytes", _OPEN_COST):
-        with run.stage("raw", files):
-            rows, tally = _tallied(read_files(files.where("has_rows"), feed))
-            raw = arrangement.write_raw(rows, files, lake.raw, feed)
-            counts = _count(raw, files, feed)
-            _confirm(run, "raw", tally.get, counts)
-        _write_sides(run, raw, counts, lake, feed, arrangement)
+def publish_files(run: Run, files: DataFrame, lake: Lake, feed: Feed, batch: int) -> DataFrame:
+    """Write admitted ``files`` as one batch of the raw, valid and invalid zones; return them with their counts."""
+    with preferring(files.sparkSession, "spark.sql.files.openCostInBytes", _OPEN_COST), run.stage("raw", files):
+        rows, tally = _tallied(read_files(files.where("has_rows"), feed))
+        raw = zones.write_raw_batch(rows, lake.raw, batch)
+        counts = _count(raw, files, feed)
+        _confirm(run, "raw", tally.get, counts)
+    for side, zone, rows, tally in _tallied_sides(raw, lake, feed):
+        with run.stage(side, files):
+            zones.publish_batch(rows, zone, batch, feed)
+            _confirm(run, side, tally.get, counts)
     return counts.deliveries
 
 
 def publish_rows(rows: DataFrame, lake: Lake, deliveries: DataFrame | None = None, feed: Feed = CATALOG_FEED) -> None:
-    """Publish ``deliveries`` (by default all) from their raw ``rows``, in place of their earlier output.
+    """Publish ``deliveries`` (by default all) from their raw ``rows``, each into a folder of its own.
 
-    This is how a corrected delivery is retried. One that is left without rows on a side ends with
-    only a header there; deliveries that are not listed keep their output.
+    This suits consumers of single deliveries, and lets a corrected one be published again in place of
+    its earlier output. One that is left without rows on a side ends with only a header there;
+    deliveries that are not listed keep their output.
     """
+    if any(zones.batch_numbers(rows.sparkSession, zone) for zone in (lake.valid, lake.invalid)):
+        raise ValueError("Folders per delivery need zones of their own, without batches")
     with Run(f"publishing to {lake.valid} and {lake.invalid}", lake.audit) as run:
         with run.stage("raw"):
             counts = _count(rows, None if deliveries is None else deliveries.select(*DELIVERY_KEY).distinct(), feed)
         if deliveries is not None:
             rows = rows.join(counts.deliveries, list(DELIVERY_KEY), "left_semi")
-        _write_sides(run, rows.hint("rebalance", *DELIVERY_KEY), counts, lake, feed, PerDelivery())
+        for side, zone, side_rows, tally in _tallied_sides(rows.hint("rebalance", *DELIVERY_KEY), lake, feed):
+            with run.stage(side, counts.deliveries):
+                zones.publish_deliveries(side_rows, zone, feed)
+                zones.clear_deliveries(counts.deliveries.where(F.col(_COUNT_OF_STAGE[side]) == 0), zone, feed)
+                _confirm(run, side, tally.get, counts)
 
 
 def read_sides(spark: SparkSession, lake: Lake, feed: Feed = CATALOG_FEED) -> DataFrame:
     """The records of the valid and the invalid zone, with their delivery and a ``flag`` naming the zone."""
-    sides = (read_published_zone(spark, zone, feed) for zone in (lake.valid, lake.invalid))
+    sides = (zones.read_published_zone(spark, zone, feed) for zone in (lake.valid, lake.invalid))
     return reunite(*sides).select(*DELIVERY_KEY, *map(column, feed.columns), "flag")
 
 
@@ -101,7 +115,7 @@ def side_sizes(spark: SparkSession, lake: Lake, feed: Feed = CATALOG_FEED) -> Da
 
 def zone_sizes(spark: SparkSession, lake: Lake, feed: Feed = CATALOG_FEED) -> DataFrame:
     """``n_raw``, ``n_valid`` and ``n_invalid`` for each delivery that has records, counted in the written files."""
-    raw = read_raw_zone(spark, lake.raw, feed).withColumn("flag", F.lit("raw"))
+    raw = zones.read_raw_zone(spark, lake.raw, feed).withColumn("flag", F.lit("raw"))
     records = raw.select(*DELIVERY_KEY, "flag").unionByName(read_sides(spark, lake, feed).select(*DELIVERY_KEY, "flag"))
     return records.groupBy(*DELIVERY_KEY).agg(
         *(F.count_if(F.col("flag") == zone).alias(f"n_{zone}") for zone in ("raw", VALID, INVALID))
@@ -119,6 +133,13 @@ def _tallied(rows: DataFrame) -> tuple[DataFrame, Observation]:
     return rows.observe(tally, F.count("*").alias("n_rows"), _delivery_checksum().alias("checksum")), tally
 
 
+def _tallied_sides(raw: DataFrame, lake: Lake, feed: Feed) -> Iterator[tuple[str, str, DataFrame, Observation]]:
+    """For each side: its name, its zone, its rows and their tally."""
+    sides = split(raw.select(*map(column, feed.columns), *DELIVERY_KEY), feed.rule)
+    yield VALID, lake.valid, *_tallied(sides.valid)
+    yield INVALID, lake.invalid, *_tallied(sides.invalid)
+
+
 def _count(rows: DataFrame, deliveries: DataFrame | None, feed: Feed) -> _Counts:
     counted = rows.groupBy(*DELIVERY_KEY).agg(*side_counts(feed.rule))
     if deliveries is not None:
@@ -127,7 +148,6 @@ def _count(rows: DataFrame, deliveries: DataFrame | None, feed: Feed) -> _Counts
     for stage, count in _COUNT_OF_STAGE.items():
         totals[f"{stage}_rows"] = F.coalesce(F.sum(count), F.lit(0))
         totals[f"{stage}_checksum"] = _delivery_checksum(F.col(count))
-        totals[f"{stage}_empty"] = F.count_if(F.col(count) == 0)
     return _Counts(*materialize_measured(counted, "counts", **totals))
 
 
@@ -141,13 +161,3 @@ def _confirm(run: Run, stage: str, written: dict, counts: _Counts) -> None:
         raise ReconciliationError(f"Stage {stage} wrote {written}, but the raw rows call for {expected}")
     log_success(stage, written["n_rows"])
     run.audit(counts.deliveries, stage, n_rows=F.col(_COUNT_OF_STAGE[stage]))
-
-
-def _write_sides(run: Run, raw: DataFrame, counts: _Counts, lake: Lake, feed: Feed, arrangement: Arrangement) -> None:
-    sides = split(raw.select(*map(column, feed.columns), *DELIVERY_KEY), feed.rule)
-    for side, side_rows, zone in ((VALID, sides.valid, lake.valid), (INVALID, sides.invalid, lake.invalid)):
-        with run.stage(side, counts.deliveries):
-            rows, tally = _tallied(side_rows)
-            without_rows = counts.deliveries.where(F.col(_COUNT_OF_STAGE[side]) == 0)
-            arrangement.write_side(rows, without_rows if counts.totals[f"{side}_empty"] else None, zone, feed)
-            _confirm(run, side, tally.get, counts)

@@ -24,7 +24,7 @@ LOG_FORMAT = "%(asctime)s - %(levelname)s - %(message)s"
 log = logging.getLogger("lakedock")
 
 
-def utc_now() -> Column:
+def _utc_now() -> Column:
     return F.lit(datetime.now(timezone.utc).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
@@ -65,7 +65,7 @@ class Run:
             F.lit(status).alias("status"),
             F.lit(n_rows).cast("bigint").alias("n_rows"),
             F.lit(detail).cast("string").alias("detail"),
-            utc_now().alias("logged_at"),
+            _utc_now().alias("logged_at"),
         )
         write_parquet(events, self._audit_folder, Layout(replaces="nothing"))
 

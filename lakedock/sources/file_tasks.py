@@ -69,8 +69,12 @@ def list_folder(files: Files, row: dict) -> Iterator[dict]:
             }
 
 
-def keep_existing(files: Files, row: dict) -> Iterator[dict]:
-    if files.info(row["path"]).type != fs.FileType.NotFound:
+def _has_changed(info: fs.FileInfo, row: dict) -> bool:
+    return not info.is_file or (info.size, _modified_at(info)) != (row["n_bytes"], row["modified_at"])
+
+
+def keep_changed(files: Files, row: dict) -> Iterator[dict]:
+    if _has_changed(files.info(row["path"]), row):
         yield row
 
 
@@ -106,7 +110,7 @@ def move(files: Files, row: dict) -> Iterator[dict]:
         problem = None if taken else "the file disappeared during the run"
     elif taken:
         problem = "the archive already holds a file of this name"
-    elif (current.size, _modified_at(current)) != (row["n_bytes"], row["modified_at"]):
+    elif _has_changed(current, row):
         problem = "the file changed during the run"
     else:
         try:

@@ -46,9 +46,9 @@ def path_under(spark: SparkSession, root: str) -> Column:
     return F.concat_ws("/", F.lit(storage.qualified(spark, root).rstrip("/")), *DELIVERY_KEY)
 
 
-def existing(files: DataFrame) -> DataFrame:
-    """The rows at whose ``path`` there is a file or folder."""
-    return _run(files, file_tasks.keep_existing, files.schema)
+def changed_files(files: DataFrame) -> DataFrame:
+    """Those of the listed ``files`` that are gone or no longer have their size and time."""
+    return _run(_spread(files), file_tasks.keep_changed, files.schema)
 
 
 def inspected(files: DataFrame, archive: str | None = None) -> DataFrame:

@@ -64,6 +64,12 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, location = _locate(spark, folder)
+    if not file_system.mkdirs(location):
+        raise OSError(f"Could not make {folder}")
+
+
 def move(spark: SparkSession, path: str, target: str) -> None:
     """Rename a file within one file system, creating the target's folder but never replacing a file."""
     file_system, location = _locate(spark, path)

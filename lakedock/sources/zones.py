@@ -1,106 +1,73 @@
-"""Zones that hold many deliveries and read as one table, in one of two arrangements of folders.
+"""Zones that hold many deliveries and read as one table. A folder is what a retry can replace on its own.
 
-What is written into one folder is what a retry can replace on its own.
+Launches and streams write a folder ``batch=<number>`` for many deliveries, with ``source`` and
+``file_name`` as columns: however small the deliveries, a file is as large as a task's share and the
+commit has few to move. Where single deliveries must be replaceable, each has a folder
+``source=<source>/file_name=<name>`` instead. A zone has folders of one kind only.
 """
 
 from __future__ import annotations
 
-import re
-from dataclasses import dataclass
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakedock.catalog import DELIVERY_KEY
 from lakedock.functions.text import column, stripped
-from lakedock.session import listing_per_core
 from lakedock.sources import storage
 from lakedock.sources.feeds import Feed
-from lakedock.sources.files import existing
 from lakedock.sources.readers import no_rows, read_parquet, read_written_csv, with_folder_text
 from lakedock.sources.sinks import Layout, write_csv, write_parquet
 
-# The characters that Spark writes as %XX in a folder's name.
-_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
-
+_BATCH = "batch="
+_PER_DELIVERY = Layout(folders=DELIVERY_KEY, replaces="folders")
 
-def _delivery_folder(zone: str, source: str, file_name: str) -> str:
-    values = (_ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", value) for value in (source, file_name))
-    return storage.join(zone, *(f"{key}={value}" for key, value in zip(DELIVERY_KEY, values)))
 
+def batch_numbers(spark: SparkSession, zone: str) -> list[int]:
+    """The batches that have a folder in ``zone``, finished or not."""
+    return [int(name.removeprefix(_BATCH)) for name in storage.entries(spark, zone) if name.startswith(_BATCH)]
 
-class PerDelivery:
-    """A folder ``source=<source>/file_name=<name>`` per delivery, whose files hold only the feed's columns."""
 
-    _LAYOUT = Layout(folders=DELIVERY_KEY, replaces="folders")
+def write_raw_batch(rows: DataFrame, zone: str, batch: int) -> DataFrame:
+    """Replace a batch's raw rows, and read them back without listing the rest of the zone."""
+    folder = storage.join(zone, f"{_BATCH}{batch}")
+    write_parquet(rows, folder)
+    return read_parquet(rows.sparkSession, folder, rows.schema)
 
-    def write_raw(self, rows: DataFrame, files: DataFrame, zone: str, feed: Feed) -> DataFrame:
-        """Store the ``rows`` of a wave of ``files``, and read them back without listing the rest of the zone."""
-        spark = rows.sparkSession
-        write_parquet(rows, zone, self._LAYOUT)
-        zone = storage.qualified(spark, zone)
-        filled, empty = [], []
-        for source, file_name, has_rows in files.select(*DELIVERY_KEY, "has_rows").collect():
-            (filled if has_rows else empty).append(_delivery_folder(zone, source, file_name))
 
-        # A file without rows gets no folder. It has one only if it was emptied between two tries.
-        if empty:
-            for stale in existing(spark.createDataFrame(pa.table({"path": empty}))).collect():
-                write_parquet(no_rows(spark, feed.raw_schema).drop(*DELIVERY_KEY), stale.path)
-        if not filled:
-            return no_rows(spark, feed.raw_schema)
-        with listing_per_core(spark):
-            return spark.read.schema(feed.raw_schema).option("basePath", zone).parquet(*map(storage.literal, filled))
+def publish_batch(rows: DataFrame, zone: str, batch: int, feed: Feed) -> None:
+    """Replace a batch's records on one side."""
+    # Left to the writer, the names of sources and files would be trimmed along with the values.
+    if feed.dialect.trims:
+        rows = rows.withColumns({name: stripped(column(name)) for name in feed.columns})
+    write_csv(rows, storage.join(zone, f"{_BATCH}{batch}"), dialect=feed.dialect.untrimmed())
 
-    def write_side(self, rows: DataFrame, without_rows: DataFrame | None, zone: str, feed: Feed) -> None:
-        """Publish ``rows``, and leave just a header for the deliveries ``without_rows`` on this side.
 
-        An overwrite reaches only the folders that get rows. Writing the header as the one row of each
-        other folder clears any number of them in one job.
-        """
-        write_csv(rows, zone, self._LAYOUT, feed.dialect)
-        if without_rows is not None:
-            spread = without_rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *DELIVERY_KEY)
-            header = (F.lit(name).alias(name) for name in feed.columns)
-            write_csv(spread.select(*header, *DELIVERY_KEY), zone, self._LAYOUT, feed.dialect, header=False)
+def publish_deliveries(rows: DataFrame, zone: str, feed: Feed) -> None:
+    """Replace, on one side, the folder of each delivery that has ``rows``."""
+    write_csv(rows, zone, _PER_DELIVERY, feed.dialect)
 
 
-@dataclass(frozen=True)
-class PerBatch:
-    """One folder ``batch=<number>`` for many deliveries, with ``source`` and ``file_name`` as columns.
+def clear_deliveries(deliveries: DataFrame, zone: str, feed: Feed) -> None:
+    """Replace, on one side, the folder of each of ``deliveries`` by a file with just the header.
 
-    However small the deliveries, files are as large as a task's share and the commit has few to move.
+    An overwrite reaches only the folders that get rows. Writing the header as the one row of each
+    folder clears any number of them in one job.
     """
-
-    number: int
-
-    def write_raw(self, rows: DataFrame, files: DataFrame, zone: str, feed: Feed) -> DataFrame:
-        write_parquet(rows, self._folder(zone))
-        return read_parquet(rows.sparkSession, self._folder(zone), feed.raw_schema)
-
-    def write_side(self, rows: DataFrame, without_rows: DataFrame | None, zone: str, feed: Feed) -> None:
-        # The writer would trim the names of sources and files along with the values.
-        if feed.dialect.trims:
-            rows = rows.withColumns({name: stripped(column(name)) for name in feed.columns})
-        write_csv(rows, self._folder(zone), dialect=feed.dialect.untrimmed())
-
-    def _folder(self, zone: str) -> str:
-        return storage.join(zone, f"batch={self.number}")
-
-
-Arrangement = PerDelivery | PerBatch
+    spread = deliveries.repartition(deliveries.sparkSession.sparkContext.defaultParallelism, *DELIVERY_KEY)
+    header = (F.lit(name).alias(name) for name in feed.columns)
+    write_csv(spread.select(*header, *DELIVERY_KEY), zone, _PER_DELIVERY, feed.dialect, header=False)
 
 
 def read_raw_zone(spark: SparkSession, zone: str, feed: Feed) -> DataFrame:
-    """The parsed rows of all deliveries, in either arrangement; none before the first is written."""
+    """The parsed rows of all batches; none before the first is written."""
     if not storage.exists(spark, zone):
         return no_rows(spark, feed.raw_schema)
-    return with_folder_text(read_parquet(spark, zone, feed.raw_schema), *DELIVERY_KEY)
+    return read_parquet(spark, zone, feed.raw_schema)
 
 
 def read_published_zone(spark: SparkSession, zone: str, feed: Feed) -> DataFrame:
-    """The records of one side for all deliveries, in either arrangement; none before the first is written."""
+    """The records of one side, from folders of either kind; none before the first is written."""
     if not storage.exists(spark, zone):
         return no_rows(spark, feed.published_schema)
-    return with_folder_text(read_written_csv(spark, zone, feed.published_schema, feed.dialect), *DELIVERY_KEY)
+    records = read_written_csv(spark, zone, feed.published_schema, feed.dialect)
+    return with_folder_text(records.drop("batch"), *DELIVERY_KEY)

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakedock.functions.text import matches_pattern
-from lakedock.plans.deliveries import FILES_PER_WAVE, admit, publish_files
+from lakedock.plans.deliveries import FILES_PER_BATCH, admit, publish_files
 from lakedock.plans.lake import Lake
 from lakedock.plans.run import Run
 from lakedock.sources import storage
 from lakedock.sources.feeds import Feed
 from lakedock.sources.files import delivery_of, path_under
 from lakedock.sources.readers import BINARY_FILE_SCHEMA
-from lakedock.sources.zones import PerBatch
 from lakedock.streaming.runner import file_stream, start
 
 STREAMED_FEED = Feed(exact_header=True)
@@ -27,7 +26,7 @@ def start_ingest(
     feed: Feed = STREAMED_FEED,
     *,
     every: str | None = None,
-    max_files_per_batch: int = FILES_PER_WAVE,
+    max_files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Write each new file's rows to the raw, valid and invalid zones, exactly once.
 
@@ -55,6 +54,6 @@ def start_ingest(
             with run.stage("guard"):
                 admitted, n_files = admit(run, batch, feed)
             if any(n_files.values()):
-                publish_files(run, admitted, lake, feed, PerBatch(batch_no))
+                publish_files(run, admitted, lake, feed, batch_no)
 
     return start(files, ingest, checkpoint, every)

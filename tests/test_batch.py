@@ -1,5 +1,6 @@
 import gzip
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,6 +13,7 @@ from lakedock.plans.run import read_audit
 from lakedock.sources import file_tasks, zones
 from lakedock.sources.feeds import CATALOG_FEED
 from lakedock.sources.files import list_files, move_files, path_under
+from lakedock.sources.merged_table import MergedTable
 from tests.support import HEADER, bag, catalog_file, data_files, files_under, frame, put, raw_row, with_outage
 
 
@@ -57,7 +59,7 @@ def test_a_launch_takes_the_eligible_files_and_leaves_the_rest(spark, lake):
     earlier = put(lake.archive, f"shop/{name('archived')}", "earlier")
     put(lake.archive, f"other/{name(1)}", "another source's")
 
-    launch = ingest_batch(spark, lake, files_per_wave=2)
+    launch = ingest_batch(spark, lake, files_per_batch=2)
 
     assert (launch.n_ingested, launch.n_skipped, launch.n_refused) == (4, 1, 5)
     assert sides(spark, lake) == {
@@ -66,8 +68,9 @@ def test_a_launch_takes_the_eligible_files_and_leaves_the_rest(spark, lake):
         ("shop", name(2), "3", "valid"): 1,
         (odd_source, odd_name, "4", "invalid"): 1,
     }
-    assert all(path.read_text().startswith(f"{HEADER}\n") for path in data_files(lake.valid) + data_files(lake.invalid))
-    assert len(data_files(lake.valid)) == len(data_files(lake.invalid)) == len(taken)
+    for zone in (lake.valid, lake.invalid):
+        assert {path.parent.name for path in data_files(zone)} == {"batch=1", "batch=2"}
+        assert all(path.read_text().startswith(f"{HEADER},source,file_name\n") for path in data_files(zone))
     (wide,) = raw(spark, lake).where("product_id = '3'").collect()
     assert (wide.price, wide.other_columns) == (None, [(1, "grade", "A"), (3, "price", "1"), (4, "price", "2")])
 
@@ -93,40 +96,75 @@ def test_a_launch_takes_the_eligible_files_and_leaves_the_rest(spark, lake):
     assert bag(events) == Counter(expected_events)
 
 
-def test_a_retry_replaces_what_a_stopped_launch_wrote_and_nothing_else(spark, lake):
+def test_a_retry_replaces_what_a_stopped_launch_wrote_and_nothing_else(spark, lake, monkeypatch):
     put(lake.ingress, f"shop/{name('done')}", catalog_file(("1", "a.jpg"), ("2", "")))
     first = ingest_batch(spark, lake)
-    done = {
-        path: state for path, state in files_under(lake.raw, lake.valid, lake.invalid).items() if "done" in str(path)
-    }
+    done = files_under(lake.raw, lake.valid, lake.invalid)
 
-    for tag in ("fixed", "emptied"):
+    for tag in ("fixed", "emptied", "withdrawn"):
         put(lake.ingress, f"shop/{name(tag)}", catalog_file(("3", "b.jpg"), ("4", "")))
-    with pytest.raises(Exception, match="offline"):
-        ingest_batch(spark, with_outage(lake, "manifest"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(MergedTable, "merge", lambda *_: 1 / 0)
+        ingest_batch(spark, lake, files_per_batch=1)
     assert listing(lake.archive) == {f"shop/{name('done')}"}
-    assert sides(spark, lake).total() == 6
+    assert sides(spark, lake).total() == 8
 
     put(lake.ingress, f"shop/{name('fixed')}", catalog_file(("3", "b.jpg"), ("4", "c.jpg")))
     put(lake.ingress, f"shop/{name('emptied')}", catalog_file())
+    Path(lake.ingress, "shop", name("withdrawn")).unlink()
     ingest_batch(spark, lake)
-    assert set(sides(spark, lake).elements()) == {
-        ("shop", name("done"), "1", "valid"),
-        ("shop", name("done"), "2", "invalid"),
-        ("shop", name("fixed"), "3", "valid"),
-        ("shop", name("fixed"), "4", "valid"),
+    assert sides(spark, lake) == {
+        ("shop", name("done"), "1", "valid"): 1,
+        ("shop", name("done"), "2", "invalid"): 1,
+        ("shop", name("fixed"), "3", "valid"): 1,
+        ("shop", name("fixed"), "4", "valid"): 1,
     }
     assert bag(raw(spark, lake).select("file_name")) == {(name("done"),): 2, (name("fixed"),): 2}
     assert done.items() <= files_under(lake.raw, lake.valid, lake.invalid).items()
     audit = read_audit(spark, lake.audit)
     assert audit.where(audit.run_id == first.run_id).count() == 5
-    assert bag(audit.where("status = 'failed'").select("stage")) == {("archive",): 2}
+    assert bag(audit.where("status = 'failed'").select("stage")) == {("archive",): 3}
 
     before = files_under(lake.raw, lake.valid, lake.invalid, lake.manifest)
     assert ingest_batch(spark, lake).n_ingested == 0
     assert files_under(lake.raw, lake.valid, lake.invalid, lake.manifest) == before
 
 
+def test_a_stopped_launch_is_cleared_even_if_all_its_files_were_withdrawn(spark, lake):
+    waiting = put(lake.ingress, f"shop/{name(1)}", catalog_file(("1", "a.jpg")))
+    with pytest.raises(Exception, match="offline"):
+        ingest_batch(spark, with_outage(lake, "invalid"))
+    assert sides(spark, lake) and not listing(lake.archive)
+    waiting.unlink()
+    ingest_batch(spark, lake)
+    assert not sides(spark, lake) and raw(spark, lake).isEmpty()
+
+
+def test_a_launch_that_stopped_among_the_moves_is_finished_without_new_writes(spark, lake):
+    content = catalog_file(("1", "a.jpg"))
+    for path in (f"moved/{name(1)}", f"stuck/{name(1)}", f"stuck/{name('resent')}"):
+        put(lake.ingress, path, content)
+    # A file where a source's archive folder should be makes that source's moves fail.
+    blocker = put(lake.archive, "stuck", "")
+    with pytest.raises(OSError, match="2 files could not be archived"):
+        ingest_batch(spark, lake)
+    blocker.unlink()
+    written = files_under(lake.raw, lake.valid, lake.invalid, lake.manifest)
+
+    put(lake.ingress, f"stuck/{name('resent')}", content + "2,,,,,,\n")
+    launch = ingest_batch(spark, lake)
+    assert (launch.n_ingested, launch.n_refused) == (1, 1)
+    assert listing(lake.archive) == {f"moved/{name(1)}", f"stuck/{name(1)}"}
+    assert listing(lake.ingress) == {f"stuck/{name('resent')}"}
+    assert files_under(lake.raw, lake.valid, lake.invalid, lake.manifest) == written
+    assert sides(spark, lake).total() == manifest(spark, lake).total() == 3
+
+    with pytest.raises(ValueError, match="would replace its batches"):
+        ingest_batch(spark, replace(lake, manifest=f"{lake.manifest}-lost"))
+    with pytest.raises(ValueError, match="zones of their own"):
+        publish_rows(raw(spark, lake), lake)
+
+
 def test_a_file_replaced_during_a_launch_stays_and_is_recorded_once(spark, lake, monkeypatch):
     corrected = catalog_file(("1", "a.jpg"), ("2", "b.jpg"))
     put(lake.ingress, f"shop/{name(1)}", catalog_file(("1", "")))
@@ -143,6 +181,7 @@ def test_a_file_replaced_during_a_launch_stays_and_is_recorded_once(spark, lake,
 
     ingest_batch(spark, lake)
     assert manifest(spark, lake) == {("shop", name(1), len(corrected), 2, 2, 0): 1}
+    assert bag(read_sides(spark, lake).select("flag")) == {("valid",): 2}
 
 
 def test_rows_written_to_the_wrong_delivery_stop_the_launch(spark, lake, monkeypatch):
