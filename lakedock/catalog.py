@@ -13,6 +13,9 @@ ATTEMPT_KEY = ("run_id", *DELIVERY_KEY)
 # A row of the raw zone: where and when it came from, then the catalog columns as they were read.
 RAW_COLUMNS = (*DELIVERY_KEY, "delivered_at", *CATALOG_COLUMNS)
 
+# A row as it is handed to others: its delivery, then the catalog columns.
+EXPORT_COLUMNS = (*DELIVERY_KEY, *CATALOG_COLUMNS)
+
 # The name of a lone catalog file, and the pattern of timestamped ones.
 CATALOG_FILE = "product_catalog.csv"
 CATALOG_PATTERN = "product_catalog_*.csv"

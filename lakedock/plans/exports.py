@@ -9,20 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakedock.catalog import CATALOG_COLUMNS, DELIVERY_KEY
+from lakedock.catalog import CATALOG_COLUMNS, EXPORT_COLUMNS
 from lakedock.functions.rules import has_image
 from lakedock.operators.split import split, with_flag
 from lakedock.session import materialize, output_folder
 from lakedock.sources.dialects import LOSSLESS
 from lakedock.sources.readers import list_data_files, read_parquet, read_written_csv, with_folder_text
-from lakedock.sources.sinks import Layout, write_csv, write_parquet
+from lakedock.sources.sinks import BOUNDED_FILES, ROWS_PER_CSV_FILE, Layout, write_csv, write_parquet
 from lakedock.sources.tables import read_table, table_query, text_schema
 
-EXPORT_COLUMNS = (*DELIVERY_KEY, *CATALOG_COLUMNS)
-
-# A CSV file whose values may hold line breaks cannot be split, so bounded files keep reads parallel.
-ROWS_PER_CSV_FILE = 1_000_000
-
 
 def _export_rows(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "catalog_rows").select(*EXPORT_COLUMNS)
@@ -97,7 +92,7 @@ def lossless_csv_round_trip(spark: SparkSession, tables: str, output: str | None
     """
     output = output_folder(spark, tables, output, "lossless")
     rows = _export_rows(spark, tables)
-    write_csv(rows, output, Layout(max_rows_per_file=ROWS_PER_CSV_FILE), LOSSLESS)
+    write_csv(rows, output, BOUNDED_FILES, LOSSLESS)
     return read_written_csv(spark, output, rows.schema, LOSSLESS)
 
 
@@ -106,7 +101,7 @@ def csv_sink(spark: SparkSession, tables: str, output: str | None = None) -> Dat
     """Publish all rows as CSV with a header, trimmed as on the valid and invalid sides."""
     output = output_folder(spark, tables, output, "published")
     rows = _export_rows(spark, tables)
-    write_csv(rows, output, Layout(max_rows_per_file=ROWS_PER_CSV_FILE))
+    write_csv(rows, output, BOUNDED_FILES)
     return read_written_csv(spark, output, rows.schema)
 
 

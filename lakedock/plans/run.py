@@ -19,6 +19,7 @@ from lakedock.sources.readers import read_parquet
 from lakedock.sources.sinks import Layout, write_parquet
 from lakedock.sources.tables import SCHEMAS
 
+# The layout of an entry in the text logs: time, level, message.
 LOG_FORMAT = "%(asctime)s - %(levelname)s - %(message)s"
 
 log = logging.getLogger("lakedock")

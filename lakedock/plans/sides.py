@@ -8,24 +8,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakedock.catalog import CATALOG_COLUMNS, INVALID, VALID
+from lakedock.catalog import CATALOG_COLUMNS, EXPORT_COLUMNS, INVALID, VALID
 from lakedock.functions.hashes import checksum
 from lakedock.functions.rules import flag_of, has_image, side_counts
 from lakedock.functions.text import as_published, is_padded
 from lakedock.operators.reconcile import require_agreement
 from lakedock.operators.split import Sides, reunite, split, split_cached, with_flag
-from lakedock.plans.exports import EXPORT_COLUMNS, ROWS_PER_CSV_FILE
 from lakedock.session import materialize, output_folder
 from lakedock.sources import storage
 from lakedock.sources.readers import read_written_csv, with_folder_text
-from lakedock.sources.sinks import Layout, write_csv
+from lakedock.sources.sinks import BOUNDED_FILES, ROWS_PER_CSV_FILE, Layout, write_csv
 from lakedock.sources.tables import read_table, table_query, text_schema
 
-_BOUNDED_FILES = Layout(max_rows_per_file=ROWS_PER_CSV_FILE)
 _TALLY = ["n_rows", "checksum"]
 
 
-def write_sides(sides: Sides, output: str, layout: Layout = _BOUNDED_FILES) -> None:
+def write_sides(sides: Sides, output: str, layout: Layout = BOUNDED_FILES) -> None:
     """Write the CSV datasets ``<output>/valid`` and ``<output>/invalid``."""
     for side, rows in zip((VALID, INVALID), sides):
         write_csv(rows, storage.join(output, side), layout)

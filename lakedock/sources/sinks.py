@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import Literal
 
@@ -43,7 +44,11 @@ class Layout:
                 raise ValueError(f"{name} must be at least 1, not {value}")
 
 
+# A CSV file whose values may hold line breaks cannot be split, so bounded files keep reads parallel.
+ROWS_PER_CSV_FILE = 1_000_000
+
 PARALLEL = Layout()
+BOUNDED_FILES = Layout(max_rows_per_file=ROWS_PER_CSV_FILE)
 SINGLE_FILE = Layout(n_files=1)
 
 
@@ -64,8 +69,8 @@ def _write(rows: DataFrame, path: str, file_format: str, layout: Layout, options
         .partitionBy(*layout.folders)
     )
     # Many small folders cost by the file, so a shuffle of few bytes must not end up in a single task.
-    smallest_task = "16KB" if layout.folders else "1MB"
-    with preferring(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", smallest_task):
+    small_tasks = preferring(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16KB")
+    with small_tasks if layout.folders else nullcontext():
         writer.save(path)
     return written.get["n_rows"]
 

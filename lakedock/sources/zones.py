@@ -16,10 +16,10 @@ from lakedock.functions.text import column, stripped
 from lakedock.sources import storage
 from lakedock.sources.feeds import Feed
 from lakedock.sources.readers import no_rows, read_parquet, read_written_csv, with_folder_text
-from lakedock.sources.sinks import Layout, write_csv, write_parquet
+from lakedock.sources.sinks import BOUNDED_FILES, ROWS_PER_CSV_FILE, Layout, write_csv, write_parquet
 
 _BATCH = "batch="
-_PER_DELIVERY = Layout(folders=DELIVERY_KEY, replaces="folders")
+_PER_DELIVERY = Layout(folders=DELIVERY_KEY, max_rows_per_file=ROWS_PER_CSV_FILE, replaces="folders")
 
 
 def batch_numbers(spark: SparkSession, zone: str) -> list[int]:
@@ -39,7 +39,7 @@ def publish_batch(rows: DataFrame, zone: str, batch: int, feed: Feed) -> None:
     # Left to the writer, the names of sources and files would be trimmed along with the values.
     if feed.dialect.trims:
         rows = rows.withColumns({name: stripped(column(name)) for name in feed.columns})
-    write_csv(rows, storage.join(zone, f"{_BATCH}{batch}"), dialect=feed.dialect.untrimmed())
+    write_csv(rows, storage.join(zone, f"{_BATCH}{batch}"), BOUNDED_FILES, feed.dialect.untrimmed())
 
 
 def publish_deliveries(rows: DataFrame, zone: str, feed: Feed) -> None:

@@ -36,7 +36,7 @@ def start_ingest(
     That takes the place of the archive, and files stay in ingress. They must appear whole, for example
     by being renamed into place; one of zero bytes is passed over.
     """
-    if storage.entries(spark, lake.raw) and not storage.exists(spark, checkpoint):
+    if not storage.exists(spark, checkpoint) and storage.entries(spark, lake.raw):
         raise ValueError(f"{lake.raw} was not written under {checkpoint}; a new stream would replace its batches")
     files = (
         file_stream(spark, max_files_per_batch)

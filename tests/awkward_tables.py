@@ -66,6 +66,13 @@ STAMPS = ["2024-03-31 02:30:00,123", "2024-02-29 23:59:59,999", "2024-01-05 10:0
 BAD_STAMPS = [
     "2023-02-29 10:00:00,000", "2024-01-05 24:00:00,000", "2024-01-05 10:00:60,000", "2024-01-05 10:00:00.000"
 ]
+EXPORTS = [
+    f'{HEADER}\n1,"a,""b""\nc\\", pad ,,"",x\\,x.jpg\n\n2,short\n{HEADER}\n,,,,,,\n3,,,,,,x.jpg,long'.encode(),
+    b"\xef\xbb\xbf" + HEADER.upper().encode() + b'\r\n1,"caf\xe9\r\n",,,,,\r\n1,"caf\xe9\r\n",,,,,\r\n2,,,,,, \r\n',
+    HEADER.encode(),
+    b"image,product_id\nx.jpg,1\n",
+    b"",
+]
 RULES = [
     [],
     None,
@@ -152,6 +159,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "catalog_lines": _numbered(rng, [*LINES, *rng.choices(LINES, k=100)]),
         "deliveries": deliveries,
         "delivery_lines": delivery_lines,
+        "export_files": [(-number, SOURCES[-1], "same.csv", content) for number, content in enumerate(EXPORTS)],
         "archived_files": [(*name, rng.choice(TIMES), rng.choice([0, 48])) for name in dict.fromkeys(names)],
         "run_events": _run_events(rng),
         "log_lines": _log_lines(rng),

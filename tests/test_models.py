@@ -83,6 +83,16 @@ def test_a_category_depends_on_the_names_words_alone(spark, tmp_path):
     assert [row.predicted_category for row in predicted] == ["", "", "", "phones", "phones", "phones"]
 
 
+def test_both_models_answer_for_every_awkward_row(spark, awkward):
+    earlier, later = earlier_and_later(read_table(spark, awkward, "catalog_rows"), TRAIN_BEFORE)
+    risks = [row.risk for row in missing_images.missing_image_risk(spark, awkward).collect()]
+    assert len(risks) == later.count() and all(0 <= risk <= 1 for risk in risks)
+
+    predicted = bag(categories.category_from_name(spark, awkward).select("predicted_category"))
+    assert predicted.total() == later.where("name IS NOT NULL").count()
+    assert set(predicted) <= set(bag(earlier.where("name IS NOT NULL AND category IS NOT NULL").select("category")))
+
+
 def test_categories_cannot_be_learnt_from_nothing(spark, empty_tables):
     with pytest.raises(ValueError, match="0 different categories"):
         categories.category_from_name(spark, empty_tables)
