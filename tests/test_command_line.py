@@ -4,11 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from lakedock import read_parquet
+from lakedock import read_parquet, write_parquet
 from lakedock.cli import main
 from lakedock.queries import table_queries
+from lakedock.streaming.counts import rule_violations_table
 from lakedock.streaming.run_monitor import read_attempt_states
-from tests.support import HEADER, bag, catalog_file, data_files, files_under, put, write_tables
+from tests.support import HEADER, bag, catalog_file, data_files, files_under, frame, put, raw_row, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -85,3 +86,11 @@ def test_a_query_never_replaces_its_own_tables(tmp_path, option):
     before = files_under(tmp_path)
     assert main(["query", "parquet_sink", tables, option, str(tmp_path)]) == 1
     assert files_under(tmp_path) == before
+
+
+def test_following_rule_violations_needs_the_rules(spark, tmp_path):
+    tables = write_tables(tmp_path / "tables", feed_rules=[("shop", None, ["price"])])
+    write_parquet(frame(spark, [raw_row(price="1"), raw_row()], "catalog_rows"), str(tmp_path / "landing"))
+    command = ["follow", "rule-violations", *(str(tmp_path / name) for name in ("landing", "counts", "checkpoint"))]
+    assert [main(command), main([*command, "--tables", tables])] == [1, 0]
+    assert bag(rule_violations_table(str(tmp_path / "counts")).read(spark)) == {("shop", "price", 2, 1): 1}

@@ -150,3 +150,16 @@ def test_each_arriving_file_is_ingested_exactly_once(spark, lake, tmp_path):
 
     with pytest.raises(ValueError, match="would replace its batches"):
         start_ingest(spark, lake, str(tmp_path / "another checkpoint"))
+
+
+def test_a_running_stream_picks_up_files_as_they_land(spark, lake, tmp_path):
+    os.makedirs(lake.ingress)
+    query = start_ingest(spark, lake, str(tmp_path / "checkpoint"), every="100 milliseconds")
+    try:
+        for number in (1, 2):
+            upload = put(tmp_path, "upload", catalog_file((str(number), "a.jpg")))
+            os.renames(upload, f"{lake.ingress}/shop/product_catalog_{number}.csv")
+            query.processAllAvailable()
+            assert read_sides(spark, lake).count() == number
+    finally:
+        query.stop()
