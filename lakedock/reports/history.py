@@ -121,7 +121,7 @@ def unsettled_rejects(rows: DataFrame, crowded_rows: int = CROWDED_ROWS) -> Data
     last_valid = valid.groupBy(*PRODUCT_KEY).agg(F.max("delivered_at").alias("last_valid_at"))
     return (
         CrowdedKeys(rejected, PRODUCT_KEY, crowded_rows)
-        .join(rejected, last_valid, "left")
+        .join(rejected.distinct(), last_valid, "left")
         .where(F.col("last_valid_at").isNull() | (F.col("delivered_at") > F.col("last_valid_at")))
         .groupBy(*PRODUCT_KEY)
         .agg(
