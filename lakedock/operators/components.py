@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakedock.operators.skew import salted_join
-from lakedock.session import materialize, materialize_measured
+from lakedock.session import Scratch, materialize, materialize_measured
 
 
 def _simple_edges(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -69,16 +69,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     linked to another one. Each pass is written to the shared folder, which keeps plans short and
     lets adaptive execution split the joins of a node that has absorbed a large part of the graph.
     """
-    edges, n_edges = _simple_edges(edges)
-    passes: list[DataFrame] = []
-    while n_edges or not passes:
-        leaders = materialize(_leaders(edges, seed=len(passes)), "leaders")
-        edges, n_edges = _simple_edges(_follow(_follow(edges, "a", leaders), "b", leaders))
-        passes.append(leaders)
-
-    roots = passes.pop()
-    for earlier in reversed(passes):
-        roots = materialize(_follow(earlier, "leader", roots), "roots")
+    with Scratch(edges.sparkSession) as scratch:
+        edges, n_edges = _simple_edges(edges)
+        passes: list[DataFrame] = []
+        while n_edges or not passes:
+            leaders = materialize(_leaders(edges, seed=len(passes)), "leaders")
+            edges, n_edges = _simple_edges(_follow(_follow(edges, "a", leaders), "b", leaders))
+            passes.append(leaders)
+
+        roots = passes.pop()
+        while passes:
+            roots = _follow(passes.pop(), "leader", roots)
+            roots = materialize(roots, "roots") if passes else roots
+        roots = scratch.keep(roots, "roots")
     components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return salted_join(roots, components, ["leader"]).select("node", "component", "component_size")
 

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -20,6 +21,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def session_builder(app_name: str = "lakedock") -> SparkSession.Builder:
     """A builder with the settings these jobs are run with. The master is left to the caller."""
@@ -80,16 +83,51 @@ def output_folder(spark: SparkSession, tables: str, output: str | None, purpose:
     return output
 
 
+def _new_folder(spark: SparkSession, parent: str | None, purpose: str) -> str:
+    return work_folder(spark, purpose) if parent is None else storage.join(parent, f"{purpose}-{uuid.uuid4().hex}")
+
+
+def _store(rows: DataFrame, parent: str | None, purpose: str) -> DataFrame:
+    spark = rows.sparkSession
+    folder = _new_folder(spark, parent, purpose)
+    # Once the table is written, nothing reads the shuffles behind it again.
+    with preferring(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(storage.literal(folder))
+
+
+class Scratch:
+    """A block whose intermediate tables are removed when it ends, whether it succeeds or not.
+
+    It makes a folder of its own for whatever is materialized inside, and removes only that folder.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+
+    def __enter__(self) -> Scratch:
+        self._outer = _scratch_folder.get()
+        self._folder = _new_folder(self._spark, self._outer, "scratch")
+        self._token = _scratch_folder.set(self._folder)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        _scratch_folder.reset(self._token)
+        storage.remove_own(self._spark, self._folder)
+
+    def keep(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """``materialize`` a result that outlives this block, though not an enclosing one."""
+        return _store(rows, self._outer, purpose)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table under the shared folder, and read that table.
 
     Unlike a cache, the result survives the loss of executors, and unlike a checkpoint it tells the
-    optimizer its true size, so a small result is broadcast and a large one is not.
+    optimizer its true size, so a small result is broadcast and a large one is not. Inside a ``Scratch``
+    block the table lasts until the block ends.
     """
-    spark = rows.sparkSession
-    folder = work_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(storage.literal(folder))
+    return _store(rows, _scratch_folder.get(), purpose)
 
 
 def materialize_measured(rows: DataFrame, purpose: str, **aggregates: Column) -> tuple[DataFrame, dict]:

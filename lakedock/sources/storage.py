@@ -1,6 +1,6 @@
 """Operations on single paths, through the same Hadoop client and settings that Spark uses.
 
-Nothing here deletes. Earlier output is only ever replaced by one of Spark's overwriting writes.
+Only a run's own intermediate folders are ever deleted. Earlier output is replaced by Spark's overwriting writes.
 """
 
 from __future__ import annotations
@@ -49,6 +49,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
     """What tells one version of a file from the next: its bytes and the millisecond of its last change."""
     file_system, location = _locate(spark, path)
@@ -79,3 +84,9 @@ def move(spark: SparkSession, path: str, target: str) -> None:
     file_system.mkdirs(destination.getParent())
     if not file_system.rename(location, destination):
         raise OSError(f"Could not move {path} to {target}")
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself has made in this run, under a name that nobody else has."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
