@@ -39,8 +39,8 @@ class QualityRules:
         max_repeat_percent: so does one with a greater percentage of its words in repeated phrases.
         max_distance: any other is rejected beyond this Mahalanobis distance.
         support: the share of a group that is assumed to be sound.
-        language_weight: a source's estimate is blended with its language's as if that were this many of its
-            own documents, which steadies small sources and hardly moves large ones.
+        small_source: a source's estimate is mixed with its language's, half and half at this many documents.
+            A much smaller source is judged by its language, and a much larger one by itself.
         block_size: about the most documents that one task fits.
     """
 
@@ -48,7 +48,7 @@ class QualityRules:
     max_repeat_percent: int = 50
     max_distance: float = 7.5
     support: float = 0.7
-    language_weight: int = 50
+    small_source: int = 50
     block_size: int = 20_000
 
 
@@ -154,10 +154,11 @@ def _norms(measured: DataFrame, rules: QualityRules) -> DataFrame:
     def blend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own, wider = (batch[name].flatten().to_numpy().reshape(-1, size + size**2) for name in ("moments", "wider"))
-            n = batch["n"].to_numpy()[:, None]
-            moments = (n * own + rules.language_weight * wider) / (n + rules.language_weight)
-            whitening = np.linalg.inv(np.linalg.cholesky(moments[:, size:].reshape(-1, size, size)))
-            centers, rows = moments[:, :size].tolist(), whitening.reshape(-1, size**2).tolist()
+            share = 1 / (1 + (rules.small_source / batch["n"].to_numpy()[:, None]) ** 2)
+            mixed, apart = share * own + (1 - share) * wider, np.sqrt(share * (1 - share)) * (own - wider)[:, :size]
+            scatter = mixed[:, size:].reshape(-1, size, size) + apart[:, :, None] * apart[:, None, :]
+            whitening = np.linalg.inv(np.linalg.cholesky(scatter))
+            centers, rows = mixed[:, :size].tolist(), whitening.reshape(-1, size**2).tolist()
             yield pa.record_batch({"group": batch["group"], "center": centers, "whitening": rows})
 
     # Copies count once, or a crowd of them would become the norm and all else an outlier.
