@@ -37,14 +37,6 @@ def _stretches(words: Words, lists: pa.Array, extra_words: int = 0) -> np.ndarra
     return np.cumsum(np.bincount(start, minlength=len(words) + 1) - np.bincount(end, minlength=len(words) + 1))[:-1] > 0
 
 
-def _runs(marked: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, first word and end of each run of ``marked`` words within one text."""
-    continues = np.concatenate([[False], marked[:-1] & marked[1:], [False]])[: len(marked) + 1]
-    continues[words.first] = False
-    first = np.flatnonzero(marked & ~continues[:-1])
-    return np.searchsorted(words.first, first, "right") - 1, first, np.flatnonzero(marked & ~continues[1:]) + 1
-
-
 def _per_document(stretches: DataFrame) -> DataFrame:
     gathered = F.collect_list(F.struct("start", "n_windows")).alias("stretches")
     return stretches.repartition(*KEY).groupBy(*KEY).agg(gathered)
@@ -87,7 +79,7 @@ def _passages(texts: DataFrame, lone: DataFrame, window: int) -> DataFrame:
             words = Words(chunk["text"])
             shared = np.zeros(len(words), bool)
             shared[words.windows(window)[1]] = True
-            text, first, end = _runs(shared & ~_stretches(words, chunk["stretches"]), words)
+            text, first, end = words.runs(shared & ~_stretches(words, chunk["stretches"]))
             yield pa.record_batch(
                 {
                     **{name: chunk[name].take(text) for name in KEY},
@@ -112,7 +104,7 @@ def _repeats(texts: DataFrame, window: int, max_group: int) -> DataFrame:
         # No wave of suffixes shuffles more bytes than the corpus has.
         corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         repeated = repeated_windows(originals, window, max_group, max(corpus_bytes, _LEAST_SHUFFLE_BYTES))
-        return outer.keep(_per_document(copies.unionByName(repeated.withColumn("n_windows", F.lit(1)))), "repeats")
+        return outer.keep(_per_document(copies.unionByName(repeated)), "repeats")
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, max_group: int = 200_000) -> DataFrame:
@@ -133,7 +125,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, max_group: int = 200_000)
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
             words, (data, offsets) = Words(chunk["text"]), flat_bytes(chunk["text"])
-            text, first, end = _runs(_stretches(words, chunk["stretches"], window - 1), words)
+            text, first, end = words.runs(_stretches(words, chunk["stretches"], window - 1))
             cut_from = words.origins[first]
             cut_to = np.minimum(np.append(words.origins, len(data))[end], offsets[text + 1])
             bounds = np.concatenate([[0], np.column_stack([cut_from, cut_to]).ravel(), [len(data)]])

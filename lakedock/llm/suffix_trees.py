@@ -10,6 +10,7 @@ many of its suffixes are long enough to reach that depth.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -132,8 +133,39 @@ def _later_leaves(group: pa.Table) -> pa.Table:
     return places.take(order[1:][np.diff(node[order]) == 0])
 
 
+def _undivided_repeats(passages: DataFrame, partition: _Partition) -> DataFrame:
+    """The later leaves under prefixes that are crowded at full depth, as stretches of windows.
+
+    Such a prefix is a deep node already, with more leaves than a task should hold. Its earliest leaf is found
+    by an aggregate, which gives a row per crowded prefix, and the other leaves are marked where they lie.
+    """
+    earliest = defaultdict(list)
+    for _, doc, tie, start in first_occurrences(_suffixes(passages, partition, 1, range(-1, 0)), "suffix").collect():
+        earliest[doc, tie].append(start)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            words, passage_start = Words(chunk["text"]), chunk["start"].to_numpy()
+            starts, later = words.windows(partition.lengths[-1])[1], np.zeros(len(words), bool)
+            later[starts[partition.prefixes(words, starts)[1]]] = True
+            for passage, key in enumerate(zip(*(chunk[name].to_numpy().tolist() for name in KEY))):
+                for start in earliest.get(key, ()):
+                    if 0 <= start - passage_start[passage] < words.counts[passage]:
+                        later[words.first[passage] + start - passage_start[passage]] = False
+            owner, first, end = words.runs(later)
+            yield pa.record_batch(
+                {
+                    **{name: chunk[name].take(owner) for name in KEY},
+                    "start": (passage_start[owner] + first - words.first[owner]).astype(np.int32),
+                    "n_windows": (end - first).astype(np.int32),
+                }
+            )
+
+    return passages.mapInArrow(mark, f"{_PLACE_SCHEMA}, n_windows int")
+
+
 def repeated_windows(passages: DataFrame, depth: int, max_group: int, max_shuffle_bytes: int) -> DataFrame:
-    """The ``PLACE`` of each run of ``depth`` words in stored ``passages`` that also occurs at an earlier place.
+    """The runs of ``depth`` words in stored ``passages`` that also occur earlier: ``n_windows`` from each ``PLACE`` on.
 
     A group has about ``max_group`` suffixes at most. Since a suffix carries its words, the groups are built
     in as many waves as keep a shuffle to about ``max_shuffle_bytes``. The result reads intermediate tables.
@@ -147,10 +179,8 @@ def repeated_windows(passages: DataFrame, depth: int, max_group: int, max_shuffl
     repeats = []
     for first in range(0, n_groups, groups_per_wave):
         suffixes = _suffixes(passages, partition, n_groups, range(first, first + groups_per_wave))
-        repeats.append(materialize(suffixes.groupBy("group").applyInArrow(_later_leaves, _PLACE_SCHEMA), "repeats"))
-
-    # A prefix that is crowded at full depth is a deep node already, with more leaves than a task should hold.
+        later = materialize(suffixes.groupBy("group").applyInArrow(_later_leaves, _PLACE_SCHEMA), "repeats")
+        repeats.append(later.withColumn("n_windows", F.lit(1)))
     if len(partition.crowded[-1]):
-        leaves = materialize(_suffixes(passages, partition, n_groups, range(-1, 0)), "leaves")
-        repeats.append(leaves.join(first_occurrences(leaves, "suffix"), PLACE, "left_anti").select(*PLACE))
+        repeats.append(_undivided_repeats(passages, partition))
     return reduce(DataFrame.unionByName, repeats)

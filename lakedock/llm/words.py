@@ -104,6 +104,13 @@ class Words:
         text = self.text
         return [text[a:b] for a, b in zip(self.starts[first].tolist(), (self.starts[end] - 1).tolist())]
 
+    def runs(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, first word and end of each run of ``marked`` words within one text."""
+        continues = np.concatenate([[False], marked[:-1] & marked[1:], [False]])[: len(marked) + 1]
+        continues[self.first] = False
+        first = np.flatnonzero(marked & ~continues[:-1])
+        return np.searchsorted(self.first, first, "right") - 1, first, np.flatnonzero(marked & ~continues[1:]) + 1
+
     def symbols(self) -> np.ndarray:
         """A number for each word, equal for equal words. It means nothing outside these texts."""
         return self._encoded().indices.to_numpy()
