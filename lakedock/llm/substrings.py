@@ -16,13 +16,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakedock.llm.corpus import KEY, keyed_texts
-from lakedock.llm.suffix_trees import PLACE, extended, first_occurrences, repeated_windows
-from lakedock.llm.words import Words, flat_bytes, in_chunks, offsets_of
+from lakedock.llm.suffix_trees import PLACE, first_occurrences, repeated_windows
+from lakedock.llm.words import Words, extended, flat_bytes, in_chunks, offsets_of
 from lakedock.session import Scratch, materialize
 
 _LEAST_SHUFFLE_BYTES = 2**28
@@ -42,6 +41,15 @@ def _per_document(stretches: DataFrame) -> DataFrame:
     return stretches.repartition(*KEY).groupBy(*KEY).agg(gathered)
 
 
+def _lowest_within(hashes: np.ndarray, reach: int) -> np.ndarray:
+    """For each run of ``reach`` hashes, the index of the first one whose upper half is lowest."""
+    lowest, covered = (hashes >> 32 << 32) | np.arange(len(hashes), dtype=np.uint64), 1
+    while covered < reach:
+        step = min(covered, reach - covered)
+        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
+    return lowest.astype(np.uint32).astype(np.int64)
+
+
 def _lone_windows(texts: DataFrame, window: int) -> DataFrame:
     """Per document, the ``stretches`` of windows whose anchor no other stretch picks."""
     anchor_words = max(1, 2 * window // 5)
@@ -55,7 +63,7 @@ def _lone_windows(texts: DataFrame, window: int) -> DataFrame:
             word_hashes, phrases = words.hashes(), np.zeros(len(words) - anchor_words + 1, np.uint64)
             for offset in range(anchor_words):
                 phrases = extended(phrases, word_hashes[offset : offset + len(phrases)])
-            anchor = starts + sliding_window_view(phrases, window - anchor_words + 1).argmin(axis=1)[starts]
+            anchor = _lowest_within(phrases, window - anchor_words + 1)[starts]
             opens = np.flatnonzero(np.diff(anchor, prepend=-1))
             yield pa.record_batch(
                 {

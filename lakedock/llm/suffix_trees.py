@@ -1,8 +1,8 @@
 """Repeats in passages of words, from a suffix tree that is built in parts (Mansour et al., VLDB 2011).
 
 Prefixes divide the suffixes into groups that fit a task's memory. A prefix starts as one word, and is lengthened
-for as long as too many suffixes have it. Each group's subtree is then built top-down, one word per level, as deep
-as the shortest repeat of interest. An internal node at that depth is a repeat, and its leaves are the occurrences.
+for as long as too many suffixes have it. Each group's subtree is then built top-down, a few words per level, as
+deep as the shortest repeat of interest. An internal node at that depth is a repeat, and its leaves are the occurrences.
 
 A passage has ``KEY``, the number ``start`` of its first word in its document, ``text``, and ``n_windows``: how
 many of its suffixes are long enough to reach that depth.
@@ -21,23 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakedock.llm.corpus import KEY, n_groups_for
-from lakedock.llm.words import Words, in_chunks
+from lakedock.llm.words import Words, cut_bytes, extended, flat_bytes, in_chunks
 from lakedock.session import materialize
 
 PLACE = [*KEY, "start"]
 
 _PLACE_SCHEMA = "doc long, tie long, start int"
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_EDGE_WORDS = 4
 _SUFFIXES_PER_BATCH = 50_000
 _LEAST_CROWD = 1000
 
 
-def extended(phrase_hashes: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
-    """The hashes of phrases with one more word each."""
-    mixed = (phrase_hashes ^ word_hashes) * _ODD_MULTIPLIER
-    return mixed ^ (mixed >> 32)
-
-
 def first_occurrences(rows: DataFrame, *content: str) -> DataFrame:
     """The earliest ``PLACE`` of each value of ``content``. Tasks reduce their copies before the shuffle."""
     return rows.groupBy(*content).agg(F.min(F.struct(*PLACE)).alias("first")).select(*content, "first.*")
@@ -112,6 +106,15 @@ def _suffixes(passages: DataFrame, partition: _Partition, n_groups: int, groups:
     return passages.mapInArrow(deal, f"group long, {_PLACE_SCHEMA}, suffix binary")
 
 
+def _edge_labels(suffixes: pa.Array) -> np.ndarray:
+    """A row for each suffix, with a number for each few of its words that is equal for equal words."""
+    data, offsets = flat_bytes(suffixes)
+    spaces = np.flatnonzero(data == ord(" ")).reshape(len(suffixes), -1)
+    starts = np.column_stack([offsets[:-1], spaces[:, _EDGE_WORDS - 1 :: _EDGE_WORDS]])
+    labels = cut_bytes(data, np.append(starts, len(data))).dictionary_encode()
+    return labels.indices.to_numpy().reshape(starts.shape)
+
+
 def _deep_nodes(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Build the tree of ``paths``, one per row; return the rows below its deepest internal nodes, and their nodes."""
     n_symbols = int(paths.max()) + 1
@@ -126,8 +129,7 @@ def _deep_nodes(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _later_leaves(group: pa.Table) -> pa.Table:
     """The leaves of a subtree's deep nodes, without the earliest of each."""
-    paths = Words(group["suffix"].combine_chunks()).symbols().reshape(len(group), -1)
-    leaves, node = _deep_nodes(paths)
+    leaves, node = _deep_nodes(_edge_labels(group["suffix"].combine_chunks()))
     places = group.select(PLACE).take(leaves)
     order = np.lexsort([*(places[name].to_numpy() for name in reversed(PLACE)), node])
     return places.take(order[1:][np.diff(node[order]) == 0])

@@ -16,6 +16,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 CHUNK_BYTES = 2**20
 
 _SPACE = 0x20
+_LONG_WORD = 32
+_LOW_BYTES = np.array([256**n_bytes - 1 for n_bytes in range(9)], np.uint64)
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def chunk_ranges(texts: pa.Array) -> Iterator[tuple[int, int]]:
@@ -57,6 +60,12 @@ def cut_bytes(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def extended(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The hashes of sequences with one more 64-bit value each."""
+    mixed = (hashes * _ODD_MULTIPLIER + values) * _ODD_MULTIPLIER
+    return mixed ^ (mixed >> 32)
+
+
 def is_blank(data: np.ndarray) -> np.ndarray:
     return (data == _SPACE) | ((data >= 0x09) & (data <= 0x0D))
 
@@ -82,10 +91,10 @@ class Words:
         self.counts = np.diff(self.first)
         self.origins = padded_origins - self.text_numbers()
 
-        np.putmask(data, blank, _SPACE)
-        joined = data[~(blank & after_blank)]
-        self.text = joined.tobytes()
-        self.starts = np.concatenate([[0], np.flatnonzero(joined == _SPACE) + 1])
+        data[np.flatnonzero(blank & (data != _SPACE))] = _SPACE
+        surplus = np.flatnonzero(blank & after_blank)
+        self.text = np.delete(data, surplus).tobytes()
+        self.starts = np.append(padded_origins - np.searchsorted(surplus, padded_origins), len(self.text))
 
     def __len__(self) -> int:
         return int(self.first[-1])
@@ -113,13 +122,18 @@ class Words:
 
     def symbols(self) -> np.ndarray:
         """A number for each word, equal for equal words. It means nothing outside these texts."""
-        return self._encoded().indices.to_numpy()
+        return cut_bytes(self.text, self.starts).dictionary_encode().indices.to_numpy()
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        encoded = self._encoded()
-        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded.dictionary.to_pylist()), np.uint64)
-        return distinct[encoded.indices.to_numpy()]
-
-    def _encoded(self) -> pa.DictionaryArray:
-        return cut_bytes(self.text, self.starts).dictionary_encode()
+        """A 64-bit hash of each word. Words are taken eight bytes at a time, and very long ones one by one."""
+        padded = self.text + bytes(8)
+        eight_bytes = np.ndarray(len(self.text) + 1, "<u8", padded, strides=1)
+        at, left = self.starts[:-1], np.diff(self.starts) - 1
+        hashes = extended(left.astype(np.uint64), eight_bytes[at] & _LOW_BYTES[np.minimum(left, 8)])
+        longer = np.flatnonzero(left > 8)
+        for offset in range(8, _LONG_WORD, 8):
+            part = eight_bytes[at[longer] + offset] & _LOW_BYTES[np.minimum(left[longer] - offset, 8)]
+            hashes[longer] = extended(hashes[longer], part)
+            longer = longer[left[longer] > offset + 8]
+        hashes[longer] = np.fromiter(map(xxhash.xxh3_64_intdigest, self.phrases(longer, longer + 1)), np.uint64)
+        return hashes
