@@ -1,34 +1,43 @@
-"""A product's category from the words of its name, by naive Bayes."""
+"""A product's category from the words of its name, by naive Bayes.
+
+The model is two tables, so it holds any number of words and categories. A name's score for a category is
+
+    prior + n_known_words * per_word + the sum of the lifts of its words in that category,
+
+where a word has a lift only in the categories that it was seen with. A category in which a name has no lift
+can win only by the first two terms, and those have one winner for each number of known words.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakedock.catalog import DELIVERY_KEY
 from lakedock.functions.rules import required
 from lakedock.models.holdout import TRAIN_BEFORE, earlier_and_later, report_quality
-from lakedock.session import materialize, output_folder
+from lakedock.session import Scratch, materialize, materialize_measured, output_folder
 from lakedock.sources import storage
 from lakedock.sources.readers import read_parquet
 from lakedock.sources.sinks import write_parquet
 from lakedock.sources.tables import read_table, table_query
 
-# The model has a weight per category and word and goes to every task. The vocabulary is as large as
-# this many weights allow, and holds the words that occur in the most names.
-_MAX_WEIGHTS = 2**23
-_MIN_VOCABULARY = 256
+# Every word counts as seen this often in every category.
+_SMOOTHING = 0.5
 
 # Part of every name, so that a name without a known word still gets the most usual category.
 _ANY_NAME = "<name>"
 
+# Scores are added up as whole multiples of this, so that the order of the additions cannot break a tie.
+_UNIT = 1e-9
+
 
 def _words(name: Column) -> Column:
-    words = F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{M}\p{N}]++"), 0)
-    return F.array_append(F.array_distinct(words), _ANY_NAME)
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{M}\p{N}]++"), 0)))
+
+
+def _log(value: Column) -> Column:
+    return F.round(F.log(value) / _UNIT).cast("bigint")
 
 
 def train(rows: DataFrame, model_folder: str) -> None:
@@ -38,24 +47,62 @@ def train(rows: DataFrame, model_folder: str) -> None:
     much-repeated product don't outweigh those that many products share.
     """
     pairs = rows.where(required("name", "category")).select("name", "category").distinct()
-    examples = materialize(pairs.select(_words(F.col("name")).alias("_words"), "category"), "examples")
-    n_categories = examples.select("category").distinct().count()
-    if not 0 < n_categories <= _MAX_WEIGHTS // _MIN_VOCABULARY:
-        raise ValueError(f"Cannot learn from rows with {n_categories} different categories")
-
-    labels = StringIndexer(inputCol="category", outputCol="_label").fit(examples)
-    stages = [
-        CountVectorizer(inputCol="_words", outputCol="_features", vocabSize=_MAX_WEIGHTS // n_categories),
-        NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_prediction", smoothing=0.5),
-        IndexToString(inputCol="_prediction", outputCol="predicted_category", labels=labels.labels),
-    ]
-    Pipeline(stages=stages).fit(labels.transform(examples)).write().overwrite().save(model_folder)
+    uses = pairs.select(F.explode(F.array_append(_words(F.col("name")), _ANY_NAME)).alias("word"), "category")
+    word, count = F.col("word"), F.col("count")
+    with Scratch(rows.sparkSession):
+        counts = materialize(uses.groupBy("word", "category").count(), "word-counts")
+        n_words = counts.select("word").distinct().count()
+        if not n_words:
+            raise ValueError("Cannot learn from rows with 0 different categories")
+
+        n_names = F.sum(F.when(word == _ANY_NAME, count))
+        per_word = _log(_SMOOTHING / (F.sum(count) + _SMOOTHING * n_words))
+        prior = _log(n_names + _SMOOTHING) + _log(1 + n_names / _SMOOTHING) + per_word
+        categories = counts.groupBy("category").agg(prior.alias("prior"), per_word.alias("per_word"))
+        write_parquet(categories, storage.join(model_folder, "categories"))
+        lifts = counts.where(word != _ANY_NAME).select("word", "category", _log(1 + count / _SMOOTHING).alias("lift"))
+        write_parquet(lifts, storage.join(model_folder, "words"))
+
+
+def _best(score: Column) -> Column:
+    """An aggregate: the highest score and its category, the last by name among equals."""
+    return F.max(F.struct(score.alias("score"), "category"))
+
+
+def _categories_of(names: DataFrame, model_folder: str) -> DataFrame:
+    """``predicted_category`` for each ``_name_key`` of ``names``, which has the ``words`` of each."""
+    spark = names.sparkSession
+    lifts, categories = (read_parquet(spark, storage.join(model_folder, part)) for part in ("words", "categories"))
+    vocabulary = materialize(lifts.select("word").distinct(), "vocabulary")
+    known = names.select("_name_key", F.explode("words").alias("word")).join(vocabulary, "word", "left_semi")
+    known = materialize(known, "known-words")
+    sized = names.select("_name_key").join(known.groupBy("_name_key").count(), "_name_key", "left").fillna(0)
+    sized, seen = materialize_measured(sized, "name-sizes", sizes=F.collect_set("count"))
+
+    base = F.col("prior") + F.col("count") * F.col("per_word")
+    sizes = F.explode(F.lit(sorted(seen["sizes"])).cast("array<bigint>"))
+    defaults = categories.withColumn("count", sizes).groupBy("count").agg(_best(base).alias("default"))
+    lifted = (
+        known.join(lifts, "word")
+        .groupBy("_name_key", "category")
+        .agg(F.sum("lift").alias("lift"))
+        .join(sized, "_name_key")
+        .join(categories, "category")
+        .groupBy("_name_key")
+        .agg(_best(base + F.col("lift")).alias("lifted"))
+    )
+    scored = sized.join(materialize(defaults, "defaults"), "count").join(lifted, "_name_key", "left")
+    return scored.select("_name_key", F.greatest("default", "lifted")["category"].alias("predicted_category"))
 
 
 def predict(rows: DataFrame, model_folder: str) -> DataFrame:
-    """Add ``predicted_category`` to rows that have a name, by the saved model and without a shuffle."""
-    named = rows.where(required("name")).withColumn("_words", _words(F.col("name")))
-    return PipelineModel.load(model_folder).transform(named).select(*rows.columns, "predicted_category")
+    """Add ``predicted_category`` to rows that have a name, by the saved model. Equal names are scored once."""
+    words = _words(F.col("name"))
+    named = rows.where(required("name")).withColumn("_name_key", F.unhex(F.md5(F.array_join(words, " "))))
+    with Scratch(rows.sparkSession) as scratch:
+        names = materialize(named.select("_name_key", words.alias("words")).distinct(), "names")
+        predicted = scratch.keep(_categories_of(names, model_folder), "predictions")
+    return named.join(predicted, "_name_key").select(*rows.columns, "predicted_category")
 
 
 def accuracy(predicted: DataFrame) -> float | None:
@@ -76,8 +123,9 @@ def category_from_name(
     earlier, later = earlier_and_later(read_table(spark, tables, "catalog_rows"), train_before)
     train(earlier, model_folder)
 
-    predicted = predict(later.select(*DELIVERY_KEY, "product_id", "name", "category"), model_folder)
-    write_parquet(predicted, predictions_folder)
+    with Scratch(spark):
+        predicted = predict(later.select(*DELIVERY_KEY, "product_id", "name", "category"), model_folder)
+        write_parquet(predicted, predictions_folder)
     predicted = read_parquet(spark, predictions_folder, predicted.schema)
     report_quality(spark, output, "accuracy", accuracy(predicted))
     return predicted

@@ -83,8 +83,8 @@ def score(rows: DataFrame, model_folder: str) -> DataFrame:
 
 
 def area_under_roc(scored: DataFrame) -> float:
-    """How well ``risk`` ranks the rows flagged invalid above the others, with risks taken to 4 digits."""
-    tallies = scored.groupBy(F.round("risk", 4).alias("risk"), (F.col("flag") == INVALID).cast("double").alias("label"))
+    """How well ``risk`` ranks the rows flagged invalid above the others."""
+    tallies = scored.groupBy("risk", (F.col("flag") == INVALID).cast("double").alias("label"))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", weightCol="count", numBins=0)
     return evaluator.evaluate(tallies.count())
 

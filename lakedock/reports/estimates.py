@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,9 @@ _HLL_LOG_REGISTERS = 15
 # A quantile's position is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1000
 
-# A frequent-items sketch of this size is off by at most 0.043% of the rows it has seen.
-_IMAGES_TRACKED = 6000
+# A frequent-items sketch that tracks this many images per reported share is off by under a third of that share.
+_TRACKED_PER_SHARE = 9
+_LARGEST_SKETCH = 1_000_000
 _SKETCH_GROUPS = 256
 
 
@@ -65,16 +68,23 @@ def frequent_images(spark: SparkSession, tables: str, min_share: float = 0.0015)
     """Images on about ``min_share`` or more of the valid rows, which are probably placeholders.
 
     Most images occur only a few times, so counting all of them would shuffle nearly the whole column.
-    Instead each task keeps one sketch, and the sketches are merged in two steps. With the default, an
-    image on 0.2% of the rows is always reported and one on under 0.1% never.
+    Instead each task keeps one sketch, sized by ``min_share``, and the sketches are merged in two steps. An
+    image on four thirds of that share is always reported, and one on under two thirds never. A share too
+    small for Spark's largest sketch is counted exactly.
     """
+    if not 0 < min_share <= 1:
+        raise ValueError(f"min_share must be above 0 and at most 1, not {min_share}")
+    images = split(read_table(spark, tables, "catalog_rows"), has_image()).valid.select("image")
+    n_tracked = math.ceil(_TRACKED_PER_SHARE / min_share)
+    if n_tracked > _LARGEST_SKETCH:
+        counted = images.groupBy("image").agg(F.count("*").alias("n_rows"))
+        return counted.where(F.col("n_rows") >= images.agg(F.count("*")).scalar() * min_share)
 
     def top_k(step: str, name: str) -> Column:
-        return F.call_function(f"approx_top_k_{step}", F.col(name), F.lit(_IMAGES_TRACKED))
+        return F.call_function(f"approx_top_k_{step}", F.col(name), F.lit(n_tracked))
 
     sketch = (
-        split(read_table(spark, tables, "catalog_rows"), has_image())
-        .valid.select("image", F.pmod(F.spark_partition_id(), F.lit(_SKETCH_GROUPS)).alias("group"))
+        images.withColumn("group", F.pmod(F.spark_partition_id(), F.lit(_SKETCH_GROUPS)))
         .groupBy("group")
         .agg(F.count("*").alias("n"), top_k("accumulate", "image").alias("sketch"))
         # Without a key, a task that got no sketch would emit an empty one, on which Spark fails.

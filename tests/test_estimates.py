@@ -10,7 +10,7 @@ import pytest
 
 from lakedock.reports import estimates
 from lakedock.sources.tables import read_table
-from tests.support import BLANKS, raw_row, session_settings, write_tables
+from tests.support import BLANKS, bag, raw_row, session_settings, write_tables
 
 # Several scan tasks, and shuffle tasks that get nothing to do.
 MANY_TASKS = {"spark.sql.files.maxPartitionBytes": "200000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -99,3 +99,10 @@ def test_sample_of_rejects(spark, tables, rows):
     drawn = drawn.collect()
     assert Counter(tuple(row[name] for name in shown) for row in drawn) <= Counter(rejects)
     assert Counter((row.source, row.n_invalid) for row in drawn) == {(s, n): min(n, 20) for s, n in sizes.items()}
+
+
+@pytest.mark.parametrize("min_share", [0.00005, 0.000001])
+def test_a_small_share_lists_every_image_that_has_it(spark, tmp_path, min_share):
+    rows = [raw_row(image=f"{number % 9000}.jpg") for number in range(18_000)]
+    found = estimates.frequent_images(spark, write_tables(tmp_path, catalog_rows=rows), min_share)
+    assert bag(found.select("n_rows")) == {(2,): 9000}

@@ -43,7 +43,7 @@ def test_risk_beats_the_sources_share_of_rejects(spark, tables, tmp_path):
     baseline = area_under_roc([(share.get(row.source, share[None]), row.flag == "invalid") for row in scored])
     area = area_under_roc([(row.risk, row.flag == "invalid") for row in scored])
     assert area > baseline
-    assert read_parquet(spark, str(tmp_path / "quality")).first().area_under_roc == pytest.approx(area, abs=0.005)
+    assert read_parquet(spark, str(tmp_path / "quality")).first().area_under_roc == pytest.approx(area, abs=1e-9)
 
     blind = missing_images.score(later.withColumn("image", F.lit(None).cast("string")), str(tmp_path / "model"))
     assert bag(blind.select("risk")) == Counter((row.risk,) for row in scored)
@@ -79,8 +79,14 @@ def test_a_category_depends_on_the_names_words_alone(spark, tmp_path):
     taught = [("red phone", "phones"), ("blue phone", "phones"), ("old phone", "phones"), ("red kettle", "")]
     categories.train(frame(spark, taught, "name string, category string"), str(tmp_path))
     names = [("KETTLE, new",), ("kettle",), ("x " * 20_000 + "kettle",), ("",), ("???",), ("unheard of",), (None,)]
-    predicted = categories.predict(frame(spark, names, "name string"), str(tmp_path)).collect()
-    assert [row.predicted_category for row in predicted] == ["", "", "", "phones", "phones", "phones"]
+    predicted = categories.predict(frame(spark, names, "name string"), str(tmp_path))
+    assert bag(predicted) == Counter((*name, found) for name, found in zip(names, ["", "", "", "phones", "phones", "phones"]))
+
+
+def test_every_word_counts_among_forty_thousand_categories(spark, tmp_path):
+    rows = spark.range(40_000).selectExpr("concat('item', id, ' shelf', id % 5000) AS name", "string(id) AS category")
+    categories.train(rows, str(tmp_path))
+    assert categories.accuracy(categories.predict(rows, str(tmp_path))) == 1
 
 
 def test_both_models_answer_for_every_awkward_row(spark, awkward):
