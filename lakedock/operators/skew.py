@@ -15,9 +15,12 @@ CROWDED_ROWS = 100_000
 MAX_CROWDED_KEYS = 100_000
 MAX_SALTS = 4096
 
+# A key that is just crowded has about this many rows in the sample, which tells its size to within a tenth.
+_SAMPLED_ROWS = 100
+
 
 class CrowdedKeys:
-    """The keys that have more than ``crowded_rows`` of ``rows``, found at once by a pass over the key columns.
+    """The keys that have more than ``crowded_rows`` of ``rows``, estimated at once from a sample of the keys.
 
     Where there are none, the methods give plain plans. Otherwise the keys are broadcast, which is safe:
     two numbers are kept for each of at most ``MAX_CROWDED_KEYS`` keys, the fullest first. Any key beyond
@@ -27,11 +30,14 @@ class CrowdedKeys:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], crowded_rows: int = CROWDED_ROWS) -> None:
         self._keys = list(keys)
-        tasks = F.least(F.ceil(F.col("count") / crowded_rows), F.lit(MAX_SALTS))
+        share = min(1.0, _SAMPLED_ROWS / crowded_rows)
+        tasks = F.least(F.ceil(F.col("count") / (crowded_rows * share)), F.lit(MAX_SALTS))
         self._found = (
-            rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
+            rows.select(F.xxhash64(*keys).alias("_key_hash"))
+            .sample(share, seed=0)
+            .groupBy("_key_hash")
             .count()
-            .where(F.col("count") > crowded_rows)
+            .where(F.col("count") > crowded_rows * share)
             .orderBy(F.desc("count"))
             .limit(MAX_CROWDED_KEYS)
             .select("_key_hash", tasks.alias("_tasks"))
