@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import importlib
-import inspect
 import pkgutil
 from collections.abc import Callable
-from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -20,12 +18,3 @@ def table_queries() -> dict[str, Callable[..., DataFrame]]:
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             importlib.import_module(module.name)
     return dict(TABLE_QUERIES)
-
-
-def equivalent_sql(query: Callable[..., DataFrame]) -> str | None:
-    """The query's result stated plainly in DuckDB's SQL, for checking it; None if SQL cannot state it.
-
-    It lies in ``sql/<name>.sql`` beside the query's module.
-    """
-    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    return path.read_text(encoding="utf-8") if path.exists() else None

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import dataclasses
+import inspect
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -63,10 +64,17 @@ def bag(rows: DataFrame | pa.Table) -> Counter:
     return Counter(zip(*columns))
 
 
+def equivalent_sql(query: Callable[..., DataFrame]) -> str | None:
+    """The query's result in DuckDB's SQL, from ``sql/<name>.sql`` beside its module; None if SQL cannot state it."""
+    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+    return path.read_text(encoding="utf-8") if path.exists() else None
+
+
 def sql_result(sql: str, tables: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            path = Path(tables, f"{name}.parquet")
+            if not (path := Path(tables, f"{name}.parquet")).exists():
+                continue
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(sql).to_arrow_table()
 

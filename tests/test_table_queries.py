@@ -2,8 +2,8 @@
 
 import pytest
 
-from lakedock.queries import equivalent_sql, table_queries
-from tests.support import assert_matches_sql, session_settings
+from lakedock.queries import table_queries
+from tests.support import assert_matches_sql, equivalent_sql, session_settings
 
 QUERIES = table_queries()
 WITH_SQL = sorted(name for name, query in QUERIES.items() if equivalent_sql(query))
