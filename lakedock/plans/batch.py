@@ -27,7 +27,7 @@ from lakedock.operators.ranking import greatest_per_key
 from lakedock.plans.deliveries import FILES_PER_BATCH, admit, publish_files
 from lakedock.plans.lake import Lake
 from lakedock.plans.run import Run, log
-from lakedock.session import materialize_measured
+from lakedock.session import Scratch, materialize_measured
 from lakedock.sources import storage, zones
 from lakedock.sources.feeds import CATALOG_FEED, Feed
 from lakedock.sources.files import changed_files, list_files, move_files, path_under
@@ -36,7 +36,7 @@ from lakedock.sources.merged_table import MergedTable
 MANIFEST_COLUMNS = (*DELIVERY_KEY, "n_bytes", "n_rows", "n_valid", "n_invalid")
 
 # What tells one version of a file from the next.
-_VERSION = ("n_bytes", "modified_at")
+VERSION = ("n_bytes", "modified_at")
 
 
 @dataclass(frozen=True)
@@ -59,26 +59,40 @@ def manifest_table(folder: str) -> MergedTable:
     )
 
 
+def waiting_files(spark: SparkSession, lake: Lake, feed: Feed) -> DataFrame:
+    """The files in ingress that fit the feed's pattern."""
+    return list_files(spark, lake.ingress).where(matches_pattern(F.col("file_name"), feed.pattern))
+
+
 def ingest_batch(
     spark: SparkSession, lake: Lake, feed: Feed = CATALOG_FEED, *, files_per_batch: int = FILES_PER_BATCH
 ) -> Launch:
     """Run one launch. A refused file is reported and stops nothing; any other failure is raised."""
+    with Scratch(spark):
+        launch, _ = ingest_listed(waiting_files(spark, lake, feed), lake, feed, files_per_batch)
+    return launch
+
+
+def ingest_listed(waiting: DataFrame, lake: Lake, feed: Feed, files_per_batch: int) -> tuple[Launch, DataFrame]:
+    """Run a launch on some of the ``waiting_files``. Returns it, and those files that it skipped or refused."""
+    spark = waiting.sparkSession
     with Run(storage.join(lake.ingress, "*", feed.pattern), lake.audit) as run:
         with run.stage("guard"):
             manifest = _open_manifest(spark, lake)
             recorded = manifest.read(spark)
-            files, n_files = _admit_waiting(run, recorded, lake, feed)
-            unpublished = files.where(F.col("published_version").isNull())
-            n_needed = math.ceil(unpublished.count() / files_per_batch)
+            judged, n_files = _admit_waiting(run, waiting, recorded, lake, feed)
+            files = judged.where(F.col("status") == OK).drop("status", "detail")
+            n_needed = math.ceil(n_files["unpublished"] / files_per_batch)
             batches = _batches_to_write(recorded, lake, n_needed)
 
         if batches:
+            unpublished = files.where(F.col("published_version").isNull())
             _record(run, _publish(run, unpublished, batches, n_needed, lake, feed), manifest)
         if n_files[OK]:
             _archive(run, files, lake)
         else:
             log.info("ABORTING: no file to ingest")
-    return Launch(run.run_id, n_files[OK], n_files[SKIPPED], n_files[FAILED])
+    return Launch(run.run_id, n_files[OK], n_files[SKIPPED], n_files[FAILED]), judged.where(F.col("status") != OK)
 
 
 def _open_manifest(spark: SparkSession, lake: Lake) -> MergedTable:
@@ -92,16 +106,15 @@ def _open_manifest(spark: SparkSession, lake: Lake) -> MergedTable:
     return manifest_table(lake.manifest)
 
 
-def _admit_waiting(run: Run, recorded: DataFrame, lake: Lake, feed: Feed) -> tuple[DataFrame, dict[str, int]]:
-    """The files to archive. One that is published but was never moved has a ``published_version``."""
-    version = F.struct(*_VERSION)
-    waiting = (
-        list_files(recorded.sparkSession, lake.ingress)
-        .where(matches_pattern(F.col("file_name"), feed.pattern))
-        .join(recorded.select(*DELIVERY_KEY, version.alias("published_version")), list(DELIVERY_KEY), "left")
-    )
-    resent = F.when(F.col("published_version") != version, "another version of this name is already published")
-    return admit(run, waiting, feed, lake.archive, objection=resent)
+def _admit_waiting(
+    run: Run, waiting: DataFrame, recorded: DataFrame, lake: Lake, feed: Feed
+) -> tuple[DataFrame, dict[str, int]]:
+    """Judge the files. One that is published but was never moved has a ``published_version``."""
+    version, published = F.struct(*VERSION), F.col("published_version")
+    files = waiting.join(recorded.select(*DELIVERY_KEY, version.alias("published_version")), list(DELIVERY_KEY), "left")
+    resent = F.when(published != version, "another version of this name is already published")
+    unpublished = F.count_if((F.col("status") == OK) & published.isNull())
+    return admit(run, files, feed, lake.archive, resent, unpublished=unpublished)
 
 
 def _batches_to_write(recorded: DataFrame, lake: Lake, n_needed: int) -> range:
@@ -121,14 +134,14 @@ def _publish(run: Run, files: DataFrame, batches: range, n_needed: int, lake: La
 
 def _record(run: Run, published: DataFrame, manifest: MergedTable) -> None:
     with run.stage("archive", published):
-        if changed := changed_files(published.select("path", *_VERSION)).agg(F.min("path")).first()[0]:
+        if changed := changed_files(published.select("path", *VERSION)).agg(F.min("path")).first()[0]:
             raise OSError(f"{changed} changed during the run")
         manifest.merge(published.select(*MANIFEST_COLUMNS, "modified_at", "batch"))
 
 
 def _archive(run: Run, files: DataFrame, lake: Lake) -> None:
     with run.stage("archive", files):
-        moving = files.select(*DELIVERY_KEY, "path", *_VERSION)
+        moving = files.select(*DELIVERY_KEY, "path", *VERSION)
         moves, stayed = materialize_measured(
             move_files(moving, path_under(files.sparkSession, lake.archive)).hint("rebalance"),
             "moves",

@@ -16,14 +16,17 @@ from lakedock.catalog import DELIVERY_KEY, FAILED, INVALID, OK, SKIPPED, VALID
 from lakedock.functions.hashes import checksum
 from lakedock.functions.rules import side_counts
 from lakedock.functions.text import column
+from lakedock.operators.ranking import greatest_per_key
 from lakedock.operators.reconcile import ReconciliationError
 from lakedock.operators.split import reunite, split
 from lakedock.plans.lake import Lake
 from lakedock.plans.run import Run, log, log_success
-from lakedock.session import materialize_measured, preferring
+from lakedock.session import Scratch, materialize_measured, preferring, work_folder
 from lakedock.sources import zones
-from lakedock.sources.feeds import CATALOG_FEED, Feed, read_files
+from lakedock.sources.feeds import CATALOG_FEED, Feed, with_rows_of
 from lakedock.sources.files import inspected
+from lakedock.sources.merged_table import MergedTable
+from lakedock.sources.sinks import write_parquet
 
 # Bounds the list of paths that Spark plans a scan from, and the table of headers that is broadcast.
 FILES_PER_BATCH = 20_000
@@ -44,67 +47,112 @@ class _Counts:
 
 
 def admit(
-    run: Run, files: DataFrame, feed: Feed, archive: str | None = None, objection: Column | None = None
+    run: Run, files: DataFrame, feed: Feed, archive: str, objection: Column, **measures: Column
 ) -> tuple[DataFrame, dict[str, int]]:
     """Check ``files`` against the archive and the feed before anything is written, and report the outcome.
 
-    ``objection`` is the caller's own reason, if not null, to refuse a file. Returns the files to ingest,
-    and the number of files with each status.
+    ``objection`` is the caller's own reason, if not null, to refuse a file. Returns the files with their
+    ``status``, ``header`` and ``has_rows``, and the number with each status beside the caller's ``measures``.
     """
-    refusal = F.coalesce(F.lit(objection), feed.refusal())
-    detail = F.when(F.col("archived"), "name found in the archive").otherwise(refusal)
+    detail = F.when(F.col("archived"), "name found in the archive").otherwise(F.coalesce(objection, feed.refusal()))
     status = F.when(F.col("archived"), SKIPPED).when(F.col("detail").isNotNull(), FAILED).otherwise(OK)
     judged, n_files = materialize_measured(
         inspected(files, archive).withColumn("detail", detail).withColumn("status", status).hint("rebalance"),
         "guard",
         **{outcome: F.count_if(F.col("status") == outcome) for outcome in (OK, SKIPPED, FAILED)},
+        **measures,
     )
-    run.audit(judged, "guard", F.col("status"), detail=F.col("detail"))
+    if any(n_files.values()):
+        run.audit(judged, "guard", F.col("status"), detail=F.col("detail"))
     log.info("guard: %(ok)d files taken, %(skipped)d already archived, %(failed)d refused", n_files)
     if n_files[FAILED]:
-        for file in judged.where(F.col("status") == FAILED).take(_REFUSALS_LOGGED):
-            log.warning("refused %s/%s: %s", file.source, file.file_name, file.detail)
-    return judged.where(F.col("status") == OK).select(*files.columns, "header", "has_rows"), n_files
+        _report_refusals(run, judged.where(F.col("status") == FAILED).select(*DELIVERY_KEY, "detail"))
+    return judged, n_files
+
+
+def _report_refusals(run: Run, refused: DataFrame) -> None:
+    """Log the first few, and where all are listed: in the audit table, or else in a table of their own."""
+    folder = run.audit_folder
+    if folder is None:
+        folder = work_folder(refused.sparkSession, f"refusals-of-{run.run_id}")
+        write_parquet(refused, folder)
+    for file in refused.take(_REFUSALS_LOGGED):
+        log.warning("refused %s/%s: %s", *file)
+    log.warning("all refused files are listed in %s", folder)
 
 
 def publish_files(run: Run, files: DataFrame, lake: Lake, feed: Feed, batch: int) -> DataFrame:
     """Write admitted ``files`` as one batch of the raw, valid and invalid zones; return them with their counts."""
-    with preferring(files.sparkSession, "spark.sql.files.openCostInBytes", _OPEN_COST), run.stage("raw", files):
-        rows, tally = _tallied(read_files(files.where("has_rows"), feed))
-        raw = zones.write_raw_batch(rows, lake.raw, batch)
-        counts = _count(raw, files, feed)
-        _confirm(run, "raw", tally.get, counts)
-    for side, zone, rows, tally in _tallied_sides(raw, lake, feed):
-        with run.stage(side, files):
-            zones.publish_batch(rows, zone, batch, feed)
-            _confirm(run, side, tally.get, counts)
+    spark, raw_zone = files.sparkSession, zones.raw_zone(lake.raw, feed)
+
+    def write_raw(parsed: DataFrame) -> Observation:
+        rows, tally = _tallied(parsed)
+        raw_zone.write_batch(rows, batch)
+        return tally
+
+    with run.auditing_together():
+        with preferring(spark, "spark.sql.files.openCostInBytes", _OPEN_COST), run.stage("raw", files):
+            tally = with_rows_of(files.where("has_rows"), feed, write_raw)
+            raw = raw_zone.read(spark, [batch])
+            counts = _count(raw, files, feed)
+            _confirm(run, "raw", tally.get, counts)
+        for side, zone, rows, tally in _tallied_sides(raw, lake, feed):
+            with run.stage(side, files):
+                zone.write_batch(rows, batch)
+                _confirm(run, side, tally.get, counts)
     return counts.deliveries
 
 
+def _place(deliveries: DataFrame, n_deliveries: int, manifest: str) -> tuple[DataFrame, list[int]]:
+    """Record a ``batch`` for each delivery: the one that it has, or else a new one. Returns them and those batches."""
+    spark = deliveries.sparkSession
+    schema = "source string, file_name string, batch int"
+    table = MergedTable(manifest, schema, lambda rows: greatest_per_key(rows, DELIVERY_KEY, [zones.BATCH]))
+    recorded = table.read(spark)
+    first_new = (recorded.agg(F.max(zones.BATCH)).first()[0] or 0) + 1
+    new_batch = first_new + F.pmod(F.xxhash64(*DELIVERY_KEY), max(1, -(-n_deliveries // FILES_PER_BATCH))).cast("int")
+    placed = deliveries.join(recorded, list(DELIVERY_KEY), "left")
+    placed, found = materialize_measured(
+        placed.select(*DELIVERY_KEY, F.coalesce(zones.BATCH, new_batch).alias(zones.BATCH)),
+        "places",
+        batches=F.collect_set(zones.BATCH),
+    )
+    if max(found["batches"]) >= first_new:
+        table.merge(placed.where(F.col(zones.BATCH) >= first_new))
+    return placed, sorted(found["batches"])
+
+
 def publish_rows(rows: DataFrame, lake: Lake, deliveries: DataFrame | None = None, feed: Feed = CATALOG_FEED) -> None:
-    """Publish ``deliveries`` (by default all) from their raw ``rows``, each into a folder of its own.
+    """Publish ``deliveries`` (by default all) from their raw ``rows``, in place of their earlier output.
 
-    This suits consumers of single deliveries, and lets a corrected one be published again in place of
-    its earlier output. One that is left without rows on a side ends with only a header there;
-    deliveries that are not listed keep their output.
+    This lets a corrected delivery be published again. Its old records go from both sides, even if it has no
+    new ones there; deliveries that are not listed keep theirs. The lake's manifest says which batch holds each
+    delivery, so only those batches are read and written anew. A call that stops is simply repeated.
     """
-    if any(zones.batch_numbers(rows.sparkSession, zone) for zone in (lake.valid, lake.invalid)):
-        raise ValueError("Folders per delivery need zones of their own, without batches")
-    with Run(f"publishing to {lake.valid} and {lake.invalid}", lake.audit) as run:
+    spark = rows.sparkSession
+    if lake.manifest is None:
+        raise ValueError("Publishing rows needs a lake with a manifest")
+    if zones.batch_numbers(spark, lake.raw):
+        raise ValueError("Published rows need zones of their own, apart from those of launches")
+    with Run(f"publishing to {lake.valid} and {lake.invalid}", lake.audit) as run, Scratch(spark):
         with run.stage("raw"):
             counts = _count(rows, None if deliveries is None else deliveries.select(*DELIVERY_KEY).distinct(), feed)
-        if deliveries is not None:
-            rows = rows.join(counts.deliveries, list(DELIVERY_KEY), "left_semi")
-        for side, zone, side_rows, tally in _tallied_sides(rows.hint("rebalance", *DELIVERY_KEY), lake, feed):
-            with run.stage(side, counts.deliveries):
-                zones.publish_deliveries(side_rows, zone, feed)
-                zones.clear_deliveries(counts.deliveries.where(F.col(_COUNT_OF_STAGE[side]) == 0), zone, feed)
-                _confirm(run, side, tally.get, counts)
+            if not counts.totals["n_deliveries"]:
+                return
+            placed, batches = _place(counts.deliveries, counts.totals["n_deliveries"], lake.manifest)
+        rows = rows.select(*map(column, feed.columns), *DELIVERY_KEY).join(placed, list(DELIVERY_KEY))
+        if len(batches) > 1:
+            rows = rows.hint("rebalance", zones.BATCH)
+        with run.auditing_together():
+            for side, zone, side_rows, tally in _tallied_sides(rows, lake, feed):
+                with run.stage(side, counts.deliveries):
+                    zone.replace_deliveries(placed, batches, side_rows)
+                    _confirm(run, side, tally.get, counts)
 
 
 def read_sides(spark: SparkSession, lake: Lake, feed: Feed = CATALOG_FEED) -> DataFrame:
     """The records of the valid and the invalid zone, with their delivery and a ``flag`` naming the zone."""
-    sides = (zones.read_published_zone(spark, zone, feed) for zone in (lake.valid, lake.invalid))
+    sides = (zones.published_zone(zone, feed).read(spark) for zone in (lake.valid, lake.invalid))
     return reunite(*sides).select(*DELIVERY_KEY, *map(column, feed.columns), "flag")
 
 
@@ -115,7 +163,7 @@ def side_sizes(spark: SparkSession, lake: Lake, feed: Feed = CATALOG_FEED) -> Da
 
 def zone_sizes(spark: SparkSession, lake: Lake, feed: Feed = CATALOG_FEED) -> DataFrame:
     """``n_raw``, ``n_valid`` and ``n_invalid`` for each delivery that has records, counted in the written files."""
-    raw = zones.read_raw_zone(spark, lake.raw, feed).withColumn("flag", F.lit("raw"))
+    raw = zones.raw_zone(lake.raw, feed).read(spark).withColumn("flag", F.lit("raw"))
     records = raw.select(*DELIVERY_KEY, "flag").unionByName(read_sides(spark, lake, feed).select(*DELIVERY_KEY, "flag"))
     return records.groupBy(*DELIVERY_KEY).agg(
         *(F.count_if(F.col("flag") == zone).alias(f"n_{zone}") for zone in ("raw", VALID, INVALID))
@@ -133,18 +181,18 @@ def _tallied(rows: DataFrame) -> tuple[DataFrame, Observation]:
     return rows.observe(tally, F.count("*").alias("n_rows"), _delivery_checksum().alias("checksum")), tally
 
 
-def _tallied_sides(raw: DataFrame, lake: Lake, feed: Feed) -> Iterator[tuple[str, str, DataFrame, Observation]]:
+def _tallied_sides(raw: DataFrame, lake: Lake, feed: Feed) -> Iterator[tuple[str, zones.Zone, DataFrame, Observation]]:
     """For each side: its name, its zone, its rows and their tally."""
-    sides = split(raw.select(*map(column, feed.columns), *DELIVERY_KEY), feed.rule)
-    yield VALID, lake.valid, *_tallied(sides.valid)
-    yield INVALID, lake.invalid, *_tallied(sides.invalid)
+    sides = split(raw.select(*map(column, feed.columns), *DELIVERY_KEY, zones.BATCH), feed.rule)
+    yield VALID, zones.published_zone(lake.valid, feed), *_tallied(sides.valid)
+    yield INVALID, zones.published_zone(lake.invalid, feed), *_tallied(sides.invalid)
 
 
 def _count(rows: DataFrame, deliveries: DataFrame | None, feed: Feed) -> _Counts:
     counted = rows.groupBy(*DELIVERY_KEY).agg(*side_counts(feed.rule))
     if deliveries is not None:
         counted = deliveries.join(counted, list(DELIVERY_KEY), "left").fillna(0, list(_COUNT_OF_STAGE.values()))
-    totals = {}
+    totals = {"n_deliveries": F.count("*")}
     for stage, count in _COUNT_OF_STAGE.items():
         totals[f"{stage}_rows"] = F.coalesce(F.sum(count), F.lit(0))
         totals[f"{stage}_checksum"] = _delivery_checksum(F.col(count))

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,8 @@ class Run:
     def __init__(self, subject: str, audit_folder: str | None = None) -> None:
         self.run_id = uuid.uuid4().hex
         self._subject = subject
-        self._audit_folder = audit_folder
+        self.audit_folder = audit_folder
+        self._deferred: list[DataFrame] | None = None
 
     def __enter__(self) -> Run:
         log.info("STARTING: %s", self._subject)
@@ -57,7 +59,7 @@ class Run:
         detail: Column | str | None = None,
     ) -> None:
         """Append an event for each of ``deliveries``, given as values or as columns of theirs."""
-        if self._audit_folder is None:
+        if self.audit_folder is None:
             return
         events = deliveries.select(
             F.lit(self.run_id).alias("run_id"),
@@ -68,7 +70,24 @@ class Run:
             F.lit(detail).cast("string").alias("detail"),
             _utc_now().alias("logged_at"),
         )
-        write_parquet(events, self._audit_folder, Layout(replaces="nothing"))
+        if self._deferred is None:
+            self._append([events])
+        else:
+            self._deferred.append(events)
+
+    @contextmanager
+    def auditing_together(self) -> Iterator[None]:
+        """Append the enclosed events, each with its own time, in one write at the end, also after a failure."""
+        self._deferred = []
+        try:
+            yield
+        finally:
+            events, self._deferred = self._deferred, None
+            self._append(events)
+
+    def _append(self, events: list[DataFrame]) -> None:
+        if events:
+            write_parquet(reduce(DataFrame.unionByName, events), self.audit_folder, Layout(replaces="nothing"))
 
     @contextmanager
     def stage(self, stage: str, deliveries: DataFrame | None = None) -> Iterator[None]:

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakedock.catalog import DELIVERY_KEY, OK, RAW_COLUMNS
 from lakedock.functions.times import in_utc
 from lakedock.plans.lake import Lake
 from lakedock.plans.run import log_success, read_audit
-from lakedock.session import materialize
+from lakedock.session import Scratch, materialize
 from lakedock.sources import storage, zones
 from lakedock.sources.feeds import CATALOG_FEED
-from lakedock.sources.files import inspected, list_files
+from lakedock.sources.files import list_files, list_tree, with_first_line
 from lakedock.sources.lines import read_numbered_lines
 from lakedock.sources.readers import no_rows
 from lakedock.sources.sinks import write_parquet
@@ -21,62 +21,64 @@ from lakedock.sources.tables import SCHEMAS, table_path
 _DELIVERY = list(DELIVERY_KEY)
 
 
-def _deliveries(waiting: DataFrame) -> DataFrame:
-    return inspected(waiting).select(
-        F.xxhash64("path").alias("delivery_id"), *DELIVERY_KEY, F.col("modified_at").alias("arrived_at"), "header"
-    )
+def _file_id(name: str) -> Column:
+    return F.xxhash64("path").alias(name)
 
 
-def _delivery_lines(spark: SparkSession, ingress: str) -> DataFrame:
-    lines = read_numbered_lines(spark, ingress).where(F.col("line_no") > 1)
-    return lines.select(F.xxhash64("path").alias("delivery_id"), (F.col("line_no") - 1).alias("line_no"), "line")
-
-
-def _archived_files(archived: DataFrame, events: DataFrame) -> DataFrame:
-    """A move keeps a file's time, so the time of archiving comes from the audit wherever that has it."""
+def _with_move_times(archived: DataFrame, events: DataFrame) -> DataFrame:
     moves = events.where((F.col("stage") == "archive") & (F.col("status") == OK))
     times = moves.groupBy(*DELIVERY_KEY).agg(F.min("logged_at").alias("moved_at"))
-    archived_at = F.coalesce("moved_at", "modified_at").alias("archived_at")
-    return archived.join(times, _DELIVERY, "left").select(*DELIVERY_KEY, archived_at, "n_bytes")
+    return archived.join(times, _DELIVERY, "left").withColumn("modified_at", F.coalesce("moved_at", "modified_at"))
 
 
 def _catalog_rows(spark: SparkSession, raw_zone: str, files: DataFrame) -> DataFrame:
     """Raw rows, delivered at the time of their file. One whose file is gone has the time of its copy."""
+    if not zones.batch_numbers(spark, raw_zone):
+        return no_rows(spark, SCHEMAS["catalog_rows"])
     times = materialize(files.groupBy(*DELIVERY_KEY).agg(F.min("modified_at").alias("sent_at")), "times")
-    raw = zones.read_raw_zone(spark, raw_zone, CATALOG_FEED)
+    raw = zones.raw_zone(raw_zone, CATALOG_FEED).read(spark)
     raw = raw.withColumn("copied_at", in_utc(F.col("_metadata.file_modification_time")))
     timed = raw.join(times, _DELIVERY, "left").withColumn("delivered_at", F.coalesce("sent_at", "copied_at"))
     return timed.select(*RAW_COLUMNS)
 
 
-def _log_lines(spark: SparkSession, logs: str) -> DataFrame:
-    return read_numbered_lines(spark, logs).select(F.xxhash64("path").alias("log_id"), "line_no", "line")
-
-
-def write_snapshot(spark: SparkSession, lake: Lake, tables: str, logs: str | None = None) -> None:
+def write_snapshot(
+    spark: SparkSession,
+    lake: Lake,
+    tables: str,
+    logs: str | None = None,
+    *,
+    with_rows: bool = True,
+    audited_times: bool = True,
+) -> None:
     """Write the lake's present state into the folder ``tables``, replacing an earlier snapshot.
 
-    ``logs`` is a log file or a folder of them. A part of the lake that doesn't exist yet gives an empty
-    table. ``feed_rules`` holds settings rather than state, and is left to its owners.
+    The tables are ``deliveries``, ``archived_files``, ``run_events``, ``log_lines`` with the names of their
+    ``log_files`` and, ``with_rows``, also ``delivery_lines`` and ``catalog_rows``. ``logs`` is a log file or a
+    folder of them. Every file counts, whatever its name or size, and a part of the lake that doesn't exist
+    gives an empty table. A move keeps a file's time, so with ``audited_times`` the time of archiving comes from
+    the audit wherever that has it. The tables of rules and limits are settings, and are left to their owners.
     """
-
-    def present(path: str | None) -> bool:
-        return path is not None and storage.exists(spark, path)
-
-    def empty(table: str) -> DataFrame:
-        return no_rows(spark, SCHEMAS[table])
-
-    waiting = materialize(list_files(spark, lake.ingress), "ingress")
-    archived = materialize(list_files(spark, lake.archive), "archive")
-    files = waiting.unionByName(archived)
-    events = read_audit(spark, lake.audit) if present(lake.audit) else empty("run_events")
-    contents = {
-        "deliveries": _deliveries(waiting),
-        "delivery_lines": _delivery_lines(spark, lake.ingress) if present(lake.ingress) else empty("delivery_lines"),
-        "archived_files": _archived_files(archived, events),
-        "catalog_rows": _catalog_rows(spark, lake.raw, files) if present(lake.raw) else empty("catalog_rows"),
-        "run_events": events,
-        "log_lines": _log_lines(spark, logs) if present(logs) else empty("log_lines"),
-    }
-    for table, rows in contents.items():
-        log_success(table, write_parquet(rows, table_path(tables, table)))
+    with Scratch(spark):
+        waiting = materialize(list_files(spark, lake.ingress), "ingress")
+        archived = materialize(list_files(spark, lake.archive), "archive")
+        log_files = materialize(list_tree(spark, logs), "logs") if logs else waiting.limit(0)
+        has_audit = lake.audit is not None and storage.exists(spark, lake.audit)
+        events = read_audit(spark, lake.audit) if has_audit else no_rows(spark, SCHEMAS["run_events"])
+        contents = {
+            "deliveries": with_first_line(waiting).select(
+                _file_id("delivery_id"), *DELIVERY_KEY, F.col("modified_at").alias("arrived_at"), "header"
+            ),
+            "archived_files": (_with_move_times(archived, events) if audited_times else archived).select(
+                *DELIVERY_KEY, F.col("modified_at").alias("archived_at"), "n_bytes"
+            ),
+            "run_events": events,
+            "log_files": log_files.select(_file_id("log_id"), "file_name"),
+            "log_lines": read_numbered_lines(log_files).select(_file_id("log_id"), "line_no", "line"),
+        }
+        if with_rows:
+            lines = read_numbered_lines(waiting).withColumn("line_no", F.col("line_no") - 1).where(F.col("line_no") > 0)
+            contents["delivery_lines"] = lines.select(_file_id("delivery_id"), "line_no", "line")
+            contents["catalog_rows"] = _catalog_rows(spark, lake.raw, waiting.unionByName(archived))
+        for table, rows in contents.items():
+            log_success(table, write_parquet(rows, table_path(tables, table)))

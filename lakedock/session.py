@@ -15,6 +15,8 @@ from lakedock.sources import storage
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SETTINGS = {
+    # Recording the Python call site of every column expression costs several calls into the JVM for each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

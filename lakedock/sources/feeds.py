@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import starmap
@@ -18,13 +18,16 @@ from lakedock.session import listing_per_core
 from lakedock.sources import storage
 from lakedock.sources.dialects import LOSSLESS, PUBLISHED, Dialect
 from lakedock.sources.files import decoded, delivery_of
-from lakedock.sources.readers import no_rows
+from lakedock.sources.readers import Result, at_any_width, no_rows
 from lakedock.sources.tables import text_schema
 
 OTHER_COLUMNS = "other_columns"
 _OTHER_COLUMNS_TYPE = "array<struct<position:int,name:string,value:string>>"
 _SURPLUS = "_surplus"
 
+# The headers of a scan's files are broadcast if they have no more bytes than this, and else joined by a shuffle.
+_MAX_BROADCAST_BYTES = 32 * 2**20
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -98,19 +101,19 @@ def _layouts(files: DataFrame, feed: Feed) -> DataFrame:
     return (
         files.withColumn("_names", headers.header_names(F.col("header")))
         .withColumn("_positions", F.array(*(headers.position_of(names, name) for name in feed.columns)))
-        .select(*DELIVERY_KEY, "path", "_positions", others.alias("_others"), F.size(names).alias("_width"))
+        .select(*DELIVERY_KEY, "path", "header", "_positions", others.alias("_others"), F.size(names).alias("_width"))
     )
 
 
-def _scan_lines(spark: SparkSession, paths: list[str], names: Sequence[str]) -> DataFrame:
+def _scan_lines(spark: SparkSession, paths: list[str], names: Sequence[str], max_fields: int) -> DataFrame:
     """Each record of catalog files as an array of as many fields as there are ``names``, with its file."""
     # With one declared column left unselected, the parser pads and cuts rows itself instead of
     # raising and catching an error for each row of another width.
-    scan = spark.read.schema(text_schema([*names, _SURPLUS])).csv(paths, header=True)
+    scan = spark.read.schema(text_schema([*names, _SURPLUS])).csv(paths, header=True, maxColumns=max_fields)
     return scan.select(F.array(*map(column, names)).alias("_fields"), F.col("_metadata.file_path").alias("_file"))
 
 
-def _scan_spreadsheets(spark: SparkSession, paths: list[str], names: Sequence[str]) -> DataFrame:
+def _scan_spreadsheets(spark: SparkSession, paths: list[str], names: Sequence[str], max_fields: int) -> DataFrame:
     """The same for spreadsheet exports.
 
     Left to detect the line ending, Spark's parser rewrites CRLF inside values and merges records of
@@ -121,7 +124,7 @@ def _scan_spreadsheets(spark: SparkSession, paths: list[str], names: Sequence[st
     scan = (
         spark.read.schema(text_schema([*names, _SURPLUS, "_record"]))
         .options(**LOSSLESS.read_options, columnNameOfCorruptRecord="_record")
-        .csv(paths, header=True)
+        .csv(paths, header=True, maxColumns=max_fields)
     )
     record, values = F.col("_record"), [column(name) for name in (*names, _SURPLUS)]
 
@@ -137,35 +140,43 @@ def _scan_spreadsheets(spark: SparkSession, paths: list[str], names: Sequence[st
     )
 
 
-def read_files(files: DataFrame, feed: Feed) -> DataFrame:
-    """The rows of ``files`` (as from ``inspected``, and few enough to broadcast) in ``feed.raw_schema``.
+def with_rows_of(files: DataFrame, feed: Feed, work: Callable[[DataFrame], Result]) -> Result:
+    """Do repeatable ``work``, such as a replacing write, on the rows of ``files`` in ``feed.raw_schema``.
 
-    Files with equally many columns are read by position in one scan, whatever their headers, and each
-    row then picks its columns by the header of its own file. Fields that are not among the feed's
-    columns are kept in ``other_columns``, so the result holds everything that the files do.
+    ``files`` are as from ``inspected``, and few enough for Spark to plan a scan from. Those with equally many
+    columns are read by position in one scan, whatever their headers, and each row then picks its columns by
+    the header of its own file. Fields that are not among the feed's columns are kept in ``other_columns``,
+    so the rows hold everything that the files do. A record that is wider than its header is cut.
     """
     spark, layouts = files.sparkSession, _layouts(files, feed)
+    listed = layouts.select("path", "_width", F.octet_length("header") + 32 * F.size("_others")).collect()
+    if not listed:
+        return work(no_rows(spark, feed.raw_schema))
     paths_by_width = defaultdict(list)
-    for path, width in layouts.select("path", "_width").collect():
+    for path, width, _ in listed:
         paths_by_width[width].append(storage.literal(path))
-    if not paths_by_width:
-        return no_rows(spark, feed.raw_schema)
-
-    def scan(width: int, paths: list[str]) -> DataFrame:
-        # Only positions matter, but Spark logs a warning for each file whose header has other names.
-        names = feed.columns if width == len(feed.columns) else [f"_{position}" for position in range(width)]
-        return (_scan_spreadsheets if feed.spreadsheet else _scan_lines)(spark, paths, names)
-
-    with listing_per_core(spark):
-        records = reduce(DataFrame.unionByName, starmap(scan, paths_by_width.items()))
-
-    others = F.transform("_others", lambda field: field.withField("value", F.get("_fields", field.position)))
-    return (
-        records.select("_fields", *delivery_of(decoded(F.col("_file"))))
-        .join(F.broadcast(layouts), list(DELIVERY_KEY))
-        .select(
-            *(F.get("_fields", F.col("_positions")[index]).alias(name) for index, name in enumerate(feed.columns)),
-            F.when(F.size("_others") > 0, others).cast(_OTHER_COLUMNS_TYPE).alias(OTHER_COLUMNS),
-            *DELIVERY_KEY,
+    layouts = layouts.select(*DELIVERY_KEY, "_positions", "_others")
+    if sum(len(path) + n_bytes for path, _, n_bytes in listed) <= _MAX_BROADCAST_BYTES:
+        layouts = F.broadcast(layouts)
+
+    def parsed(max_fields: int) -> DataFrame:
+        def scan(width: int, paths: list[str]) -> DataFrame:
+            # Only positions matter, but Spark logs a warning for each file whose header has other names.
+            names = feed.columns if width == len(feed.columns) else [f"_{position}" for position in range(width)]
+            reader = _scan_spreadsheets if feed.spreadsheet else _scan_lines
+            return reader(spark, paths, names, max(max_fields, width + 2))
+
+        with listing_per_core(spark):
+            records = reduce(DataFrame.unionByName, starmap(scan, paths_by_width.items()))
+        others = F.transform("_others", lambda field: field.withField("value", F.get("_fields", field.position)))
+        return (
+            records.select("_fields", *delivery_of(decoded(F.col("_file"))))
+            .join(layouts, list(DELIVERY_KEY))
+            .select(
+                *(F.get("_fields", F.col("_positions")[index]).alias(name) for index, name in enumerate(feed.columns)),
+                F.when(F.size("_others") > 0, others).cast(_OTHER_COLUMNS_TYPE).alias(OTHER_COLUMNS),
+                *DELIVERY_KEY,
+            )
         )
-    )
+
+    return at_any_width(spark, [path for path, *_ in listed], lambda room: work(parsed(room)), feed.spreadsheet)

@@ -1,16 +1,14 @@
 """Work on one file or folder, for Spark tasks to do: list it, look at its start, move it.
 
-A Python task cannot reach the JVM's Hadoop client, so these functions use Arrow's file systems
-(local or mounted, HDFS, S3, GCS, Azure). They take qualified paths. The module travels to the
-executors with the job, so it imports nothing else from the package.
+The functions take qualified paths. The module travels to the executors with the job, so it imports
+nothing from the package but the ``clients``, which do as well.
 """
 
 from __future__ import annotations
 
 import io
-import re
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import datetime, timedelta
 from itertools import islice
 
@@ -18,38 +16,10 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 
-# Hadoop's names for the schemes that Arrow knows by another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+from lakedock.sources.clients import Files
 
 _BLANK = "".join(map(chr, range(0x21)))
-_ROWS_PER_BATCH = 10_000
-
-# A file that is no CSV may have no line ending at all. It is refused rather than read into memory.
-_MAX_HEADER_LENGTH = 2**20
-
-
-class Files:
-    """File operations that share one client per file system."""
-
-    def __init__(self) -> None:
-        self._clients: dict[str, tuple[fs.FileSystem, str]] = {}
-
-    def locate(self, path: str) -> tuple[fs.FileSystem, str]:
-        """The client for ``path``, and the path as that client spells it."""
-        scheme, authority, rest = re.fullmatch(r"(?s)([^:/]+):(?://([^/]*))?(.*)", path).groups("")
-        root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
-        if root not in self._clients:
-            self._clients[root] = fs.FileSystem.from_uri(root)
-        client, prefix = self._clients[root]
-        return client, prefix.rstrip("/") + rest
-
-    def info(self, path: str) -> fs.FileInfo:
-        client, location = self.locate(path)
-        return client.get_file_info(location)
-
-    def listing(self, folder: str) -> list[fs.FileInfo]:
-        client, location = self.locate(folder)
-        return client.get_file_info(fs.FileSelector(location, allow_not_found=True))
+_READ_AHEAD = 2**16
 
 
 def _modified_at(info: fs.FileInfo) -> datetime:
@@ -58,15 +28,21 @@ def _modified_at(info: fs.FileInfo) -> datetime:
 
 
 def list_folder(files: Files, row: dict) -> Iterator[dict]:
-    for info in files.listing(row["folder"]):
+    """The files in a ``folder``, or with ``recursive`` under it."""
+    folder, location = row["folder"], files.locate(row["folder"])[1]
+    for info in files.listing(folder, row["recursive"]):
         if info.is_file:
-            yield {
-                "source": row["source"],
-                "file_name": info.base_name,
-                "path": f"{row['folder']}/{info.base_name}",
-                "n_bytes": info.size,
-                "modified_at": _modified_at(info),
-            }
+            yield described(info, folder + info.path[len(location) :], row["source"])
+
+
+def described(info: fs.FileInfo, path: str, source: str | None) -> dict:
+    return {
+        "source": source,
+        "file_name": info.base_name,
+        "path": path,
+        "n_bytes": info.size,
+        "modified_at": _modified_at(info),
+    }
 
 
 def _has_changed(info: fs.FileInfo, row: dict) -> bool:
@@ -78,18 +54,20 @@ def keep_changed(files: Files, row: dict) -> Iterator[dict]:
         yield row
 
 
+def look_in_archive(files: Files, row: dict) -> Iterator[dict]:
+    yield {**row, "archived": row["archive_path"] is not None and files.info(row["archive_path"]).is_file}
+
+
 def inspect(files: Files, row: dict) -> Iterator[dict]:
     """See whether a file is archived and, if not, read it just far enough to find a header and a row."""
-    row = {**row, "archived": row["archive_path"] is not None and files.info(row["archive_path"]).is_file}
+    (row,) = look_in_archive(files, row)
     if row["archived"]:
         yield row
         return
     client, location = files.locate(row["path"])
     try:
         with io.TextIOWrapper(client.open_input_stream(location), "utf-8", "replace", newline="") as text:
-            first = text.readline(_MAX_HEADER_LENGTH)
-            if len(first) == _MAX_HEADER_LENGTH:
-                raise OSError(f"the first line has {_MAX_HEADER_LENGTH} characters or more")
+            first = text.readline()
             has_rows = any(chunk.strip(_BLANK) for chunk in iter(lambda: text.read(io.DEFAULT_BUFFER_SIZE), ""))
     except OSError as error:
         yield {**row, "read_error": str(error)}
@@ -97,6 +75,30 @@ def inspect(files: Files, row: dict) -> Iterator[dict]:
         yield {**row, "header": first.removesuffix("\n") if first else None, "has_rows": has_rows}
 
 
+def _open_bytes(files: Files, path: str) -> io.BufferedReader:
+    client, location = files.locate(path)
+    return io.BufferedReader(client.open_input_file(location), _READ_AHEAD)
+
+
+def read_first_line(files: Files, row: dict) -> Iterator[dict]:
+    with _open_bytes(files, row["path"]) as data:
+        first = data.readline()
+    yield {**row, "header": first.removesuffix(b"\n").decode(errors="replace") if first else None}
+
+
+def read_block(files: Files, row: dict) -> Iterator[dict]:
+    """The lines that begin at a byte from ``start`` up to ``end``."""
+    with _open_bytes(files, row["path"]) as data:
+        if row["start"]:
+            data.seek(row["start"] - 1)
+            data.readline(row["end"] - row["start"] + 1)
+        text = data.read(row["end"] - data.tell()) if data.tell() < row["end"] else b""
+        if text and not text.endswith(b"\n"):
+            text += data.readline()
+    lines = text.removesuffix(b"\n").decode(errors="replace").split("\n") if text else []
+    yield {**row, "n_lines": len(lines), "lines": lines}
+
+
 def move(files: Files, row: dict) -> Iterator[dict]:
     """Move a file unless it has changed since it was listed or its target is taken.
 
@@ -123,14 +125,14 @@ def move(files: Files, row: dict) -> Iterator[dict]:
 
 
 def for_each_row(
-    work: Callable[[Files, dict], Iterable[dict]], schema: pa.Schema
+    work: Callable[[Files, dict], Iterable[dict]], schema: pa.Schema, settings: Mapping[str, str], rows_per_batch: int
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Turn work on one row into a function for ``mapInArrow`` that yields rows of ``schema``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = Files()
+        files = Files(settings)
         results = (result for batch in batches for row in batch.to_pylist() for result in work(files, row))
-        while some := list(islice(results, _ROWS_PER_BATCH)):
+        while some := list(islice(results, rows_per_batch)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
     return run

@@ -12,35 +12,52 @@ from pyspark.sql.types import StructType
 
 from lakedock.catalog import DELIVERY_KEY
 from lakedock.sources import file_tasks, storage
+from lakedock.sources.clients import SETTING_PREFIXES, Files
 
 LISTING_SCHEMA = "source string, file_name string, path string, n_bytes bigint, modified_at timestamp_ntz"
 
 
 def _run(
-    files: DataFrame, work: Callable[[file_tasks.Files, dict], Iterable[dict]], schema: StructType
+    files: DataFrame, work: Callable[[Files, dict], Iterable[dict]], schema: StructType, rows_per_batch: int = 10_000
 ) -> DataFrame:
-    return files.mapInArrow(file_tasks.for_each_row(work, to_arrow_schema(schema)), schema)
+    settings = storage.hadoop_settings(files.sparkSession, SETTING_PREFIXES)
+    return files.mapInArrow(file_tasks.for_each_row(work, to_arrow_schema(schema), settings, rows_per_batch), schema)
 
 
-def _spread(files: DataFrame) -> DataFrame:
+def _spread(files: DataFrame, *keys: str) -> DataFrame:
     """Files cost by their number, not by their bytes, so all cores get a share, whatever the sources."""
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, *(keys or ["path"]))
 
 
 def _plus(files: DataFrame, added: str) -> StructType:
     return StructType([*files.schema.toNullable(), *StructType.fromDDL(added)])
 
 
+def _client(spark: SparkSession) -> Files:
+    return Files(storage.hadoop_settings(spark, SETTING_PREFIXES))
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file in the source folders under ``root``, including those of zero bytes."""
     root = storage.qualified(spark, root)
-    sources = [info.base_name for info in file_tasks.Files().listing(root) if not info.is_file]
-    folders = spark.createDataFrame(pa.table({"source": pa.array(sources, pa.string())})).withColumn(
-        "folder", F.concat(F.lit(storage.join(root, "")), "source")
+    sources = [info.base_name for info in _client(spark).listing(root) if not info.is_file]
+    folders = spark.createDataFrame(pa.table({"source": pa.array(sources, pa.string())})).withColumns(
+        {"folder": F.concat(F.lit(storage.join(root, "")), "source"), "recursive": F.lit(False)}
     )
     return _run(folders, file_tasks.list_folder, StructType.fromDDL(LISTING_SCHEMA))
 
 
+def list_tree(spark: SparkSession, path: str) -> DataFrame:
+    """The file ``path``, or all files anywhere under that folder, in the columns of ``list_files``."""
+    path, schema = storage.qualified(spark, path), StructType.fromDDL(LISTING_SCHEMA)
+    if (info := _client(spark).info(path)).is_file:
+        return spark.createDataFrame(pa.Table.from_pylist([file_tasks.described(info, path, None)]), schema)
+    root = spark.range(1, numPartitions=1).select(
+        F.lit(None).cast("string").alias("source"), F.lit(path).alias("folder"), F.lit(True).alias("recursive")
+    )
+    return _run(root, file_tasks.list_folder, schema)
+
+
 def path_under(spark: SparkSession, root: str) -> Column:
     """Where a row's delivery lies in a folder of source folders, such as the archive."""
     return F.concat_ws("/", F.lit(storage.qualified(spark, root).rstrip("/")), *DELIVERY_KEY)
@@ -62,6 +79,23 @@ def inspected(files: DataFrame, archive: str | None = None) -> DataFrame:
     return _run(_spread(files).withColumn("archive_path", archive_path), file_tasks.inspect, schema)
 
 
+def with_archived(deliveries: DataFrame, archive: str) -> DataFrame:
+    """Add ``archived``: whether the archive has a file of each delivery's source and name."""
+    asked = _spread(deliveries, *DELIVERY_KEY).withColumn("archive_path", path_under(deliveries.sparkSession, archive))
+    return _run(asked, file_tasks.look_in_archive, _plus(deliveries, "archived boolean"))
+
+
+def with_first_line(files: DataFrame) -> DataFrame:
+    """Add ``header``: the bytes up to the first LF as text, null for a file of zero bytes."""
+    return _run(_spread(files), file_tasks.read_first_line, _plus(files, "header string"))
+
+
+def line_blocks(blocks: DataFrame) -> DataFrame:
+    """Add the ``lines`` of each ``path`` that begin from byte ``start`` up to ``end``, and their number."""
+    schema = _plus(blocks, "n_lines bigint, lines array<string>")
+    return _run(_spread(blocks, "path", "start"), file_tasks.read_block, schema, rows_per_batch=4)
+
+
 def move_files(files: DataFrame, target: Column) -> DataFrame:
     """Move each file to ``target`` when the result is evaluated; ``problem`` says why one stayed."""
     return _run(_spread(files).withColumn("target", target), file_tasks.move, _plus(files, "problem string"))

@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakedock.operators.running import Total, with_running
-from lakedock.session import listing_per_core
-from lakedock.sources import storage
-from lakedock.sources.files import decoded
+from lakedock.session import materialize
+from lakedock.sources.files import line_blocks
 
+BLOCK_BYTES = 8 * 2**20
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``path``, ``line_no`` (from 1) and ``line`` for a file, or for all files anywhere under a folder.
 
-    Lines end at LF, so a CR stays in the text. A large file is read and numbered split by split.
+def read_numbered_lines(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``path``, ``line_no`` (from 1) and ``line`` for listed ``files``, whatever their names.
+
+    Only LF ends a line, so a CR or a byte-order mark stays in the text. A large file is read and numbered
+    block by block. The result reads an intermediate table.
     """
-    with listing_per_core(spark):
-        scan = spark.read.text(storage.literal(path), lineSep="\n", recursiveFileLookup=True)
-    lines = scan.select(
-        decoded(F.col("_metadata.file_path")).alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
-    ).withColumn("place", F.monotonically_increasing_id())
-    numbered = with_running(lines, ["path"], ["block", "place"], {"line_no": Total(F.lit(1))}, include_current=True)
-    return numbered.select("path", "line_no", "line")
+    starts = F.when(F.col("n_bytes") > 0, F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(block_bytes)))
+    blocks = files.select("path", "n_bytes", F.explode(starts).alias("start")).select(
+        "path", "start", F.least(F.col("start") + block_bytes, "n_bytes").alias("end")
+    )
+    read = materialize(line_blocks(blocks), "lines")
+    sizes = read.select("path", "start", "n_lines", F.lit(None).cast("int").alias("block"))
+    offsets = with_running(sizes, ["path"], ["start"], {"n_before": Total(F.col("n_lines"))})
+    return (
+        read.join(offsets.select("path", "start", "n_before"), ["path", "start"])
+        .select("path", "n_before", F.posexplode("lines").alias("place", "line"))
+        .select("path", (F.col("n_before") + F.col("place") + 1).alias("line_no"), "line")
+    )

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from itertools import takewhile
+from itertools import count, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,19 +16,25 @@ from lakedock.sources.readers import no_rows
 
 
 class _Part(NamedTuple):
-    """A dataset that stands for all those numbered from ``first`` up to its own ``number``."""
+    """A complete dataset in the folder ``slot``, which stands for all those from ``first`` up to its ``number``."""
 
     number: int
     first: int
+    slot: int
 
-    @property
-    def name(self) -> str:
-        return f"{self.number:09d}-from-{self.first:09d}"
+
+def _live(parts: Iterable[_Part]) -> list[_Part]:
+    """Those of ``parts``, given newest first, that no other stands for."""
+    live: list[_Part] = []
+    for part in parts:
+        if not live or part.number < live[-1].first:
+            live.append(part)
+    return live
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A folder of numbered Parquet datasets, one per load, that read as a table with one row per key.
+    """A folder of Parquet datasets, one per load, that read as a table with one row per key.
 
     ``fold`` reduces any rows of ``schema`` to one per key. Its result must not depend on the order of
     the rows, on how they were grouped into loads, or on their being repeated; keeping the greatest row
@@ -36,68 +42,69 @@ class MergedTable:
     of similar age have piled up they are folded into one, so reads stay short and small loads don't
     rewrite a large table.
 
-    A dataset counts only once Spark has marked it complete and is never changed afterwards, so a load
-    that stops leaves the table as it was, and readers are not disturbed. There must be only one writer.
+    A dataset counts only once it is marked complete, so a load that stops leaves the table as it was.
+    One that was folded into another stays for ``grace`` more writes, in which readers can finish, and is
+    then overwritten by a new one. The number of folders therefore grows only with the logarithm of the
+    number of loads. There must be only one writer.
     """
 
     path: str
     schema: str
     fold: Callable[[DataFrame], DataFrame]
     fan_in: int = 16
+    grace: int = 16
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, self._live_parts(spark))
+        return self._read(spark, _live(self._parts(spark)))
 
     def merge(self, rows: DataFrame) -> None:
         """Insert the new keys of ``rows`` and fold the others into their stored rows."""
         spark = rows.sparkSession
-        self._add(self.fold(rows))
-        while len(pile := self._newest_pile(spark)) >= self.fan_in:
-            self._add(self._read(spark, pile), first=pile[-1].first)
+        parts = self._add(self.fold(rows), self._parts(spark))
+        while len(pile := self._newest_pile(parts)) >= self.fan_in:
+            parts = self._add(self._read(spark, pile), parts, first=pile[-1].first)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table. They may be derived from it."""
+        self._add(self.fold(rows), self._parts(rows.sparkSession), first=1)
 
     def compact(self, spark: SparkSession) -> None:
         """Fold the whole table into one dataset, which reads without a shuffle."""
-        if len(parts := self._live_parts(spark)) > 1:
-            self._add(self._read(spark, parts), first=parts[-1].first)
+        parts = self._parts(spark)
+        if len(live := _live(parts)) > 1:
+            self._add(self._read(spark, live), parts, first=1)
 
-    def unused_folders(self, spark: SparkSession) -> list[str]:
-        """Datasets that were folded into newer ones or never finished, for a retention job to expire."""
-        live = self._live_parts(spark)
-        newest = live[0].number if live else 0
-        return [self._folder(part) for part in self._parts(spark) if part.number < newest and part not in live]
-
-    def _folder(self, part: _Part) -> str:
-        return storage.join(self.path, part.name)
+    def _folder(self, slot: int) -> str:
+        return storage.join(self.path, f"slot-{slot}")
 
     def _parts(self, spark: SparkSession) -> list[_Part]:
-        """All datasets, complete or not, newest first."""
-        names = (re.fullmatch(r"(\d+)-from-(\d+)", name) for name in storage.entries(spark, self.path))
-        return sorted((_Part(*map(int, name.groups())) for name in names if name), reverse=True)
-
-    def _live_parts(self, spark: SparkSession) -> list[_Part]:
-        live: list[_Part] = []
-        for part in self._parts(spark):
-            superseded = live and part.number >= live[-1].first
-            if not superseded and storage.exists(spark, storage.join(self._folder(part), "_SUCCESS")):
-                live.append(part)
-        return live
-
-    def _newest_pile(self, spark: SparkSession) -> list[_Part]:
+        """The complete datasets, newest first."""
+        marks = storage.matching(spark, self.path, "slot-*/_load-*")
+        found = (map(int, re.search(r"slot-(\d+)/_load-(\d+)-from-(\d+)\Z", mark).groups()) for mark in marks)
+        return sorted((_Part(number, first, slot) for slot, number, first in found), reverse=True)
+
+    def _newest_pile(self, parts: list[_Part]) -> list[_Part]:
         """The newest datasets that have been folded no more often than the very newest."""
 
         def times_folded(part: _Part) -> int:
             return int(math.log(part.number - part.first + 1, self.fan_in))
 
-        live = self._live_parts(spark)
+        live = _live(parts)
         return list(takewhile(lambda part: times_folded(part) <= times_folded(live[0]), live))
 
     def _read(self, spark: SparkSession, parts: list[_Part]) -> DataFrame:
         if not parts:
             return no_rows(spark, self.schema)
-        rows = spark.read.schema(self.schema).parquet(*(storage.literal(self._folder(part)) for part in parts))
+        rows = spark.read.schema(self.schema).parquet(*(storage.literal(self._folder(part.slot)) for part in parts))
         return rows if len(parts) == 1 else self.fold(rows)
 
-    def _add(self, rows: DataFrame, first: int | None = None) -> None:
-        number = max((part.number for part in self._parts(rows.sparkSession)), default=0) + 1
-        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.parquet(self._folder(_Part(number, first or number)))
+    def _add(self, rows: DataFrame, parts: list[_Part], first: int | None = None) -> list[_Part]:
+        """Write ``rows`` into a folder that nobody can still be reading; return the datasets there are then."""
+        number = parts[0].number + 1 if parts else 1
+        recent = [part for part in parts if part.number >= number - self.grace]
+        taken = {part.slot for part in [*recent, *_live(parts[len(recent) :])]}
+        added = _Part(number, first or number, next(slot for slot in count() if slot not in taken))
+        folder = self._folder(added.slot)
+        rows.write.mode("overwrite").parquet(folder)
+        storage.make_mark(rows.sparkSession, storage.join(folder, f"_load-{added.number}-from-{added.first}"))
+        return [added, *(part for part in parts if part.slot != added.slot)]

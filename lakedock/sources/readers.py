@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,14 +18,40 @@ from lakedock.sources.tables import text_schema
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Spark's CSV parser reserves room for this many fields, and fails on a record that has more.
+USUAL_MAX_FIELDS = 20_480
 
-def read_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """Read a delivered CSV file by its header, every column as text.
+Result = TypeVar("Result")
+
+
+def at_any_width(spark: SparkSession, paths: Sequence[str], work: Callable[[int], Result], multi_line: bool = False) -> Result:
+    """Do repeatable ``work`` that parses the CSV files ``paths`` with room for a given number of fields.
+
+    If a record is too wide for the usual room, the files' commas are counted and the work is repeated with
+    enough, so such a record is cut like any long one and ordinary files pay nothing for it.
+    """
+    try:
+        return work(USUAL_MAX_FIELDS)
+    except (Py4JJavaError, PySparkException) as error:
+        if "TextParsingException" not in str(error):
+            raise
+        with listing_per_core(spark):
+            lines = spark.read.text(list(map(storage.literal, paths)))
+        commas = F.length("value") - F.length(F.replace("value", F.lit(",")))
+        files = lines.groupBy("_metadata.file_path").agg((F.sum if multi_line else F.max)(commas).alias("commas"))
+        most = files.agg(F.max("commas")).first()[0] or 0
+        if most < USUAL_MAX_FIELDS:
+            raise
+        return work(most + 2)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, **options: str) -> DataFrame:
+    """Read a delivered CSV file by its header, or by the ``schema`` that it gave before, every column as text.
 
     Blank lines are skipped, empty fields are null, short rows are padded and long rows cut. A line
-    is a record, so a large file is read by many tasks.
+    is a record, so a large file is read by many tasks. For lines of any width, see ``at_any_width``.
     """
-    return spark.read.options(**options).csv(storage.literal(path), header=True)
+    return spark.read.options(**options).csv(storage.literal(path), schema, header=True)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -51,7 +80,8 @@ def list_data_files(spark: SparkSession, path: str, folders: Sequence[str]) -> D
     with listing_per_core(spark):
         files = reader.load(storage.literal(path))
     # Without any folder, Spark would look for the folder columns inside the files.
-    return files.select("path", *folders) if files.inputFiles() else no_rows(spark, text_schema(["path", *folders]))
+    has_folders = any(name.startswith(f"{folders[0]}=") for name in storage.entries(spark, path))
+    return files.select("path", *folders) if has_folders else no_rows(spark, text_schema(["path", *folders]))
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -5,7 +5,9 @@ Only a run's own intermediate folders are ever deleted. Earlier output is replac
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -28,7 +30,7 @@ def plain_name(name: str) -> str:
 
 def _locate(spark: SparkSession, path: str):
     context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
@@ -69,6 +71,30 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The few paths under ``folder`` that fit a glob ``pattern``."""
+    file_system, location = _locate(spark, join(literal(folder), pattern))
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def hadoop_settings(spark: SparkSession, prefixes: Sequence[str]) -> dict[str, str]:
+    """The Hadoop settings that the session reads and writes with, as far as they start with one of ``prefixes``."""
+    configuration = spark._jsparkSession.sessionState().newHadoopConf()
+    # As JSON, all values come in one call into the JVM.
+    as_json = getattr(spark._jvm, "com.fasterxml.jackson.databind.ObjectMapper")().writeValueAsString
+    settings = {}
+    for prefix in prefixes:
+        found = json.loads(as_json(configuration.getPropsWithPrefix(prefix)))
+        settings.update({prefix + name: value for name, value in found.items()})
+    return settings
+
+
+def make_mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which appears at once or not at all."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location, False).close()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, location = _locate(spark, folder)
     if not file_system.mkdirs(location):

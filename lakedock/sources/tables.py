@@ -28,6 +28,8 @@ SCHEMAS = {
     ),
     "log_lines": "log_id bigint, line_no bigint, line string",
     "feed_rules": "source string, max_invalid_share double, required_columns array<string>",
+    "revised_limits": "source string, max_invalid_share double",
+    "log_files": "log_id bigint, file_name string",
 }
 
 Query = TypeVar("Query", bound=Callable[..., DataFrame])

@@ -1,73 +1,117 @@
-"""Zones that hold many deliveries and read as one table. A folder is what a retry can replace on its own.
+"""Zones that hold many deliveries and read as one table.
 
-Launches and streams write a folder ``batch=<number>`` for many deliveries, with ``source`` and
-``file_name`` as columns: however small the deliveries, a file is as large as a task's share and the
-commit has few to move. Where single deliveries must be replaceable, each has a folder
-``source=<source>/file_name=<name>`` instead. A zone has folders of one kind only.
+A zone has a folder ``batch=<number>`` for many deliveries, with ``source`` and ``file_name`` as columns: however
+small the deliveries, a file is as large as a task's share and a commit has few to move. A retry replaces a whole
+batch. Single deliveries are replaced or removed by writing their batches anew, which goes through a journal.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakedock.catalog import DELIVERY_KEY
 from lakedock.functions.text import column, stripped
+from lakedock.session import listing_per_core
 from lakedock.sources import storage
+from lakedock.sources.dialects import Dialect
 from lakedock.sources.feeds import Feed
-from lakedock.sources.readers import no_rows, read_parquet, read_written_csv, with_folder_text
-from lakedock.sources.sinks import BOUNDED_FILES, ROWS_PER_CSV_FILE, Layout, write_csv, write_parquet
+from lakedock.sources.readers import no_rows, read_parquet, with_folder_text
+from lakedock.sources.sinks import ROWS_PER_CSV_FILE, Layout, write_csv, write_parquet
+
+BATCH = "batch"
 
-_BATCH = "batch="
-_PER_DELIVERY = Layout(folders=DELIVERY_KEY, max_rows_per_file=ROWS_PER_CSV_FILE, replaces="folders")
+# Readers of the zone pass over names that start with an underscore.
+_JOURNAL, _PENDING, _APPLIED = "_journal", "_pending", "_applied"
 
 
 def batch_numbers(spark: SparkSession, zone: str) -> list[int]:
     """The batches that have a folder in ``zone``, finished or not."""
-    return [int(name.removeprefix(_BATCH)) for name in storage.entries(spark, zone) if name.startswith(_BATCH)]
-
-
-def write_raw_batch(rows: DataFrame, zone: str, batch: int) -> DataFrame:
-    """Replace a batch's raw rows, and read them back without listing the rest of the zone."""
-    folder = storage.join(zone, f"{_BATCH}{batch}")
-    write_parquet(rows, folder)
-    return read_parquet(rows.sparkSession, folder, rows.schema)
-
-
-def publish_batch(rows: DataFrame, zone: str, batch: int, feed: Feed) -> None:
-    """Replace a batch's records on one side."""
-    # Left to the writer, the names of sources and files would be trimmed along with the values.
-    if feed.dialect.trims:
-        rows = rows.withColumns({name: stripped(column(name)) for name in feed.columns})
-    write_csv(rows, storage.join(zone, f"{_BATCH}{batch}"), BOUNDED_FILES, feed.dialect.untrimmed())
-
-
-def publish_deliveries(rows: DataFrame, zone: str, feed: Feed) -> None:
-    """Replace, on one side, the folder of each delivery that has ``rows``."""
-    write_csv(rows, zone, _PER_DELIVERY, feed.dialect)
-
-
-def clear_deliveries(deliveries: DataFrame, zone: str, feed: Feed) -> None:
-    """Replace, on one side, the folder of each of ``deliveries`` by a file with just the header.
-
-    An overwrite reaches only the folders that get rows. Writing the header as the one row of each
-    folder clears any number of them in one job.
-    """
-    spread = deliveries.repartition(deliveries.sparkSession.sparkContext.defaultParallelism, *DELIVERY_KEY)
-    header = (F.lit(name).alias(name) for name in feed.columns)
-    write_csv(spread.select(*header, *DELIVERY_KEY), zone, _PER_DELIVERY, feed.dialect, header=False)
-
-
-def read_raw_zone(spark: SparkSession, zone: str, feed: Feed) -> DataFrame:
-    """The parsed rows of all batches; none before the first is written."""
-    if not storage.exists(spark, zone):
-        return no_rows(spark, feed.raw_schema)
-    return read_parquet(spark, zone, feed.raw_schema)
-
-
-def read_published_zone(spark: SparkSession, zone: str, feed: Feed) -> DataFrame:
-    """The records of one side, from folders of either kind; none before the first is written."""
-    if not storage.exists(spark, zone):
-        return no_rows(spark, feed.published_schema)
-    records = read_written_csv(spark, zone, feed.published_schema, feed.dialect)
-    return with_folder_text(records.drop("batch"), *DELIVERY_KEY)
+    names = storage.entries(spark, zone)
+    return sorted(int(name.removeprefix(f"{BATCH}=")) for name in names if name.startswith(f"{BATCH}="))
+
+
+def _batch_folder(zone: str, batch: int) -> str:
+    return storage.join(zone, f"{BATCH}={batch}")
+
+
+@dataclass(frozen=True)
+class Zone:
+    """The records of ``schema`` under ``path``: CSV in ``dialect``, or Parquet without one. It has one writer."""
+
+    path: str
+    schema: str
+    dialect: Dialect | None = None
+
+    def read(self, spark: SparkSession, batches: Iterable[int] | None = None) -> DataFrame:
+        """The records of some or all batches, with their ``batch``; none before the first is written."""
+        present, schema = batch_numbers(spark, self.path), f"{self.schema}, {BATCH} int"
+        chosen = present if batches is None else sorted(set(batches).intersection(present))
+        if not chosen:
+            return no_rows(spark, schema)
+        reader = spark.read.format("parquet").schema(schema).option("basePath", self.path)
+        if self.dialect is not None:
+            reader = reader.format("csv").options(**self.dialect.read_options, header="true")
+        with listing_per_core(spark):
+            records = reader.load([storage.literal(_batch_folder(self.path, batch)) for batch in chosen])
+        return records if self.dialect is None else with_folder_text(records, *DELIVERY_KEY)
+
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        """Replace all records of one batch."""
+        self._write(rows, _batch_folder(self.path, batch), Layout())
+
+    def replace_deliveries(self, deliveries: DataFrame, batches: list[int], rows: DataFrame | None = None) -> None:
+        """Take the records of ``deliveries`` out of ``batches``, and put in ``rows``, each into its own ``batch``.
+
+        The new content of those batches is stored in the journal before any of them is touched. Wherever this
+        stops, ``recover`` or a repetition therefore ends with every other record in place exactly once.
+        """
+        spark = deliveries.sparkSession
+        self.recover(spark)
+        if set(batches).isdisjoint(batch_numbers(spark, self.path)):
+            if batches and rows is not None:
+                self._write(rows, self.path, Layout(folders=[BATCH], replaces="folders"))
+            return
+        content = self.read(spark, batches).join(deliveries.select(*DELIVERY_KEY), list(DELIVERY_KEY), "left_anti")
+        if rows is not None:
+            content = content.unionByName(rows, allowMissingColumns=True)
+        journal = storage.join(self.path, _JOURNAL)
+        write_parquet(content, journal, Layout(folders=[BATCH]))
+        for batch in batches:
+            storage.make_folder(spark, _batch_folder(journal, batch))
+        storage.make_mark(spark, storage.join(journal, _PENDING))
+        self.recover(spark)
+
+    def recover(self, spark: SparkSession) -> None:
+        """Finish a replacement of deliveries that was stopped, if there is one, and empty the journal."""
+        journal = storage.join(self.path, _JOURNAL)
+        if storage.exists(spark, storage.join(journal, _PENDING)):
+            for batch in batch_numbers(spark, journal):
+                self.write_batch(read_parquet(spark, _batch_folder(journal, batch), self.schema), batch)
+            storage.move(spark, storage.join(journal, _PENDING), storage.join(journal, _APPLIED))
+        if set(storage.entries(spark, journal)) - {"_SUCCESS"}:
+            write_parquet(no_rows(spark, f"{self.schema}, {BATCH} int"), journal, Layout(folders=[BATCH]))
+
+    def _write(self, rows: DataFrame, path: str, layout: Layout) -> None:
+        names = StructType.fromDDL(self.schema).names
+        rows = rows.select(*map(column, names), *layout.folders)
+        if self.dialect is None:
+            write_parquet(rows, path, layout)
+            return
+        # Left to the writer, the names of sources and files would be trimmed along with the values.
+        if self.dialect.trims:
+            rows = rows.withColumns({name: stripped(column(name)) for name in names if name not in DELIVERY_KEY})
+        write_csv(rows, path, replace(layout, max_rows_per_file=ROWS_PER_CSV_FILE), self.dialect.untrimmed())
+
+
+def raw_zone(path: str, feed: Feed) -> Zone:
+    """Every parsed row, with all fields of its file."""
+    return Zone(path, feed.raw_schema)
+
+
+def published_zone(path: str, feed: Feed) -> Zone:
+    """One side, with the feed's columns."""
+    return Zone(path, feed.published_schema, feed.dialect)

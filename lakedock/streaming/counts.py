@@ -20,12 +20,13 @@ from lakedock.session import overriding
 from lakedock.sources.merged_table import MergedTable
 from lakedock.streaming.runner import start, start_merging
 
-# Each partition of the state writes a file per batch, and their number is fixed at the first start.
-MAX_STATE_PARTITIONS = 32
+# Each partition of the state writes a file per batch, so by default there are few: this many, or one per core.
+STATE_PARTITIONS = 32
 
 
-def _small_state(spark: SparkSession) -> AbstractContextManager[None]:
-    n_partitions = min(MAX_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+def _state_in(spark: SparkSession, n_partitions: int | None) -> AbstractContextManager[None]:
+    """The number of state partitions, which is fixed at a stream's first start."""
+    n_partitions = n_partitions or min(STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
     return overriding(spark, "spark.sql.shuffle.partitions", str(n_partitions))
 
 
@@ -40,11 +41,13 @@ def hourly_counts_table(folder: str) -> MergedTable:
     return _totals_table(folder, keys, ["n_rows", "n_valid", "n_invalid"])
 
 
-def start_hourly_counts(rows: DataFrame, folder: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start_hourly_counts(
+    rows: DataFrame, folder: str, checkpoint: str, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep the numbers of valid and invalid rows per source and hour in ``hourly_counts_table(folder)``."""
     hour = hour_start(F.col("delivered_at")).alias("hour_start")
     counts = rows.groupBy("source", hour).agg(*side_counts(has_image()))
-    with _small_state(rows.sparkSession):
+    with _state_in(rows.sparkSession, state_partitions):
         return start_merging(counts, hourly_counts_table(folder), checkpoint, every, output_mode="update")
 
 
@@ -54,7 +57,12 @@ def rule_violations_table(folder: str) -> MergedTable:
 
 
 def start_rule_violations(
-    rows: DataFrame, feed_rules: DataFrame, folder: str, checkpoint: str, every: str | None = None
+    rows: DataFrame,
+    feed_rules: DataFrame,
+    folder: str,
+    checkpoint: str,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep in ``rule_violations_table(folder)`` how often each column that a source requires is null.
 
@@ -72,5 +80,5 @@ def start_rule_violations(
             .where(F.array_contains(required_names(F.col("required_columns")), F.col("column_name")))
         )
 
-    with _small_state(rows.sparkSession):
+    with _state_in(rows.sparkSession, state_partitions):
         return start(nulls, merge_required, checkpoint, every, output_mode="update")

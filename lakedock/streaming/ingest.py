@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakedock.functions.text import matches_pattern
-from lakedock.plans.deliveries import FILES_PER_BATCH, admit, publish_files
+from lakedock.catalog import DELIVERY_KEY
+from lakedock.plans.batch import VERSION, ingest_listed, waiting_files
+from lakedock.plans.deliveries import FILES_PER_BATCH
 from lakedock.plans.lake import Lake
-from lakedock.plans.run import Run
+from lakedock.session import materialize
 from lakedock.sources import storage
 from lakedock.sources.feeds import Feed
-from lakedock.sources.files import delivery_of, path_under
-from lakedock.sources.readers import BINARY_FILE_SCHEMA
-from lakedock.streaming.runner import file_stream, start
+from lakedock.sources.merged_table import MergedTable
+from lakedock.streaming.runner import start
 
 STREAMED_FEED = Feed(exact_header=True)
 
+_FILE = [*DELIVERY_KEY, *VERSION]
+
+
+def _left_behind(checkpoint: str) -> MergedTable:
+    """The files that were skipped or refused and still wait, so that each is reported once."""
+    schema = "source string, file_name string, n_bytes bigint, modified_at timestamp_ntz"
+    return MergedTable(storage.join(checkpoint, "left-behind"), schema, lambda files: files, grace=1)
+
 
 def start_ingest(
     spark: SparkSession,
@@ -28,32 +37,29 @@ def start_ingest(
     every: str | None = None,
     max_files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Write each new file's rows to the raw, valid and invalid zones, exactly once.
+    """Publish each arriving file exactly once, move it to the archive, and audit both.
 
-    The stream follows the files' names, and each batch reads its files as CSV with the feed's declared
-    columns. That way a file with another header is reported before it is parsed and stops nothing. Each
-    batch has one folder in every zone, which a replay replaces, so the zones belong with one checkpoint.
-    That takes the place of the archive, and files stay in ingress. They must appear whole, for example
-    by being renamed into place; one of zero bytes is passed over.
+    Each trigger lists ingress with a Spark job and takes the files as a batch launch does, reading them with
+    the feed's declared columns. Progress is the lake's manifest and the archive, so a trigger costs by the
+    files that wait and not by those that ever came, and a replay or a restart adds no row. Unlike Spark's
+    file source, the listing sees files of zero bytes and folders of any name.
+
+    A file that is skipped or refused is reported once, and again only if it changes. Files must appear
+    whole, for example by being renamed into place. If the lake has no manifest, one is kept in ``checkpoint``.
     """
-    if not storage.exists(spark, checkpoint) and storage.entries(spark, lake.raw):
-        raise ValueError(f"{lake.raw} was not written under {checkpoint}; a new stream would replace its batches")
-    files = (
-        file_stream(spark, max_files_per_batch)
-        .format("binaryFile")
-        .schema(BINARY_FILE_SCHEMA)
-        .option("recursiveFileLookup", "true")
-        .load(storage.literal(lake.ingress))
-        .select("path", *delivery_of(F.col("path")))
-        .where(F.col("path") == path_under(spark, lake.ingress))
-        .where(matches_pattern(F.col("file_name"), feed.pattern))
-    )
-
-    def ingest(batch: DataFrame, batch_no: int) -> None:
-        with Run(storage.join(lake.ingress, "*", feed.pattern), lake.audit) as run:
-            with run.stage("guard"):
-                admitted, n_files = admit(run, batch, feed)
-            if any(n_files.values()):
-                publish_files(run, admitted, lake, feed, batch_no)
-
-    return start(files, ingest, checkpoint, every)
+    lake = replace(lake, manifest=lake.manifest or storage.join(checkpoint, "manifest"))
+    left_behind, is_first = _left_behind(checkpoint), True
+
+    def drain(tick: DataFrame, batch_no: int) -> None:
+        nonlocal is_first
+        session = tick.sparkSession
+        listed, known = materialize(waiting_files(session, lake, feed), "ingress"), left_behind.read(session)
+        arrived = listed.join(known, _FILE, "left_anti")
+        # The first trigger runs in any case, to clear what a stopped one wrote for files since withdrawn.
+        if is_first or not arrived.isEmpty():
+            _, left = ingest_listed(arrived, lake, feed, max_files_per_batch)
+            left_behind.replace(left.select(*_FILE).unionByName(known.join(listed, _FILE, "left_semi")))
+        is_first = False
+
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return start(ticks, drain, checkpoint, every)

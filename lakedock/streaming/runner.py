@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from lakedock.session import listing_per_core
+from lakedock.session import Scratch, listing_per_core
 from lakedock.sources import storage
 from lakedock.sources.merged_table import MergedTable
 from lakedock.sources.tables import SCHEMAS
@@ -34,13 +34,19 @@ def start(
     """Pass each batch and its number to ``handle``, which must do no harm when one is replayed after a stop.
 
     With ``every``, such as ``"1 minute"``, the query keeps running. Without, it ends once it has caught up.
+    A batch's intermediate tables are removed when it ends.
     """
+
+    def handle_and_release(batch: DataFrame, batch_no: int) -> None:
+        with Scratch(batch.sparkSession):
+            handle(batch, batch_no)
+
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
-        .foreachBatch(handle)
+        .foreachBatch(handle_and_release)
     )
     return writer.start()
 

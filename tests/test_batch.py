@@ -2,15 +2,14 @@ import gzip
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 
-from lakedock import Feed, ReconciliationError, ingest_batch
+from lakedock import SPREADSHEET_FEED, Feed, ReconciliationError, ingest_batch, read_parquet
 from lakedock.plans import batch, deliveries
 from lakedock.plans.deliveries import publish_rows, read_sides
 from lakedock.plans.run import read_audit
-from lakedock.sources import file_tasks, zones
+from lakedock.sources import feeds, zones
 from lakedock.sources.feeds import CATALOG_FEED
 from lakedock.sources.files import list_files, move_files, path_under
 from lakedock.sources.merged_table import MergedTable
@@ -26,7 +25,7 @@ def sides(spark, lake):
 
 
 def raw(spark, lake):
-    return zones.read_raw_zone(spark, lake.raw, CATALOG_FEED)
+    return zones.raw_zone(lake.raw, CATALOG_FEED).read(spark)
 
 
 def manifest(spark, lake):
@@ -43,6 +42,7 @@ def test_a_launch_takes_the_eligible_files_and_leaves_the_rest(spark, lake):
         ("shop", name(1)): catalog_file(("1", "a.jpg"), ("2", ""), ("2", "")),
         ("shop", name(2)): "\ufeffIMAGE,grade,product_id,price,price\r\nb.jpg,A,3,1,2,cut\r\n",
         ("shop", name(3)): f"{HEADER}\n\n",
+        ("shop", name("one_line")): "image," + "x" * 2**20,
         (odd_source, odd_name): catalog_file(("4", "")),
     }
     left = {
@@ -50,7 +50,6 @@ def test_a_launch_takes_the_eligible_files_and_leaves_the_rest(spark, lake):
         ("shop", name("no_image")): "product_id, image\n6,d.jpg\n",
         ("shop", name("twice")): "image,Image\nd.jpg,e.jpg\n",
         ("shop", name("zero_bytes")): "",
-        ("shop", name("one_line")): "image," + "x" * 2**20,
         ("shop", name("10:00")): catalog_file(("7", "f.jpg")),
         ("shop", "stock.csv"): catalog_file(("8", "g.jpg")),
     }
@@ -59,9 +58,9 @@ def test_a_launch_takes_the_eligible_files_and_leaves_the_rest(spark, lake):
     earlier = put(lake.archive, f"shop/{name('archived')}", "earlier")
     put(lake.archive, f"other/{name(1)}", "another source's")
 
-    launch = ingest_batch(spark, lake, files_per_batch=2)
+    launch = ingest_batch(spark, lake, files_per_batch=3)
 
-    assert (launch.n_ingested, launch.n_skipped, launch.n_refused) == (4, 1, 5)
+    assert (launch.n_ingested, launch.n_skipped, launch.n_refused) == (5, 1, 4)
     assert sides(spark, lake) == {
         ("shop", name(1), "1", "valid"): 1,
         ("shop", name(1), "2", "invalid"): 2,
@@ -78,7 +77,7 @@ def test_a_launch_takes_the_eligible_files_and_leaves_the_rest(spark, lake):
     assert all(Path(lake.archive, *key).read_bytes() == content.encode() for key, content in taken.items())
     assert earlier.read_text() == "earlier"
 
-    counts = dict(zip(taken, [(3, 1, 2), (1, 1, 0), (0, 0, 0), (1, 0, 1)]))
+    counts = dict(zip(taken, [(3, 1, 2), (1, 1, 0), (0, 0, 0), (0, 0, 0), (1, 0, 1)]))
     assert manifest(spark, lake) == Counter((*key, len(taken[key].encode()), *counts[key]) for key in taken)
     expected_events = [
         (file_name, stage, "ok", n_rows, None)
@@ -89,7 +88,6 @@ def test_a_launch_takes_the_eligible_files_and_leaves_the_rest(spark, lake):
         (name("no_image"), "guard", "failed", None, "header: no_image"),
         (name("twice"), "guard", "failed", None, "header: ambiguous_image"),
         (name("zero_bytes"), "guard", "failed", None, "header: empty"),
-        (name("one_line"), "guard", "failed", None, "unreadable: the first line has 1048576 characters or more"),
         (name("10:00"), "guard", "failed", None, "unreadable: Spark cannot read a file of this name"),
     ]
     events = read_audit(spark, lake.audit).select("file_name", "stage", "status", "n_rows", "detail")
@@ -244,15 +242,37 @@ def test_republishing_clears_a_side_that_gets_no_rows(spark, lake):
     assert sides(spark, lake) == {("shop", "a", "1", "valid"): 1, ("shop", "c", "4", "invalid"): 1}
 
 
-@pytest.mark.parametrize(
-    ("path", "root", "prefix", "expected"),
-    [
-        ("file:/lake/a b%.csv", "file:///", "/", "/lake/a b%.csv"),
-        ("hdfs://node:8020/lake/a#1.csv", "hdfs://node:8020/", "/", "/lake/a#1.csv"),
-        ("s3a://bucket/lake/a?.csv", "s3://bucket/", "bucket", "bucket/lake/a?.csv"),
-    ],
-)
-def test_tasks_translate_hadoop_paths_for_arrow(monkeypatch, path, root, prefix, expected):
-    clients = SimpleNamespace(from_uri={root: ("client", prefix)}.__getitem__)
-    monkeypatch.setattr(file_tasks, "fs", SimpleNamespace(FileSystem=clients))
-    assert file_tasks.Files().locate(path) == ("client", expected)
+def test_republishing_writes_only_the_batches_that_hold_the_deliveries(spark, lake, monkeypatch):
+    monkeypatch.setattr(deliveries, "FILES_PER_BATCH", 4)
+    rows = frame(spark, [raw_row(file_name=str(n), image=image) for n in range(12) for image in ("x", None)], "catalog_rows")
+    publish_rows(rows, lake)
+    before, published = files_under(lake.valid, lake.invalid), sides(spark, lake)
+    publish_rows(rows.where("file_name = '5' AND image IS NOT NULL"), lake)
+    assert published - sides(spark, lake) == {("shop", "5", None, "invalid"): 1} and sides(spark, lake).total() == 23
+    replaced = before.keys() - files_under(lake.valid, lake.invalid).keys()
+    assert len({path.parent.name for path in replaced}) == 1 and len(zones.batch_numbers(spark, lake.valid)) == 3
+
+
+@pytest.mark.parametrize("feed", [CATALOG_FEED, SPREADSHEET_FEED], ids=["lines", "spreadsheet"])
+def test_a_line_of_any_width_is_cut_and_stops_nothing(spark, lake, feed):
+    put(lake.ingress, f"wide/{name(1)}", f"{HEADER}\n1,,,,,,a.jpg{',' * 21_000}\n")
+    put(lake.ingress, f"shop/{name(1)}", catalog_file(("2", "")))
+    assert ingest_batch(spark, lake, feed).n_ingested == 2
+    assert sides(spark, lake) == {("wide", name(1), "1", "valid"): 1, ("shop", name(1), "2", "invalid"): 1}
+
+
+def test_an_overlong_header_is_ingested_without_being_broadcast(spark, lake, monkeypatch):
+    monkeypatch.setattr(feeds, "_MAX_BROADCAST_BYTES", 2**20)
+    monkeypatch.setattr(feeds.F, "broadcast", None)
+    put(lake.ingress, f"shop/{name(1)}", f"{'x' * 2**20},image\nextra,a.jpg\n")
+    assert ingest_batch(spark, lake).n_ingested == 1
+    (row,) = raw(spark, lake).collect()
+    assert (row.image, row.other_columns) == ("a.jpg", [(0, "x" * 2**20, "extra")])
+
+
+def test_all_refusals_are_named_without_an_audit_table(spark, lake, caplog):
+    for number in range(25):
+        put(lake.ingress, f"shop/{name(number)}", "id,photo\n")
+    assert ingest_batch(spark, replace(lake, audit=None)).n_refused == 25
+    refusals = read_parquet(spark, caplog.messages[-1].removeprefix("all refused files are listed in "))
+    assert bag(refusals) == {("shop", name(number), "header: no_image"): 1 for number in range(25)}

@@ -12,6 +12,7 @@ from lakedock.functions.text import as_published, matches_pattern
 from lakedock.sources.dialects import LOSSLESS, PUBLISHED
 from lakedock.sources.feeds import read_files
 from lakedock.sources.files import inspected, list_files
+from lakedock.sources.files import list_tree
 from lakedock.sources.lines import read_numbered_lines
 from lakedock.sources.readers import read_written_csv
 from tests.support import BLANKS, bag, frame, published, put, session_settings
@@ -132,14 +133,20 @@ def test_file_patterns(spark):
     assert matching("100%.csv") == {"100%.csv"}
 
 
-def test_lines_are_numbered_across_splits(spark, tmp_path):
-    files = {"a b%.log": [f"line {number}\r" * (number % 3) for number in range(400)], "deep/b.log": ["only"]}
+@pytest.mark.parametrize("block_bytes", [7, 500, 10**6])
+def test_lines_are_numbered_across_blocks_in_files_of_any_name(spark, tmp_path, block_bytes):
+    files = {
+        "a b%.log": [f"liné {number}\r" * (number % 3) for number in range(400)],
+        "deep/b.log": ["only"],
+        "_hidden:1.gz": ["\ufeffmarked", "", ""],
+        "empty": [],
+    }
     for name, lines in files.items():
         put(tmp_path, name, "".join(f"{line}\n" for line in lines))
+    put(tmp_path, "unended", "last")
     expected = Counter(
-        (
-            f"file:{tmp_path / name}", number, line
-        ) for name, lines in files.items() for number, line in enumerate(lines, 1)
+        (f"file:{tmp_path / name}", number, line)
+        for name, lines in {**files, "unended": ["last"]}.items()
+        for number, line in enumerate(lines, 1)
     )
-    with session_settings(spark, SMALL_SPLITS):
-        assert bag(read_numbered_lines(spark, str(tmp_path))) == expected
+    assert bag(read_numbered_lines(list_tree(spark, str(tmp_path)), block_bytes)) == expected

@@ -156,3 +156,8 @@ def test_a_conversion_replaces_the_earlier_copy(spark, tmp_path):
     convert(spark, str(put(tmp_path, "old.csv", "a\n1\n2\n")), target)
     copy = convert(spark, str(put(tmp_path, "new.csv", "id,price\n007,1.50\n")), target)
     assert (copy.dtypes, bag(copy)) == ([("id", "string"), ("price", "string")], Counter([("007", "1.50")]))
+
+
+def test_a_line_of_any_width_is_cut(spark, lake):
+    put(lake.ingress, "product_catalog.csv", f"id,image\n1,a.jpg{',' * 21_000}\n2,\n")
+    assert ingest_file(spark, lake, "shop").n_rows == {"raw": 2, "valid": 1, "invalid": 1}

@@ -2,23 +2,27 @@
 
 import os
 import random
+import time
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from lakedock import start_ingest
+from lakedock import session, start_ingest
 from lakedock.catalog import CATALOG_COLUMNS, RAW_COLUMNS
+from lakedock.plans import batch
 from lakedock.plans.deliveries import read_sides
 from lakedock.plans.run import read_audit
 from lakedock.sources.tables import SCHEMAS
 from lakedock.streaming import counts, live_catalog, notices, run_monitor
 from lakedock.streaming.runner import arriving_rows
 from tests.awkward_tables import awkward_tables
-from tests.support import arrow_table, bag, catalog_file, files_under, frame, put, with_outage
+from tests.support import HEADER, arrow_table, bag, catalog_file, files_under, frame, put, with_outage
 
 TABLES = awkward_tables(seed=11)
 ROWS = [dict(zip(RAW_COLUMNS, row)) for row in TABLES["catalog_rows"]]
@@ -104,8 +108,8 @@ def test_notices_are_issued_once_and_never_rewritten(spark, tmp_path):
 
 def test_run_monitor(spark, tmp_path):
     attempts = defaultdict(list)
-    for *attempt, stage, status, _, _, time in TABLES["run_events"]:
-        attempts[tuple(attempt)].append((stage, status, time))
+    for *attempt, stage, status, _, _, logged_at in TABLES["run_events"]:
+        attempts[tuple(attempt)].append((stage, status, logged_at))
     now = max(event[-1] for event in TABLES["run_events"])
     expected = Counter()
     for attempt, events in attempts.items():
@@ -148,18 +152,41 @@ def test_each_arriving_file_is_ingested_exactly_once(spark, lake, tmp_path):
     refused = read_audit(spark, lake.audit).where("stage = 'guard' AND status = 'failed'").select("file_name")
     assert bag(refused) == {("product_catalog_other_header.csv",): 1}
 
-    with pytest.raises(ValueError, match="would replace its batches"):
-        start_ingest(spark, lake, str(tmp_path / "another checkpoint"))
+    with pytest.raises(StreamingQueryException, match="would replace its batches"):
+        start_ingest(spark, replace(lake, manifest=None), str(tmp_path / "another checkpoint")).awaitTermination()
+
+
+def test_the_stream_sees_every_file_drains_ingress_and_leaves_no_scratch(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "shared_folder", lambda _: str(tmp_path / "shared"))
+    checkpoint, states = str(tmp_path / "checkpoint"), str(tmp_path / "states")
+    empty = put(lake.ingress, "shop/product_catalog_0.csv", "")
+    put(lake.ingress, "_b/product_catalog_1.csv", catalog_file(("1", "a.jpg")))
+    put(lake.ingress, "wide/product_catalog_2.csv", f"{HEADER}\n2{',' * 21_000}\n")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        patch.setattr(batch, "move_files", lambda *_: 1 / 0)
+        start_ingest(spark, lake, checkpoint).awaitTermination()
+    start_ingest(spark, lake, checkpoint).awaitTermination()
+    audit = files_under(lake.audit)
+    forget_last_commit(checkpoint)
+    start_ingest(spark, lake, checkpoint).awaitTermination()
+
+    assert bag(read_sides(spark, lake).select("source", "product_id")) == {("_b", "1"): 1, ("wide", "2"): 1}
+    assert set(files_under(lake.ingress)) == {empty} and len(files_under(lake.archive)) == 2
+    assert files_under(lake.audit) == audit and not list((tmp_path / "shared").iterdir())
+    run_monitor.start_run_monitor(arriving_rows(spark, lake.audit, "run_events"), states, f"{states}-checkpoint").awaitTermination()
+    attempts = run_monitor.read_attempt_states(spark, states).groupBy("source").agg(F.max_by("state", "last_event_at"))
+    assert bag(attempts) == {("shop", "failed"): 1, ("_b", "completed"): 1, ("wide", "completed"): 1}
 
 
 def test_a_running_stream_picks_up_files_as_they_land(spark, lake, tmp_path):
-    os.makedirs(lake.ingress)
     query = start_ingest(spark, lake, str(tmp_path / "checkpoint"), every="100 milliseconds")
     try:
         for number in (1, 2):
             upload = put(tmp_path, "upload", catalog_file((str(number), "a.jpg")))
             os.renames(upload, f"{lake.ingress}/shop/product_catalog_{number}.csv")
-            query.processAllAvailable()
+            deadline = time.monotonic() + 120
+            while not Path(lake.archive, f"shop/product_catalog_{number}.csv").exists():
+                assert time.monotonic() < deadline and not query.awaitTermination(0.2)
             assert read_sides(spark, lake).count() == number
     finally:
         query.stop()
