@@ -4,8 +4,10 @@ from lakedock.functions.rules import has_image, required
 from lakedock.operators.reconcile import ReconciliationError
 from lakedock.operators.split import split, split_cached, with_flag
 from lakedock.plans.batch import ingest_batch
+from lakedock.plans.cleanup import clean_lake
 from lakedock.plans.deliveries import publish_rows, read_sides
 from lakedock.plans.lake import Lake
+from lakedock.plans.replay import replay_archive
 from lakedock.plans.single_file import convert, ingest_file, ingest_file_flagged
 from lakedock.sources.feeds import SPREADSHEET_FEED, Feed
 from lakedock.sources.readers import read_csv, read_parquet
@@ -18,6 +20,7 @@ __all__ = [
     "Lake",
     "Layout",
     "ReconciliationError",
+    "clean_lake",
     "convert",
     "has_image",
     "ingest_batch",
@@ -27,6 +30,7 @@ __all__ = [
     "read_csv",
     "read_parquet",
     "read_sides",
+    "replay_archive",
     "required",
     "split",
     "split_cached",

@@ -14,7 +14,9 @@ from pyspark.sql import SparkSession
 from lakedock.catalog import CATALOG_COLUMNS, CATALOG_FILE
 from lakedock.functions.rules import required
 from lakedock.plans.batch import ingest_batch
+from lakedock.plans.cleanup import clean_lake
 from lakedock.plans.lake import Lake
+from lakedock.plans.replay import replay_archive
 from lakedock.plans.run import LOG_FORMAT, log
 from lakedock.plans.single_file import convert, ingest_file, ingest_file_flagged
 from lakedock.plans.snapshot import write_snapshot
@@ -74,10 +76,21 @@ def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Ingest files as they arrive, each exactly once."""
+    """Ingest and archive files as they arrive, each exactly once."""
     wait_for(spark, start_ingest(spark, _lake(args), args.checkpoint, _feed(args, STREAMED_FEED), every=args.every))
 
 
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild from the archive the outputs that have been lost."""
+    replay_archive(spark, _lake(args), _feed(args, CATALOG_FEED)).groupBy("action").count().show()
+
+
+def _cleanup(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase what stopped runs left of deliveries before a day or time."""
+    report = clean_lake(spark, _lake(args), args.cutoff, args.intermediate, _feed(args, CATALOG_FEED))
+    report.groupBy("state").count().show()
+
+
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     """Describe a lake as the tables that the queries read."""
     write_snapshot(spark, _lake(args), args.tables, args.logs)
@@ -130,6 +143,8 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--audit", metavar="FOLDER", help="append each stage's outcome to this table")
     conversion = command(_convert, "csv", "parquet")
     batch, stream = command(_batch, "lake"), command(_stream, "lake", "checkpoint")
+    replay, cleanup = command(_replay, "lake"), command(_cleanup, "lake", "cutoff")
+    cleanup.add_argument("--intermediate", metavar="FOLDER", help="a zone of raw rows that runs have left")
     snapshot = command(_snapshot, "lake", "tables")
     snapshot.add_argument("--logs", help="a log file, or a folder of them")
 
@@ -149,13 +164,13 @@ def _parser() -> argparse.ArgumentParser:
 
     for sub in (ingest, conversion):
         sub.add_argument("--single-file", action="store_true", help="write each output as one part file")
-    for sub in (ingest, batch, stream):
+    for sub in (ingest, batch, stream, replay, cleanup):
         sub.add_argument("--required", nargs="+", default=["image"], metavar="COLUMN", help="must not be null")
-    for sub in (batch, stream):
+    for sub in (batch, stream, replay, cleanup):
         sub.add_argument("--spreadsheet", action="store_true", help="quotes are doubled and values may span lines")
         sub.add_argument("--columns", nargs="+", default=CATALOG_COLUMNS, metavar="COLUMN", help="columns to publish")
         sub.add_argument("--pattern", help="the file names to take, with * and ? as wildcards")
-    for sub in (batch, stream, snapshot):
+    for sub in (batch, stream, replay, cleanup, snapshot):
         for field in dataclasses.fields(Lake):
             sub.add_argument(f"--{field.name}", metavar="FOLDER", help=f"default: <lake>/{field.name}")
     for sub in (stream, follow):

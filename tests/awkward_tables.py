@@ -164,6 +164,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "run_events": _run_events(rng),
         "log_lines": _log_lines(rng),
         "feed_rules": [*zip(SOURCES, limits, RULES), ("silent", 0.5, ["image"])],
+        "revised_limits": [*zip(SOURCES, [0.2, None, 0.0, 0.1]), (SOURCES[5], 0.19), ("silent", 1.0)],
     }
     for rows in tables.values():
         rng.shuffle(rows)
