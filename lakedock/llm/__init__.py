@@ -1,8 +1,12 @@
 """Operators that prepare text for training language models. Nothing else in the library depends on them.
 
-An operator takes DataFrames with the column names that its docstring gives, and ignores all other columns,
-whatever they are called. Documents have an integer ``doc_id`` and a ``text``. Ids need not be unique or
-present: rows with equal id and text are one document, and every row gets that document's result.
+These rules hold for all of them, and each one's docstring says what it makes of nulls, empty texts and ties:
+
+- Documents have an integer ``doc_id`` and a ``text``. Ids need not be unique or present: rows with equal id
+  and text are one document, and every row gets that document's result.
+- A text is processed whole, however long it is, and an empty table gives an empty result.
+- Other columns play no part, whatever they are called. An operator that returns rows of its input passes them on.
+- Intermediate results are tables in the session's shared folder, so a job survives the loss of executors.
 """
 
 import sys

@@ -49,7 +49,7 @@ def _compared(mask: str) -> list[int]:
 
 
 def _pieces(texts: DataFrame, keys: list[str], seeds: Seeds) -> DataFrame:
-    """``words`` from word ``origin`` on, in which seeds start from ``first`` to ``last``, and the text's ``n_words``."""
+    """``words`` from word ``origin`` on, in which seeds start from ``first`` to ``last``, out of ``n_words``."""
     shortest = min(map(len, seeds.masks))
     n_words, begin = F.size("words"), F.col("begin")
     begins = F.when(n_words >= shortest, F.sequence(F.lit(0), n_words - shortest, F.lit(_PIECE_WORDS)))
@@ -156,7 +156,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds, words_per_blo
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds(), words_per_block: int = 1_000_000
 ) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``contaminated`` and its ``overlaps`` with ``benchmark`` (``item_id``, ``text``).
+    """Per row of ``docs``: ``doc_id``, ``contaminated``, and ``overlaps`` with ``benchmark`` (``item_id``, ``text``).
 
     An overlap has ``start`` and ``end``, counted in words, and ``item_id``. Words are runs of letters and
     digits in lower case, so punctuation and layout hide nothing. An item shorter than the window must occur
@@ -165,6 +165,7 @@ def find_contamination(
     The benchmark is measured, and broadcast in blocks of about ``words_per_block`` words with one pass over
     the corpus each. No corpus text is shuffled. Null and empty texts overlap nothing, on either side, as
     does everything if the benchmark is empty. Repeated items count once, and an item's id may be null.
+    A text of any length is taken whole, other columns are ignored, and an empty table gives an empty result.
     """
     found = keyed_texts(docs).drop("text").join(_overlaps(docs, benchmark, seeds, words_per_block), KEY, "left")
     overlaps = F.coalesce("overlaps", F.array().cast(found.schema["overlaps"].dataType))

@@ -104,7 +104,8 @@ def _spanning_links(leaves: DataFrame, n_leaves: int, max_distance: int) -> Data
         return pa.table({"a": keys[linked].view(np.int64), "b": leaders[linked].view(np.int64)})
 
     task = F.pmod(F.xxhash64(*_SUBTREE), n_groups_for(leaves.sparkSession, n_leaves, _LEAVES_PER_TASK))
-    return leaves.select(task.alias("task"), "fixed", "fingerprint").groupBy("task").applyInArrow(join, "a long, b long")
+    tasks = leaves.select(task.alias("task"), "fixed", "fingerprint").groupBy("task")
+    return tasks.applyInArrow(join, "a long, b long")
 
 
 def _branched(members: DataFrame, n_blocks: int) -> DataFrame:

@@ -38,7 +38,7 @@ class LanguageModel:
     network: ByteNetwork | None
 
     def predict(self, text: Column) -> Column:
-        """A struct of ``lang_pred`` and its ``score`` from 0 to 1; ``und`` and 0 if ``text`` is null or has no letter."""
+        """A struct of ``lang_pred`` and its ``score`` from 0 to 1; ``und`` and 0 if ``text`` has no letter."""
 
         def classify(texts: pa.Array) -> pa.Array:
             shares = np.zeros((len(texts), len(self.languages) + 1))
@@ -109,12 +109,19 @@ def fit_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``lang_pred`` and ``score``, from the whole ``text`` alone.
 
-    A text that is null or has no letter is ``und`` with score 0. Of tied languages the first by name wins.
+    A text that is null or has no letter is ``und`` with score 0. Of tied languages the first by name wins, and
+    repeated rows get equal results.
+    A text of any length is taken whole, other columns are ignored, and an empty table gives an empty result.
     """
     return docs.select("doc_id", model.predict(F.col("text")).alias("prediction")).select("doc_id", "prediction.*")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text is in one of the model's languages with at least ``min_score``."""
+    """The rows of ``docs``, unchanged, whose text is in one of the model's languages with at least ``min_score``.
+
+    A text that is null or has no letter always goes. A model that has learned nothing rejects no other.
+    """
+    if model.network is None:
+        return docs.where(F.col("text").rlike(_LETTER))
     score = model.predict(F.col("text"))["score"]
     return docs.where(score >= max(min_score, np.finfo(float).tiny))

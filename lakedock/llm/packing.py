@@ -68,6 +68,7 @@ def pack(
     unique. None of them depends on how the input is partitioned.
 
     A null or empty text is the one id ``end_id``. Repeated rows are all packed, and a null id stays null.
+    A text of any length is taken whole, other columns are ignored, and an empty table gives an empty result.
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"max_length must be a power of two, not {max_length}")

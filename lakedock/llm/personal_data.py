@@ -260,6 +260,7 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.6) -> DataFrame:
     A span has ``start`` and ``end`` in code points, ``kind``, ``base`` and ``score``. Spans of different kinds
     may overlap. The texts are read once. A null or empty text has no spans, repeated rows all vote, and
     without any votes the labelers keep the reliability that is assumed at the start.
+    A text of any length is taken whole, other columns are ignored, and an empty table gives an empty result.
     """
     proposed = materialize(docs.select("doc_id", proposals(F.col("text")).alias("proposals")), "proposals")
     accepted = fit_span_classifier(proposed).accepted(F.col("proposals"), threshold)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -69,7 +70,7 @@ def _forks(turns: DataFrame, template: ChatTemplate) -> DataFrame:
         F.coalesce(F.min(F.when(~F.col(CHOSEN).eqNullSafe(F.col(REJECTED)), place)), F.count("*")).alias("fork"),
         *(F.count(side).alias(f"n_{side}") for side in (CHOSEN, REJECTED)),
         *(
-            F.coalesce(F.max(F.when(F.col(side)["role"] == template.trained_role, place)), F.lit(-1)).alias(f"last_{side}")
+            F.max(F.when(F.col(side)["role"] == template.trained_role, place).otherwise(-1)).alias(f"last_{side}")
             for side in (CHOSEN, REJECTED)
         ),
     )
@@ -140,6 +141,7 @@ def format_preferences(
     Turns are compared by role and text in the order of ``turn``. A null turn comes last, and ties come in the
     order of their hashes. Repeated rows count once, a null text is empty, a null role is the template's
     ``missing_role``, and rows without ``conv_id`` belong to no pair.
+    A text of any length is taken whole, other columns are ignored, and an empty table gives an empty result.
     """
     definition = Path(tokenizer or default_tokenizer()).read_text(encoding="utf-8")
     with Scratch(chosen.sparkSession) as scratch:
@@ -156,5 +158,5 @@ def format_preferences(
         _rendered(parts, template, definition)
         .groupBy("conv_id", segment, "status", "n_prompt_turns")
         .agg(F.sort_array(F.collect_list(F.struct("place", "part", "text", "ids", "mask"))).alias("turns"))
-        .select("conv_id", "segment", "status", "n_prompt_turns", *(c for p in (PROMPT, CHOSEN, REJECTED) for c in _assembled(p)))
+        .select("conv_id", "segment", "status", "n_prompt_turns", *chain(*map(_assembled, (PROMPT, CHOSEN, REJECTED))))
     )

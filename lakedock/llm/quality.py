@@ -185,6 +185,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     ``distance`` is null for a document that fails outright, as null and empty texts do. A null language or
     source is a value like any other. Documents with equal statistics count once in the estimates and get the
     same verdict, and the only document of its language is its own norm.
+    A text of any length is taken whole, other columns are ignored, and an empty table gives an empty result.
     """
     features = [feature for feature, _ in _features()]
     n_words = F.col("n_words")
@@ -201,6 +202,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         norms = scratch.keep(_norms(measured, rules), "norms")
     return (
         measured.join(norms, "group", "left")
-        .select(*statistics.columns, "base_failed", F.when(~F.col("base_failed"), _distance(len(features))).alias("distance"))
+        .withColumn("distance", F.when(~F.col("base_failed"), _distance(len(features))))
+        .select(*statistics.columns, "base_failed", "distance")
         .withColumn("kept", F.coalesce(F.col("distance") <= rules.max_distance, F.lit(False)))
     )

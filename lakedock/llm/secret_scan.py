@@ -18,7 +18,7 @@ from lakedock.session import materialize
 
 @dataclass(frozen=True)
 class SecretRule:
-    """A Java ``pattern`` that cannot match the empty text. A match counts if ``group`` has ``min_length`` characters."""
+    """A Java ``pattern`` that cannot match the empty text, and the least length of ``group`` in a match that counts."""
 
     kind: str
     pattern: str
@@ -57,7 +57,10 @@ def _verified(rule: SecretRule, number: int, text: Column) -> Column:
     return F.transform(
         found,
         lambda m: F.struct(
-            m["start"].alias("start"), F.lit(number).alias("rule"), m["end"].alias("end"), F.lit(rule.kind).alias("kind")
+            m["start"].alias("start"),
+            F.lit(number).alias("rule"),
+            m["end"].alias("end"),
+            F.lit(rule.kind).alias("kind"),
         ),
     )
 
@@ -89,7 +92,9 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: Da
 
     A rule's matches are leftmost and don't overlap, but those of different rules may. They are ordered by
     start, then by rule. ``index`` is a stored ``trigram_index`` of these documents; by default the postings
-    that the rules need are built on the way. A null or empty text has no secrets.
+    that the rules need are built on the way. A null or empty text has no secrets, and rows with a null or
+    repeated id are each scanned on their own.
+    A text of any length is taken whole, other columns are ignored, and an empty table gives an empty result.
     """
     return _with_secrets(docs.select("doc_id", "text"), rules, index).select("row.doc_id", "secrets")
 
@@ -97,6 +102,6 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: Da
 def redact_secrets(
     docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: DataFrame | None = None, placeholder: str = "[SECRET]"
 ) -> DataFrame:
-    """All rows and columns of ``docs``, with ``placeholder`` in ``text`` for each stretch of secrets. Null stays null."""
+    """All rows and columns of ``docs``, with ``placeholder`` for each stretch of secrets. A null text stays null."""
     text = spans.replaced(F.col("row.text"), F.col("secrets"), placeholder)
     return _with_secrets(docs, rules, index).select(F.col("row").withField("text", text).alias("row")).select("row.*")

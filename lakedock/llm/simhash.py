@@ -75,6 +75,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     shingle. A bit of the fingerprint is 1 if it is in over half of the hashes, so a tie gives 0. Documents are
     linked if their fingerprints differ in at most ``max_distance`` bits. Null and empty texts have the
     fingerprint 0 and are linked like any other. ``component_id`` is null only if all ids in the group are.
+    A text of any length is taken whole, other columns are ignored, and an empty table gives an empty result.
     """
     fingerprinted = materialize(_fingerprinted(docs, shingle_words), "fingerprints")
     # Both sides are stored tables, so adaptive execution can split the fingerprint of a crowd of copies.

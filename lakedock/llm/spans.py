@@ -24,7 +24,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def double_reach(results: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(results, lambda result, at: combine(result, F.coalesce(F.get(results, at - reach), F.lit(0))))
+        return F.transform(results, lambda own, at: combine(own, F.coalesce(F.get(results, at - reach), F.lit(0))))
 
     def scan(bound: Column) -> Column:
         steps = F.sequence(F.lit(0), F.floor(F.log2(F.size(bound) + 1)).cast("int"))
@@ -62,7 +62,8 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
 
 def listed(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(each, ",")
 
 
 def replaced(text: Column, spans: Column, placeholder: str) -> Column:

@@ -28,7 +28,7 @@ _LEAST_SHUFFLE_BYTES = 2**28
 
 
 def _stretches(words: Words, lists: pa.Array, extra_words: int = 0) -> np.ndarray:
-    """Which of ``words`` lie in a stretch (``start``, ``n_windows``) in their text's list, lengthened by ``extra_words``."""
+    """Which ``words`` lie in a stretch (``start``, ``n_windows``) of their text's list, or ``extra_words`` beyond."""
     stretches = pc.list_flatten(lists)
     owner = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())
     start = words.first[owner] + stretches.field("start").to_numpy()
@@ -126,6 +126,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, max_group: int = 200_000)
 
     A null text becomes empty, and a text shorter than the window stays whole. A null id comes last, and
     different texts under one id come in the order of their hashes. A repeated row doesn't repeat itself.
+    A text of any length is taken whole, other columns are ignored, and an empty table gives an empty result.
     """
     if window < 1:
         raise ValueError(f"window must be at least 1, not {window}")

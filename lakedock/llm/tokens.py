@@ -79,7 +79,8 @@ class BatchTokenizer:
             and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space")
             and all(
-                re.fullmatch(r"<\|\w+\|>", token["content"]) and not (token["lstrip"] or token["rstrip"] or token["single_word"])
+                re.fullmatch(r"<\|\w+\|>", token["content"])
+                and not (token["lstrip"] or token["rstrip"] or token["single_word"])
                 for token in settings.get("added_tokens", [])
             )
         )

@@ -73,7 +73,7 @@ def _expression(start: str, pattern: Column, end: str) -> Column:
 
 
 def _compiled(rules: DataFrame) -> DataFrame:
-    """Per rule: its ``rank`` among rules, its two expressions, and a row for each ``token`` that it could be filed under."""
+    """Per rule: its ``rank``, its two expressions, and a row for each ``token`` that it could be filed under."""
     usable = rules.where(F.col("host").isNotNull() & F.col("action").isin(ALLOW, BLOCK))
     host, path = _lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
     name = F.concat(host, path)
@@ -108,13 +108,14 @@ def _index(rules: DataFrame, page_tokens: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """Per row of ``pages`` (``page_id``, ``url``): ``page_id``, ``host``, ``path``, ``rule``, ``priority``, ``verdict``.
+    """Per row of ``pages`` (``page_id``, ``url``): its id, ``host``, ``path``, ``rule``, ``priority`` and ``verdict``.
 
     ``rules`` has the fields of ``UrlRule`` as columns. The host is what follows the first ``://`` up to ``/``,
     ``?`` or ``#``, with A-Z in lower case, and the path goes on up to ``?`` or ``#``. Both are empty if the
     address is null or has no ``://``. ``rule`` is the winning rule's host and path; where none fits, as with
     an empty table of rules, it is null and the verdict is ``default``. Rules without a host or a known action
     are ignored, a null path or priority is empty or 0, and repeated rules count once. Ids may be null or repeated.
+    An address of any length is taken whole, other columns are ignored, and an empty table gives an empty result.
     """
     host, path = (F.coalesce(F.regexp_extract("url", _ADDRESS, group), F.lit("")) for group in (1, 2))
     addresses = pages.select("page_id", _lower_ascii(host).alias("host"), path.alias("path"))

@@ -47,7 +47,8 @@ def personal_data(text: str | None) -> list[tuple[str, int, int]]:
         ("card", r"[0-9]([\x20-]?[0-9])+", lambda value: 13 <= len(digits(value)) <= 19 and luhn(value)),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     ]
-    return [(kind, *m.span()) for kind, pattern, check in rules for m in re.finditer(pattern, text or "") if check(m[0])]
+    found = ((kind, match, check) for kind, pattern, check in rules for match in re.finditer(pattern, text or ""))
+    return [(kind, *match.span()) for kind, match, check in found if check(match[0])]
 
 
 def without_repeats(docs: dict[int, str | None], window: int) -> dict[int, list[str]]:

@@ -34,10 +34,12 @@ def test_overlaps_equal_a_comparison_of_all_windows(spark, words_per_block):
     # The lead-ins put passages at the start of a text and across the cut between its pieces.
     for doc_id, (lead_in, item, part) in enumerate([(0, 1, 0), (3, 2, 5), (500, 2, 0), (509, 1, 0), (9, 3, 495)]):
         passage = items[item].split()[part : part + 40]
-        texts[doc_id] = f"{prose(rng, lead_in)} {substituted(passage, rng.sample(range(40), 4)).upper()}, {prose(rng, doc_id)}"
+        leak = substituted(passage, rng.sample(range(40), 4)).upper()
+        texts[doc_id] = f"{prose(rng, lead_in)} {leak}, {prose(rng, doc_id)}"
     texts[9] = prose(rng, 60)
 
-    found = find_contamination(documents(spark, texts), benchmark(spark, items.items()), words_per_block=words_per_block)
+    docs = documents(spark, texts)
+    found = find_contamination(docs, benchmark(spark, items.items()), words_per_block=words_per_block)
     covered = {
         (doc_id, overlap.item_id, word)
         for doc_id, overlaps in by_id(found, "overlaps").items()
@@ -51,7 +53,8 @@ def test_overlaps_equal_a_comparison_of_all_windows(spark, words_per_block):
 def test_a_short_item_must_occur_whole_and_a_tiny_one_is_no_evidence(spark):
     items = benchmark(spark, [(1, " ".join(ITEM[:8])), (2, "yes or no"), (3, "天地玄黄宇宙洪荒日月盈昃辰宿")])
     texts = {1: f"so {' '.join(ITEM[:8])}", 2: " ".join(ITEM[:7]), 3: "yes or no " * 9, 4: "序：天地玄黄，宇宙洪荒。日月盈昃，辰宿"}
-    assert by_id(find_contamination(documents(spark, texts), items), "contaminated") == {1: True, 2: False, 3: False, 4: True}
+    found = by_id(find_contamination(documents(spark, texts), items), "contaminated")
+    assert found == {1: True, 2: False, 3: False, 4: True}
 
 
 def test_odd_rows_on_both_sides(spark):

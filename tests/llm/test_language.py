@@ -43,7 +43,8 @@ def test_gradients_equal_finite_differences():
 def test_unseen_text_is_recognised_even_in_a_rare_language(spark, model):
     rng = random.Random(2)
     langs = dict(enumerate(["en", "de", "fr"] * 30))
-    docs = documents(spark, {n: prose(rng, 5 + n, lang).upper() if n % 2 else prose(rng, 5 + n, lang) for n, lang in langs.items()})
+    texts = {n: prose(rng, 5 + n, lang) for n, lang in langs.items()}
+    docs = documents(spark, {n: text.upper() if n % 2 else text for n, text in texts.items()})
     assert by_id(identify_languages(docs, model), "lang_pred") == langs
 
 
@@ -72,4 +73,5 @@ def test_odd_rows(spark, model):
 def test_nothing_to_learn_from_and_nothing_to_predict(spark, model):
     blank = fit_language_model(documents(spark, {}))
     assert bag(identify_languages(documents(spark, {1: "words"}), blank)) == {(1, "und", 0.0): 1}
+    assert bag(keep_identified(documents(spark, {1: "words", 2: "12", 3: None}), blank).select("doc_id")) == {(1,): 1}
     assert identify_languages(documents(spark, {}), model).isEmpty()

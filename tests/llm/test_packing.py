@@ -12,7 +12,7 @@ from lakedock.llm.tokens import BatchTokenizer, default_tokenizer
 from tests.llm.support import documents, odd_documents, prose
 from tests.support import bag
 
-PARTS = [*"ab Z  \n\n\t\r.,'!-09é×÷ÿ😀\u00a0\u0085\u2028\u3000\x1c", "'s", "'ll", " the", "<|endoftext|>", "<|", "e\u0301"]
+PARTS = [*"ab Z  \n\n\t\r.,'!-09é×÷ÿ😀\u00a0\u0085\u2028\u3000\x1c\u0301", "'s", "'ll", " the", "<|endoftext|>", "<|"]
 
 
 def ids_of(text):

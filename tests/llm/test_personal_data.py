@@ -62,5 +62,6 @@ def test_odd_rows_and_an_empty_table(spark):
     docs = odd_documents(spark)
     assert bag(redact_personal_data(docs)) == bag(docs)
     twins = documents(spark, [(None, "a" * 200_000 + " a@b.org")] * 2)
-    assert [[span[:3] for span in row.spans] for row in find_personal_data(twins).collect()] == [[(200_001, 200_008, "email")]] * 2
+    found = [[span[:3] for span in row.spans] for row in find_personal_data(twins).collect()]
+    assert found == [[(200_001, 200_008, "email")]] * 2
     assert find_personal_data(documents(spark, {})).isEmpty()

@@ -62,5 +62,6 @@ def test_odd_rows_and_an_empty_table(spark):
     rows = judge_quality(docs).collect()
     assert len(rows) == docs.count()
     assert all(not row.kept and row.distance is None for row in rows if row.base_failed)
-    assert [(row.kept, round(row.distance, 6)) for row in rows if row.lang is None and not row.base_failed] == [(True, 0)]
+    (alone,) = (row for row in rows if row.lang is None and not row.base_failed)
+    assert alone.kept and alone.distance == pytest.approx(0, abs=1e-6)
     assert judge_quality(documents(spark, {})).isEmpty()

@@ -27,7 +27,8 @@ def texts(sample_tables):
 
 def test_benchmark_overlaps(spark, sample_tables, texts):
     items = [item.lower().split() for item in column(sample_tables, "benchmark", "text").values()]
-    verbatim = {n for n, text in texts.items() if any(" ".join(item) in " ".join(text.lower().split()) for item in items)}
+    normal = {n: " ".join(text.lower().split()) for n, text in texts.items()}
+    verbatim = {n for n, text in normal.items() if any(" ".join(item) in text for item in items)}
     found = by_id(queries.benchmark_overlaps(spark, sample_tables), "contaminated")
     assert verbatim and found.keys() == texts.keys()
     assert verbatim <= {n for n in found if found[n]} and sum(found.values()) <= len(verbatim) + 2
@@ -42,7 +43,8 @@ def test_benchmark_overlaps(spark, sample_tables, texts):
 )
 def test_span_reports(spark, sample_tables, texts, query, scan, kinds):
     def report(spans):
-        return *(sum(span[0] == kind for span in spans) for kind in kinds), plain.sha256(plain.listed(spans)), plain.listed(spans)
+        counts = (sum(span[0] == kind for span in spans) for kind in kinds)
+        return *counts, plain.sha256(plain.listed(spans)), plain.listed(spans)
 
     assert bag(query(spark, sample_tables)) == {(n, *report(scan(text))): 1 for n, text in texts.items()}
 
@@ -56,7 +58,8 @@ def test_packed_sequences(spark, sample_tables, texts):
 
 
 def test_held_out_languages(spark, sample_tables):
-    langs, rows = column(sample_tables, "documents", "lang"), queries.predicted_languages(spark, sample_tables).collect()
+    langs = column(sample_tables, "documents", "lang")
+    rows = queries.predicted_languages(spark, sample_tables).collect()
     assert {row.doc_id: row.held_out for row in rows} == {n: zlib.crc32(str(n).encode()) % 5 == 0 for n in langs}
     assert np.mean([row.lang_pred == langs[row.doc_id] for row in rows if row.held_out]) >= 0.98
 
@@ -70,13 +73,15 @@ def test_url_verdicts(spark, sample_tables):
     rows = queries.url_verdicts(spark, sample_tables).collect()
     expected = {n: plain.site_rule(url) for n, url in column(sample_tables, "pages", "url").items()}
     assert {row.page_id: (row.host, row.path, row.rule, row.rule and row.verdict) for row in rows} == expected
-    assert {(row.junk_rule is None, row.verdict) for row in rows if row.rule is None} == {(True, "allow"), (False, "block")}
+    others = {(row.junk_rule is None, row.verdict) for row in rows if row.rule is None}
+    assert others == {(True, "allow"), (False, "block")}
 
 
 def test_simhash_components(spark, sample_tables, texts):
     fingerprints = {n: plain.simhash(text) for n, text in texts.items()}
     components = plain.hamming_components(fingerprints, 4)
-    assert bag(queries.simhash_components(spark, sample_tables)) == {(n, f"{f:016x}", components[n]): 1 for n, f in fingerprints.items()}
+    expected = {(n, f"{fingerprint:016x}", components[n]): 1 for n, fingerprint in fingerprints.items()}
+    assert bag(queries.simhash_components(spark, sample_tables)) == expected
 
 
 def test_quality_verdicts_follow_the_labels(spark, sample_tables, texts):

@@ -13,7 +13,9 @@ from tests.llm import plain
 from tests.llm.support import by_id, documents, odd_documents, runs_python
 from tests.support import bag
 
-PARTS = ["token", "PassWord", "api_key", "apikey", "ſecret", "=", ": ", '"', " ", "\n", "AKIA", "ABCDEFG", "0123abcd", "😀é"]
+PARTS = [*"token PassWord api_key apikey ſecret AKIA ABCDEFG 0123abcd 😀é".split(), "=", ": ", '"', " ", "\n"]
+
+TEXTS = st.lists(st.sampled_from(["a", "b", "ab", "abc", "Bca", "é", " "]), max_size=6).map("".join)
 
 PATTERNS = st.recursive(
     st.sampled_from(["a", "b", "ab", "abc", "Bca", "[ab]", "[^a]", ".", r"\b", "(?=a)", "é"]),
@@ -33,7 +35,7 @@ def satisfies(text, query):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(PATTERNS, st.lists(st.lists(st.sampled_from(["a", "b", "ab", "abc", "Bca", "é", " "]), max_size=6).map("".join), min_size=20))
+@given(PATTERNS, st.lists(TEXTS, min_size=20))
 def test_every_text_with_a_match_satisfies_the_query(pattern, texts):
     query = trigram_query(pattern)
     assert all(satisfies(text, query) for text in texts if re.search(pattern, text))
@@ -88,12 +90,15 @@ def test_a_stored_index_decides_which_documents_are_verified(spark, tmp_path):
 
 def test_overlapping_secrets_become_one_placeholder(spark):
     text = f"\ufeff😀 token = {'ab' * 9}XY\ufeff, {'0' * 16}"
-    assert by_id(redact_secrets(documents(spark, {1: text}), BASE_RULES), "text") == {1: "\ufeff😀 [SECRET]\ufeff, [SECRET]"}
+    redacted = redact_secrets(documents(spark, {1: text}), BASE_RULES)
+    assert by_id(redacted, "text") == {1: "\ufeff😀 [SECRET]\ufeff, [SECRET]"}
 
 
 def test_odd_rows_and_an_empty_table(spark):
     docs = odd_documents(spark)
     assert bag(redact_secrets(docs)) == bag(docs)
-    twins = documents(spark, [(None, "AKIA" + "A" * 14), (None, "AKIA" + "A" * 14), (1, "AKIA" + "B" * 14), (1, "clean")])
-    assert bag(redact_secrets(twins, BASE_RULES).select("doc_id", "text")) == {(None, "[SECRET]"): 2, (1, "[SECRET]"): 1, (1, "clean"): 1}
+    key = "AKIA" + "A" * 14
+    twins = documents(spark, [(None, key), (None, key), (1, key), (1, "clean")])
+    redacted = redact_secrets(twins, BASE_RULES).select("doc_id", "text")
+    assert bag(redacted) == {(None, "[SECRET]"): 2, (1, "[SECRET]"): 1, (1, "clean"): 1}
     assert find_secrets(documents(spark, {}), BASE_RULES).isEmpty()

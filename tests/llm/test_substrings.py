@@ -15,14 +15,16 @@ def assert_equals_plain(spark, texts, window, **options):
     assert {row.doc_id: plain.words(row.text) for row in rows} == expected
     for row in rows:
         assert row.n_words == len(plain.words(texts[row.doc_id]))
-        assert row.n_removed == row.n_words - len(expected[row.doc_id]) == sum(end - start for start, end in row.removed)
+        assert row.n_removed == row.n_words - len(expected[row.doc_id])
+        assert row.n_removed == sum(end - start for start, end in row.removed)
 
 
 @pytest.mark.parametrize("window", [1, 6])
 def test_texts_of_few_different_words_equal_a_plain_search(spark, window):
     rng = random.Random(window)
     words = ["a ", "b\n", "A\t ", "é\u00a0é "]
-    assert_equals_plain(spark, {7 * n % 61 - 9: "".join(rng.choices(words, k=rng.randrange(60))) for n in range(61)}, window)
+    texts = {7 * n % 61 - 9: "".join(rng.choices(words, k=rng.randrange(60))) for n in range(61)}
+    assert_equals_plain(spark, texts, window)
 
 
 def test_crowded_prefixes_and_several_waves(spark, monkeypatch):

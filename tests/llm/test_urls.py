@@ -13,16 +13,18 @@ def pages(spark, rows):
 
 
 def test_site_rules_equal_a_plain_comparison(spark):
-    hosts = ["net", "a.NET", "example.net", "x.example.net", "myexample.net", "example.net.", "example.com:80", "u@a.org", "İ.org", "a\n.net", "net\n", ""]
+    hosts = "net a.NET example.net x.example.net myexample.net example.net. example.com:80 u@a.org İ.org".split()
+    hosts += ["a\n.net", "net\n", ""]
     paths = ["", "/", "/en", "/en/", "/EN/x", "/fr/1?a=/de/", "/de/#x", "?/en/", "/x/en/", "/en/\n"]
-    addresses = [f"{start}{host}{path}" for start, host, path in product(["http://", "://", "", "a?b=x://"], hosts, paths)]
+    addresses = list(map("".join, product(["http://", "://", "", "a?b=x://"], hosts, paths)))
     judged = judge_urls(pages(spark, enumerate(addresses)), rule_table(spark, SITE_RULES), default="none")
     found = {row.page_id: (row.host, row.path, row.rule, row.rule and row.verdict) for row in judged.collect()}
     assert found == dict(enumerate(map(plain.site_rule, addresses)))
 
 
 def test_wildcards_edges_and_precedence(spark):
-    rules = [*JUNK_RULES, UrlRule(ALLOW, "Casino.example"), UrlRule(BLOCK, "*track*"), UrlRule(BLOCK, "a.b", "/(x)+/*.pdf")]
+    rules = [*JUNK_RULES, UrlRule(ALLOW, "Casino.example"), UrlRule(BLOCK, "*track*")]
+    rules += [UrlRule(BLOCK, "a.b", "/(x)+/*.pdf")]
     rules += [UrlRule(ALLOW, "tie.example"), UrlRule(BLOCK, "tie.example")]
     expected = {
         "www.casino-win.example/": BLOCK,
@@ -48,7 +50,7 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
 
 def test_odd_rows_and_empty_tables(spark):
     long_path = "/" + "a/" * 50_000
-    rows = [(1, None), (2, ""), (None, "x://a.net/"), (None, "x://a.net/"), (3, f"x://a.net{long_path}"), (3, "x://b.org")]
+    rows = [(1, None), (2, ""), *[(None, "x://a.net/")] * 2, (3, f"x://a.net{long_path}"), (3, "x://b.org")]
     odd_rules = [(BLOCK, "net", None, None), (BLOCK, "net", None, None), (None, "org", "", 0), (BLOCK, None, "", 0)]
     rules = frame(spark, odd_rules, "action string, host string, path string, priority int")
     odd_pages = with_clashing_columns(pages(spark, rows))
