@@ -1,8 +1,8 @@
 """From raw documents to training sequences: identify, deduplicate, decontaminate, redact and pack.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
-return the columns of their input. Null and empty texts go in the first stage, and repeated rows in the second;
-what a later stage does with them on its own is stated by its operator. An empty table gives an empty table.
+return the columns of their input, whatever further ones it has. Every stage takes texts whole, however long they
+are, and gives an empty table for an empty one.
 """
 
 from __future__ import annotations
@@ -20,22 +20,35 @@ from lakedock.session import Scratch
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop the documents that are not recognisably in one of the languages that the corpus is labelled with."""
+    """Drop the documents that are not recognisably in one of the languages that the corpus is labelled with.
+
+    Texts that are null or have no letter go. A null ``lang`` only keeps a row out of training, and repeated
+    rows share their fate.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id from each group of near-duplicates."""
+    """Keep the document with the smallest id from each group of near-duplicates.
+
+    Of repeated rows one stays. Null and empty texts form one group, and a null id counts as the greatest.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop the documents that hold a passage of the table ``benchmark``."""
+    """Drop the documents that hold a passage of the table ``benchmark``.
+
+    Null and empty texts stay, and rows with a null or repeated id are each judged by their own text.
+    """
     return decontaminate(docs, read_corpus_table(spark, tables, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Replace secrets by a placeholder, and bring ``n_chars`` up to date where there is such a column."""
+    """Replace secrets by a placeholder, and bring ``n_chars`` up to date where there is such a column.
+
+    Every row stays, repeated ones too, and a null text stays null.
+    """
     redacted = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -43,7 +56,10 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Cut the documents into sequences of token ids whose lengths are powers of two up to 2,048."""
+    """Cut the documents into sequences of token ids whose lengths are powers of two up to 2,048.
+
+    Every row is packed, repeated ones too. A null or empty text gives just the id that ends a document.
+    """
     return pack(docs).withColumns({"ids_crc32": F.crc32("ids"), "offset": F.lit(0).cast("bigint")})
 
 
