@@ -65,11 +65,14 @@ def clean_lake(
         for zone in places.values():
             zone.recover(spark)
         before = materialize(_holdings(spark, places), "holdings")
-        deliveries = before.groupBy(*DELIVERY_KEY).agg(F.max("time").alias("time"), F.sum("n_records").alias("n_before"))
+        deliveries = before.groupBy(*DELIVERY_KEY).agg(
+            F.max("time").alias("time"), F.sum("n_records").alias("n_before")
+        )
         deliveries, complete = with_archived(deliveries, lake.archive), F.col("archived")
         if lake.manifest:
             recorded = manifest_table(lake.manifest).read(spark).select(*DELIVERY_KEY, zones.BATCH)
-            deliveries, complete = deliveries.join(recorded, _DELIVERY, "left"), complete | F.col(zones.BATCH).isNotNull()
+            deliveries = deliveries.join(recorded, _DELIVERY, "left")
+            complete |= F.col(zones.BATCH).isNotNull()
         is_old = F.col("time") < F.lit(cutoff).cast("timestamp_ntz")
         state = F.when(complete, "complete").when(is_old, _REMOVED).otherwise("recent")
         states = materialize(deliveries.select(*DELIVERY_KEY, state.alias("state"), "n_before"), "states")

@@ -34,6 +34,9 @@ FILES_PER_BATCH = 20_000
 # At Spark's 4 MB per file, a crowd of small files inflates the splits until one task gets all large ones.
 _OPEN_COST = "256KB"
 
+# The columns of a manifest that say which batch holds a delivery.
+PLACEMENTS = "source string, file_name string, batch int"
+
 _COUNT_OF_STAGE = {"raw": "n_rows", VALID: "n_valid", INVALID: "n_invalid"}
 _REFUSALS_LOGGED = 20
 
@@ -106,8 +109,7 @@ def publish_files(run: Run, files: DataFrame, lake: Lake, feed: Feed, batch: int
 def _place(deliveries: DataFrame, n_deliveries: int, manifest: str) -> tuple[DataFrame, list[int]]:
     """Record a ``batch`` for each delivery: the one that it has, or else a new one. Returns them and those batches."""
     spark = deliveries.sparkSession
-    schema = "source string, file_name string, batch int"
-    table = MergedTable(manifest, schema, lambda rows: greatest_per_key(rows, DELIVERY_KEY, [zones.BATCH]))
+    table = MergedTable(manifest, PLACEMENTS, lambda rows: greatest_per_key(rows, DELIVERY_KEY, [zones.BATCH]))
     recorded = table.read(spark)
     first_new = (recorded.agg(F.max(zones.BATCH)).first()[0] or 0) + 1
     new_batch = first_new + F.pmod(F.xxhash64(*DELIVERY_KEY), max(1, -(-n_deliveries // FILES_PER_BATCH))).cast("int")

@@ -20,7 +20,8 @@ class Lake:
         archive: ingested files, unchanged, in one folder per source. A name that is here is never
             ingested again for that source. It must be on the same file system as ``ingress``.
         audit: if given, a Parquet table that gets the outcome of every stage for every file.
-        manifest: a table of each published file's size, row counts and batch. Batch launches need it.
+        manifest: a table of each published file's size, row counts and batch. Launches and
+            ``publish_rows`` need it.
     """
 
     ingress: str

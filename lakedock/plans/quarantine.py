@@ -35,7 +35,9 @@ def hold_or_publish(rows: DataFrame, verdicts: DataFrame, lake: Lake, quarantine
         batch = F.pmod(F.xxhash64(*DELIVERY_KEY), max(n_batches, 1)).cast("int")
         placed = rows.join(held, _DELIVERY, "left_semi").withColumn(zones.BATCH, batch)
         batches = sorted({*range(n_batches), *zones.batch_numbers(spark, quarantine.path)})
-        quarantine.replace_deliveries(verdicts, batches, placed.hint("rebalance", zones.BATCH) if n_batches > 1 else placed)
+        if n_batches > 1:
+            placed = placed.hint("rebalance", zones.BATCH)
+        quarantine.replace_deliveries(verdicts, batches, placed)
 
 
 def release(quarantine: zones.Zone, limits: DataFrame, lake: Lake) -> int:
@@ -61,7 +63,8 @@ def release(quarantine: zones.Zone, limits: DataFrame, lake: Lake) -> int:
 def limits_in_force(feed_rules: DataFrame, revised_limits: DataFrame) -> DataFrame:
     """Each source's limit: the revised one where it has one, even if that is null."""
     columns = ("source", "max_invalid_share")
-    return feed_rules.join(revised_limits, "source", "left_anti").select(*columns).unionByName(revised_limits.select(*columns))
+    unrevised = feed_rules.join(revised_limits, "source", "left_anti")
+    return unrevised.select(*columns).unionByName(revised_limits.select(*columns))
 
 
 @table_query
@@ -85,4 +88,5 @@ def quarantine_release(spark: SparkSession, tables: str, output: str | None = No
     counts = {f"n_{place}": F.count_if(F.col("flag") == place) for place in (VALID, INVALID, "quarantined")}
     sizes = records.groupBy(*DELIVERY_KEY).agg(*(count.alias(name) for name, count in counts.items()))
     status = F.when(F.col("verdict") == PASSED, PASSED).when(F.col("n_quarantined") > 0, HELD).otherwise("released")
-    return sizes.join(verdicts.select(*DELIVERY_KEY, "verdict"), _DELIVERY).select(*DELIVERY_KEY, status.alias("status"), *counts)
+    judged = sizes.join(verdicts.select(*DELIVERY_KEY, "verdict"), _DELIVERY)
+    return judged.select(*DELIVERY_KEY, status.alias("status"), *counts)

@@ -11,13 +11,14 @@ from lakedock.catalog import DELIVERY_KEY, FAILED, INVALID, VALID
 from lakedock.functions.rules import side_counts
 from lakedock.operators.split import split
 from lakedock.plans.batch import manifest_table
-from lakedock.plans.deliveries import FILES_PER_BATCH, zone_sizes
+from lakedock.plans.deliveries import FILES_PER_BATCH, PLACEMENTS, zone_sizes
 from lakedock.plans.lake import Lake
 from lakedock.plans.run import Run, log
 from lakedock.session import Scratch, materialize, materialize_measured
 from lakedock.sources import zones
 from lakedock.sources.feeds import CATALOG_FEED, Feed, with_rows_of
 from lakedock.sources.files import inspected, list_files
+from lakedock.sources.readers import no_rows
 
 _DELIVERY = list(DELIVERY_KEY)
 _STAGES = ("raw", VALID, INVALID)
@@ -80,12 +81,13 @@ def replay_archive(
             run.audit(judged.where(F.col("detail").isNotNull()), "guard", FAILED, detail=F.col("detail"))
 
         usable = judged.where(F.col("detail").isNull() & F.col("has_rows"))
-        due = reduce(DataFrame.unionByName, (_due(some, feed) for some in _in_portions(usable, n["files"], files_per_scan)))
+        portions = _in_portions(usable, n["files"], files_per_scan)
+        due = reduce(DataFrame.unionByName, (_due(portion, feed) for portion in portions))
         missing = {
             f"missing_{stage}": F.greatest(F.col(f"due_{stage}") - F.coalesce(f"n_{stage}", F.lit(0)), F.lit(0))
             for stage in _STAGES
         }
-        recorded = manifest_table(lake.manifest).read(spark) if lake.manifest else due.limit(0).withColumn("batch", F.lit(0))
+        recorded = manifest_table(lake.manifest).read(spark) if lake.manifest else no_rows(spark, PLACEMENTS)
         damaged = (
             due.join(zone_sizes(spark, lake, feed), _DELIVERY, "left")
             .select(*DELIVERY_KEY, *(value.alias(name) for name, value in missing.items()))

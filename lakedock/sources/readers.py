@@ -24,7 +24,9 @@ USUAL_MAX_FIELDS = 20_480
 Result = TypeVar("Result")
 
 
-def at_any_width(spark: SparkSession, paths: Sequence[str], work: Callable[[int], Result], multi_line: bool = False) -> Result:
+def at_any_width(
+    spark: SparkSession, paths: Sequence[str], work: Callable[[int], Result], multi_line: bool = False
+) -> Result:
     """Do repeatable ``work`` that parses the CSV files ``paths`` with room for a given number of fields.
 
     If a record is too wide for the usual room, the files' commas are counted and the work is repeated with

@@ -244,7 +244,7 @@ def test_republishing_clears_a_side_that_gets_no_rows(spark, lake):
 
 def test_republishing_writes_only_the_batches_that_hold_the_deliveries(spark, lake, monkeypatch):
     monkeypatch.setattr(deliveries, "FILES_PER_BATCH", 4)
-    rows = frame(spark, [raw_row(file_name=str(n), image=image) for n in range(12) for image in ("x", None)], "catalog_rows")
+    rows = frame(spark, [raw_row(file_name=str(n), image=i) for n in range(12) for i in ("x", None)], "catalog_rows")
     publish_rows(rows, lake)
     before, published = files_under(lake.valid, lake.invalid), sides(spark, lake)
     publish_rows(rows.where("file_name = '5' AND image IS NOT NULL"), lake)

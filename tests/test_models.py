@@ -80,7 +80,7 @@ def test_a_category_depends_on_the_names_words_alone(spark, tmp_path):
     categories.train(frame(spark, taught, "name string, category string"), str(tmp_path))
     names = [("KETTLE, new",), ("kettle",), ("x " * 20_000 + "kettle",), ("",), ("???",), ("unheard of",), (None,)]
     predicted = categories.predict(frame(spark, names, "name string"), str(tmp_path))
-    assert bag(predicted) == Counter((*name, found) for name, found in zip(names, ["", "", "", "phones", "phones", "phones"]))
+    assert bag(predicted) == Counter((*name, found) for name, found in zip(names, [""] * 3 + ["phones"] * 3))
 
 
 def test_every_word_counts_among_forty_thousand_categories(spark, tmp_path):

@@ -173,7 +173,8 @@ def test_the_stream_sees_every_file_drains_ingress_and_leaves_no_scratch(spark,
     assert bag(read_sides(spark, lake).select("source", "product_id")) == {("_b", "1"): 1, ("wide", "2"): 1}
     assert set(files_under(lake.ingress)) == {empty} and len(files_under(lake.archive)) == 2
     assert files_under(lake.audit) == audit and not list((tmp_path / "shared").iterdir())
-    run_monitor.start_run_monitor(arriving_rows(spark, lake.audit, "run_events"), states, f"{states}-checkpoint").awaitTermination()
+    events = arriving_rows(spark, lake.audit, "run_events")
+    run_monitor.start_run_monitor(events, states, f"{states}-checkpoint").awaitTermination()
     attempts = run_monitor.read_attempt_states(spark, states).groupBy("source").agg(F.max_by("state", "last_event_at"))
     assert bag(attempts) == {("shop", "failed"): 1, ("_b", "completed"): 1, ("wide", "completed"): 1}
 

@@ -97,5 +97,6 @@ def test_a_release_that_stops_is_repeated_without_doubling(spark, lake, monkeypa
     with stopped_while_rewriting(monkeypatch, held.path):
         quarantine.release(held, limit(0.5), lake)
     assert quarantine.release(held, limit(0.5), lake) == 0
-    assert bag(zone_sizes(spark, lake).select("file_name", "n_valid", "n_invalid")) == {("passed", 3, 1): 1, ("released", 1, 1): 1}
+    sizes = zone_sizes(spark, lake).select("file_name", "n_valid", "n_invalid")
+    assert bag(sizes) == {("passed", 3, 1): 1, ("released", 1, 1): 1}
     assert bag(held.read(spark).select("file_name", "delivered_at")) == {("held", datetime(2024, 1, 1)): 3}
