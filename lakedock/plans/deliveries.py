@@ -7,8 +7,10 @@ to the zones, and a large file is handled by as many tasks as it has splits.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,15 +95,20 @@ def publish_files(run: Run, files: DataFrame, lake: Lake, feed: Feed, batch: int
         raw_zone.write_batch(rows, batch)
         return tally
 
-    with run.auditing_together():
+    with run.auditing_together(), ThreadPoolExecutor() as pool:
         with preferring(spark, "spark.sql.files.openCostInBytes", _OPEN_COST), run.stage("raw", files):
-            tally = with_rows_of(files.where("has_rows"), feed, write_raw)
+            raw_tally = with_rows_of(files.where("has_rows"), feed, write_raw)
             raw = raw_zone.read(spark, [batch])
+            # Both sides and the counts depend on the raw copy alone, so their jobs run side by side.
+            writes = [
+                (side, tally, pool.submit(inheritable_thread_target(spark)(zone.write_batch), rows, batch))
+                for side, zone, rows, tally in _tallied_sides(raw, lake, feed)
+            ]
             counts = _count(raw, files, feed)
-            _confirm(run, "raw", tally.get, counts)
-        for side, zone, rows, tally in _tallied_sides(raw, lake, feed):
+            _confirm(run, "raw", raw_tally.get, counts)
+        for side, tally, write in writes:
             with run.stage(side, files):
-                zone.write_batch(rows, batch)
+                write.result()
                 _confirm(run, side, tally.get, counts)
     return counts.deliveries
 

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakedock.catalog import DELIVERY_KEY, FAILED, OK
-from lakedock.sources.readers import read_parquet
+from lakedock.sources import storage
+from lakedock.sources.readers import no_rows, read_parquet
 from lakedock.sources.sinks import Layout, write_parquet
 from lakedock.sources.tables import SCHEMAS
 
@@ -102,5 +103,7 @@ class Run:
 
 
 def read_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The events of all runs that have used this audit folder."""
+    """The events of all runs that have used this audit folder; none before the first."""
+    if not storage.exists(spark, folder):
+        return no_rows(spark, SCHEMAS["run_events"])
     return read_parquet(spark, folder, SCHEMAS["run_events"])

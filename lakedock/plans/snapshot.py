@@ -10,7 +10,7 @@ from lakedock.functions.times import in_utc
 from lakedock.plans.lake import Lake
 from lakedock.plans.run import log_success, read_audit
 from lakedock.session import Scratch, materialize
-from lakedock.sources import storage, zones
+from lakedock.sources import zones
 from lakedock.sources.feeds import CATALOG_FEED
 from lakedock.sources.files import list_files, list_tree, with_first_line
 from lakedock.sources.lines import read_numbered_lines
@@ -63,8 +63,7 @@ def write_snapshot(
         waiting = materialize(list_files(spark, lake.ingress), "ingress")
         archived = materialize(list_files(spark, lake.archive), "archive")
         log_files = materialize(list_tree(spark, logs), "logs") if logs else waiting.limit(0)
-        has_audit = lake.audit is not None and storage.exists(spark, lake.audit)
-        events = read_audit(spark, lake.audit) if has_audit else no_rows(spark, SCHEMAS["run_events"])
+        events = read_audit(spark, lake.audit) if lake.audit else no_rows(spark, SCHEMAS["run_events"])
         contents = {
             "deliveries": with_first_line(waiting).select(
                 _file_id("delivery_id"), *DELIVERY_KEY, F.col("modified_at").alias("arrived_at"), "header"

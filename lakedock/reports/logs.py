@@ -1,4 +1,7 @@
-"""Reports on the ingest's text logs, given as numbered lines. A long log is scanned in blocks."""
+"""Reports on the ingest's text logs, given as numbered lines. A long log is scanned in blocks.
+
+That scan reads its input twice, so the lines are parsed once and stored first.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakedock.functions.text import null_if_empty
 from lakedock.operators.running import LastSeen, line_block, with_running
-from lakedock.session import output_folder
+from lakedock.session import Scratch, materialize, output_folder
 from lakedock.sources.readers import read_parquet
 from lakedock.sources.sinks import write_parquet
 from lakedock.sources.tables import read_table, table_query
@@ -54,10 +57,11 @@ def _first_word(text: Column) -> Column:
 
 def log_entries(lines: DataFrame) -> DataFrame:
     """One row per entry, with the file being worked on and the number of trace lines that follow it."""
+    parsed = materialize(_parsed(lines), "log-lines")
     is_entry = F.col("logged_at").isNotNull()
     scans = {"entry_no": LastSeen(F.when(is_entry, F.col("line_no"))), "input_file": LastSeen(_after(_STARTING))}
     entries = (
-        with_running(_parsed(lines), ["log_id"], ["line_no"], scans, include_current=True)
+        with_running(parsed, ["log_id"], ["line_no"], scans, include_current=True)
         .where(F.col("entry_no").isNotNull())
         .groupBy("log_id", F.col("entry_no").alias("line_no"))
         .agg(
@@ -83,15 +87,16 @@ def log_entries(lines: DataFrame) -> DataFrame:
 def log_to_audit(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store the logs as a table of entries with time, level, file, step and row count."""
     output = output_folder(spark, tables, output, "log-entries")
-    entries = log_entries(read_table(spark, tables, "log_lines"))
-    write_parquet(entries, output)
+    with Scratch(spark):
+        entries = log_entries(read_table(spark, tables, "log_lines"))
+        write_parquet(entries, output)
     return read_parquet(spark, output, entries.schema)
 
 
 def run_outcomes(lines: DataFrame) -> DataFrame:
     """One row per run, which lasts from a starting message to the log's next one or its end."""
     message, failure = F.col("message"), _after(_FAILURE)
-    entries = _parsed(lines).where(F.col("logged_at").isNotNull())
+    entries = materialize(_parsed(lines).where(F.col("logged_at").isNotNull()), "log-entries")
     start = LastSeen(F.when(message.startswith(_STARTING), F.col("line_no")))
     outcome = (
         F.when(F.bool_or(F.col("level").isin("ERROR", "CRITICAL")), "failed")

@@ -76,14 +76,17 @@ class Feed:
 
     def refusal(self) -> Column:
         """Why a file, given as a row of ``inspected``, cannot be ingested; null if it can."""
-        verdict = headers.header_verdict(headers.header_names(F.col("header")), self.columns, self.required)
         usable = [headers.STANDARD] if self.exact_header else [headers.STANDARD, headers.NONSTANDARD]
+        # As the one element of an array, the header is parsed and judged once, however often it is referred to.
+        names = F.array(headers.header_names(F.col("header")))
+        verdicts = F.transform(names, lambda own: headers.header_verdict(own, self.columns, self.required))
+        objections = F.transform(verdicts, lambda own: F.when(~own.isin(usable), F.concat(F.lit("header: "), own)))
         # Spark silently passes over hidden files, and Hadoop cannot open a name with a colon.
         unreadable_name = F.col("file_name").rlike(r"^[._]|:|\._COPYING_\z")
         return (
             F.when(F.col("read_error").isNotNull(), F.concat(F.lit("unreadable: "), "read_error"))
             .when(unreadable_name, "unreadable: Spark cannot read a file of this name")
-            .when(~verdict.isin(usable), F.concat(F.lit("header: "), verdict))
+            .otherwise(objections[0])
         )
 
 
