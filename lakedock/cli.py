@@ -99,7 +99,7 @@ def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table up to date from Parquet files of raw rows or audit events as they land."""
     table, start = _FOLLOWERS[args.job]
-    inputs = [arriving_rows(spark, args.landing, table)]
+    inputs = [arriving_rows(spark, args.landing, table, move_to=args.move_to, max_age_days=args.max_age_days)]
     if start is counts.start_rule_violations:
         if not args.tables:
             raise ValueError("This job needs --tables, the folder that holds feed_rules")
@@ -153,6 +153,8 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("landing", "output", "checkpoint"):
         follow.add_argument(name)
     follow.add_argument("--tables", metavar="FOLDER", help="where feed_rules lies, for rule-violations")
+    follow.add_argument("--move-to", metavar="FOLDER", help="move finished files here, so that they are listed no more")
+    follow.add_argument("--max-age-days", type=int, default=36_500, help="forget and skip older files")
 
     queries = dict(sorted(table_queries().items()))
     listing = "\n".join(f"  {name}\n      {_summary(query)}" for name, query in queries.items())

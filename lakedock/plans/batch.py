@@ -9,7 +9,8 @@ three steps, and wherever it stops it is simply repeated:
 2. It adds the files to the manifest, all at once. From then on their batches never change.
 3. It moves the files to the archive. A retry only moves those that the manifest already has.
 
-Run one launch per lake at a time.
+A mark in the manifest's folder says up to which batch all files are archived. A launch reads only the
+entries beyond it, so its cost doesn't grow with the lake's history. Run one launch per lake at a time.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from lakedock.plans.run import Run, log
 from lakedock.session import Scratch, materialize_measured
 from lakedock.sources import storage, zones
 from lakedock.sources.feeds import CATALOG_FEED, Feed
-from lakedock.sources.files import changed_files, list_files, move_files, path_under
+from lakedock.sources.files import changed_files, list_files, move_files, path_under, with_archived
 from lakedock.sources.merged_table import MergedTable
 
 MANIFEST_COLUMNS = (*DELIVERY_KEY, "n_bytes", "n_rows", "n_valid", "n_invalid")
@@ -38,6 +39,8 @@ MANIFEST_COLUMNS = (*DELIVERY_KEY, "n_bytes", "n_rows", "n_valid", "n_invalid")
 # What tells one version of a file from the next.
 VERSION = ("n_bytes", "modified_at")
 
+_SETTLED_MARK = "_archived-through-"
+
 
 @dataclass(frozen=True)
 class Launch:
@@ -79,17 +82,22 @@ def ingest_listed(waiting: DataFrame, lake: Lake, feed: Feed, files_per_batch: i
     with Run(storage.join(lake.ingress, "*", feed.pattern), lake.audit) as run:
         with run.stage("guard"):
             manifest = _open_manifest(spark, lake)
-            recorded = manifest.read(spark)
+            settled = _last_settled_batch(spark, lake)
+            recorded = manifest.read(spark, among=F.col("batch") > settled)
+            n_recorded, last_recorded = recorded.agg(F.count("*"), F.coalesce(F.max("batch"), F.lit(settled))).first()
             judged, n_files = _admit_waiting(run, waiting, recorded, lake, feed)
             files = judged.where(F.col("status") == OK).drop("status", "detail")
             n_needed = math.ceil(n_files["unpublished"] / files_per_batch)
-            batches = _batches_to_write(recorded, lake, n_needed)
+            batches = _batches_to_write(spark, last_recorded, lake, n_needed)
 
         if batches:
             unpublished = files.where(F.col("published_version").isNull())
             _record(run, _publish(run, unpublished, batches, n_needed, lake, feed), manifest)
         if n_files[OK]:
             _archive(run, files, lake)
+            moved_all = n_files[OK] == n_recorded + n_files["unpublished"]
+            waiting_in = None if moved_all else _first_unarchived_batch(recorded, lake)
+            _mark_settled(spark, lake, settled, batches.stop - 1 if waiting_in is None else waiting_in - 1)
         else:
             log.info("ABORTING: no file to ingest")
     return Launch(run.run_id, n_files[OK], n_files[SKIPPED], n_files[FAILED]), judged.where(F.col("status") != OK)
@@ -106,6 +114,24 @@ def _open_manifest(spark: SparkSession, lake: Lake) -> MergedTable:
     return manifest_table(lake.manifest)
 
 
+def _last_settled_batch(spark: SparkSession, lake: Lake) -> int:
+    marks = storage.matching(spark, lake.manifest, f"{_SETTLED_MARK}*")
+    return max((int(mark.rpartition("-")[2]) for mark in marks), default=0)
+
+
+def _first_unarchived_batch(recorded: DataFrame, lake: Lake) -> int | None:
+    files = with_archived(recorded.select(*DELIVERY_KEY, "batch"), lake.archive)
+    return files.where(~F.col("archived")).agg(F.min("batch")).first()[0]
+
+
+def _mark_settled(spark: SparkSession, lake: Lake, before: int, now: int) -> None:
+    old, new = (storage.join(lake.manifest, f"{_SETTLED_MARK}{batch}") for batch in (before, now))
+    if now > before and before:
+        storage.move(spark, old, new)
+    elif now > before:
+        storage.make_mark(spark, new)
+
+
 def _admit_waiting(
     run: Run, waiting: DataFrame, recorded: DataFrame, lake: Lake, feed: Feed
 ) -> tuple[DataFrame, dict[str, int]]:
@@ -117,10 +143,11 @@ def _admit_waiting(
     return admit(run, files, feed, lake.archive, resent, unpublished=unpublished)
 
 
-def _batches_to_write(recorded: DataFrame, lake: Lake, n_needed: int) -> range:
+def _batches_to_write(spark: SparkSession, last_recorded: int, lake: Lake, n_needed: int) -> range:
     """The next numbers: as many as are needed, and at least all those that a stopped launch began."""
-    last_recorded = recorded.agg(F.max("batch")).first()[0] or 0
-    last_begun = max(zones.batch_numbers(recorded.sparkSession, lake.raw), default=0)
+    last_begun = last_recorded
+    while zones.has_batch(spark, lake.raw, last_begun + 1):
+        last_begun += 1
     return range(last_recorded + 1, max(last_recorded + n_needed, last_begun) + 1)
 
 

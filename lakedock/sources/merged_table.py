@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from itertools import count, takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from lakedock.sources import storage
 from lakedock.sources.readers import no_rows
@@ -54,8 +54,9 @@ class MergedTable:
     fan_in: int = 16
     grace: int = 16
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, _live(self._parts(spark)))
+    def read(self, spark: SparkSession, among: Column | None = None) -> DataFrame:
+        """The table, or the fold of only those stored rows that meet ``among``, which lets the scan skip the rest."""
+        return self._read(spark, _live(self._parts(spark)), among)
 
     def merge(self, rows: DataFrame) -> None:
         """Insert the new keys of ``rows`` and fold the others into their stored rows."""
@@ -92,10 +93,11 @@ class MergedTable:
         live = _live(parts)
         return list(takewhile(lambda part: times_folded(part) <= times_folded(live[0]), live))
 
-    def _read(self, spark: SparkSession, parts: list[_Part]) -> DataFrame:
+    def _read(self, spark: SparkSession, parts: list[_Part], among: Column | None = None) -> DataFrame:
         if not parts:
             return no_rows(spark, self.schema)
         rows = spark.read.schema(self.schema).parquet(*(storage.literal(self._folder(part.slot)) for part in parts))
+        rows = rows if among is None else rows.where(among)
         return rows if len(parts) == 1 else self.fold(rows)
 
     def _add(self, rows: DataFrame, parts: list[_Part], first: int | None = None) -> list[_Part]:

@@ -34,6 +34,11 @@ def batch_numbers(spark: SparkSession, zone: str) -> list[int]:
     return sorted(int(name.removeprefix(f"{BATCH}=")) for name in names if name.startswith(f"{BATCH}="))
 
 
+def has_batch(spark: SparkSession, zone: str, batch: int) -> bool:
+    """Asks for one folder, which costs the same however many the zone has."""
+    return storage.exists(spark, _batch_folder(zone, batch))
+
+
 def _batch_folder(zone: str, batch: int) -> str:
     return storage.join(zone, f"{BATCH}={batch}")
 
@@ -48,8 +53,11 @@ class Zone:
 
     def read(self, spark: SparkSession, batches: Iterable[int] | None = None) -> DataFrame:
         """The records of some or all batches, with their ``batch``; none before the first is written."""
-        present, schema = batch_numbers(spark, self.path), f"{self.schema}, {BATCH} int"
-        chosen = present if batches is None else sorted(set(batches).intersection(present))
+        if batches is None:
+            chosen = batch_numbers(spark, self.path)
+        else:
+            chosen = [batch for batch in batches if has_batch(spark, self.path, batch)]
+        schema = f"{self.schema}, {BATCH} int"
         if not chosen:
             return no_rows(spark, schema)
         reader = spark.read.format("parquet").schema(schema).option("basePath", self.path)
@@ -71,7 +79,7 @@ class Zone:
         """
         spark = deliveries.sparkSession
         self.recover(spark)
-        if set(batches).isdisjoint(batch_numbers(spark, self.path)):
+        if not any(has_batch(spark, self.path, batch) for batch in batches):
             if batches and rows is not None:
                 self._write(rows, self.path, Layout(folders=[BATCH], replaces="folders"))
             return

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from lakedock.functions.times import day_of, month_of
 from lakedock.operators.split import split
 from lakedock.session import materialize_measured
 from lakedock.sources import storage
-from lakedock.sources.readers import no_rows, read_parquet
+from lakedock.sources.readers import no_rows
 from lakedock.sources.sinks import Layout, write_parquet
 from lakedock.streaming.runner import start
 
@@ -22,8 +23,13 @@ _NOTICE = [*PRODUCT_KEY, "day"]
 _SCHEMA = "source string, product_id string, day date, month string"
 
 
-def _issued(spark: SparkSession, folder: str) -> DataFrame:
-    return read_parquet(spark, folder, _SCHEMA) if storage.exists(spark, folder) else no_rows(spark, _SCHEMA)
+def _issued(spark: SparkSession, folder: str, months: Iterable[str] | None = None) -> DataFrame:
+    """The notices of some or all months. The folders of other months are not even listed."""
+    wanted = [folder] if months is None else [storage.join(folder, f"month={month}") for month in sorted(months)]
+    present = [storage.literal(path) for path in wanted if storage.exists(spark, path)]
+    if not present:
+        return no_rows(spark, _SCHEMA)
+    return spark.read.schema(_SCHEMA).option("basePath", folder).parquet(*present)
 
 
 def issue_notices(due: DataFrame, folder: str) -> None:
@@ -33,7 +39,7 @@ def issue_notices(due: DataFrame, folder: str) -> None:
     due, span = materialize_measured(due, "notices", days=F.collect_set(F.col("day").cast("string")))
     months = {day.rpartition("-")[0] for day in span["days"]}
     days = [date.fromisoformat(day) for day in span["days"]]
-    issued = _issued(due.sparkSession, folder).where(F.col("month").isin(*months) & F.col("day").isin(days))
+    issued = _issued(due.sparkSession, folder, months).where(F.col("day").isin(days))
     fresh = due.join(issued, _NOTICE, "left_anti").hint("rebalance", "month").sortWithinPartitions("month", "day")
     write_parquet(fresh, folder, Layout(folders=["month"], replaces="nothing"))
 

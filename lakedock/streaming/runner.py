@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from lakedock.session import Scratch, listing_per_core
 from lakedock.sources import storage
@@ -13,15 +13,27 @@ from lakedock.sources.merged_table import MergedTable
 from lakedock.sources.tables import SCHEMAS
 
 
-def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes every new file. By default Spark skips those a week older than the newest."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader if max_files_per_batch is None else reader.option("maxFilesPerTrigger", max_files_per_batch)
-
-
-def arriving_rows(spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream with the columns of the lake's ``table``."""
-    return file_stream(spark, max_files_per_batch).schema(SCHEMAS[table]).parquet(storage.literal(folder))
+def arriving_rows(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    max_files_per_batch: int | None = None,
+    *,
+    move_to: str | None = None,
+    max_age_days: int = 36_500,
+) -> DataFrame:
+    """The Parquet files that land in ``folder``, as a stream with the columns of the lake's ``table``.
+
+    By default every file is taken, however old, and stays. Two options keep a long-running stream's cost flat:
+    with ``move_to`` finished files go to that folder and are listed no more, and Spark forgets the names of
+    those that are ``max_age_days`` older than the newest, but also skips any that lands with such a time.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", f"{max_age_days}d")
+    if max_files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    if move_to is not None:
+        reader = reader.options(cleanSource="archive", sourceArchiveDir=move_to)
+    return reader.parquet(storage.literal(folder))
 
 
 def start(

@@ -155,6 +155,7 @@ def test_a_launch_that_stopped_among_the_moves_is_finished_without_new_writes(sp
     assert listing(lake.archive) == {f"moved/{name(1)}", f"stuck/{name(1)}"}
     assert listing(lake.ingress) == {f"stuck/{name('resent')}"}
     assert files_under(lake.raw, lake.valid, lake.invalid, lake.manifest) == written
+    assert ingest_batch(spark, lake).n_refused == 1
     assert sides(spark, lake).total() == manifest(spark, lake).total() == 3
 
     with pytest.raises(ValueError, match="would replace its batches"):
@@ -163,6 +164,21 @@ def test_a_launch_that_stopped_among_the_moves_is_finished_without_new_writes(sp
         publish_rows(raw(spark, lake), lake)
 
 
+def test_a_launch_reads_no_settled_entry_of_the_manifest(spark, lake, monkeypatch):
+    admit, consulted = batch._admit_waiting, []
+
+    def remember(run, waiting, recorded, *rest):
+        consulted.append(recorded.count())
+        return admit(run, waiting, recorded, *rest)
+
+    monkeypatch.setattr(batch, "_admit_waiting", remember)
+    for tag in (1, 2, 3):
+        put(lake.ingress, f"shop/{name(tag)}", catalog_file((str(tag), "a.jpg")))
+        ingest_batch(spark, lake)
+    assert consulted == [0, 0, 0] and sides(spark, lake).total() == manifest(spark, lake).total() == 3
+    assert [path.name for path in Path(lake.manifest).glob("_*")] == ["_archived-through-3"]
+
+
 def test_a_file_replaced_during_a_launch_stays_and_is_recorded_once(spark, lake, monkeypatch):
     corrected = catalog_file(("1", "a.jpg"), ("2", "b.jpg"))
     put(lake.ingress, f"shop/{name(1)}", catalog_file(("1", "")))

@@ -127,6 +127,17 @@ def test_run_monitor(spark, tmp_path):
     assert bag(run_monitor.read_attempt_states(spark, output)) == expected
 
 
+def test_finished_files_can_be_moved_out_of_the_landing_folder(spark, tmp_path):
+    landing, output, done = (str(tmp_path / name) for name in ("landing", "output", "done"))
+    os.makedirs(landing)
+    for part in range(3):
+        pq.write_table(arrow_table(TABLES["run_events"][part::3], SCHEMAS["run_events"]), f"{landing}/{part}.parquet")
+    events = arriving_rows(spark, landing, "run_events", max_files_per_batch=1, move_to=done)
+    run_monitor.start_run_monitor(events, output, str(tmp_path / "checkpoint")).awaitTermination()
+    assert run_monitor.read_attempt_states(spark, output).count() == len({event[:3] for event in TABLES["run_events"]})
+    assert files_under(done) and len(files_under(landing, done)) == 3
+
+
 def test_each_arriving_file_is_ingested_exactly_once(spark, lake, tmp_path):
     checkpoint = str(tmp_path / "checkpoint")
     put(lake.ingress, "shop/product_catalog_1 %.csv", catalog_file(("1", "a.jpg"), ("2", "")))
