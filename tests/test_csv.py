@@ -10,7 +10,7 @@ from lakedock import Feed, read_csv, write_csv
 from lakedock.functions import csv_line
 from lakedock.functions.text import as_published, matches_pattern
 from lakedock.sources.dialects import LOSSLESS, PUBLISHED
-from lakedock.sources.feeds import read_files
+from lakedock.sources.feeds import with_rows_of
 from lakedock.sources.files import inspected, list_files
 from lakedock.sources.files import list_tree
 from lakedock.sources.lines import read_numbered_lines
@@ -64,7 +64,8 @@ def test_the_scan_of_many_files_reads_what_the_single_file_reader_does(spark, tm
     put(tmp_path, "shop/wide.csv", "a,b,c,d,image\n1,2,3,4,5\n")
     feed = Feed(columns=("id", "name", "image"))
     with session_settings(spark, SMALL_SPLITS):
-        rows = read_files(inspected(list_files(spark, str(tmp_path))), feed).where("file_name = 'a.csv'")
+        files = inspected(list_files(spark, str(tmp_path)))
+        rows = with_rows_of(files, feed, lambda parsed: parsed.where("file_name = 'a.csv'"))
         assert bag(rows.select(*feed.columns)) == bag(read_csv(spark, str(path)))
 
 

@@ -8,7 +8,7 @@ import pytest
 from lakedock import Feed
 from lakedock.queries import table_queries
 from lakedock.reports import estimates, history, quality, raw_zone
-from lakedock.sources.feeds import read_files
+from lakedock.sources.feeds import with_rows_of
 from lakedock.sources.files import inspected, list_files
 from lakedock.sources.tables import read_table
 from tests.support import catalog_file, plan_of, put
@@ -53,6 +53,6 @@ def test_equally_wide_files_with_different_headers_share_one_scan_and_no_shuffle
     put(tmp_path, "a/1.csv", catalog_file(("1", "x")))
     put(tmp_path, "b/2.csv", "image,a,b,c,d,e,f\nx,A\n")
     files = spark.createDataFrame(inspected(list_files(spark, str(tmp_path))).toArrow())
-    plan = plan_of(read_files(files, Feed()))
+    plan = plan_of(with_rows_of(files, Feed(), lambda rows: rows))
     assert plan.count("FileScan csv") == 1
     assert "Exchange hashpartitioning" not in plan and "Python" not in plan
