@@ -1,19 +1,18 @@
 """Formatting pairs of a chosen and a rejected conversation for preference training.
 
 The turns that both have in common from the start are rendered once, as the prompt. What follows on each side is
-its completion, with a mask that is 1 on the tokens that the assistant says and 0 on all others.
+its completion, with a mask that is 1 on the tokens that the assistant says and 0 on all others. Where a pair
+forks is found from digests of its turns, so texts are shuffled once, to bring a pair together, and token ids never.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +22,10 @@ from lakedock.llm.words import in_chunks, offsets_of, ranges
 from lakedock.operators.running import Total, with_running
 from lakedock.session import Scratch, materialize
 
-PROMPT, CHOSEN, REJECTED = "prompt", "chosen", "rejected"
+PROMPT, CHOSEN, REJECTED = PARTS = ("prompt", "chosen", "rejected")
 
+_TURN = ["conv_id", "side", "turn", "digest"]
+_ROW = ["conv_id", "segment"]
 _TURNS_PER_BLOCK = 4096
 _LAST_TURN = 2**63 - 1
 
@@ -40,85 +41,93 @@ class ChatTemplate:
     missing_role: str = "user"
 
 
-def _numbered(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate) -> DataFrame:
-    """The distinct turns of both sides, with their ``place`` from 0, however the turn numbers run."""
+def _turns(conversations: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
+    role = F.coalesce(F.col("role").cast("string"), F.lit(template.missing_role))
+    return conversations.where(F.col("conv_id").isNotNull()).select(
+        "conv_id",
+        F.lit(side).alias("side"),
+        F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("turn"),
+        F.md5(F.concat_ws(" ", F.length(role), role, text_or_empty())).alias("digest"),
+        role.alias("role"),
+        text_or_empty().alias("text"),
+    )
 
-    def turns(side: DataFrame, name: str) -> DataFrame:
-        return side.where(F.col("conv_id").isNotNull()).select(
-            "conv_id",
-            F.lit(name).alias("side"),
-            F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("turn"),
-            F.coalesce(F.col("role").cast("string"), F.lit(template.missing_role)).alias("role"),
-            text_or_empty().alias("text"),
-        )
 
-    distinct = turns(chosen, CHOSEN).unionByName(turns(rejected, REJECTED)).distinct()
-    blocks = distinct.withColumn("block", F.call_function("div", F.col("turn"), F.lit(_TURNS_PER_BLOCK)))
-    ordered = materialize(blocks.withColumn("tie", F.xxhash64("role", "text")), "turns")
-    numbered = with_running(ordered, ["conv_id", "side"], ["turn", "tie"], {"place": Total(F.lit(1))})
-    return numbered.select("conv_id", "side", "place", "role", "text")
+def _placed(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The distinct turns without their texts, with their ``place`` from 0, however the turn numbers run."""
+    block = F.call_function("div", F.col("turn"), F.lit(_TURNS_PER_BLOCK)).alias("block")
+    outlines = turns.select(*_TURN, block, (F.col("role") == template.trained_role).alias("trained")).distinct()
+    outlines = materialize(outlines, "outlines")
+    return with_running(outlines, ["conv_id", "side"], ["turn", "digest"], {"place": Total(F.lit(1))})
 
 
-def _forks(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Per pair: the length ``n_prompt_turns`` of the longest common prefix, and its ``status``."""
-    turn = F.struct("role", "text")
-    aligned = turns.groupBy("conv_id", "place").agg(
-        *(F.max(F.when(F.col("side") == side, turn)).alias(side) for side in (CHOSEN, REJECTED))
+def _forks(placed: DataFrame, turns_per_row: int) -> DataFrame:
+    """Per segment of a pair: the length ``n_prompt_turns`` of the pair's longest common prefix, and its ``status``."""
+    sides, place = {side: F.col("side") == side for side in (CHOSEN, REJECTED)}, F.col("place")
+    aligned = placed.groupBy("conv_id", "place").agg(
+        *(F.max(F.when(own, F.col("digest"))).alias(side) for side, own in sides.items()),
+        *(F.bool_or(own & F.col("trained")).alias(f"{side}_replies") for side, own in sides.items()),
     )
-    place = F.col("place")
     pairs = aligned.groupBy("conv_id").agg(
+        F.count("*").alias("n_turns"),
         F.coalesce(F.min(F.when(~F.col(CHOSEN).eqNullSafe(F.col(REJECTED)), place)), F.count("*")).alias("fork"),
-        *(F.count(side).alias(f"n_{side}") for side in (CHOSEN, REJECTED)),
-        *(
-            F.max(F.when(F.col(side)["role"] == template.trained_role, place).otherwise(-1)).alias(f"last_{side}")
-            for side in (CHOSEN, REJECTED)
-        ),
+        F.least(*map(F.count, sides)).alias("shorter_side"),
+        F.least(*(F.max(F.when(F.col(f"{side}_replies"), place).otherwise(-1)) for side in sides)).alias("last_reply"),
     )
     status = (
-        F.when(F.least("n_chosen", "n_rejected") == 0, "unpaired")
-        .when(F.greatest("n_chosen", "n_rejected") == F.col("fork"), "identical")
-        .when(F.least("last_chosen", "last_rejected") < F.col("fork"), "no_reply")
+        F.when(F.col("shorter_side") == 0, "unpaired")
+        .when(F.col("n_turns") == F.col("fork"), "identical")
+        .when(F.col("last_reply") < F.col("fork"), "no_reply")
         .otherwise("ok")
     )
-    return pairs.select("conv_id", F.col("fork").alias("n_prompt_turns"), status.alias("status"))
+    segments = F.explode(F.sequence(F.lit(0), F.floor((F.col("n_turns") - 1) / turns_per_row))).alias("segment")
+    return pairs.select("conv_id", segments, status.alias("status"), F.col("fork").alias("n_prompt_turns"))
+
+
+def _part(name: str, template: ChatTemplate, turns_per_row: int) -> Column:
+    """A segment's turns in one part, each as the ``head`` that names its role and the ``body`` that is said."""
+    own = F.filter("turns", lambda turn: turn["side"] == (CHOSEN if name == PROMPT else name))
+    n_common = F.col("n_prompt_turns") - F.col("segment") * turns_per_row
+    return F.transform(
+        F.filter(own, lambda _, at: (at < n_common) == (name == PROMPT)),
+        lambda turn: F.struct(
+            F.concat(F.lit(template.opening), turn["role"], F.lit(template.separator)).alias("head"),
+            F.concat(turn["text"], F.lit(template.closing)).alias("body"),
+            (turn["role"] == template.trained_role).alias("trained"),
+        ),
+    )
+
 
+def _ids_and_mask(tokenizer: BatchTokenizer, parts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Heads and bodies are encoded apart, so that no token straddles the edge of the mask."""
+    heads, bodies, trained = parts.flatten().flatten()
+    alternating = np.arange(2 * len(heads)).reshape(2, -1).T.ravel()
+    ids, offsets = tokenizer.encode(pa.concat_arrays([heads, bodies]).take(alternating))
+    trained, mask = trained.to_numpy(zero_copy_only=False), np.zeros(len(ids), np.int8)
+    mask[ranges(offsets[1::2][trained], np.diff(offsets)[1::2][trained])] = 1
+    bounds = offsets[2 * offsets_of(parts.value_lengths().to_numpy())].astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, ids.astype(np.int32)), pa.ListArray.from_arrays(bounds, mask)
 
-def _rendered(turns: DataFrame, template: ChatTemplate, definition: str) -> DataFrame:
-    """Replace each turn's role and text by its rendered ``text``, its token ``ids`` and their ``mask``."""
-    kept = [name for name in turns.columns if name not in ("role", "text")]
+
+def _rendered(rows: DataFrame, definition: str) -> DataFrame:
+    """Turn the columns ``PARTS`` from turns into texts, and add their token ids and masks."""
+    kept = [name for name in rows.columns if name not in PARTS]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = BatchTokenizer(definition)
-        for chunk in in_chunks(batches, "body"):
-            # Heads and bodies are encoded apart, so that no token straddles the edge of the mask.
-            alternating = np.arange(2 * len(chunk)).reshape(2, -1).T.ravel()
-            ids, offsets = tokenizer.encode(pa.concat_arrays([chunk["head"], chunk["body"]]).take(alternating))
-            trained, mask = chunk["trained"].to_numpy(zero_copy_only=False), np.zeros(len(ids), np.int8)
-            mask[ranges(offsets[1::2][trained], np.diff(offsets)[1::2][trained])] = 1
-            bounds = offsets_of(np.diff(offsets[::2])).astype(np.int32)
-            yield pa.record_batch(
-                {
-                    **{name: chunk[name] for name in kept},
-                    "text": pc.binary_join_element_wise(chunk["head"], chunk["body"], ""),
-                    "ids": pa.ListArray.from_arrays(bounds, ids.astype(np.int32)),
-                    "mask": pa.ListArray.from_arrays(bounds, mask),
-                }
-            )
-
-    parts = turns.select(
-        *kept,
-        F.concat(F.lit(template.opening), "role", F.lit(template.separator)).alias("head"),
-        F.concat("text", F.lit(template.closing)).alias("body"),
-        (F.col("role") == template.trained_role).alias("trained"),
-    )
-    schema = turns.select(*kept).schema.toNullable().toDDL()
-    return parts.mapInArrow(encode, f"{schema}, text string, ids array<int>, mask array<tinyint>")
+        for chunk in in_chunks(batches, PARTS):
+            ids, masks = zip(*(_ids_and_mask(tokenizer, chunk[f"{part}_turns"]) for part in PARTS))
+            yield pa.record_batch([*(chunk[name] for name in (*kept, *PARTS)), *ids, *masks[1:]], names=names)
 
-
-def _assembled(part: str) -> list[Column]:
-    turns = F.filter("turns", lambda turn: turn["part"] == part)
-    columns = [F.array_join(turns["text"], "").alias(part), F.flatten(turns["ids"]).alias(f"{part}_ids")]
-    return columns if part == PROMPT else [*columns, F.flatten(turns["mask"]).alias(f"{part}_mask")]
+    added = {f"{part}_ids": "array<int>" for part in PARTS} | {f"{part}_mask": "array<tinyint>" for part in PARTS[1:]}
+    names = [*kept, *PARTS, *added]
+    texts = [
+        F.array_join(F.transform(part, lambda turn: F.concat(turn["head"], turn["body"])), "").alias(part)
+        for part in PARTS
+    ]
+    schema = [rows.select(*kept, *texts).schema.toNullable().toDDL(), *map(" ".join, added.items())]
+    with_turns = rows.select(*kept, *texts, *(F.col(part).alias(f"{part}_turns") for part in PARTS))
+    return with_turns.mapInArrow(encode, ", ".join(schema))
 
 
 def format_preferences(
@@ -144,19 +153,19 @@ def format_preferences(
     A text of any length is taken whole, other columns are ignored, and an empty table gives an empty result.
     """
     definition = Path(tokenizer or default_tokenizer()).read_text(encoding="utf-8")
+    turns = _turns(chosen, CHOSEN, template).unionByName(_turns(rejected, REJECTED, template))
     with Scratch(chosen.sparkSession) as scratch:
-        turns = scratch.keep(_numbered(chosen, rejected, template), "turns")
-    in_prompt = F.col("place") < F.col("n_prompt_turns")
-    parts = (
-        turns.join(materialize(_forks(turns, template), "forks"), "conv_id")
-        .where(~in_prompt | (F.col("side") == CHOSEN))
-        .withColumn("part", F.when(in_prompt, PROMPT).otherwise(F.col("side")))
-        .drop("side")
-    )
-    segment = F.call_function("div", F.col("place"), F.lit(turns_per_row)).alias("segment")
-    return (
-        _rendered(parts, template, definition)
-        .groupBy("conv_id", segment, "status", "n_prompt_turns")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "part", "text", "ids", "mask"))).alias("turns"))
-        .select("conv_id", "segment", "status", "n_prompt_turns", *chain(*map(_assembled, (PROMPT, CHOSEN, REJECTED))))
+        placed = materialize(_placed(turns, template), "places")
+        forks = scratch.keep(_forks(placed, turns_per_row), "forks")
+        # Only very long conversations have such turns, so this table is mostly small enough to be broadcast.
+        overflow = placed.select(*_TURN, F.floor(F.col("place") / turns_per_row).alias("segment"))
+        overflow = scratch.keep(overflow.where(F.col("segment") > 0), "overflow")
+    return _rendered(
+        turns.join(overflow, _TURN, "left")
+        .fillna(0, ["segment"])
+        .groupBy(*_ROW)
+        .agg(F.sort_array(F.collect_set(F.struct("turn", "digest", "side", "role", "text"))).alias("turns"))
+        .join(forks, _ROW)
+        .select(*forks.columns, *(_part(name, template, turns_per_row).alias(name) for name in PARTS)),
+        definition,
     )

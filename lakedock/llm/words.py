@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -21,17 +21,17 @@ _LOW_BYTES = np.array([256**n_bytes - 1 for n_bytes in range(9)], np.uint64)
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def chunk_ranges(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Offsets and lengths of runs of whole texts of about ``CHUNK_BYTES``, which bounds a task's work arrays."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+def chunk_ranges(*texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Offsets and lengths of runs of whole rows of about ``CHUNK_BYTES``, which bounds a task's work arrays."""
+    sizes = sum(pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64) for column in texts)
     chunk = offsets_of(sizes)[:-1] // CHUNK_BYTES
-    bounds = [*np.flatnonzero(np.diff(chunk, prepend=-1)).tolist(), len(texts)]
+    bounds = [*np.flatnonzero(np.diff(chunk, prepend=-1)).tolist(), len(sizes)]
     return ((start, end - start) for start, end in pairwise(bounds))
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def in_chunks(batches: Iterable[pa.RecordBatch], columns: Sequence[str] = ("text",)) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for offset, length in chunk_ranges(batch[column]):
+        for offset, length in chunk_ranges(*(batch[name] for name in columns)):
             yield batch.slice(offset, length)
 
 
