@@ -48,7 +48,9 @@ class LanguageModel:
             languages = pa.array([UNDETERMINED, *self.languages]).take(shares.argmax(axis=1))
             return pa.StructArray.from_arrays([languages, np.minimum(shares.max(axis=1), 1)], ["lang_pred", "score"])
 
-        return F.arrow_udf(classify, "struct<lang_pred:string,score:double>")(F.when(text.rlike(_LETTER), text))
+        # The flag keeps the optimizer from repeating this costly step, or moving it ahead of a repartition.
+        costly = F.arrow_udf(classify, "struct<lang_pred:string,score:double>").asNondeterministic()
+        return costly(F.when(text.rlike(_LETTER), text))
 
     def _shares(self, texts: pa.Array) -> np.ndarray:
         """Each text's probability for each language; zeros for a null text."""

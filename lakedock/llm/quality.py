@@ -148,7 +148,7 @@ def _block_estimates(points: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _norms(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per ``group``: the ``center`` of its vectors, and the ``whitening`` matrix, by rows, that makes them round."""
+    """Per ``group``: the ``center`` of its vectors, and the ``whitening`` matrix, by rows, that decorrelates them."""
     size = len(_features())
 
     def blend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
