@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from lakedock.functions.hashes import row_hash
 from lakedock.operators.ranking import top_per_key
+from lakedock.session import materialize
 
 _DOUBLE_BITS = 52
 
+# Two independent 64-bit hashes, which together stand for a row.
+_DIGEST = ["_high", "_low"]
+
 
 def _exponential(*values: Column) -> Column:
     """A standard exponential variate that is a function of ``values``."""
@@ -26,14 +30,18 @@ def sample_per_key(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -
     candidates but cannot be told apart by a hash, so they are counted first. Of ``m`` copies only the
     earliest ``size`` can win, and their times are generated directly: after the ``i``-th of ``m``
     exponential times, the wait for the next is exponential with rate ``m - i``.
+
+    The draw shuffles only keys and digests. A second scan then fetches the values of the winners.
     """
-    values = [F.col(name) for name in rows.columns]
+    values, digest = [F.col(name) for name in rows.columns], [F.col(name) for name in _DIGEST]
+    digested = rows.withColumns({name: row_hash(F.lit(name), *values) for name in _DIGEST})
     copy, copies = F.col("_copy"), F.col("_copies")
-    wait = _exponential(F.lit(seed), copy, *values) / (copies - copy)
+    wait = _exponential(F.lit(seed), copy, *digest) / (copies - copy)
     candidates = (
-        rows.groupBy(*values)
+        digested.groupBy(*keys, *digest)
         .agg(F.count("*").alias("_copies"))
         .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(size)) - 1)))
-        .withColumn("_time", F.sum(wait).over(Window.partitionBy(*values).orderBy(copy)))
+        .withColumn("_time", F.sum(wait).over(Window.partitionBy(*keys, *digest).orderBy(copy)))
     )
-    return top_per_key(candidates, keys, [F.col("_time"), *values], size).select(*values)
+    drawn = materialize(top_per_key(candidates, keys, [F.col("_time"), *digest], size).select(*digest), "drawn")
+    return digested.join(drawn, _DIGEST, "left_semi").distinct().join(drawn, _DIGEST).select(*values)
