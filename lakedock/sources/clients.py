@@ -9,12 +9,13 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Mapping
+from urllib.parse import urlsplit
 
 from pyarrow import fs
 from pyspark import cloudpickle
 
 # The Hadoop settings that tasks need, by the start of their names.
-SETTING_PREFIXES = ("fs.s3a.", "dfs.")
+SETTING_PREFIXES = ("fs.s3a.", "fs.azure.", "fs.gs.", "dfs.")
 
 # Hadoop's names for S3 settings, and Arrow's.
 _S3_OPTIONS = {
@@ -25,6 +26,10 @@ _S3_OPTIONS = {
     "endpoint.region": "region",
 }
 
+# The same for an Azure service principal, and for Google Cloud Storage.
+_AZURE_PRINCIPAL = {"account.oauth2.client.id": "client_id", "account.oauth2.client.secret": "client_secret"}
+_GCS_OPTIONS = {"project.id": "project_id", "auth.impersonation.service.account": "target_service_account"}
+
 
 def _s3_options(settings: Mapping[str, str], bucket: str) -> dict[str, object]:
     def setting(name: str) -> str:
@@ -43,6 +48,30 @@ def _s3_options(settings: Mapping[str, str], bucket: str) -> dict[str, object]:
     return options
 
 
+def _azure_options(settings: Mapping[str, str], host: str) -> dict[str, object]:
+    def setting(name: str) -> str:
+        return settings.get(f"fs.azure.{name}.{host}") or settings.get(f"fs.azure.{name}") or ""
+
+    match setting("account.auth.type"):
+        case "" | "SharedKey" if setting("account.key"):
+            return {"account_key": setting("account.key")}
+        case "SAS" if setting("sas.fixed.token"):
+            return {"sas_token": "?" + setting("sas.fixed.token").removeprefix("?")}
+        case "OAuth" if all(map(setting, [*_AZURE_PRINCIPAL, "account.oauth2.client.endpoint"])):
+            tenant = urlsplit(setting("account.oauth2.client.endpoint")).path.strip("/").partition("/")[0]
+            return {option: setting(name) for name, option in _AZURE_PRINCIPAL.items()} | {"tenant_id": tenant}
+    return {}
+
+
+def _gcs_options(settings: Mapping[str, str]) -> dict[str, object]:
+    options = {option: value for name, option in _GCS_OPTIONS.items() if (value := settings.get(f"fs.gs.{name}"))}
+    if settings.get("fs.gs.auth.type") == "UNAUTHENTICATED":
+        options["anonymous"] = True
+    if (root := urlsplit(settings.get("fs.gs.storage.root.url", ""))).netloc:
+        options |= {"scheme": root.scheme, "endpoint_override": root.netloc}
+    return options
+
+
 class Files:
     """File operations on qualified paths that share one client per file system."""
 
@@ -71,6 +100,11 @@ class Files:
             if options := _s3_options(self._settings, authority):
                 return fs.S3FileSystem(**options), authority
             scheme = "s3"
+        container, _, host = authority.partition("@")
+        if scheme in ("abfs", "abfss") and (options := _azure_options(self._settings, host)):
+            return fs.AzureFileSystem(host.partition(".")[0], **options), container
+        if scheme == "gs" and (options := _gcs_options(self._settings)):
+            return fs.GcsFileSystem(**options), authority
         hdfs_settings = {name: value for name, value in self._settings.items() if name.startswith("dfs.")}
         if scheme == "hdfs" and hdfs_settings:
             return fs.HadoopFileSystem(f"hdfs://{authority}", 0, extra_conf=hdfs_settings), ""

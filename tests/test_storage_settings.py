@@ -47,6 +47,42 @@ def test_endpoint_and_credentials_reach_the_client(spark, monkeypatch):
     assert files.locate("s3a://other/a.csv")[0]["secret_key"] == "made-up-key"
 
 
+@pytest.mark.parametrize(
+    ("settings", "options"),
+    [
+        (
+            {"account.key": "made-up-key", "account.key.shop.dfs.core.windows.net": "made-up-shop-key"},
+            {"account_key": "made-up-shop-key"},
+        ),
+        ({"account.auth.type": "SAS", "sas.fixed.token": "sig=made-up"}, {"sas_token": "?sig=made-up"}),
+        (
+            {
+                "account.auth.type": "OAuth",
+                "account.key": "made-up-unused-key",
+                "account.oauth2.client.id": "made-up-id",
+                "account.oauth2.client.secret": "made-up-secret",
+                "account.oauth2.client.endpoint": "https://login.example/made-up-tenant/oauth2/token",
+            },
+            {"client_id": "made-up-id", "client_secret": "made-up-secret", "tenant_id": "made-up-tenant"},
+        ),
+    ],
+)
+def test_azure_credentials_reach_the_client(spark, monkeypatch, settings, options):
+    monkeypatch.setattr(clients, "fs", SimpleNamespace(AzureFileSystem=lambda account, **given: (account, given)))
+    with session_settings(spark, {f"fs.azure.{name}": value for name, value in settings.items()}):
+        files = clients.Files(storage.hadoop_settings(spark, clients.SETTING_PREFIXES))
+    assert files.locate("abfss://lake@shop.dfs.core.windows.net/in/a.csv") == (("shop", options), "lake/in/a.csv")
+
+
+def test_google_storage_settings_reach_the_client(spark, monkeypatch):
+    monkeypatch.setattr(clients, "fs", SimpleNamespace(GcsFileSystem=dict))
+    settings = {"project.id": "shop", "auth.type": "UNAUTHENTICATED", "storage.root.url": "http://store.example:81/"}
+    with session_settings(spark, {f"fs.gs.{name}": value for name, value in settings.items()}):
+        files = clients.Files(storage.hadoop_settings(spark, clients.SETTING_PREFIXES))
+    options = {"project_id": "shop", "anonymous": True, "scheme": "http", "endpoint_override": "store.example:81"}
+    assert files.locate("gs://lake/in/a.csv") == (options, "lake/in/a.csv")
+
+
 def test_tasks_are_given_the_settings(spark, tmp_path, monkeypatch):
     given = []
 
