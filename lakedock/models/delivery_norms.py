@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakedock.catalog import CATALOG_COLUMNS, DELIVERY_KEY
-from lakedock.functions.times import hour_start, seconds_between
+from lakedock.functions.times import seconds_between
 from lakedock.operators.ranking import greatest_per_key
-from lakedock.operators.running import LastSeen, Total, with_running
+from lakedock.operators.running import LastSeen, Total, in_even_blocks, with_running
+from lakedock.operators.skew import CrowdedKeys
 from lakedock.session import materialize, output_folder
 from lakedock.sources.readers import read_parquet
 from lakedock.sources.sinks import write_parquet
@@ -36,9 +37,6 @@ _SIZE_NOISE = 0.1
 _CLOCK_NOISE = 0.25
 _SHARE_NOISE = 0.02
 
-# Deliveries are ranked in narrow bands of the score; only the bands' sizes meet in one task.
-_BLOCKS_PER_SCORE_UNIT = 1000
-
 
 def delivery_traits(rows: DataFrame) -> DataFrame:
     """One row per delivery and ``trait``: its ``value``, and the ``noise`` that chance alone explains.
@@ -52,8 +50,9 @@ def delivery_traits(rows: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"),
         *(F.avg(F.col(name).isNull().cast("int")).alias(name) for name in CATALOG_COLUMNS),
     )
-    deliveries = materialize(deliveries.withColumn("block", hour_start(time)), "deliveries")
-    paced = with_running(deliveries, ["source"], ["delivered_at", "file_name"], {"previous_at": LastSeen(time)})
+    deliveries, order = materialize(deliveries, "deliveries"), ["delivered_at", "file_name"]
+    deliveries = CrowdedKeys(deliveries, ["source"]).with_block(deliveries, order)
+    paced = with_running(deliveries, ["source"], order, {"previous_at": LastSeen(time)})
 
     def trait(name: str, value: Column, noise: Column | float) -> Column:
         return F.struct(F.lit(name).alias("trait"), value.alias("value"), F.lit(noise).alias("noise"))
@@ -111,13 +110,9 @@ def score_deliveries(traits: DataFrame, norms: DataFrame) -> DataFrame:
         )
     )
     worst = materialize(greatest_per_key(departures, DELIVERY_KEY, ["score", "reason"]), "scores")
+    order = ["score", *DELIVERY_KEY]
     ranked = with_running(
-        worst.withColumn("block", F.floor(F.col("score") * _BLOCKS_PER_SCORE_UNIT)),
-        [],
-        ["score", *DELIVERY_KEY],
-        {"rank": Total(F.lit(1))},
-        include_current=True,
-        descending=True,
+        in_even_blocks(worst, order), [], order, {"rank": Total(F.lit(1))}, include_current=True, descending=True
     )
     return ranked.select("rank", *worst.columns, (F.col("score") > UNUSUAL_SCORE).alias("unusual"))
 

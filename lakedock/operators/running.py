@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lakedock.session import materialize
+
 LINES_PER_BLOCK = 65_536
 
 
@@ -58,6 +60,16 @@ def line_block(line_no: Column) -> Column:
     return F.call_function("div", line_no, F.lit(LINES_PER_BLOCK))
 
 
+def in_even_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a ``block`` that never decreases along ``order`` and cuts the rows into parts of about equal size.
+
+    The cuts follow the data, so a burst of rows at one instant is split like any other stretch. They come
+    from a sample, and the rows are stored so that every later read, and every retry, sees the same ones.
+    """
+    n_blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(rows.repartitionByRange(n_blocks, *order).withColumn("block", F.spark_partition_id()), "blocks")
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -69,8 +81,8 @@ def with_running(
 ) -> DataFrame:
     """Add ``columns``, each computed over the rows of the same ``keys`` that come earlier in ``order``.
 
-    ``rows`` must have a column ``block`` that never decreases along ``order``, such as the hour of
-    a timestamp. It may instead be null for all rows of a group, which is then scanned in one piece.
+    ``rows`` must have a column ``block`` that never decreases along ``order``, such as that of
+    ``in_even_blocks``. It may instead be null for all rows of a group, which is then scanned in one piece.
     The keys must not be null, and ``order`` must be unique within a group.
     """
     direction = F.desc if descending else F.asc

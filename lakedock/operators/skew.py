@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakedock.operators.running import in_even_blocks
+
 CROWDED_ROWS = 100_000
 MAX_CROWDED_KEYS = 100_000
 MAX_SALTS = 4096
@@ -47,11 +49,13 @@ class CrowdedKeys:
     def __len__(self) -> int:
         return self._found.num_rows
 
-    def with_block(self, rows: DataFrame, block: Column) -> DataFrame:
-        """Add the column ``block`` for a running scan: the given value for crowded keys, else null."""
+    def with_block(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Add the column ``block`` for a running scan in ``order``: even parts of crowded keys, else null."""
         if not self:
-            return rows.withColumn("block", F.when(F.lit(False), block))
-        return self._with_tasks(rows).withColumn("block", F.when(F.col("_tasks") > 1, block)).drop("_tasks")
+            return rows.withColumn("block", F.lit(None).cast("int"))
+        marked, is_crowded = self._with_tasks(rows), F.col("_tasks") > 1
+        crowded = in_even_blocks(marked.where(is_crowded), [*self._keys, *order])
+        return crowded.unionByName(marked.where(~is_crowded), allowMissingColumns=True).drop("_tasks")
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to ``lookup``, which has one row per key, with each crowded key salted over tasks.

@@ -1,7 +1,7 @@
 """Reports that follow products from delivery to delivery.
 
 A product's rows are first reduced to one per file or time. The few products that are crowded even so,
-such as a placeholder id, are then scanned hour by hour in separate tasks.
+such as a placeholder id, are then scanned in even blocks by separate tasks.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from lakedock.catalog import DELIVERY_KEY, PRODUCT_KEY
 from lakedock.functions.rules import flag_of, has_image
-from lakedock.functions.times import hour_start
 from lakedock.operators.ranking import greatest_per_key
 from lakedock.operators.running import LastSeen, with_running
 from lakedock.operators.skew import CROWDED_ROWS, CrowdedKeys
@@ -29,17 +28,13 @@ def _product_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("product_id").isNotNull())
 
 
-def _in_blocks(timeline: DataFrame, rows: DataFrame, crowded_rows: int) -> DataFrame:
-    return CrowdedKeys(rows, PRODUCT_KEY, crowded_rows).with_block(timeline, hour_start(F.col("delivered_at")))
-
-
 def _image_timeline(rows: DataFrame, crowded_rows: int) -> DataFrame:
     """Per product and time: its greatest image, if any, and whether a row had none."""
     rows = _product_rows(rows)
     timeline = rows.groupBy(*PRODUCT_KEY, "delivered_at").agg(
         F.max("image").alias("image"), F.bool_or(~has_image()).alias("rejected")
     )
-    return _in_blocks(timeline, rows, crowded_rows)
+    return CrowdedKeys(rows, PRODUCT_KEY, crowded_rows).with_block(timeline, ["delivered_at"])
 
 
 def changes_per_delivery(rows: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
@@ -48,10 +43,9 @@ def changes_per_delivery(rows: DataFrame, crowded_rows: int = CROWDED_ROWS) -> D
     versions = greatest_per_key(rows, [*PRODUCT_KEY, "file_name"], ["delivered_at", *_ATTRIBUTES]).select(
         *PRODUCT_KEY, "file_name", "delivered_at", F.struct(*_ATTRIBUTES).alias("now")
     )
-    now, before = F.col("now"), F.col("before")
-    paired = with_running(
-        _in_blocks(versions, rows, crowded_rows), PRODUCT_KEY, ["delivered_at", "file_name"], {"before": LastSeen(now)}
-    )
+    now, before, order = F.col("now"), F.col("before"), ["delivered_at", "file_name"]
+    versions = CrowdedKeys(rows, PRODUCT_KEY, crowded_rows).with_block(versions, order)
+    paired = with_running(versions, PRODUCT_KEY, order, {"before": LastSeen(now)})
     return paired.groupBy(*DELIVERY_KEY).agg(
         F.count_if(before.isNull()).alias("n_new"),
         F.count_if(now != before).alias("n_changed"),

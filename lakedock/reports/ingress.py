@@ -9,9 +9,9 @@ from lakedock.catalog import CATALOG_COLUMNS, CATALOG_PATTERN, DELIVERY_KEY
 from lakedock.functions import headers
 from lakedock.functions.hashes import checksum
 from lakedock.functions.text import comma_list, matches_pattern
-from lakedock.functions.times import day_of, hour_start
+from lakedock.functions.times import day_of
 from lakedock.operators.running import LastSeen, Total, line_block, with_running
-from lakedock.operators.skew import salted_join
+from lakedock.operators.skew import CROWDED_ROWS, CrowdedKeys, salted_join
 from lakedock.session import materialize
 from lakedock.sources.tables import read_table, table_query
 
@@ -57,17 +57,16 @@ def header_check(spark: SparkSession, tables: str) -> DataFrame:
 
 
 @table_query
-def header_drift(spark: SparkSession, tables: str) -> DataFrame:
+def header_drift(spark: SparkSession, tables: str, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     """The deliveries whose column names differ from those of their source's previous delivery."""
+    deliveries, order = read_table(spark, tables, "deliveries"), ["arrived_at", "delivery_id"]
     named = (
-        read_table(spark, tables, "deliveries")
-        .withColumn("names", headers.header_names(F.col("header")))
+        deliveries.withColumn("names", headers.header_names(F.col("header")))
         .where(F.size("names") > 0)
         .select("source", "arrived_at", "delivery_id", F.array_remove("names", "").alias("names"))
-        .withColumn("block", hour_start(F.col("arrived_at")))
     )
-    previous = LastSeen(F.struct("delivery_id", "names"))
-    paired = with_running(named, ["source"], ["arrived_at", "delivery_id"], {"previous": previous})
+    named = CrowdedKeys(deliveries, ["source"], crowded_rows).with_block(named, order)
+    paired = with_running(named, ["source"], order, {"previous": LastSeen(F.struct("delivery_id", "names"))})
     return paired.where(F.col("names") != F.col("previous.names")).select(
         "delivery_id",
         "source",

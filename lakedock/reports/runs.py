@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakedock.catalog import ATTEMPT_KEY, DELIVERY_KEY, FAILED, INVALID, OK, SKIPPED, STAGES, VALID
-from lakedock.functions.times import hour_start, seconds_between
+from lakedock.functions.times import seconds_between
 from lakedock.operators.running import Total, with_running
-from lakedock.operators.skew import CrowdedKeys
+from lakedock.operators.skew import CROWDED_ROWS, CrowdedKeys
 from lakedock.session import materialize
 from lakedock.sources.tables import read_table, table_query
 
@@ -72,24 +72,21 @@ def retry_history(spark: SparkSession, tables: str) -> DataFrame:
 
 
 @table_query
-def overlapping_runs(spark: SparkSession, tables: str) -> DataFrame:
+def overlapping_runs(spark: SparkSession, tables: str, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     """Runs that worked on one source at the same time, which no lock prevents, and with how many others.
 
     A run overlaps those that started by its end, less those that ended before its start and itself.
     Both numbers come from one sweep over all starts and ends, so no pairs of runs are formed.
     """
-    runs = (
-        read_table(spark, tables, "run_events")
-        .groupBy("source", "run_id")
-        .agg(F.array(F.min("logged_at"), F.max("logged_at")).alias("bounds"))
-    )
+    events = read_table(spark, tables, "run_events")
+    runs = events.groupBy("source", "run_id").agg(F.array(F.min("logged_at"), F.max("logged_at")).alias("bounds"))
     # At one instant, starts sort before ends, so runs that merely touch overlap.
     moments = runs.select("source", "run_id", F.posexplode("bounds").alias("is_end", "at"))
-    is_end = F.col("is_end")
+    is_end, order = F.col("is_end"), ["at", "is_end", "run_id"]
     swept = with_running(
-        moments.withColumn("block", hour_start(F.col("at"))),
+        CrowdedKeys(events, ["source"], crowded_rows).with_block(moments, order),
         ["source"],
-        ["at", "is_end", "run_id"],
+        order,
         {"n_started": Total(1 - is_end), "n_ended": Total(is_end)},
     )
     n_overlaps = F.sum(F.when(is_end == 1, F.col("n_started")).otherwise(-F.col("n_ended"))) - 1

@@ -70,11 +70,22 @@ def test_the_list_of_crowded_keys_is_bounded(spark, monkeypatch):
     rows = frame(spark, keyed_rows(600), "key string, at int, value int")
     crowded = skew.CrowdedKeys(rows, ["key"], crowded_rows=2)
     assert len(crowded) == 3
-    blocks = crowded.with_block(rows, F.col("at"))
+    blocks = crowded.with_block(rows, ["at"])
     assert blocks.count() == 600
     assert blocks.where("key = 'hot' AND block IS NULL").isEmpty()
 
 
+def test_a_burst_at_one_instant_is_cut_into_even_blocks(spark):
+    rows = frame(spark, [(key, 0, at) for key, at, _ in keyed_rows(3000)], "key string, instant int, at int")
+    blocked = skew.CrowdedKeys(rows, ["key"], crowded_rows=100).with_block(rows, ["instant", "at"])
+    sizes = bag(blocked.where("key = 'hot'").select("block"))
+    assert sizes.total() == 1000 and max(sizes.values()) < 250
+    assert blocked.where("key != 'hot' AND block IS NOT NULL").isEmpty()
+
+    numbered = with_running(blocked, ["key"], ["instant", "at"], {"place": Total(F.lit(1))})
+    assert bag(numbered.where("key = 'hot'").select("at", "place")) == Counter((3 * n, n) for n in range(1000))
+
+
 def test_the_greatest_row_is_in_code_point_order_with_null_lowest(spark):
     rows = [("a", None, 9), ("a", "\uffff", 1), ("a", "\U0001f600", None), ("b", None, None), ("b", None, -1)]
     greatest = greatest_per_key(frame(spark, rows, "key string, text string, n int"), ["key"], ["text", "n"])
