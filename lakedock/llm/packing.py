@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakedock.llm.corpus import text_or_empty
-from lakedock.llm.tokens import ID, BatchTokenizer, default_tokenizer
+from lakedock.llm.tokens import ID, default_tokenizer, worker_tokenizer
 from lakedock.llm.words import cut_bytes, in_chunks, offsets_of
 from lakedock.sources.sinks import Layout, write_parquet
 
@@ -34,7 +34,7 @@ def _decompose(n_tokens: np.ndarray, max_length: int) -> tuple[np.ndarray, np.nd
 
 def _pieces(docs: DataFrame, definition: str, max_length: int, end_id: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = BatchTokenizer(definition)
+        tokenizer = worker_tokenizer(definition)
         for chunk in in_chunks(batches):
             ids, offsets = tokenizer.encode(chunk["text"])
             ids, n_tokens = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1

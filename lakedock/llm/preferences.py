@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakedock.llm.corpus import text_or_empty
-from lakedock.llm.tokens import BatchTokenizer, default_tokenizer
+from lakedock.llm.tokens import BatchTokenizer, default_tokenizer, worker_tokenizer
 from lakedock.llm.words import in_chunks, offsets_of, ranges
 from lakedock.operators.running import Total, with_running
 from lakedock.session import Scratch, materialize
@@ -114,7 +114,7 @@ def _rendered(rows: DataFrame, definition: str) -> DataFrame:
     kept = [name for name in rows.columns if name not in PARTS]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = BatchTokenizer(definition)
+        tokenizer = worker_tokenizer(definition)
         for chunk in in_chunks(batches, PARTS):
             ids, masks = zip(*(_ids_and_mask(tokenizer, chunk[f"{part}_turns"]) for part in PARTS))
             yield pa.record_batch([*(chunk[name] for name in (*kept, *PARTS)), *ids, *masks[1:]], names=names)

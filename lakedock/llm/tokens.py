@@ -6,6 +6,7 @@ import json
 import os
 import re
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -117,3 +118,9 @@ class BatchTokenizer:
 
     def _encode_text(self, text: bytes) -> bytes:
         return array("I", self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids).tobytes()
+
+
+@lru_cache(maxsize=1)
+def worker_tokenizer(definition: str) -> BatchTokenizer:
+    """This process's ``BatchTokenizer``, so that a task starts with the words that earlier tasks have encoded."""
+    return BatchTokenizer(definition)
