@@ -34,6 +34,7 @@ def test_the_common_prefix_is_the_prompt_and_masks_cover_the_replies(spark, turn
         4: ("u:hi a:hello", "", "", "identical"),
         5: ("u:hi", "a:hello", "", "no_reply"),
         6: ("", "", "u:hi a:hello", "unpaired"),
+        7: ("u:hi a:hello u:more", "", "a:hello u:hi", "no_reply"),
     }
     chosen = conversations(spark, {n: f"{case[0]} {case[1]}" for n, case in cases.items()})
     rejected = conversations(spark, {n: f"{case[0]} {case[2]}" for n, case in cases.items()}, step=5000)
