@@ -14,9 +14,6 @@ from lakedock.operators.skew import CROWDED_ROWS, CrowdedKeys
 from lakedock.session import materialize
 from lakedock.sources.tables import read_table, table_query
 
-# Durations are ranked in blocks that are about 1.5% wide.
-_BLOCKS_PER_LOG_UNIT = 64
-
 
 def has_status(status: str) -> Column:
     return F.col("status") == status
@@ -107,7 +104,7 @@ def _durations(events: DataFrame) -> DataFrame:
 
 
 @table_query
-def stage_durations(spark: SparkSession, tables: str) -> DataFrame:
+def stage_durations(spark: SparkSession, tables: str, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     """Per source and stage, the exact median, 95th percentile and maximum of its duration.
 
     The percentiles are read off running counts of the distinct durations, so a busy source is neither
@@ -118,8 +115,9 @@ def stage_durations(spark: SparkSession, tables: str) -> DataFrame:
     durations = _durations(read_table(spark, tables, "run_events"))
     histogram = materialize(durations.groupBy(*group, seconds).count(), "durations")
     totals = histogram.groupBy(*group).agg(F.sum("count").alias("n_attempts"))
+    crowded = CrowdedKeys(histogram, group, crowded_rows)
     ranked = with_running(
-        histogram.withColumn("block", F.floor(F.log1p(seconds) * _BLOCKS_PER_LOG_UNIT)),
+        crowded.with_block(histogram, ["seconds"]),
         group,
         ["seconds"],
         {"position": Total(F.col("count"))},
@@ -130,8 +128,7 @@ def stage_durations(spark: SparkSession, tables: str) -> DataFrame:
         return F.min(F.when(F.col("position") * 100 >= F.col("n_attempts") * percent, seconds)).cast("double")
 
     return (
-        CrowdedKeys(histogram, group)
-        .join(ranked, totals)
+        crowded.join(ranked, totals)
         .groupBy(*group, "n_attempts")
         .agg(
             percentile(50).alias("median_seconds"),
