@@ -6,6 +6,7 @@ import re
 import pytest
 
 from lakedock import Feed
+from lakedock.operators import sampling
 from lakedock.queries import table_queries
 from lakedock.reports import estimates, history, quality, raw_zone
 from lakedock.sources.feeds import with_rows_of
@@ -32,10 +33,18 @@ def test_counting_reads_one_column_once(spark, sample_tables):
 
 
 @pytest.mark.parametrize("query", [quality.worst_brands, estimates.reject_review_sample])
-def test_top_rows_are_cut_before_the_shuffle(spark, sample_tables, query):
+def test_top_rows_are_cut_before_the_shuffle(spark, sample_tables, query, monkeypatch):
+    # Unless it is stored, a sample's draw shows in the query's plan.
+    monkeypatch.setattr(sampling, "materialize", lambda rows, purpose: rows)
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(spark, sample_tables)))
 
 
+def test_a_sample_shuffles_the_values_of_its_winners_only(spark, sample_tables):
+    plan = plan_of(estimates.reject_review_sample(spark, sample_tables))
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", plan)
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_products_are_split_only_if_one_is_crowded(spark, sample_tables):
     rows = read_table(spark, sample_tables, "catalog_rows")
     plain = plan_of(history.image_periods(rows))
