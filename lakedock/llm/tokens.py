@@ -6,7 +6,9 @@ import json
 import os
 import re
 from array import array
+from codecs import charmap_decode
 from functools import lru_cache
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +20,11 @@ from lakedock.llm.words import cut_bytes, flat_bytes
 ID = np.dtype("<u4")
 
 _MAX_REMEMBERED_WORDS = 600_000
+_MAX_REMEMBERED_BYTES = 64
 
 # In UTF-8 this byte leads the letters of Latin-1, along with the signs for times and divide.
 _LATIN_LEAD = 0xC3
-_LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[^\x97\xb7]){1,64}")
+_LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[^\x97\xb7])++")
 
 
 def default_tokenizer() -> str:
@@ -29,10 +32,10 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def _byte_alphabet() -> dict[int, int]:
+def _byte_alphabet() -> str:
     """How byte-level vocabularies spell bytes: the visible ones as themselves, the others from U+0100 on."""
-    hidden = (byte for byte in range(256) if not chr(byte).isprintable() or byte == 0x20)
-    return {byte: 0x100 + number for number, byte in enumerate(hidden)}
+    spare = count(0x100)
+    return "".join(chr(byte if chr(byte).isprintable() and byte != 0x20 else next(spare)) for byte in range(256))
 
 
 def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -92,7 +95,8 @@ class BatchTokenizer:
         if self._by_word:
             starts = _word_starts(data, offsets)
             words = cut_bytes(data, starts).dictionary_encode()
-            encoded = pa.array(self._remembered(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+            distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+            encoded = pa.array(self._remembered(distinct), pa.large_binary()).take(words.indices)
             first = np.searchsorted(starts, offsets)
         else:
             encoded = pa.array(map(self._encode_text, cut_bytes(data, offsets).to_pylist()), pa.large_binary())
@@ -101,19 +105,20 @@ class BatchTokenizer:
         return ids.view(np.uint32).astype(ID, copy=False), id_offsets[first] // ID.itemsize
 
     def _remembered(self, words: list[bytes]) -> list[bytes]:
-        known, model = self._known, self._tokenizer.model
-        if len(known) > _MAX_REMEMBERED_WORDS:
-            known.clear()
+        if len(self._known) > _MAX_REMEMBERED_WORDS:
+            # Frequent words are met early, so the older half is the one worth keeping.
+            self._known = dict(islice(self._known.items(), _MAX_REMEMBERED_WORDS // 2))
+        known, tokenize = self._known, self._tokenizer.model.tokenize
         encoded = list(map(known.get, words))
         for at in [at for at, ids in enumerate(encoded) if ids is None]:
             word = words[at]
             if _LATIN_WORD.fullmatch(word):
-                tokens = model.tokenize(word.decode("latin-1").translate(self._alphabet))
-                encoded[at] = known[word] = array("I", [token.id for token in tokens]).tobytes()
+                spelled, _ = charmap_decode(word, "strict", self._alphabet)
+                encoded[at] = array("I", [token.id for token in tokenize(spelled)]).tobytes()
             else:
                 encoded[at] = self._encode_text(word)
-                if len(word) <= 64:
-                    known[word] = encoded[at]
+            if len(word) <= _MAX_REMEMBERED_BYTES:
+                known[word] = encoded[at]
         return encoded
 
     def _encode_text(self, text: bytes) -> bytes:

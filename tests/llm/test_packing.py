@@ -28,6 +28,16 @@ def test_batches_get_the_ids_of_single_texts(name):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [encoding.ids for encoding in expected]
 
 
+def test_forgotten_and_very_long_words_keep_their_ids(monkeypatch):
+    monkeypatch.setattr("lakedock.llm.tokens._MAX_REMEMBERED_WORDS", 20)
+    rng, definition = random.Random(6), Path(default_tokenizer()).read_text(encoding="utf-8")
+    batched, plain = BatchTokenizer(definition), Tokenizer.from_str(definition)
+    words = ["".join(rng.choices("abcdeZéß", k=length)) for length in [*range(1, 100), 5000]]
+    for _ in range(20):
+        text = " ".join(rng.choices(words, k=30))
+        assert batched.encode(pa.array([text]))[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_pieces_are_the_binary_digits_of_a_document_and_give_it_back(spark, tmp_path):
     rng = random.Random(1)
     texts = {**{n: prose(rng, 7 * n, "fr") for n in range(12)}, 12: " the" * 63, 13: " the" * 64}
