@@ -20,12 +20,19 @@ EXPORT_COLUMNS = (*DELIVERY_KEY, *CATALOG_COLUMNS)
 CATALOG_FILE = "product_catalog.csv"
 CATALOG_PATTERN = "product_catalog_*.csv"
 
+# The zone of all rows as they were read, and that of the deliveries that are held back.
+RAW = "raw"
+QUARANTINE = "quarantine"
+
 # The two sides of a split.
 VALID = "valid"
 INVALID = "invalid"
 
 # The stages of an ingest in the order in which they run, and how a stage can end.
-STAGES = ("guard", "raw", VALID, INVALID, "archive")
+STAGES = ("guard", RAW, VALID, INVALID, "archive")
 OK = "ok"
 SKIPPED = "skipped"
 FAILED = "failed"
+
+# How the reason begins for which a file fails that cannot be read to its end.
+UNREADABLE = "unreadable: "

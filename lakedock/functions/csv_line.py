@@ -34,6 +34,17 @@ def fields(line: Column) -> Column:
     return F.transform(_raw_fields(line), _unquoted)
 
 
+def export_fields(record: Column) -> Column:
+    """The values of a spreadsheet's record, in whose quoted fields a quote is doubled; an empty one is null."""
+    delimited = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(r',((?:"(?:[^"]++|"")*+)?+[^,]*+)'))
+
+    def value(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.isin("", '""'), None).when(field.like('"%"'), inner).otherwise(field)
+
+    return F.transform(F.when(record.contains('"'), delimited).otherwise(F.split(record, ",")), value)
+
+
 def is_sound(line: Column, header: Sequence[str]) -> Column:
     """Whether a line is one row of well-quoted fields, as many as ``header`` has, and not the header again."""
     header_again = ",".join(f'(?:{name}|"{name}")' for name in map(re.escape, header))

@@ -25,6 +25,21 @@ def header_names(header: Column) -> Column:
     return F.transform(header_fields(header), lambda name: F.lower(name))
 
 
+def distinct_names(header: Column) -> Column:
+    """``header_names``, where an empty one is ``_c`` with its position from 0 and a repeated one gets its position."""
+
+    def told_apart(names: Column) -> Column:
+        def at(name: Column, position: Column) -> Column:
+            is_repeated = F.size(F.array_remove(names, name)) < F.size(names) - 1
+            numbered = F.concat(F.when(name == "", "_c").otherwise(name), position.cast("string"))
+            return F.when((name == "") | is_repeated, numbered).otherwise(name)
+
+        return F.transform(names, at)
+
+    # As the one element of an array, the header is parsed once, however often it is referred to.
+    return F.transform(F.array(header_names(header)), told_apart)[0]
+
+
 def name_list(columns: Sequence[str]) -> Column:
     return F.array(*(F.lit(name.lower()) for name in columns))
 

@@ -16,7 +16,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lakedock.catalog import CATALOG_FILE, DELIVERY_KEY, INVALID, OK, SKIPPED, VALID
 from lakedock.functions.rules import has_image
@@ -25,7 +24,8 @@ from lakedock.operators.split import reunite, split, with_flag
 from lakedock.plans.lake import Lake
 from lakedock.plans.run import Run, log, log_success
 from lakedock.sources import storage
-from lakedock.sources.readers import at_any_width, read_csv, read_parquet, read_written_csv
+from lakedock.sources.files import list_tree, move_files, on_one_file_system
+from lakedock.sources.readers import read_csv, read_parquet, read_written_csv
 from lakedock.sources.sinks import PARALLEL, SINGLE_FILE, Layout, write_csv, write_parquet
 from lakedock.sources.tables import text_schema
 
@@ -56,20 +56,11 @@ def raw_path(zone: str, source: str, file_name: str = CATALOG_FILE) -> str:
     return output_path(zone, source, file_name.removesuffix(".csv") + ".parquet")
 
 
-def _copy(
-    spark: SparkSession, csv_path: str, parquet_path: str, layout: Layout = PARALLEL, schema: StructType | None = None
-) -> int:
-    def write(max_fields: int) -> int:
-        return write_parquet(read_csv(spark, csv_path, schema, maxColumns=str(max_fields)), parquet_path, layout)
-
-    return at_any_width(spark, [csv_path], write)
-
-
 def convert(spark: SparkSession, csv_path: str, parquet_path: str, layout: Layout = PARALLEL) -> DataFrame:
     """Copy a CSV file to Parquet, every row and column as text, and return the copy."""
     with Run(csv_path) as run, run.stage("convert"):
         storage.require_outside(spark, csv_path, parquet_path)
-        n_read = _copy(spark, csv_path, parquet_path, layout)
+        n_read = write_parquet(read_csv(spark, csv_path), parquet_path, layout)
         log_success("read_csv", n_read)
         copy = read_parquet(spark, parquet_path)
         n_written = copy.count()
@@ -142,6 +133,18 @@ def read_flagged_file(
     return read_written_csv(spark, output_path(flagged_zone, source, file_name), schema)
 
 
+def _archive(spark: SparkSession, lake: Lake, source: str, file_name: str) -> None:
+    """Rename the file into the archive or, if that is on another file system, have a task copy and verify it."""
+    waiting = storage.join(lake.ingress, file_name)
+    if on_one_file_system(spark, lake.ingress, lake.archive):
+        storage.move(spark, waiting, output_path(lake.archive, source, file_name))
+        return
+    file = list_tree(spark, waiting).withColumn("source", F.lit(source))
+    for move in move_files(file, lake.archive, lake.originals_folder).collect():
+        if move.problem:
+            raise OSError(f"Could not archive {waiting}: {move.problem}")
+
+
 def _ingest(spark: SparkSession, lake: Lake, source: str, file_name: str, outputs: list[_Output]) -> Outcome:
     waiting = storage.join(lake.ingress, file_name)
     archived = output_path(lake.archive, source, file_name)
@@ -161,7 +164,7 @@ def _ingest(spark: SparkSession, lake: Lake, source: str, file_name: str, output
                 log.info("ABORTING: %s is already in the archive", archived)
                 run.audit(delivery, "guard", SKIPPED, detail="name found in the archive")
                 return Outcome(SKIPPED, n_rows)
-            parsed = at_any_width(spark, [waiting], lambda room: read_csv(spark, waiting, maxColumns=str(room)))
+            parsed = read_csv(spark, waiting)
             version = storage.size_and_time(spark, waiting)
             # Resolves the rule against the header, so that a missing column fails before any write.
             for output in outputs:
@@ -169,7 +172,7 @@ def _ingest(spark: SparkSession, lake: Lake, source: str, file_name: str, output
         run.audit(delivery, "guard")
 
         with run.stage("raw", delivery):
-            finished("raw", _copy(spark, waiting, raw_copy, schema=parsed.schema))
+            finished("raw", write_parquet(parsed, raw_copy))
             raw = read_parquet(spark, raw_copy, parsed.schema)
         for output in outputs:
             with run.stage(output.stage, delivery):
@@ -180,7 +183,7 @@ def _ingest(spark: SparkSession, lake: Lake, source: str, file_name: str, output
                 raise ReconciliationError(f"The published rows don't add up to the raw rows: {n_rows}")
             if storage.size_and_time(spark, waiting) != version:
                 raise OSError(f"{waiting} changed during the run")
-            storage.move(spark, waiting, archived)
+            _archive(spark, lake, source, file_name)
         log.info("SUCCESS: archive")
         run.audit(delivery, "archive")
     return Outcome(OK, n_rows)

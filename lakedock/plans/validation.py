@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakedock.catalog import CATALOG_COLUMNS, DELIVERY_KEY, RAW_COLUMNS
+from lakedock.catalog import CATALOG_COLUMNS, DELIVERY_KEY, QUARANTINE, RAW_COLUMNS
 from lakedock.functions.csv_line import is_sound, line_fault
 from lakedock.functions.headers import name_list
 from lakedock.functions.numbers import is_bad_price, is_bad_size, to_price, to_size
@@ -26,7 +26,6 @@ from lakedock.sources.tables import read_table, table_query, text_schema
 
 HELD = "held"
 PASSED = "passed"
-QUARANTINE = "quarantine"
 
 
 def _names_where(conditions: dict[str, Column]) -> Column:

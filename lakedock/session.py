@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from lakedock.sources import storage
@@ -56,6 +58,21 @@ def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
     return preferring(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cores))
 
 
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Give a function that starts independent jobs. The block ends after all of them, and fails if one did."""
+    started: list[Future] = []
+
+    def start(job: Callable, *arguments: object) -> Future:
+        started.append(pool.submit(inheritable_thread_target(spark)(job), *arguments))
+        return started[-1]
+
+    with ThreadPoolExecutor() as pool:
+        yield start
+    for job in started:
+        job.result()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, visible to every executor, that the cluster names in ``spark.checkpoint.dir``.
 

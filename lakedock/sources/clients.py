@@ -6,16 +6,19 @@ This module travels to the executors with the job, so it imports nothing else fr
 
 from __future__ import annotations
 
+import errno
+import os
 import re
 import sys
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from urllib.parse import urlsplit
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark import cloudpickle
 
 # The Hadoop settings that tasks need, by the start of their names.
-SETTING_PREFIXES = ("fs.s3a.", "fs.azure.", "fs.gs.", "dfs.")
+SETTING_PREFIXES = ("fs.s3a.", "fs.azure.", "fs.gs.", "fs.viewfs.", "dfs.")
 
 # Hadoop's names for S3 settings, and Arrow's.
 _S3_OPTIONS = {
@@ -72,6 +75,27 @@ def _gcs_options(settings: Mapping[str, str]) -> dict[str, object]:
     return options
 
 
+def _split(path: str) -> tuple[str, str, str]:
+    return re.fullmatch(r"(?s)([^:/]+):(?://([^/]*))?(.*)", path).groups("")
+
+
+def file_system_of(path: str) -> tuple[str, str]:
+    """The scheme and authority of a qualified path. A rename reaches only the paths that share them."""
+    return _split(path)[:2]
+
+
+def _mounted(settings: Mapping[str, str], table: str, path: str) -> str:
+    """Where a ``path`` of Hadoop's view file system leads: by its link in the mount table, or by the fallback."""
+    link = f"fs.viewfs.mounttable.{table or 'default'}.link"
+    for name, target in settings.items():
+        point = name.removeprefix(f"{link}.")
+        if point != name and f"{path}/".startswith(f"{point}/"):
+            return target.rstrip("/") + path.removeprefix(point)
+    if f"{link}Fallback" not in settings:
+        raise FileNotFoundError(f"The mount table {table} has no link for {path}")
+    return settings[f"{link}Fallback"].rstrip("/") + path
+
+
 class Files:
     """File operations on qualified paths that share one client per file system."""
 
@@ -81,7 +105,9 @@ class Files:
 
     def locate(self, path: str) -> tuple[fs.FileSystem, str]:
         """The client for ``path``, and the path as that client spells it."""
-        scheme, authority, rest = re.fullmatch(r"(?s)([^:/]+):(?://([^/]*))?(.*)", path).groups("")
+        scheme, authority, rest = _split(path)
+        if scheme == "viewfs":
+            return self.locate(_mounted(self._settings, authority, rest))
         if (scheme, authority) not in self._clients:
             self._clients[scheme, authority] = self._connect(scheme, authority)
         client, prefix = self._clients[scheme, authority]
@@ -91,9 +117,32 @@ class Files:
         client, location = self.locate(path)
         return client.get_file_info(location)
 
-    def listing(self, folder: str, recursive: bool = False) -> list[fs.FileInfo]:
+    def entries(self, folder: str) -> Iterator[tuple[str, bool, fs.FileInfo | None]]:
+        """Each name in a folder, whether it is a file, and what more the listing told; none if there is no folder.
+
+        A mounted folder is read as the names are asked for. Of any other store, Arrow returns a folder at once.
+        """
         client, location = self.locate(folder)
-        return client.get_file_info(fs.FileSelector(location, allow_not_found=True, recursive=recursive))
+        if isinstance(client, fs.LocalFileSystem):
+            with suppress(FileNotFoundError), os.scandir(location) as found:
+                yield from ((entry.name, not entry.is_dir(), None) for entry in found)
+        else:
+            found = client.get_file_info(fs.FileSelector(location, allow_not_found=True))
+            yield from ((info.base_name, info.is_file, info) for info in found)
+
+    def create(self, path: str) -> NativeFile:
+        """Open a file for writing bytes as they are, in a folder that is made if need be."""
+        client, location = self.locate(path)
+        client.create_dir(location.rpartition("/")[0])
+        return client.open_output_stream(location, compression=None)
+
+    def rename(self, path: str, target: str) -> None:
+        """Rename a file within its file system, into a folder that is made if need be."""
+        (client, location), (other, destination) = self.locate(path), self.locate(target)
+        if other is not client:
+            raise OSError(errno.EXDEV, f"No rename leads from {path} to {target}")
+        client.create_dir(destination.rpartition("/")[0])
+        client.move(location, destination)
 
     def _connect(self, scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
         if scheme in ("s3", "s3a", "s3n"):

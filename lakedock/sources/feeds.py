@@ -2,28 +2,23 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import starmap
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lakedock.catalog import CATALOG_COLUMNS, CATALOG_PATTERN, DELIVERY_KEY
+from lakedock.catalog import CATALOG_COLUMNS, CATALOG_PATTERN, DELIVERY_KEY, UNREADABLE
 from lakedock.functions import headers, rules
-from lakedock.functions.text import column, is_blank, null_if_empty, without_final_cr
-from lakedock.session import listing_per_core
-from lakedock.sources import storage
+from lakedock.sources import zones
 from lakedock.sources.dialects import LOSSLESS, PUBLISHED, Dialect
-from lakedock.sources.files import decoded, delivery_of
-from lakedock.sources.readers import Result, at_any_width, no_rows
+from lakedock.sources.files import BLOCK_BYTES
+from lakedock.sources.records import FIELDS, RecordScan, Result, Scanned
 from lakedock.sources.tables import text_schema
 
 OTHER_COLUMNS = "other_columns"
 _OTHER_COLUMNS_TYPE = "array<struct<position:int,name:string,value:string>>"
-_SURPLUS = "_surplus"
+_RESERVED = {*DELIVERY_KEY, OTHER_COLUMNS, "delivered_at", "flag", zones.VERSION, zones.PART}
 
 # The headers of a scan's files are broadcast if they have no more bytes than this, and else joined by a shuffle.
 _MAX_BROADCAST_BYTES = 32 * 2**20
@@ -39,7 +34,8 @@ class Feed:
         pattern: the file names to take, with ``*`` and ``?`` as wildcards.
         exact_header: refuse a file unless its header is exactly ``columns``.
         spreadsheet: the files double their quotes and may break lines inside them, and their rows are
-            published in the same way, untrimmed. Such a file cannot be split, so one task reads it.
+            published in the same way, untrimmed.
+        block_bytes: the size of the blocks in which tasks share a larger file, unless it is compressed.
     """
 
     columns: tuple[str, ...] = CATALOG_COLUMNS
@@ -47,12 +43,13 @@ class Feed:
     pattern: str = CATALOG_PATTERN
     exact_header: bool = False
     spreadsheet: bool = False
+    block_bytes: int = BLOCK_BYTES
 
     def __post_init__(self) -> None:
         names = [name.lower() for name in self.columns]
         if not names or len(set(names)) < len(names):
             raise ValueError(f"A feed needs distinct column names, not {self.columns}")
-        if reserved := set(names) & {*DELIVERY_KEY, OTHER_COLUMNS, "flag", "batch"}:
+        if reserved := set(names) & _RESERVED:
             raise ValueError(f"The lake uses these column names itself: {sorted(reserved)}")
         if unknown := [name for name in self.required if name.lower() not in names]:
             raise ValueError(f"Required columns that the feed doesn't have: {unknown}")
@@ -72,7 +69,8 @@ class Feed:
 
     @property
     def raw_schema(self) -> str:
-        return f"{text_schema(self.columns)}, {OTHER_COLUMNS} {_OTHER_COLUMNS_TYPE}, {text_schema(DELIVERY_KEY)}"
+        fields = f"{text_schema(self.columns)}, {OTHER_COLUMNS} {_OTHER_COLUMNS_TYPE}"
+        return f"{fields}, {text_schema(DELIVERY_KEY)}, delivered_at timestamp_ntz"
 
     def refusal(self) -> Column:
         """Why a file, given as a row of ``inspected``, cannot be ingested; null if it can."""
@@ -81,105 +79,43 @@ class Feed:
         names = F.array(headers.header_names(F.col("header")))
         verdicts = F.transform(names, lambda own: headers.header_verdict(own, self.columns, self.required))
         objections = F.transform(verdicts, lambda own: F.when(~own.isin(usable), F.concat(F.lit("header: "), own)))
-        # Spark silently passes over hidden files, and Hadoop cannot open a name with a colon.
-        unreadable_name = F.col("file_name").rlike(r"^[._]|:|\._COPYING_\z")
-        return (
-            F.when(F.col("read_error").isNotNull(), F.concat(F.lit("unreadable: "), "read_error"))
-            .when(unreadable_name, "unreadable: Spark cannot read a file of this name")
-            .otherwise(objections[0])
-        )
+        return F.coalesce(F.concat(F.lit(UNREADABLE), "read_error"), objections[0])
 
 
 CATALOG_FEED = Feed()
 SPREADSHEET_FEED = Feed(pattern="*.csv", exact_header=True, spreadsheet=True)
 
 
-def _layouts(files: DataFrame, feed: Feed) -> DataFrame:
-    """Per file: where each of the feed's columns stands, and the header's remaining fields."""
-    names = F.col("_names")
-    spelled = F.transform(
-        headers.header_fields(F.col("header")), lambda name, at: F.struct(at.alias("position"), name.alias("name"))
-    )
-    others = F.filter(spelled, lambda field: ~F.coalesce(F.array_contains("_positions", field.position), F.lit(False)))
-    return (
-        files.withColumn("_names", headers.header_names(F.col("header")))
-        .withColumn("_positions", F.array(*(headers.position_of(names, name) for name in feed.columns)))
-        .select(*DELIVERY_KEY, "path", "header", "_positions", others.alias("_others"), F.size(names).alias("_width"))
-    )
-
+def with_columns_of(
+    files: DataFrame, columns: Sequence[str], feed: Feed, work: Callable[[DataFrame], Result]
+) -> Scanned[Result]:
+    """Do repeatable ``work``, such as a replacing write, on the rows of ``files``; see ``RecordScan.run``.
 
-def _scan_lines(spark: SparkSession, paths: list[str], names: Sequence[str], max_fields: int) -> DataFrame:
-    """Each record of catalog files as an array of as many fields as there are ``names``, with its file."""
-    # With one declared column left unselected, the parser pads and cuts rows itself instead of
-    # raising and catching an error for each row of another width.
-    scan = spark.read.schema(text_schema([*names, _SURPLUS])).csv(paths, header=True, maxColumns=max_fields)
-    return scan.select(F.array(*map(column, names)).alias("_fields"), F.col("_metadata.file_path").alias("_file"))
-
-
-def _scan_spreadsheets(spark: SparkSession, paths: list[str], names: Sequence[str], max_fields: int) -> DataFrame:
-    """The same for spreadsheet exports.
-
-    Left to detect the line ending, Spark's parser rewrites CRLF inside values and merges records of
-    a file that mixes endings. So records end at LF here, and the CR that a CRLF leaves on an unquoted
-    last field is taken off afterwards.
+    ``files`` are as from ``inspected``, with the ``positions`` at which each has the ``columns``. Files with
+    equally many fields are read by position in one scan, whatever their headers, and each row then picks its
+    values by the positions of its own file. Its remaining fields are kept in ``other_columns``.
     """
-    # With one declared column too many, the parser hands over the raw text of the records as well.
-    scan = (
-        spark.read.schema(text_schema([*names, _SURPLUS, "_record"]))
-        .options(**LOSSLESS.read_options, columnNameOfCorruptRecord="_record")
-        .csv(paths, header=True, maxColumns=max_fields)
-    )
-    record, values = F.col("_record"), [column(name) for name in (*names, _SURPLUS)]
-
-    def field(position: int) -> Column:
-        value = values[position]
-        bare = without_final_cr(value)
-        is_last = F.coalesce(*values[position + 1 :]).isNull()
-        is_unquoted = F.concat(F.lit(","), record).endswith(F.concat(F.lit(","), bare))
-        return F.when(value.endswith("\r") & is_last & is_unquoted, null_if_empty(bare)).otherwise(value)
-
-    return scan.where(record.isNull() | ~is_blank(record)).select(
-        F.array(*map(field, range(len(names)))).alias("_fields"), F.col("_metadata.file_path").alias("_file")
+    spelled = F.transform(
+        headers.header_fields(F.col("header")), lambda name, at: F.struct(at.alias("position"), name.alias("name"))
     )
+    others = F.filter("spelled", lambda field: ~F.coalesce(F.array_contains("positions", field.position), F.lit(False)))
+    layouts = files.withColumn("spelled", spelled).withColumns({"others": others, "width": F.size("spelled")})
+    n_bytes = F.octet_length("path") + F.octet_length("header") + 32 * F.col("width") + 4 * len(columns)
+    size = Observation()
+    measured = layouts.observe(size, F.coalesce(F.sum(n_bytes), F.lit(0)).alias("n_bytes"))
+    scan = RecordScan(measured, feed.columns, feed.spreadsheet, feed.block_bytes)
+    layouts = layouts.select(*DELIVERY_KEY, "positions", "others")
+    if size.get["n_bytes"] <= _MAX_BROADCAST_BYTES:
+        layouts = F.broadcast(layouts)
 
+    values = [F.get(FIELDS, F.col("positions")[index]).alias(name) for index, name in enumerate(columns)]
+    kept = F.transform("others", lambda field: field.withField("value", F.get(FIELDS, field.position)))
+    kept = F.when(F.size("others") > 0, kept).cast(_OTHER_COLUMNS_TYPE).alias(OTHER_COLUMNS)
+    return scan.run(lambda found: work(found.join(layouts, list(DELIVERY_KEY)).select(*values, kept, *DELIVERY_KEY)))
 
-def with_rows_of(files: DataFrame, feed: Feed, work: Callable[[DataFrame], Result]) -> Result:
-    """Do repeatable ``work``, such as a replacing write, on the rows of ``files`` in ``feed.raw_schema``.
-
-    ``files`` are as from ``inspected``, and few enough for Spark to plan a scan from. Those with equally many
-    columns are read by position in one scan, whatever their headers, and each row then picks its columns by
-    the header of its own file. Fields that are not among the feed's columns are kept in ``other_columns``,
-    so the rows hold everything that the files do. A record that is wider than its header is cut.
-    """
-    spark, layouts = files.sparkSession, _layouts(files, feed)
-    listed = layouts.select("path", "_width", F.octet_length("header") + 32 * F.size("_others")).collect()
-    if not listed:
-        return work(no_rows(spark, feed.raw_schema))
-    paths_by_width = defaultdict(list)
-    for path, width, _ in listed:
-        paths_by_width[width].append(storage.literal(path))
-    layouts = layouts.select(*DELIVERY_KEY, "_positions", "_others")
-    if sum(len(path) + n_bytes for path, _, n_bytes in listed) <= _MAX_BROADCAST_BYTES:
-        layouts = F.broadcast(layouts)
 
-    def parsed(max_fields: int) -> DataFrame:
-        def scan(width: int, paths: list[str]) -> DataFrame:
-            # Only positions matter, but Spark logs a warning for each file whose header has other names.
-            names = feed.columns if width == len(feed.columns) else [f"_{position}" for position in range(width)]
-            reader = _scan_spreadsheets if feed.spreadsheet else _scan_lines
-            return reader(spark, paths, names, max(max_fields, width + 2))
-
-        with listing_per_core(spark):
-            records = reduce(DataFrame.unionByName, starmap(scan, paths_by_width.items()))
-        others = F.transform("_others", lambda field: field.withField("value", F.get("_fields", field.position)))
-        return (
-            records.select("_fields", *delivery_of(decoded(F.col("_file"))))
-            .join(layouts, list(DELIVERY_KEY))
-            .select(
-                *(F.get("_fields", F.col("_positions")[index]).alias(name) for index, name in enumerate(feed.columns)),
-                F.when(F.size("_others") > 0, others).cast(_OTHER_COLUMNS_TYPE).alias(OTHER_COLUMNS),
-                *DELIVERY_KEY,
-            )
-        )
-
-    return at_any_width(spark, [path for path, *_ in listed], lambda room: work(parsed(room)), feed.spreadsheet)
+def with_rows_of(files: DataFrame, feed: Feed, work: Callable[[DataFrame], Result]) -> Scanned[Result]:
+    """``with_columns_of`` for the feed's columns, each taken from where a file's header names it."""
+    positions = F.array(*(headers.position_of(F.col("names"), name) for name in feed.columns))
+    placed = files.withColumn("names", headers.header_names(F.col("header"))).withColumn("positions", positions)
+    return with_columns_of(placed, feed.columns, feed, work)

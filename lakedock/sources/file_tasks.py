@@ -1,52 +1,56 @@
-"""Work on one file or folder, for Spark tasks to do: list it, look at its start, move it.
+"""Work on one file or folder, for Spark tasks to do: list it, look into it, move it.
 
 The functions take qualified paths. The module travels to the executors with the job, so it imports
-nothing from the package but the ``clients``, which do as well.
+nothing from the package but ``clients`` and ``record_tasks``, which do as well.
 """
 
 from __future__ import annotations
 
+import errno
+import hashlib
 import io
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import datetime, timedelta
-from itertools import islice
+from itertools import chain, count, islice
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 
-from lakedock.sources.clients import Files
+from lakedock.sources.clients import Files, file_system_of
+from lakedock.sources.record_tasks import look_inside
+
+CONFLICT = "the archive already holds a file of this name"
+_GONE, _CHANGED = "the file disappeared during the run", "the file changed during the run"
 
-_BLANK = "".join(map(chr, range(0x21)))
 _READ_AHEAD = 2**16
+_COPY_BYTES = 2**20
 
 
-def _modified_at(info: fs.FileInfo) -> datetime:
-    """The time of the last change in UTC, to the millisecond, which is what all file systems keep."""
-    return datetime(1970, 1, 1) + timedelta(milliseconds=info.mtime_ns // 1_000_000)
+def _version(info: fs.FileInfo) -> dict:
+    """A file's size, and the time of its last change in UTC to the millisecond, which all file systems keep."""
+    modified_at = datetime(1970, 1, 1) + timedelta(milliseconds=info.mtime_ns // 1_000_000)
+    return {"n_bytes": info.size, "modified_at": modified_at}
 
 
 def list_folder(files: Files, row: dict) -> Iterator[dict]:
-    """The files in a ``folder``, or with ``recursive`` under it."""
-    folder, location = row["folder"], files.locate(row["folder"])[1]
-    for info in files.listing(folder, row["recursive"]):
-        if info.is_file:
-            yield described(info, folder + info.path[len(location) :], row["source"])
+    """The files and folders in the folder ``path``, one by one. A file has its version if the listing told it."""
+    for name, is_file, info in files.entries(row["path"]):
+        entry = {**row, "file_name": name, "path": f"{row['path'].rstrip('/')}/{name}", "is_file": is_file}
+        yield entry | _version(info) if is_file and info else entry
 
 
-def described(info: fs.FileInfo, path: str, source: str | None) -> dict:
-    return {
-        "source": source,
-        "file_name": info.base_name,
-        "path": path,
-        "n_bytes": info.size,
-        "modified_at": _modified_at(info),
-    }
+def describe(files: Files, row: dict) -> Iterator[dict]:
+    """Complete a listed file's version, and drop the file if it has gone since."""
+    if row["n_bytes"] is not None:
+        yield row
+    elif (info := files.info(row["path"])).is_file:
+        yield row | _version(info)
 
 
 def _has_changed(info: fs.FileInfo, row: dict) -> bool:
-    return not info.is_file or (info.size, _modified_at(info)) != (row["n_bytes"], row["modified_at"])
+    return not info.is_file or not _version(info).items() <= row.items()
 
 
 def keep_changed(files: Files, row: dict) -> Iterator[dict]:
@@ -58,21 +62,11 @@ def look_in_archive(files: Files, row: dict) -> Iterator[dict]:
     yield {**row, "archived": row["archive_path"] is not None and files.info(row["archive_path"]).is_file}
 
 
-def inspect(files: Files, row: dict) -> Iterator[dict]:
-    """See whether a file is archived and, if not, read it just far enough to find a header and a row."""
-    (row,) = look_in_archive(files, row)
-    if row["archived"]:
-        yield row
-        return
-    client, location = files.locate(row["path"])
-    try:
-        with io.TextIOWrapper(client.open_input_stream(location), "utf-8", "replace", newline="") as text:
-            first = text.readline()
-            has_rows = any(chunk.strip(_BLANK) for chunk in iter(lambda: text.read(io.DEFAULT_BUFFER_SIZE), ""))
-    except OSError as error:
-        yield {**row, "read_error": str(error)}
-    else:
-        yield {**row, "header": first.removesuffix("\n") if first else None, "has_rows": has_rows}
+def inspect(files: Files, listed: dict) -> Iterator[dict]:
+    """See whether a file is archived and, if not, what it holds."""
+    for described in describe(files, listed):
+        (row,) = look_in_archive(files, described)
+        yield row if row["archived"] else row | look_inside(files, row["path"], row["n_bytes"] <= row["block_bytes"])
 
 
 def _open_bytes(files: Files, path: str) -> io.BufferedReader:
@@ -99,35 +93,80 @@ def read_block(files: Files, row: dict) -> Iterator[dict]:
     yield {**row, "n_lines": len(lines), "lines": lines}
 
 
+def _sha256(files: Files, path: str) -> str:
+    with _open_bytes(files, path) as data:
+        return hashlib.file_digest(data, "sha256").hexdigest()
+
+
+def digest(files: Files, row: dict) -> Iterator[dict]:
+    yield {**row, "sha256": _sha256(files, row["path"])}
+
+
+def _copy_verified(files: Files, row: dict) -> str | None:
+    """Copy a file to ``partial``, and rename it to ``target`` once it reads back as what the original holds."""
+    original = hashlib.sha256()
+    with _open_bytes(files, row["path"]) as data, files.create(row["partial"]) as copy:
+        while chunk := data.read(_COPY_BYTES):
+            original.update(chunk)
+            copy.write(chunk)
+    if _has_changed(files.info(row["path"]), row):
+        return _CHANGED
+    if _sha256(files, row["partial"]) != original.hexdigest():
+        return "the copy differs from the original"
+    if files.info(row["target"]).is_file:
+        return CONFLICT
+    files.rename(row["partial"], row["target"])
+    return None
+
+
+def _transfer(files: Files, row: dict, taken: bool) -> str | None:
+    """Have ``target`` hold the file's bytes, as it may after a stop, and only then set the original ``aside``."""
+    if taken and _sha256(files, row["target"]) != _sha256(files, row["path"]):
+        return CONFLICT
+    if not taken and (problem := _copy_verified(files, row)):
+        return problem
+    names = chain([row["aside"]], (f"{row['aside']}.{number}" for number in count(1)))
+    files.rename(row["path"], next(name for name in names if not files.info(name).is_file))
+    return None
+
+
+def _move(files: Files, row: dict) -> str | None:
+    current, taken = files.info(row["path"]), files.info(row["target"]).is_file
+    if not current.is_file:
+        return None if taken else _GONE
+    if _has_changed(current, row):
+        return _CHANGED
+    if row["by_copy"] or file_system_of(row["path"]) != file_system_of(row["target"]):
+        return _transfer(files, row, taken)
+    if taken:
+        return CONFLICT
+    try:
+        files.rename(row["path"], row["target"])
+    except OSError as error:
+        # Two mounts of one machine look like one file system until a rename is tried.
+        if error.errno != errno.EXDEV:
+            raise
+        return _transfer(files, row, taken)
+    return None
+
+
 def move(files: Files, row: dict) -> Iterator[dict]:
-    """Move a file unless it has changed since it was listed or its target is taken.
+    """Move a file unless it has changed since it was listed or its target is taken; ``problem`` says why not.
 
     A file that is gone and whose target exists was moved by an earlier try of the same task.
     """
-    client, location = files.locate(row["path"])
-    _, target = files.locate(row["target"])
-    current, taken = files.info(row["path"]), files.info(row["target"]).is_file
-    problem = None
-    if not current.is_file:
-        problem = None if taken else "the file disappeared during the run"
-    elif taken:
-        problem = "the archive already holds a file of this name"
-    elif _has_changed(current, row):
-        problem = "the file changed during the run"
-    else:
-        try:
-            client.create_dir(target.rpartition("/")[0])
-            client.move(location, target)
-        except OSError as error:
-            if files.info(row["path"]).is_file or not files.info(row["target"]).is_file:
-                problem = str(error)
+    try:
+        problem = _move(files, row)
+    except OSError as error:
+        moved_by_twin = not files.info(row["path"]).is_file and files.info(row["target"]).is_file
+        problem = None if moved_by_twin else str(error)
     yield {**row, "problem": problem}
 
 
 def for_each_row(
     work: Callable[[Files, dict], Iterable[dict]], schema: pa.Schema, settings: Mapping[str, str], rows_per_batch: int
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Turn work on one row into a function for ``mapInArrow`` that yields rows of ``schema``."""
+    """Turn work on one row into a function for ``mapInArrow`` that yields rows of ``schema``, a page at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = Files(settings)

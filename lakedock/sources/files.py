@@ -3,25 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakedock.catalog import DELIVERY_KEY
+from lakedock.functions.text import matches_pattern
+from lakedock.session import materialize_measured
 from lakedock.sources import file_tasks, storage
-from lakedock.sources.clients import SETTING_PREFIXES, Files
+from lakedock.sources.clients import SETTING_PREFIXES, Files, file_system_of
+from lakedock.sources.readers import listed_rows
 
 LISTING_SCHEMA = "source string, file_name string, path string, n_bytes bigint, modified_at timestamp_ntz"
 
+# What tells one version of a file from the next.
+VERSION = ("n_bytes", "modified_at")
 
-def _run(
-    files: DataFrame, work: Callable[[Files, dict], Iterable[dict]], schema: StructType, rows_per_batch: int = 10_000
+# A larger file is read by several tasks, in blocks of this size.
+BLOCK_BYTES = 8 * 2**20
+
+# Where copies lie in an archive until they are verified. No listing of source folders reaches that deep.
+PARTIAL_COPIES = "_incoming/partial"
+
+
+def for_each(
+    rows: DataFrame, work: Callable[[Files, dict], Iterable[dict]], schema: StructType, rows_per_batch: int = 10_000
 ) -> DataFrame:
-    settings = storage.hadoop_settings(files.sparkSession, SETTING_PREFIXES)
-    return files.mapInArrow(file_tasks.for_each_row(work, to_arrow_schema(schema), settings, rows_per_batch), schema)
+    """Have the tasks do ``work`` on each row, with clients that have the session's storage settings."""
+    settings = storage.hadoop_settings(rows.sparkSession, SETTING_PREFIXES)
+    return rows.mapInArrow(file_tasks.for_each_row(work, to_arrow_schema(schema), settings, rows_per_batch), schema)
 
 
 def _spread(files: DataFrame, *keys: str) -> DataFrame:
@@ -29,33 +42,55 @@ def _spread(files: DataFrame, *keys: str) -> DataFrame:
     return files.repartition(files.sparkSession.sparkContext.defaultParallelism, *(keys or ["path"]))
 
 
-def _plus(files: DataFrame, added: str) -> StructType:
-    return StructType([*files.schema.toNullable(), *StructType.fromDDL(added)])
+def plus(rows: DataFrame, added: str) -> StructType:
+    return StructType([*rows.schema.toNullable(), *StructType.fromDDL(added)])
 
 
 def _client(spark: SparkSession) -> Files:
     return Files(storage.hadoop_settings(spark, SETTING_PREFIXES))
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file in the source folders under ``root``, including those of zero bytes."""
+def _entries(folders: DataFrame) -> DataFrame:
+    schema = StructType.fromDDL(f"{LISTING_SCHEMA}, is_file boolean")
+    return for_each(folders.select("source", "path"), file_tasks.list_folder, schema)
+
+
+def _described(names: DataFrame) -> DataFrame:
+    return for_each(_spread(names), file_tasks.describe, names.schema)
+
+
+def list_names(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """The files that fit ``pattern`` in the source folders under ``root``, with a ``VERSION`` only where it is free.
+
+    A folder's task passes its names on page by page and asks about none of them. Whatever costs a request per
+    file comes after a shuffle, in ``list_files`` or ``inspected``, so a crowded source occupies all cores.
+    """
     root = storage.qualified(spark, root)
-    sources = [info.base_name for info in _client(spark).listing(root) if not info.is_file]
-    folders = spark.createDataFrame(pa.table({"source": pa.array(sources, pa.string())})).withColumns(
-        {"folder": F.concat(F.lit(storage.join(root, "")), "source"), "recursive": F.lit(False)}
-    )
-    return _run(folders, file_tasks.list_folder, StructType.fromDDL(LISTING_SCHEMA))
+    sources = [(name, storage.join(root, name)) for name, is_file, _ in _client(spark).entries(root) if not is_file]
+    entries = _entries(listed_rows(spark, sources, "source string, path string"))
+    return entries.where(F.col("is_file") & matches_pattern(F.col("file_name"), pattern)).drop("is_file")
+
+
+def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """The files that fit ``pattern`` in the source folders under ``root``, whatever their names and sizes."""
+    return _described(list_names(spark, root, pattern))
 
 
 def list_tree(spark: SparkSession, path: str) -> DataFrame:
-    """The file ``path``, or all files anywhere under that folder, in the columns of ``list_files``."""
-    path, schema = storage.qualified(spark, path), StructType.fromDDL(LISTING_SCHEMA)
-    if (info := _client(spark).info(path)).is_file:
-        return spark.createDataFrame(pa.Table.from_pylist([file_tasks.described(info, path, None)]), schema)
-    root = spark.range(1, numPartitions=1).select(
-        F.lit(None).cast("string").alias("source"), F.lit(path).alias("folder"), F.lit(True).alias("recursive")
-    )
-    return _run(root, file_tasks.list_folder, schema)
+    """The file ``path``, or all files anywhere under that folder, in the columns of ``list_files``.
+
+    The tree is listed level by level, each level's folders on all cores. The result reads intermediate tables.
+    """
+    path = storage.qualified(spark, path)
+    folders = listed_rows(spark, [(None, path.rpartition("/")[2], path, None, None)], LISTING_SCHEMA)
+    if _client(spark).info(path).is_file:
+        return _described(folders)
+    levels, found = [], {"folders": 1}
+    while found["folders"]:
+        level, found = materialize_measured(_entries(folders), "listing", folders=F.count_if(~F.col("is_file")))
+        levels.append(level.where("is_file").drop("is_file"))
+        folders = _spread(level.where(~F.col("is_file")))
+    return _described(reduce(DataFrame.unionByName, levels))
 
 
 def path_under(spark: SparkSession, root: str) -> Column:
@@ -63,42 +98,67 @@ def path_under(spark: SparkSession, root: str) -> Column:
     return F.concat_ws("/", F.lit(storage.qualified(spark, root).rstrip("/")), *DELIVERY_KEY)
 
 
+def on_one_file_system(spark: SparkSession, path: str, other: str) -> bool:
+    return file_system_of(storage.qualified(spark, path)) == file_system_of(storage.qualified(spark, other))
+
+
 def changed_files(files: DataFrame) -> DataFrame:
     """Those of the listed ``files`` that are gone or no longer have their size and time."""
-    return _run(_spread(files), file_tasks.keep_changed, files.schema)
+    return for_each(_spread(files), file_tasks.keep_changed, files.schema)
 
 
-def inspected(files: DataFrame, archive: str | None = None) -> DataFrame:
-    """Add ``archived`` and, for the other files, ``header``, ``has_rows`` and ``read_error``.
+def inspected(files: DataFrame, archive: str | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Add ``archived`` and, for the other files, ``codec``, ``header``, ``has_rows`` and ``read_error``.
 
-    ``header`` is the first line, null for a file of zero bytes. The archive is asked for each name
-    rather than listed, which costs the same however large it has grown.
+    ``header`` is the first line, null for a file of zero bytes. A file that is compressed or has at most
+    ``block_bytes`` is read to its end, so damage anywhere in it shows, and gets the ``most_commas`` of a line.
+    The archive is asked for each name rather than listed, which costs the same however large it has grown.
     """
     archive_path = F.lit(None).cast("string") if archive is None else path_under(files.sparkSession, archive)
-    schema = _plus(files, "archived boolean, header string, has_rows boolean, read_error string")
-    return _run(_spread(files).withColumn("archive_path", archive_path), file_tasks.inspect, schema)
+    added = "archived boolean, codec string, header string, has_rows boolean, most_commas bigint, read_error string"
+    asked = _spread(files).withColumns({"archive_path": archive_path, "block_bytes": F.lit(block_bytes)})
+    return for_each(asked, file_tasks.inspect, plus(files, added))
 
 
 def with_archived(deliveries: DataFrame, archive: str) -> DataFrame:
     """Add ``archived``: whether the archive has a file of each delivery's source and name."""
     asked = _spread(deliveries, *DELIVERY_KEY).withColumn("archive_path", path_under(deliveries.sparkSession, archive))
-    return _run(asked, file_tasks.look_in_archive, _plus(deliveries, "archived boolean"))
+    return for_each(asked, file_tasks.look_in_archive, plus(deliveries, "archived boolean"))
 
 
 def with_first_line(files: DataFrame) -> DataFrame:
     """Add ``header``: the bytes up to the first LF as text, null for a file of zero bytes."""
-    return _run(_spread(files), file_tasks.read_first_line, _plus(files, "header string"))
+    return for_each(_spread(files), file_tasks.read_first_line, plus(files, "header string"))
+
+
+def with_sha256(files: DataFrame) -> DataFrame:
+    """Add the ``sha256`` of each file's stored bytes, in lower-case hexadecimal."""
+    return for_each(_spread(files), file_tasks.digest, plus(files, "sha256 string"))
 
 
 def line_blocks(blocks: DataFrame) -> DataFrame:
     """Add the ``lines`` of each ``path`` that begin from byte ``start`` up to ``end``, and their number."""
-    schema = _plus(blocks, "n_lines bigint, lines array<string>")
-    return _run(_spread(blocks, "path", "start"), file_tasks.read_block, schema, rows_per_batch=4)
+    schema = plus(blocks, "n_lines bigint, lines array<string>")
+    return for_each(_spread(blocks, "path", "start"), file_tasks.read_block, schema, rows_per_batch=4)
 
 
-def move_files(files: DataFrame, target: Column) -> DataFrame:
-    """Move each file to ``target`` when the result is evaluated; ``problem`` says why one stayed."""
-    return _run(_spread(files).withColumn("target", target), file_tasks.move, _plus(files, "problem string"))
+def move_files(files: DataFrame, archive: str, originals: str, *, by_copy: bool = False) -> DataFrame:
+    """Move each file into its source's ``archive`` when the result is evaluated; ``problem`` says why one stayed.
+
+    No archived file is ever replaced, and a move can be repeated. Where a rename doesn't reach, or ``by_copy``,
+    the file is copied, read back and compared by SHA-256, and only then gets its name in the archive. After
+    that its original is renamed into ``originals``, a folder on its own file system: nothing is deleted.
+    """
+    spark = files.sparkSession
+    partial = storage.join(storage.qualified(spark, archive), PARTIAL_COPIES, "")
+    ways = {
+        "target": path_under(spark, archive),
+        # The name depends on the target alone, so the next try writes over what a stopped one has left.
+        "partial": F.concat(F.lit(partial), F.sha2(F.concat_ws("/", *DELIVERY_KEY), 256)),
+        "aside": path_under(spark, originals),
+        "by_copy": F.lit(by_copy),
+    }
+    return for_each(_spread(files).withColumns(ways), file_tasks.move, plus(files, "problem string"))
 
 
 def decoded(encoded: Column) -> Column:

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from lakedock.operators.running import Total, with_running
 from lakedock.session import materialize
-from lakedock.sources.files import line_blocks
-
-BLOCK_BYTES = 8 * 2**20
+from lakedock.sources.files import BLOCK_BYTES, line_blocks
 
 
 def read_numbered_lines(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from typing import TypeVar
+from collections.abc import Sequence
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakedock.session import listing_per_core
@@ -21,39 +20,31 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 # Spark's CSV parser reserves room for this many fields, and fails on a record that has more.
 USUAL_MAX_FIELDS = 20_480
 
-Result = TypeVar("Result")
 
+def room_for_fields(spark: SparkSession, path: str, separator: str = ",") -> int:
+    """A number of fields that no line of a CSV file exceeds.
 
-def at_any_width(
-    spark: SparkSession, paths: Sequence[str], work: Callable[[int], Result], multi_line: bool = False
-) -> Result:
-    """Do repeatable ``work`` that parses the CSV files ``paths`` with room for a given number of fields.
-
-    If a record is too wide for the usual room, the files' commas are counted and the work is repeated with
-    enough, so such a record is cut like any long one and ordinary files pay nothing for it.
+    It takes a scan of the plain text, about a tenth of the cost of a conversion, in which only the lines that
+    are long enough to matter are looked at.
     """
-    try:
-        return work(USUAL_MAX_FIELDS)
-    except (Py4JJavaError, PySparkException) as error:
-        if "TextParsingException" not in str(error):
-            raise
-        with listing_per_core(spark):
-            lines = spark.read.text(list(map(storage.literal, paths)))
-        commas = F.length("value") - F.length(F.replace("value", F.lit(",")))
-        files = lines.groupBy("_metadata.file_path").agg((F.sum if multi_line else F.max)(commas).alias("commas"))
-        most = files.agg(F.max("commas")).first()[0] or 0
-        if most < USUAL_MAX_FIELDS:
-            raise
-        return work(most + 2)
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, **options: str) -> DataFrame:
+    n_bytes = F.octet_length("value")
+    long_lines = spark.read.text(storage.literal(path)).where(n_bytes >= USUAL_MAX_FIELDS - 1)
+    n_separators = (n_bytes - F.octet_length(F.replace("value", F.lit(separator)))).alias("n")
+    widest = long_lines.select(n_separators).orderBy(F.desc("n")).first()
+    return max(USUAL_MAX_FIELDS, widest.n + 2 if widest else 0)
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, *, max_fields: int | None = None, **options: str
+) -> DataFrame:
     """Read a delivered CSV file by its header, or by the ``schema`` that it gave before, every column as text.
 
-    Blank lines are skipped, empty fields are null, short rows are padded and long rows cut. A line
-    is a record, so a large file is read by many tasks. For lines of any width, see ``at_any_width``.
+    Blank lines are skipped, empty fields are null, short rows are padded and long rows cut, however wide. A line
+    is a record, so a large file is read by many tasks. The parser needs a bound on the fields of a line before it
+    starts; a caller that knows one passes ``max_fields`` and spares the scan for it.
     """
-    return spark.read.options(**options).csv(storage.literal(path), schema, header=True)
+    room = max_fields or room_for_fields(spark, path, options.get("sep", ","))
+    return spark.read.option("maxColumns", room).options(**options).csv(storage.literal(path), schema, header=True)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -92,6 +83,14 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
+def listed_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A table of a few rows. As an Arrow table they reach Spark in one piece, and need no Python task."""
+    if not rows:
+        return no_rows(spark, schema)
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), schema=to_arrow_schema(fields)), fields)
+
+
 def with_folder_text(rows: DataFrame, *names: str) -> DataFrame:
     """Restore never-null folder columns: Spark files empty text under the folder it uses for null."""
     return rows.withColumns({name: F.coalesce(name, F.lit("")) for name in names})

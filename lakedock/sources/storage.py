@@ -28,10 +28,13 @@ def plain_name(name: str) -> str:
     return name
 
 
+def _configuration(spark: SparkSession):
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 def _locate(spark: SparkSession, path: str):
-    context = spark.sparkContext
-    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(_configuration(spark)), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -79,7 +82,7 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 def hadoop_settings(spark: SparkSession, prefixes: Sequence[str]) -> dict[str, str]:
     """The Hadoop settings that the session reads and writes with, as far as they start with one of ``prefixes``."""
-    configuration = spark._jsparkSession.sessionState().newHadoopConf()
+    configuration = _configuration(spark)
     # As JSON, all values come in one call into the JVM.
     as_json = getattr(spark._jvm, "com.fasterxml.jackson.databind.ObjectMapper")().writeValueAsString
     settings = {}

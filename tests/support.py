@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import dataclasses
 import inspect
+import itertools
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from lakedock import Lake
+from lakedock import Lake, read_sides
 from lakedock.catalog import CATALOG_COLUMNS, RAW_COLUMNS
 from lakedock.session import overriding
 from lakedock.sources.tables import SCHEMAS
@@ -124,5 +128,46 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
         yield
 
 
+class Stop(Exception):
+    """Stands for the death of a job."""
+
+
+@contextmanager
+def stopping_at(owner: object, function: str, call: int = 1, after: bool = False) -> Iterator[None]:
+    """The enclosed job must stop at, or right ``after``, the given ``call`` of a function or method."""
+    real, calls = getattr(owner, function), itertools.count(1)
+
+    def stop(*arguments: object, **options: object) -> object:
+        if next(calls) != call:
+            return real(*arguments, **options)
+        if after:
+            real(*arguments, **options)
+        raise Stop
+
+    with mock.patch.object(owner, function, stop), pytest.raises(Stop):
+        yield
+
+
+@contextmanager
+def mounted(spark: SparkSession, folder: Path) -> Iterator[str]:
+    """``folder`` as another file system, which only the session's settings describe."""
+    folder.mkdir(parents=True, exist_ok=True)
+    table = f"store{uuid.uuid4().hex}"
+    with overriding(spark, f"fs.viewfs.mounttable.{table}.link./bucket", f"file:{folder}"):
+        yield f"viewfs://{table}/bucket"
+
+
+def timestamped(tag: object) -> str:
+    return f"product_catalog_{tag}.csv"
+
+
+def sides(spark: SparkSession, lake: Lake) -> Counter:
+    return bag(read_sides(spark, lake).select("source", "file_name", "product_id", "flag"))
+
+
+def listing(folder: str | Path) -> set[str]:
+    return {str(path.relative_to(folder)) for path in files_under(folder)}
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

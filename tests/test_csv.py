@@ -1,8 +1,11 @@
 """How CSV text becomes rows and back. The damaged lines and bytes here are made up for the tests."""
 
+import bz2
+import gzip
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,8 +14,7 @@ from lakedock.functions import csv_line
 from lakedock.functions.text import as_published, matches_pattern
 from lakedock.sources.dialects import LOSSLESS, PUBLISHED
 from lakedock.sources.feeds import with_rows_of
-from lakedock.sources.files import inspected, list_files
-from lakedock.sources.files import list_tree
+from lakedock.sources.files import inspected, list_files, list_tree
 from lakedock.sources.lines import read_numbered_lines
 from lakedock.sources.readers import read_written_csv
 from tests.support import BLANKS, bag, frame, published, put, session_settings
@@ -57,16 +59,32 @@ def test_marks_line_endings_and_bad_bytes(spark, tmp_path):
     assert bag(rows) == Counter([("1", "caf\ufffd"), ("2", "two"), ('lines"', None)])
 
 
-def test_the_scan_of_many_files_reads_what_the_single_file_reader_does(spark, tmp_path):
-    """Also when the file is cut into many splits, and another file has more columns."""
-    lines = [*LINES, *random_texts('ab,,""\\ #', 3000, seed=1)]
-    path = put(tmp_path, "shop/a.csv", "id,name,image\n" + "\n".join(lines))
+def test_a_lazy_scan_cuts_a_line_of_any_width(spark, tmp_path):
+    path = put(tmp_path, "a.csv", f"id,image\n1,a.jpg{',x' * 21_000}\n2,{',' * 20_479}\n")
+    assert bag(read_csv(spark, str(path))) == {("1", "a.jpg"): 1, ("2", None): 1}
+
+
+def test_the_scan_of_many_files_reads_what_the_single_file_reader_does_under_any_name(spark, tmp_path):
+    """Also when the file is cut into many splits or blocks, and another file has more columns."""
+    lines = [*LINES, f'15,"a{chr(0xFFFF)},b",{chr(0xFFFF)}', *random_texts('ab,,""\\ #\r\x00é', 3000, seed=1)]
+    content = "\n".join(["id,name,image", *lines]).encode() + b"\r\ncaf\xe9"
+    stored = {
+        **dict.fromkeys(["a.csv", "_a.csv", ".a.csv", "10:00.csv", "a.csv.gz", "a.ZST", "a._COPYING_"], content),
+        **dict.fromkeys(["b.csv.gz", "b.csv", "b.bz2"], gzip.compress(content[:99]) + gzip.compress(content[99:])),
+        "c.bz2": bz2.compress(content),
+        "d.csv": pa.compress(content, "zstd", asbytes=True),
+    }
+    for name, data in stored.items():
+        put(tmp_path, f"shop/{name}", data)
+    put(tmp_path, "at 10:00/e.csv", content)
     put(tmp_path, "shop/wide.csv", "a,b,c,d,image\n1,2,3,4,5\n")
-    feed = Feed(columns=("id", "name", "image"))
+    feed = Feed(columns=("id", "name", "image"), block_bytes=333)
     with session_settings(spark, SMALL_SPLITS):
-        files = inspected(list_files(spark, str(tmp_path)))
-        rows = with_rows_of(files, feed, lambda parsed: parsed.where("file_name = 'a.csv'"))
-        assert bag(rows.select(*feed.columns)) == bag(read_csv(spark, str(path)))
+        expected = bag(read_csv(spark, str(tmp_path / "shop/a.csv")))
+        files = inspected(list_files(spark, str(tmp_path)), block_bytes=feed.block_bytes)
+        scanned = with_rows_of(files, feed, lambda rows: bag(rows.select("file_name", *feed.columns)))
+    copies = {(name, *row): times for name in [*stored, "e.csv"] for row, times in expected.items()}
+    assert scanned.result == {**copies, ("wide.csv", None, None, "5"): 1} and not scanned.n_damaged
 
 
 @pytest.mark.parametrize(("dialect", "expected"), [(PUBLISHED, published), (LOSSLESS, lambda text: text or None)])

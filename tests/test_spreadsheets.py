@@ -4,13 +4,18 @@ import csv
 import io
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakedock import SPREADSHEET_FEED, ingest_batch, read_parquet, start_ingest
 from lakedock.catalog import CATALOG_COLUMNS
 from lakedock.plans.deliveries import read_sides
 from lakedock.plans.run import read_audit
+from lakedock.sources import record_tasks
+from lakedock.sources.feeds import with_rows_of
+from lakedock.sources.files import inspected, list_files
 from tests.support import HEADER, bag, put
 
 
@@ -60,3 +65,30 @@ def test_exports_keep_their_text(spark, lake, tmp_path, streamed):
     assert read_parquet(spark, lake.raw).count() == expected.total()
     refused = read_audit(spark, lake.audit).where("status = 'failed'").select("file_name", "detail")
     assert bag(refused) == {("other_header.csv", "header: nonstandard"): 1}
+
+
+@pytest.mark.parametrize(("block_bytes", "chunk_bytes"), [(1, 9), (7, 3), (500, 64)])
+def test_many_tasks_read_one_export_wherever_its_blocks_are_cut(spark, tmp_path, monkeypatch, block_bytes, chunk_bytes):
+    monkeypatch.setattr(record_tasks, "_CHUNK_BYTES", chunk_bytes)
+    content, _ = random_export(random.Random(block_bytes), large=False)
+    # Values that look like records or consist of quotes, each longer than a block, and quotes that open nothing.
+    content += 'id,"' + "inner,row\n" * 150 + '"\nid,"' + '""' * 600 + '\n"\nid,5" disk\nid,"next\n",a""b"\nid,last'
+    records = list(csv.reader(io.StringIO(content, newline="")))[1:]
+    put(tmp_path, "shop/a.csv", content)
+
+    files = inspected(list_files(spark, str(tmp_path)), block_bytes=block_bytes)
+    feed = replace(SPREADSHEET_FEED, block_bytes=block_bytes)
+    rows = with_rows_of(files, feed, lambda rows: rows.select(F.spark_partition_id(), *feed.columns).collect()).result
+    assert Counter(row[1:] for row in rows) == Counter(expected_row("a.csv", *record)[2:-1] for record in records)
+    assert len({row[0] for row in rows}) > spark.sparkContext.defaultParallelism // 2
+
+
+def test_a_record_without_end_fails_only_its_own_file(spark, lake, monkeypatch):
+    monkeypatch.setattr(record_tasks, "MAX_RECORD_BYTES", 5000)
+    put(lake.ingress, "a shop/open quote.csv", f'{HEADER}\n1\n2,"unclosed' + "\n3,row" * 9000)
+    put(lake.ingress, "a shop/sound.csv", f"{HEADER}\n4\n")
+    launch = ingest_batch(spark, lake, replace(SPREADSHEET_FEED, block_bytes=2000))
+    assert (launch.n_ingested, launch.n_refused) == (1, 1)
+    assert bag(read_parquet(spark, lake.raw).select("product_id")) == {("4",): 1}
+    failed = read_audit(spark, lake.audit).where("status = 'failed'").select("file_name", "detail")
+    assert bag(failed) == {("open quote.csv", "unreadable: a record has more than 5000 bytes"): 1}
