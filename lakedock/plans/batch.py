@@ -1,45 +1,40 @@
 """Ingesting every waiting file of every source in one launch.
 
-Ingress and the archive have one folder per source. A launch takes the files that fit the feed's
-pattern, are not archived and have a usable header, and leaves all others where they are. It goes in
-three steps, and wherever it stops it is simply repeated:
+Ingress and the archive have one folder per source. A launch takes the files that fit the feed's pattern, are not
+archived, have a usable header and can be read to their end, and leaves all others where they are. It works them
+off in the order of their names, in batches of bounded size that finish one by one:
 
-1. It writes the files' rows as new batches, numbered on from the last one in the manifest. A retry
-   therefore gets the same numbers and replaces all that a stopped launch wrote.
-2. It adds the files to the manifest, all at once. From then on their batches never change.
-3. It moves the files to the archive. A retry only moves those that the manifest already has.
+1. It writes the batch's rows as the lake's next version, which no reader sees.
+2. It commits the batch to the manifest. Readers now see all its rows, in place of any that those names had before.
+3. It moves the files to the archive.
 
-A mark in the manifest's folder says up to which batch all files are archived. A launch reads only the
-entries beyond it, so its cost doesn't grow with the lake's history. Run one launch per lake at a time.
+Wherever a launch stops it is simply repeated. Finished batches stay untouched, and files that are committed but
+still wait are only moved. Run one job that writes per lake at a time.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakedock.catalog import DELIVERY_KEY, FAILED, OK, SKIPPED
-from lakedock.functions.text import matches_pattern
-from lakedock.operators.ranking import greatest_per_key
-from lakedock.plans.deliveries import FILES_PER_BATCH, admit, publish_files
+from lakedock.operators.batches import BatchLimits, in_batches
+from lakedock.plans.deliveries import admit, judged, publish_files
 from lakedock.plans.lake import Lake
+from lakedock.plans.manifest import Change, Manifest, Selection
 from lakedock.plans.run import Run, log
 from lakedock.session import Scratch, materialize_measured
-from lakedock.sources import storage, zones
+from lakedock.sources import storage
 from lakedock.sources.feeds import CATALOG_FEED, Feed
-from lakedock.sources.files import changed_files, list_files, move_files, path_under, with_archived
-from lakedock.sources.merged_table import MergedTable
+from lakedock.sources.files import VERSION, changed_files, list_names, move_files, on_one_file_system
 
 MANIFEST_COLUMNS = (*DELIVERY_KEY, "n_bytes", "n_rows", "n_valid", "n_invalid")
 
-# What tells one version of a file from the next.
-VERSION = ("n_bytes", "modified_at")
-
-_SETTLED_MARK = "_archived-through-"
+_DELIVERY = list(DELIVERY_KEY)
+_LEFT_COLUMNS = (*DELIVERY_KEY, *VERSION, "detail")
 
 
 @dataclass(frozen=True)
@@ -52,133 +47,121 @@ class Launch:
     n_refused: int
 
 
-def manifest_table(folder: str) -> MergedTable:
-    """One row per published file: its size, its row counts, its time and the batch that holds its rows."""
-    return MergedTable(
-        folder,
-        "source string, file_name string, n_bytes bigint, n_rows bigint, n_valid bigint, n_invalid bigint, "
-        "modified_at timestamp_ntz, batch int",
-        lambda rows: greatest_per_key(rows, DELIVERY_KEY, ["batch"]),
-    )
-
+def preview_launch(spark: SparkSession, lake: Lake, feed: Feed = CATALOG_FEED) -> DataFrame:
+    """The waiting files that fit the feed's pattern, and what a launch would make of them. It changes nothing.
 
-def waiting_files(spark: SparkSession, lake: Lake, feed: Feed) -> DataFrame:
-    """The files in ingress that fit the feed's pattern."""
-    return list_files(spark, lake.ingress).where(matches_pattern(F.col("file_name"), feed.pattern))
+    ``status`` is ``ok`` for the backlog, ``skipped`` for archived names and ``failed`` with a ``detail`` for others.
+    """
+    files = judged(list_names(spark, lake.ingress, feed.pattern), feed, lake.archive)
+    return files.select(*DELIVERY_KEY, *VERSION, "status", "detail")
 
 
 def ingest_batch(
-    spark: SparkSession, lake: Lake, feed: Feed = CATALOG_FEED, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    lake: Lake,
+    feed: Feed = CATALOG_FEED,
+    *,
+    bytes_per_batch: int = BatchLimits.n_bytes,
+    files_per_batch: int = BatchLimits.n_files,
 ) -> Launch:
-    """Run one launch. A refused file is reported and stops nothing; any other failure is raised."""
+    """Run one launch. A refused or damaged file is reported and stops nothing; any other failure is raised."""
     with Scratch(spark):
-        launch, _ = ingest_listed(waiting_files(spark, lake, feed), lake, feed, files_per_batch)
+        waiting = list_names(spark, lake.ingress, feed.pattern)
+        launch, _ = ingest_listed(waiting, lake, feed, BatchLimits(bytes_per_batch, files_per_batch))
     return launch
 
 
-def ingest_listed(waiting: DataFrame, lake: Lake, feed: Feed, files_per_batch: int) -> tuple[Launch, DataFrame]:
-    """Run a launch on some of the ``waiting_files``. Returns it, and those files that it skipped or refused."""
-    spark = waiting.sparkSession
+def ingest_listed(waiting: DataFrame, lake: Lake, feed: Feed, limits: BatchLimits) -> tuple[Launch, DataFrame]:
+    """Run a launch on listed files. Returns it, and those that it left, with the ``detail`` of why."""
     with Run(storage.join(lake.ingress, "*", feed.pattern), lake.audit) as run:
-        with run.stage("guard"):
-            manifest = _open_manifest(spark, lake)
-            settled = _last_settled_batch(spark, lake)
-            recorded = manifest.read(spark, among=F.col("batch") > settled)
-            n_recorded, last_recorded = recorded.agg(F.count("*"), F.coalesce(F.max("batch"), F.lit(settled))).first()
-            judged, n_files = _admit_waiting(run, waiting, recorded, lake, feed)
-            files = judged.where(F.col("status") == OK).drop("status", "detail")
-            n_needed = math.ceil(n_files["unpublished"] / files_per_batch)
-            batches = _batches_to_write(spark, last_recorded, lake, n_needed)
-
-        if batches:
-            unpublished = files.where(F.col("published_version").isNull())
-            _record(run, _publish(run, unpublished, batches, n_needed, lake, feed), manifest)
-        if n_files[OK]:
-            _archive(run, files, lake)
-            moved_all = n_files[OK] == n_recorded + n_files["unpublished"]
-            waiting_in = None if moved_all else _first_unarchived_batch(recorded, lake)
-            _mark_settled(spark, lake, settled, batches.stop - 1 if waiting_in is None else waiting_in - 1)
-        else:
-            log.info("ABORTING: no file to ingest")
-    return Launch(run.run_id, n_files[OK], n_files[SKIPPED], n_files[FAILED]), judged.where(F.col("status") != OK)
-
-
-def _open_manifest(spark: SparkSession, lake: Lake) -> MergedTable:
-    """The manifest, whose folder is made before the first batch so that its loss can be noticed."""
-    if lake.manifest is None:
-        raise ValueError("A launch needs a lake with a manifest")
-    if not storage.exists(spark, lake.manifest):
-        if storage.entries(spark, lake.raw):
-            raise ValueError(f"{lake.raw} was not written under {lake.manifest}; a launch would replace its batches")
-        storage.make_folder(spark, lake.manifest)
-    return manifest_table(lake.manifest)
-
-
-def _last_settled_batch(spark: SparkSession, lake: Lake) -> int:
-    marks = storage.matching(spark, lake.manifest, f"{_SETTLED_MARK}*")
-    return max((int(mark.rpartition("-")[2]) for mark in marks), default=0)
-
-
-def _first_unarchived_batch(recorded: DataFrame, lake: Lake) -> int | None:
-    files = with_archived(recorded.select(*DELIVERY_KEY, "batch"), lake.archive)
-    return files.where(~F.col("archived")).agg(F.min("batch")).first()[0]
-
-
-def _mark_settled(spark: SparkSession, lake: Lake, before: int, now: int) -> None:
-    old, new = (storage.join(lake.manifest, f"{_SETTLED_MARK}{batch}") for batch in (before, now))
-    if now > before and before:
-        storage.move(spark, old, new)
-    elif now > before:
-        storage.make_mark(spark, new)
-
-
-def _admit_waiting(
-    run: Run, waiting: DataFrame, recorded: DataFrame, lake: Lake, feed: Feed
-) -> tuple[DataFrame, dict[str, int]]:
-    """Judge the files. One that is published but was never moved has a ``published_version``."""
-    version, published = F.struct(*VERSION), F.col("published_version")
-    files = waiting.join(recorded.select(*DELIVERY_KEY, version.alias("published_version")), list(DELIVERY_KEY), "left")
-    resent = F.when(published != version, "another version of this name is already published")
-    unpublished = F.count_if((F.col("status") == OK) & published.isNull())
-    return admit(run, files, feed, lake.archive, resent, unpublished=unpublished)
-
-
-def _batches_to_write(spark: SparkSession, last_recorded: int, lake: Lake, n_needed: int) -> range:
-    """The next numbers: as many as are needed, and at least all those that a stopped launch began."""
-    last_begun = last_recorded
-    while zones.has_batch(spark, lake.raw, last_begun + 1):
-        last_begun += 1
-    return range(last_recorded + 1, max(last_recorded + n_needed, last_begun) + 1)
-
-
-def _publish(run: Run, files: DataFrame, batches: range, n_needed: int, lake: Lake, feed: Feed) -> DataFrame:
-    """Deal all of ``files`` out to the last ``n_needed`` batches, empty the others, and return the files' counts."""
-    from_last = F.pmod(F.xxhash64(*DELIVERY_KEY), max(1, n_needed))
-    dealt = files.withColumn("batch", (batches[-1] - from_last).cast("int"))
-    published = [publish_files(run, dealt.where(F.col("batch") == batch), lake, feed, batch) for batch in batches]
-    return reduce(DataFrame.unionByName, published)
-
-
-def _record(run: Run, published: DataFrame, manifest: MergedTable) -> None:
-    with run.stage("archive", published):
-        if changed := changed_files(published.select("path", *VERSION)).agg(F.min("path")).first()[0]:
-            raise OSError(f"{changed} changed during the run")
-        manifest.merge(published.select(*MANIFEST_COLUMNS, "modified_at", "batch"))
-
-
-def _archive(run: Run, files: DataFrame, lake: Lake) -> None:
-    with run.stage("archive", files):
-        moving = files.select(*DELIVERY_KEY, "path", *VERSION)
-        moves, stayed = materialize_measured(
-            move_files(moving, path_under(files.sparkSession, lake.archive)).hint("rebalance"),
-            "moves",
-            n_files=F.count("problem"),
-            example=F.min(F.concat("path", F.lit(": "), "problem")),
+        return _Launcher(waiting.sparkSession, run, lake, feed).launch(waiting, limits)
+
+
+def _size_of(files: Column) -> dict[str, Column]:
+    return {"n_new": F.count_if(files), "new_bytes": F.coalesce(F.sum(F.when(files, F.col("n_bytes"))), F.lit(0))}
+
+
+class _Launcher:
+    def __init__(self, spark: SparkSession, run: Run, lake: Lake, feed: Feed) -> None:
+        self._spark, self._run, self._lake, self._feed = spark, run, lake, feed
+        self._left: list[DataFrame] = []
+        self._n_damaged = 0
+        self._n_stuck, self._example_stuck = 0, None
+
+    def launch(self, waiting: DataFrame, limits: BatchLimits) -> tuple[Launch, DataFrame]:
+        with self._run.stage("guard"):
+            manifest = Manifest(self._spark, self._lake)
+            manifest.claim_zones()
+            files, found = self._admit(waiting, manifest)
+        self._left.append(files.where(F.col("status") != OK).select(*_LEFT_COLUMNS))
+
+        if found["n_published"]:
+            self._archive(files.where("is_published"))
+        if found["n_new"]:
+            new = files.where((F.col("status") == OK) & ~F.col("is_published")).drop("status", "detail")
+            batches = in_batches(new, found["n_new"], found["new_bytes"], limits)
+            for number, batch in enumerate(batches, manifest.last_batch() + 1):
+                with Scratch(self._spark):
+                    self._archive(self._publish(batch, number, may_replace=found["n_known"] > found["n_published"]))
+
+        with self._run.stage("archive"):
+            if self._n_stuck:
+                raise OSError(f"{self._n_stuck} files could not be archived, such as {self._example_stuck}")
+        log.info("SUCCESS: archive" if found[OK] else "ABORTING: no file to ingest")
+        launch = Launch(self._run.run_id, found[OK] - self._n_damaged, found[SKIPPED], found[FAILED] + self._n_damaged)
+        return launch, reduce(DataFrame.union, self._left)
+
+    def _admit(self, waiting: DataFrame, manifest: Manifest) -> tuple[DataFrame, dict]:
+        """Judge the files, and tell whether the manifest has one in the very version that waits: ``is_published``."""
+        taken = asked = F.col("status") == OK
+        # A move by copy that stops after the copy leaves a file that is archived and still waits.
+        if not on_one_file_system(self._spark, self._lake.ingress, self._lake.archive):
+            asked |= F.col("status") == SKIPPED
+        name = F.when(asked, F.col("file_name"))
+        measures = {"first": F.min(name), "last": F.max(name), **_size_of(taken)}
+        files, found = admit(self._run, waiting, self._feed, self._lake.archive, **measures)
+        if not manifest.version or found["first"] is None:
+            return files.withColumn("is_published", F.lit(False)), found | {"n_known": 0, "n_published": 0}
+
+        version, is_published = F.struct(*VERSION), F.col("is_published")
+        known = manifest.deliveries((found["first"], found["last"])).select(*DELIVERY_KEY, version.alias("known"))
+        files, matched = materialize_measured(
+            files.join(known, _DELIVERY, "left").withColumn("is_published", asked & version.eqNullSafe(F.col("known"))),
+            "known",
+            n_known=F.count(F.when(asked, F.col("known"))),
+            n_published=F.count_if(is_published),
+            **_size_of(taken & ~is_published),
         )
-
-    problem = F.col("problem")
-    run.audit(moves, "archive", F.when(problem.isNull(), OK).otherwise(FAILED), detail=problem)
-    with run.stage("archive"):
-        if stayed["n_files"]:
-            raise OSError("{n_files} files could not be archived, such as {example}".format(**stayed))
-    log.info("SUCCESS: archive")
+        return files, found | matched
+
+    def _publish(self, files: DataFrame, number: int, may_replace: bool) -> DataFrame:
+        """Write and commit one batch, and return its sound files."""
+        replaced = Selection(files.select(*DELIVERY_KEY)) if may_replace else None
+        change = Change(Manifest(self._spark, self._lake), replaced)
+        published, damaged, n_damaged = publish_files(self._run, change, files, self._lake, self._feed)
+        if n_damaged:
+            self._n_damaged += n_damaged
+            self._left.append(files.join(damaged, _DELIVERY).select(*_LEFT_COLUMNS))
+            if may_replace:
+                # The change lacks the damaged files' earlier records, which must stay until they are sent whole.
+                return self._publish(files.join(damaged, _DELIVERY, "left_anti"), number, may_replace)
+        with self._run.stage("archive", published):
+            if changed := changed_files(published.select("path", *VERSION)).agg(F.min("path")).first()[0]:
+                raise OSError(f"{changed} changed during the run")
+            change.commit(published.withColumn("batch", F.lit(number)))
+        return published
+
+    def _archive(self, files: DataFrame) -> None:
+        """Move published files. One that cannot be moved fails the launch, but only after all other batches."""
+        with self._run.stage("archive", files):
+            moving = files.select(*DELIVERY_KEY, "path", *VERSION)
+            moves, stuck = materialize_measured(
+                move_files(moving, self._lake.archive, self._lake.originals_folder).hint("rebalance"),
+                "moves",
+                n_files=F.count("problem"),
+                example=F.min(F.concat("path", F.lit(": "), "problem")),
+            )
+        problem = F.col("problem")
+        self._run.audit(moves, "archive", F.when(problem.isNull(), OK).otherwise(FAILED), detail=problem)
+        self._n_stuck += stuck["n_files"]
+        self._example_stuck = self._example_stuck or stuck["example"]

@@ -1,97 +1,153 @@
-"""Clearing a lake of what stopped runs left behind."""
+"""Clearing a lake of what stopped runs left behind, and of the copies that later versions have replaced."""
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakedock.catalog import DELIVERY_KEY, INVALID, VALID
+from lakedock.catalog import DELIVERY_KEY, INVALID, RAW, VALID
 from lakedock.functions.times import in_utc
-from lakedock.plans.batch import manifest_table
+from lakedock.plans.deliveries import count_records
 from lakedock.plans.lake import Lake
+from lakedock.plans.manifest import Change, Manifest, PartEntry, Selection, copies_in
 from lakedock.plans.run import Run, log
-from lakedock.session import Scratch, materialize, materialize_measured
-from lakedock.sources import zones
+from lakedock.session import Scratch, materialize, materialize_measured, shared_folder, side_by_side
+from lakedock.sources import storage
 from lakedock.sources.feeds import CATALOG_FEED, Feed
-from lakedock.sources.files import with_archived
+from lakedock.sources.files import list_tree, with_archived
+from lakedock.sources.readers import no_rows
+from lakedock.sources.zones import PART, Zone, unsorted_writes
 
-_DELIVERY = list(DELIVERY_KEY)
-_REMOVED = "removed"
-
-
-def timed_zone(path: str, feed: Feed = CATALOG_FEED) -> zones.Zone:
-    """A zone of raw rows that may have the time of their delivery."""
-    return zones.Zone(path, f"{feed.raw_schema}, delivered_at timestamp_ntz")
+INTERMEDIATE = "intermediate"
 
+_DELIVERY = list(DELIVERY_KEY)
+_REPORTED = (RAW, VALID, INVALID, INTERMEDIATE)
 
-def _holdings(spark: SparkSession, places: dict[str, zones.Zone]) -> DataFrame:
-    """Per ``place``, delivery and ``batch``: its ``n_records``, and the ``time`` of the latest where they tell it."""
-
-    def of(place: str, zone: zones.Zone) -> DataFrame:
-        records, time = zone.read(spark), F.lit(None).cast("timestamp_ntz")
-        if zone.dialect is None and zones.batch_numbers(spark, zone.path):
-            time = F.coalesce("delivered_at", in_utc(F.col("_metadata.file_modification_time")))
-        return records.select(F.lit(place).alias("place"), *DELIVERY_KEY, zones.BATCH, time.alias("time"))
 
-    records = reduce(DataFrame.unionByName, (of(place, zone) for place, zone in places.items()))
-    return records.groupBy("place", *DELIVERY_KEY, zones.BATCH).agg(
-        F.count("*").alias("n_records"), F.max("time").alias("time")
-    )
+def intermediate_zone(path: str, feed: Feed = CATALOG_FEED) -> Zone:
+    """A zone outside the lake in which runs have put raw rows on their way."""
+    return Zone(INTERMEDIATE, path, feed.raw_schema)
 
 
 def clean_lake(
     spark: SparkSession, lake: Lake, cutoff: str, intermediate: str | None = None, feed: Feed = CATALOG_FEED
 ) -> DataFrame:
-    """Erase all records of the deliveries that were never completed and are older than ``cutoff``.
+    """Erase the output of stopped jobs that is older than ``cutoff`` (in UTC), and the copies replaced before it.
 
     A delivery is ``complete`` if the archive or the manifest has it. Otherwise it is ``recent`` if its latest
-    raw row was delivered, or else written, at or after the cutoff, and ``removed`` if before. ``intermediate``
-    is a further zone of raw rows that runs have left. Returns per delivery its ``state``, the records left in
-    each place and ``n_removed``.
+    row was delivered, or else written, at or after the cutoff, and ``removed`` if before. What a stopped job wrote
+    for a delivery that the manifest has goes as well. ``intermediate`` is the folder of an ``intermediate_zone``.
+    Returns per delivery its ``state``, the records stored in each place, replaced copies aside, and ``n_removed``.
 
-    Only the batches that hold such records are written anew; ingress, the archive and the audit table stay as
-    they are. A cleanup that stops is simply repeated. Don't run it beside a launch.
+    No file that readers use is written or erased, so no stop can cost a published record; ingress, the archive and
+    the audit table stay as they are. A cleanup that stops is simply repeated. Choose a cutoff from before the
+    oldest reader that may still run.
     """
-    # The raw zone goes last, since a repeated cleanup must still find a delivery's time there.
-    places = {
-        VALID: zones.published_zone(lake.valid, feed),
-        INVALID: zones.published_zone(lake.invalid, feed),
-        **({"intermediate": timed_zone(intermediate, feed)} if intermediate else {}),
-        "raw": timed_zone(lake.raw, feed),
-    }
+    places = lake.zones(feed) | ({INTERMEDIATE: intermediate_zone(intermediate, feed)} if intermediate else {})
+    deadline = datetime.fromisoformat(cutoff)
     with Run(f"cleanup before {cutoff}"), Scratch(spark) as scratch:
-        for zone in places.values():
-            zone.recover(spark)
-        before = materialize(_holdings(spark, places), "holdings")
-        deliveries = before.groupBy(*DELIVERY_KEY).agg(
-            F.max("time").alias("time"), F.sum("n_records").alias("n_before")
-        )
-        deliveries, complete = with_archived(deliveries, lake.archive), F.col("archived")
-        if lake.manifest:
-            recorded = manifest_table(lake.manifest).read(spark).select(*DELIVERY_KEY, zones.BATCH)
-            deliveries = deliveries.join(recorded, _DELIVERY, "left")
-            complete |= F.col(zones.BATCH).isNotNull()
-        is_old = F.col("time") < F.lit(cutoff).cast("timestamp_ntz")
-        state = F.when(complete, "complete").when(is_old, _REMOVED).otherwise("recent")
-        states = materialize(deliveries.select(*DELIVERY_KEY, state.alias("state"), "n_before"), "states")
-
-        doomed, batches = materialize_measured(
-            before.join(states.where(F.col("state") == _REMOVED), _DELIVERY, "left_semi"),
-            "leftovers",
-            **{place: F.collect_set(F.when(F.col("place") == place, F.col(zones.BATCH))) for place in places},
+        manifest = _with_unfinished_parts(Manifest(spark, lake), places)
+        holdings = materialize(_unfinished_holdings(manifest, places), "holdings")
+        states, doomed = materialize_measured(
+            _states(holdings, manifest, lake, cutoff), "states", n=F.count_if(F.col("n_removed") > 0)
         )
-        for place, zone in places.items():
-            zone.replace_deliveries(doomed, sorted(batches[place]))
-            log.info("SUCCESS: %s rewritten in %d batches", place, len(batches[place]))
-
-        counts = {f"n_{place}": F.col("place") == place for place in ("raw", VALID, INVALID, "intermediate")}
-        after = (
-            _holdings(spark, places)
-            .groupBy(*DELIVERY_KEY)
-            .agg(*(F.sum(F.when(there, F.col("n_records"))).alias(name) for name, there in counts.items()))
+        if doomed["n"]:
+            manifest = _without(Selection(states.where(F.col("n_removed") > 0)), holdings, manifest, places)
+        _vacate_unused(manifest, places, deadline)
+
+        records = {name: zone.read(spark, copies_in(zone, manifest.parts)) for name, zone in places.items()}
+        left = count_records({name: records.get(name, no_rows(spark, feed.raw_schema)) for name in _REPORTED})
+        report = left.join(states, _DELIVERY, "full").fillna(0).fillna("complete", ["state"])
+        return scratch.keep(report.select(*DELIVERY_KEY, "state", *left.columns[2:], "n_removed"), "cleanup")
+
+
+def stale_work_folders(spark: SparkSession, cutoff: str) -> DataFrame:
+    """The folders of intermediate tables, under the shared folder, in which nothing has changed since ``cutoff``.
+
+    Killed runs leave them, and so do queries whose result is such a table. Other applications share that folder
+    and may still hold a result, so they are only reported: each ``folder`` with its ``n_bytes`` and ``modified_at``.
+    """
+    root = storage.join(storage.qualified(spark, shared_folder(spark)), "")
+    name = F.regexp_extract(F.substr("path", F.lit(len(root) + 1)), r"^([^/]+-[0-9a-f]{32})/", 1)
+    files = list_tree(spark, root).where(name != "")
+    folders = files.groupBy(F.concat(F.lit(root), name).alias("folder"))
+    sized = folders.agg(F.sum("n_bytes").alias("n_bytes"), F.max("modified_at").alias("modified_at"))
+    return sized.where(F.col("modified_at") < F.lit(cutoff).cast("timestamp_ntz"))
+
+
+def _with_unfinished_parts(manifest: Manifest, places: dict[str, Zone]) -> Manifest:
+    """Enter the new parts of stopped jobs, hidden from readers, so that they can be changed like any others."""
+    manifest.claim_zones()
+    entered = {entry[:2] for entry in manifest.parts}
+    found = [
+        PartEntry(name, *copy, visible=False)
+        for name, zone in places.items()
+        for copy in zone.stored(manifest.spark)
+        if copy.is_first and (name, copy.part) not in entered
+    ]
+    if foreign := [entry.zone for entry in found if entry.version > manifest.version + 1]:
+        raise ValueError(f"{places[foreign[0]].path} has later versions than the manifest can explain")
+    return manifest.commit(found) if found else manifest
+
+
+def _unfinished_holdings(manifest: Manifest, places: dict[str, Zone]) -> DataFrame:
+    """Per hidden part and delivery: its ``n_records``, and when the latest was delivered and written."""
+    hidden = [entry for entry in manifest.parts if not entry.visible]
+
+    def of(zone: Zone) -> DataFrame:
+        copies, unknown = copies_in(zone, hidden), F.lit(None).cast("timestamp_ntz")
+        return zone.read(manifest.spark, copies).select(
+            F.lit(zone.name).alias("zone"),
+            PART,
+            *DELIVERY_KEY,
+            (unknown if zone.dialect else F.col("delivered_at")).alias("delivered_at"),
+            (in_utc(F.col("_metadata.file_modification_time")) if copies else unknown).alias("written_at"),
         )
-        n_removed = F.col("n_before") - F.expr(" + ".join(counts))
-        report = states.join(after, _DELIVERY, "left").fillna(0, list(counts))
-        return scratch.keep(report.select(*DELIVERY_KEY, "state", *counts, n_removed.alias("n_removed")), "cleanup")
+
+    times = (F.max(name).alias(name) for name in ("delivered_at", "written_at"))
+    records = reduce(DataFrame.union, map(of, places.values()))
+    return records.groupBy("zone", PART, *DELIVERY_KEY).agg(F.count("*").alias("n_records"), *times)
+
+
+def _states(holdings: DataFrame, manifest: Manifest, lake: Lake, cutoff: str) -> DataFrame:
+    """The ``state`` of each delivery that has hidden records, and how many of them go."""
+    time = F.coalesce(F.max("delivered_at"), F.max("written_at"))
+    deliveries = holdings.groupBy(*DELIVERY_KEY).agg(time.alias("time"), F.sum("n_records").alias("n_records"))
+    entered, is_old = F.col("held").isNotNull(), F.col("time") < F.lit(cutoff).cast("timestamp_ntz")
+    state = F.when(F.col("archived") | entered, "complete").when(is_old, "removed").otherwise("recent")
+    n_removed = F.when(entered | (state == "removed"), F.col("n_records")).otherwise(0)
+    return (
+        with_archived(deliveries, lake.archive)
+        .join(manifest.deliveries().select(*DELIVERY_KEY, "held"), _DELIVERY, "left")
+        .select(*DELIVERY_KEY, state.alias("state"), n_removed.alias("n_removed"))
+    )
+
+
+def _without(doomed: Selection, holdings: DataFrame, manifest: Manifest, places: dict[str, Zone]) -> Manifest:
+    holders = set(map(tuple, doomed.join(holdings, "left_semi").select("zone", PART).distinct().collect()))
+    change = Change(manifest, doomed, [entry for entry in manifest.parts if entry[:2] in holders])
+    with unsorted_writes(manifest.spark), side_by_side(manifest.spark) as start:
+        for zone in places.values():
+            start(change.write, zone)
+    return change.commit()
+
+
+def _vacate_unused(manifest: Manifest, places: dict[str, Zone], deadline: datetime) -> None:
+    """Empty the copies that don't count, but for those that a reader may have been given after ``deadline``."""
+    entries = {entry[:2]: entry for entry in manifest.parts}
+
+    def is_used(zone: str, part: int, version: int) -> bool:
+        entry = entries.get((zone, part))
+        return entry is not None and (entry.version == version or (entry.visible and entry.since >= deadline))
+
+    with unsorted_writes(manifest.spark), side_by_side(manifest.spark) as start:
+        for zone in places.values():
+            stored = zone.stored(manifest.spark)
+            unused = {copy for copy in stored if not is_used(zone.name, *copy)}
+            shared = {copy.version for copy in stored - unused}
+            for folder in {(copy.version, copy.part if copy.version in shared else None) for copy in unused}:
+                start(zone.vacate, manifest.spark, *folder)
+            log.info("%s: %d parts are no longer needed", zone.name, len(unused))

@@ -1,45 +1,40 @@
-"""Publishing many deliveries at once, in place of what an earlier try wrote for them.
+"""Publishing many deliveries at once, each in place of its earlier output, and reading what is published.
 
-Launches, streams and corrections share these steps. No data row is shuffled on the way from ingress
-to the zones, and a large file is handled by as many tasks as it has splits.
+Launches, streams, corrections and repairs share these steps: the raw copy, both sides from it, and one commit of
+the manifest. No data row is shuffled on the way from ingress to the zones, and a large file is handled by as many
+tasks as it has splits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakedock.catalog import DELIVERY_KEY, FAILED, INVALID, OK, SKIPPED, VALID
+from lakedock.catalog import DELIVERY_KEY, FAILED, INVALID, OK, QUARANTINE, RAW, SKIPPED, VALID
 from lakedock.functions.hashes import checksum
 from lakedock.functions.rules import side_counts
 from lakedock.functions.text import column
-from lakedock.operators.ranking import greatest_per_key
 from lakedock.operators.reconcile import ReconciliationError
 from lakedock.operators.split import reunite, split
 from lakedock.plans.lake import Lake
+from lakedock.plans.manifest import Change, Manifest, Selection, copies_in, new_entry
 from lakedock.plans.run import Run, log, log_success
-from lakedock.session import Scratch, materialize_measured, preferring, work_folder
+from lakedock.session import Scratch, materialize_measured, preferring, side_by_side, work_folder
 from lakedock.sources import zones
 from lakedock.sources.feeds import CATALOG_FEED, Feed, with_rows_of
 from lakedock.sources.files import inspected
-from lakedock.sources.merged_table import MergedTable
+from lakedock.sources.records import Scanned
 from lakedock.sources.sinks import write_parquet
 
-# Bounds the list of paths that Spark plans a scan from, and the table of headers that is broadcast.
-FILES_PER_BATCH = 20_000
-
 # At Spark's 4 MB per file, a crowd of small files inflates the splits until one task gets all large ones.
 _OPEN_COST = "256KB"
 
-# The columns of a manifest that say which batch holds a delivery.
-PLACEMENTS = "source string, file_name string, batch int"
-
-_COUNT_OF_STAGE = {"raw": "n_rows", VALID: "n_valid", INVALID: "n_invalid"}
+_DELIVERY = list(DELIVERY_KEY)
+_COUNT_OF_STAGE = {RAW: "n_rows", VALID: "n_valid", INVALID: "n_invalid"}
 _REFUSALS_LOGGED = 20
 
 
@@ -51,28 +46,33 @@ class _Counts:
     totals: dict
 
 
-def admit(
-    run: Run, files: DataFrame, feed: Feed, archive: str, objection: Column, **measures: Column
-) -> tuple[DataFrame, dict[str, int]]:
+class RawCopy(NamedTuple):
+    """Stored raw rows with the new parts that they are to fill, and the tally of their write if they are new too."""
+
+    rows: DataFrame
+    tally: Observation | None = None
+
+
+def judged(files: DataFrame, feed: Feed, archive: str) -> DataFrame:
+    """Listed ``files`` as ``inspected``, with the ``status`` that a launch gives them and the ``detail`` of why."""
+    detail = F.when(F.col("archived"), "name found in the archive").otherwise(feed.refusal())
+    status = F.when(F.col("archived"), SKIPPED).when(F.col("detail").isNotNull(), FAILED).otherwise(OK)
+    return inspected(files, archive, feed.block_bytes).withColumn("detail", detail).withColumn("status", status)
+
+
+def admit(run: Run, files: DataFrame, feed: Feed, archive: str, **measures: Column) -> tuple[DataFrame, dict]:
     """Check ``files`` against the archive and the feed before anything is written, and report the outcome.
 
-    ``objection`` is the caller's own reason, if not null, to refuse a file. Returns the files with their
-    ``status``, ``header`` and ``has_rows``, and the number with each status beside the caller's ``measures``.
+    Returns the ``judged`` files, and the number with each status beside the caller's ``measures``.
     """
-    detail = F.when(F.col("archived"), "name found in the archive").otherwise(F.coalesce(objection, feed.refusal()))
-    status = F.when(F.col("archived"), SKIPPED).when(F.col("detail").isNotNull(), FAILED).otherwise(OK)
-    judged, n_files = materialize_measured(
-        inspected(files, archive).withColumn("detail", detail).withColumn("status", status).hint("rebalance"),
-        "guard",
-        **{outcome: F.count_if(F.col("status") == outcome) for outcome in (OK, SKIPPED, FAILED)},
-        **measures,
-    )
-    if any(n_files.values()):
-        run.audit(judged, "guard", F.col("status"), detail=F.col("detail"))
-    log.info("guard: %(ok)d files taken, %(skipped)d already archived, %(failed)d refused", n_files)
-    if n_files[FAILED]:
-        _report_refusals(run, judged.where(F.col("status") == FAILED).select(*DELIVERY_KEY, "detail"))
-    return judged, n_files
+    counts = {outcome: F.count_if(F.col("status") == outcome) for outcome in (OK, SKIPPED, FAILED)}
+    files, found = materialize_measured(judged(files, feed, archive).hint("rebalance"), "guard", **counts, **measures)
+    if any(found[outcome] for outcome in counts):
+        run.audit(files, "guard", F.col("status"), detail=F.col("detail"))
+    log.info("guard: %(ok)d files taken, %(skipped)d already archived, %(failed)d refused", found)
+    if found[FAILED]:
+        _report_refusals(run, files.where(F.col("status") == FAILED).select(*DELIVERY_KEY, "detail"))
+    return files, found
 
 
 def _report_refusals(run: Run, refused: DataFrame) -> None:
@@ -86,83 +86,129 @@ def _report_refusals(run: Run, refused: DataFrame) -> None:
     log.warning("all refused files are listed in %s", folder)
 
 
-def publish_files(run: Run, files: DataFrame, lake: Lake, feed: Feed, batch: int) -> DataFrame:
-    """Write admitted ``files`` as one batch of the raw, valid and invalid zones; return them with their counts."""
-    spark, raw_zone = files.sparkSession, zones.raw_zone(lake.raw, feed)
-
-    def write_raw(parsed: DataFrame) -> Observation:
-        rows, tally = _tallied(parsed)
-        raw_zone.write_batch(rows, batch)
-        return tally
-
-    with run.auditing_together(), ThreadPoolExecutor() as pool:
-        with preferring(spark, "spark.sql.files.openCostInBytes", _OPEN_COST), run.stage("raw", files):
-            raw_tally = with_rows_of(files.where("has_rows"), feed, write_raw)
-            raw = raw_zone.read(spark, [batch])
-            # Both sides and the counts depend on the raw copy alone, so their jobs run side by side.
-            writes = [
-                (side, tally, pool.submit(inheritable_thread_target(spark)(zone.write_batch), rows, batch))
-                for side, zone, rows, tally in _tallied_sides(raw, lake, feed)
-            ]
-            counts = _count(raw, files, feed)
-            _confirm(run, "raw", raw_tally.get, counts)
-        for side, tally, write in writes:
-            with run.stage(side, files):
-                write.result()
+def write_copy(change: Change, zone: zones.Zone, rows: DataFrame) -> RawCopy:
+    """Write ``rows`` as new parts of a Parquet zone."""
+    rows, tally = _tallied(rows.withColumn(zones.PART, zones.new_part(change.version)))
+    return RawCopy(zone.read(rows.sparkSession, change.write(zone, rows)), tally)
+
+
+def write_sides(
+    run: Run, change: Change, raw: RawCopy, rule: Column, deliveries: DataFrame | None, targets: dict[str, zones.Zone]
+) -> DataFrame:
+    """Split ``raw`` into the two sides of ``targets``, and take the replaced deliveries out of the quarantine.
+
+    Returns ``deliveries``, by default those that have rows, with their ``delivery_facts``.
+    """
+    spark = raw.rows.sparkSession
+    # Both sides and the counts depend on the raw copy alone, so their jobs run side by side.
+    with run.auditing_together(), zones.unsorted_writes(spark), side_by_side(spark) as start:
+        with run.stage(RAW, deliveries):
+            sides = dict(zip((VALID, INVALID), map(_tallied, split(raw.rows, rule))))
+            writes = {side: start(change.write, targets[side], rows) for side, (rows, _) in sides.items()}
+            counts = _count(raw.rows, rule, deliveries)
+            if raw.tally is not None:
+                _confirm(run, RAW, raw.tally.get, counts)
+        for side, (_, tally) in sides.items():
+            with run.stage(side, counts.deliveries):
+                writes[side].result()
                 _confirm(run, side, tally.get, counts)
+    if QUARANTINE in targets:
+        change.write(targets[QUARANTINE])
     return counts.deliveries
 
 
-def _place(deliveries: DataFrame, n_deliveries: int, manifest: str) -> tuple[DataFrame, list[int]]:
-    """Record a ``batch`` for each delivery: the one that it has, or else a new one. Returns them and those batches."""
-    spark = deliveries.sparkSession
-    table = MergedTable(manifest, PLACEMENTS, lambda rows: greatest_per_key(rows, DELIVERY_KEY, [zones.BATCH]))
-    recorded = table.read(spark)
-    first_new = (recorded.agg(F.max(zones.BATCH)).first()[0] or 0) + 1
-    new_batch = first_new + F.pmod(F.xxhash64(*DELIVERY_KEY), max(1, -(-n_deliveries // FILES_PER_BATCH))).cast("int")
-    placed = deliveries.join(recorded, list(DELIVERY_KEY), "left")
-    placed, found = materialize_measured(
-        placed.select(*DELIVERY_KEY, F.coalesce(zones.BATCH, new_batch).alias(zones.BATCH)),
-        "places",
-        batches=F.collect_set(zones.BATCH),
-    )
-    if max(found["batches"]) >= first_new:
-        table.merge(placed.where(F.col(zones.BATCH) >= first_new))
-    return placed, sorted(found["batches"])
+def publish_files(run: Run, change: Change, files: DataFrame, lake: Lake, feed: Feed) -> Scanned[DataFrame]:
+    """Write admitted ``files`` into ``change``. The result is the sound ones as entries for the manifest.
+
+    A file that cannot be read to its end is audited as failed, and none of its rows is written.
+    """
+    spark, targets = files.sparkSession, lake.zones(feed)
+    with preferring(spark, "spark.sql.files.openCostInBytes", _OPEN_COST):
+        with run.stage(RAW, files):
+            scanned = with_rows_of(files.where("has_rows"), feed, lambda rows: write_copy(change, targets[RAW], rows))
+        if scanned.n_damaged:
+            run.audit(scanned.damaged, RAW, FAILED, detail=F.col("detail"))
+            _report_refusals(run, scanned.damaged)
+            files = files.join(scanned.damaged, _DELIVERY, "left_anti")
+        counted = write_sides(run, change, scanned.result, feed.rule, files, targets)
+    facts = {"delivered_at": F.col("modified_at"), **new_entry(feed.required, as_sent=True)}
+    return scanned._replace(result=counted.withColumns(facts))
 
 
 def publish_rows(rows: DataFrame, lake: Lake, deliveries: DataFrame | None = None, feed: Feed = CATALOG_FEED) -> None:
     """Publish ``deliveries`` (by default all) from their raw ``rows``, in place of their earlier output.
 
-    This lets a corrected delivery be published again. Its old records go from both sides, even if it has no
-    new ones there; deliveries that are not listed keep theirs. The lake's manifest says which batch holds each
-    delivery, so only those batches are read and written anew. A call that stops is simply repeated.
+    This lets a corrected delivery be published again, also one that a launch has taken. Its old records go from
+    every zone, even if it has no new ones there; deliveries that are not listed keep theirs. Only the data files
+    that hold the listed ones are read and written anew, and readers see all of the change or none, so a call that
+    stops needs no repair.
     """
     spark = rows.sparkSession
-    if lake.manifest is None:
-        raise ValueError("Publishing rows needs a lake with a manifest")
-    if zones.batch_numbers(spark, lake.raw):
-        raise ValueError("Published rows need zones of their own, apart from those of launches")
     with Run(f"publishing to {lake.valid} and {lake.invalid}", lake.audit) as run, Scratch(spark):
-        with run.stage("raw"):
-            counts = _count(rows, None if deliveries is None else deliveries.select(*DELIVERY_KEY).distinct(), feed)
-            if not counts.totals["n_deliveries"]:
-                return
-            placed, batches = _place(counts.deliveries, counts.totals["n_deliveries"], lake.manifest)
-        rows = rows.select(*map(column, feed.columns), *DELIVERY_KEY).join(placed, list(DELIVERY_KEY))
-        if len(batches) > 1:
-            rows = rows.hint("rebalance", zones.BATCH)
-        with run.auditing_together():
-            for side, zone, side_rows, tally in _tallied_sides(rows, lake, feed):
-                with run.stage(side, counts.deliveries):
-                    zone.replace_deliveries(placed, batches, side_rows)
-                    _confirm(run, side, tally.get, counts)
+        manifest, chosen = Manifest(spark, lake), None
+        if deliveries is not None:
+            chosen = Selection(deliveries.select(*DELIVERY_KEY).distinct())
+            rows = chosen.join(rows, "left_semi")
+        elif manifest.version:
+            chosen = Selection(rows.select(*DELIVERY_KEY).distinct())
+        if chosen is None or chosen.count:
+            publish_chosen(run, Change(manifest, chosen), rows, chosen, lake, feed)
+
+
+def publish_chosen(run: Run, change: Change, rows: DataFrame, chosen: Selection | None, lake: Lake, feed: Feed) -> None:
+    """Write and commit ``rows`` as all that the ``chosen`` deliveries have. In a new lake none need be chosen."""
+    if missing := {name.lower() for name in feed.columns} - {name.lower() for name in rows.columns}:
+        raise ValueError(f"The rows lack columns of the feed: {sorted(missing)}")
+    targets, listed = lake.zones(feed), chosen and chosen.table.select(*DELIVERY_KEY)
+    with run.stage(RAW, listed):
+        raw = write_copy(change, targets[RAW], rows)
+    entries = write_sides(run, change, raw, feed.rule, listed, targets).withColumns(new_entry(feed.required))
+    change.commit(with_file_facts(entries, change.manifest.deliveries(chosen and chosen.names)))
+
+
+def with_file_facts(entries: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Keep what ``earlier`` entries know of the files behind deliveries, and their time if the new rows have none."""
+    facts = earlier.select(*DELIVERY_KEY, "n_bytes", "modified_at", "batch", F.col("delivered_at").alias("known_time"))
+    return entries.join(facts, _DELIVERY, "left").withColumn("delivered_at", F.coalesce("delivered_at", "known_time"))
+
+
+def delivery_facts(raw: DataFrame, rule: Column, count_of_zone: dict[str, str] = _COUNT_OF_STAGE) -> DataFrame:
+    """Per delivery of ``raw`` rows: its counts under ``rule``, when it was ``delivered_at`` and its ``parts``.
+
+    A row has the same part in each zone that it is written to, so the index needs no read of the CSV files.
+    """
+    in_part = raw.groupBy(*DELIVERY_KEY, zones.PART).agg(*side_counts(rule), F.max("delivered_at").alias("time"))
+    holders = (
+        F.when(F.col(count) > 0, F.struct(F.lit(zone).alias("zone"), F.col(zones.PART).alias("part")))
+        for zone, count in count_of_zone.items()
+    )
+    return in_part.groupBy(*DELIVERY_KEY).agg(
+        *(F.sum(name).alias(name) for name in _COUNT_OF_STAGE.values()),
+        F.max("time").alias("delivered_at"),
+        F.sort_array(F.concat(*map(F.collect_list, holders))).alias("parts"),
+    )
+
+
+def read_zone(
+    spark: SparkSession, lake: Lake, zone: str, feed: Feed = CATALOG_FEED, deliveries: DataFrame | None = None
+) -> DataFrame:
+    """The records of ``raw``, ``valid``, ``invalid`` or ``quarantine``; ``inputFiles`` names them for other tools.
+
+    Given ``deliveries``, it returns only theirs and opens only the data files that hold them.
+    """
+    manifest, target = Manifest(spark, lake), lake.zones(feed)[zone]
+    if deliveries is None:
+        return manifest.read(target).drop(zones.VERSION, zones.PART)
+    chosen = Selection(deliveries.select(*DELIVERY_KEY).distinct())
+    records = target.read(spark, copies_in(target, manifest.parts_of(chosen))).drop(zones.VERSION, zones.PART)
+    return chosen.join(records, "left_semi").select(*map(column, records.columns))
 
 
 def read_sides(spark: SparkSession, lake: Lake, feed: Feed = CATALOG_FEED) -> DataFrame:
-    """The records of the valid and the invalid zone, with their delivery and a ``flag`` naming the zone."""
-    sides = (zones.published_zone(zone, feed).read(spark) for zone in (lake.valid, lake.invalid))
-    return reunite(*sides).select(*DELIVERY_KEY, *map(column, feed.columns), "flag")
+    """The records of the valid and the invalid zone as of one commit, with a ``flag`` naming the zone."""
+    manifest, targets = Manifest(spark, lake), lake.zones(feed)
+    sides = reunite(manifest.read(targets[VALID]), manifest.read(targets[INVALID]))
+    return sides.select(*DELIVERY_KEY, *map(column, feed.columns), "flag")
 
 
 def side_sizes(spark: SparkSession, lake: Lake, feed: Feed = CATALOG_FEED) -> DataFrame:
@@ -170,13 +216,19 @@ def side_sizes(spark: SparkSession, lake: Lake, feed: Feed = CATALOG_FEED) -> Da
     return read_sides(spark, lake, feed).groupBy(*DELIVERY_KEY, "flag").agg(F.count("*").alias("n_rows"))
 
 
-def zone_sizes(spark: SparkSession, lake: Lake, feed: Feed = CATALOG_FEED) -> DataFrame:
+def count_records(records: dict[str, DataFrame]) -> DataFrame:
+    """For each delivery that has any, its records in each of the named tables as ``n_<name>``."""
+    named = (rows.select(*DELIVERY_KEY, F.lit(name).alias("place")) for name, rows in records.items())
+    counts = (F.count_if(F.col("place") == name).alias(f"n_{name}") for name in records)
+    return reduce(DataFrame.union, named).groupBy(*DELIVERY_KEY).agg(*counts)
+
+
+def zone_sizes(
+    spark: SparkSession, lake: Lake, feed: Feed = CATALOG_FEED, names: tuple[str, ...] = (RAW, VALID, INVALID)
+) -> DataFrame:
     """``n_raw``, ``n_valid`` and ``n_invalid`` for each delivery that has records, counted in the written files."""
-    raw = zones.raw_zone(lake.raw, feed).read(spark).withColumn("flag", F.lit("raw"))
-    records = raw.select(*DELIVERY_KEY, "flag").unionByName(read_sides(spark, lake, feed).select(*DELIVERY_KEY, "flag"))
-    return records.groupBy(*DELIVERY_KEY).agg(
-        *(F.count_if(F.col("flag") == zone).alias(f"n_{zone}") for zone in ("raw", VALID, INVALID))
-    )
+    manifest, targets = Manifest(spark, lake), lake.zones(feed)
+    return count_records({name: manifest.read(targets[name]) for name in names})
 
 
 def _delivery_checksum(copies: Column | None = None) -> Column:
@@ -190,18 +242,11 @@ def _tallied(rows: DataFrame) -> tuple[DataFrame, Observation]:
     return rows.observe(tally, F.count("*").alias("n_rows"), _delivery_checksum().alias("checksum")), tally
 
 
-def _tallied_sides(raw: DataFrame, lake: Lake, feed: Feed) -> Iterator[tuple[str, zones.Zone, DataFrame, Observation]]:
-    """For each side: its name, its zone, its rows and their tally."""
-    sides = split(raw.select(*map(column, feed.columns), *DELIVERY_KEY, zones.BATCH), feed.rule)
-    yield VALID, zones.published_zone(lake.valid, feed), *_tallied(sides.valid)
-    yield INVALID, zones.published_zone(lake.invalid, feed), *_tallied(sides.invalid)
-
-
-def _count(rows: DataFrame, deliveries: DataFrame | None, feed: Feed) -> _Counts:
-    counted = rows.groupBy(*DELIVERY_KEY).agg(*side_counts(feed.rule))
+def _count(raw: DataFrame, rule: Column, deliveries: DataFrame | None) -> _Counts:
+    counted = delivery_facts(raw, rule)
     if deliveries is not None:
-        counted = deliveries.join(counted, list(DELIVERY_KEY), "left").fillna(0, list(_COUNT_OF_STAGE.values()))
-    totals = {"n_deliveries": F.count("*")}
+        counted = deliveries.join(counted, _DELIVERY, "left").fillna(0, list(_COUNT_OF_STAGE.values()))
+    totals = {}
     for stage, count in _COUNT_OF_STAGE.items():
         totals[f"{stage}_rows"] = F.coalesce(F.sum(count), F.lit(0))
         totals[f"{stage}_checksum"] = _delivery_checksum(F.col(count))

@@ -5,7 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass, fields
 from itertools import permutations
 
+from lakedock.catalog import INVALID, QUARANTINE, RAW, VALID
 from lakedock.sources import storage
+from lakedock.sources.feeds import Feed
+from lakedock.sources.zones import Zone
+
+
+def originals_beside(folder: str) -> str:
+    """Where the files of ``folder`` rest by default, once another file system has their verified copies."""
+    return f"{folder.rstrip('/')}-originals"
 
 
 @dataclass(frozen=True)
@@ -18,10 +26,13 @@ class Lake:
         valid: CSV output of the rows that pass the rule.
         invalid: CSV output of all other rows.
         archive: ingested files, unchanged, in one folder per source. A name that is here is never
-            ingested again for that source. It must be on the same file system as ``ingress``.
+            ingested again for that source. It may be on another file system than ``ingress``.
         audit: if given, a Parquet table that gets the outcome of every stage for every file.
-        manifest: a table of each published file's size, row counts and batch. Launches and
-            ``publish_rows`` need it.
+        manifest: a table of the published deliveries and of the data files that hold them. All jobs on many
+            deliveries need it, and so do the readers of their output.
+        quarantine: if given, the raw rows of the deliveries that are held back.
+        originals: used only with an archive on another file system: a folder on that of ``ingress``, by
+            default beside it, to which a file moves once the archive has its verified copy.
     """
 
     ingress: str
@@ -31,6 +42,8 @@ class Lake:
     archive: str
     audit: str | None = None
     manifest: str | None = None
+    quarantine: str | None = None
+    originals: str | None = None
 
     def __post_init__(self) -> None:
         folders = [storage.join(folder, "") for field in fields(self) if (folder := getattr(self, field.name))]
@@ -42,3 +55,17 @@ class Lake:
     def under(cls, root: str) -> Lake:
         """A lake whose folders all lie in ``root`` under their own names."""
         return cls(**{field.name: storage.join(root, field.name) for field in fields(cls)})
+
+    @property
+    def originals_folder(self) -> str:
+        return self.originals or originals_beside(self.ingress)
+
+    def zones(self, feed: Feed) -> dict[str, Zone]:
+        """The zones by name. The sides have the feed's columns, and the others all fields of a row."""
+        zones = [
+            Zone(RAW, self.raw, feed.raw_schema),
+            Zone(VALID, self.valid, feed.published_schema, feed.dialect),
+            Zone(INVALID, self.invalid, feed.published_schema, feed.dialect),
+            Zone(QUARANTINE, self.quarantine, feed.raw_schema),
+        ]
+        return {zone.name: zone for zone in zones if zone.path is not None}

@@ -2,62 +2,76 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakedock.catalog import DELIVERY_KEY, INVALID, VALID
-from lakedock.plans.deliveries import FILES_PER_BATCH, publish_rows, read_sides
+from lakedock.catalog import DELIVERY_KEY, INVALID, QUARANTINE, VALID
+from lakedock.plans.deliveries import (
+    delivery_facts,
+    publish_chosen,
+    publish_rows,
+    with_file_facts,
+    write_copy,
+    zone_sizes,
+)
 from lakedock.plans.lake import Lake
-from lakedock.plans.run import log
-from lakedock.plans.validation import HELD, PASSED, QUARANTINE, delivery_verdicts
-from lakedock.session import Scratch, materialize, materialize_measured, output_folder
-from lakedock.sources import storage, zones
+from lakedock.plans.manifest import Change, Manifest, Selection, new_entry
+from lakedock.plans.run import Run, log
+from lakedock.plans.validation import HELD, PASSED, delivery_verdicts
+from lakedock.session import Scratch, output_folder
+from lakedock.sources import storage
+from lakedock.sources.feeds import CATALOG_FEED
 from lakedock.sources.readers import read_parquet
 from lakedock.sources.sinks import write_parquet
-from lakedock.sources.tables import SCHEMAS, read_table, table_query
+from lakedock.sources.tables import read_table, table_query
+from lakedock.sources.zones import Zone
 
-_DELIVERY = list(DELIVERY_KEY)
 
+def _zones(lake: Lake) -> dict[str, Zone]:
+    if lake.quarantine is None:
+        raise ValueError("This needs a lake with a quarantine")
+    return lake.zones(CATALOG_FEED)
 
-def quarantine_zone(folder: str) -> zones.Zone:
-    """The raw rows of held deliveries, unchanged."""
-    return zones.Zone(folder, SCHEMAS["catalog_rows"])
 
+def hold_or_publish(rows: DataFrame, verdicts: DataFrame, lake: Lake) -> None:
+    """Publish the deliveries that passed their stored ``delivery_verdicts``, and put the others into quarantine.
 
-def hold_or_publish(rows: DataFrame, verdicts: DataFrame, lake: Lake, quarantine: zones.Zone) -> None:
-    """Publish the deliveries that passed their stored ``delivery_verdicts``, and put the others into quarantine."""
-    spark = rows.sparkSession
+    Either way a delivery is wholly in one place: its earlier records go, wherever they are.
+    """
+    spark, others = rows.sparkSession, _zones(lake)
     publish_rows(rows, lake, verdicts.where(F.col("verdict") == PASSED))
     with Scratch(spark):
-        held = verdicts.where(F.col("verdict") == HELD).select(*DELIVERY_KEY)
-        held, found = materialize_measured(held, "held", n=F.count("*"))
-        n_batches = -(-found["n"] // FILES_PER_BATCH)
-        batch = F.pmod(F.xxhash64(*DELIVERY_KEY), max(n_batches, 1)).cast("int")
-        placed = rows.join(held, _DELIVERY, "left_semi").withColumn(zones.BATCH, batch)
-        batches = sorted({*range(n_batches), *zones.batch_numbers(spark, quarantine.path)})
-        if n_batches > 1:
-            placed = placed.hint("rebalance", zones.BATCH)
-        quarantine.replace_deliveries(verdicts, batches, placed)
-
-
-def release(quarantine: zones.Zone, limits: DataFrame, lake: Lake) -> int:
+        held = Selection(verdicts.where(F.col("verdict") == HELD).select(*DELIVERY_KEY))
+        if not held.count:
+            return
+        change = Change(Manifest(spark, lake), held)
+        copy = write_copy(change, others.pop(QUARANTINE), held.join(rows, "left_semi"))
+        for zone in others.values():
+            change.write(zone)
+        facts = delivery_facts(copy.rows, CATALOG_FEED.rule, {QUARANTINE: "n_rows"})
+        entries = facts.withColumns(new_entry(CATALOG_FEED.required, held=True))
+        change.commit(with_file_facts(entries, change.manifest.deliveries(held.names)))
+
+
+def release(limits: DataFrame, lake: Lake) -> int:
     """Publish the held deliveries that don't exceed their source's ``max_invalid_share``; return how many.
 
-    A delivery leaves the quarantine only after both its sides are written, and publishing it again replaces
-    those, so a release that stops is simply repeated. A source without a limit has all its deliveries released.
+    One commit, after both sides are written, publishes them and takes them out of the quarantine, so a release that
+    stops is simply repeated. A source without a limit has all its deliveries released.
     """
-    spark = limits.sparkSession
-    quarantine.recover(spark)
-    held = quarantine.read(spark)
-    with Scratch(spark):
-        passing = materialize(delivery_verdicts(held, limits).where(F.col("verdict") == PASSED), "passing")
-        places = held.select(*DELIVERY_KEY, zones.BATCH).distinct().join(passing, _DELIVERY, "left_semi")
-        released, found = materialize_measured(places, "released", n=F.count("*"), batches=F.collect_set(zones.BATCH))
-        if batches := sorted(found["batches"]):
-            publish_rows(quarantine.read(spark, batches).drop(zones.BATCH), lake, released)
-            quarantine.replace_deliveries(released, batches)
-    log.info("SUCCESS: released %d deliveries", found["n"])
-    return found["n"]
+    spark, quarantine = limits.sparkSession, _zones(lake)[QUARANTINE]
+    with Run(f"release from {lake.quarantine}", lake.audit) as run, Scratch(spark):
+        manifest = Manifest(spark, lake)
+        verdicts = delivery_verdicts(manifest.read(quarantine), limits)
+        released = Selection(verdicts.where(F.col("verdict") == PASSED).select(*DELIVERY_KEY))
+        if released.count:
+            change = Change(manifest, released)
+            rows = released.join(change.holding(quarantine), "left_semi")
+            publish_chosen(run, change, rows, released, lake, CATALOG_FEED)
+        log.info("SUCCESS: released %d deliveries", released.count)
+    return released.count
 
 
 def limits_in_force(feed_rules: DataFrame, revised_limits: DataFrame) -> DataFrame:
@@ -71,22 +85,19 @@ def limits_in_force(feed_rules: DataFrame, revised_limits: DataFrame) -> DataFra
 def quarantine_release(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Gate all deliveries by their agreed limits, then release those that the revised limits allow.
 
-    Writes ``verdicts``, ``quarantine`` and the ``valid`` and ``invalid`` zones with their ``manifest``, and
-    reports each delivery's ``status`` with its records as counted in those.
+    Writes ``verdicts`` and a lake's zones with their ``manifest``, and reports each delivery's ``status`` with
+    its records as counted in those.
     """
     output = output_folder(spark, tables, output, "release")
-    lake = Lake(**{**vars(Lake.under(output)), "audit": None})
-    quarantine, verdicts_folder = quarantine_zone(storage.join(output, QUARANTINE)), storage.join(output, "verdicts")
+    lake, verdicts_folder = replace(Lake.under(output), audit=None), storage.join(output, "verdicts")
     rows, feed_rules = read_table(spark, tables, "catalog_rows"), read_table(spark, tables, "feed_rules")
     write_parquet(delivery_verdicts(rows, feed_rules), verdicts_folder)
     verdicts = read_parquet(spark, verdicts_folder)
-    hold_or_publish(rows, verdicts, lake, quarantine)
-    release(quarantine, limits_in_force(feed_rules, read_table(spark, tables, "revised_limits")), lake)
-
-    held = quarantine.read(spark).select(*DELIVERY_KEY, F.lit("quarantined").alias("flag"))
-    records = read_sides(spark, lake).select(*DELIVERY_KEY, "flag").unionByName(held)
-    counts = {f"n_{place}": F.count_if(F.col("flag") == place) for place in (VALID, INVALID, "quarantined")}
-    sizes = records.groupBy(*DELIVERY_KEY).agg(*(count.alias(name) for name, count in counts.items()))
-    status = F.when(F.col("verdict") == PASSED, PASSED).when(F.col("n_quarantined") > 0, HELD).otherwise("released")
-    judged = sizes.join(verdicts.select(*DELIVERY_KEY, "verdict"), _DELIVERY)
-    return judged.select(*DELIVERY_KEY, status.alias("status"), *counts)
+    hold_or_publish(rows, verdicts, lake)
+    release(limits_in_force(feed_rules, read_table(spark, tables, "revised_limits")), lake)
+
+    sizes = zone_sizes(spark, lake, names=(VALID, INVALID, QUARANTINE))
+    status = F.when(F.col("verdict") == PASSED, PASSED).when(F.col("n_quarantine") > 0, HELD).otherwise("released")
+    return sizes.join(verdicts.select(*DELIVERY_KEY, "verdict"), list(DELIVERY_KEY)).select(
+        *DELIVERY_KEY, status.alias("status"), "n_valid", "n_invalid", F.col("n_quarantine").alias("n_quarantined")
+    )

@@ -2,112 +2,112 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakedock.catalog import DELIVERY_KEY, FAILED, INVALID, VALID
+from lakedock.catalog import DELIVERY_KEY, FAILED, INVALID, RAW, VALID
 from lakedock.functions.rules import side_counts
-from lakedock.operators.split import split
-from lakedock.plans.batch import manifest_table
-from lakedock.plans.deliveries import FILES_PER_BATCH, PLACEMENTS, zone_sizes
+from lakedock.operators.batches import BatchLimits, in_batches
+from lakedock.plans.deliveries import publish_files, zone_sizes
 from lakedock.plans.lake import Lake
+from lakedock.plans.manifest import Change, Manifest, Selection, rule_entry
 from lakedock.plans.run import Run, log
 from lakedock.session import Scratch, materialize, materialize_measured
-from lakedock.sources import zones
 from lakedock.sources.feeds import CATALOG_FEED, Feed, with_rows_of
-from lakedock.sources.files import inspected, list_files
+from lakedock.sources.files import inspected, list_names
 from lakedock.sources.readers import no_rows
 
 _DELIVERY = list(DELIVERY_KEY)
-_STAGES = ("raw", VALID, INVALID)
-
-# Launches number their batches from 1, so none of them ever replaces this one.
-_BATCH_OF_UNRECORDED = 0
-
-
-def _in_portions(files: DataFrame, n_files: int, files_per_scan: int) -> list[DataFrame]:
-    n_portions = max(1, -(-n_files // files_per_scan))
-    return [files.where(F.pmod(F.xxhash64(*DELIVERY_KEY), n_portions) == number) for number in range(n_portions)]
-
-
-def _due(files: DataFrame, feed: Feed) -> DataFrame:
-    """Per file with rows, the records that each zone should have of it."""
-
-    def count(rows: DataFrame) -> DataFrame:
-        counted = rows.groupBy(*DELIVERY_KEY).agg(*side_counts(feed.rule))
-        return materialize(counted.toDF(*DELIVERY_KEY, *(f"due_{stage}" for stage in _STAGES)), "due")
-
-    return with_rows_of(files, feed, count)
-
-
-def _rebuild(damaged: DataFrame, targets: dict[str, zones.Zone], feed: Feed) -> None:
-    """Parse ``damaged`` files once, and put their records back into each zone that lacks some."""
-    with Scratch(damaged.sparkSession):
-        parsed = with_rows_of(damaged, feed, lambda rows: materialize(rows, "rows"))
-        sides = split(parsed, feed.rule)
-        for stage, rows in zip(_STAGES, (parsed, sides.valid, sides.invalid)):
-            short = damaged.where(F.col(f"missing_{stage}") > 0).select(*DELIVERY_KEY, zones.BATCH)
-            short, found = materialize_measured(short, "short", batches=F.collect_set(zones.BATCH))
-            held = targets[stage].read(damaged.sparkSession).join(short.drop(zones.BATCH), _DELIVERY, "left_semi")
-            batches = {*found["batches"], *(row.batch for row in held.select(zones.BATCH).distinct().collect())}
-            targets[stage].replace_deliveries(short, sorted(batches), rows.join(short, _DELIVERY))
+_STAGES = (RAW, VALID, INVALID)
+_DUE = "source string, file_name string, due_raw bigint, due_valid bigint, due_invalid bigint, failure string"
 
 
 def replay_archive(
-    spark: SparkSession, lake: Lake, feed: Feed = CATALOG_FEED, *, files_per_scan: int = FILES_PER_BATCH
+    spark: SparkSession, lake: Lake, feed: Feed = CATALOG_FEED, *, limits: BatchLimits = BatchLimits()
 ) -> DataFrame:
     """Compare every archived file, whatever its name, with the zones, and rebuild the outputs that fall short.
 
     Returns per file its ``action`` (``unusable``, ``rebuilt`` or ``intact``), the ``n_restored`` records that
     were missing, and its ``n_raw``, ``n_valid`` and ``n_invalid`` as counted in the zones afterwards. A delivery
-    goes back into the batch that the manifest has for it. The archive is only read, and a replay that stops is
-    simply repeated. Don't run it beside a launch.
+    is judged and rebuilt by the rule that is in force for it. One that is held, or was corrected by ``publish_rows``,
+    is meant to differ from its file and counts as intact. The archive is only read, each batch of files is rebuilt
+    with one commit, and a replay that stops is simply repeated.
     """
-    targets = {
-        "raw": zones.raw_zone(lake.raw, feed),
-        VALID: zones.published_zone(lake.valid, feed),
-        INVALID: zones.published_zone(lake.invalid, feed),
-    }
-    sizes = [f"n_{stage}" for stage in _STAGES]
+    sizes, detail, is_short = [f"n_{stage}" for stage in _STAGES], F.col("detail"), F.col("n_restored") > 0
     with Run(f"replay of {lake.archive}", lake.audit) as run, Scratch(spark) as scratch:
-        for zone in targets.values():
-            zone.recover(spark)
-        judged = inspected(list_files(spark, lake.archive)).withColumn("detail", feed.refusal())
-        judged, n = materialize_measured(judged, "archive", files=F.count("*"), unusable=F.count("detail"))
-        if n["unusable"]:
-            log.warning("%d archived files are unusable", n["unusable"])
-            run.audit(judged.where(F.col("detail").isNotNull()), "guard", FAILED, detail=F.col("detail"))
-
-        usable = judged.where(F.col("detail").isNull() & F.col("has_rows"))
-        portions = _in_portions(usable, n["files"], files_per_scan)
-        due = reduce(DataFrame.unionByName, (_due(portion, feed) for portion in portions))
-        missing = {
-            f"missing_{stage}": F.greatest(F.col(f"due_{stage}") - F.coalesce(f"n_{stage}", F.lit(0)), F.lit(0))
-            for stage in _STAGES
-        }
-        recorded = manifest_table(lake.manifest).read(spark) if lake.manifest else no_rows(spark, PLACEMENTS)
-        damaged = (
-            due.join(zone_sizes(spark, lake, feed), _DELIVERY, "left")
-            .select(*DELIVERY_KEY, *(value.alias(name) for name, value in missing.items()))
-            .withColumn("n_restored", F.expr(" + ".join(missing)))
-            .where(F.col("n_restored") > 0)
-            .join(usable.select(*DELIVERY_KEY, "path", "header"), _DELIVERY)
-            .join(recorded.select(*DELIVERY_KEY, zones.BATCH), _DELIVERY, "left")
-            .fillna(_BATCH_OF_UNRECORDED, [zones.BATCH])
-        )
-        damaged, lost = materialize_measured(damaged, "damaged", files=F.count("*"))
-        if lost["files"]:
-            with run.stage("raw", damaged):
-                for some in _in_portions(damaged, lost["files"], files_per_scan):
-                    _rebuild(some, targets, feed)
-        log.info("SUCCESS: replay rebuilt %d of %d files", lost["files"], n["files"])
-
-        action = F.when(F.col("detail").isNotNull(), "unusable").when(F.col("n_restored") > 0, "rebuilt")
-        report = (
-            judged.join(damaged.select(*DELIVERY_KEY, "n_restored"), _DELIVERY, "left")
+        files = _archived_files(_without_lost_parts(Manifest(spark, lake), lake, feed), lake, feed)
+        comparable = files.where(detail.isNull() & F.col("has_rows") & ~F.col("known.as_sent").eqNullSafe(False))
+        due = (_due(*batch) for batch in _batches_by_rule(comparable, feed, limits))
+        missing = sum(F.greatest(F.col(f"due_{stage}") - F.col(f"n_{stage}"), F.lit(0)) for stage in _STAGES)
+        compared = (
+            files.join(reduce(DataFrame.union, due, no_rows(spark, _DUE)), _DELIVERY, "left")
             .join(zone_sizes(spark, lake, feed), _DELIVERY, "left")
-            .select(*DELIVERY_KEY, action.otherwise("intact").alias("action"), "n_restored", *sizes)
+            .fillna(0, sizes)
+            .withColumns({"detail": F.coalesce(detail, "failure"), "n_restored": missing})
+            .select(*files.columns, "n_restored")
         )
-        return scratch.keep(report.fillna(0, ["n_restored", *sizes]), "replay")
+        files, found = materialize_measured(compared, "compared", unusable=F.count(detail), short=F.count_if(is_short))
+        if found["unusable"]:
+            log.warning("%d archived files are unusable", found["unusable"])
+            run.audit(files.where(detail.isNotNull()), "guard", FAILED, detail=detail)
+        for batch, rule_feed in _batches_by_rule(files.where(is_short).drop("detail"), feed, limits):
+            _rebuild(run, batch, lake, rule_feed)
+        log.info("SUCCESS: replay rebuilt %d files", found["short"])
+
+        action = F.when(detail.isNotNull(), "unusable").when(is_short, "rebuilt").otherwise("intact")
+        report = files.join(zone_sizes(spark, lake, feed), _DELIVERY, "left").fillna(0, sizes)
+        return scratch.keep(report.select(*DELIVERY_KEY, action.alias("action"), "n_restored", *sizes), "replay")
+
+
+def _without_lost_parts(manifest: Manifest, lake: Lake, feed: Feed) -> Manifest:
+    """Write off the parts whose files are gone. Until then readers fail on them, rather than miss their rows."""
+    stored = {name: zone.stored(manifest.spark) for name, zone in lake.zones(feed).items()}
+    lost = [
+        entry._replace(version=None)
+        for entry in manifest.parts
+        if entry.version and entry.zone in stored and (entry.part, entry.version) not in stored[entry.zone]
+    ]
+    if not lost:
+        return manifest
+    log.warning("%d data files are lost", len(lost))
+    return manifest.commit(lost)
+
+
+def _archived_files(manifest: Manifest, lake: Lake, feed: Feed) -> DataFrame:
+    """The inspected files, with what is ``known`` of them and the columns that are ``required`` of their rows."""
+    known = F.struct("batch", "modified_at", "delivered_at", "as_sent", "rules").alias("known")
+    required = F.element_at(F.coalesce("known.rules", rule_entry(feed.required)), -1)["required"]
+    files = inspected(list_names(manifest.spark, lake.archive), block_bytes=feed.block_bytes)
+    files = files.join(manifest.deliveries().select(*DELIVERY_KEY, known), _DELIVERY, "left")
+    return materialize(files.withColumns({"detail": feed.refusal(), "required": required}), "archive")
+
+
+def _batches_by_rule(files: DataFrame, feed: Feed, limits: BatchLimits) -> Iterator[tuple[DataFrame, Feed]]:
+    """Batches of files that share one of the lake's few rules, each with a feed that has that rule."""
+    for required, *size in files.groupBy("required").agg(F.count("*"), F.sum("n_bytes")).collect():
+        for batch in in_batches(files.where(F.col("required") == F.lit(required)), *size, limits):
+            yield batch, replace(feed, required=tuple(required))
+
+
+def _due(files: DataFrame, feed: Feed) -> DataFrame:
+    """Per file, the records that each zone should have of it, or the ``failure`` to read it."""
+
+    def count(rows: DataFrame) -> DataFrame:
+        return materialize(rows.groupBy(*DELIVERY_KEY).agg(*side_counts(feed.rule)), "due")
+
+    counted, damaged, _ = with_rows_of(files, feed, count)
+    return counted.unionByName(damaged, allowMissingColumns=True)
+
+
+def _rebuild(run: Run, files: DataFrame, lake: Lake, feed: Feed) -> None:
+    with Scratch(files.sparkSession):
+        change = Change(Manifest(files.sparkSession, lake), Selection(files.select(*DELIVERY_KEY)))
+        entries, _, n_damaged = publish_files(run, change, files, lake, feed)
+        if n_damaged:
+            raise OSError(f"{n_damaged} archived files became unreadable during the replay")
+        kept = {name: F.coalesce(f"known.{name}", name) for name in ("modified_at", "delivered_at", "rules")}
+        change.commit(entries.withColumns({**kept, "batch": F.col("known.batch")}))

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakedock.catalog import DELIVERY_KEY, OK, RAW_COLUMNS
-from lakedock.functions.times import in_utc
+from lakedock.catalog import DELIVERY_KEY, OK, RAW, RAW_COLUMNS
 from lakedock.plans.lake import Lake
+from lakedock.plans.manifest import Manifest
 from lakedock.plans.run import log_success, read_audit
 from lakedock.session import Scratch, materialize
-from lakedock.sources import zones
 from lakedock.sources.feeds import CATALOG_FEED
 from lakedock.sources.files import list_files, list_tree, with_first_line
 from lakedock.sources.lines import read_numbered_lines
@@ -31,15 +30,14 @@ def _with_move_times(archived: DataFrame, events: DataFrame) -> DataFrame:
     return archived.join(times, _DELIVERY, "left").withColumn("modified_at", F.coalesce("moved_at", "modified_at"))
 
 
-def _catalog_rows(spark: SparkSession, raw_zone: str, files: DataFrame) -> DataFrame:
-    """Raw rows, delivered at the time of their file. One whose file is gone has the time of its copy."""
-    if not zones.batch_numbers(spark, raw_zone):
+def _catalog_rows(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Raw rows, delivered at their own time or else at that of their file."""
+    if lake.manifest is None:
         return no_rows(spark, SCHEMAS["catalog_rows"])
-    times = materialize(files.groupBy(*DELIVERY_KEY).agg(F.min("modified_at").alias("sent_at")), "times")
-    raw = zones.raw_zone(raw_zone, CATALOG_FEED).read(spark)
-    raw = raw.withColumn("copied_at", in_utc(F.col("_metadata.file_modification_time")))
-    timed = raw.join(times, _DELIVERY, "left").withColumn("delivered_at", F.coalesce("sent_at", "copied_at"))
-    return timed.select(*RAW_COLUMNS)
+    manifest = Manifest(spark, lake)
+    times = materialize(manifest.deliveries().select(*DELIVERY_KEY, F.col("delivered_at").alias("sent_at")), "times")
+    timed = manifest.read(lake.zones(CATALOG_FEED)[RAW]).join(times, _DELIVERY, "left")
+    return timed.withColumn("delivered_at", F.coalesce("delivered_at", "sent_at")).select(*RAW_COLUMNS)
 
 
 def write_snapshot(
@@ -78,6 +76,6 @@ def write_snapshot(
         if with_rows:
             lines = read_numbered_lines(waiting).withColumn("line_no", F.col("line_no") - 1).where(F.col("line_no") > 0)
             contents["delivery_lines"] = lines.select(_file_id("delivery_id"), "line_no", "line")
-            contents["catalog_rows"] = _catalog_rows(spark, lake.raw, waiting.unionByName(archived))
+            contents["catalog_rows"] = _catalog_rows(spark, lake)
         for table, rows in contents.items():
             log_success(table, write_parquet(rows, table_path(tables, table)))

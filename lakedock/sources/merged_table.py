@@ -23,6 +23,13 @@ class _Part(NamedTuple):
     slot: int
 
 
+class Unfolded(NamedTuple):
+    """A table's rows, which may have several of one key, after ``n_writes`` completed writes."""
+
+    rows: DataFrame
+    n_writes: int
+
+
 def _live(parts: Iterable[_Part]) -> list[_Part]:
     """Those of ``parts``, given newest first, that no other stands for."""
     live: list[_Part] = []
@@ -58,6 +65,11 @@ class MergedTable:
         """The table, or the fold of only those stored rows that meet ``among``, which lets the scan skip the rest."""
         return self._read(spark, _live(self._parts(spark)), among)
 
+    def unfolded(self, spark: SparkSession) -> Unfolded:
+        """The stored rows, for a reader that narrows them down before it folds them."""
+        parts = self._parts(spark)
+        return Unfolded(self._scan(spark, _live(parts)), parts[0].number if parts else 0)
+
     def merge(self, rows: DataFrame) -> None:
         """Insert the new keys of ``rows`` and fold the others into their stored rows."""
         spark = rows.sparkSession
@@ -93,12 +105,15 @@ class MergedTable:
         live = _live(parts)
         return list(takewhile(lambda part: times_folded(part) <= times_folded(live[0]), live))
 
-    def _read(self, spark: SparkSession, parts: list[_Part], among: Column | None = None) -> DataFrame:
+    def _scan(self, spark: SparkSession, parts: list[_Part]) -> DataFrame:
         if not parts:
             return no_rows(spark, self.schema)
-        rows = spark.read.schema(self.schema).parquet(*(storage.literal(self._folder(part.slot)) for part in parts))
+        return spark.read.schema(self.schema).parquet(*(storage.literal(self._folder(part.slot)) for part in parts))
+
+    def _read(self, spark: SparkSession, parts: list[_Part], among: Column | None = None) -> DataFrame:
+        rows = self._scan(spark, parts)
         rows = rows if among is None else rows.where(among)
-        return rows if len(parts) == 1 else self.fold(rows)
+        return rows if len(parts) <= 1 else self.fold(rows)
 
     def _add(self, rows: DataFrame, parts: list[_Part], first: int | None = None) -> list[_Part]:
         """Write ``rows`` into a folder that nobody can still be reading; return the datasets there are then."""

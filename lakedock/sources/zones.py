@@ -1,125 +1,123 @@
 """Zones that hold many deliveries and read as one table.
 
-A zone has a folder ``batch=<number>`` for many deliveries, with ``source`` and ``file_name`` as columns: however
-small the deliveries, a file is as large as a task's share and a commit has few to move. A retry replaces a whole
-batch. Single deliveries are replaced or removed by writing their batches anew, which goes through a journal.
+A zone has ``source`` and ``file_name`` as columns, so however small the deliveries, a data file is as large as a
+task's share. That share is a *part*, and has a folder ``lake_version=<n>/lake_part=<id>``. A job never writes
+into a folder that is being read: it writes new parts, and new copies of those that change, under a version of
+its own. The lake's manifest says which copy of each part counts.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from contextlib import AbstractContextManager
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from lakedock.catalog import DELIVERY_KEY
 from lakedock.functions.text import column, stripped
-from lakedock.session import listing_per_core
+from lakedock.session import listing_per_core, preferring
 from lakedock.sources import storage
 from lakedock.sources.dialects import Dialect
-from lakedock.sources.feeds import Feed
-from lakedock.sources.readers import no_rows, read_parquet, with_folder_text
-from lakedock.sources.sinks import ROWS_PER_CSV_FILE, Layout, write_csv, write_parquet
+from lakedock.sources.readers import no_rows, with_folder_text
 
-BATCH = "batch"
+VERSION, PART = "lake_version", "lake_part"
 
-# Readers of the zone pass over names that start with an underscore.
-_JOURNAL, _PENDING, _APPLIED = "_journal", "_pending", "_applied"
+# Bounds what the replacement of a small delivery rewrites, and the CSV files, which cannot be split.
+ROWS_PER_PART = 1_000_000
 
+# The digits of a part's id are its first version, the task that wrote it, and its place among that task's parts.
+_IDS_PER_VERSION, _IDS_PER_TASK = 10**10, 10**3
 
-def batch_numbers(spark: SparkSession, zone: str) -> list[int]:
-    """The batches that have a folder in ``zone``, finished or not."""
-    names = storage.entries(spark, zone)
-    return sorted(int(name.removeprefix(f"{BATCH}=")) for name in names if name.startswith(f"{BATCH}="))
 
+class Copy(NamedTuple):
+    """One version of a part."""
 
-def has_batch(spark: SparkSession, zone: str, batch: int) -> bool:
-    """Asks for one folder, which costs the same however many the zone has."""
-    return storage.exists(spark, _batch_folder(zone, batch))
+    part: int
+    version: int
 
+    @property
+    def is_first(self) -> bool:
+        return self.part // _IDS_PER_VERSION == self.version
 
-def _batch_folder(zone: str, batch: int) -> str:
-    return storage.join(zone, f"{BATCH}={batch}")
+
+def new_part(version: int) -> Column:
+    """The part for a row that enters the lake in ``version``. Neighbours stay together, so nothing is shuffled."""
+    place_in_task = F.monotonically_increasing_id() % 2**33
+    in_task = F.call_function("div", place_in_task, F.lit(ROWS_PER_PART)) % _IDS_PER_TASK
+    return version * _IDS_PER_VERSION + F.spark_partition_id().cast("bigint") * _IDS_PER_TASK + in_task
+
+
+def derived_part(version: int) -> Column:
+    """A new part of ``version`` for a row that has a part in another zone. Rows that were together stay so."""
+    return version * _IDS_PER_VERSION + F.pmod(F.xxhash64(PART), _IDS_PER_VERSION)
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a task keep its few parts open, where Spark would first sort its rows by folder."""
+    return preferring(spark, "spark.sql.maxConcurrentOutputFileWriters", "16")
 
 
 @dataclass(frozen=True)
 class Zone:
-    """The records of ``schema`` under ``path``: CSV in ``dialect``, or Parquet without one. It has one writer."""
+    """The records of ``schema`` under ``path``: CSV in ``dialect``, or Parquet without one."""
 
+    name: str
     path: str
     schema: str
     dialect: Dialect | None = None
 
-    def read(self, spark: SparkSession, batches: Iterable[int] | None = None) -> DataFrame:
-        """The records of some or all batches, with their ``batch``; none before the first is written."""
-        if batches is None:
-            chosen = batch_numbers(spark, self.path)
-        else:
-            chosen = [batch for batch in batches if has_batch(spark, self.path, batch)]
-        schema = f"{self.schema}, {BATCH} int"
-        if not chosen:
+    def folder(self, version: int, part: int | None = None) -> str:
+        return storage.join(self.path, f"{VERSION}={version}", *([] if part is None else [f"{PART}={part}"]))
+
+    def read(self, spark: SparkSession, copies: Iterable[Copy]) -> DataFrame:
+        """The records of ``copies``, with their version and part. It is an error if one has no folder."""
+        folders = [storage.literal(self.folder(copy.version, copy.part)) for copy in copies]
+        schema = f"{self.schema}, {VERSION} int, {PART} bigint"
+        if not folders:
             return no_rows(spark, schema)
         reader = spark.read.format("parquet").schema(schema).option("basePath", self.path)
         if self.dialect is not None:
             reader = reader.format("csv").options(**self.dialect.read_options, header="true")
         with listing_per_core(spark):
-            records = reader.load([storage.literal(_batch_folder(self.path, batch)) for batch in chosen])
+            records = reader.load(folders)
         return records if self.dialect is None else with_folder_text(records, *DELIVERY_KEY)
 
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        """Replace all records of one batch."""
-        self._write(rows, _batch_folder(self.path, batch), Layout())
-
-    def replace_deliveries(self, deliveries: DataFrame, batches: list[int], rows: DataFrame | None = None) -> None:
-        """Take the records of ``deliveries`` out of ``batches``, and put in ``rows``, each into its own ``batch``.
-
-        The new content of those batches is stored in the journal before any of them is touched. Wherever this
-        stops, ``recover`` or a repetition therefore ends with every other record in place exactly once.
-        """
-        spark = deliveries.sparkSession
-        self.recover(spark)
-        if not any(has_batch(spark, self.path, batch) for batch in batches):
-            if batches and rows is not None:
-                self._write(rows, self.path, Layout(folders=[BATCH], replaces="folders"))
-            return
-        content = self.read(spark, batches).join(deliveries.select(*DELIVERY_KEY), list(DELIVERY_KEY), "left_anti")
-        if rows is not None:
-            content = content.unionByName(rows, allowMissingColumns=True)
-        journal = storage.join(self.path, _JOURNAL)
-        write_parquet(content, journal, Layout(folders=[BATCH]))
-        for batch in batches:
-            storage.make_folder(spark, _batch_folder(journal, batch))
-        storage.make_mark(spark, storage.join(journal, _PENDING))
-        self.recover(spark)
-
-    def recover(self, spark: SparkSession) -> None:
-        """Finish a replacement of deliveries that was stopped, if there is one, and empty the journal."""
-        journal = storage.join(self.path, _JOURNAL)
-        if storage.exists(spark, storage.join(journal, _PENDING)):
-            for batch in batch_numbers(spark, journal):
-                self.write_batch(read_parquet(spark, _batch_folder(journal, batch), self.schema), batch)
-            storage.move(spark, storage.join(journal, _PENDING), storage.join(journal, _APPLIED))
-        if set(storage.entries(spark, journal)) - {"_SUCCESS"}:
-            write_parquet(no_rows(spark, f"{self.schema}, {BATCH} int"), journal, Layout(folders=[BATCH]))
-
-    def _write(self, rows: DataFrame, path: str, layout: Layout) -> None:
-        names = StructType.fromDDL(self.schema).names
-        rows = rows.select(*map(column, names), *layout.folders)
-        if self.dialect is None:
-            write_parquet(rows, path, layout)
-            return
-        # Left to the writer, the names of sources and files would be trimmed along with the values.
-        if self.dialect.trims:
-            rows = rows.withColumns({name: stripped(column(name)) for name in names if name not in DELIVERY_KEY})
-        write_csv(rows, path, replace(layout, max_rows_per_file=ROWS_PER_CSV_FILE), self.dialect.untrimmed())
-
-
-def raw_zone(path: str, feed: Feed) -> Zone:
-    """Every parsed row, with all fields of its file."""
-    return Zone(path, feed.raw_schema)
-
-
-def published_zone(path: str, feed: Feed) -> Zone:
-    """One side, with the feed's columns."""
-    return Zone(path, feed.published_schema, feed.dialect)
+    def fitted(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the zone's columns and with their part. A column that they lack is null."""
+        given = {name.lower() for name in rows.columns}
+
+        def value(field: StructField) -> Column:
+            stored = (column(field.name) if field.name.lower() in given else F.lit(None)).cast(field.dataType)
+            # Left to the writer, the names of sources and files would be trimmed along with the values.
+            trims = self.dialect is not None and self.dialect.trims and field.name not in DELIVERY_KEY
+            return stripped(stored) if trims else stored
+
+        return rows.select(*(value(field).alias(field.name) for field in StructType.fromDDL(self.schema)), PART)
+
+    def write(self, rows: DataFrame, version: int) -> list[Copy]:
+        """Write ``fitted`` rows as ``version``, in place of what a stopped job wrote as it. Returns their parts."""
+        self._write(rows, self.folder(version))
+        names = storage.entries(rows.sparkSession, self.folder(version))
+        return [Copy(int(name.removeprefix(f"{PART}=")), version) for name in names if name.startswith(f"{PART}=")]
+
+    def vacate(self, spark: SparkSession, version: int, part: int | None = None) -> None:
+        """Complete an overwrite: replace a version, or one of its parts, by an output that has no records."""
+        self._write(no_rows(spark, f"{self.schema}, {PART} bigint"), self.folder(version, part))
+
+    def stored(self, spark: SparkSession) -> set[Copy]:
+        """The copies that have a data file on storage, whether they count or not."""
+        paths = storage.matching(spark, self.path, f"{VERSION}=*/{PART}=*/part-*")
+        found = filter(None, (re.search(rf"/{VERSION}=(\d+)/{PART}=(\d+)/[^/]+\Z", path) for path in paths))
+        return {Copy(int(place[2]), int(place[1])) for place in found}
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.write.format("parquet").mode("overwrite").option("partitionOverwriteMode", "static")
+        if self.dialect is not None:
+            writer = writer.format("csv").options(**self.dialect.untrimmed().write_options, header="true")
+        with unsorted_writes(rows.sparkSession):
+            writer.partitionBy(PART).save(folder)

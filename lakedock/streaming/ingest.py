@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakedock.catalog import DELIVERY_KEY
-from lakedock.plans.batch import VERSION, ingest_listed, waiting_files
-from lakedock.plans.deliveries import FILES_PER_BATCH
+from lakedock.catalog import DELIVERY_KEY, UNREADABLE
+from lakedock.operators.batches import BatchLimits
+from lakedock.plans.batch import ingest_listed
 from lakedock.plans.lake import Lake
+from lakedock.plans.manifest import Manifest
 from lakedock.session import materialize
 from lakedock.sources import storage
 from lakedock.sources.feeds import Feed
+from lakedock.sources.files import VERSION, list_files
 from lakedock.sources.merged_table import MergedTable
 from lakedock.streaming.runner import start
 
@@ -24,7 +25,7 @@ _FILE = [*DELIVERY_KEY, *VERSION]
 
 def _left_behind(checkpoint: str) -> MergedTable:
     """The files that were skipped or refused and still wait, so that each is reported once."""
-    schema = "source string, file_name string, n_bytes bigint, modified_at timestamp_ntz"
+    schema = "source string, file_name string, n_bytes bigint, modified_at timestamp_ntz, detail string"
     return MergedTable(storage.join(checkpoint, "left-behind"), schema, lambda files: files, grace=1)
 
 
@@ -35,30 +36,33 @@ def start_ingest(
     feed: Feed = STREAMED_FEED,
     *,
     every: str | None = None,
-    max_files_per_batch: int = FILES_PER_BATCH,
+    max_bytes_per_batch: int = BatchLimits.n_bytes,
+    max_files_per_batch: int = BatchLimits.n_files,
 ) -> StreamingQuery:
     """Publish each arriving file exactly once, move it to the archive, and audit both.
 
     Each trigger lists ingress with a Spark job and takes the files as a batch launch does, reading them with
     the feed's declared columns. Progress is the lake's manifest and the archive, so a trigger costs by the
     files that wait and not by those that ever came, and a replay or a restart adds no row. Unlike Spark's
-    file source, the listing sees files of zero bytes and folders of any name.
+    file source, the listing sees files of zero bytes, and files and folders of any name.
 
-    A file that is skipped or refused is reported once, and again only if it changes. Files must appear
-    whole, for example by being renamed into place. If the lake has no manifest, one is kept in ``checkpoint``.
+    A file that is skipped, refused or damaged is reported once, and again only if it changes. One that could not
+    be read also gets another try when the stream is restarted, since the fault may have been the storage's.
+    Files must appear whole, for example by being renamed into place.
     """
-    lake = replace(lake, manifest=lake.manifest or storage.join(checkpoint, "manifest"))
+    Manifest(spark, lake).claim_zones()
+    limits = BatchLimits(max_bytes_per_batch, max_files_per_batch)
     left_behind, is_first = _left_behind(checkpoint), True
 
     def drain(tick: DataFrame, batch_no: int) -> None:
         nonlocal is_first
         session = tick.sparkSession
-        listed, known = materialize(waiting_files(session, lake, feed), "ingress"), left_behind.read(session)
+        listed = materialize(list_files(session, lake.ingress, feed.pattern), "ingress")
+        known = left_behind.read(session, among=~F.col("detail").startswith(UNREADABLE) if is_first else None)
         arrived = listed.join(known, _FILE, "left_anti")
-        # The first trigger runs in any case, to clear what a stopped one wrote for files since withdrawn.
         if is_first or not arrived.isEmpty():
-            _, left = ingest_listed(arrived, lake, feed, max_files_per_batch)
-            left_behind.replace(left.select(*_FILE).unionByName(known.join(listed, _FILE, "left_semi")))
+            _, left = ingest_listed(arrived, lake, feed, limits)
+            left_behind.replace(left.unionByName(known.join(listed, _FILE, "left_semi")))
         is_first = False
 
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()

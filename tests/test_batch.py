@@ -2,38 +2,43 @@ import gzip
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
-from lakedock import SPREADSHEET_FEED, Feed, ReconciliationError, ingest_batch, read_parquet
+from lakedock import SPREADSHEET_FEED, Feed, ReconciliationError, ingest_batch, read_parquet, read_zone
 from lakedock.plans import batch, deliveries
 from lakedock.plans.deliveries import publish_rows, read_sides
+from lakedock.plans.manifest import Manifest
 from lakedock.plans.run import read_audit
-from lakedock.sources import feeds, zones
+from lakedock.sources import feeds
 from lakedock.sources.feeds import CATALOG_FEED
-from lakedock.sources.files import list_files, move_files, path_under
+from lakedock.sources.files import list_files, move_files
 from lakedock.sources.merged_table import MergedTable
-from tests.support import HEADER, bag, catalog_file, data_files, files_under, frame, put, raw_row, with_outage
-
-
-def name(tag):
-    return f"product_catalog_{tag}.csv"
-
-
-def sides(spark, lake):
-    return bag(read_sides(spark, lake).select("source", "file_name", "product_id", "flag"))
+from lakedock.sources.zones import Zone
+from tests.support import (
+    HEADER,
+    bag,
+    catalog_file,
+    data_files,
+    files_under,
+    frame,
+    listing,
+    plan_of,
+    put,
+    raw_row,
+    sides,
+    with_outage,
+)
+from tests.support import timestamped as name
 
 
 def raw(spark, lake):
-    return zones.raw_zone(lake.raw, CATALOG_FEED).read(spark)
+    return read_zone(spark, lake, "raw")
 
 
 def manifest(spark, lake):
-    return bag(batch.manifest_table(lake.manifest).read(spark).select(*batch.MANIFEST_COLUMNS))
-
-
-def listing(folder):
-    return {str(path.relative_to(folder)) for path in files_under(folder)}
+    return bag(Manifest(spark, lake).deliveries().select(*batch.MANIFEST_COLUMNS))
 
 
 def test_a_launch_takes_the_eligible_files_and_leaves_the_rest(spark, lake):
@@ -44,13 +49,13 @@ def test_a_launch_takes_the_eligible_files_and_leaves_the_rest(spark, lake):
         ("shop", name(3)): f"{HEADER}\n\n",
         ("shop", name("one_line")): "image," + "x" * 2**20,
         (odd_source, odd_name): catalog_file(("4", "")),
+        ("shop", name("10:00")): catalog_file(("7", "f.jpg")),
     }
     left = {
         ("shop", name("archived")): catalog_file(("5", "c.jpg")),
         ("shop", name("no_image")): "product_id, image\n6,d.jpg\n",
         ("shop", name("twice")): "image,Image\nd.jpg,e.jpg\n",
         ("shop", name("zero_bytes")): "",
-        ("shop", name("10:00")): catalog_file(("7", "f.jpg")),
         ("shop", "stock.csv"): catalog_file(("8", "g.jpg")),
     }
     for (source, file_name), content in {**taken, **left}.items():
@@ -60,15 +65,16 @@ def test_a_launch_takes_the_eligible_files_and_leaves_the_rest(spark, lake):
 
     launch = ingest_batch(spark, lake, files_per_batch=3)
 
-    assert (launch.n_ingested, launch.n_skipped, launch.n_refused) == (5, 1, 4)
+    assert (launch.n_ingested, launch.n_skipped, launch.n_refused) == (6, 1, 3)
     assert sides(spark, lake) == {
         ("shop", name(1), "1", "valid"): 1,
         ("shop", name(1), "2", "invalid"): 2,
         ("shop", name(2), "3", "valid"): 1,
         (odd_source, odd_name, "4", "invalid"): 1,
+        ("shop", name("10:00"), "7", "valid"): 1,
     }
+    assert bag(Manifest(spark, lake).deliveries().select("batch")) == {(1,): 3, (2,): 3}
     for zone in (lake.valid, lake.invalid):
-        assert {path.parent.name for path in data_files(zone)} == {"batch=1", "batch=2"}
         assert all(path.read_text().startswith(f"{HEADER},source,file_name\n") for path in data_files(zone))
     (wide,) = raw(spark, lake).where("product_id = '3'").collect()
     assert (wide.price, wide.other_columns) == (None, [(1, "grade", "A"), (3, "price", "1"), (4, "price", "2")])
@@ -77,7 +83,7 @@ def test_a_launch_takes_the_eligible_files_and_leaves_the_rest(spark, lake):
     assert all(Path(lake.archive, *key).read_bytes() == content.encode() for key, content in taken.items())
     assert earlier.read_text() == "earlier"
 
-    counts = dict(zip(taken, [(3, 1, 2), (1, 1, 0), (0, 0, 0), (0, 0, 0), (1, 0, 1)]))
+    counts = dict(zip(taken, [(3, 1, 2), (1, 1, 0), (0, 0, 0), (0, 0, 0), (1, 0, 1), (1, 1, 0)]))
     assert manifest(spark, lake) == Counter((*key, len(taken[key].encode()), *counts[key]) for key in taken)
     expected_events = [
         (file_name, stage, "ok", n_rows, None)
@@ -88,7 +94,6 @@ def test_a_launch_takes_the_eligible_files_and_leaves_the_rest(spark, lake):
         (name("no_image"), "guard", "failed", None, "header: no_image"),
         (name("twice"), "guard", "failed", None, "header: ambiguous_image"),
         (name("zero_bytes"), "guard", "failed", None, "header: empty"),
-        (name("10:00"), "guard", "failed", None, "unreadable: Spark cannot read a file of this name"),
     ]
     events = read_audit(spark, lake.audit).select("file_name", "stage", "status", "n_rows", "detail")
     assert bag(events) == Counter(expected_events)
@@ -103,9 +108,9 @@ def test_a_retry_replaces_what_a_stopped_launch_wrote_and_nothing_else(spark, la
         put(lake.ingress, f"shop/{name(tag)}", catalog_file(("3", "b.jpg"), ("4", "")))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(MergedTable, "merge", lambda *_: 1 / 0)
-        ingest_batch(spark, lake, files_per_batch=1)
+        ingest_batch(spark, lake)
     assert listing(lake.archive) == {f"shop/{name('done')}"}
-    assert sides(spark, lake).total() == 8
+    assert sides(spark, lake).total() == 2 and read_parquet(spark, lake.raw).count() == 8
 
     put(lake.ingress, f"shop/{name('fixed')}", catalog_file(("3", "b.jpg"), ("4", "c.jpg")))
     put(lake.ingress, f"shop/{name('emptied')}", catalog_file())
@@ -117,7 +122,7 @@ def test_a_retry_replaces_what_a_stopped_launch_wrote_and_nothing_else(spark, la
         ("shop", name("fixed"), "3", "valid"): 1,
         ("shop", name("fixed"), "4", "valid"): 1,
     }
-    assert bag(raw(spark, lake).select("file_name")) == {(name("done"),): 2, (name("fixed"),): 2}
+    assert bag(read_parquet(spark, lake.raw).select("file_name")) == {(name("done"),): 2, (name("fixed"),): 2}
     assert done.items() <= files_under(lake.raw, lake.valid, lake.invalid).items()
     audit = read_audit(spark, lake.audit)
     assert audit.where(audit.run_id == first.run_id).count() == 5
@@ -128,11 +133,11 @@ def test_a_retry_replaces_what_a_stopped_launch_wrote_and_nothing_else(spark, la
     assert files_under(lake.raw, lake.valid, lake.invalid, lake.manifest) == before
 
 
-def test_a_stopped_launch_is_cleared_even_if_all_its_files_were_withdrawn(spark, lake):
+def test_a_stopped_launch_never_shows_even_if_all_its_files_are_withdrawn(spark, lake):
     waiting = put(lake.ingress, f"shop/{name(1)}", catalog_file(("1", "a.jpg")))
     with pytest.raises(Exception, match="offline"):
         ingest_batch(spark, with_outage(lake, "invalid"))
-    assert sides(spark, lake) and not listing(lake.archive)
+    assert data_files(lake.valid) and not sides(spark, lake) and not listing(lake.archive)
     waiting.unlink()
     ingest_batch(spark, lake)
     assert not sides(spark, lake) and raw(spark, lake).isEmpty()
@@ -149,34 +154,38 @@ def test_a_launch_that_stopped_among_the_moves_is_finished_without_new_writes(sp
     blocker.unlink()
     written = files_under(lake.raw, lake.valid, lake.invalid, lake.manifest)
 
-    put(lake.ingress, f"stuck/{name('resent')}", content + "2,,,,,,\n")
-    launch = ingest_batch(spark, lake)
-    assert (launch.n_ingested, launch.n_refused) == (1, 1)
+    resent = Path(lake.ingress, "stuck", name("resent"))
+    resent.unlink()
+    assert ingest_batch(spark, lake).n_ingested == 1
     assert listing(lake.archive) == {f"moved/{name(1)}", f"stuck/{name(1)}"}
-    assert listing(lake.ingress) == {f"stuck/{name('resent')}"}
     assert files_under(lake.raw, lake.valid, lake.invalid, lake.manifest) == written
-    assert ingest_batch(spark, lake).n_refused == 1
     assert sides(spark, lake).total() == manifest(spark, lake).total() == 3
 
-    with pytest.raises(ValueError, match="would replace its batches"):
+    # Until a name is archived, its new content takes the place of what was published for it.
+    resent.write_text(catalog_file(("2", "")))
+    assert ingest_batch(spark, lake).n_ingested == 1 and not listing(lake.ingress)
+    assert sides(spark, lake)["stuck", name("resent"), "2", "invalid"] == 1
+    assert sides(spark, lake).total() == raw(spark, lake).count() == manifest(spark, lake).total() == 3
+
+    with pytest.raises(ValueError, match="would be replaced"):
         ingest_batch(spark, replace(lake, manifest=f"{lake.manifest}-lost"))
-    with pytest.raises(ValueError, match="zones of their own"):
-        publish_rows(raw(spark, lake), lake)
 
 
-def test_a_launch_reads_no_settled_entry_of_the_manifest(spark, lake, monkeypatch):
-    admit, consulted = batch._admit_waiting, []
+def test_a_launch_reads_no_earlier_name_of_the_manifest(spark, lake, monkeypatch):
+    look_up, consulted = Manifest.deliveries, []
 
-    def remember(run, waiting, recorded, *rest):
-        consulted.append(recorded.count())
-        return admit(run, waiting, recorded, *rest)
+    def remember(*arguments):
+        consulted.append(look_up(*arguments))
+        return consulted[-1]
 
-    monkeypatch.setattr(batch, "_admit_waiting", remember)
-    for tag in (1, 2, 3):
-        put(lake.ingress, f"shop/{name(tag)}", catalog_file((str(tag), "a.jpg")))
-        ingest_batch(spark, lake)
-    assert consulted == [0, 0, 0] and sides(spark, lake).total() == manifest(spark, lake).total() == 3
-    assert [path.name for path in Path(lake.manifest).glob("_*")] == ["_archived-through-3"]
+    with monkeypatch.context() as patch:
+        patch.setattr(Manifest, "deliveries", remember)
+        for tag in (1, 2, 3):
+            put(lake.ingress, f"shop/{name(tag)}", catalog_file((str(tag), "a.jpg")))
+            ingest_batch(spark, lake)
+    assert [entries.count() for entries in consulted] == [0, 0]
+    assert "GreaterThanOrEqual(file_name" in plan_of(consulted[-1])
+    assert sides(spark, lake).total() == manifest(spark, lake).total() == 3
 
 
 def test_a_file_replaced_during_a_launch_stays_and_is_recorded_once(spark, lake, monkeypatch):
@@ -213,7 +222,7 @@ def test_moves_can_be_repeated_and_never_overwrite(spark, lake):
         put(lake.ingress, f"shop/{file_name}", "new")
     put(lake.archive, "shop/taken", "old")
     files = spark.createDataFrame(list_files(spark, lake.ingress).toArrow(), list_files(spark, lake.ingress).schema)
-    moves = move_files(files, path_under(spark, lake.archive)).select("file_name", "problem")
+    moves = move_files(files, lake.archive, lake.originals).select("file_name", "problem")
     for _ in range(2):
         assert set(bag(moves.limit(9))) == {("free", None), ("taken", "the archive already holds a file of this name")}
     assert {path.name: content for path, (_, content) in files_under(lake.archive).items()} == {
@@ -225,8 +234,8 @@ def test_moves_can_be_repeated_and_never_overwrite(spark, lake):
 def test_another_feed_with_compressed_files(spark, lake):
     feed = Feed(columns=("SKU", "unit.price", "photo"), required=("sku", "unit.price"), pattern="stock_?.csv.gz")
     put(lake.ingress, "shop/stock_1.csv.gz", gzip.compress(b"unit.price,sku\n5,a\n,b\n"))
-    # Made up to be no gzip file at all.
-    put(lake.ingress, "shop/stock_2.csv.gz", b"unit.price,sku\n5,a\n")
+    # Made up to start like a gzip file without being one.
+    put(lake.ingress, "shop/stock_2.csv.gz", b"\x1f\x8bunit.price,sku\n5,a\n")
     launch = ingest_batch(spark, lake, feed)
     assert (launch.n_ingested, launch.n_refused) == (1, 1)
     assert set(bag(read_sides(spark, lake, feed).drop("source", "file_name"))) == {
@@ -258,23 +267,19 @@ def test_republishing_clears_a_side_that_gets_no_rows(spark, lake):
     assert sides(spark, lake) == {("shop", "a", "1", "valid"): 1, ("shop", "c", "4", "invalid"): 1}
 
 
-def test_republishing_writes_only_the_batches_that_hold_the_deliveries(spark, lake, monkeypatch):
-    monkeypatch.setattr(deliveries, "FILES_PER_BATCH", 4)
-    rows = frame(spark, [raw_row(file_name=str(n), image=i) for n in range(12) for i in ("x", None)], "catalog_rows")
-    publish_rows(rows, lake)
-    before, published = files_under(lake.valid, lake.invalid), sides(spark, lake)
-    publish_rows(rows.where("file_name = '5' AND image IS NOT NULL"), lake)
-    assert published - sides(spark, lake) == {("shop", "5", None, "invalid"): 1} and sides(spark, lake).total() == 23
-    replaced = before.keys() - files_under(lake.valid, lake.invalid).keys()
-    assert len({path.parent.name for path in replaced}) == 1 and len(zones.batch_numbers(spark, lake.valid)) == 3
-
-
-@pytest.mark.parametrize("feed", [CATALOG_FEED, SPREADSHEET_FEED], ids=["lines", "spreadsheet"])
-def test_a_line_of_any_width_is_cut_and_stops_nothing(spark, lake, feed):
-    put(lake.ingress, f"wide/{name(1)}", f"{HEADER}\n1,,,,,,a.jpg{',' * 21_000}\n")
+@pytest.mark.parametrize(
+    "feed",
+    [CATALOG_FEED, replace(CATALOG_FEED, block_bytes=4000), SPREADSHEET_FEED],
+    ids=["lines", "lines in blocks", "spreadsheet"],
+)
+def test_a_line_of_any_width_is_cut_and_no_write_is_repeated(spark, lake, feed):
+    for tag in (1, "10:00"):
+        put(lake.ingress, f"wide/{name(tag)}", f"{HEADER}\n1,,,,,,a.jpg{',' * 90_000}\n")
     put(lake.ingress, f"shop/{name(1)}", catalog_file(("2", "")))
-    assert ingest_batch(spark, lake, feed).n_ingested == 2
-    assert sides(spark, lake) == {("wide", name(1), "1", "valid"): 1, ("shop", name(1), "2", "invalid"): 1}
+    with mock.patch.object(Zone, "write", autospec=True, side_effect=Zone.write) as write:
+        assert ingest_batch(spark, lake, feed).n_ingested == 3
+    wide = {("wide", name(tag), "1", "valid"): 1 for tag in (1, "10:00")}
+    assert sides(spark, lake) == {**wide, ("shop", name(1), "2", "invalid"): 1} and write.call_count == 3
 
 
 def test_an_overlong_header_is_ingested_without_being_broadcast(spark, lake, monkeypatch):

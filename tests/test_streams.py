@@ -145,7 +145,7 @@ def test_each_arriving_file_is_ingested_exactly_once(spark, lake, tmp_path):
     put(lake.ingress, "shop/stock.csv", catalog_file(("8", "a.jpg")))
     put(lake.ingress, "shop/deeper/product_catalog_9.csv", catalog_file(("9", "a.jpg")))
     start_ingest(spark, lake, checkpoint).awaitTermination()
-    first = {path: state for path, state in files_under(lake.raw, lake.valid).items() if "batch=" in str(path)}
+    first = files_under(lake.raw, lake.valid)
 
     late = put(lake.ingress, " 007/product_catalog_2.csv", catalog_file((" 3 ", " "), ("4", "")))
     os.utime(late, (1e9, 1e9))
@@ -163,8 +163,8 @@ def test_each_arriving_file_is_ingested_exactly_once(spark, lake, tmp_path):
     refused = read_audit(spark, lake.audit).where("stage = 'guard' AND status = 'failed'").select("file_name")
     assert bag(refused) == {("product_catalog_other_header.csv",): 1}
 
-    with pytest.raises(StreamingQueryException, match="would replace its batches"):
-        start_ingest(spark, replace(lake, manifest=None), str(tmp_path / "another checkpoint")).awaitTermination()
+    with pytest.raises(ValueError, match="would be replaced"):
+        start_ingest(spark, replace(lake, manifest=f"{lake.manifest}-lost"), checkpoint)
 
 
 def test_the_stream_sees_every_file_drains_ingress_and_leaves_no_scratch(spark, lake, tmp_path, monkeypatch):

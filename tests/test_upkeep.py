@@ -1,102 +1,188 @@
-"""Replaying, cleaning and releasing, each stopped halfway and repeated."""
+"""Replaying, cleaning and releasing, each stopped halfway and repeated. The damage here is made up for the tests."""
 
+import gzip
 import os
-from contextlib import contextmanager
+import shutil
 from datetime import datetime
 from pathlib import Path
 
 import pytest
-
-from lakedock import clean_lake, ingest_batch, read_sides, replay_archive
+from pyspark.errors import AnalysisException
+
+from lakedock import (
+    change_rule,
+    clean_lake,
+    ingest_batch,
+    publish_rows,
+    read_sides,
+    read_zone,
+    replay_archive,
+    roll_back,
+    session,
+    stale_work_folders,
+)
+from lakedock.operators.batches import BatchLimits
 from lakedock.plans import quarantine
 from lakedock.plans.deliveries import zone_sizes
+from lakedock.plans.manifest import Manifest
 from lakedock.plans.validation import delivery_verdicts
 from lakedock.session import materialize
-from lakedock.sources import zones
-from lakedock.sources.feeds import CATALOG_FEED
-from tests.support import bag, catalog_file, data_files, files_under, frame, put, raw_row, with_outage
-
-
-@contextmanager
-def stopped_while_rewriting(monkeypatch, path):
-    """The job stops at the worst moment: a batch of the zone at ``path`` is emptied, and not yet written again."""
-    write_batch = zones.Zone.write_batch
-
-    def lose(zone, rows, batch):
-        write_batch(zone, rows.limit(0) if zone.path == path else rows, batch)
-        if zone.path == path:
-            raise ZeroDivisionError
-
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(zones.Zone, "write_batch", lose)
-        yield
-
-
-def test_a_replay_restores_what_was_lost_and_nothing_twice(spark, lake, monkeypatch):
+from lakedock.sources.zones import Zone
+from tests.support import (
+    bag,
+    catalog_file,
+    data_files,
+    files_under,
+    frame,
+    put,
+    raw_row,
+    session_settings,
+    sides,
+    stopping_at,
+    timestamped,
+    with_outage,
+)
+
+
+def stores(lake, text):
+    return any(text in content for _, content in files_under(lake.raw, lake.valid, lake.invalid).values())
+
+
+def test_a_replay_restores_what_was_lost_and_nothing_twice(spark, lake):
     for source in ("lost", "kept"):
-        put(lake.ingress, f"{source}/product_catalog_1.csv", catalog_file(("1", "a.jpg"), ("1", "a.jpg"), ("2", "")))
+        put(lake.ingress, f"{source}/{timestamped(1)}", catalog_file(("1", "a.jpg"), ("1", "a.jpg"), ("2", "")))
     ingest_batch(spark, lake)
     published, raw = bag(read_sides(spark, lake)), files_under(lake.raw)
-    valid = zones.published_zone(lake.valid, CATALOG_FEED)
-    records = materialize(valid.read(spark), "records")
-    valid.write_batch(records.where("source = 'kept'").union(records.where("source = 'lost'").limit(1)), 1)
+    for path in data_files(lake.valid):
+        path.with_name(f".{path.name}.crc").unlink()
+        path.write_text(path.read_text().replace(f"1,,,,,,a.jpg,lost,{timestamped(1)}\n", "", 1))
     put(lake.archive, "kept/notes.txt", "id,photo\n")
+    put(lake.archive, "kept/cut.gz", gzip.compress(b"image\nb.jpg\n")[:-4])
+    for name in ("_old.csv", ".hid.csv", "plain.csv.gz"):
+        put(lake.archive, f"by hand/{name}", "image\nb.jpg\n")
     archive = files_under(lake.archive)
 
-    with stopped_while_rewriting(monkeypatch, lake.valid):
+    with stopping_at(Manifest, "commit"):
         replay_archive(spark, lake)
-    put(lake.archive, "by hand/old.csv", "image\nb.jpg\n")
-    assert bag(replay_archive(spark, lake, files_per_scan=2).drop("file_name")) == {
-        ("lost", "intact", 0, 3, 2, 1): 1,
+    assert bag(replay_archive(spark, lake, limits=BatchLimits(n_files=3)).drop("file_name")) == {
+        ("lost", "rebuilt", 1, 3, 2, 1): 1,
         ("kept", "intact", 0, 3, 2, 1): 1,
-        ("kept", "unusable", 0, 0, 0, 0): 1,
-        ("by hand", "rebuilt", 2, 1, 1, 0): 1,
+        ("kept", "unusable", 0, 0, 0, 0): 2,
+        ("by hand", "rebuilt", 2, 1, 1, 0): 3,
     }
     assert bag(read_sides(spark, lake).where("source != 'by hand'")) == published
-    assert raw.items() < files_under(lake.raw).items() and archive.items() < files_under(lake.archive).items()
+    assert raw.items() < files_under(lake.raw).items() and archive == files_under(lake.archive)
 
 
-def test_a_cleanup_erases_old_leftovers_and_loses_no_other_record(spark, lake, monkeypatch):
-    put(lake.ingress, "done/product_catalog_1.csv", catalog_file(("1", "a.jpg"), ("2", "")))
+def test_readers_notice_a_lost_zone_and_a_replay_respects_rules_and_corrections(spark, lake):
+    for source in ("changed", "corrected"):
+        put(lake.ingress, f"{source}/{timestamped(1)}", catalog_file(("1", "a.jpg"), ("2", "")))
     ingest_batch(spark, lake)
-    put(lake.ingress, "stopped/product_catalog_1.csv", catalog_file(("3", "leftover.jpg"), ("4", "")))
+    change_rule(spark, lake, "priced", ["price"])
+    publish_rows(frame(spark, [raw_row(source="corrected", file_name=timestamped(1), image="x")], "catalog_rows"), lake)
+    published = sides(spark, lake)
+    shutil.rmtree(lake.invalid)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_sides(spark, lake)
+
+    assert bag(replay_archive(spark, lake).drop("file_name")) == {
+        ("changed", "rebuilt", 2, 2, 0, 2): 1,
+        ("corrected", "intact", 0, 1, 1, 0): 1,
+    }
+    assert sides(spark, lake) == published and roll_back(spark, lake, "priced") == 1
+
+
+@pytest.fixture
+def stopped_lake(spark, lake):
+    """A lake with a finished launch, and one that stopped before its invalid side in the year 2001."""
+    put(lake.ingress, f"done/{timestamped(1)}", catalog_file(("1", "a.jpg"), ("2", "")))
+    ingest_batch(spark, lake)
+    put(lake.ingress, f"stopped/{timestamped(1)}", catalog_file(("3", "leftover.jpg"), ("4", "")))
     with pytest.raises(Exception, match="offline"):
         ingest_batch(spark, with_outage(lake, "invalid"))
-    valid = zones.published_zone(lake.valid, CATALOG_FEED)
-    valid.write_batch(materialize(valid.read(spark), "records"), 2)
-    valid.write_batch(valid.read(spark).limit(0), 1)
-    for path in data_files(lake.raw):
+    for path in [*data_files(lake.raw), *data_files(lake.valid)]:
         os.utime(path, (1e9, 1e9))
-    untouched = files_under(lake.ingress, lake.archive, lake.audit)
+    return lake
 
-    def clean(cutoff):
-        return bag(clean_lake(spark, lake, cutoff).drop("file_name"))
 
-    done = {("done", "complete", 2, 1, 1, 0, 0): 1}
-    assert clean("2001-01-01") == {**done, ("stopped", "recent", 2, 1, 0, 0, 0): 1}
-    with stopped_while_rewriting(monkeypatch, lake.valid):
-        clean("2002-01-01")
-    assert clean("2002-01-01") == {**done, ("stopped", "removed", 0, 0, 0, 0, 2): 1}
-    assert clean("2002-01-01") == done
-    assert not any(b"leftover" in content for _, content in files_under(lake.raw, lake.valid).values())
-    assert files_under(lake.ingress, lake.archive, lake.audit) == untouched
+def cleaned(spark, lake, cutoff):
+    return bag(clean_lake(spark, lake, cutoff).drop("file_name"))
 
 
-def test_a_release_that_stops_is_repeated_without_doubling(spark, lake, monkeypatch):
+def test_a_cleanup_erases_old_leftovers_and_loses_no_other_record(spark, stopped_lake):
+    lake, done = stopped_lake, {("done", "complete", 2, 1, 1, 0, 0): 1}
+    untouched = files_under(lake.ingress, lake.archive, lake.audit)
+    assert cleaned(spark, lake, "2001-01-01") == {**done, ("stopped", "recent", 2, 1, 0, 0, 0): 1}
+    assert sides(spark, lake).total() == 2
+    with stopping_at(Manifest, "commit"):
+        clean_lake(spark, lake, "2002-01-01")
+    assert cleaned(spark, lake, "2002-01-01") == {**done, ("stopped", "removed", 0, 0, 0, 0, 3): 1}
+    assert cleaned(spark, lake, "2002-01-01") == done
+    assert not stores(lake, b"leftover") and files_under(lake.ingress, lake.archive, lake.audit) == untouched
+
+
+def test_a_stopped_cleanup_that_a_launch_overtakes_takes_nothing_from_it(spark, stopped_lake):
+    with stopping_at(Manifest, "commit", call=2):
+        clean_lake(spark, stopped_lake, "2002-01-01")
+    assert ingest_batch(spark, stopped_lake).n_ingested == 1
+    published = sides(spark, stopped_lake)
+    assert cleaned(spark, stopped_lake, "2002-01-01") == {
+        ("done", "complete", 2, 1, 1, 0, 0): 1,
+        ("stopped", "complete", 2, 1, 1, 0, 3): 1,
+    }
+    assert sides(spark, stopped_lake) == published and published.total() == 4
+
+
+def test_recent_leftovers_outlast_the_old_ones_in_their_file_through_every_stop(spark, lake):
+    times = {"old": datetime(2024, 2, 29), "new": datetime(2024, 3, 1)}
+    rows = [raw_row(source=source, image=f"{source}.jpg", delivered_at=time) for source, time in times.items()]
+    with stopping_at(Manifest, "commit"):
+        publish_rows(frame(spark, rows, "catalog_rows").coalesce(1), lake)
+    for stop in (stopping_at(Manifest, "commit", call=2), stopping_at(Zone, "vacate")):
+        with stop:
+            clean_lake(spark, lake, "2024-03-01")
+    assert cleaned(spark, lake, "2024-03-01") == {("new", "recent", 1, 1, 0, 0, 0): 1}
+    assert stores(lake, b"new.jpg") and not stores(lake, b"old.jpg") and not sides(spark, lake)
+
+
+def test_replaced_copies_stay_for_running_readers_until_the_cutoff_has_passed(spark, lake):
+    rows = [raw_row(file_name=name, image=f"first {name}") for name in "ab"]
+    publish_rows(frame(spark, rows, "catalog_rows"), lake)
+    running = read_sides(spark, lake).select("image")
+    publish_rows(frame(spark, [raw_row(file_name="a", image="second a")], "catalog_rows"), lake)
+    clean_lake(spark, lake, "2001-01-01")
+    assert bag(running) == {("first a",): 1, ("first b",): 1}
+    clean_lake(spark, lake, "2999-01-01")
+    assert not stores(lake, b"first a")
+    assert bag(spark.read.csv(lake.valid, header=True).select("image")) == {("second a",): 1, ("first b",): 1}
+
+
+def test_the_work_folders_of_killed_runs_are_reported_and_left_alone(spark, tmp_path):
+    killed, running = (f"scratch-{digit * 32}" for digit in "01")
+    for path in (f"{killed}/guard/part-0", f"{killed}/part-1", f"{running}/part-0", "not ours/part-0"):
+        os.utime(put(tmp_path, path, "12345"), (1e9, 1e9))
+    put(tmp_path, f"{running}/part-1", "")
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {session.SHARED_FOLDER_SETTING: str(tmp_path)}):
+            stale = bag(stale_work_folders(spark, "2002-01-01").drop("modified_at"))
+    assert stale == {(f"file:{tmp_path / killed}", 10): 1} and Path(tmp_path, killed, "part-1").exists()
+
+
+def test_a_release_that_stops_is_repeated_without_doubling(spark, lake):
     images = {"passed": ["x", "x", "x", None], "released": ["x", None], "held": [None, None, "x"]}
     rows = frame(spark, [raw_row(file_name=name, image=i) for name in images for i in images[name]], "catalog_rows")
-    held = quarantine.quarantine_zone(str(Path(lake.raw).with_name("quarantine")))
 
     def limit(share):
         return frame(spark, [("shop", share)], "revised_limits")
 
-    quarantine.hold_or_publish(rows, materialize(delivery_verdicts(rows, limit(0.25)), "verdicts"), lake, held)
+    quarantine.hold_or_publish(rows, materialize(delivery_verdicts(rows, limit(0.25)), "verdicts"), lake)
     with pytest.raises(Exception, match="offline"):
-        quarantine.release(held, limit(0.5), with_outage(lake, "invalid"))
-    assert held.read(spark).count() == 5
-    with stopped_while_rewriting(monkeypatch, held.path):
-        quarantine.release(held, limit(0.5), lake)
-    assert quarantine.release(held, limit(0.5), lake) == 0
+        quarantine.release(limit(0.5), with_outage(lake, "invalid"))
+    assert read_zone(spark, lake, "quarantine").count() == 5 and sides(spark, lake).total() == 4
+    with stopping_at(Manifest, "commit", after=True):
+        quarantine.release(limit(0.5), lake)
+    assert quarantine.release(limit(0.5), lake) == 0
     sizes = zone_sizes(spark, lake).select("file_name", "n_valid", "n_invalid")
     assert bag(sizes) == {("passed", 3, 1): 1, ("released", 1, 1): 1}
-    assert bag(held.read(spark).select("file_name", "delivered_at")) == {("held", datetime(2024, 1, 1)): 3}
+    held = read_zone(spark, lake, "quarantine").select("file_name", "delivered_at")
+    assert bag(held) == {("held", datetime(2024, 1, 1)): 3}
