@@ -3,12 +3,15 @@
 from lakedock.functions.rules import has_image, required
 from lakedock.operators.reconcile import ReconciliationError
 from lakedock.operators.split import split, split_cached, with_flag
-from lakedock.plans.batch import ingest_batch
-from lakedock.plans.cleanup import clean_lake
-from lakedock.plans.deliveries import publish_rows, read_sides
+from lakedock.plans.batch import ingest_batch, preview_launch
+from lakedock.plans.cleanup import clean_lake, stale_work_folders
+from lakedock.plans.deliveries import publish_rows, read_sides, read_zone
+from lakedock.plans.evolving import EvolvingTable
 from lakedock.plans.lake import Lake
 from lakedock.plans.replay import replay_archive
+from lakedock.plans.rule_change import change_rule, roll_back, rules_in_force
 from lakedock.plans.single_file import convert, ingest_file, ingest_file_flagged
+from lakedock.plans.transfer import transfer_archive
 from lakedock.sources.feeds import SPREADSHEET_FEED, Feed
 from lakedock.sources.readers import read_csv, read_parquet
 from lakedock.sources.sinks import Layout, write_csv, write_parquet
@@ -16,25 +19,33 @@ from lakedock.streaming.ingest import start_ingest
 
 __all__ = [
     "SPREADSHEET_FEED",
+    "EvolvingTable",
     "Feed",
     "Lake",
     "Layout",
     "ReconciliationError",
+    "change_rule",
     "clean_lake",
     "convert",
     "has_image",
     "ingest_batch",
     "ingest_file",
     "ingest_file_flagged",
+    "preview_launch",
     "publish_rows",
     "read_csv",
     "read_parquet",
     "read_sides",
+    "read_zone",
     "replay_archive",
     "required",
+    "roll_back",
+    "rules_in_force",
     "split",
     "split_cached",
+    "stale_work_folders",
     "start_ingest",
+    "transfer_archive",
     "with_flag",
     "write_csv",
     "write_parquet",

@@ -10,18 +10,24 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from lakedock.catalog import CATALOG_COLUMNS, CATALOG_FILE
+from lakedock.catalog import CATALOG_COLUMNS, CATALOG_FILE, INVALID, QUARANTINE, RAW, VALID
 from lakedock.functions.rules import required
-from lakedock.plans.batch import ingest_batch
-from lakedock.plans.cleanup import clean_lake
+from lakedock.operators.batches import BatchLimits
+from lakedock.plans.batch import ingest_batch, preview_launch
+from lakedock.plans.cleanup import clean_lake, stale_work_folders
+from lakedock.plans.deliveries import read_zone
+from lakedock.plans.evolving import ANY_FILE, EvolvingTable
 from lakedock.plans.lake import Lake
 from lakedock.plans.replay import replay_archive
+from lakedock.plans.rule_change import change_rule, roll_back
 from lakedock.plans.run import LOG_FORMAT, log
 from lakedock.plans.single_file import convert, ingest_file, ingest_file_flagged
 from lakedock.plans.snapshot import write_snapshot
+from lakedock.plans.transfer import transfer_archive
 from lakedock.queries import table_queries
-from lakedock.session import session_builder
+from lakedock.session import Scratch, session_builder
 from lakedock.sources import storage
 from lakedock.sources.feeds import CATALOG_FEED, SPREADSHEET_FEED, Feed
 from lakedock.sources.sinks import PARALLEL, SINGLE_FILE, write_parquet
@@ -70,14 +76,49 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     convert(spark, args.csv, args.parquet, SINGLE_FILE if args.single_file else PARALLEL)
 
 
+def _pending(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show how many waiting files a launch would take, skip and refuse, without changing anything."""
+    files = preview_launch(spark, _lake(args), _feed(args, CATALOG_FEED))
+    files.groupBy("status").agg(F.count("*").alias("n_files"), F.sum("n_bytes").alias("n_bytes")).show()
+
+
 def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest every waiting file of every source that is not archived yet."""
-    ingest_batch(spark, _lake(args), _feed(args, CATALOG_FEED))
+    limits = {"bytes_per_batch": args.batch_bytes, "files_per_batch": args.batch_files}
+    ingest_batch(spark, _lake(args), _feed(args, CATALOG_FEED), **limits)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest and archive files as they arrive, each exactly once."""
-    wait_for(spark, start_ingest(spark, _lake(args), args.checkpoint, _feed(args, STREAMED_FEED), every=args.every))
+    options = {"every": args.every, "max_bytes_per_batch": args.batch_bytes, "max_files_per_batch": args.batch_files}
+    wait_for(spark, start_ingest(spark, _lake(args), args.checkpoint, _feed(args, STREAMED_FEED), **options))
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a folder's new deliveries to a table that gains a column for every new name in their headers."""
+    feed = dataclasses.replace(ANY_FILE, spreadsheet=args.spreadsheet, pattern=args.pattern or ANY_FILE.pattern)
+    EvolvingTable(args.table).load(spark, args.folder, None, feed, BatchLimits(args.batch_bytes, args.batch_files))
+
+
+def _files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the data files that make up a zone now, for other tools to read."""
+    for path in sorted(read_zone(spark, _lake(args), args.zone).inputFiles()):
+        print(path)
+
+
+def _change_rule(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Split the published deliveries of a period anew, by other required columns."""
+    change_rule(spark, _lake(args), args.name, args.required, args.since, args.until, _feed(args, CATALOG_FEED))
+
+
+def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take a change of rule back."""
+    roll_back(spark, _lake(args), args.name, _feed(args, CATALOG_FEED))
+
+
+def _transfer(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move an archive to another file system, verifying each copy and never overwriting."""
+    transfer_archive(spark, args.old, args.new, args.originals).groupBy("outcome").count().show()
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -91,6 +132,13 @@ def _cleanup(spark: SparkSession, args: argparse.Namespace) -> None:
     report.groupBy("state").count().show()
 
 
+def _leftovers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders of intermediate tables in which nothing has changed since a day or time."""
+    with Scratch(spark):
+        for folder in stale_work_folders(spark, args.cutoff).toLocalIterator():
+            print(*folder, sep="\t")
+
+
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     """Describe a lake as the tables that the queries read."""
     write_snapshot(spark, _lake(args), args.tables, args.logs)
@@ -131,7 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, *positionals: str, **options: object) -> argparse.ArgumentParser:
-        sub = commands.add_parser(run.__name__.lstrip("_"), help=_summary(run), description=_summary(run), **options)
+        spelled = run.__name__.lstrip("_").replace("_", "-")
+        sub = commands.add_parser(spelled, help=_summary(run), description=_summary(run), **options)
         sub.set_defaults(run=run)
         for name in positionals:
             sub.add_argument(name)
@@ -145,6 +194,15 @@ def _parser() -> argparse.ArgumentParser:
     batch, stream = command(_batch, "lake"), command(_stream, "lake", "checkpoint")
     replay, cleanup = command(_replay, "lake"), command(_cleanup, "lake", "cutoff")
     cleanup.add_argument("--intermediate", metavar="FOLDER", help="a zone of raw rows that runs have left")
+    command(_leftovers, "cutoff")
+    pending, load = command(_pending, "lake"), command(_load, "folder", "table")
+    files = command(_files, "lake")
+    files.add_argument("zone", choices=(RAW, VALID, INVALID, QUARANTINE))
+    rule_change, rollback = command(_change_rule, "lake", "name"), command(_roll_back, "lake", "name")
+    rule_change.add_argument("--since", metavar="TIME", help="take the deliveries from this day or time on")
+    rule_change.add_argument("--until", metavar="TIME", help="take the deliveries before this day or time")
+    transfer = command(_transfer, "old", "new")
+    transfer.add_argument("--originals", metavar="FOLDER", help="keeps the copied files; default: <old>-originals")
     snapshot = command(_snapshot, "lake", "tables")
     snapshot.add_argument("--logs", help="a log file, or a folder of them")
 
@@ -166,13 +224,18 @@ def _parser() -> argparse.ArgumentParser:
 
     for sub in (ingest, conversion):
         sub.add_argument("--single-file", action="store_true", help="write each output as one part file")
-    for sub in (ingest, batch, stream, replay, cleanup):
+    with_feed = (pending, batch, stream, replay, cleanup, rule_change, rollback)
+    for sub in (ingest, *with_feed):
         sub.add_argument("--required", nargs="+", default=["image"], metavar="COLUMN", help="must not be null")
-    for sub in (batch, stream, replay, cleanup):
-        sub.add_argument("--spreadsheet", action="store_true", help="quotes are doubled and values may span lines")
+    for sub in with_feed:
         sub.add_argument("--columns", nargs="+", default=CATALOG_COLUMNS, metavar="COLUMN", help="columns to publish")
+    for sub in (*with_feed, load):
+        sub.add_argument("--spreadsheet", action="store_true", help="quotes are doubled and values may span lines")
         sub.add_argument("--pattern", help="the file names to take, with * and ? as wildcards")
-    for sub in (batch, stream, replay, cleanup, snapshot):
+    for sub in (batch, stream, load):
+        sub.add_argument("--batch-bytes", type=int, default=BatchLimits.n_bytes, help="the most bytes of a batch")
+        sub.add_argument("--batch-files", type=int, default=BatchLimits.n_files, help="the most files of a batch")
+    for sub in (*with_feed, files, snapshot):
         for field in dataclasses.fields(Lake):
             sub.add_argument(f"--{field.name}", metavar="FOLDER", help=f"default: <lake>/{field.name}")
     for sub in (stream, follow):

@@ -1,10 +1,12 @@
 """The commands from end to end, and the reports on what the jobs themselves recorded."""
 
 from pathlib import Path
+from urllib.parse import urlsplit
+from urllib.request import url2pathname
 
 import pytest
 
-from lakedock import read_parquet, write_parquet
+from lakedock import EvolvingTable, read_parquet, write_parquet
 from lakedock.cli import main
 from lakedock.queries import table_queries
 from lakedock.streaming.counts import rule_violations_table
@@ -94,3 +96,27 @@ def test_following_rule_violations_needs_the_rules(spark, tmp_path):
     command = ["follow", "rule-violations", *(str(tmp_path / name) for name in ("landing", "counts", "checkpoint"))]
     assert [main(command), main([*command, "--tables", tables])] == [1, 0]
     assert bag(rule_violations_table(str(tmp_path / "counts")).read(spark)) == {("shop", "price", 2, 1): 1}
+
+
+def test_a_lake_is_worked_off_changed_and_moved(spark, lake, tmp_path, capsys):
+    root, table = str(Path(lake.ingress).parent), str(tmp_path / "table")
+    put(lake.ingress, "shop/product_catalog_1.csv", catalog_file(("1", "a.jpg")))
+
+    def printed(*command):
+        assert main(command) == 0
+        return capsys.readouterr().out
+
+    def published(zone):
+        return [Path(url2pathname(urlsplit(url).path)).read_text() for url in printed("files", root, zone).split()]
+
+    assert "ok|1|60" in printed("pending", root).replace(" ", "")
+    printed("batch", root, "--batch-bytes", "100")
+    record = [f"{HEADER},source,file_name\n1,,,,,,a.jpg,shop,product_catalog_1.csv\n"]
+    printed("change-rule", root, "priced", "--required", "image", "price", "--since", "2001-01-01")
+    assert (published("valid"), published("invalid")) == ([], record)
+    printed("roll-back", root, "priced")
+    assert (published("valid"), published("invalid")) == (record, [])
+
+    assert "moved" in printed("transfer", lake.archive, str(tmp_path / "cold"))
+    printed("load", str(tmp_path / "cold"), table)
+    assert bag(EvolvingTable(table).read(spark).select("_source", "image")) == {("shop", "a.jpg"): 1}
