@@ -2,13 +2,13 @@
 
 A mask such as ``1111011`` hashes the words at its ones and ignores those at its zeros. The hashes of all
 positions of the benchmark are joined with those of the corpus, and the words around each hit are compared.
-The masks are chosen so that, wherever the substitutions fall, one of them fits between them: no overlap is missed.
+For every length of window in use the masks are proved so that, wherever the substitutions fall, one of them fits
+between them: no overlap is missed.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +24,9 @@ _WORD = r"[\p{L}\p{N}\p{M}&&[^\u3040-\u9fff]]+|[\u3040-\u9fff]"
 # A text is cut into overlapping pieces, so that no row of a join holds more than this many words and the overlap.
 _PIECE_WORDS = 512
 
+# What a word of the benchmark takes in the index and in its piece, beside its own bytes.
+_INDEX_BYTES_PER_WORD = 96
+
 
 @dataclass(frozen=True)
 class Seeds:
@@ -34,14 +37,24 @@ class Seeds:
     masks: tuple[str, ...] = ("1111011", "111001011")
 
     def __post_init__(self) -> None:
+        if (changed := self._missed_by(self.masks, self.window)) is not None:
+            raise ValueError(f"The masks {self.masks} miss an overlap with substitutions at {changed}")
+
+    def masks_for(self, window: int) -> tuple[str, ...]:
+        """Masks for a shorter window. Where ``masks`` don't suffice: as many ones as must be left in a row."""
+        if self._missed_by(self.masks, window) is None:
+            return self.masks
+        return ("1" * (window // (self._allowed_in(window) + 1)),)
+
+    def _allowed_in(self, window: int) -> int:
+        return window * self.substitutions // self.window
+
+    def _missed_by(self, masks: tuple[str, ...], window: int) -> tuple[int, ...] | None:
         placements = [
-            {shift + offset for offset in _compared(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
+            {shift + offset for offset in _compared(mask)} for mask in masks for shift in range(window - len(mask) + 1)
         ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"The masks {self.masks} miss an overlap with substitutions at {changed}")
+        changes = combinations(range(window), self._allowed_in(window))
+        return next((changed for changed in changes if not any(fit.isdisjoint(changed) for fit in placements)), None)
 
 
 def _compared(mask: str) -> list[int]:
@@ -50,9 +63,8 @@ def _compared(mask: str) -> list[int]:
 
 def _pieces(texts: DataFrame, keys: list[str], seeds: Seeds) -> DataFrame:
     """``words`` from word ``origin`` on, in which seeds start from ``first`` to ``last``, out of ``n_words``."""
-    shortest = min(map(len, seeds.masks))
     n_words, begin = F.size("words"), F.col("begin")
-    begins = F.when(n_words >= shortest, F.sequence(F.lit(0), n_words - shortest, F.lit(_PIECE_WORDS)))
+    begins = F.when(n_words > 0, F.sequence(F.lit(0), n_words - 1, F.lit(_PIECE_WORDS)))
     origin = F.greatest(begin - seeds.window, F.lit(0))
     return (
         texts.select(*keys, F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0).alias("words"))
@@ -62,22 +74,29 @@ def _pieces(texts: DataFrame, keys: list[str], seeds: Seeds) -> DataFrame:
             n_words.alias("n_words"),
             origin.alias("origin"),
             (begin - origin).alias("first"),
-            (F.least(begin + _PIECE_WORDS - 1, n_words - shortest) - origin).alias("last"),
+            (F.least(begin + _PIECE_WORDS, n_words) - 1 - origin).alias("last"),
             F.slice("words", origin + 1, _PIECE_WORDS + 2 * seeds.window).alias("words"),
         )
     )
 
 
-def _with_seeds(pieces: DataFrame, seeds: Seeds) -> DataFrame:
-    """A row for each position ``at`` and mask, with the hash ``seed`` of the words that the mask compares."""
+def _with_seeds(pieces: DataFrame, masks: list[str]) -> DataFrame:
+    """A row for each position ``at`` and number of a ``mask``, with the hash ``seed`` of the words that it compares."""
     at = F.col("at")
     hashes = (
         F.xxhash64(F.lit(number), *(F.get("words", at + offset) for offset in _compared(mask)))
-        for number, mask in enumerate(seeds.masks)
+        for number, mask in enumerate(masks)
     )
     # Naming the words here makes generated code cut a piece once, and not once for each position.
     positions = F.sequence("first", F.least("last", F.size("words")))
-    return pieces.withColumn("at", F.explode(positions)).withColumn("seed", F.explode(F.array(*hashes)))
+    return pieces.withColumn("at", F.explode(positions)).select("*", F.posexplode(F.array(*hashes)).alias("mask", "seed"))
+
+
+def _narrowed(seeded: DataFrame, seeds: Seeds) -> DataFrame:
+    """Each seed with only the words that a window around it can reach."""
+    dropped = F.greatest(F.col("at") - seeds.window + 1, F.lit(0))
+    words = F.slice("words", dropped + 1, F.col("at") - dropped + seeds.window)
+    return seeded.withColumns({"words": words, "at": F.col("at") - dropped, "origin": F.col("origin") + dropped})
 
 
 def _verified_starts(ours: Column, theirs: Column, window: Column, seeds: Seeds) -> Column:
@@ -94,87 +113,110 @@ def _verified_starts(ours: Column, theirs: Column, window: Column, seeds: Seeds)
     return F.when(last_start >= 0, let(F.zip_with(ours, theirs, lambda a, b: a != b), starts))
 
 
-def _windows(corpus: DataFrame, items: DataFrame, seeds: Seeds) -> DataFrame:
-    """The overlapping windows between seeded corpus pieces and benchmark pieces that are few enough to broadcast."""
-    index = _with_seeds(items, seeds).select("seed", "piece", F.col("at").alias("item_at"))
-    contents = items.select(
-        "piece", "item_id", F.least("n_words", F.lit(seeds.window)).alias("window"), F.col("words").alias("item_words")
-    )
-    lead = F.least("at", "item_at", F.lit(seeds.window - min(map(len, seeds.masks))))
-    hits = (
-        corpus.join(F.broadcast(index), "seed")
-        .join(F.broadcast(contents), "piece")
-        .select(
-            *KEY,
-            "item_id",
-            "window",
-            (F.col("origin") + F.col("at") - lead).alias("origin"),
-            F.slice("words", F.col("at") - lead + 1, lead + seeds.window).alias("ours"),
-            F.slice("item_words", F.col("item_at") - lead + 1, lead + seeds.window).alias("theirs"),
-        )
+def _index(items: DataFrame, masks_of_window: dict[int, tuple[str, ...]], masks: list[str], seeds: Seeds) -> DataFrame:
+    """Each ``seed`` with its ``piece`` and ``item_at``. Of places with equal words around them the least item's stays."""
+    is_used = F.lit(False)
+    for window, own in masks_of_window.items():
+        is_used |= (F.col("window") == window) & F.col("mask").isin(list(map(masks.index, own)))
+    fits = F.col("at") + F.lit(list(map(len, masks)))[F.col("mask")] <= F.size("words")
+    seeded = _with_seeds(items, masks).where(is_used & fits)
+    place = F.struct(F.col("item_id").isNull().alias("unnamed"), "item_id", "piece", F.col("at").alias("item_at"))
+    alike = _narrowed(seeded.withColumn("place", place), seeds).groupBy("seed", "window", "at", "words")
+    return alike.agg(F.min("place").alias("place")).select("seed", "place.piece", "place.item_at")
+
+
+def _sifted(corpus: DataFrame, index: DataFrame, n_cells: int) -> DataFrame:
+    """The seeds that pass a Bloom filter of the index's. It is a table of at most ``n_cells`` words of 64 bits."""
+    cell = F.pmod(F.shiftright("seed", 18), n_cells).alias("cell")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (0, 6, 12)))
+    sieve = index.groupBy(cell).agg(F.bit_or(bits).alias("bits"))
+    return corpus.select("*", cell).join(F.broadcast(sieve), "cell").where(F.col("bits").bitwiseAND(bits) == bits)
+
+
+def _windows(hits: DataFrame, max_lead: int, seeds: Seeds) -> DataFrame:
+    """The verified windows that start up to ``max_lead`` words before a hit, each with the least item that it fits."""
+    lead = F.least("at", "item_at", F.lit(max_lead))
+    aligned = hits.select(
+        *KEY,
+        "item_id",
+        "window",
+        (F.col("origin") + F.col("at") - lead).alias("origin"),
+        F.slice("words", F.col("at") - lead + 1, lead + seeds.window).alias("ours"),
+        F.slice("item_words", F.col("item_at") - lead + 1, lead + seeds.window).alias("theirs"),
     )
     verified = _verified_starts(F.col("ours"), F.col("theirs"), F.col("window"), seeds)
     start = F.col("origin") + F.col("offset")
     return (
-        hits.withColumn("offset", F.explode(verified))
-        .select(*KEY, "item_id", start.alias("start"), (start + F.col("window")).alias("end"))
-        .distinct()
+        aligned.withColumn("offset", F.explode(verified))
+        .groupBy(*KEY, start.alias("start"), (start + F.col("window")).alias("end"))
+        .agg(F.min("item_id").alias("item_id"))
     )
 
 
 def _merged(windows: DataFrame) -> DataFrame:
-    """Join the windows of one document and item that overlap or touch."""
-    keys = [*KEY, "item_id"]
-    in_order = Window.partitionBy(*keys).orderBy("start", "end")
+    """Join the windows of one document that overlap or touch."""
+    in_order = Window.partitionBy(*KEY).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         windows.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1))
         .withColumn("stretch", F.sum("opens").over(in_order))
-        .groupBy(*keys, "stretch")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy(*KEY, "stretch")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("item_id").alias("item_id"))
     )
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds, words_per_block: int) -> DataFrame:
+def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds, max_broadcast_bytes: int) -> DataFrame:
     """``KEY`` and ``overlaps`` of the contaminated documents, as a stored table."""
-    corpus = _with_seeds(_pieces(keyed_texts(docs), KEY, seeds), seeds)
     items = _pieces(benchmark.select("item_id", text_or_empty().alias("text")).distinct(), ["item_id"], seeds)
+    facts = {"piece": F.xxhash64("item_id", "origin", "words"), "window": F.least("n_words", F.lit(seeds.window))}
     with Scratch(docs.sparkSession) as scratch:
-        items, measured = materialize_measured(
-            items.withColumn("piece", F.xxhash64("item_id", "origin", "words")),
+        items, found = materialize_measured(
+            items.withColumns(facts),
             "items",
-            n_words=F.sum(F.size("words")),
+            n_bytes=F.sum(_INDEX_BYTES_PER_WORD * F.size("words") + F.octet_length(F.array_join("words", ""))),
+            windows=F.collect_set("window"),
         )
-        n_blocks = max(1, -(-(measured["n_words"] or 0) // words_per_block))
-        blocks = (_windows(corpus, items.where(F.pmod("piece", n_blocks) == n), seeds) for n in range(n_blocks))
-        # Stored one after another, so that only one block is broadcast at a time.
-        windows = [materialize(block, "windows") if n_blocks > 1 else block for block in blocks]
+        masks_of_window = {window: seeds.masks_for(window) for window in found["windows"] or [seeds.window]}
+        masks = sorted({mask for own in masks_of_window.values() for mask in own})
+        corpus = _with_seeds(_pieces(keyed_texts(docs), KEY, seeds), masks)
+        index = _index(items, masks_of_window, masks, seeds)
+        contents = items.select("piece", "item_id", "window", F.col("words").alias("item_words"))
+        if (found["n_bytes"] or 0) <= max_broadcast_bytes:
+            index, contents = F.broadcast(index), F.broadcast(contents)
+        else:
+            index = materialize(index, "index")
+            corpus = _narrowed(_sifted(corpus, index, max(1, max_broadcast_bytes // 16)), seeds)
+        max_lead = max(window - len(mask) for window, own in masks_of_window.items() for mask in own)
+        stretches = _merged(_windows(corpus.join(index, "seed").join(contents, "piece"), max_lead, seeds))
         overlaps = F.sort_array(F.collect_list(F.struct("start", "end", "item_id"))).alias("overlaps")
-        return scratch.keep(_merged(reduce(DataFrame.unionByName, windows)).groupBy(*KEY).agg(overlaps), "overlaps")
+        return scratch.keep(stretches.groupBy(*KEY).agg(overlaps), "overlaps")
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds(), words_per_block: int = 1_000_000
+    docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds(), max_broadcast_bytes: int = 2**27
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``contaminated``, and ``overlaps`` with ``benchmark`` (``item_id``, ``text``).
 
-    An overlap has ``start`` and ``end``, counted in words, and ``item_id``. Words are runs of letters and
-    digits in lower case, so punctuation and layout hide nothing. An item shorter than the window must occur
-    whole, with proportionally fewer substitutions; one shorter than every mask is no evidence of a leak.
+    An overlap is a longest stretch of overlapping or touching windows, with ``start`` and ``end`` counted in words
+    and the least ``item_id`` that one of them fits. So a phrase that many items share is reported once. Words are
+    runs of letters and digits in lower case, so punctuation and layout hide nothing. An item shorter than the window
+    must occur whole, with proportionally fewer substitutions. That holds down to one word, so leave out the items
+    that are too short to be evidence of a leak.
 
-    The benchmark is measured, and broadcast in blocks of about ``words_per_block`` words with one pass over
-    the corpus each. No corpus text is shuffled. Null and empty texts overlap nothing, on either side, as
-    does everything if the benchmark is empty. Repeated items count once, and an item's id may be null.
+    The corpus is hashed once. A benchmark whose index has at most ``max_broadcast_bytes`` is broadcast, and no text
+    is shuffled. Of a larger one a filter of that size is, and the seeds that pass it are joined by a shuffle.
+    Null and empty texts overlap nothing, on either side, as does everything if the benchmark is empty. Repeated
+    items count once, and an item's id may be null.
     A text of any length is taken whole, other columns are ignored, and an empty table gives an empty result.
     """
-    found = keyed_texts(docs).drop("text").join(_overlaps(docs, benchmark, seeds, words_per_block), KEY, "left")
+    found = keyed_texts(docs).drop("text").join(_overlaps(docs, benchmark, seeds, max_broadcast_bytes), KEY, "left")
     overlaps = F.coalesce("overlaps", F.array().cast(found.schema["overlaps"].dataType))
     return found.select("doc_id", F.col("overlaps").isNotNull().alias("contaminated"), overlaps.alias("overlaps"))
 
 
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds(), words_per_block: int = 1_000_000
+    docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds(), max_broadcast_bytes: int = 2**27
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_contamination`` finds nothing."""
-    contaminated = _overlaps(docs, benchmark, seeds, words_per_block).select(*KEY)
+    contaminated = _overlaps(docs, benchmark, seeds, max_broadcast_bytes).select(*KEY)
     return keyed_rows(docs).join(contaminated, KEY, "left_anti").select("row.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import operator
 import re
 from collections import Counter
 from itertools import combinations
@@ -116,9 +117,28 @@ def site_rule(url: str | None) -> tuple[str, str, str | None, str | None]:
 def overlapping_words(text: str | None, item: str | None, window: int = 13, substitutions: int = 2) -> set[int]:
     """The words of ``text`` in a window that is aligned with a window of ``item`` but for few substitutions."""
     ours, theirs = (re.findall(r"[^\W_]+", (value or "").lower()) for value in (text, item))
+    if len(theirs) < window:
+        window, substitutions = len(theirs), len(theirs) * substitutions // window
     covered = set()
     for start in range(len(ours) - window + 1):
         for other in range(len(theirs) - window + 1):
             if sum(a != b for a, b in zip(ours[start : start + window], theirs[other:])) <= substitutions:
                 covered.update(range(start, start + window))
     return covered
+
+
+def periodic_runs(sequence: list, min_length: int) -> list[tuple[int, int, int]]:
+    """Start, length and period of all runs, by trying every period at every place."""
+    periods = {}
+    for period in range(1, len(sequence) // 2 + 1):
+        agrees = bytes(map(operator.eq, sequence, sequence[period:]))
+        for stretch in re.finditer(b"\x01+", agrees):
+            length = len(stretch.group()) + period
+            if length >= max(min_length, 2 * period):
+                periods.setdefault((stretch.start(), length), period)
+    return sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: (run[0], run[2]))
+
+
+def collapsed(sequence: list, runs: list[tuple[int, int, int]]) -> list:
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return [word for at, word in enumerate(sequence) if at not in dropped]

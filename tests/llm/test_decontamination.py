@@ -26,8 +26,8 @@ def test_two_substitutions_are_found_wherever_they_fall_and_three_are_not(spark)
     assert found == {n: len(places) == 2 for n, places in enumerate(changes)}
 
 
-@pytest.mark.parametrize("words_per_block", [10**6, 400])
-def test_overlaps_equal_a_comparison_of_all_windows(spark, words_per_block):
+@pytest.mark.parametrize("max_broadcast_bytes", [10**8, 4000])
+def test_overlaps_equal_a_comparison_of_all_windows(spark, max_broadcast_bytes):
     rng = random.Random(1)
     items = {1: prose(rng, 20), 2: prose(rng, 40), 3: prose(rng, 560)}
     texts = {}
@@ -39,7 +39,7 @@ def test_overlaps_equal_a_comparison_of_all_windows(spark, words_per_block):
     texts[9] = prose(rng, 60)
 
     docs = documents(spark, texts)
-    found = find_contamination(docs, benchmark(spark, items.items()), words_per_block=words_per_block)
+    found = find_contamination(docs, benchmark(spark, items.items()), max_broadcast_bytes=max_broadcast_bytes)
     covered = {
         (doc_id, overlap.item_id, word)
         for doc_id, overlaps in by_id(found, "overlaps").items()
@@ -50,11 +50,31 @@ def test_overlaps_equal_a_comparison_of_all_windows(spark, words_per_block):
     assert covered == expected and {doc_id for doc_id, *_ in covered} == set(range(5))
 
 
-def test_a_short_item_must_occur_whole_and_a_tiny_one_is_no_evidence(spark):
+def test_a_short_item_must_occur_whole(spark):
     items = benchmark(spark, [(1, " ".join(ITEM[:8])), (2, "yes or no"), (3, "天地玄黄宇宙洪荒日月盈昃辰宿")])
     texts = {1: f"so {' '.join(ITEM[:8])}", 2: " ".join(ITEM[:7]), 3: "yes or no " * 9, 4: "序：天地玄黄，宇宙洪荒。日月盈昃，辰宿"}
     found = by_id(find_contamination(documents(spark, texts), items), "contaminated")
-    assert found == {1: True, 2: False, 3: False, 4: True}
+    assert found == {1: True, 2: False, 3: True, 4: True}
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [10**8, 4000])
+def test_items_of_every_length_with_a_substitution_anywhere(spark, max_broadcast_bytes):
+    items = {n: [f"item{n}word{at}" for at in range(n)] for n in range(1, 21)}
+    changes = [(n, places) for n in items for k in range(3 if n < 15 else 2) for places in combinations(range(n), k)]
+    texts = {d: "lead " * (d % 3) + substituted(items[n], at) + " tail" * (d % 2) for d, (n, at) in enumerate(changes)}
+    listed = benchmark(spark, [(n, " ".join(words)) for n, words in items.items()])
+    found = by_id(find_contamination(documents(spark, texts), listed, Seeds(), max_broadcast_bytes), "overlaps")
+    for doc_id, (n, places) in enumerate(changes):
+        covered = {word for overlap in found[doc_id] for word in range(overlap.start, overlap.end)}
+        assert covered == plain.overlapping_words(texts[doc_id], " ".join(items[n])), (n, places)
+        assert bool(covered) == (len(places) <= (0 if n < 7 else 1 if n < 13 else 2))
+
+
+def test_a_phrase_that_many_items_share_is_reported_once(spark):
+    preamble = " ".join(f"rule{at}" for at in range(30))
+    items = benchmark(spark, [(n, f"{preamble} question{n} about{n} this{n}") for n in range(5, 300)])
+    found = find_contamination(documents(spark, {n: f"page {n} {preamble}" for n in range(40)}), items)
+    assert by_id(found, "overlaps") == {n: [(2, 32, 5)] for n in range(40)}
 
 
 def test_odd_rows_on_both_sides(spark):
