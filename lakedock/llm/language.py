@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from lakedock.llm import byte_network
 from lakedock.llm.byte_network import PADDING, ByteNetwork, Design
 from lakedock.llm.words import chunk_ranges, flat_bytes, ranges
+from lakedock.session import Scratch, materialize
 
 # The language tag for text whose language is not determined.
 UNDETERMINED = "und"
 
-MAX_LANGUAGES = 1000
-
 _LETTER = r"\p{L}"
-_EXCERPT_LENGTH = 1024
+
+# Bounds the work arrays, however long a text is and however many languages there are.
+_WINDOWS_AT_ONCE = 1024
 
 # A window's weight is its bytes that can belong to a letter.
 _IS_LETTER_BYTE = np.array([chr(symbol).isalpha() or 0x80 <= symbol < PADDING for symbol in range(PADDING)] + [False])
@@ -41,12 +42,12 @@ class LanguageModel:
         """A struct of ``lang_pred`` and its ``score`` from 0 to 1; ``und`` and 0 if ``text`` has no letter."""
 
         def classify(texts: pa.Array) -> pa.Array:
-            shares = np.zeros((len(texts), len(self.languages) + 1))
-            if self.network is not None:
-                for offset, length in chunk_ranges(texts):
-                    shares[offset : offset + length, 1:] = self._shares(texts.slice(offset, length))
-            languages = pa.array([UNDETERMINED, *self.languages]).take(shares.argmax(axis=1))
-            return pa.StructArray.from_arrays([languages, np.minimum(shares.max(axis=1), 1)], ["lang_pred", "score"])
+            best, scores = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+            for offset, length in chunk_ranges(texts) if self.network is not None else ():
+                shares, some = self._shares(texts.slice(offset, length)), slice(offset, offset + length)
+                best[some], scores[some] = shares.argmax(axis=1) + 1, shares.max(axis=1)
+            languages = pa.array([UNDETERMINED, *self.languages]).take(np.where(scores > 0, best, 0))
+            return pa.StructArray.from_arrays([languages, np.minimum(scores, 1)], ["lang_pred", "score"])
 
         # The flag keeps the optimizer from repeating this costly step, or moving it ahead of a repartition.
         costly = F.arrow_udf(classify, "struct<lang_pred:string,score:double>").asNondeterministic()
@@ -59,47 +60,61 @@ class LanguageModel:
         n_windows = -(-np.diff(offsets) // size)
         text = np.repeat(np.arange(len(texts)), n_windows)
         starts = offsets[text] + size * ranges(np.zeros_like(n_windows), n_windows)
-        windows = byte_network.windows_at(data, starts, offsets[text + 1], self.network.input_width)
-        letters = np.count_nonzero(_IS_LETTER_BYTE.take(windows[:, :size]), axis=1)
-
-        totals = np.zeros((len(texts), len(self.languages)))
-        np.add.at(totals, text, self.network.probabilities(windows) * letters[:, None])
-        return totals / np.maximum(np.bincount(text, letters, len(texts)), 1)[:, None]
-
-
-def _excerpts(labelled: DataFrame, sample_size: int, seed: int) -> list[tuple[str, str]]:
+        ends = offsets[text + 1]
+
+        totals, n_letters = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+        for first in range(0, len(starts), _WINDOWS_AT_ONCE):
+            some, origin, width = slice(first, first + _WINDOWS_AT_ONCE), starts[first], self.network.input_width
+            stretch = data[origin : starts[some][-1] + width]
+            windows = byte_network.windows_at(stretch, starts[some] - origin, ends[some] - origin, width)
+            letters = np.count_nonzero(_IS_LETTER_BYTE.take(windows[:, :size]), axis=1)
+            np.add.at(totals, text[some], self.network.probabilities(windows) * letters[:, None])
+            np.add.at(n_letters, text[some], letters)
+        return totals / np.maximum(n_letters, 1)[:, None]
+
+
+def _fair_share(counts: DataFrame, sample_size: int) -> float:
+    """The rows that each language may give, so that those which have fewer leave their places to the others."""
+    sizes = sorted(counts.groupBy(F.least("count", F.lit(sample_size))).count().collect())
+    n_places, n_languages = sample_size, sum(n_alike for _, n_alike in sizes)
+    for size, n_alike in sizes:
+        if size * n_languages >= n_places:
+            return n_places / n_languages
+        n_places, n_languages = n_places - size * n_alike, n_languages - n_alike
+    return sample_size
+
+
+def _excerpts(labelled: DataFrame, sample_size: int, length: int, seed: int) -> list[tuple[str, str]]:
     """Up to ``sample_size`` distinct pairs of language and excerpt, as evenly from all languages as they allow."""
-    counts = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"More than {MAX_LANGUAGES} languages are labelled")
-    if not counts:
-        return []
-    n_rows = F.create_map(*(F.lit(value) for lang, count in counts for value in (lang, float(count))))[F.col("lang")]
-    # Each language's rows are spread evenly from 0 to their number, so any cutoff takes equally many of each.
-    rank = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1) / 2.0**63 * n_rows
-    start = F.pmod(F.xxhash64(F.lit(seed), "text"), F.greatest(F.length("text") - _EXCERPT_LENGTH, F.lit(0)) + 1)
-    sample = (
-        labelled.withColumn("rank", rank)
-        .where(F.col("rank") < max(sample_size / len(counts), 10))
-        .groupBy("lang", F.substr("text", start.cast("int") + 1, F.lit(_EXCERPT_LENGTH)).alias("excerpt"))
-        .agg(F.min("rank").alias("rank"))
-        .orderBy("rank", "lang", "excerpt")
-        .limit(sample_size)
-    )
-    return [(row.lang, row.excerpt) for row in sample.collect()]
+    with Scratch(labelled.sparkSession):
+        counts = materialize(labelled.groupBy("lang").count(), "languages")
+        # Each language's rows are spread evenly from 0 to their number, so any cutoff takes equally many of each.
+        rank = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1) / 2.0**63 * F.col("count")
+        start = F.pmod(F.xxhash64(F.lit(seed), "text"), F.greatest(F.length("text") - length, F.lit(0)) + 1)
+        sample = (
+            labelled.join(counts, "lang")
+            .withColumn("rank", rank)
+            .where(F.col("rank") < max(_fair_share(counts, sample_size), 10))
+            .groupBy("lang", F.substr("text", start.cast("int") + 1, F.lit(length)).alias("excerpt"))
+            .agg(F.min("rank").alias("rank"))
+            .orderBy("rank", "lang", "excerpt")
+            .limit(sample_size)
+        )
+        return [(row.lang, row.excerpt) for row in sample.collect()]
 
 
 def fit_language_model(
-    labelled: DataFrame, sample_size: int = 4000, design: Design = Design(), seed: int = 0
+    labelled: DataFrame, sample_size: int = 4000, design: Design = Design(), seed: int = 0, excerpt_length: int = 1024
 ) -> LanguageModel:
-    """Learn the languages in ``lang`` from ``text``; ``doc_id`` only serves to draw the sample.
+    """Learn the languages in ``lang``, however many, from ``text``; ``doc_id`` only serves to draw the sample.
 
-    ``sample_size`` bounds what is trained on: that many excerpts of at most 1,024 characters. The sample and
-    the model don't depend on the order or partitioning of the rows. Rows without a language or without a
-    letter teach nothing, and copies count once. If no row remains, the model answers ``und`` to everything.
+    What is trained on is bounded: ``sample_size`` excerpts of at most ``excerpt_length`` characters, each from a
+    random place of its whole text. The sample and the model don't depend on the order or partitioning of the rows.
+    Rows without a language or without a letter teach nothing, and copies count once. If no row remains, the model
+    answers ``und`` to everything.
     """
     usable = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    excerpts = _excerpts(usable, sample_size, seed)
+    excerpts = _excerpts(usable, sample_size, excerpt_length, seed)
     if not excerpts:
         return LanguageModel((), None)
     languages = tuple(sorted({lang for lang, _ in excerpts}))

@@ -3,8 +3,8 @@ import random
 import numpy as np
 import pytest
 
-from lakedock.llm.byte_network import ByteNetwork, Design
-from lakedock.llm.language import fit_language_model, identify_languages, keep_identified
+from lakedock.llm.byte_network import PADDING, ByteNetwork, Design
+from lakedock.llm.language import LanguageModel, fit_language_model, identify_languages, keep_identified
 from tests.llm.support import by_id, documents, odd_documents, prose
 from tests.support import bag
 
@@ -75,3 +75,42 @@ def test_nothing_to_learn_from_and_nothing_to_predict(spark, model):
     assert bag(identify_languages(documents(spark, {1: "words"}), blank)) == {(1, "und", 0.0): 1}
     assert bag(keep_identified(documents(spark, {1: "words", 2: "12", 3: None}), blank).select("doc_id")) == {(1,): 1}
     assert identify_languages(documents(spark, {}), model).isEmpty()
+
+
+def plain_shares(network, text):
+    """Each class's probability, window by window, filter by filter and position by position."""
+    weights, size, data = network.weights, network.design.window, text.lower().encode()
+    total, n_letters = 0, 0
+    for start in range(0, len(data), size):
+        symbols = [*data[start : start + network.input_width], *[PADDING] * network.input_width]
+        patches = [weights["embedding"][symbols[at : at + network.reach]].ravel() for at in range(size)]
+        pooled = [max(patch @ own for patch in patches) for own in weights["filters"].T]
+        odds = np.exp(np.maximum(pooled + weights["filter_bias"], 0) @ weights["output"] + weights["output_bias"])
+        letters = sum(byte >= 0x80 or chr(byte).isalpha() for byte in data[start : start + size])
+        total, n_letters = total + letters * odds / odds.sum(), n_letters + letters
+    return total / n_letters
+
+
+def test_predictions_equal_a_plain_forward_pass(spark, model, monkeypatch):
+    monkeypatch.setattr("lakedock.llm.language._WINDOWS_AT_ONCE", 3)
+    rng = random.Random(4)
+    texts = {n: f"{prose(rng, 3 * n + 1, 'fr').upper()} {'12 ' * 9 * n}{prose(rng, 4 * n, 'de')}" for n in range(10)}
+    for row in identify_languages(documents(spark, texts).coalesce(1), model).collect():
+        shares = plain_shares(model.network, texts[row.doc_id])
+        assert (row.lang_pred, row.score) == (model.languages[shares.argmax()], pytest.approx(shares.max(), abs=1e-4))
+
+
+def test_of_tied_languages_the_first_wins(spark):
+    network = ByteNetwork(2, BRIEF, np.random.default_rng(0))
+    network.weights["output"][:] = 0
+    tied = identify_languages(documents(spark, {1: "words"}), LanguageModel(("de", "en"), network))
+    assert bag(tied) == {(1, "de", 0.5): 1}
+
+
+def test_many_stray_labels_stop_nothing(spark):
+    rng = random.Random(5)
+    rows = [(n, prose(rng, 30, lang), lang) for n, lang in enumerate(["en", "de"] * 1500)]
+    rows += [(-n, prose(rng, 30), f"label {n}") for n in range(1, 1501)]
+    model = fit_language_model(documents(spark, rows), design=BRIEF)
+    unseen = documents(spark, {1: prose(rng, 80, "en"), 2: prose(rng, 80, "de")})
+    assert len(model.languages) == 1502 and by_id(identify_languages(unseen, model), "lang_pred") == {1: "en", 2: "de"}
