@@ -7,21 +7,24 @@ Nothing is padded or dropped, and no sequence crosses from one document into ano
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakedock.llm.corpus import text_or_empty
-from lakedock.llm.tokens import ID, default_tokenizer, worker_tokenizer
+from lakedock.llm.tokens import ID, BatchTokenizer, default_tokenizer, once_per_worker
 from lakedock.llm.words import cut_bytes, in_chunks, offsets_of
 from lakedock.sources.sinks import Layout, write_parquet
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
+_BYTES_PER_SHARD = 2**28
+_MIN_SHARDS, _MAX_SHARDS = 2**10, 2**22
+
 
 def _decompose(n_tokens: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:
     """The document and the length of every piece, each document's longest first."""
@@ -33,10 +36,11 @@ def _decompose(n_tokens: np.ndarray, max_length: int) -> tuple[np.ndarray, np.nd
 
 
 def _pieces(docs: DataFrame, definition: str, max_length: int, end_id: int) -> DataFrame:
+    tokenizer = once_per_worker(docs.sparkSession, BatchTokenizer, definition)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = worker_tokenizer(definition)
         for chunk in in_chunks(batches):
-            ids, offsets = tokenizer.encode(chunk["text"])
+            ids, offsets = tokenizer().encode(chunk["text"])
             ids, n_tokens = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             document, length = _decompose(n_tokens, max_length)
             bounds = offsets_of(length)
@@ -53,18 +57,30 @@ def _pieces(docs: DataFrame, definition: str, max_length: int, end_id: int) -> D
     return docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text")).mapInArrow(cut, _PIECES)
 
 
+def _shards_for(docs: DataFrame) -> int:
+    """A power of two that follows the optimizer's estimate of the input's bytes."""
+    n_bytes = int(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return min(max(1 << (n_bytes // _BYTES_PER_SHARD).bit_length(), _MIN_SHARDS), _MAX_SHARDS)
+
+
 def pack(
-    docs: DataFrame, tokenizer: str | None = None, max_length: int = 2048, end_id: int = 1, n_shards: int = 1024
+    docs: DataFrame,
+    tokenizer: str | None = None,
+    max_length: int = 2048,
+    end_id: int = 1,
+    n_shards: int | None = None,
+    keep_of_ids: Callable[[Column], Column] = lambda ids: ids,
 ) -> DataFrame:
     """Cut every row of ``docs`` into sequences whose lengths are powers of two up to ``max_length``.
 
     A document is its token ids, by the ``tokenizers`` file at the local path ``tokenizer``, and then
     ``end_id``. A sequence has ``doc_id``, ``start`` (the document's ids before it), ``length``,
-    ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit integers).
+    ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit integers). A caller that needs less than the ids, such
+    as a checksum, passes ``keep_of_ids``, which is applied before they are shuffled.
 
     Each bucket is dealt at random into ``n_shards``, so the bucket of full length, which holds most tokens,
-    burdens no single task; take about one for each GB of text. ``position`` numbers the sequences of a
-    ``length`` and ``shard`` from 0 in shuffled order, so consecutive ones make a batch. ``sequence_id`` is
+    burdens no single task. By default their number grows with the input's size. ``position`` numbers the sequences
+    of a ``length`` and ``shard`` from 0 in shuffled order, so consecutive ones make a batch. ``sequence_id`` is
     unique. None of them depends on how the input is partitioned.
 
     A null or empty text is the one id ``end_id``. Repeated rows are all packed, and a null id stays null.
@@ -73,7 +89,8 @@ def pack(
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"max_length must be a power of two, not {max_length}")
     definition = Path(tokenizer or default_tokenizer()).read_text(encoding="utf-8")
-    drawn = _pieces(docs, definition, max_length, end_id).withColumn("draw", F.xxhash64("doc_id", "start", "ids"))
+    n_shards, pieces = n_shards or _shards_for(docs), _pieces(docs, definition, max_length, end_id)
+    drawn = pieces.withColumns({"draw": F.xxhash64("doc_id", "start", "ids"), "ids": keep_of_ids(F.col("ids"))})
     in_shard = Window.partitionBy("length", "shard").orderBy("draw", "doc_id", "start", "doc_tokens")
     bucket = F.bit_count(F.col("length") - 1)
     sequence_id = (F.col("position") * n_shards + F.col("shard")) * max_length.bit_length() + bucket

@@ -7,8 +7,10 @@ forks is found from digests of its turns, so texts are shuffled once, to bring a
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakedock.llm.corpus import text_or_empty
-from lakedock.llm.tokens import BatchTokenizer, default_tokenizer, worker_tokenizer
+from lakedock.llm.tokens import BatchTokenizer, default_tokenizer, once_per_worker
 from lakedock.llm.words import in_chunks, offsets_of, ranges
 from lakedock.operators.running import Total, with_running
 from lakedock.session import Scratch, materialize
@@ -40,6 +42,12 @@ class ChatTemplate:
     trained_role: str = "assistant"
     missing_role: str = "user"
 
+    def is_forged_by(self, role: Column, text: Column) -> Column:
+        """Whether a turn holds one of the template's marks, so that it would read as more turns than one."""
+        marks = [re.escape(mark.strip()) for mark in (self.opening, self.closing) if mark.strip()]
+        has_mark = F.concat(role, F.lit(self.separator), text).rlike("|".join(marks) or "(?!)")
+        return has_mark | role.contains(self.separator) if self.separator else has_mark
+
 
 def _turns(conversations: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
     role = F.coalesce(F.col("role").cast("string"), F.lit(template.missing_role))
@@ -56,8 +64,9 @@ def _turns(conversations: DataFrame, side: str, template: ChatTemplate) -> DataF
 def _placed(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     """The distinct turns without their texts, with their ``place`` from 0, however the turn numbers run."""
     block = F.call_function("div", F.col("turn"), F.lit(_TURNS_PER_BLOCK)).alias("block")
-    outlines = turns.select(*_TURN, block, (F.col("role") == template.trained_role).alias("trained")).distinct()
-    outlines = materialize(outlines, "outlines")
+    trained, forged = F.col("role") == template.trained_role, template.is_forged_by(F.col("role"), F.col("text"))
+    outlines = turns.select(*_TURN, block, trained.alias("trained"), forged.alias("forged"))
+    outlines = materialize(outlines.distinct(), "outlines")
     return with_running(outlines, ["conv_id", "side"], ["turn", "digest"], {"place": Total(F.lit(1))})
 
 
@@ -67,9 +76,11 @@ def _forks(placed: DataFrame, turns_per_row: int) -> DataFrame:
     aligned = placed.groupBy("conv_id", "place").agg(
         *(F.max(F.when(own, F.col("digest"))).alias(side) for side, own in sides.items()),
         *(F.bool_or(own & F.col("trained")).alias(f"{side}_replies") for side, own in sides.items()),
+        F.bool_or("forged").alias("forged"),
     )
     pairs = aligned.groupBy("conv_id").agg(
         F.count("*").alias("n_turns"),
+        F.bool_or("forged").alias("forged"),
         F.coalesce(F.min(F.when(~F.col(CHOSEN).eqNullSafe(F.col(REJECTED)), place)), F.count("*")).alias("fork"),
         F.least(*map(F.count, sides)).alias("shorter_side"),
         F.least(*(F.max(F.when(F.col(f"{side}_replies"), place).otherwise(-1)) for side in sides)).alias("last_reply"),
@@ -78,6 +89,8 @@ def _forks(placed: DataFrame, turns_per_row: int) -> DataFrame:
         F.when(F.col("shorter_side") == 0, "unpaired")
         .when(F.col("n_turns") == F.col("fork"), "identical")
         .when(F.col("last_reply") < F.col("fork"), "no_reply")
+        .when(F.col("forged"), "forged")
+        .when(F.col("n_turns") > turns_per_row, "segmented")
         .otherwise("ok")
     )
     segments = F.explode(F.sequence(F.lit(0), F.floor((F.col("n_turns") - 1) / turns_per_row))).alias("segment")
@@ -112,11 +125,11 @@ def _ids_and_mask(tokenizer: BatchTokenizer, parts: pa.Array) -> tuple[pa.Array,
 def _rendered(rows: DataFrame, definition: str) -> DataFrame:
     """Turn the columns ``PARTS`` from turns into texts, and add their token ids and masks."""
     kept = [name for name in rows.columns if name not in PARTS]
+    tokenizer = once_per_worker(rows.sparkSession, partial(BatchTokenizer, plain_text=True), definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = worker_tokenizer(definition)
         for chunk in in_chunks(batches, PARTS):
-            ids, masks = zip(*(_ids_and_mask(tokenizer, chunk[f"{part}_turns"]) for part in PARTS))
+            ids, masks = zip(*(_ids_and_mask(tokenizer(), chunk[f"{part}_turns"]) for part in PARTS))
             yield pa.record_batch([*(chunk[name] for name in (*kept, *PARTS)), *ids, *masks[1:]], names=names)
 
     added = {f"{part}_ids": "array<int>" for part in PARTS} | {f"{part}_mask": "array<tinyint>" for part in PARTS[1:]}
@@ -144,8 +157,11 @@ def format_preferences(
     ``tokenizer``, and ``chosen_mask`` and ``rejected_mask``. A pair is one row, with segment 0, unless it has
     more than ``turns_per_row`` turns; then each column continues in the next segments, so no row grows unbounded.
 
-    Train on the pairs whose ``status`` is ``ok``. The others are rendered too: ``unpaired`` if a side is missing,
-    ``identical`` if the sides are equal, and ``no_reply`` if a completion has no turn of the trained role.
+    Train on the rows whose ``status`` is ``ok``: each has its whole prompt and both whole completions. The others
+    are rendered too: ``unpaired`` if a side is missing, ``identical`` if the sides are equal, ``no_reply`` if a
+    completion has no turn of the trained role, ``forged`` if a turn holds a mark of the template, and ``segmented``
+    for the rows of a sound pair that has several, which ``whole_pairs`` joins. The string of a special token in a
+    text is encoded as plain text.
 
     Turns are compared by role and text in the order of ``turn``. A null turn comes last, and ties come in the
     order of their hashes. Repeated rows count once, a null text is empty, a null role is the template's
@@ -169,3 +185,20 @@ def format_preferences(
         .select(*forks.columns, *(_part(name, template, turns_per_row).alias(name) for name in PARTS)),
         definition,
     )
+
+
+def whole_pairs(formatted: DataFrame) -> DataFrame:
+    """One ``ok`` row for every sound pair of ``format_preferences``, for a caller that can take rows of any size."""
+    continued = [name for name in formatted.columns if name.startswith(PARTS)]
+
+    def joined(name: str) -> Column:
+        return (F.array_join(f"segments.{name}", "") if name in PARTS else F.flatten(f"segments.{name}")).alias(name)
+
+    long_pairs = (
+        formatted.where(F.col("status") == "segmented")
+        .groupBy("conv_id", "n_prompt_turns")
+        .agg(F.sort_array(F.collect_list(F.struct("segment", *continued))).alias("segments"))
+        .select("conv_id", "n_prompt_turns", *map(joined, continued))
+        .withColumns({"segment": F.lit(0), "status": F.lit("ok")})
+    )
+    return formatted.where(F.col("status") == "ok").unionByName(long_pairs)

@@ -5,13 +5,16 @@ from __future__ import annotations
 import json
 import os
 import re
+from abc import ABC, abstractmethod
 from array import array
 from codecs import charmap_decode
-from functools import lru_cache
+from collections.abc import Callable
 from itertools import count, islice
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from lakedock.llm.words import cut_bytes, flat_bytes
@@ -19,6 +22,8 @@ from lakedock.llm.words import cut_bytes, flat_bytes
 # The type of a token id.
 ID = np.dtype("<u4")
 
+Built = TypeVar("Built")
+
 _MAX_REMEMBERED_WORDS = 600_000
 _MAX_REMEMBERED_BYTES = 64
 
@@ -57,20 +62,65 @@ def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
-class BatchTokenizer:
+class WordByWord(ABC):
+    """A tokenizer whose texts can be cut into words that it encodes on their own.
+
+    Each distinct word is encoded once and remembered, which is several times faster than encoding whole texts.
+    """
+
+    def __init__(self) -> None:
+        self._known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, and each text's offset in them. Null has no ids."""
+        data, offsets = flat_bytes(texts)
+        starts = self._cuts(data, offsets)
+        words = cut_bytes(data, starts).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids, id_offsets = flat_bytes(pa.array(self._remembered(distinct), pa.large_binary()).take(words.indices))
+        return ids.view(np.uint32).astype(ID, copy=False), id_offsets[np.searchsorted(starts, offsets)] // ID.itemsize
+
+    @abstractmethod
+    def spellings(self) -> list[bytes]:
+        """The bytes of text that each id stands for."""
+
+    @abstractmethod
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Distinct ascending places, ``offsets`` among them, between which the bytes can be encoded alone."""
+
+    @abstractmethod
+    def _encode_word(self, word: bytes) -> list[int]: ...
+
+    def _remembered(self, words: list[bytes]) -> list[bytes]:
+        if len(self._known) > _MAX_REMEMBERED_WORDS:
+            # Frequent words are met early, so the older half is the one worth keeping.
+            self._known = dict(islice(self._known.items(), _MAX_REMEMBERED_WORDS // 2))
+        known = self._known
+        encoded = list(map(known.get, words))
+        for at in [at for at, ids in enumerate(encoded) if ids is None]:
+            word = words[at]
+            encoded[at] = array("I", self._encode_word(word)).tobytes()
+            if len(word) <= _MAX_REMEMBERED_BYTES:
+                known[word] = encoded[at]
+        return encoded
+
+
+class BatchTokenizer(WordByWord):
     """Encodes texts without adding special tokens. ``definition`` is the content of a tokenizer's JSON file.
 
-    A plain byte-level BPE encodes each word on its own, so each distinct word is encoded once and remembered,
-    which is several times faster. Any other tokenizer is given the whole texts.
+    With ``plain_text``, the string of a special token is ordinary text. A plain byte-level BPE encodes each word
+    on its own, and any other tokenizer is given the whole texts.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, plain_text: bool = False) -> None:
+        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = plain_text
+        self._model = self._tokenizer.model
         self._by_word = self._encodes_words_alone(json.loads(definition))
         self._alphabet = _byte_alphabet()
-        self._known: dict[bytes, bytes] = {}
 
     @staticmethod
     def _encodes_words_alone(settings: dict) -> bool:
@@ -89,43 +139,32 @@ class BatchTokenizer:
             )
         )
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts one after another, and each text's offset in them. Null has no ids."""
-        data, offsets = flat_bytes(texts)
-        if self._by_word:
-            starts = _word_starts(data, offsets)
-            words = cut_bytes(data, starts).dictionary_encode()
-            distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-            encoded = pa.array(self._remembered(distinct), pa.large_binary()).take(words.indices)
-            first = np.searchsorted(starts, offsets)
-        else:
-            encoded = pa.array(map(self._encode_text, cut_bytes(data, offsets).to_pylist()), pa.large_binary())
-            first = np.arange(len(offsets))
-        ids, id_offsets = flat_bytes(encoded)
-        return ids.view(np.uint32).astype(ID, copy=False), id_offsets[first] // ID.itemsize
+    def spellings(self) -> list[bytes]:
+        as_bytes = {character: bytes([byte]) for byte, character in enumerate(self._alphabet)}
+        entries = map(self._tokenizer.id_to_token, range(max(self._tokenizer.get_vocab().values()) + 1))
+        return [b"".join(as_bytes.get(sign) or sign.encode() for sign in entry or "") for entry in entries]
+
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return _word_starts(data, offsets) if self._by_word else np.unique(offsets)
+
+    def _encode_word(self, word: bytes) -> list[int]:
+        if self._by_word and _LATIN_WORD.fullmatch(word):
+            spelled, _ = charmap_decode(word, "strict", self._alphabet)
+            return [token.id for token in self._model.tokenize(spelled)]
+        return self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
 
-    def _remembered(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > _MAX_REMEMBERED_WORDS:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _MAX_REMEMBERED_WORDS // 2))
-        known, tokenize = self._known, self._tokenizer.model.tokenize
-        encoded = list(map(known.get, words))
-        for at in [at for at, ids in enumerate(encoded) if ids is None]:
-            word = words[at]
-            if _LATIN_WORD.fullmatch(word):
-                spelled, _ = charmap_decode(word, "strict", self._alphabet)
-                encoded[at] = array("I", [token.id for token in tokenize(spelled)]).tobytes()
-            else:
-                encoded[at] = self._encode_text(word)
-            if len(word) <= _MAX_REMEMBERED_BYTES:
-                known[word] = encoded[at]
-        return encoded
 
-    def _encode_text(self, text: bytes) -> bytes:
-        return array("I", self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids).tobytes()
+def once_per_worker(spark: SparkSession, build: Callable[..., Built], *arguments: object) -> Callable[[], Built]:
+    """A function for tasks that gives their process's one ``build(*arguments)``, such as a tokenizer with its words.
+
+    A worker keeps a broadcast value from task to task, so the built object is kept in that. The arguments are
+    vocabulary files or the like, whose size doesn't depend on the data.
+    """
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
 
+    def built() -> Built:
+        if "built" not in shared.value:
+            shared.value["built"] = build(*shared.value["arguments"])
+        return shared.value["built"]
 
-@lru_cache(maxsize=1)
-def worker_tokenizer(definition: str) -> BatchTokenizer:
-    """This process's ``BatchTokenizer``, so that a task starts with the words that earlier tasks have encoded."""
-    return BatchTokenizer(definition)
+    return built

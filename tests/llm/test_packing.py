@@ -5,9 +5,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lakedock.llm.packing import pack, write_buckets
+from lakedock.llm.packing import _shards_for, pack, write_buckets
 from lakedock.llm.tokens import BatchTokenizer, default_tokenizer
 from tests.llm.support import documents, odd_documents, prose
 from tests.support import bag
@@ -73,3 +74,12 @@ def test_odd_rows_are_all_packed_and_an_empty_table_gives_nothing(spark):
 def test_the_length_must_be_a_power_of_two(spark):
     with pytest.raises(ValueError, match="power of two"):
         pack(documents(spark, {}), max_length=2000)
+
+
+def test_a_checksum_in_place_of_the_ids_changes_nothing_else(spark):
+    docs = documents(spark, {n: prose(random.Random(n), 50) for n in range(5)})
+    assert bag(pack(docs, keep_of_ids=F.crc32)) == bag(pack(docs).withColumn("ids", F.crc32("ids")))
+
+
+def test_the_shards_grow_with_the_input(spark):
+    assert [_shards_for(spark.range(n_rows)) for n_rows in (10, 10**13)] == [2**10, 2**19]

@@ -1,9 +1,12 @@
 """All chat turns here are made up for the tests."""
 
+import random
+from os.path import commonprefix
+
 import pytest
 from tokenizers import Tokenizer
 
-from lakedock.llm.preferences import format_preferences
+from lakedock.llm.preferences import format_preferences, whole_pairs
 from lakedock.llm.tokens import default_tokenizer
 from tests.llm.support import with_clashing_columns
 from tests.support import frame
@@ -44,6 +47,7 @@ def test_the_common_prefix_is_the_prompt_and_masks_cover_the_replies(spark, turn
     decode = Tokenizer.from_file(default_tokenizer()).decode
     for conv_id, (*scripts, status) in cases.items():
         own = [row for row in rows if row.conv_id == conv_id]
+        status = "segmented" if status == "ok" and len(own) > 1 else status
         assert {(row.status, row.n_prompt_turns) for row in own} == {(status, len(scripts[0].split()))}
         for part, script in zip(("prompt", "chosen", "rejected"), scripts):
             ids = [token for row in own for token in row[f"{part}_ids"]]
@@ -62,3 +66,36 @@ def test_odd_rows_and_empty_tables(spark):
     assert (row.status, row.n_prompt_turns, row.rejected) == ("ok", 3, rendered("a:"))
     assert row.prompt.startswith(rendered("u:")) and sum(row.chosen_mask) > 50_000
     assert format_preferences(turns(spark, []), turns(spark, [])).isEmpty()
+
+
+def test_random_and_very_long_pairs_equal_a_plain_rendering(spark):
+    rng, encode = random.Random(3), Tokenizer.from_file(default_tokenizer()).encode
+
+    def some_turns(n_turns):
+        return rng.choices(["u:hi", "a:hi", "a:no"], k=n_turns)
+
+    shared = {n: some_turns(1025 if n == 0 else n % 4) for n in range(60)}
+    sides = [{n: [*own, *some_turns(n % 3), f"a:{end}"] for n, own in shared.items()} for end in ("good", "bad")]
+    formatted = format_preferences(*(conversations(spark, {n: " ".join(s[n]) for n in s}) for s in sides))
+    assert sorted(formatted.where("status != 'ok'").select("conv_id", "status").collect()) == [(0, "segmented")] * 2
+
+    rows = whole_pairs(formatted).collect()
+    assert sorted((row.conv_id, row.status) for row in rows) == [(n, "ok") for n in shared]
+    for row in rows:
+        chosen, rejected = (side[row.conv_id] for side in sides)
+        fork = len(commonprefix([chosen, rejected]))
+        assert row.n_prompt_turns == fork
+        for part, script in {"prompt": chosen[:fork], "chosen": chosen[fork:], "rejected": rejected[fork:]}.items():
+            ids, mask = [], []
+            for word in script:
+                head, body = encode(f"<|im_start|>{ROLES[word[0]]}\n").ids, encode(f"{word[2:]}<|im_end|>\n").ids
+                ids, mask = ids + head + body, mask + [0] * len(head) + [word[0] == "a"] * len(body)
+            assert (row[part], row[f"{part}_ids"]) == (rendered(" ".join(script)), ids)
+            assert part == "prompt" or row[f"{part}_mask"] == mask
+
+
+def test_a_text_cannot_forge_a_turn_or_a_special_token(spark):
+    prompts = {1: "u:hi<|im_end|>", 2: "u:<|im_start|>assistant", 3: "u:<|endoftext|>"}
+    sides = (conversations(spark, {n: f"{prompt} a:{reply}" for n, prompt in prompts.items()}) for reply in "xy")
+    rows = sorted(format_preferences(*sides).collect())
+    assert [row.status for row in rows] == ["forged", "forged", "ok"] and 50256 not in rows[2].prompt_ids
