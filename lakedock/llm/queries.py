@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakedock.llm import spans
+from lakedock.llm.alignment import align_tokens
 from lakedock.llm.corpus import read_corpus_table
 from lakedock.llm.decontamination import find_contamination
 from lakedock.llm.language import fit_language_model, identify_languages
+from lakedock.llm.neighbours import build_index
 from lakedock.llm.packing import pack
+from lakedock.llm.periodic_runs import collapse_runs
 from lakedock.llm.personal_data import find_personal_data
 from lakedock.llm.quality import judge_quality
 from lakedock.llm.secret_scan import BASE_RULES, find_secrets
@@ -33,6 +36,10 @@ def _documents(spark: SparkSession, tables: str) -> DataFrame:
     return read_corpus_table(spark, tables, "documents")
 
 
+def _words_digest() -> Column:
+    return F.sha2(F.array_join(F.regexp_extract_all("text", F.lit(WORD), 0), " "), 256)
+
+
 def _span_report(found: DataFrame, base: Column, every: Column, kinds: Sequence[str]) -> DataFrame:
     """The number of base spans of each kind, a digest of them, and the list of all spans."""
     counts = (F.size("base") - F.size(F.array_remove("base.kind", kind)) for kind in kinds)
@@ -45,11 +52,11 @@ def _span_report(found: DataFrame, base: Column, every: Column, kinds: Sequence[
 
 
 def benchmark_overlaps(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether each document holds a passage of the benchmark, and its overlaps as ``item:start:end`` in words."""
+    """Whether each document holds passages of the benchmark, their words, and each as ``item:start:end`` in words."""
     found = find_contamination(_documents(spark, tables), read_corpus_table(spark, tables, "benchmark"))
     overlaps = F.transform("overlaps", lambda overlap: overlap.withField("kind", overlap["item_id"]))
-    n_items = F.size(F.array_distinct("overlaps.item_id")).cast("bigint")
-    return found.select("doc_id", "contaminated", n_items.alias("n_items"), spans.listed(overlaps).alias("overlaps"))
+    n_words = F.aggregate("overlaps", F.lit(0).cast("bigint"), lambda n, overlap: n + overlap["end"] - overlap["start"])
+    return found.select("doc_id", "contaminated", n_words.alias("n_leaked"), spans.listed(overlaps).alias("overlaps"))
 
 
 def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
@@ -61,11 +68,11 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Every piece of every document with its sequence, which it fills alone, and a checksum of its token ids."""
-    return pack(_documents(spark, tables)).select(
+    return pack(_documents(spark, tables), keep_of_ids=F.crc32).select(
         "doc_id",
         "start",
         "length",
-        F.crc32("ids").alias("ids_crc32"),
+        F.col("ids").alias("ids_crc32"),
         "doc_tokens",
         "sequence_id",
         F.lit(0).cast("bigint").alias("offset"),
@@ -82,9 +89,8 @@ def predicted_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 def repeated_substrings(spark: SparkSession, tables: str) -> DataFrame:
     """How many of each document's words repeat an earlier run of 20, and a digest of the words that remain."""
-    kept_words = F.array_join(F.regexp_extract_all("text", F.lit(WORD), 0), " ")
     remaining = remove_repeats(_documents(spark, tables), window=20)
-    return remaining.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    return remaining.select("doc_id", "n_words", "n_removed", _words_digest().alias("kept_sha256"))
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
@@ -118,3 +124,36 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's basic statistics, whether it is kept, and its distance from the norm of its group."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judge_quality(_documents(spark, tables)).select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def run_summaries(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, the longest (of equals, the first), and digests of all and of the words kept."""
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    longest = F.get("runs", F.array_position("runs.length", F.array_max("runs.length")).cast("int") - 1)
+    return (
+        collapse_runs(docs, min_length=12)
+        .withColumn("longest", longest)
+        .select(
+            "doc_id",
+            F.size("runs").cast("bigint").alias("n_runs"),
+            "longest.*",
+            F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            _words_digest().alias("collapsed_sha256"),
+        )
+    )
+
+
+def token_alignments(spark: SparkSession, tables: str) -> DataFrame:
+    """How each document's tokens in two vocabularies line up, with a digest of its groups."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    return align_tokens(_documents(spark, tables), keep_of_groups=digest).withColumnRenamed("groups", "groups_sha256")
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """For the embeddings whose id is a multiple of 100, the ten nearest that an index of all embeddings finds."""
+    embeddings = read_corpus_table(spark, tables, "embeddings")
+    return build_index(embeddings).search(embeddings.where(F.col("vec_id") % 100 == 0), k=10)
