@@ -21,6 +21,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # With isolation, each stream has a class loader and Python workers of its own, and starts them cold.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # One batch of a launch has more than Spark's 100 generated classes, so each would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
