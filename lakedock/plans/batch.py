@@ -22,14 +22,16 @@ from pyspark.sql import functions as F
 
 from lakedock.catalog import DELIVERY_KEY, FAILED, OK, SKIPPED
 from lakedock.operators.batches import BatchLimits, in_batches
-from lakedock.plans.deliveries import admit, judged, publish_files
+from lakedock.plans.deliveries import admit, judged, publish_files, report_failures
 from lakedock.plans.lake import Lake
 from lakedock.plans.manifest import Change, Manifest, Selection
 from lakedock.plans.run import Run, log
 from lakedock.session import Scratch, materialize_measured
 from lakedock.sources import storage
 from lakedock.sources.feeds import CATALOG_FEED, Feed
+from lakedock.sources.file_tasks import CHANGED
 from lakedock.sources.files import VERSION, changed_files, list_names, move_files, on_one_file_system
+from lakedock.sources.readers import listed_rows
 
 MANIFEST_COLUMNS = (*DELIVERY_KEY, "n_bytes", "n_rows", "n_valid", "n_invalid")
 
@@ -64,7 +66,10 @@ def ingest_batch(
     bytes_per_batch: int = BatchLimits.n_bytes,
     files_per_batch: int = BatchLimits.n_files,
 ) -> Launch:
-    """Run one launch. A refused or damaged file is reported and stops nothing; any other failure is raised."""
+    """Run one launch. A file that is refused or damaged, or changes meanwhile, is reported and stops nothing.
+
+    Any other failure is raised. A batch has at most the given bytes and files, or else a single file.
+    """
     with Scratch(spark):
         waiting = list_names(spark, lake.ingress, feed.pattern)
         launch, _ = ingest_listed(waiting, lake, feed, BatchLimits(bytes_per_batch, files_per_batch))
@@ -85,7 +90,7 @@ class _Launcher:
     def __init__(self, spark: SparkSession, run: Run, lake: Lake, feed: Feed) -> None:
         self._spark, self._run, self._lake, self._feed = spark, run, lake, feed
         self._left: list[DataFrame] = []
-        self._n_damaged = 0
+        self._n_failed = 0
         self._n_stuck, self._example_stuck = 0, None
 
     def launch(self, waiting: DataFrame, limits: BatchLimits) -> tuple[Launch, DataFrame]:
@@ -108,7 +113,7 @@ class _Launcher:
             if self._n_stuck:
                 raise OSError(f"{self._n_stuck} files could not be archived, such as {self._example_stuck}")
         log.info("SUCCESS: archive" if found[OK] else "ABORTING: no file to ingest")
-        launch = Launch(self._run.run_id, found[OK] - self._n_damaged, found[SKIPPED], found[FAILED] + self._n_damaged)
+        launch = Launch(self._run.run_id, found[OK] - self._n_failed, found[SKIPPED], found[FAILED] + self._n_failed)
         return launch, reduce(DataFrame.union, self._left)
 
     def _admit(self, waiting: DataFrame, manifest: Manifest) -> tuple[DataFrame, dict]:
@@ -136,20 +141,27 @@ class _Launcher:
 
     def _publish(self, files: DataFrame, number: int, may_replace: bool) -> DataFrame:
         """Write and commit one batch, and return its sound files."""
-        replaced = Selection(files.select(*DELIVERY_KEY)) if may_replace else None
-        change = Change(Manifest(self._spark, self._lake), replaced)
-        published, damaged, n_damaged = publish_files(self._run, change, files, self._lake, self._feed)
-        if n_damaged:
-            self._n_damaged += n_damaged
-            self._left.append(files.join(damaged, _DELIVERY).select(*_LEFT_COLUMNS))
-            if may_replace:
-                # The change lacks the damaged files' earlier records, which must stay until they are sent whole.
-                return self._publish(files.join(damaged, _DELIVERY, "left_anti"), number, may_replace)
-        with self._run.stage("archive", published):
-            if changed := changed_files(published.select("path", *VERSION)).agg(F.min("path")).first()[0]:
-                raise OSError(f"{changed} changed during the run")
-            change.commit(published.withColumn("batch", F.lit(number)))
-        return published
+        while True:
+            replaced = Selection(files.select(*DELIVERY_KEY)) if may_replace else None
+            change = Change(Manifest(self._spark, self._lake), replaced)
+            published, damaged, n_damaged = publish_files(self._run, change, files, self._lake, self._feed)
+            if n_damaged:
+                files = self._without(files, damaged, n_damaged)
+            with self._run.stage("archive", published):
+                if changed := changed_files(published.select(*DELIVERY_KEY, "path", *VERSION)).collect():
+                    reasons = [(file.source, file.file_name, CHANGED) for file in changed]
+                    changing = listed_rows(self._spark, reasons, "source string, file_name string, detail string")
+                    report_failures(self._run, "archive", changing)
+                    files = self._without(files, changing, len(changed))
+                # A change that replaces a damaged file lacks its earlier records, which must stay for now.
+                elif not (n_damaged and may_replace):
+                    change.commit(published.withColumn("batch", F.lit(number)))
+                    return published
+
+    def _without(self, files: DataFrame, failed: DataFrame, n_failed: int) -> DataFrame:
+        self._n_failed += n_failed
+        self._left.append(files.join(failed, _DELIVERY).select(*_LEFT_COLUMNS))
+        return files.join(failed, _DELIVERY, "left_anti")
 
     def _archive(self, files: DataFrame) -> None:
         """Move published files. One that cannot be moved fails the launch, but only after all other batches."""

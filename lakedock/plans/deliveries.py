@@ -86,6 +86,12 @@ def _report_refusals(run: Run, refused: DataFrame) -> None:
     log.warning("all refused files are listed in %s", folder)
 
 
+def report_failures(run: Run, stage: str, failed: DataFrame) -> None:
+    """Audit and log deliveries that were admitted and then failed alone, each with the ``detail`` of why."""
+    run.audit(failed, stage, FAILED, detail=F.col("detail"))
+    _report_refusals(run, failed)
+
+
 def write_copy(change: Change, zone: zones.Zone, rows: DataFrame) -> RawCopy:
     """Write ``rows`` as new parts of a Parquet zone."""
     rows, tally = _tallied(rows.withColumn(zones.PART, zones.new_part(change.version)))
@@ -127,8 +133,7 @@ def publish_files(run: Run, change: Change, files: DataFrame, lake: Lake, feed:
         with run.stage(RAW, files):
             scanned = with_rows_of(files.where("has_rows"), feed, lambda rows: write_copy(change, targets[RAW], rows))
         if scanned.n_damaged:
-            run.audit(scanned.damaged, RAW, FAILED, detail=F.col("detail"))
-            _report_refusals(run, scanned.damaged)
+            report_failures(run, RAW, scanned.damaged)
             files = files.join(scanned.damaged, _DELIVERY, "left_anti")
         counted = write_sides(run, change, scanned.result, feed.rule, files, targets)
     facts = {"delivered_at": F.col("modified_at"), **new_entry(feed.required, as_sent=True)}

@@ -28,7 +28,7 @@ from lakedock.session import materialize_measured
 from lakedock.sources import storage
 from lakedock.sources.merged_table import MergedTable
 from lakedock.sources.readers import listed_rows, no_rows
-from lakedock.sources.zones import PART, Copy, Zone
+from lakedock.sources.zones import PART, VERSION, Copy, Zone
 
 # The rules that a delivery was split by, oldest first: the one it was published under, then those of named changes.
 _RULES_TYPE = "array<struct<change:string,required:array<string>>>"
@@ -138,10 +138,12 @@ class Manifest:
         return zone.read(self.spark, copies_in(zone, (entry for entry in self.parts if entry.visible)))
 
     def claim_zones(self) -> None:
-        """Make the manifest's folder before the first write, so that its loss is noticed before the next."""
-        if not self.version and not storage.exists(self.spark, self._lake.manifest):
-            if storage.entries(self.spark, self._lake.raw):
-                raise ValueError(f"{self._lake.raw} was not written under {self._lake.manifest}, and would be replaced")
+        """Make the manifest's folder before the first write, and refuse zones that a lost manifest has described."""
+        is_new = not self.version and not storage.exists(self.spark, self._lake.manifest)
+        # A stopped job may have written the next version, but none can have written the one after it.
+        if storage.matching(self.spark, self._lake.raw, "*" if is_new else f"{VERSION}={self.version + 2}"):
+            raise ValueError(f"{self._lake.raw} was not written under {self._lake.manifest}, and would be replaced")
+        if is_new:
             storage.make_folder(self.spark, self._lake.manifest)
 
     def commit(self, parts: Iterable[PartEntry], deliveries: DataFrame | None = None) -> Manifest:

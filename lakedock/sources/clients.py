@@ -125,7 +125,9 @@ class Files:
         client, location = self.locate(folder)
         if isinstance(client, fs.LocalFileSystem):
             with suppress(FileNotFoundError), os.scandir(location) as found:
-                yield from ((entry.name, not entry.is_dir(), None) for entry in found)
+                # A name that is not UTF-8 cannot be a value of a table. Spelled otherwise, it is simply not found.
+                for entry in found:
+                    yield os.fsencode(entry.name).decode(errors="replace"), not entry.is_dir(), None
         else:
             found = client.get_file_info(fs.FileSelector(location, allow_not_found=True))
             yield from ((info.base_name, info.is_file, info) for info in found)

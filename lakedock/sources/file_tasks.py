@@ -22,7 +22,8 @@ from lakedock.sources.clients import Files, file_system_of
 from lakedock.sources.record_tasks import look_inside
 
 CONFLICT = "the archive already holds a file of this name"
-_GONE, _CHANGED = "the file disappeared during the run", "the file changed during the run"
+CHANGED = "the file changed during the run"
+_GONE = "the file disappeared during the run"
 
 _READ_AHEAD = 2**16
 _COPY_BYTES = 2**20
@@ -110,7 +111,7 @@ def _copy_verified(files: Files, row: dict) -> str | None:
             original.update(chunk)
             copy.write(chunk)
     if _has_changed(files.info(row["path"]), row):
-        return _CHANGED
+        return CHANGED
     if _sha256(files, row["partial"]) != original.hexdigest():
         return "the copy differs from the original"
     if files.info(row["target"]).is_file:
@@ -135,7 +136,7 @@ def _move(files: Files, row: dict) -> str | None:
     if not current.is_file:
         return None if taken else _GONE
     if _has_changed(current, row):
-        return _CHANGED
+        return CHANGED
     if row["by_copy"] or file_system_of(row["path"]) != file_system_of(row["target"]):
         return _transfer(files, row, taken)
     if taken:

@@ -121,13 +121,13 @@ class _Quotes:
 
 def _first_line(chunks: Iterator[bytes]) -> tuple[str | None, bool]:
     """The first line, None without any bytes, and whether more than blanks follow it."""
-    pieces, has_rows = [], False
+    line = bytearray()
     for chunk in chunks:
-        pieces.append(re.match(rb"[^\r\n]*", chunk).group())
-        if rest := chunk[len(pieces[-1]) :]:
-            has_rows = any(piece.strip(_BLANK) for piece in chain([rest], chunks))
-            break
-    return b"".join(pieces).decode(errors="replace") if pieces else None, has_rows
+        piece = re.match(rb"[^\r\n]*", chunk).group()
+        _extended(line, piece)
+        if rest := chunk[len(piece) :]:
+            return line.decode(errors="replace"), any(data.strip(_BLANK) for data in chain([rest], chunks))
+    return line.decode(errors="replace") or None, False
 
 
 def look_inside(files: Files, path: str, is_one_block: bool) -> dict:

@@ -197,14 +197,17 @@ def test_a_file_replaced_during_a_launch_stays_and_is_recorded_once(spark, lake,
         put(lake.ingress, f"shop/{name(1)}", corrected)
         return published
 
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="changed during the run"):
+    put(lake.ingress, f"other/{name(1)}", "image\nc.jpg\n")
+    with monkeypatch.context() as patch:
         patch.setattr(batch, "publish_files", publish_then_resend)
-        ingest_batch(spark, lake)
-    assert not listing(lake.archive)
+        assert ingest_batch(spark, lake).n_refused == 1
+    assert listing(lake.archive) == {f"other/{name(1)}"} and read_parquet(spark, lake.raw).count() == 1
+    failed = read_audit(spark, lake.audit).where("status = 'failed'").select("source", "detail")
+    assert bag(failed) == {("shop", "the file changed during the run"): 1}
 
     ingest_batch(spark, lake)
-    assert manifest(spark, lake) == {("shop", name(1), len(corrected), 2, 2, 0): 1}
-    assert bag(read_sides(spark, lake).select("flag")) == {("valid",): 2}
+    assert manifest(spark, lake) == {("shop", name(1), len(corrected), 2, 2, 0): 1, ("other", name(1), 12, 1, 1, 0): 1}
+    assert bag(read_sides(spark, lake).select("flag")) == {("valid",): 3}
 
 
 def test_rows_written_to_the_wrong_delivery_stop_the_launch(spark, lake, monkeypatch):
