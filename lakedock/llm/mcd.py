@@ -1,16 +1,34 @@
-"""The minimum covariance determinant estimate of a cloud of points (Rousseeuw and Van Driessen, 1999), in NumPy."""
+"""Minimum covariance determinant estimates (Rousseeuw and Van Driessen, 1999) of many groups, as aggregates.
+
+A concentration step takes the points that are nearest to a group's estimate and estimates again from them, which
+never makes the determinant greater. Here it is two aggregates over all groups at once: a quantile of the distances,
+and the moments of the points within it. Both are summed up before they are shuffled, so one estimator serves a
+group of any size. A matrix is an array of its rows, one after another.
+"""
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+from itertools import combinations_with_replacement, product
 from statistics import NormalDist
 
-import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lakedock.operators.ranking import top_per_key
+from lakedock.session import materialize, materialize_measured
 
-_MAX_STEPS = 100
+_SEARCH = ["group", "start"]
+_MAX_STEPS = 50
+_POOL_POINTS = 256
 _REWEIGHTING_SHARE = 0.975
 
+# Keeps the scatter of equal points invertible.
+_LEAST_VARIANCE = 1e-9
 
-def _chi_square_quantile(share: float, degrees: int) -> float:
+
+def chi_square_quantile(share: float, degrees: int) -> float:
     """By Wilson and Hilferty's approximation, in which the cube root is normal."""
     variance = 2 / (9 * degrees)
     return degrees * NormalDist(1 - variance, variance**0.5).inv_cdf(share) ** 3
@@ -21,50 +39,112 @@ def _consistency(share: float, degrees: int) -> float:
     if share >= 1:
         return 1.0
     variance = 2 / (9 * (degrees + 2))
-    root = (_chi_square_quantile(share, degrees) / (degrees + 2)) ** (1 / 3)
+    root = (chi_square_quantile(share, degrees) / (degrees + 2)) ** (1 / 3)
     return share / NormalDist(1 - variance, variance**0.5).cdf(root)
 
 
-def _squared_distances(points: np.ndarray, center: np.ndarray, scatter: np.ndarray) -> np.ndarray:
-    whitened = (points - center) @ np.linalg.inv(np.linalg.cholesky(scatter)).T
-    return np.einsum("ij,ij->i", whitened, whitened)
+def inverted(matrix: str, size: int) -> Column:
+    """The ``precision`` and ``log_determinant`` of a positive definite matrix, by Gauss-Jordan elimination."""
+    row, column, pivot = f"(at DIV {size})", f"(at % {size})", f"done.precision[k * {size + 1}]"
+    return F.expr(f"""
+        aggregate(sequence(0, {size - 1}), struct({matrix} AS precision, 0D AS log_determinant), (done, k) -> struct(
+            transform(done.precision, (value, at) -> CASE
+                WHEN {row} = k AND {column} = k THEN 1 / value
+                WHEN {row} = k THEN value / {pivot}
+                WHEN {column} = k THEN -value / {pivot}
+                ELSE value - done.precision[{row} * {size} + k] * done.precision[k * {size} + {column}] / {pivot}
+            END) AS precision,
+            done.log_determinant + ln({pivot}) AS log_determinant))
+    """)
 
 
-def _moments(points: np.ndarray, floor: np.ndarray, factor: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
-    center = points.mean(axis=0)
-    return center, factor * (points - center).T @ (points - center) / len(points) + floor
+def squared_distance(size: int) -> Column:
+    """The squared Mahalanobis distance of a ``vector`` from a ``center``, given the ``precision``."""
+    offsets = [F.col("vector")[at] - F.col("center")[at] for at in range(size)]
+    cells = combinations_with_replacement(range(size), 2)
+    terms = (F.col("precision")[i * size + j] * offsets[i] * offsets[j] * (1 if i == j else 2) for i, j in cells)
+    return F.greatest(reduce(operator.add, terms), F.lit(0.0))
 
 
-def _concentrated(points: np.ndarray, distances: np.ndarray, size: int, floor: np.ndarray) -> np.ndarray:
-    """Take the ``size`` nearest points and measure again from them, until that changes nothing."""
-    subset = None
-    for _ in range(_MAX_STEPS):
-        nearest = np.sort(np.argpartition(distances, size - 1)[:size])
-        if subset is not None and np.array_equal(nearest, subset):
-            break
-        subset = nearest
-        distances = _squared_distances(points, *_moments(points[subset], floor))
-    return subset
+def _best(estimates: DataFrame, n: int) -> DataFrame:
+    return top_per_key(estimates, ["group"], [F.col("log_determinant"), F.col("start")], n).drop("rank")
 
 
-def robust_estimate(points: np.ndarray, support: float, least_spread: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The reweighted center and scatter of the share ``support`` of ``points`` whose covariance has least volume.
+class GroupedMcd:
+    """The estimates for a stored table of ``points``, each with a ``group`` and a ``vector`` of ``size`` numbers.
 
-    ``least_spread`` is a standard deviation that is added in each dimension. It keeps the scatter invertible
-    for any points, even a single one. The search starts from fixed subsets, so equal input gives equal output.
+    ``support`` is the share of a group that is taken to be sound. Each scatter is shrunk towards the variances of
+    all points: it gets the share ``shrinkage`` of them, and ``prior_points`` in ``n`` more if it rests on only
+    ``n`` points. Each group is searched from its medians and from ``n_starts`` random subsets. After two steps
+    only the best fifth go on, until a step lowers the determinant's logarithm by at most ``tolerance``.
     """
-    degrees, floor = points.shape[1], np.diag(least_spread**2)
-    size = max(1, int(np.ceil(support * len(points))))
-    median = np.median(points, axis=0)
-    scaled = (points - median) / (1.4826 * np.median(np.abs(points - median), axis=0) + least_spread)
-    starts = (
-        np.einsum("ij,ij->i", scaled, scaled),
-        _squared_distances(scaled, np.zeros(degrees), _moments(np.tanh(scaled), 0.01 * np.eye(degrees))[1]),
-        _squared_distances(points, *_moments(points, floor)),
-    )
-    subsets = (_concentrated(points, distances, size, floor) for distances in starts)
-    best = min(subsets, key=lambda subset: np.linalg.slogdet(_moments(points[subset], floor)[1])[1])
-
-    distances = _squared_distances(points, *_moments(points[best], floor, _consistency(support, degrees)))
-    inliers = points[distances <= _chi_square_quantile(_REWEIGHTING_SHARE, degrees)]
-    return _moments(inliers, floor, _consistency(_REWEIGHTING_SHARE, degrees))
+
+    def __init__(
+        self,
+        points: DataFrame,
+        size: int,
+        support: float,
+        shrinkage: float = 0,
+        prior_points: float = 0,
+        n_starts: int = 9,
+        tolerance: float = 0.1,
+    ) -> None:
+        self._points, self._size, self._support = points, size, support
+        self._n_starts, self._tolerance = n_starts, tolerance
+        self._values = [F.col("vector")[at] for at in range(size)]
+        self._distance = squared_distance(size)
+        variances = points.agg(*map(F.var_pop, self._values)).first()
+        share = shrinkage + prior_points / (F.col("n") + prior_points)
+        self._added = [share * (variance or 0) + _LEAST_VARIANCE for variance in variances]
+        # A covariance is asked for twice, but equal aggregates are computed once.
+        covariances = (F.covar_pop(self._values[min(cell)], self._values[max(cell)]) for cell in self._cells())
+        center = F.array(*map(F.avg, self._values))
+        self._moments = F.count("*").alias("n"), center.alias("center"), F.array(*covariances).alias("scatter")
+
+    def raw(self) -> DataFrame:
+        """Per ``group``: the ``center``, ``scatter`` and ``precision`` of the ``n`` points with the least determinant."""
+        searches, steps = self._starts(), []
+        is_falling = F.col("earlier") - F.col("log_determinant") > self._tolerance
+        nearest = F.percentile_approx(self._distance, self._support).alias("reach")
+        for number in range(1, _MAX_STEPS + 1):
+            reaches = self._points.join(searches, "group").groupBy(*_SEARCH).agg(nearest)
+            bounded = materialize(searches.join(reaches, _SEARCH), "reaches")
+            step, found = materialize_measured(self._within(bounded), "step", n_falling=F.count_if(is_falling))
+            steps.append(step)
+            searches = (_best(step, 1 + self._n_starts // 5) if number == 2 else step).where(is_falling)
+            if not found["n_falling"]:
+                break
+        return _best(reduce(DataFrame.union, steps), 1)
+
+    def reweighted(self) -> DataFrame:
+        """The same of all ``n`` points that are no outliers to the ``raw`` estimate, which is far less noisy."""
+        reach = chi_square_quantile(_REWEIGHTING_SHARE, self._size) * _consistency(self._support, self._size)
+        bounded = materialize(self.raw().withColumn("reach", F.lit(reach)), "raw")
+        return self._within(bounded, _consistency(_REWEIGHTING_SHARE, self._size))
+
+    def _cells(self) -> list[tuple[int, int]]:
+        return list(product(range(self._size), repeat=2))
+
+    def _completed(self, estimates: DataFrame, factor: float = 1.0) -> DataFrame:
+        added = F.array(*(self._added[i] if i == j else F.lit(0.0) for i, j in self._cells()))
+        shrunk = estimates.withColumn("scatter", F.zip_with("scatter", added, lambda own, more: factor * own + more))
+        return shrunk.withColumn("inverse", inverted("scatter", self._size)).select(*estimates.columns, "inverse.*")
+
+    def _starts(self) -> DataFrame:
+        quartiles = [F.percentile_approx(value, [0.25, 0.5, 0.75]) for value in self._values]
+        spreads = ((quartiles[i][2] - quartiles[i][0]) ** 2 if i == j else F.lit(0.0) for i, j in self._cells())
+        robust = F.array(*(own[1] for own in quartiles)), F.array(*spreads)
+        from_medians = self._points.groupBy("group", F.lit(-1).alias("start")).agg(F.count("*"), *robust)
+
+        # The fewer points a subset has, the likelier it is to be free of outliers.
+        pool = top_per_key(self._points, ["group"], [F.xxhash64("vector")], _POOL_POINTS)
+        pool = pool.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(self._n_starts))))
+        subsets = top_per_key(pool, _SEARCH, [F.xxhash64("start", "vector")], self._size + 1)
+        starts = subsets.groupBy(*_SEARCH).agg(*self._moments).union(from_medians)
+        return materialize(self._completed(starts).withColumn("log_determinant", F.lit(float("inf"))), "starts")
+
+    def _within(self, estimates: DataFrame, factor: float = 1.0) -> DataFrame:
+        """New estimates from the points within each one's ``reach``, with its ``earlier`` log determinant."""
+        near = self._points.join(estimates, "group").where(self._distance <= F.col("reach"))
+        grouped = near.groupBy(*_SEARCH, F.col("log_determinant").alias("earlier"))
+        return self._completed(grouped.agg(*self._moments), factor)

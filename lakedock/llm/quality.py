@@ -2,25 +2,24 @@
 
 Each text gives a vector of transformed statistics. The minimum covariance determinant estimates where the bulk of
 a group's vectors lies, unmoved by the junk among them, and a document goes if its Mahalanobis distance is large.
-A group of any size is dealt at random into bounded blocks, which are fitted side by side and then averaged, so
-every document counts and no task holds a whole source.
+The estimates are aggregates over all documents, so every one counts and no task holds a whole source.
 """
 
 from __future__ import annotations
 
-import operator
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakedock.llm import mcd
 from lakedock.llm.corpus import text_or_empty
-from lakedock.llm.mcd import robust_estimate
 from lakedock.llm.words import Words, flat_bytes, in_chunks, is_blank
 from lakedock.session import Scratch, materialize
 
@@ -28,6 +27,7 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WORDS = 3
+_N_FEATURES = 4
 
 
 @dataclass(frozen=True)
@@ -37,19 +37,20 @@ class QualityRules:
     Attributes:
         min_words: a shorter document fails outright, and takes no part in the estimates.
         max_repeat_percent: so does one with a greater percentage of its words in repeated phrases.
-        max_distance: any other is rejected beyond this Mahalanobis distance.
+        quantile: any other is rejected beyond this quantile of the distances. It is that of a log-normal law with
+            their quartiles, which the junk in the tail doesn't move, and at least that for normal vectors.
         support: the share of a group that is assumed to be sound.
-        small_source: a source's estimate is mixed with its language's, half and half at this many documents.
-            A much smaller source is judged by its language, and a much larger one by itself.
-        block_size: about the most documents that one task fits.
+        shrinkage: the share of the whole corpus's variances that is added to each group's.
+        prior_documents: a source's prior is its language's estimate, and is worth this many documents. A much
+            smaller source is thus judged by its language, and a much larger one by itself.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_distance: float = 7.5
+    quantile: float = 0.999
     support: float = 0.7
-    small_source: int = 50
-    block_size: int = 20_000
+    shrinkage: float = 0.01
+    prior_documents: float = 50
 
 
 def _byte_classes() -> np.ndarray:
@@ -109,86 +110,53 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(measure, f"doc_id long, lang string, source string, {counts}")
 
 
-def _features() -> list[tuple[Column, float]]:
-    """The transformed statistics, each with a spread that is harmless even where a group shows none."""
+def _vector() -> Column:
+    """The logarithm of the mean length of a word, and the shares of symbols, capitals and letters."""
 
-    def share(part: str | Column, whole: str) -> Column:
-        return F.least(F.try_divide(part, F.greatest(whole, F.lit(1))), F.lit(1.0))
+    # By Anscombe's transform a share has about the same variance whatever its size, also where the count is 0.
+    def share(count: str) -> Column:
+        return F.asin(F.sqrt((F.least(count, "word_chars") + 3 / 8) / (F.col("word_chars") + 3 / 4)))
 
-    # The arcsine of a share's root has about the same variance, whatever the share.
-    return [
-        (F.log((F.col("word_chars") + 1) / (F.col("n_words") + 1)), 0.06),
-        (F.asin(F.sqrt(share("n_symbols", "word_chars"))), 0.03),
-        (F.asin(F.sqrt(share("n_upper", "word_chars"))), 0.04),
-        (F.asin(F.sqrt(share("n_letters", "word_chars"))), 0.07),
-        (F.asin(F.sqrt(share("n_dup_lines", "n_lines"))), 0.12),
-        (F.asin(F.sqrt(share("n_repeat_words", "n_words"))), 0.12),
-    ]
+    word_length = F.log((F.col("word_chars") + 1) / (F.col("n_words") + 1))
+    return F.array(word_length, *map(share, ("n_symbols", "n_upper", "n_letters")))
 
 
-def _block_estimates(points: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per ``group`` of stored ``points``: ``n``, and as ``moments`` the center and then the rows of the scatter."""
-    least_spread = np.array([spread for _, spread in _features()])
+def _norms(sound: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per ``group``: the ``center`` and ``precision`` of its estimate, averaged with its language's by their weights."""
+    points = materialize(sound.select(F.explode(F.array("group", "language")).alias("group"), "vector"), "points")
+    estimates = mcd.GroupedMcd(points, _N_FEATURES, rules.support, rules.shrinkage, prior_points=_N_FEATURES)
+    estimates = materialize(estimates.reweighted().select("group", "n", "center", "scatter"), "estimates")
+    priors = estimates.select(F.col("group").alias("language"), F.struct("center", "scatter").alias("prior"))
+    # No more points than there are features can tell no outlier among them.
+    weight = F.greatest(F.col("n") - _N_FEATURES, F.lit(0)) / (F.col("n") + rules.prior_documents)
+    posterior = {
+        name: F.zip_with(name, f"prior.{name}", lambda own, prior: weight * own + (1 - weight) * prior)
+        for name in ("center", "scatter")
+    }
+    groups = sound.select("group", "language").distinct().join(estimates, "group").join(priors, "language")
+    precision = mcd.inverted("scatter", _N_FEATURES)["precision"].alias("precision")
+    return groups.withColumns(posterior).select("group", "center", precision)
 
-    def fit(block: pa.Table) -> pa.Table:
-        vectors = block["vector"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
-        center, scatter = robust_estimate(vectors[np.lexsort(vectors.T)], rules.support, least_spread)
-        return pa.table({"group": block["group"][:1], "n": [len(block)], "moments": [[*center, *scatter.ravel()]]})
 
-    n_blocks = F.ceil(F.count("*") / rules.block_size).alias("n_blocks")
-    dealt = points.join(materialize(points.groupBy("group").agg(n_blocks), "sizes"), "group")
-    fitted = (
-        dealt.select("group", F.pmod(F.xxhash64("vector"), "n_blocks").alias("block"), "vector")
-        .groupBy("group", "block")
-        .applyInArrow(fit, "group string, n long, moments array<double>")
-    )
-    size = len(least_spread)
-    means = (F.sum(F.col("moments")[at] * F.col("n")) / F.sum("n") for at in range(size + size * size))
-    return fitted.groupBy("group").agg(F.sum("n").alias("n"), F.array(*means).alias("moments"))
-
-
-def _norms(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per ``group``: the ``center`` of its vectors, and the ``whitening`` matrix, by rows, that decorrelates them."""
-    size = len(_features())
-
-    def blend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own, wider = (batch[name].flatten().to_numpy().reshape(-1, size + size**2) for name in ("moments", "wider"))
-            share = 1 / (1 + (rules.small_source / batch["n"].to_numpy()[:, None]) ** 2)
-            mixed, apart = share * own + (1 - share) * wider, np.sqrt(share * (1 - share)) * (own - wider)[:, :size]
-            scatter = mixed[:, size:].reshape(-1, size, size) + apart[:, :, None] * apart[:, None, :]
-            whitening = np.linalg.inv(np.linalg.cholesky(scatter))
-            centers, rows = mixed[:, :size].tolist(), whitening.reshape(-1, size**2).tolist()
-            yield pa.record_batch({"group": batch["group"], "center": centers, "whitening": rows})
-
-    # Copies count once, or a crowd of them would become the norm and all else an outlier.
-    sound = measured.where(~F.col("base_failed"))
-    points = sound.select(F.explode(F.array("group", "language")).alias("group"), "vector").distinct()
-    estimates = materialize(_block_estimates(materialize(points, "points"), rules), "estimates")
-    languages = estimates.select(F.col("group").alias("language"), F.col("moments").alias("wider"))
-    pairs = sound.select("group", "language").distinct().join(estimates, "group").join(languages, "language")
-    return pairs.mapInArrow(blend, "group string, center array<double>, whitening array<double>")
-
-
-def _distance(size: int) -> Column:
-    offsets = [F.col("vector")[at] - F.col("center")[at] for at in range(size)]
-    whitened = (
-        reduce(operator.add, (F.col("whitening")[row * size + at] * offsets[at] for at in range(row + 1)))
-        for row in range(size)
-    )
-    return F.sqrt(reduce(operator.add, (value**2 for value in whitened)))
+def _cutoff(points: DataFrame, distance: Column, quantile: float) -> float:
+    for_normal_vectors = mcd.chi_square_quantile(quantile, _N_FEATURES) ** 0.5
+    (quartiles,) = points.agg(F.percentile_approx(F.log(distance), [0.25, 0.5, 0.75])).first()
+    if quartiles is None:
+        return for_normal_vectors
+    spread = (quartiles[2] - quartiles[0]) / (2 * NormalDist().inv_cdf(0.75))
+    return max(for_normal_vectors, math.exp(quartiles[1] + spread * NormalDist().inv_cdf(quantile)))
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Per row of ``docs`` (with ``lang`` and ``source``): ``text_statistics``, ``base_failed``, ``distance``, ``kept``.
 
-    ``distance`` is null for a document that fails outright, as null and empty texts do. A null language or
-    source is a value like any other. Documents with equal statistics count once in the estimates and get the
-    same verdict, and the only document of its language is its own norm.
+    ``distance`` is null for a document that fails outright, as null and empty texts do. Any other is kept up to
+    and at the distance ``cutoff``. A null language or source is a value like any other. A source's documents with
+    equal statistics count once in the estimates and get the same verdict, and the only document of its language is
+    its own norm.
     A text of any length is taken whole, other columns are ignored, and an empty table gives an empty result.
     """
-    features = [feature for feature, _ in _features()]
-    n_words = F.col("n_words")
+    n_words, distance = F.col("n_words"), F.sqrt(mcd.squared_distance(_N_FEATURES))
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     statistics = materialize(text_statistics(docs), "statistics")
     measured = statistics.select(
@@ -196,13 +164,16 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         base_failed.alias("base_failed"),
         F.to_json(F.array("lang", "source")).alias("group"),
         F.to_json(F.array("lang")).alias("language"),
-        F.array(*features).alias("vector"),
+        _vector().alias("vector"),
     )
     with Scratch(docs.sparkSession) as scratch:
-        norms = scratch.keep(_norms(measured, rules), "norms")
+        # Copies count once, or a crowd of them would become the norm and all else an outlier.
+        sound = materialize(measured.where(~base_failed).select("group", "language", "vector").distinct(), "sound")
+        norms = scratch.keep(_norms(sound, rules), "norms")
+        cutoff = _cutoff(sound.join(norms, "group"), distance, rules.quantile)
     return (
         measured.join(norms, "group", "left")
-        .withColumn("distance", F.when(~F.col("base_failed"), _distance(len(features))))
-        .select(*statistics.columns, "base_failed", "distance")
-        .withColumn("kept", F.coalesce(F.col("distance") <= rules.max_distance, F.lit(False)))
+        .withColumns({"distance": F.when(~base_failed, distance), "cutoff": F.lit(cutoff)})
+        .select(*statistics.columns, "base_failed", "distance", "cutoff")
+        .withColumn("kept", F.coalesce(F.col("distance") <= cutoff, F.lit(False)))
     )

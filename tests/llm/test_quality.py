@@ -1,25 +1,44 @@
 import random
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from lakedock.llm.mcd import robust_estimate
+from lakedock.llm.mcd import GroupedMcd
 from lakedock.llm.quality import STATISTICS, QualityRules, judge_quality, text_statistics
 from tests.llm import plain
 from tests.llm.support import ODD_TEXTS, by_id, documents, odd_documents, prose
 from tests.support import bag
 
 
-def test_a_quarter_of_outliers_does_not_move_the_estimate():
+def clouds(spark, **groups):
+    rows = [{"group": group, "vector": vector} for group, points in groups.items() for vector in points.tolist()]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
+
+
+def test_a_quarter_of_outliers_does_not_move_the_estimate_and_equal_points_have_one(spark):
     rng, scatter = np.random.default_rng(0), np.array([[1, 0.8, 0], [0.8, 1, 0], [0, 0, 4]])
     points = np.vstack([rng.multivariate_normal([1, 2, 3], scatter, 6000), rng.normal([4, -1, 3], 0.1, (2000, 3))])
-    center, estimate = robust_estimate(points, 0.7, np.full(3, 1e-3))
-    assert center == pytest.approx([1, 2, 3], abs=0.1) and estimate == pytest.approx(scatter, abs=0.3)
+    equal, mixed = sorted(GroupedMcd(clouds(spark, mixed=points, equal=np.ones((5, 3))), 3, 0.7).reweighted().collect())
+    assert mixed.center == pytest.approx([1, 2, 3], abs=0.1) and mixed.scatter == pytest.approx(scatter.ravel(), abs=0.3)
+    assert equal.center == [1, 1, 1]
+    for row in (equal, mixed):
+        assert np.reshape(row.scatter, (3, 3)) @ np.reshape(row.precision, (3, 3)) == pytest.approx(np.eye(3), abs=1e-9)
+
 
+def test_the_estimate_equals_an_exhaustive_search_on_small_clouds(spark):
+    def cloud(rng):
+        return np.vstack([rng.multivariate_normal([0, 0], [[1, 0.9], [0.9, 1]], 9), rng.normal([3, -3], 1, (3, 2))])
 
-def test_equal_points_still_give_an_invertible_scatter():
-    center, scatter = robust_estimate(np.ones((5, 2)), 0.7, np.array([1.0, 2.0]))
-    assert center.tolist() == [1, 1] and scatter.tolist() == [[1, 0], [0, 4]]
+    groups = {f"cloud{seed}": cloud(np.random.default_rng(seed)) for seed in range(8)}
+    rows = GroupedMcd(clouds(spark, **groups), 2, 0.75, tolerance=1e-9).raw().collect()
+    assert len(rows) == len(groups)
+    for row in rows:
+        subsets = map(np.array, combinations(groups[row.group], 9))
+        best = min(subsets, key=lambda subset: np.linalg.det(np.cov(subset.T)))
+        assert row.center == pytest.approx(best.mean(axis=0))
+        assert row.scatter == pytest.approx(np.cov(best.T, bias=True).ravel())
 
 
 def test_statistics_equal_a_plain_count(spark):
@@ -29,8 +48,18 @@ def test_statistics_equal_a_plain_count(spark):
     assert bag(found) == {(n, *plain.text_statistics(text)): 1 for n, text in texts.items()}
 
 
-@pytest.mark.parametrize("block_size", [20_000, 60])
-def test_each_source_is_judged_by_its_own_norm_despite_copies_of_junk(spark, block_size):
+def test_a_document_that_breaks_only_a_correlation_is_rejected(spark):
+    rng = random.Random(4)
+
+    def marked(capitals, symbols):
+        words = prose(rng, 600).split()
+        return " ".join("#" * (at < symbols) + (w.title() if at < capitals else w) for at, w in enumerate(words))
+
+    texts = [*(marked(n_headings, n_headings) for n_headings in range(60, 600, 2)), marked(500, 120)]
+    assert by_id(judge_quality(documents(spark, dict(enumerate(texts)))), "kept") == {n: n < 270 for n in range(271)}
+
+
+def test_each_source_is_judged_by_its_own_norm_despite_copies_of_junk(spark):
     rng = random.Random(2)
 
     def tabular():
@@ -39,7 +68,7 @@ def test_each_source_is_judged_by_its_own_norm_despite_copies_of_junk(spark, blo
     sound = [(prose(rng, 200), "web") for _ in range(300)] + [(tabular(), "tables") for _ in range(150)]
     junk = [(tabular(), "web"), (prose(rng, 200).upper(), "web")] + [(tabular(), "web")] * 400
     docs = documents(spark, [(n, text, "en", source) for n, (text, source) in enumerate(sound + junk)])
-    kept = by_id(judge_quality(docs, QualityRules(block_size=block_size, small_source=10)), "kept")
+    kept = by_id(judge_quality(docs, QualityRules(prior_documents=10)), "kept")
     assert kept == {n: n < len(sound) for n in range(len(sound + junk))}
 
 
@@ -65,3 +94,9 @@ def test_odd_rows_and_an_empty_table(spark):
     (alone,) = (row for row in rows if row.lang is None and not row.base_failed)
     assert alone.kept and alone.distance == pytest.approx(0, abs=1e-6)
     assert judge_quality(documents(spark, {})).isEmpty()
+
+
+def test_a_document_at_the_cutoff_is_kept(spark, monkeypatch):
+    monkeypatch.setattr("lakedock.llm.quality._cutoff", lambda *_: 0.0)
+    (row,) = judge_quality(documents(spark, {1: prose(random.Random(5), 80)})).collect()
+    assert row.distance == row.cutoff and row.kept
