@@ -2,22 +2,24 @@
 
 Loose patterns propose spans. On each, three labelers vote or abstain: a strict format check, a gazetteer, and the
 words before the span. The votes of the whole corpus are counted, expectation-maximisation estimates how reliable
-each labeler is for each kind, and the resulting soft labels train a classifier that also sees the span's look.
+each labeler is for each kind, and the resulting labels train a classifier. That sees the span's shape, words and
+surroundings but no vote, so it carries what the labelers know over to spans on which they all abstain.
 Addresses and numbers that pass the strict check of a base kind are reported whatever the classifier says.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakedock.llm import spans, weak_labels
-from lakedock.session import materialize
+from lakedock.session import Scratch, materialize
+from lakedock.sources.readers import listed_rows
 
 LABELERS = ("format", "gazetteer", "context")
 
@@ -25,24 +27,34 @@ LABELERS = ("format", "gazetteer", "context")
 # assumed to be personal before any vote.
 BASE_RATES = {"email": 0.5, "ip": 0.5, "card": 0.5, "phone": 0.5, "national_id": 0.4, "name": 0.25}
 
-# Gazetteers: common top-level domains, mailboxes of no person, card issuers' prefixes, country calling codes,
-# frequent given names, and words that make a capitalised pair the name of a thing.
-_DOMAINS = "com org net edu gov io de fr es it nl uk ch at ca au br in jp"
-_ROLE_MAILBOXES = "noreply no-reply info support sales admin postmaster webmaster"
-_ISSUERS = "4 51 52 53 54 55 34 37 6011 65 35"
-_CALLING_CODES = "1 7 31 33 34 39 41 43 44 49 52 55 61 81 86 91"
-_GIVEN_NAMES = (
-    "Ahmed Alice Ana Anna Carlos Carmen Claire David Elena Elizabeth Emma Fatima Hans James Jane Jean Jennifer John "
-    "José Juan Julia Klaus Laura Linda Luis Maria Marie Mary Michael Mohammed Olivia Paul Peter Pierre Priya Robert "
-    "Sarah Sophie Stefan Thomas Wei William"
-)
-_THING_WORDS = "Airport Avenue Bank Company Foundation Hotel Institute License Park River School Street University"
+# The default gazetteer. Personal: common top-level domains, the first two digits of card issuers, country calling
+# codes and frequent given names. Impersonal: mailboxes of no person, private networks, and words that make a
+# capitalised pair the name of a thing.
+_PERSONAL_ENTRIES = {
+    "email": "com org net edu gov io de fr es it nl uk ch at ca au br in jp",
+    "card": "34 35 37 40 41 42 43 44 45 46 47 48 49 51 52 53 54 55 60 65",
+    "phone": "1 7 31 33 34 39 41 43 44 49 52 55 61 81 86 91",
+    "name": (
+        "Ahmed Alice Ana Anna Carlos Carmen Claire David Elena Elizabeth Emma Fatima Hans James Jane Jean Jennifer "
+        "John José Juan Julia Klaus Laura Linda Luis Maria Marie Mary Michael Mohammed Olivia Paul Peter Pierre Priya "
+        "Robert Sarah Sophie Stefan Thomas Wei William"
+    ),
+}
+_IMPERSONAL_ENTRIES = {
+    "email": "noreply no-reply info support sales admin postmaster webmaster",
+    "ip": "0 10 127 192.168 255",
+    "name": "Airport Avenue Bank Company Foundation Hotel Institute License Park River School Street University",
+}
 
 # Words before a span which say that it numbers a thing and not a person.
 _IMPERSONAL_CUES = "version release build order invoice isbn sku serial ref section article"
 
-# What the classifier sees beside the votes: a part of the match, and a pattern that it may have.
-_TRAITS = (("value", r"[\x20()-]"), ("value", r"(?s)\A.{16}"), ("before", r"[:=]\x20*\z"), ("before", r"(?:\A|\n)\z"))
+# The classifier's features are hashed into this many weights, which are held back by this penalty.
+_N_FEATURES, _PENALTY = 2**14, 0.2
+_N_OWN_WORDS = 2
+
+# A span without a verdict of the labelers pulls towards its kind's base rate, with this share of a sure one's weight.
+_UNDECIDED_WEIGHT = 0.1
 
 
 def _one_of(words: str) -> str:
@@ -79,7 +91,8 @@ class Proposer:
 
     Attributes:
         check: the strict format, or None if there is none. If ``base``, a span that passes it is always reported.
-        known: a pattern of the gazetteer's entries for personal values, and ``impersonal`` of those for others.
+        personal: the part of a span that is looked up among the gazetteer's personal entries, as a pattern.
+        impersonal: the same for its other entries.
         cues: words that announce such a span.
         needs: a pattern that is cheap to search for and that a text with a match must have.
     """
@@ -89,30 +102,46 @@ class Proposer:
     check: Callable[[Column], Column] | None
     cues: str
     needs: str
-    known: str = "(?!)"
+    personal: str = "(?!)"
     impersonal: str = "(?!)"
     base: bool = False
 
-    def votes(self, match: Column) -> Column:
-        def either(text: Column, against: str, in_favour: str) -> Column:
-            return F.when(text.rlike(against), -1).when(text.rlike(in_favour), 1).otherwise(0)
+    def evidence(self, match: Column) -> Column:
+        """The votes of the ``format`` and the ``context``, and the keys on which the gazetteer will vote."""
+        value = match["value"]
 
-        def announced_by(words: str) -> str:
-            return rf"(?i)\b{_one_of(words)}\b\W{{0,3}}(?:(?:is|at|on|no|number|address|me|us)\b\W{{1,3}}){{0,3}}\z"
+        def announced_by(words: str) -> Column:
+            fillers = r"(?:(?:is|at|on|no|number|address|me|us)\b\W{1,3}){0,3}"
+            return match["before"].rlike(rf"(?i)\b{_one_of(words)}\b\W{{0,3}}{fillers}\z")
 
-        return F.array(
-            F.lit(0) if self.check is None else F.when(self.check(match["value"]), 1).otherwise(-1),
-            either(match["value"], self.impersonal, self.known),
-            either(match["before"], announced_by(_IMPERSONAL_CUES), announced_by(self.cues)),
+        context = F.when(announced_by(_IMPERSONAL_CUES), -1).when(announced_by(self.cues), 1).otherwise(0)
+        return F.struct(
+            (F.lit(0) if self.check is None else F.when(self.check(value), 1).otherwise(-1)).alias("format"),
+            context.alias("context"),
+            F.lower(F.regexp_extract(value, self.personal, 0)).alias("personal"),
+            F.lower(F.regexp_extract(value, self.impersonal, 0)).alias("impersonal"),
         )
 
 
+def _features(kind: Column, value: Column, before: Column) -> Column:
+    """Hashed for each kind: a span's first and last word, its shape, and the two words and the signs before it."""
+    shape = F.regexp_replace(F.regexp_replace(value, r"\p{L}++", "a"), "[0-9]", "9")
+    first_word, last_word = r"\p{L}++|[0-9]{1,3}+", r"(?<!\p{L})\p{L}++\z"
+    own = (F.regexp_extract(F.lower(value), pattern, 0) for pattern in (first_word, last_word))
+    nearby = (F.regexp_extract(F.lower(before), r"(?U)(?:(\w++)\W++)?(\w++)(\W*+)\z", group) for group in (1, 2, 3))
+    traits = enumerate([*own, shape, *nearby])
+    return F.array(*(F.pmod(F.hash(kind, F.lit(number), trait), _N_FEATURES) for number, trait in traits))
+
+
+def default_gazetteer(spark: SparkSession) -> DataFrame:
+    """A short starting table of a ``kind``, an ``entry`` in any case, and whether that ``is_personal``."""
+    lists = {True: _PERSONAL_ENTRIES, False: _IMPERSONAL_ENTRIES}
+    rows = [(kind, entry, own) for own in lists for kind, words in lists[own].items() for entry in words.split()]
+    return listed_rows(spark, rows, "kind string, entry string, is_personal boolean")
+
+
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-_MAILBOX = {
-    "cues": "email e-mail mail contact write reach",
-    "known": rf"(?i)\W{_one_of(_DOMAINS)}\z",
-    "impersonal": rf"(?i)\A{_one_of(_ROLE_MAILBOXES)}\W",
-}
+_MAILBOX = {"cues": "email e-mail mail contact write reach", "personal": r"\b\w++\z", "impersonal": r"\A[\w-]++"}
 _PHONE_CUES = "phone telephone tel mobile cell fax call dial"
 
 # Possessive repeats and the conditions on where a match may start change no match. They keep the search linear,
@@ -139,7 +168,7 @@ PROPOSERS = (
         _fits(rf"\A{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"),
         cues="ip host client server from",
         needs="[0-9]",
-        impersonal=r"\A(?:0|10|127|192\.168|255)\.",
+        impersonal=r"\A(?:192\.)?[0-9]++",
         base=True,
     ),
     Proposer(
@@ -148,7 +177,7 @@ PROPOSERS = (
         _is_card,
         cues="card visa mastercard amex credit debit",
         needs="[0-9]",
-        known=rf"\A{_one_of(_ISSUERS)}(?:[\x20-]?[0-9]){{11,15}}\z",
+        personal=r"\A[0-9]{2}(?=(?:[\x20-]?[0-9]){11,15}\z)",
         base=True,
     ),
     Proposer(
@@ -157,7 +186,7 @@ PROPOSERS = (
         _is_phone,
         cues=_PHONE_CUES,
         needs="[0-9]",
-        known=rf"\A\+{_one_of(_CALLING_CODES)}[\x20(.-]",
+        personal=r"[0-9]++",
         base=True,
     ),
     Proposer(
@@ -180,52 +209,51 @@ PROPOSERS = (
         None,
         cues="mr mrs ms dr prof herr frau monsieur madame name dear signed",
         needs=r"\p{Ll}\x20\p{Lu}",
-        known=rf"\A{_one_of(_GIVEN_NAMES)}\x20",
-        impersonal=rf"\b{_one_of(_THING_WORDS)}\b",
+        personal=r"\A\p{L}++",
+        impersonal=r"(?<=\x20)\p{L}++",
     ),
 )
 
 
 def proposals(text: Column) -> Column:
-    """Every proposed span, with its ``votes`` and ``traits``, and as ``base`` whether it is reported in any case."""
+    """Every proposed span, with its ``evidence`` and ``features``, and as ``base`` whether it is always reported."""
     needs = sorted({proposer.needs for proposer in PROPOSERS})
 
     def proposed_by(proposer: Proposer, present: Column) -> Column:
-        def described(match: Column, votes: Column) -> Column:
-            return F.struct(
-                F.lit(proposer.kind).alias("kind"),
-                match["start"].alias("start"),
-                match["end"].alias("end"),
-                (F.lit(proposer.base) & (votes[0] > 0)).alias("base"),
-                votes.alias("votes"),
-                F.array(*(match[part].rlike(pattern).cast("int") for part, pattern in _TRAITS)).alias("traits"),
-            )
-
         found = spans.matches(F.when(present[needs.index(proposer.needs)], text), proposer.pattern)
-        return F.transform(found, lambda match: spans.let(proposer.votes(match), lambda votes: described(match, votes)))
+        own = F.lit(proposer.kind).alias("kind"), F.lit(proposer.base).alias("base")
+        return F.transform(found, lambda at: F.struct(at.alias("at"), *own, proposer.evidence(at).alias("evidence")))
+
+    def described(span: Column) -> Column:
+        return F.struct(
+            *(span["at"][name].alias(name) for name in ("start", "end")),
+            *(span[name].alias(name) for name in ("kind", "evidence")),
+            (span["base"] & (span["evidence"]["format"] > 0)).alias("base"),
+            _features(span["kind"], span["at"]["value"], span["at"]["before"]).alias("features"),
+        )
 
     return spans.let(
         F.array(*(text.rlike(pattern) for pattern in needs)),
-        lambda present: F.concat(*(proposed_by(proposer, present) for proposer in PROPOSERS)),
+        lambda present: F.transform(F.concat(*(proposed_by(proposer, present) for proposer in PROPOSERS)), described),
     )
 
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """Per kind: each labeler's estimated reliability, and logistic weights for a constant, the votes and the traits."""
+    """Each labeler's estimated reliability for each kind, and a logistic weight for each hashed feature."""
 
     reliabilities: dict[str, dict[str, float]]
-    weights: dict[str, list[float]]
+    weights: list[float]
 
     def accepted(self, proposed: Column, threshold: float = 0.6) -> Column:
         """Those ``proposals`` that are base spans or reach ``threshold``, with their ``score``, by kind and start."""
-        weights = F.create_map(*(F.lit(part) for kind_and_weights in self.weights.items() for part in kind_and_weights))
+        weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
 
         def scored(span: Column) -> Column:
-            features = F.concat(F.array(F.lit(1)), span["votes"], span["traits"])
-            terms = F.zip_with(features, weights[span["kind"]], lambda feature, weight: feature * weight)
-            score = 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)))
             order = F.array_position(F.lit(list(BASE_RATES)), span["kind"])
+            base_rate = F.lit(list(BASE_RATES.values()))[order - 1]
+            evidence = F.aggregate(span["features"], F.lit(0.0), lambda total, feature: total + weights[feature])
+            score = base_rate / (base_rate + (1 - base_rate) * F.exp(-evidence))
             fields = (span[name].alias(name) for name in ("start", "end", "kind", "base"))
             return F.struct(order.alias("order"), *fields, score.alias("score"))
 
@@ -233,42 +261,89 @@ class SpanClassifier:
         return F.transform(F.sort_array(kept), lambda span: span.dropFields("order"))
 
 
-def _fit_kind(cases: Sequence[tuple[list[int], list[int], int]], base_rate: float) -> tuple[np.ndarray, np.ndarray]:
-    """Reliabilities and weights from cases of votes, traits and count."""
-    # Each possible case is added with a small count, so that the classifier follows the votes where data is scarce.
-    possible = product(product((-1, 0, 1), repeat=len(LABELERS)), product((0, 1), repeat=len(_TRAITS)), [0])
-    votes, traits, counts = (np.array(part, float) for part in zip(*cases, *possible))
-    reliabilities = weak_labels.estimate_reliabilities(votes, counts, base_rate)
-    features = np.column_stack([np.ones(len(votes)), votes, traits])
-    labels = weak_labels.posterior(votes, reliabilities, base_rate)
-    return reliabilities, weak_labels.fit_logistic(features, labels, counts + 0.1)
+def _voted_cases(proposed: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """The distinct cases among all proposals: ``kind``, ``votes``, ``features`` and ``count``."""
+    cases = proposed.select(F.inline("proposals")).groupBy("kind", "evidence", "features").count()
+    # Between stored tables, adaptive execution can split a key that very many cases share.
+    cases = materialize(cases.select("kind", "evidence.*", "features", "count"), "cases")
+    entries = gazetteer.select("kind", F.lower("entry").alias("entry"), "is_personal")
+    entries = materialize(entries.distinct(), "entries")
+    for key, vote in (("personal", 1), ("impersonal", -1)):
+        listed = entries.where(F.col("is_personal") == (vote > 0)).select("kind", "entry", F.lit(vote))
+        cases = cases.join(listed.toDF("kind", key, f"{key}_vote"), ["kind", key], "left")
+    votes = F.array("format", F.coalesce("impersonal_vote", "personal_vote", F.lit(0)), "context")
+    return materialize(cases.select("kind", votes.alias("votes"), "features", "count"), "votes")
+
 
+def _label_model(tallies: list) -> dict[str, np.ndarray]:
+    """Each kind's reliabilities, from rows of a ``kind``, its ``votes`` and their ``n_spans``."""
 
-def fit_span_classifier(proposed: DataFrame) -> SpanClassifier:
-    """Learn from all ``proposals`` in a table. Only the counts of the few thousand possible cases leave the cluster."""
-    cases = proposed.select(F.inline("proposals")).groupBy("kind", "votes", "traits").count().collect()
-    reliabilities, weights = {}, {}
-    for kind, base_rate in BASE_RATES.items():
-        estimated, fitted = _fit_kind(sorted(case[1:] for case in cases if case.kind == kind), base_rate)
-        reliabilities[kind], weights[kind] = dict(zip(LABELERS, estimated.tolist())), fitted.tolist()
-    return SpanClassifier(reliabilities, weights)
+    def estimate(kind: str) -> np.ndarray:
+        own = np.reshape([[*row.votes, row.n_spans] for row in tallies if row.kind == kind], (-1, len(LABELERS) + 1))
+        return weak_labels.estimate_reliabilities(own[:, :-1], own[:, -1], BASE_RATES[kind])
 
+    return {kind: estimate(kind) for kind in BASE_RATES}
 
-def find_personal_data(docs: DataFrame, threshold: float = 0.6) -> DataFrame:
+
+def _trained_weights(sample: list, reliabilities: dict[str, np.ndarray]) -> np.ndarray:
+    """Each case is labelled as the votes lean, and weighs by how sure their reliabilities make that.
+
+    Shape and surroundings are fitted first, and a span's own words to what those leave. Fitted together, the very
+    word that a labeler has voted on would explain its label, and nothing else would be learned.
+    """
+    if not sample:
+        return np.zeros(_N_FEATURES)
+    base_rates = np.array([BASE_RATES[case.kind] for case in sample])
+    leaning = np.array([2 * weak_labels.posterior(np.array(c.votes), reliabilities[c.kind], 0.5) - 1 for c in sample])
+    is_decided = np.abs(leaning) > _UNDECIDED_WEIGHT
+    targets, weights = np.where(is_decided, leaning > 0, base_rates), np.maximum(np.abs(leaning), _UNDECIDED_WEIGHT)
+    features, offsets = np.array([case.features for case in sample]), weak_labels.log_odds(base_rates)
+    own, around = np.split(features, [_N_OWN_WORDS], axis=1)
+    first = weak_labels.fit_logistic(around, _N_FEATURES, targets, weights, offsets, _PENALTY)
+    offsets = offsets + first[around].sum(axis=1)
+    return first + weak_labels.fit_logistic(own, _N_FEATURES, targets, weights * is_decided, offsets, _PENALTY)
+
+
+def fit_span_classifier(
+    proposed: DataFrame, gazetteer: DataFrame | None = None, sample_size: int = 60_000
+) -> SpanClassifier:
+    """Learn from the ``proposals`` in a table. ``gazetteer`` is a table of any size like ``default_gazetteer``.
+
+    The reliabilities come from the counts of all votes. The classifier is fitted on at most ``sample_size``
+    distinct cases, drawn by a hash, and about equally many of each kind.
+    """
+    spark = proposed.sparkSession
+    with Scratch(spark):
+        cases = _voted_cases(proposed, default_gazetteer(spark) if gazetteer is None else gazetteer)
+        totals = F.sum("count").alias("n_spans"), F.count("*").alias("n_cases")
+        tallies = sorted(cases.groupBy("kind", "votes").agg(*totals).collect())
+        n_cases = F.lit([float(sum(row.n_cases for row in tallies if row.kind == kind)) for kind in BASE_RATES])
+        of_kind = n_cases[F.array_position(F.lit(list(BASE_RATES)), F.col("kind")) - 1]
+        rank = F.pmod(F.xxhash64("kind", "votes", "features"), 2**40) / 2**40 * of_kind
+        drawn = cases.where(rank < sample_size / len(BASE_RATES)).select("kind", "votes", "features").distinct()
+        sample = drawn.orderBy(rank).limit(sample_size).collect()
+    reliabilities = _label_model(tallies)
+    named = {kind: dict(zip(LABELERS, own.tolist())) for kind, own in reliabilities.items()}
+    return SpanClassifier(named, _trained_weights(sample, reliabilities).round(4).tolist())
+
+
+def find_personal_data(docs: DataFrame, threshold: float = 0.6, gazetteer: DataFrame | None = None) -> DataFrame:
     """Per row of ``docs``: ``doc_id`` and ``spans``, judged by a classifier that is trained on these documents.
 
-    A span has ``start`` and ``end`` in code points, ``kind``, ``base`` and ``score``. Spans of different kinds
-    may overlap. The texts are read once. A null or empty text has no spans, repeated rows all vote, and
-    without any votes the labelers keep the reliability that is assumed at the start.
+    A span has ``start`` and ``end`` in code points, ``kind``, ``base`` and ``score``, and a score that equals the
+    threshold suffices. Spans of different kinds may overlap. The texts are read once. A null or empty text has no
+    spans, repeated rows all vote, and without any votes a span's score is its kind's base rate.
     A text of any length is taken whole, other columns are ignored, and an empty table gives an empty result.
     """
     proposed = materialize(docs.select("doc_id", proposals(F.col("text")).alias("proposals")), "proposals")
-    accepted = fit_span_classifier(proposed).accepted(F.col("proposals"), threshold)
+    accepted = fit_span_classifier(proposed, gazetteer).accepted(F.col("proposals"), threshold)
     return proposed.select("doc_id", accepted.alias("spans"))
 
 
-def redact_personal_data(docs: DataFrame, threshold: float = 0.6, placeholder: str = "[PERSONAL]") -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, threshold: float = 0.6, placeholder: str = "[PERSONAL]", gazetteer: DataFrame | None = None
+) -> DataFrame:
     """All rows and columns of ``docs``, with ``placeholder`` in ``text`` for what ``find_personal_data`` finds."""
     proposed = proposals(F.col("text"))
-    accepted = fit_span_classifier(docs.select(proposed.alias("proposals"))).accepted(proposed, threshold)
+    accepted = fit_span_classifier(docs.select(proposed.alias("proposals")), gazetteer).accepted(proposed, threshold)
     return docs.withColumn("text", spans.replaced(F.col("text"), accepted, placeholder))

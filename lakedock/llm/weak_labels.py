@@ -1,6 +1,6 @@
 """Learning from labelers that vote 1, -1 or 0 (no opinion), without any true label.
 
-Both steps work on a table of distinct cases with their counts, whose size doesn't depend on the corpus.
+Both steps work on a bounded table of distinct cases with their weights.
 """
 
 from __future__ import annotations
@@ -14,26 +14,32 @@ _PRIOR_RELIABILITY, _PRIOR_VOTES = 0.85, 20.0
 _RELIABILITY_RANGE = (0.55, 0.99)
 
 _MAX_STEPS = 200
+_DESCENT_STEPS, _MOMENTUM = 150, 0.9
 
 
-def _log_odds(probability):
+def log_odds(probability):
     return np.log(probability / (1 - probability))
 
 
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(log_odds / 2)) / 2
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(logits / 2)) / 2
 
 
 def posterior(votes: np.ndarray, reliabilities: np.ndarray, base_rate: float) -> np.ndarray:
     """The probability that each case is positive, if labelers err independently."""
-    return _sigmoid(_log_odds(base_rate) + votes @ _log_odds(reliabilities))
+    return _sigmoid(log_odds(base_rate) + votes @ log_odds(reliabilities))
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, base_rate: float) -> np.ndarray:
-    """How often each labeler is right when it votes, by expectation-maximisation (Dawid and Skene, 1979)."""
-    reliabilities = np.full(votes.shape[1], _PRIOR_RELIABILITY)
+    """How often each labeler is right when it votes, by expectation-maximisation (Dawid and Skene, 1979).
+
+    The share of positives among the cases with votes is estimated along, starting from ``base_rate``.
+    """
+    reliabilities, share = np.full(votes.shape[1], _PRIOR_RELIABILITY), base_rate
+    counts = counts * votes.any(axis=1)
     for _ in range(_MAX_STEPS):
-        positive = posterior(votes, reliabilities, base_rate)[:, None]
+        positive = posterior(votes, reliabilities, share)[:, None]
+        share = (counts @ positive[:, 0] + base_rate * _PRIOR_VOTES) / (counts.sum() + _PRIOR_VOTES)
         right = counts @ (positive * (votes > 0) + (1 - positive) * (votes < 0))
         updated = (right + _PRIOR_RELIABILITY * _PRIOR_VOTES) / (counts @ (votes != 0) + _PRIOR_VOTES)
         previous, reliabilities = reliabilities, np.clip(updated, *_RELIABILITY_RANGE)
@@ -42,15 +48,20 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, base_rate: flo
     return reliabilities
 
 
-def fit_logistic(features: np.ndarray, targets: np.ndarray, counts: np.ndarray, penalty: float = 0.01) -> np.ndarray:
-    """The weights of a ridge-penalised logistic regression on probabilities, by Newton's method."""
-    weights = np.zeros(features.shape[1])
-    for _ in range(_MAX_STEPS):
-        predicted = _sigmoid(features @ weights)
-        gradient = features.T @ (counts * (predicted - targets)) + penalty * weights
-        curvature = (features.T * (counts * predicted * (1 - predicted))) @ features + penalty * np.eye(len(weights))
-        step = np.linalg.solve(curvature, gradient)
-        weights -= step / max(1.0, np.abs(step).max())
-        if np.abs(step).max() < 1e-9:
-            break
+def fit_logistic(
+    features: np.ndarray, n_features: int, targets: np.ndarray, counts: np.ndarray, offsets: np.ndarray, penalty: float
+) -> np.ndarray:
+    """The weights of a ridge-penalised logistic regression whose log odds start from ``offsets``.
+
+    A case is a row of the numbers of the features that it has. Each weight moves against its gradient, with
+    momentum, in steps of the inverse of a bound on its curvature, so rare features are learned as fast as common ones.
+    """
+    numbers, per_case = features.ravel(), features.shape[1]
+    curvature = np.bincount(numbers, np.repeat(counts, per_case), n_features) * per_case / 4 + penalty
+    weights, speed = np.zeros(n_features), np.zeros(n_features)
+    for _ in range(_DESCENT_STEPS):
+        errors = counts * (_sigmoid(offsets + weights[features].sum(axis=1)) - targets)
+        gradient = np.bincount(numbers, np.repeat(errors, per_case), n_features) + penalty * weights
+        speed = _MOMENTUM * speed - gradient / curvature
+        weights += speed
     return weights

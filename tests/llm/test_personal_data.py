@@ -4,11 +4,13 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lakedock.llm import weak_labels
-from lakedock.llm.personal_data import find_personal_data, redact_personal_data
+from lakedock.llm.personal_data import find_personal_data, fit_span_classifier, proposals, redact_personal_data
+from lakedock.sources.readers import listed_rows
 from tests.llm import plain
-from tests.llm.support import by_id, documents, odd_documents, runs_python
+from tests.llm.support import by_id, documents, odd_documents, prose, runs_python
 from tests.support import bag
 
 PARTS = [*"..  --+@()_é😀\n", "1", "25", "256", "007", "4111", "1111", "4111111111111111", "1.2.3.", "a", "b.co", "+1 "]
@@ -23,9 +25,38 @@ def test_reliabilities_are_recovered_without_labels():
 
 
 def test_logistic_weights_are_recovered_from_soft_labels():
-    features, truth = np.random.default_rng(0).normal(size=(200, 3)), np.array([4.0, -2.0, 0.0])
-    targets = 1 / (1 + np.exp(-features @ truth))
-    assert weak_labels.fit_logistic(features, targets, np.full(200, 1e6)) == pytest.approx(truth, abs=1e-3)
+    features, truth = np.random.default_rng(0).integers(3, size=(200, 2)), np.array([2.0, -1.0, 0.0])
+    targets = 1 / (1 + np.exp(-truth[features].sum(axis=1) + 0.5))
+    fitted = weak_labels.fit_logistic(features, 4, targets, np.full(200, 1e6), np.full(200, -0.5), penalty=0.01)
+    assert fitted == pytest.approx([*truth, 0], abs=1e-3)
+
+
+def test_unseen_names_on_which_every_labeler_abstains_are_found_by_what_surrounds_them(spark):
+    rng = random.Random(7)
+    lead_ins = {True: ["spoke with", "thanks to", "painted by"], False: ["flew into", "south of", "stayed in"]}
+
+    def mention(number, known_word):
+        is_person, words = number % 2 == 0, [f"Z{prose(rng, 1, 'fr')}q" for _ in range(2)]
+        if known_word:
+            words[0 if is_person else 1] = rng.choice(["Quorla", "Brindle"] if is_person else ["Harbour", "Ridge"])
+        return f"{prose(rng, 4)} {rng.choice(lead_ins[is_person])} {' '.join(words)} {prose(rng, 3)}"
+
+    entries = {"QUORLA": True, "brindle": True, "Harbour": False, "Ridge": False}
+    rows = [("name", *entry) for entry in entries.items()]
+    gazetteer = listed_rows(spark, rows, "kind string, entry string, is_personal boolean")
+    training = documents(spark, {n: mention(n, known_word=n % 3 == 0) for n in range(1200)})
+    proposed = proposals(F.col("text")).alias("proposals")
+    classifier = fit_span_classifier(training.select(proposed), gazetteer)
+
+    held_out = documents(spark, {n: mention(n, known_word=False) for n in range(400)})
+    found = [row.doc_id for row in held_out.where(F.size(classifier.accepted(proposed)) > 0).collect()]
+    n_people = sum(doc_id % 2 == 0 for doc_id in found)
+    assert n_people >= 0.95 * 200 and n_people >= 0.95 * len(found)
+
+
+def test_without_votes_a_span_has_its_base_rate_and_a_score_at_the_threshold_counts(spark):
+    (row,) = find_personal_data(documents(spark, {1: "the Quiet Mountain"}), threshold=0.25).collect()
+    assert row.spans == [(4, 18, "name", False, 0.25)]
 
 
 def test_base_spans_equal_a_plain_scan(spark):
