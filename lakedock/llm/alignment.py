@@ -6,23 +6,24 @@ of A and one of B whose bytes overlap, and a pair of ids has a *count*: the docu
 
 A task works on Arrow arrays. It flattens the lists of ids, sums the tokens' sizes up within each document, and
 joins the two sides on document and end. Every overlap ends where one of its tokens does, so each row of that outer
-join is one link, and the matched rows close the groups. The corpus is read twice, to count and to look up, since
-its links are several times larger than its text; only counts by pair are shuffled.
+join is one link, and the matched rows close the groups. That is the costly step, so store the result of
+``align_tokens`` before ``count_links`` and ``with_link_support`` read it. Only counts by pair are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import accumulate, islice, pairwise, starmap
+from itertools import accumulate, chain, islice, pairwise, starmap
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakedock.llm.corpus import text_or_empty
 from lakedock.llm.pieces import PieceTokenizer, default_piece_model
@@ -30,18 +31,19 @@ from lakedock.llm.tokens import BatchTokenizer, WordByWord, default_tokenizer, o
 from lakedock.llm.words import cut_bytes, flat_bytes, in_chunks
 from lakedock.session import materialize
 
-_COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
-_ALIGNED = (
-    f"doc_id bigint, {', '.join(f'{name} bigint' for name in _COUNTS)}, groups string, "
-    "rare array<struct<pair:bigint,n_links:bigint>>"
+_ALIGNED = pa.schema(
+    dict.fromkeys(["doc_id", "n_a", "n_b", "n_groups", "n_links"], pa.int64())
+    | {"groups": pa.string(), "pairs": pa.list_(pa.int64()), "times_linked": pa.list_(pa.int64())}
 )
+_LINKS = pa.schema({"doc": pa.int64(), "pair": pa.int64(), "a_ends": pa.bool_(), "b_ends": pa.bool_()})
+_SUPPORT = ("n_best", "count_sum")
 
 # Tokens are joined in windows whose hash tables fit the processor's cache. However long a text is, the links of only
 # so many windows are held at once.
 _WINDOW_BYTES, _WINDOWS_AT_ONCE = 2**17, 16
 
-# A task passes its counts on whenever it has this many.
-_PARTIAL_COUNTS = 2**20
+# The pairs of so many documents are looked up at once.
+_ROWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -151,43 +153,59 @@ def _grouped(table: pa.Table, keys: list[str], **sums: str | None) -> pa.Table:
     return table.group_by(keys, use_threads=False).aggregate(aggregates).rename_columns([*keys, *sums])
 
 
-def _on_workers(spark: SparkSession, tokenizers: TokenizerPair | None) -> Callable[[], _Aligner]:
+def _by_doc(table: pa.Table, n_docs: int, *names: str) -> list[pa.ListArray]:
+    """Columns of a ``table`` that is ordered by ``doc``, as a list for each."""
+    offsets = np.searchsorted(table["doc"].to_numpy(), np.arange(n_docs + 1))
+    return [pa.ListArray.from_arrays(offsets, table[name].combine_chunks()) for name in names]
+
+
+def _aligned(texts: pa.RecordBatch, aligner: _Aligner) -> pa.RecordBatch:
+    chunk, n_docs = _Chunk(aligner, texts["text"]), len(texts)
+    ends, held, n_groups, n_links = [], [], 0, 0
+    for links in chain([_LINKS.empty_table()], chunk.links()):
+        ends.append(links.select(["a_ends", "b_ends"]))
+        held.append(_grouped(links, ["doc", "pair"], times=None))
+        n_groups += np.bincount(links["doc"].filter(pc.and_(*ends[-1].columns)), minlength=n_docs)
+        n_links += np.bincount(links["doc"], minlength=n_docs)
+    held = held[-1] if len(held) <= 2 else _grouped(pa.concat_tables(held), ["doc", "pair"], times="times")
+    sizes = [*(np.diff(ids.offsets).astype(np.int64) for ids in chunk.ids), n_groups, n_links]
+    listed = _by_doc(held.sort_by("doc"), n_docs, "pair", "times")
+    return pa.record_batch([texts["doc_id"], *sizes, chunk.written(pa.concat_tables(ends)), *listed], _ALIGNED)
+
+
+def align_tokens(docs: DataFrame, tokenizers: TokenizerPair | None = None) -> DataFrame:
+    """For every row of ``docs``: ``doc_id``, its ``groups``, its links, and how many there are of each.
+
+    ``groups`` is text such as ``a1,a2|b1;a3|b2,b3``, which ``token_groups`` turns into rows. ``n_a`` and ``n_b``
+    count the tokens, and ``n_groups`` and ``n_links`` those. ``pairs`` are the distinct linked ids, each as
+    ``a_id * 2**32 + b_id``, and ``times_linked`` says how often the text links them.
+
+    A text that is null or empty, or that one side's tokens don't spell exactly, has no tokens: zeros and empty
+    ``groups``. The strings of special tokens are plain text. A null id stays null, and each of repeated rows is a
+    document. A text of any length is taken whole, other columns are ignored, and an empty table gives an empty result.
+    """
     paths = tokenizers or TokenizerPair()
-    return once_per_worker(spark, _Aligner, Path(paths.a).read_text(encoding="utf-8"), Path(paths.b).read_bytes())
+    vocabularies = Path(paths.a).read_text(encoding="utf-8"), Path(paths.b).read_bytes()
+    aligner = once_per_worker(docs.sparkSession, _Aligner, *vocabularies)
 
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_aligned(chunk, aligner()) for chunk in in_chunks(batches))
 
-def _packed_pair() -> Column:
-    return (F.shiftleft(F.col("a_id").cast("bigint"), 32) + F.col("b_id")).alias("pair")
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    return texts.mapInArrow(align, from_arrow_schema(_ALIGNED))
 
 
-def count_links(docs: DataFrame, tokenizers: TokenizerPair | None = None) -> DataFrame:
+def count_links(aligned: DataFrame) -> DataFrame:
     """The stored table of all linked ids: ``a_id``, ``b_id``, their ``n_docs``, and whether that ``is_best``.
 
-    A pair is best if no other of its ``a_id`` is linked in more documents, so ties are all best. Texts are taken
-    as by ``align_tokens``, and each of repeated rows counts.
+    A pair is best if no other of its ``a_id`` is linked in more documents, so ties are all best.
     """
-    return _count_links(docs, _on_workers(docs.sparkSession, tokenizers))
-
-
-def _count_links(docs: DataFrame, aligner: Callable[[], _Aligner]) -> DataFrame:
-    def chunk_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        for chunk in in_chunks(batches):
-            held = [_grouped(links, ["doc", "pair"]) for links in _Chunk(aligner(), chunk["text"]).links()]
-            if len(held) > 1:
-                held = [_grouped(pa.concat_tables(held), ["doc", "pair"])]
-            yield from (_grouped(pairs, ["pair"], n_docs=None) for pairs in held)
-
-    def task_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pile = []
-        for counts in chunk_counts(batches):
-            pile.append(counts)
-            if sum(map(len, pile)) > _PARTIAL_COUNTS:
-                yield from _grouped(pa.concat_tables(pile), ["pair"], n_docs="n_docs").to_batches()
-                pile = []
-        if pile:
-            yield from _grouped(pa.concat_tables(pile), ["pair"], n_docs="n_docs").to_batches()
-
-    partial = docs.select(text_or_empty().alias("text")).mapInArrow(task_counts, "pair bigint, n_docs bigint")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _grouped(pa.table({"pair": pc.list_flatten(batch["pairs"])}), ["pair"], n_docs=None).to_batches()
+
+    partial = aligned.select("pairs").mapInArrow(count, "pair bigint, n_docs bigint")
     ids = F.shiftright("pair", 32).cast("int").alias("a_id"), (F.col("pair") % 2**32).cast("int").alias("b_id")
     counts = partial.groupBy(*ids).agg(F.sum("n_docs").alias("n_docs"))
     # An id of A has at most a row for each id of B, however large the corpus.
@@ -202,86 +220,53 @@ def _least_frequent_sent(counts: DataFrame, max_pairs: int) -> int:
     return next((2**n_bits for (n_bits, _), n_pairs in zip(classes, n_reaching) if n_pairs > max_pairs), 1)
 
 
-def _looked_up(links: pa.Table, known: pa.RecordBatch) -> pa.Table:
-    """``links`` with ``n_docs`` and ``is_best`` from the ``known`` pairs, which are sorted; null for other pairs."""
-    pairs, keys = links["pair"].combine_chunks().dictionary_encode(), known["pair"].to_numpy()
-    wanted = pairs.dictionary.to_numpy()
-    at = np.searchsorted(keys, wanted)
-    rows = pa.array(at, mask=np.searchsorted(keys, wanted, "right") == at)
-    found = known.select(["n_docs", "is_best"]).take(rows).take(pairs.indices)
-    return links.append_column("n_docs", found["n_docs"]).append_column("is_best", found["is_best"])
-
-
-def _aligned(texts: pa.RecordBatch, aligner: _Aligner, known: pa.RecordBatch) -> pa.RecordBatch:
-    chunk = _Chunk(aligner, texts["text"])
-    counts = {name: np.zeros(len(texts), np.int64) for name in _COUNTS}
-    counts["n_a"][:], counts["n_b"][:] = (np.diff(ids.offsets) for ids in chunk.ids)
-    ends = [pa.schema({"a_ends": pa.bool_(), "b_ends": pa.bool_()}).empty_table()]
-    rare = [pa.schema({"doc": pa.int64(), "pair": pa.int64(), "n_links": pa.int64()}).empty_table()]
-    for links in chunk.links():
-        links = _looked_up(links, known).append_column("closes", pc.and_(links["a_ends"], links["b_ends"]))
-        sums = _grouped(links, ["doc"], n_groups="closes", n_links=None, n_best="is_best", count_sum="n_docs")
-        for name in sums.column_names[1:]:
-            counts[name][sums["doc"].to_numpy()] += sums[name].fill_null(0).cast(pa.int64()).to_numpy()
-        ends.append(links.select(["a_ends", "b_ends"]))
-        rare.append(_grouped(links.filter(links["n_docs"].is_null()), ["doc", "pair"], n_links=None))
-
-    rare = pa.concat_tables(rare).sort_by("doc")
-    first_rare = np.searchsorted(rare["doc"].to_numpy(), np.arange(len(texts) + 1))
-    fields = {name: rare[name].combine_chunks() for name in ("pair", "n_links")}
-    listed = pa.ListArray.from_arrays(first_rare, pa.record_batch(fields).to_struct_array())
-    groups = chunk.written(pa.concat_tables(ends))
-    return pa.record_batch({"doc_id": texts["doc_id"], **counts, "groups": groups, "rare": listed})
-
-
-def _with_rare_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add the links that the tasks could not look up. Their pairs are in few documents, so none crowds the join."""
-    aligned = materialize(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned")
-    rare = aligned.select("row", F.inline("rare")).join(counts.select(_packed_pair(), "n_docs", "is_best"), "pair")
-    weights = {"n_best": F.col("is_best").cast("bigint"), "count_sum": F.col("n_docs")}
-    sums = (F.sum(F.col("n_links") * weight).alias(f"rare_{name}") for name, weight in weights.items())
-    totals = {name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in weights}
-    return aligned.join(rare.groupBy("row").agg(*sums), "row", "left").withColumns(totals)
-
-
-def align_tokens(
-    docs: DataFrame,
-    tokenizers: TokenizerPair | None = None,
-    counts: DataFrame | None = None,
-    *,
-    keep_of_groups: Callable[[Column], Column] = lambda groups: groups,
-    max_broadcast_pairs: int = 2_000_000,
-) -> DataFrame:
-    """For every row of ``docs``: ``doc_id``, its ``groups``, and how well the corpus supports its links.
+def _supported(rows: pa.RecordBatch, known: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """Add up the weights of the ``known`` pairs, which are sorted, and leave only the other pairs in ``rows``."""
+    pairs, times = (pc.list_flatten(rows[name]) for name in ("pairs", "times_linked"))
+    distinct = pairs.dictionary_encode()
+    first, end = (np.searchsorted(known["pair"], distinct.dictionary, side) for side in ("left", "right"))
+    found = pa.array(first, mask=first == end).take(distinct.indices)
+    weights = {name: pc.multiply(pc.take(known[name], found), times) for name in _SUPPORT}
+    links = pa.table({"doc": pc.list_parent_indices(rows["pairs"]), "pair": pairs, "times": times, **weights})
 
-    ``groups`` is text such as ``a1,a2|b1;a3|b2,b3``, which ``token_groups`` turns into rows. ``n_a`` and ``n_b``
-    count the tokens, ``n_groups`` and ``n_links`` those, and ``n_best`` the links whose pair is best, ties included.
-    ``count_sum`` adds up the links' ``n_docs``. ``counts`` are those of ``count_links``, by default on ``docs``; a
-    pair that they lack counts 0. A caller that needs less than the groups, such as a digest, passes
-    ``keep_of_groups``, which is applied before anything is stored or shuffled.
+    sums = _grouped(links, ["doc"], **{name: name for name in _SUPPORT})
+    sums = sums.take(pc.index_in(np.arange(len(rows)), sums["doc"]))
+    rare = _by_doc(links.filter(found.is_null()), len(rows), "pair", "times")
+    support = [sums[name].fill_null(0).combine_chunks() for name in _SUPPORT]
+    return pa.record_batch([rows["own"], *rare, *support], [*rows.column_names, *_SUPPORT])
 
-    The most frequent pairs, at most ``max_broadcast_pairs`` of 17 bytes each, are sent to the tasks. Any others
-    are joined by a shuffle, so that bound doesn't change the result.
 
-    A text that is null or empty, or that one side's tokens don't spell exactly, has no tokens: zeros and empty
-    ``groups``. The strings of special tokens are plain text. A null id stays null, and each of repeated rows is a
-    document. A text of any length is taken whole, other columns are ignored, and an empty table gives an empty result.
+def _with_rare_links(supported: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add the pairs that the tasks could not look up. They are in few documents, so none crowds the join."""
+    supported = materialize(supported.withColumn("row", F.monotonically_increasing_id()), "supported")
+    links = F.arrays_zip(F.col("pairs").alias("pair"), "times_linked")
+    rare = supported.select("row", F.inline(links)).join(weights, "pair").groupBy("row")
+    rare = rare.agg(*(F.sum(F.col("times_linked") * F.col(name)).alias(f"rare_{name}") for name in _SUPPORT))
+    totals = {name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in _SUPPORT}
+    return supported.join(rare, "row", "left").withColumns(totals)
+
+
+def with_link_support(aligned: DataFrame, counts: DataFrame, max_broadcast_pairs: int = 1_500_000) -> DataFrame:
+    """The rows of ``align_tokens`` with, in place of their pairs, how well the ``count_links`` support their links.
+
+    ``n_best`` counts the links whose pair is best, and ``count_sum`` adds up the links' ``n_docs``. The counts may
+    be another corpus's; a pair that they lack counts 0. The most frequent pairs, at most ``max_broadcast_pairs``
+    of 24 bytes each, are sent to the tasks. Any others are joined by a shuffle, so that bound changes no result.
     """
-    spark = docs.sparkSession
-    aligner = _on_workers(spark, tokenizers)
-    counts = _count_links(docs, aligner) if counts is None else counts
+    pair = F.shiftleft(F.col("a_id").cast("bigint"), 32) + F.col("b_id")
+    weights = counts.select(pair, F.col("is_best").cast("bigint"), "n_docs").toDF("pair", *_SUPPORT)
     least = _least_frequent_sent(counts, max_broadcast_pairs)
-    frequent = counts.where(F.col("n_docs") >= least).select(_packed_pair(), "n_docs", "is_best").toArrow()
-    frequent = frequent.sort_by("pair")
-    known = spark.sparkContext.broadcast({name: frequent[name].combine_chunks() for name in frequent.column_names})
+    frequent = weights.where(F.col("count_sum") >= least).toArrow().sort_by("pair")
+    known = aligned.sparkSession.sparkContext.broadcast({name: frequent[name].to_numpy() for name in weights.columns})
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
-            yield _aligned(chunk, aligner(), pa.record_batch(known.value))
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                yield _supported(batch.slice(start, _ROWS_AT_ONCE), known.value)
 
-    aligned = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text")).mapInArrow(align, _ALIGNED)
-    aligned = aligned.withColumn("groups", keep_of_groups(F.col("groups")))
-    return (_with_rare_links(aligned, counts) if least > 1 else aligned).select("doc_id", *_COUNTS, "groups")
+    rows = aligned.select(F.struct("*").dropFields("pairs", "times_linked").alias("own"), "pairs", "times_linked")
+    supported = rows.mapInArrow(look_up, rows.withColumns(dict.fromkeys(_SUPPORT, F.lit(None).cast("bigint"))).schema)
+    return (_with_rare_links(supported, weights) if least > 1 else supported).select("own.*", *_SUPPORT)
 
 
 def token_groups(aligned: DataFrame) -> DataFrame:

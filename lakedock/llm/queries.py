@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakedock.llm import spans
-from lakedock.llm.alignment import align_tokens
+from lakedock.llm.alignment import align_tokens, count_links, with_link_support
 from lakedock.llm.corpus import read_corpus_table
 from lakedock.llm.decontamination import find_contamination
 from lakedock.llm.language import fit_language_model, identify_languages
@@ -22,6 +22,7 @@ from lakedock.llm.simhash import near_duplicate_groups
 from lakedock.llm.substrings import remove_repeats
 from lakedock.llm.urls import ALLOW, BLOCK, JUNK_RULES, UrlRule, judge_urls, rule_table
 from lakedock.llm.words import WORD
+from lakedock.session import materialize
 
 # The sites and sections that are decided by hand. They come before the general rules against junk.
 SITE_RULES = (
@@ -146,11 +147,11 @@ def run_summaries(docs: DataFrame) -> DataFrame:
 
 def token_alignments(spark: SparkSession, tables: str) -> DataFrame:
     """How each document's tokens in two vocabularies line up, with a digest of its groups."""
-
-    def digest(groups: Column) -> Column:
-        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
-
-    return align_tokens(_documents(spark, tables), keep_of_groups=digest).withColumnRenamed("groups", "groups_sha256")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = align_tokens(_documents(spark, tables)).withColumn("groups_sha256", digest).drop("groups")
+    aligned = materialize(aligned, "aligned")
+    counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return with_link_support(aligned, count_links(aligned)).select("doc_id", *counts, "groups_sha256")
 
 
 def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:

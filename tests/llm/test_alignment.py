@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from lakedock.llm.alignment import TokenizerPair, align_tokens, count_links, token_groups
+from lakedock.llm.alignment import TokenizerPair, align_tokens, count_links, token_groups, with_link_support
 from lakedock.llm.pieces import PieceTokenizer
 from lakedock.llm.queries import token_alignments
+from lakedock.session import materialize
 from tests.llm import plain
 from tests.llm.support import documents, odd_documents
 from tests.support import bag
@@ -59,7 +60,8 @@ def plain_alignments(rows):
                 groups[bisect_left(cuts, end)][side].append(str(token))
         owners = {(bisect_left(a_ends, at + 1), bisect_left(b_ends, at + 1)) for at in range(max(cuts, default=0))}
         written = ";".join("|".join(map(",".join, group)) for group in groups)
-        aligned.append(((doc_id, len(a_ids), len(b_ids), len(cuts)), [(a_ids[i], b_ids[j]) for i, j in owners], written))
+        links = [(a_ids[i], b_ids[j]) for i, j in owners]
+        aligned.append(((doc_id, len(a_ids), len(b_ids), len(cuts)), links, written))
     n_docs, best = Counter(pair for _, links, _ in aligned for pair in set(links)), defaultdict(int)
     for (a_id, _), n in n_docs.items():
         best[a_id] = max(best[a_id], n)
@@ -69,6 +71,12 @@ def plain_alignments(rows):
     )
 
 
+def alignments(docs, max_broadcast_pairs=10**6, counts=None):
+    aligned = materialize(align_tokens(docs), "aligned")
+    supported = with_link_support(aligned, counts or count_links(aligned), max_broadcast_pairs)
+    return supported.select(*supported.drop("groups").columns, "groups")
+
+
 def random_texts(n_texts, parts=PARTS):
     rng = random.Random(n_texts)
     return ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(n_texts)]
@@ -83,17 +91,17 @@ def test_batches_get_the_pieces_of_single_texts():
 @pytest.mark.parametrize(("max_broadcast_pairs", "window_bytes"), [(10**6, 10**6), (60, 7), (0, 100)])
 def test_alignments_equal_a_walk_over_the_bytes(spark, monkeypatch, max_broadcast_pairs, window_bytes):
     monkeypatch.setattr("lakedock.llm.alignment._WINDOW_BYTES", window_bytes)
-    monkeypatch.setattr("lakedock.llm.alignment._PARTIAL_COUNTS", window_bytes)
+    monkeypatch.setattr("lakedock.llm.alignment._ROWS_AT_ONCE", window_bytes)
     rows = list(enumerate([None, "the sign ▁ is lost", *random_texts(300), "=" * 500]))
-    assert bag(align_tokens(documents(spark, rows), max_broadcast_pairs=max_broadcast_pairs)) == plain_alignments(rows)
+    assert bag(alignments(documents(spark, rows), max_broadcast_pairs)) == plain_alignments(rows)
 
 
 def test_tied_pairs_are_all_best_and_counts_may_come_from_another_corpus(spark):
-    counts = count_links(documents(spark, {1: "12 12", 2: "12"}))
+    counts = count_links(align_tokens(documents(spark, {1: "12 12", 2: "12"})))
     (twelve,), digits = (side[0] for side in plain_tokens("12"))
     assert bag(counts) == {(twelve, b_id, 2, True): 1 for b_id in digits} and len(digits) == 3
 
-    aligned = align_tokens(documents(spark, {1: "12 the", 2: None}), counts=counts)
+    aligned = alignments(documents(spark, {1: "12 the", 2: None}), counts=counts)
     assert bag(aligned.drop("groups")) == {(1, 2, 4, 2, 4, 3, 6): 1, (2, 0, 0, 0, 0, 0, 0): 1}
     the = [side[0] for side in plain_tokens("the")]
     assert sorted(token_groups(aligned).collect()) == [(1, 0, [twelve], digits), (1, 1, *the)]
@@ -102,14 +110,14 @@ def test_tied_pairs_are_all_best_and_counts_may_come_from_another_corpus(spark):
 @pytest.mark.parametrize("max_broadcast_pairs", [10**6, 0])
 def test_odd_rows_and_an_empty_table(spark, max_broadcast_pairs):
     docs = odd_documents(spark)
-    assert bag(align_tokens(docs, max_broadcast_pairs=max_broadcast_pairs)) == plain_alignments(docs.collect())
-    assert align_tokens(documents(spark, {}), max_broadcast_pairs=max_broadcast_pairs).isEmpty()
+    assert bag(alignments(docs, max_broadcast_pairs)) == plain_alignments(docs.collect())
+    assert alignments(documents(spark, {}), max_broadcast_pairs).isEmpty()
 
 
 def test_a_text_of_twenty_megabytes(spark):
     phrase, times = "international understanding 12", 650_000
     ((_, *counts, groups),) = plain_alignments([(1, phrase)])
-    aligned = align_tokens(documents(spark, {1: " ".join([phrase] * times)}), keep_of_groups=F.length)
+    aligned = alignments(documents(spark, {1: " ".join([phrase] * times)})).withColumn("groups", F.length("groups"))
     assert bag(aligned) == {(1, *(times * n for n in counts), times * (len(groups) + 1) - 1): 1}
 
 
