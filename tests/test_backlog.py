@@ -64,7 +64,8 @@ def test_a_preview_changes_nothing(spark, lake):
     put(lake.ingress, "shop/stock.csv", "image\n")
     put(lake.archive, f"shop/{timestamped('done')}", "")
     before = files_under(os.path.dirname(lake.ingress))
-    assert bag(preview_launch(spark, lake).select("n_bytes", "status")) == {(6, "ok"): 1, (0, "skipped"): 1, (6, "failed"): 1}
+    files = preview_launch(spark, lake).select("n_bytes", "status")
+    assert bag(files) == {(6, "ok"): 1, (0, "skipped"): 1, (6, "failed"): 1}
     assert files_under(os.path.dirname(lake.ingress)) == before
 
 

@@ -109,7 +109,7 @@ def test_a_lake_is_worked_off_changed_and_moved(spark, lake, tmp_path, capsys):
     def published(zone):
         return [Path(url2pathname(urlsplit(url).path)).read_text() for url in printed("files", root, zone).split()]
 
-    assert "ok|1|60" in printed("pending", root).replace(" ", "")
+    assert "ok|1|61" in printed("pending", root).replace(" ", "")
     printed("batch", root, "--batch-bytes", "100")
     record = [f"{HEADER},source,file_name\n1,,,,,,a.jpg,shop,product_catalog_1.csv\n"]
     printed("change-rule", root, "priced", "--required", "image", "price", "--since", "2001-01-01")

@@ -62,6 +62,6 @@ def test_equally_wide_files_with_different_headers_share_one_scan_and_no_shuffle
     put(tmp_path, "a/1.csv", catalog_file(("1", "x")))
     put(tmp_path, "b/2.csv", "image,a,b,c,d,e,f\nx,A\n")
     files = spark.createDataFrame(inspected(list_files(spark, str(tmp_path))).toArrow())
-    plan = plan_of(with_rows_of(files, Feed(), lambda rows: rows))
+    plan = plan_of(with_rows_of(files, Feed(), lambda rows: rows).result)
     assert plan.count("FileScan csv") == 1
     assert "Exchange hashpartitioning" not in plan and "Python" not in plan
