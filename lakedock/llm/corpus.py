@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakedock.session import materialize_measured
 from lakedock.sources import storage
 from lakedock.sources.tables import table_path
 
@@ -18,6 +19,9 @@ KEY = ["doc", "tie"]
 _SMALL_FILE_BYTES = 64 * 2**20
 _LAST_ID = 2**63 - 1
 
+# So many keys of 16 bytes are broadcast, or else a filter of as many 64-bit words.
+_MAX_BROADCAST_ROWS = 4_000_000
+
 
 def read_corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """A table from a folder of tables. A lone small file, which one task would read, is dealt out to all cores."""
@@ -49,6 +53,40 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *key_columns())
 
 
+def with_bloom_test(rows: DataFrame, wanted: DataFrame, code: Column, n_cells: int) -> DataFrame:
+    """Add ``may_match``: true for the rows whose 64-bit ``code`` is that of a ``wanted`` row, and for few others.
+
+    The filter is broadcast, and has at most ``n_cells`` words of 64 bits however many rows are wanted.
+    """
+    cell = F.pmod(F.shiftright(code, 18), n_cells).alias("_cell")
+    places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    ones = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), ones)
+    cells = wanted.groupBy(cell).agg(F.bit_or(bits).alias("_bits"))
+    tested = rows.select("*", cell).join(F.broadcast(cells), "_cell", "left")
+    return tested.withColumn("may_match", F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)).drop("_cell", "_bits")
+
+
+def without_keys(docs: DataFrame, dropped: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """The rows of ``docs`` whose ``KEY`` is not among the ``dropped``, and only one of each that is ``repeated``.
+
+    ``repeated``, if given, must have every kept key that has several rows. Few keys are broadcast, and of many a
+    Bloom filter is. Either way the rows of all other keys pass unshuffled, but for the filter's false matches.
+    """
+    decided = dropped.select(*KEY, F.lit(True).alias("goes"))
+    if repeated is not None:
+        decided = decided.union(repeated.select(*KEY, F.lit(False)))
+    decided, found = materialize_measured(decided, "decided", n=F.count("*"), n_repeated=F.count_if(~F.col("goes")))
+    rows = keyed_rows(docs)
+    if found["n"] <= _MAX_BROADCAST_ROWS and not found["n_repeated"]:
+        return rows.join(F.broadcast(decided), KEY, "left_anti").select("row.*")
+    rows = with_bloom_test(rows, decided, F.xxhash64(*KEY), _MAX_BROADCAST_ROWS)
+    kept = rows.where("may_match").join(decided.where("goes"), KEY, "left_anti")
+    if found["n_repeated"]:
+        kept = kept.dropDuplicates(KEY)
+    return rows.where(~F.col("may_match")).select("row.*").union(kept.select("row.*"))
+
+
 def left_join_nulls_equal(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the other columns of ``lookup`` to ``rows``, by ``keys`` in which null equals null."""
     renamed = {name: f"_lookup_{name}" for name in keys}

@@ -14,7 +14,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakedock.llm.corpus import KEY, keyed_rows, keyed_texts, text_or_empty
+from lakedock.llm.corpus import KEY, keyed_texts, text_or_empty, with_bloom_test, without_keys
 from lakedock.llm.spans import let
 from lakedock.session import Scratch, materialize, materialize_measured
 
@@ -89,7 +89,8 @@ def _with_seeds(pieces: DataFrame, masks: list[str]) -> DataFrame:
     )
     # Naming the words here makes generated code cut a piece once, and not once for each position.
     positions = F.sequence("first", F.least("last", F.size("words")))
-    return pieces.withColumn("at", F.explode(positions)).select("*", F.posexplode(F.array(*hashes)).alias("mask", "seed"))
+    placed = pieces.withColumn("at", F.explode(positions))
+    return placed.select("*", F.posexplode(F.array(*hashes)).alias("mask", "seed"))
 
 
 def _narrowed(seeded: DataFrame, seeds: Seeds) -> DataFrame:
@@ -114,7 +115,7 @@ def _verified_starts(ours: Column, theirs: Column, window: Column, seeds: Seeds)
 
 
 def _index(items: DataFrame, masks_of_window: dict[int, tuple[str, ...]], masks: list[str], seeds: Seeds) -> DataFrame:
-    """Each ``seed`` with its ``piece`` and ``item_at``. Of places with equal words around them the least item's stays."""
+    """Each ``seed`` with its ``piece`` and ``item_at``. Of places with equal surroundings the least item's stays."""
     is_used = F.lit(False)
     for window, own in masks_of_window.items():
         is_used |= (F.col("window") == window) & F.col("mask").isin(list(map(masks.index, own)))
@@ -125,14 +126,6 @@ def _index(items: DataFrame, masks_of_window: dict[int, tuple[str, ...]], masks:
     return alike.agg(F.min("place").alias("place")).select("seed", "place.piece", "place.item_at")
 
 
-def _sifted(corpus: DataFrame, index: DataFrame, n_cells: int) -> DataFrame:
-    """The seeds that pass a Bloom filter of the index's. It is a table of at most ``n_cells`` words of 64 bits."""
-    cell = F.pmod(F.shiftright("seed", 18), n_cells).alias("cell")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (0, 6, 12)))
-    sieve = index.groupBy(cell).agg(F.bit_or(bits).alias("bits"))
-    return corpus.select("*", cell).join(F.broadcast(sieve), "cell").where(F.col("bits").bitwiseAND(bits) == bits)
-
-
 def _windows(hits: DataFrame, max_lead: int, seeds: Seeds) -> DataFrame:
     """The verified windows that start up to ``max_lead`` words before a hit, each with the least item that it fits."""
     lead = F.least("at", "item_at", F.lit(max_lead))
@@ -185,7 +178,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds, max_broadcast
             index, contents = F.broadcast(index), F.broadcast(contents)
         else:
             index = materialize(index, "index")
-            corpus = _narrowed(_sifted(corpus, index, max(1, max_broadcast_bytes // 16)), seeds)
+            tested = with_bloom_test(corpus, index, F.col("seed"), max(1, max_broadcast_bytes // 16))
+            corpus = _narrowed(tested.where("may_match"), seeds)
         max_lead = max(window - len(mask) for window, own in masks_of_window.items() for mask in own)
         stretches = _merged(_windows(corpus.join(index, "seed").join(contents, "piece"), max_lead, seeds))
         overlaps = F.sort_array(F.collect_list(F.struct("start", "end", "item_id"))).alias("overlaps")
@@ -218,5 +212,4 @@ def decontaminate(
     docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds(), max_broadcast_bytes: int = 2**27
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_contamination`` finds nothing."""
-    contaminated = _overlaps(docs, benchmark, seeds, max_broadcast_bytes).select(*KEY)
-    return keyed_rows(docs).join(contaminated, KEY, "left_anti").select("row.*")
+    return without_keys(docs, _overlaps(docs, benchmark, seeds, max_broadcast_bytes))

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakedock.llm.corpus import KEY, keyed_rows, keyed_texts
+from lakedock.llm.corpus import KEY, keyed_texts, without_keys
 from lakedock.llm.hamming_trie import hamming_links
 from lakedock.llm.words import Words, in_chunks, ranges
 from lakedock.operators.components import connected_components
@@ -85,5 +85,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """One row of ``docs``, unchanged, from each of the ``near_duplicate_groups``: that with the smallest id."""
-    leaders = _groups(_fingerprinted(docs, shingle_words), max_distance).select("leader.doc", "leader.tie").distinct()
-    return keyed_rows(docs).join(leaders.hint("merge"), KEY, "left_semi").dropDuplicates(KEY).select("row.*")
+    with Scratch(docs.sparkSession) as scratch:
+        fingerprinted = materialize(_fingerprinted(docs, shingle_words), "fingerprints")
+        leads = (F.struct(*KEY) == F.col("leader").dropFields("doc_id")).alias("leads")
+        keys = fingerprinted.join(_groups(fingerprinted, max_distance), "fingerprint").groupBy(*KEY, leads).count()
+        keys = scratch.keep(keys.where(~F.col("leads") | (F.col("count") > 1)), "surplus")
+    return without_keys(docs, keys.where(~F.col("leads")), keys.where("leads"))

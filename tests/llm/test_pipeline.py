@@ -51,8 +51,8 @@ def test_each_stage_takes_odd_rows_and_an_empty_table(spark, tables, stage):
     if name == "packing":
         assert result.where("start = 0").count() == docs.count()
     else:
-        # The first three texts have no words, and so the same fingerprint; the row with both null is the fourth.
-        unique = docs.where("coalesce(doc_id NOT IN (1, 2), text IS NOT NULL)").distinct()
+        # Texts without words are copies of document 0, and the other row without an id is one of document 50.
+        unique = docs.where("doc_id NOT IN (1, 2)").distinct()
         kept = {"language": docs.where(docs.text.rlike(r"\p{L}")), "near_duplicates": unique}.get(name, docs)
         assert result.dtypes == docs.dtypes and bag(result) == bag(kept)
     assert apply(spark, documents(spark, {}), tables).isEmpty()
