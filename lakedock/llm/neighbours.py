@@ -116,7 +116,8 @@ class NeighbourIndex:
         """
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}")
-        asked = self._probing(_usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding")), k, n_probes)
+        queries = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+        asked = self._probing(queries, k, n_probes)
         # A partition that is crowded next to the others is split even if one task could hold it.
         even_rows = min(block_rows, max(_MIN_BLOCK_ROWS, 2 * int(self.sizes.mean())))
         row_blocks = self.rows.groupBy("partition").agg(F.ceil(F.count("*") / even_rows).alias("n_row_blocks"))
@@ -190,7 +191,7 @@ def build_index(
     def most_probable(some: np.ndarray) -> pa.ListArray:
         return pa.ListArray.from_arrays(np.arange(len(some) + 1), router.logits(some).argmax(axis=1).astype(np.int32))
 
-    filed = _routed(rows, router, most_probable).select("vec_id", "embedding", F.explode("partitions").alias("partition"))
+    filed = _routed(rows, router, most_probable).withColumn("partition", F.explode("partitions")).drop("partitions")
     filed, sizes = materialize(filed, "index"), np.zeros(router.n_partitions, np.int64)
     for partition, size in filed.where(F.col("partition") >= 0).groupBy("partition").count().collect():
         sizes[partition] = size

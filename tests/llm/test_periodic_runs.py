@@ -39,7 +39,8 @@ def test_runs_equal_a_trial_of_every_period(min_length, monkeypatch):
     for texts in [rich_in_runs, [[]], *(random_texts(rng) for _ in range(150))]:
         words, first = flat(texts)
         start, end, period = runs_of(words, first, min_length)
-        expected = [(at + a, n, p) for text, at in zip(texts, first) for a, n, p in plain.periodic_runs(text, min_length)]
+        own_runs = (plain.periodic_runs(text, min_length) for text in texts)
+        expected = [(offset + at, *rest) for runs, offset in zip(own_runs, first) for at, *rest in runs]
         assert list(zip(start, end - start, period)) == expected
 
 

@@ -21,7 +21,8 @@ def test_a_quarter_of_outliers_does_not_move_the_estimate_and_equal_points_have_
     rng, scatter = np.random.default_rng(0), np.array([[1, 0.8, 0], [0.8, 1, 0], [0, 0, 4]])
     points = np.vstack([rng.multivariate_normal([1, 2, 3], scatter, 6000), rng.normal([4, -1, 3], 0.1, (2000, 3))])
     equal, mixed = sorted(GroupedMcd(clouds(spark, mixed=points, equal=np.ones((5, 3))), 3, 0.7).reweighted().collect())
-    assert mixed.center == pytest.approx([1, 2, 3], abs=0.1) and mixed.scatter == pytest.approx(scatter.ravel(), abs=0.3)
+    assert mixed.center == pytest.approx([1, 2, 3], abs=0.1)
+    assert mixed.scatter == pytest.approx(scatter.ravel(), abs=0.3)
     assert equal.center == [1, 1, 1]
     for row in (equal, mixed):
         assert np.reshape(row.scatter, (3, 3)) @ np.reshape(row.precision, (3, 3)) == pytest.approx(np.eye(3), abs=1e-9)
