@@ -102,7 +102,7 @@ class GroupedMcd:
         self._moments = F.count("*").alias("n"), center.alias("center"), F.array(*covariances).alias("scatter")
 
     def raw(self) -> DataFrame:
-        """Per ``group``: the ``center``, ``scatter`` and ``precision`` of the ``n`` points with the least determinant."""
+        """Per ``group``: the ``center``, ``scatter`` and ``precision`` of the ``n`` points of least determinant."""
         searches, steps = self._starts(), []
         is_falling = F.col("earlier") - F.col("log_determinant") > self._tolerance
         nearest = F.percentile_approx(self._distance, self._support).alias("reach")
@@ -111,9 +111,11 @@ class GroupedMcd:
             bounded = materialize(searches.join(reaches, _SEARCH), "reaches")
             step, found = materialize_measured(self._within(bounded), "step", n_falling=F.count_if(is_falling))
             steps.append(step)
-            searches = (_best(step, 1 + self._n_starts // 5) if number == 2 else step).where(is_falling)
             if not found["n_falling"]:
                 break
+            if number == 2:
+                step = materialize(_best(step, 1 + self._n_starts // 5), "best")
+            searches = step.where(is_falling)
         return _best(reduce(DataFrame.union, steps), 1)
 
     def reweighted(self) -> DataFrame:

@@ -122,7 +122,7 @@ def _vector() -> Column:
 
 
 def _norms(sound: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per ``group``: the ``center`` and ``precision`` of its estimate, averaged with its language's by their weights."""
+    """Per ``group``: the ``center`` and ``precision`` of a weighted mean of its estimate and its language's."""
     points = materialize(sound.select(F.explode(F.array("group", "language")).alias("group"), "vector"), "points")
     estimates = mcd.GroupedMcd(points, _N_FEATURES, rules.support, rules.shrinkage, prior_points=_N_FEATURES)
     estimates = materialize(estimates.reweighted().select("group", "n", "center", "scatter"), "estimates")
