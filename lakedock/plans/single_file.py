@@ -25,7 +25,8 @@ from lakedock.plans.lake import Lake
 from lakedock.plans.run import Run, log, log_success
 from lakedock.sources import storage
 from lakedock.sources.files import list_tree, move_files, on_one_file_system
-from lakedock.sources.readers import read_csv, read_parquet, read_written_csv
+from lakedock.sources.lone_files import read_delivery
+from lakedock.sources.readers import read_parquet, read_written_csv
 from lakedock.sources.sinks import PARALLEL, SINGLE_FILE, Layout, write_csv, write_parquet
 from lakedock.sources.tables import text_schema
 
@@ -60,7 +61,7 @@ def convert(spark: SparkSession, csv_path: str, parquet_path: str, layout: Layou
     """Copy a CSV file to Parquet, every row and column as text, and return the copy."""
     with Run(csv_path) as run, run.stage("convert"):
         storage.require_outside(spark, csv_path, parquet_path)
-        n_read = write_parquet(read_csv(spark, csv_path), parquet_path, layout)
+        n_read = write_parquet(read_delivery(spark, csv_path), parquet_path, layout)
         log_success("read_csv", n_read)
         copy = read_parquet(spark, parquet_path)
         n_written = copy.count()
@@ -136,7 +137,8 @@ def read_flagged_file(
 def _archive(spark: SparkSession, lake: Lake, source: str, file_name: str) -> None:
     """Rename the file into the archive or, if that is on another file system, have a task copy and verify it."""
     waiting = storage.join(lake.ingress, file_name)
-    if on_one_file_system(spark, lake.ingress, lake.archive):
+    # Hadoop cannot spell the checksum file of a name with a colon, so a task renames that as well.
+    if on_one_file_system(spark, lake.ingress, lake.archive) and ":" not in file_name:
         storage.move(spark, waiting, output_path(lake.archive, source, file_name))
         return
     file = list_tree(spark, waiting).withColumn("source", F.lit(source))
@@ -164,7 +166,7 @@ def _ingest(spark: SparkSession, lake: Lake, source: str, file_name: str, output
                 log.info("ABORTING: %s is already in the archive", archived)
                 run.audit(delivery, "guard", SKIPPED, detail="name found in the archive")
                 return Outcome(SKIPPED, n_rows)
-            parsed = read_csv(spark, waiting)
+            parsed = read_delivery(spark, waiting)
             version = storage.size_and_time(spark, waiting)
             # Resolves the rule against the header, so that a missing column fails before any write.
             for output in outputs:

@@ -27,6 +27,7 @@ _SIGNATURES = {
     "zstd": rb"\x28\xb5\x2f\xfd",
     "lz4": rb"\x04\x22\x4d\x18",
 }
+SIGNATURE_BYTES = 10
 
 # The words with which Spark's own readers name a file that they fail on.
 READ_FAILURE = "Encountered error while reading file"
@@ -39,13 +40,17 @@ _BLANK = bytes(range(0x21))
 _COMMA, _QUOTE, _CR, _LF = b',"\r\n'
 
 
+def codec_of(start: bytes) -> str | None:
+    """The compression format of a file whose first ``SIGNATURE_BYTES`` are ``start``, if it has one."""
+    return next((name for name, signature in _SIGNATURES.items() if re.match(signature, start)), None)
+
+
 def _open(files: Files, path: str) -> tuple[io.BufferedReader, str | None]:
     """A file's content, and the format that it is decompressed from."""
     client, location = files.locate(path)
     stored = client.open_input_file(location)
-    start = stored.read(10)
+    codec = codec_of(stored.read(SIGNATURE_BYTES))
     stored.seek(0)
-    codec = next((name for name, signature in _SIGNATURES.items() if re.match(signature, start)), None)
     return io.BufferedReader(pa.CompressedInputStream(stored, codec) if codec else stored), codec
 
 

@@ -44,6 +44,18 @@ _BYTES_PER_TASK = 128 * 2**20
 _MAX_REPEATS = 32
 
 
+def is_visible(file_name: str) -> bool:
+    """Spark passes over hidden files, and cannot open a name with a colon."""
+    return not re.search(r"^[._]|:|\._COPYING_\Z", file_name)
+
+
+def ending_fits(file_name: str, codec: str | None) -> bool:
+    """Whether Spark, which trusts a name's ending, would decompress the file by its true ``codec``."""
+    if codec is None:
+        return not file_name.lower().endswith(_CODEC_ENDINGS)
+    return file_name.endswith(_ENDINGS_OF_CODEC.get(codec, ()))
+
+
 class _File(NamedTuple):
     source: str
     file_name: str
@@ -54,12 +66,7 @@ class _File(NamedTuple):
     width: int
 
     def suits_spark(self) -> bool:
-        """Spark passes over hidden files, cannot open a name with a colon, and trusts a name's ending."""
-        if re.search(r"^[._]|:|\._COPYING_\Z", self.file_name) or ":" in self.source:
-            return False
-        if self.codec is None:
-            return not self.file_name.lower().endswith(_CODEC_ENDINGS)
-        return self.file_name.endswith(_ENDINGS_OF_CODEC.get(self.codec, ()))
+        return is_visible(self.file_name) and ":" not in self.source and ending_fits(self.file_name, self.codec)
 
     def room(self) -> int:
         """Enough fields for the parser, in doublings, so that files share scans and only wide ones get more."""

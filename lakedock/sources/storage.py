@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -66,6 +67,12 @@ def size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
     return status.getLen(), status.getModificationTime()
 
 
+def first_bytes(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(n_bytes))
+
+
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder that holds few of them; none if the folder doesn't exist."""
     file_system, location = _locate(spark, folder)
