@@ -16,6 +16,7 @@ from lakedock.catalog import CATALOG_COLUMNS, CATALOG_FILE, INVALID, QUARANTINE,
 from lakedock.functions.rules import required
 from lakedock.operators.batches import BatchLimits
 from lakedock.plans.batch import ingest_batch, preview_launch
+from lakedock.plans.changes import changes_since
 from lakedock.plans.cleanup import clean_lake, stale_work_folders
 from lakedock.plans.deliveries import read_zone
 from lakedock.plans.evolving import ANY_FILE, EvolvingTable
@@ -24,12 +25,15 @@ from lakedock.plans.replay import replay_archive
 from lakedock.plans.rule_change import change_rule, roll_back
 from lakedock.plans.run import LOG_FORMAT, log
 from lakedock.plans.single_file import convert, ingest_file, ingest_file_flagged
+from lakedock.plans.small_files import TARGET_BYTES, compact_lake
 from lakedock.plans.snapshot import write_snapshot
 from lakedock.plans.transfer import transfer_archive
+from lakedock.plans.withdrawal import withdraw
 from lakedock.queries import table_queries
 from lakedock.session import Scratch, session_builder
 from lakedock.sources import storage
 from lakedock.sources.feeds import CATALOG_FEED, SPREADSHEET_FEED, Feed
+from lakedock.sources.readers import listed_rows
 from lakedock.sources.sinks import PARALLEL, SINGLE_FILE, write_parquet
 from lakedock.sources.tables import read_table
 from lakedock.streaming import counts, live_catalog, notices, run_monitor
@@ -116,6 +120,26 @@ def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
     roll_back(spark, _lake(args), args.name, _feed(args, CATALOG_FEED))
 
 
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take deliveries of a source out of every zone."""
+    deliveries = listed_rows(spark, [(args.source, name) for name in args.names], "source string, file_name string")
+    withdraw(deliveries, _lake(args), args.reason, _feed(args, CATALOG_FEED))
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small data files of every zone."""
+    compact_lake(spark, _lake(args), _feed(args, CATALOG_FEED), target_bytes=args.target_bytes)
+
+
+def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print a lake's version, and then the deliveries that have changed after an earlier one."""
+    with Scratch(spark):
+        changes = changes_since(spark, _lake(args), args.since)
+        print(changes.version)
+        for delivery in changes.deliveries.toLocalIterator():
+            print(*delivery, sep="\t")
+
+
 def _transfer(spark: SparkSession, args: argparse.Namespace) -> None:
     """Move an archive to another file system, verifying each copy and never overwriting."""
     transfer_archive(spark, args.old, args.new, args.originals).groupBy("outcome").count().show()
@@ -201,6 +225,12 @@ def _parser() -> argparse.ArgumentParser:
     rule_change, rollback = command(_change_rule, "lake", "name"), command(_roll_back, "lake", "name")
     rule_change.add_argument("--since", metavar="TIME", help="take the deliveries from this day or time on")
     rule_change.add_argument("--until", metavar="TIME", help="take the deliveries before this day or time")
+    withdrawal = command(_withdraw, "lake", "source")
+    withdrawal.add_argument("names", nargs="+", metavar="file_name")
+    withdrawal.add_argument("--reason", required=True, help="kept in the manifest")
+    compact, changes = command(_compact, "lake"), command(_changes, "lake")
+    compact.add_argument("--target-bytes", type=int, default=TARGET_BYTES, help="the size of a merged file")
+    changes.add_argument("--since", type=int, default=0, metavar="VERSION", help="default: from the beginning")
     transfer = command(_transfer, "old", "new")
     transfer.add_argument("--originals", metavar="FOLDER", help="keeps the copied files; default: <old>-originals")
     snapshot = command(_snapshot, "lake", "tables")
@@ -224,7 +254,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for sub in (ingest, conversion):
         sub.add_argument("--single-file", action="store_true", help="write each output as one part file")
-    with_feed = (pending, batch, stream, replay, cleanup, rule_change, rollback)
+    with_feed = (pending, batch, stream, replay, cleanup, rule_change, rollback, withdrawal, compact)
     for sub in (ingest, *with_feed):
         sub.add_argument("--required", nargs="+", default=["image"], metavar="COLUMN", help="must not be null")
     for sub in with_feed:
@@ -235,7 +265,7 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (batch, stream, load):
         sub.add_argument("--batch-bytes", type=int, default=BatchLimits.n_bytes, help="the most bytes of a batch")
         sub.add_argument("--batch-files", type=int, default=BatchLimits.n_files, help="the most files of a batch")
-    for sub in (*with_feed, files, snapshot):
+    for sub in (*with_feed, files, changes, snapshot):
         for field in dataclasses.fields(Lake):
             sub.add_argument(f"--{field.name}", metavar="FOLDER", help=f"default: <lake>/{field.name}")
     for sub in (stream, follow):

@@ -34,11 +34,13 @@ from lakedock.sources.zones import PART, VERSION, Copy, Zone
 _RULES_TYPE = "array<struct<change:string,required:array<string>>>"
 
 # Size, time and batch are those of the delivery's file, if a launch took one. It is ``as_sent`` while its records
-# are that file's rows, and ``held`` while they are in quarantine.
+# are that file's rows, ``held`` while they are in quarantine, and ``withdrawn`` while it is taken back. Its records
+# last ``changed_in`` some version, whatever has copied them since.
 _DELIVERY_ENTRY = (
     "source string, file_name string, n_bytes bigint, n_rows bigint, n_valid bigint, n_invalid bigint, "
     "modified_at timestamp_ntz, batch int, delivered_at timestamp_ntz, as_sent boolean, held boolean, "
-    f"rules {_RULES_TYPE}, parts array<struct<zone:string,part:bigint>>"
+    f"rules {_RULES_TYPE}, parts array<struct<zone:string,part:bigint>>, "
+    "withdrawn struct<reason:string,n_rows:bigint>, changed_in int"
 )
 _PART_ENTRY = "zone string, part bigint, version int, visible boolean, since timestamp_ntz"
 
@@ -116,8 +118,12 @@ class Manifest:
     def deliveries(self, names: tuple[str, str] | None = None) -> DataFrame:
         """The entry of each delivery, or of those from the first to the last of two file ``names``."""
         name = F.col("file_name")
-        entries = self._entries.where(name.isNotNull() if names is None else name.between(*names))
-        return (_latest(entries) if self.version > 1 else entries).select(StructType.fromDDL(_DELIVERY_ENTRY).names)
+        return self._deliveries(name.isNotNull() if names is None else name.between(*names))
+
+    def changed_since(self, version: int) -> DataFrame:
+        """The entries of the deliveries whose records have changed after ``version``. Older commits are skipped."""
+        later = self._deliveries(F.col("file_name").isNotNull() & (F.col("commit") > version))
+        return later.where(F.col("changed_in") > version)
 
     def last_batch(self) -> int:
         """The number of the last batch that a launch has published; 0 before the first."""
@@ -146,18 +152,33 @@ class Manifest:
         if is_new:
             storage.make_folder(self.spark, self._lake.manifest)
 
-    def commit(self, parts: Iterable[PartEntry], deliveries: DataFrame | None = None) -> Manifest:
-        """Add entries, all or none, in place of those of the same parts and deliveries; return the new manifest."""
+    def require_current(self) -> None:
+        """Raise if another job has committed the next version, whose folders must then not be written over."""
+        if self._table.n_writes(self.spark) != self.version:
+            raise RuntimeError(f"Another job has written to {self._lake.manifest} meanwhile")
+
+    def commit(
+        self, parts: Iterable[PartEntry], deliveries: DataFrame | None = None, *, same_records: bool = False
+    ) -> Manifest:
+        """Add entries, all or none, in place of those of the same parts and deliveries; return the new manifest.
+
+        With ``same_records`` the deliveries have only moved to other parts.
+        """
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         entries = listed_rows(self.spark, [entry._replace(since=now) for entry in parts], _PART_ENTRY)
         if deliveries is None:
             deliveries = no_rows(self.spark, _DELIVERY_ENTRY)
+        if not same_records:
+            deliveries = deliveries.withColumn("changed_in", F.lit(self.version + 1))
         entries = deliveries.to(StructType.fromDDL(_DELIVERY_ENTRY)).unionByName(entries, allowMissingColumns=True)
-        if self._table.unfolded(self.spark).n_writes != self.version:
-            raise RuntimeError(f"Another job has written to {self._lake.manifest} meanwhile")
+        self.require_current()
         self._table.merge(entries.withColumn("commit", F.lit(self.version + 1)))
         return Manifest(self.spark, self._lake)
 
+    def _deliveries(self, among: Column) -> DataFrame:
+        entries = self._entries.where(among).withColumn("changed_in", F.coalesce("changed_in", "commit"))
+        return (_latest(entries) if self.version > 1 else entries).select(StructType.fromDDL(_DELIVERY_ENTRY).names)
+
     def _fetch(self, entries: DataFrame) -> list[PartEntry]:
         if not self.version:
             return []
@@ -197,6 +218,7 @@ class Change:
             content.append(self._replaced.join(self.holding(zone), "left_anti"))
         if not content:
             return []
+        self.manifest.require_current()
         copies = zone.write(reduce(DataFrame.union, map(zone.fitted, content)), self.version)
         entries = {part: entry._replace(version=None) for part, entry in old.items()}
         for part, version in copies:

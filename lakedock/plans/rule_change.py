@@ -42,11 +42,11 @@ def change_rule(
 
     ``name`` identifies the change for ``roll_back``. Readers see it on both sides of all its deliveries or not at
     all, and only the data files that hold those are written anew. A repetition takes the deliveries of the period
-    that don't follow it yet, so it finishes a change that stopped. Held deliveries, and those that are published
-    later, are not affected: give their jobs a feed with the new rule.
+    that don't follow it yet, so it finishes a change that stopped. Held and withdrawn deliveries, and those that are
+    published later, are not affected: give their jobs a feed with the new rule.
     """
     rule, time = rule_entry(replace(feed, required=tuple(required)).required, name), F.col("delivered_at")
-    chosen = ~F.col("held") & (F.slice("rules", -1, 1) != rule)
+    chosen = _is_published() & (F.slice("rules", -1, 1) != rule)
     if since is not None:
         chosen &= time >= F.lit(since).cast("timestamp_ntz")
     if until is not None:
@@ -65,10 +65,14 @@ def roll_back(spark: SparkSession, lake: Lake, name: str, feed: Feed = CATALOG_F
 
 def rules_in_force(spark: SparkSession, lake: Lake) -> DataFrame:
     """Per published delivery, the columns ``required`` of it and the ``change`` that set them, if any."""
-    published = Manifest(spark, lake).deliveries().where(~F.col("held"))
+    published = Manifest(spark, lake).deliveries().where(_is_published())
     return published.withColumn("rule", F.element_at("rules", -1)).select(*DELIVERY_KEY, "delivered_at", "rule.*")
 
 
+def _is_published() -> Column:
+    return ~F.col("held") & F.col("withdrawn").isNull()
+
+
 def _rules_without(name: str) -> Column:
     return F.filter("rules", lambda rule: ~rule.change.eqNullSafe(name))
 

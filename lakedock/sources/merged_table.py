@@ -70,6 +70,10 @@ class MergedTable:
         parts = self._parts(spark)
         return Unfolded(self._scan(spark, _live(parts)), parts[0].number if parts else 0)
 
+    def n_writes(self, spark: SparkSession) -> int:
+        """The number of completed writes, for which no data file is listed."""
+        return max((part.number for part in self._parts(spark)), default=0)
+
     def merge(self, rows: DataFrame) -> None:
         """Insert the new keys of ``rows`` and fold the others into their stored rows."""
         spark = rows.sparkSession

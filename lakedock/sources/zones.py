@@ -23,7 +23,7 @@ from lakedock.functions.text import column, stripped
 from lakedock.session import listing_per_core, preferring
 from lakedock.sources import storage
 from lakedock.sources.dialects import Dialect
-from lakedock.sources.readers import no_rows, with_folder_text
+from lakedock.sources.readers import BINARY_FILE_SCHEMA, no_rows, with_folder_text
 
 VERSION, PART = "lake_version", "lake_part"
 
@@ -87,6 +87,16 @@ class Zone:
             records = reader.load(folders)
         return records if self.dialect is None else with_folder_text(records, *DELIVERY_KEY)
 
+    def sizes(self, spark: SparkSession, copies: Iterable[Copy]) -> dict[Copy, int]:
+        """The stored bytes of each of ``copies``, none of which is opened."""
+        folders = [storage.literal(self.folder(copy.version, copy.part)) for copy in copies]
+        if not folders:
+            return {}
+        reader = spark.read.format("binaryFile").schema(f"{BINARY_FILE_SCHEMA}, {VERSION} int, {PART} bigint")
+        with listing_per_core(spark):
+            files = reader.option("basePath", self.path).load(folders)
+        return {Copy(*copy): n_bytes for *copy, n_bytes in files.groupBy(PART, VERSION).sum("length").collect()}
+
     def fitted(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the zone's columns and with their part. A column that they lack is null."""
         given = {name.lower() for name in rows.columns}

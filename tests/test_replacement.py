@@ -8,8 +8,9 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from lakedock import ingest_batch, publish_rows, read_zone
+from lakedock import Feed, ingest_batch, publish_rows, read_zone
 from lakedock.plans import manifest
+from lakedock.plans.deliveries import write_copy
 from lakedock.plans.manifest import Change, Manifest
 from lakedock.sources import storage, zones
 from lakedock.sources.zones import Zone
@@ -134,8 +135,11 @@ def test_a_correction_keeps_what_is_known_of_the_file_and_needs_the_feeds_column
     assert entry.delivered_at == entry.modified_at and Path(lake.archive, "shop", timestamped(1)).read_text() == content
 
 
-def test_a_job_that_another_has_overtaken_does_not_commit(spark, lake):
+def test_a_job_that_another_has_overtaken_neither_writes_nor_commits(spark, lake):
     late = Change(Manifest(spark, lake))
     publish_rows(rows_of(spark, {"a": [1]}), lake)
+    with pytest.raises(RuntimeError, match="Another job"):
+        write_copy(late, lake.zones(Feed())["raw"], rows_of(spark, {"b": [2]}))
     with pytest.raises(RuntimeError, match="Another job"):
         late.commit()
+    assert_holds(spark, lake, {"a": [1]})
