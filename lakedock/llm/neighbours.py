@@ -3,26 +3,32 @@
 A ``routing.Router`` is fitted on a bounded sample. Every vector is filed under its most probable partition, and a
 query is sent to its several most probable ones, in which it is compared with each vector. The comparisons run in
 blocks of bounded numbers of vectors and queries, so a crowded partition is shared by many tasks.
+
+An index can be saved and opened again, take further rows without being fitted anew, and have its number of probes
+tuned against all its rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakedock.llm.routing import Router, fit_router
 from lakedock.llm.words import cut_bytes, offsets_of
 from lakedock.operators.ranking import top_per_key
-from lakedock.session import materialize
+from lakedock.session import materialize, materialize_measured
+from lakedock.sources import storage
+from lakedock.sources.readers import listed_rows, read_parquet
 
 _BLOCK = ["partition", "row_block", "query_block"]
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_SAVED_MODEL = "router binary, sizes array<bigint>, row_schema string"
 _DISTANCES_AT_ONCE = 2**21
 _MIN_BLOCK_ROWS = 64
 
@@ -37,6 +43,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.select(F.col("vec_id").cast("bigint"), "embedding").where(usable)
 
 
+def _one_per_id(queries: DataFrame) -> DataFrame:
+    return _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
     return np.asarray(pc.list_flatten(vectors), np.float64).reshape(len(vectors), length)
 
@@ -60,6 +70,19 @@ def _routed(vectors: DataFrame, router: Router, choose: Callable[[np.ndarray], p
     return vectors.mapInArrow(route, vectors.withColumn("partitions", F.lit(None).cast("array<int>")).schema)
 
 
+def _filed(rows: DataFrame, router: Router) -> tuple[DataFrame, np.ndarray]:
+    """``rows`` as a stored table with their most probable ``partition``, and how many each partition has got."""
+
+    def most_probable(some: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(np.arange(len(some) + 1), router.logits(some).argmax(axis=1).astype(np.int32))
+
+    filed = _routed(rows, router, most_probable).withColumn("partition", F.explode("partitions")).drop("partitions")
+    filed, sizes = materialize(filed, "index"), np.zeros(router.n_partitions, np.int64)
+    for partition, size in filed.where(F.col("partition") >= 0).groupBy("partition").count().collect():
+        sizes[partition] = size
+    return filed, sizes
+
+
 def _shortlist(queries: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of numbers that include each query's ``n`` nearest rows, whatever a matrix product rounds away."""
     queries, rows = queries - rows[0], rows - rows[0]
@@ -116,13 +139,15 @@ class NeighbourIndex:
         """
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}")
-        queries = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-        asked = self._probing(queries, k, n_probes)
+        asked = self._probing(_one_per_id(queries), k, n_probes)
         # A partition that is crowded next to the others is split even if one task could hold it.
         even_rows = min(block_rows, max(_MIN_BLOCK_ROWS, 2 * int(self.sizes.mean())))
         row_blocks = self.rows.groupBy("partition").agg(F.ceil(F.count("*") / even_rows).alias("n_row_blocks"))
         query_blocks = asked.groupBy("partition").agg(F.ceil(F.count("*") / block_rows).alias("n_query_blocks"))
-        blocks = materialize(row_blocks.join(query_blocks, "partition"), "blocks")
+        partition = F.col("partition")
+        learned = F.collect_set(F.when(partition >= 0, partition))
+        blocks, probed = materialize_measured(row_blocks.join(query_blocks, "partition"), "blocks", learned=learned)
+        rows = self.rows.where((partition < 0) | partition.isin(list(probed["learned"])))
 
         def dealt(vectors: DataFrame, own: str, other: str) -> DataFrame:
             placed = vectors.join(blocks, "partition").withColumn(own, F.pmod(F.xxhash64("vec_id"), f"n_{own}s"))
@@ -136,7 +161,7 @@ class NeighbourIndex:
         found = (
             dealt(asked, "query_block", "row_block")
             .groupBy(*_BLOCK)
-            .cogroup(dealt(self.rows, "row_block", "query_block").groupBy(*_BLOCK))
+            .cogroup(dealt(rows, "row_block", "query_block").groupBy(*_BLOCK))
             .applyInArrow(compare, "query_id bigint, vec_id bigint, score double")
         )
         best = top_per_key(found, ["query_id"], [F.col("score"), F.col("vec_id")], k)
@@ -149,8 +174,48 @@ class NeighbourIndex:
         (share,) = true.join(found, ["query_id", "vec_id"], "left").fillna(0.0).agg(F.avg("found")).first()
         return 1.0 if share is None else share
 
+    def recall_curve(self, queries: DataFrame, k: int = 10) -> np.ndarray:
+        """For 1, 2 and so on up to all probes, the share of the true neighbours that lie in the probed partitions.
+
+        That is the least ``recall`` with so many probes, and all of them cost one comparison with all rows. Without
+        any neighbours every share is 1.
+        """
+        n_partitions = self.router.n_partitions
+        probes = self._probing(_one_per_id(queries), k, n_partitions).withColumnRenamed("vec_id", "query_id")
+        homes = self.search(queries, k, n_partitions).join(self.rows.select("vec_id", "partition"), "vec_id")
+        reached = homes.join(probes.drop("embedding"), ["query_id", "partition"])
+        first = reached.groupBy("query_id", "rank").agg(F.min("probe").alias("probe"))
+        n_found = np.zeros(n_partitions)
+        for probe, n_neighbours in first.groupBy("probe").count().collect():
+            n_found[probe] = n_neighbours
+        return np.cumsum(n_found) / n_found.sum() if n_found.any() else np.ones(n_partitions)
+
+    def tuned(self, queries: DataFrame, k: int = 10, target_recall: float = 0.97) -> NeighbourIndex:
+        """The same index with the fewest probes by which ``queries`` reach ``target_recall`` among all its rows.
+
+        The router has chosen its probes within the sample. Neighbours are nearer in a much larger table, which
+        then needs fewer, and queries that are unlike the rows may need more. A few hundred typical ones suffice.
+        """
+        if not 0 < target_recall <= 1:
+            raise ValueError(f"A recall lies above 0 and up to 1, unlike {target_recall}")
+        curve = self.recall_curve(queries, k)
+        last = int(np.searchsorted(curve, target_recall))
+        return replace(self, router=replace(self.router, n_probes=last + 1, held_out_recall=float(curve[last])))
+
+    def with_rows(self, vectors: DataFrame) -> NeighbourIndex:
+        """The index with the usable ``vectors`` as further rows, also those of a known id. No earlier row is read."""
+        rows, sizes = _filed(_usable(vectors), self.router)
+        return replace(self, rows=self.rows.unionByName(rows), sizes=self.sizes + sizes)
+
+    def save(self, folder: str) -> None:
+        """Write the index to a new ``folder``, for ``open_index``. Until all rows are there it cannot be opened."""
+        rows = self.rows.hint("rebalance", "partition")
+        rows.write.partitionBy("partition").parquet(storage.join(folder, "rows"))
+        model = self.router.to_bytes(), self.sizes.tolist(), rows.schema.toDDL()
+        listed_rows(rows.sparkSession, [model], _SAVED_MODEL).write.parquet(storage.join(folder, "model"))
+
     def _probing(self, queries: DataFrame, k: int, n_probes: int | None) -> DataFrame:
-        """Each query with each ``partition`` that it looks into."""
+        """Each query with each ``partition`` that it looks into, and that ``probe``'s number from 0."""
         router, sizes = self.router, self.sizes
 
         def most_probable(vectors: np.ndarray) -> pa.ListArray:
@@ -160,7 +225,14 @@ class NeighbourIndex:
             return pa.ListArray.from_arrays(offsets_of(probed.sum(axis=1)), ranked[probed].astype(np.int32))
 
         routed = materialize(_routed(queries, router, most_probable), "queries")
-        return routed.select("vec_id", "embedding", F.explode("partitions").alias("partition"))
+        return routed.select("vec_id", "embedding", F.posexplode("partitions").alias("probe", "partition"))
+
+
+def open_index(spark: SparkSession, folder: str) -> NeighbourIndex:
+    """A saved index. Each partition has a folder, so a search reads the vectors of only those that it probes."""
+    router, sizes, row_schema = read_parquet(spark, storage.join(folder, "model")).first()
+    rows = read_parquet(spark, storage.join(folder, "rows"), row_schema)
+    return NeighbourIndex(Router.from_bytes(router), rows, np.array(sizes, np.int64))
 
 
 def build_index(
@@ -187,12 +259,4 @@ def build_index(
     drawn = rows.where((F.size("embedding") == length) & (draw < 1.1 * sample_size / n_rows))
     sample = drawn.orderBy(draw, "embedding").limit(sample_size).toArrow()["embedding"]
     router = fit_router(_matrix(sample, length), n_partitions, k, target_recall)
-
-    def most_probable(some: np.ndarray) -> pa.ListArray:
-        return pa.ListArray.from_arrays(np.arange(len(some) + 1), router.logits(some).argmax(axis=1).astype(np.int32))
-
-    filed = _routed(rows, router, most_probable).withColumn("partition", F.explode("partitions")).drop("partitions")
-    filed, sizes = materialize(filed, "index"), np.zeros(router.n_partitions, np.int64)
-    for partition, size in filed.where(F.col("partition") >= 0).groupBy("partition").count().collect():
-        sizes[partition] = size
-    return NeighbourIndex(router, filed, sizes)
+    return NeighbourIndex(router, *_filed(rows, router))

@@ -6,6 +6,7 @@ tell the parts of a vector and of its neighbours, which extends the partition to
 
 from __future__ import annotations
 
+import io
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -118,6 +119,17 @@ class Router:
         """For each vector all partitions, the most probable first."""
         return np.argsort(-self.logits(vectors), kind="stable")
 
+    def to_bytes(self) -> bytes:
+        """The router as a NumPy archive, which holds arrays and no code."""
+        archive = io.BytesIO()
+        np.savez(archive, self.centre, self.scale, self.n_probes, self.held_out_recall, *self.weights)
+        return archive.getvalue()
+
+    @classmethod
+    def from_bytes(cls, archive: bytes) -> Router:
+        centre, scale, n_probes, recall, *weights = np.load(io.BytesIO(archive)).values()
+        return cls(centre, float(scale), tuple(weights), int(n_probes), float(recall))
+
 
 def fit_router(sample: np.ndarray, n_partitions: int | None, k: int, target_recall: float) -> Router:
     """Learn from a ``sample`` in random order, of which a tenth is held out to choose the number of probes.

@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter
 from functools import reduce
 
@@ -6,12 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
-from lakedock.llm.neighbours import build_index
+from lakedock.llm.neighbours import build_index, open_index
 from lakedock.llm.queries import nearest_embeddings
 from lakedock.llm.routing import balanced_parts, nearest_rows
 from tests.llm.support import with_clashing_columns
-from tests.support import bag
+from tests.support import bag, plan_of
 
 SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
 
@@ -84,6 +86,33 @@ def test_the_index_does_not_depend_on_the_partitioning(spark, rows, index):
     assert bag(again.rows.drop("embedding")) == bag(index.rows.drop("embedding"))
 
 
+def test_tuning_takes_the_fewest_probes_that_reach_a_recall_among_all_rows(spark, rows, index):
+    home, true = dict(index.rows.select("vec_id", "partition").collect()), plain_neighbours(rows[::40], rows)
+    ranked = index.router.ranked(np.array([vector for _, vector in rows])).tolist()
+    needed = np.array([ranked[query_id].index(home[vec_id]) + 1 for query_id, _, vec_id, _ in true])
+    router = index.tuned(vectors(spark, rows[::40]), target_recall=0.99).router
+    assert np.mean(needed < router.n_probes) < 0.99 <= np.mean(needed <= router.n_probes) == router.held_out_recall
+    assert index.recall_curve(vectors(spark, [])).tolist() == [1.0] * 32
+
+
+def test_a_saved_index_has_its_added_rows_and_reads_only_the_probed_partitions(spark, rows, index, tmp_path):
+    added = [(9000, rows[0][1]), (9001, [1.0]), (9002, [3.0])]
+    index.with_rows(vectors(spark, [*added, (9003, None)])).save(str(tmp_path))
+    opened = open_index(spark, str(tmp_path))
+    assert opened.sizes.sum() == len(rows) + 1 and opened.router.n_probes == index.router.n_probes
+    found = opened.search(vectors(spark, added[:2]), k=1, n_probes=1)
+    assert re.search(r"PartitionFilters: \[[^]]*partition#\d+ = \d+", plan_of(found))
+    assert bag(found) == {(9000, 1, 0, 0.0): 1, (9001, 1, 9002, 2.0): 1}
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        index.save(str(tmp_path))
+
+
+def test_an_index_that_was_saved_empty_takes_rows_and_searches_them_exactly(spark, rows, tmp_path):
+    build_index(vectors(spark, [])).save(str(tmp_path))
+    index = open_index(spark, str(tmp_path)).with_rows(vectors(spark, rows[:30]))
+    assert bag(index.search(vectors(spark, rows[:2]))) == plain_neighbours(rows[:2], rows[:30])
+
+
 def test_in_a_crowd_of_copies_ties_go_to_the_smaller_id(spark):
     far_out = [[1e8 + number % 7 * 1e-7, 1e8, *[0.0] * 10] for number in range(600)]
     rows = list(enumerate([*far_out, *clusters(900).tolist()]))
