@@ -95,7 +95,8 @@ def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest and archive files as they arrive, each exactly once."""
     options = {"every": args.every, "max_bytes_per_batch": args.batch_bytes, "max_files_per_batch": args.batch_files}
-    wait_for(spark, start_ingest(spark, _lake(args), args.checkpoint, _feed(args, STREAMED_FEED), **options))
+    lake, feed = _lake(args), _feed(args, STREAMED_FEED)
+    wait_for(spark, start_ingest(spark, lake, args.checkpoint, feed, compact_every=args.compact_every, **options))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -216,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--audit", metavar="FOLDER", help="append each stage's outcome to this table")
     conversion = command(_convert, "csv", "parquet")
     batch, stream = command(_batch, "lake"), command(_stream, "lake", "checkpoint")
+    stream.add_argument("--compact-every", type=int, metavar="BATCHES", help="merge the small data files so often")
     replay, cleanup = command(_replay, "lake"), command(_cleanup, "lake", "cutoff")
     cleanup.add_argument("--intermediate", metavar="FOLDER", help="a zone of raw rows that runs have left")
     command(_leftovers, "cutoff")

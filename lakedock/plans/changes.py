@@ -27,8 +27,8 @@ class Changes:
 
     def __init__(self, manifest: Manifest, since: int, zones: dict[str, Zone]) -> None:
         state = F.when(F.col("withdrawn").isNotNull(), "withdrawn").when(F.col("held"), "held").otherwise("published")
-        self._manifest, self._zones = manifest, zones
-        self._changed = Selection(manifest.changed_since(since).select(*DELIVERY_KEY, "changed_in", state.alias("state")))
+        changed = manifest.changed_since(since).select(*DELIVERY_KEY, "changed_in", state.alias("state"))
+        self._manifest, self._zones, self._changed = manifest, zones, Selection(changed)
         self.version, self.deliveries = manifest.version, self._changed.table
 
     @cached_property

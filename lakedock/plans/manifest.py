@@ -42,7 +42,7 @@ _DELIVERY_ENTRY = (
     f"rules {_RULES_TYPE}, parts array<struct<zone:string,part:bigint>>, "
     "withdrawn struct<reason:string,n_rows:bigint>, changed_in int"
 )
-_PART_ENTRY = "zone string, part bigint, version int, visible boolean, since timestamp_ntz"
+_PART_ENTRY = "zone string, part bigint, version int, visible boolean, since timestamp_ntz, layout string"
 
 # Chosen deliveries are broadcast if they have no more bytes than this, and else joined by a shuffle.
 _MAX_BROADCAST_BYTES = 32 * 2**20
@@ -51,7 +51,8 @@ _MAX_BROADCAST_BYTES = 32 * 2**20
 class PartEntry(NamedTuple):
     """The ``version`` of a zone's part that counts ``since`` some time; None if the part has no records left.
 
-    A part that is not ``visible`` holds the output of a stopped job, which a cleanup has found and kept.
+    A part that is not ``visible`` holds the output of a stopped job, which a cleanup has found and kept. ``layout``
+    is that of the zone as it was written, if that is known.
     """
 
     zone: str
@@ -59,12 +60,19 @@ class PartEntry(NamedTuple):
     version: int | None
     visible: bool = True
     since: datetime | None = None
+    layout: str | None = None
 
 
 def copies_in(zone: Zone, entries: Iterable[PartEntry]) -> list[Copy]:
     return [Copy(entry.part, entry.version) for entry in entries if entry.zone == zone.name and entry.version]
 
 
+def require_layout(zone: Zone, entries: Iterable[PartEntry]) -> None:
+    """Refuse to copy parts that were written for another feed, since they would lose columns or be misread."""
+    if others := {entry.layout for entry in entries if entry.zone == zone.name} - {zone.layout, None}:
+        raise ValueError(f"{zone.path} holds {min(others)}, but this job's feed has {zone.layout}")
+
+
 def rule_entry(required: Sequence[str], change: str | None = None) -> Column:
     """A list of ``rules`` with just this one."""
     names = F.array(*map(F.lit, sorted({name.lower() for name in required})))
@@ -175,6 +183,13 @@ class Manifest:
         self._table.merge(entries.withColumn("commit", F.lit(self.version + 1)))
         return Manifest(self.spark, self._lake)
 
+    def forget(self, parts: Sequence[PartEntry]) -> Manifest:
+        """Rewrite the manifest as one dataset without ``parts``, of which nothing may be left; return the new one."""
+        gone = listed_rows(self.spark, [entry[:2] for entry in parts], "zone string, part bigint")
+        self.require_current()
+        self._table.replace(self._entries.join(gone, ["zone", "part"], "left_anti"))
+        return Manifest(self.spark, self._lake)
+
     def _deliveries(self, among: Column) -> DataFrame:
         entries = self._entries.where(among).withColumn("changed_in", F.coalesce("changed_in", "commit"))
         return (_latest(entries) if self.version > 1 else entries).select(StructType.fromDDL(_DELIVERY_ENTRY).names)
@@ -215,14 +230,15 @@ class Change:
         old = {entry.part: entry for entry in self._holders if entry.zone == zone.name and entry.version}
         content = [] if rows is None else [rows]
         if old:
+            require_layout(zone, old.values())
             content.append(self._replaced.join(self.holding(zone), "left_anti"))
         if not content:
             return []
         self.manifest.require_current()
         copies = zone.write(reduce(DataFrame.union, map(zone.fitted, content)), self.version)
-        entries = {part: entry._replace(version=None) for part, entry in old.items()}
+        entries, layout = {part: entry._replace(version=None) for part, entry in old.items()}, zone.layout
         for part, version in copies:
-            entries[part] = entries.get(part, PartEntry(zone.name, part, None))._replace(version=version)
+            entries[part] = entries.get(part, PartEntry(zone.name, part, None))._replace(version=version, layout=layout)
         self._written[zone.name] = list(entries.values())
         return [copy for copy in copies if copy.is_first]
 

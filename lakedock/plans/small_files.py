@@ -19,7 +19,7 @@ from lakedock.functions.text import column
 from lakedock.operators.batches import BatchLimits
 from lakedock.operators.reconcile import ReconciliationError
 from lakedock.plans.lake import Lake
-from lakedock.plans.manifest import Manifest, PartEntry, copies_in
+from lakedock.plans.manifest import Manifest, PartEntry, copies_in, require_layout
 from lakedock.plans.run import Run, log
 from lakedock.session import side_by_side
 from lakedock.sources.feeds import CATALOG_FEED, Feed
@@ -58,12 +58,13 @@ def compact_lake(
     The target also bounds what the replacement of a delivery has to rewrite afterwards. Files are merged in steps
     of at most ``files_per_commit``, each of which is read back and compared before it is committed, so a compaction
     that stops keeps its finished steps and is simply repeated. The small files stay for running readers, until
-    ``clean_lake``. To ``changes_since`` no delivery has changed.
+    ``clean_lake``, and the compaction after that drops their entries, so the manifest doesn't grow with the number
+    of files that there ever were. To ``changes_since`` no delivery has changed.
     """
     if files_per_commit < 2:
         raise ValueError(f"A step merges at least 2 files, not {files_per_commit}")
     with Run(f"compaction under {lake.manifest}"):
-        manifest = Manifest(spark, lake)
+        manifest = _without_spent_entries(Manifest(spark, lake), lake.zones(feed))
         groups = [
             _Group(zone, copies)
             for zone in lake.zones(feed).values()
@@ -77,8 +78,18 @@ def compact_lake(
     return done
 
 
+def _without_spent_entries(manifest: Manifest, zones: dict[str, Zone]) -> Manifest:
+    """Forget the retired parts of which storage has no copy left."""
+    retired = [entry for entry in manifest.parts if entry.version is None and entry.zone in zones]
+    names = {entry.zone for entry in retired}
+    stored = {(name, copy.part) for name in names for copy in zones[name].stored(manifest.spark)}
+    spent = [entry for entry in retired if entry[:2] not in stored]
+    return manifest.forget(spent) if spent else manifest
+
+
 def _small_parts(manifest: Manifest, zone: Zone, max_bytes: int) -> list[tuple[Copy, int]]:
     """The parts that readers use and that have at most ``max_bytes``, oldest first, with their sizes."""
+    require_layout(zone, (entry for entry in manifest.parts if entry.version))
     sizes = zone.sizes(manifest.spark, copies_in(zone, (entry for entry in manifest.parts if entry.visible)))
     return sorted((copy, n_bytes) for copy, n_bytes in sizes.items() if n_bytes <= max_bytes)
 
@@ -98,11 +109,12 @@ def _packed(weighted: Iterable[tuple[Item, int]], capacity: int, max_items: int)
 
 def _merge(manifest: Manifest, groups: Sequence[_Group]) -> Manifest:
     manifest.claim_zones()
+    layouts = {zone: zone.layout for zone in {group.zone for group in groups}}
     with unsorted_writes(manifest.spark), side_by_side(manifest.spark) as start:
-        for zone in {group.zone for group in groups}:
+        for zone in layouts:
             start(_write_merged, manifest, zone, [group for group in groups if group.zone == zone])
     parts = [
-        PartEntry(zone.name, copy.part, manifest.version + 1 if copy == copies[0] else None)
+        PartEntry(zone.name, copy.part, manifest.version + 1 if copy == copies[0] else None, layout=layouts[zone])
         for zone, copies in groups
         for copy in copies
     ]

@@ -71,6 +71,12 @@ class Zone:
     schema: str
     dialect: Dialect | None = None
 
+    @property
+    def layout(self) -> str:
+        """The format and the columns of the zone's files."""
+        kind = "Parquet" if self.dialect is None else "trimmed CSV" if self.dialect.trims else "lossless CSV"
+        return f"{kind} of {', '.join(StructType.fromDDL(self.schema).names).lower()}"
+
     def folder(self, version: int, part: int | None = None) -> str:
         return storage.join(self.path, f"{VERSION}={version}", *([] if part is None else [f"{PART}={part}"]))
 

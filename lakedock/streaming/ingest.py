@@ -11,6 +11,7 @@ from lakedock.operators.batches import BatchLimits
 from lakedock.plans.batch import ingest_listed
 from lakedock.plans.lake import Lake
 from lakedock.plans.manifest import Manifest
+from lakedock.plans.small_files import compact_lake
 from lakedock.session import materialize
 from lakedock.sources import storage
 from lakedock.sources.feeds import Feed
@@ -38,6 +39,7 @@ def start_ingest(
     every: str | None = None,
     max_bytes_per_batch: int = BatchLimits.n_bytes,
     max_files_per_batch: int = BatchLimits.n_files,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Publish each arriving file exactly once, move it to the archive, and audit both.
 
@@ -49,11 +51,17 @@ def start_ingest(
     A file that is skipped, refused or damaged is reported once, and again only if it changes. One that could not
     be read also gets another try when the stream is restarted, since the fault may have been the storage's.
     Files must appear whole, for example by being renamed into place.
+
+    While it runs, the stream is the lake's one writer. So it can itself ``compact_lake``, whenever the lake's batches
+    reach another multiple of ``compact_every``.
     """
     Manifest(spark, lake).claim_zones()
     limits = BatchLimits(max_bytes_per_batch, max_files_per_batch)
     left_behind, is_first = _left_behind(checkpoint), True
 
+    def compactions_due(session: SparkSession) -> int:
+        return Manifest(session, lake).last_batch() // compact_every if compact_every else 0
+
     def drain(tick: DataFrame, batch_no: int) -> None:
         nonlocal is_first
         session = tick.sparkSession
@@ -61,8 +69,11 @@ def start_ingest(
         known = left_behind.read(session, among=~F.col("detail").startswith(UNREADABLE) if is_first else None)
         arrived = listed.join(known, _FILE, "left_anti")
         if is_first or not arrived.isEmpty():
+            n_due = compactions_due(session)
             _, left = ingest_listed(arrived, lake, feed, limits)
             left_behind.replace(left.unionByName(known.join(listed, _FILE, "left_semi")))
+            if compactions_due(session) > n_due:
+                compact_lake(session, lake, feed)
         is_first = False
 
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()

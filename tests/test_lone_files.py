@@ -23,7 +23,7 @@ def test_a_hidden_file_is_read_in_blocks_as_spark_reads_a_visible_one(spark, tmp
 
 @pytest.mark.parametrize(
     ("name", "stored"),
-    [("_old.csv", bytes), (".hid.csv", bytes), ("at 10:30.csv", bytes), ("plain.gz", bytes), ("zip.csv", gzip.compress)],
+    [("_old.csv", bytes), (".hid.csv", bytes), ("at 10:30.csv", bytes), ("plain.gz", bytes), ("gz.csv", gzip.compress)],
 )
 def test_a_file_of_any_name_is_ingested_once(spark, lake, name, stored):
     lake, content = replace(lake, audit=None), stored(catalog_file(("1", "x"), ("2", "")).encode())

@@ -6,6 +6,8 @@ from unittest import mock
 import pytest
 
 from lakedock import (
+    SPREADSHEET_FEED,
+    Feed,
     ReconciliationError,
     change_rule,
     changes_since,
@@ -15,6 +17,7 @@ from lakedock import (
     publish_rows,
     read_zone,
     replay_archive,
+    start_ingest,
     withdraw,
     withdrawals,
 )
@@ -22,7 +25,7 @@ from lakedock.cli import main
 from lakedock.plans.manifest import Manifest
 from lakedock.sources import storage, zones
 from lakedock.sources.zones import Zone
-from tests.support import bag, catalog_file, data_files, put, stopping_at, timestamped
+from tests.support import HEADER, bag, catalog_file, data_files, put, stopping_at, timestamped
 from tests.test_replacement import ZONES, assert_holds, rows_of
 
 FAR_FUTURE = "2999-01-01"
@@ -58,6 +61,8 @@ def test_a_compaction_that_stops_or_goes_wrong_costs_no_record_and_keeps_its_fin
     publish_rows(rows_of(spark, {"d2": [5]}), lake)
     assert clean_lake(spark, lake, FAR_FUTURE).where("n_removed > 0").isEmpty()
     assert [len(data_files(getattr(lake, zone))) for zone in ZONES] == [2, 2, 1]
+    assert len(Manifest(spark, lake).parts) == 14 and compact_lake(spark, lake, target_bytes=0) == (0, 0)
+    assert len(Manifest(spark, lake).parts) == 5
     assert_holds(spark, lake, {**deliveries, "d2": [5]})
 
 
@@ -75,6 +80,23 @@ def test_a_compaction_keeps_to_its_target_and_leaves_large_files_alone(spark, la
     assert_holds(spark, lake, {**small, "large": range(1, 200, 2)})
 
 
+def test_a_stream_merges_its_files_every_few_batches_and_keeps_their_text(spark, lake, tmp_path):
+    for number in (1, 2):
+        put(lake.ingress, f"shop/{number}.csv", f'{HEADER}\n{number}," two\n""lines"" ",,,,,x\n')
+        start_ingest(spark, lake, str(tmp_path / "checkpoint"), SPREADSHEET_FEED, compact_every=2).awaitTermination()
+    valid = read_zone(spark, lake, "valid", SPREADSHEET_FEED)
+    assert len(valid.inputFiles()) == 1 and bag(valid.select("name")) == {(' two\n"lines" ',): 2}
+
+
+def test_files_are_not_copied_under_another_feed(spark, lake):
+    publish_rows(rows_of(spark, {"a": [1], "b": [3]}), lake)
+    with pytest.raises(ValueError, match="holds trimmed CSV"):
+        compact_lake(spark, lake, SPREADSHEET_FEED)
+    with pytest.raises(ValueError, match="feed has Parquet of image, other_columns"):
+        withdraw(rows_of(spark, {"a": [1]}), lake, "recalled", Feed(columns=("image",)))
+    assert_holds(spark, lake, {"a": [1], "b": [3]})
+
+
 def test_a_withdrawn_delivery_stays_away_until_it_is_published_again(spark, lake, tmp_path):
     recalled, other = timestamped(1), timestamped(2)
     put(lake.ingress, f"shop/{recalled}", catalog_file(("1", "x"), ("2", "")))
