@@ -9,6 +9,9 @@ import pyarrow as pa
 
 _ODD_MULTIPLIER = 0x9E3779B1
 
+# Ever longer beginnings of one passage, as a log of streamed text has them, would take a round for each word.
+_MAX_ROUNDS = 64
+
 
 class Grammar(NamedTuple):
     """The inner nodes of the texts' derivation trees, by ascending ``symbol``.
@@ -83,12 +86,16 @@ def re_pair(words: np.ndarray, first: np.ndarray) -> Grammar:
     """One grammar for the texts that start at ``first`` among the numbered ``words``. No symbol spans two texts.
 
     The most frequent pair of neighbours is replaced until none occurs twice. A round replaces at once all pairs
-    that are more frequent than those that they overlap, so a few dozen rounds of array operations suffice. What
-    remains of each text is then paired off level by level, which makes its tree binary and shallow.
+    that are more frequent than those that they overlap, so a few dozen rounds of array operations suffice for most
+    texts. What remains of each, at the latest after ``_MAX_ROUNDS``, is paired off level by level. That makes its
+    tree binary and shallow, and the tree derives the whole text however far the compression has come.
     """
     sequence = _Sequence(words, first)
-    while len((found := sequence.most_frequent_pairs())[0]):
-        sequence.replace(*found)
+    for _ in range(_MAX_ROUNDS):
+        at, rule = sequence.most_frequent_pairs()
+        if not len(at):
+            break
+        sequence.replace(at, rule)
     while sequence.has_next.any():
         at = np.flatnonzero(sequence.has_next & (_place_in_stretch(sequence.has_next[:-1]) % 2 == 0))
         sequence.replace(at, np.arange(len(at)))

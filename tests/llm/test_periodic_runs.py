@@ -44,6 +44,14 @@ def test_runs_equal_a_trial_of_every_period(min_length, monkeypatch):
         assert list(zip(start, end - start, period)) == expected
 
 
+@pytest.mark.parametrize("max_rounds", [0, 3, 64])
+def test_the_runs_are_the_same_however_far_the_compression_has_come(max_rounds, monkeypatch):
+    monkeypatch.setattr("lakedock.llm.grammar._MAX_ROUNDS", max_rounds)
+    text = [word for length in range(80) for word in range(length)] + fibonacci_word(200)
+    start, end, period = runs_of(*flat([text]), 12)
+    assert list(zip(start, end - start, period)) == list(map(tuple, plain.periodic_runs(text, 12)))
+
+
 def test_the_grammar_derives_each_text_and_a_symbol_always_the_same_words():
     rng = random.Random(1)
     for texts in (random_texts(rng) for _ in range(50)):
