@@ -5,8 +5,6 @@ The repeats come from ``suffix_trees``. Two exact steps keep suffixes out of the
 1. Each window picks an anchor, the phrase in it with the lowest hash. Equal windows pick equal anchors, so a
    window whose anchor is picked only once in the corpus would be a shallow leaf. The other windows form passages.
 2. Of equal passages only the earliest goes into the trees, since all windows of the others repeat it.
-
-Hashes thus only choose what is compared. Whether words repeat is decided on the words themselves.
 """
 
 from __future__ import annotations
@@ -20,12 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakedock.llm.corpus import KEY, keyed_texts
-from lakedock.llm.suffix_trees import PLACE, first_occurrences, repeated_windows
+from lakedock.llm.suffix_trees import PLACE, first_occurrences, maximal_repeats
 from lakedock.llm.words import Words, extended, flat_bytes, in_chunks, offsets_of
 from lakedock.session import Scratch, materialize
 
-_LEAST_SHUFFLE_BYTES = 2**28
-
 
 def _stretches(words: Words, lists: pa.Array, extra_words: int = 0) -> np.ndarray:
     """Which ``words`` lie in a stretch (``start``, ``n_windows``) of their text's list, or ``extra_words`` beyond."""
@@ -109,9 +105,8 @@ def _repeats(texts: DataFrame, window: int, max_group: int) -> DataFrame:
             passages = inner.keep(_passages(texts, lone, window), "passages")
         originals = materialize(first_occurrences(passages, "text", "n_windows"), "originals")
         copies = passages.join(originals, PLACE, "left_anti").select(*PLACE, "n_windows")
-        # No wave of suffixes shuffles more bytes than the corpus has.
-        corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        repeated = repeated_windows(originals, window, max_group, max(corpus_bytes, _LEAST_SHUFFLE_BYTES))
+        n_windows = (F.col("length") - window + 1).alias("n_windows")
+        repeated = maximal_repeats(originals, window, max_group).select(*PLACE, n_windows)
         return outer.keep(_per_document(copies.unionByName(repeated)), "repeats")
 
 
@@ -121,8 +116,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, max_group: int = 200_000)
     Earlier is in a document with a smaller ``doc_id``, or nearer the start of the same one. Words are
     separated by ASCII white space and compared exactly, and all runs are judged on the input. Returns per row
     ``doc_id``, the remaining ``text`` with its own spacing, ``n_words``, ``n_removed``, and in ``removed`` the
-    ``start`` and ``end``, counted in words, of each maximal stretch of repeats. ``max_group`` is the number of
-    suffixes that one task builds a subtree from.
+    ``start`` and ``end``, counted in words, of each maximal stretch of repeats. One task builds a subtree from
+    about as many words as ``max_group`` windows have.
 
     A null text becomes empty, and a text shorter than the window stays whole. A null id comes last, and
     different texts under one id come in the order of their hashes. A repeated row doesn't repeat itself.

@@ -1,188 +1,206 @@
-"""Repeats in passages of words, from a suffix tree that is built in parts (Mansour et al., VLDB 2011).
+"""Maximal repeats in passages of words, from a suffix tree that is built in parts (Mansour et al., VLDB 2011).
 
-Prefixes divide the suffixes into groups that fit a task's memory. A prefix starts as one word, and is lengthened
-for as long as too many suffixes have it. Each group's subtree is then built top-down, a few words per level, as
-deep as the shortest repeat of interest. An internal node at that depth is a repeat, and its leaves are the occurrences.
+A maximal repeat can begin only at an *opening*: a window whose occurrences don't all follow the same word. So the
+tree has just the suffixes that begin there, each as far as the last window before the next opening. A repeat is thus
+compared once and not once per word, and one inside which another begins is found in consecutive pieces.
 
-A passage has ``KEY``, the number ``start`` of its first word in its document, ``text``, and ``n_windows``: how
-many of its suffixes are long enough to reach that depth.
+Prefixes divide the suffixes into groups that fit a task's memory. A prefix starts as one window, and is lengthened
+for as long as too many words lie under it. These crowded prefixes are the top of the tree and stay in a table; each
+group's subtree is built by a task, to its full depth. An internal node that is a window deep or more is a repeat
+of that length, and its leaves are the occurrences. Subtrees compare words, and all before them 64-bit hashes.
+
+A passage has ``KEY``, the number ``start`` of its first word in its document, and a ``text`` of at least a window.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakedock.llm.corpus import KEY, n_groups_for
-from lakedock.llm.words import Words, cut_bytes, extended, flat_bytes, in_chunks
-from lakedock.session import materialize
+from lakedock.llm.corpus import KEY, n_groups_for, with_bloom_test
+from lakedock.llm.words import Words, cut_bytes, extended, in_chunks, offsets_of, ranges
+from lakedock.session import materialize, materialize_measured
 
 PLACE = [*KEY, "start"]
 
 _PLACE_SCHEMA = "doc long, tie long, start int"
-_EDGE_WORDS = 4
 _SUFFIXES_PER_BATCH = 50_000
 _LEAST_CROWD = 1000
 
+# The filter of openings is broadcast, and has at most so many words of 64 bits.
+_MAX_FILTER_CELLS = 1_000_000
+
 
 def first_occurrences(rows: DataFrame, *content: str) -> DataFrame:
     """The earliest ``PLACE`` of each value of ``content``. Tasks reduce their copies before the shuffle."""
     return rows.groupBy(*content).agg(F.min(F.struct(*PLACE)).alias("first")).select(*content, "first.*")
 
 
-@dataclass(frozen=True)
-class _Partition:
-    """Prefix lengths in rising order and, for those examined so far, the hashes of the prefixes that are too common."""
-
-    lengths: tuple[int, ...]
-    crowded: tuple[np.ndarray, ...] = ()
+def _window_hashes(word_hashes: np.ndarray, window: int) -> np.ndarray:
+    """A hash of the ``window`` words from each word on."""
+    hashes, covered = word_hashes, 1
+    while covered < window:
+        step = min(covered, window - covered)
+        hashes, covered = extended(hashes[:-step], hashes[step:]), covered + step
+    return hashes.view(np.int64)
 
-    def prefixes(self, words: Words, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of each suffix's prefix, and the suffixes whose prefix is not yet known to be rare enough."""
-        word_hashes, prefix = words.hashes(), np.zeros(len(starts), np.uint64)
-        unsettled, depth = np.arange(len(starts)), 0
-        for level, length in enumerate(self.lengths[: len(self.crowded) + 1]):
-            for offset in range(depth, length):
-                prefix[unsettled] = extended(prefix[unsettled], word_hashes[starts[unsettled] + offset])
-            depth = length
-            if level < len(self.crowded):
-                unsettled = unsettled[np.isin(prefix[unsettled], self.crowded[level])]
-        return prefix, unsettled
 
+def _windows(passages: DataFrame, window: int) -> DataFrame:
+    """Per window its passage, its ``offset`` there, its hash ``root``, and the hash of the word ``before`` it."""
 
-def _unsettled_prefixes(passages: DataFrame, partition: _Partition) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
             words = Words(chunk["text"])
-            prefix, unsettled = partition.prefixes(words, words.windows(partition.lengths[-1])[1])
-            distinct, counts = np.unique(prefix[unsettled], return_counts=True)
-            yield pa.record_batch({"prefix": distinct.view(np.int64), "n": counts})
+            (passage, starts), word_hashes = words.windows(window), words.hashes()
+            offset = starts - words.first[passage]
+            yield pa.record_batch(
+                {
+                    **{name: chunk[name].take(passage) for name in PLACE},
+                    "offset": offset.astype(np.int32),
+                    "root": _window_hashes(word_hashes, window)[starts],
+                    "before": np.where(offset > 0, word_hashes.view(np.int64)[starts - 1], 0),
+                }
+            )
 
-    return passages.select("text").mapInArrow(count, "prefix long, n long").groupBy("prefix").agg(F.sum("n").alias("n"))
+    return passages.mapInArrow(hashed, f"{_PLACE_SCHEMA}, offset int, root long, before long")
 
 
-def _plan(passages: DataFrame, depth: int, crowd: int) -> _Partition:
-    """Lengthen prefixes until none has more than ``crowd`` suffixes. At most one per ``crowd`` suffixes is fetched."""
-    partition = _Partition(tuple(sorted({min(2**level, depth) for level in range(depth.bit_length() + 1)})))
-    for _ in partition.lengths:
-        found = _unsettled_prefixes(passages, partition).where(F.col("n") > crowd).toArrow()["prefix"]
-        partition = _Partition(partition.lengths, (*partition.crowded, found.to_numpy().view(np.uint64)))
-        if not len(found):
-            break
-    return partition
+def _inner_openings(passages: DataFrame, window: int) -> DataFrame:
+    """Per passage with any, the ``offsets`` of its openings after its first word."""
+    windows = _windows(passages, window)
+    nodes = windows.groupBy("root").agg((F.min("before") != F.max("before")).alias("opens"))
+    roots, found = materialize_measured(nodes.where("opens").select("root"), "roots", n=F.count("*"))
+    tested = with_bloom_test(windows.where("offset > 0"), roots, F.col("root"), min(found["n"] + 1, _MAX_FILTER_CELLS))
+    openings = tested.where("may_match").join(roots, "root", "left_semi")
+    return materialize(openings.groupBy(*PLACE).agg(F.collect_list("offset").alias("offsets")), "openings")
 
 
-def _suffixes(passages: DataFrame, partition: _Partition, n_groups: int, groups: range) -> DataFrame:
-    """The suffixes of some ``groups``, cut to the tree's depth. Group -1 has those that no prefix can divide."""
-    depth = partition.lengths[-1]
+def _suffixes(passages: DataFrame, window: int) -> DataFrame:
+    """The tree's leaves: ``PLACE``, the hash ``root`` of the first window, ``n_words`` and ``text``."""
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
-            words = Words(chunk["text"])
-            passage, starts = words.windows(depth)
-            prefix, undivided = partition.prefixes(words, starts)
-            group = (prefix % n_groups).astype(np.int64)
-            group[undivided] = -1
-            wanted = np.flatnonzero((group >= groups.start) & (group < groups.stop))
-            for offset in range(0, len(wanted), _SUFFIXES_PER_BATCH):
-                some = wanted[offset : offset + _SUFFIXES_PER_BATCH]
-                owner, first = passage[some], starts[some]
+            words, n_inner = Words(chunk["text"]), pc.list_value_length(chunk["offsets"]).fill_null(0).to_numpy()
+            inner = np.repeat(words.first[:-1], n_inner) + pc.list_flatten(chunk["offsets"]).to_numpy()
+            first = np.sort(np.concatenate([words.first[:-1], inner]))
+            passage = np.repeat(np.arange(len(chunk)), n_inner + 1)
+            end = np.minimum(np.append(first[1:], len(words)) + window - 1, words.first[passage + 1])
+            start = (chunk["start"].to_numpy()[passage] + first - words.first[passage]).astype(np.int32)
+            root = _window_hashes(words.hashes(), window)[first]
+            for offset in range(0, len(first), _SUFFIXES_PER_BATCH):
+                some = slice(offset, offset + _SUFFIXES_PER_BATCH)
                 yield pa.record_batch(
                     {
-                        "group": group[some],
-                        **{name: chunk[name].take(owner) for name in KEY},
-                        "start": (chunk["start"].to_numpy()[owner] + first - words.first[owner]).astype(np.int32),
-                        "suffix": pa.array(words.phrases(first, first + depth), pa.binary()),
+                        **{name: chunk[name].take(passage[some]) for name in KEY},
+                        "start": start[some],
+                        "root": root[some],
+                        "n_words": (end[some] - first[some]).astype(np.int32),
+                        "text": pa.array(words.phrases(first[some], end[some]), pa.binary()),
                     }
                 )
 
-    return passages.mapInArrow(deal, f"group long, {_PLACE_SCHEMA}, suffix binary")
-
-
-def _edge_labels(suffixes: pa.Array) -> np.ndarray:
-    """A row for each suffix, with a number for each few of its words that is equal for equal words."""
-    data, offsets = flat_bytes(suffixes)
-    spaces = np.flatnonzero(data == ord(" ")).reshape(len(suffixes), -1)
-    starts = np.column_stack([offsets[:-1], spaces[:, _EDGE_WORDS - 1 :: _EDGE_WORDS]])
-    labels = cut_bytes(data, np.append(starts, len(data))).dictionary_encode()
-    return labels.indices.to_numpy().reshape(starts.shape)
-
+    marked = passages.join(_inner_openings(passages, window), PLACE, "left")
+    return marked.mapInArrow(cut, f"{_PLACE_SCHEMA}, root long, n_words int, text binary")
 
-def _deep_nodes(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Build the tree of ``paths``, one per row; return the rows below its deepest internal nodes, and their nodes."""
-    n_symbols = int(paths.max()) + 1
-    leaves, node = np.arange(len(paths)), np.zeros(len(paths), np.int64)
-    for symbols in paths.T:
-        edges = pa.array(node * n_symbols + symbols[leaves]).dictionary_encode()
-        node = edges.indices.to_numpy().astype(np.int64)
-        internal = np.bincount(node)[node] > 1
-        leaves, node = leaves[internal], node[internal]
-    return leaves, node
 
+def _prefixes(suffixes: DataFrame, window: int) -> DataFrame:
+    """Per suffix and ``depth`` from a window on, the hash of that ``prefix`` and of one that is a word ``longer``."""
 
-def _later_leaves(group: pa.Table) -> pa.Table:
-    """The leaves of a subtree's deep nodes, without the earliest of each."""
-    leaves, node = _deep_nodes(_edge_labels(group["suffix"].combine_chunks()))
-    places = group.select(PLACE).take(leaves)
-    order = np.lexsort([*(places[name].to_numpy() for name in reversed(PLACE)), node])
-    return places.take(order[1:][np.diff(node[order]) == 0])
-
-
-def _undivided_repeats(passages: DataFrame, partition: _Partition) -> DataFrame:
-    """The later leaves under prefixes that are crowded at full depth, as stretches of windows.
-
-    Such a prefix is a deep node already, with more leaves than a task should hold. Its earliest leaf is found
-    by an aggregate, which gives a row per crowded prefix, and the other leaves are marked where they lie.
-    """
-    earliest = defaultdict(list)
-    for _, doc, tie, start in first_occurrences(_suffixes(passages, partition, 1, range(-1, 0)), "suffix").collect():
-        earliest[doc, tie].append(start)
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def lengthen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
-            words, passage_start = Words(chunk["text"]), chunk["start"].to_numpy()
-            starts, later = words.windows(partition.lengths[-1])[1], np.zeros(len(words), bool)
-            later[starts[partition.prefixes(words, starts)[1]]] = True
-            for passage, key in enumerate(zip(*(chunk[name].to_numpy().tolist() for name in KEY))):
-                for start in earliest.get(key, ()):
-                    if 0 <= start - passage_start[passage] < words.counts[passage]:
-                        later[words.first[passage] + start - passage_start[passage]] = False
-            owner, first, end = words.runs(later)
+            words = Words(chunk["text"])
+            leaf, starts = words.windows(window)
+            added = starts - words.first[leaf]
+            sums = np.cumsum(extended(extended(words.hashes()[starts + window - 1], added.astype(np.uint64)), 0))
+            prefix = (sums - sums[np.arange(len(sums)) - added]).view(np.int64) + chunk["root"].to_numpy()[leaf]
             yield pa.record_batch(
                 {
-                    **{name: chunk[name].take(owner) for name in KEY},
-                    "start": (passage_start[owner] + first - words.first[owner]).astype(np.int32),
-                    "n_windows": (end - first).astype(np.int32),
+                    **{name: chunk[name].take(leaf) for name in (*PLACE, "root", "n_words")},
+                    "depth": (window + added).astype(np.int32),
+                    "prefix": prefix,
+                    "longer": pa.array(np.roll(prefix, -1), mask=window + added == words.counts[leaf]),
                 }
             )
 
-    return passages.mapInArrow(mark, f"{_PLACE_SCHEMA}, n_windows int")
+    schema = f"{_PLACE_SCHEMA}, root long, n_words int, depth int, prefix long, longer long"
+    return suffixes.mapInArrow(lengthen, schema)
 
 
-def repeated_windows(passages: DataFrame, depth: int, max_group: int, max_shuffle_bytes: int) -> DataFrame:
-    """The runs of ``depth`` words in stored ``passages`` that also occur earlier: ``n_windows`` from each ``PLACE`` on.
+def _is_crowded(crowd: int) -> Column:
+    return ((F.count("*") > 1) & (F.sum("n_words") > crowd)).alias("crowded")
 
-    A group has about ``max_group`` suffixes at most. Since a suffix carries its words, the groups are built
-    in as many waves as keep a shuffle to about ``max_shuffle_bytes``. The result reads intermediate tables.
+
+def _partitioned(suffixes: DataFrame, window: int, crowd: int) -> DataFrame:
+    """Give each suffix its shortest ``prefix`` that has at most ``crowd`` words under it, or no other suffix.
+
+    It is null for a suffix that ends before that. ``length`` is the depth of the deepest crowded prefix that the
+    suffix shares with an earlier one, or 0.
+    """
+    crowded_roots = suffixes.groupBy("root").agg(_is_crowded(crowd)).where("crowded").select("root")
+    crowded_roots, found = materialize_measured(crowded_roots, "crowded", n=F.count("*"))
+    as_they_are = [*PLACE, "text", F.col("root").alias("prefix"), F.lit(0).alias("length")]
+    if not found["n"]:
+        return suffixes.select(as_they_are)
+
+    under_crowded, node = suffixes.join(crowded_roots, "root", "left_semi"), ["root", "depth", "prefix"]
+    prefixes, place = _prefixes(under_crowded, window), F.struct(*PLACE)
+    top = prefixes.groupBy(node).agg(_is_crowded(crowd), F.min(place).alias("first")).where("crowded")
+    shared = F.max(F.when(place != F.col("first"), F.col("depth")).otherwise(0))
+    paths = prefixes.join(materialize(top, "top"), node).groupBy(*PLACE)
+    paths = materialize(paths.agg(F.max_by("longer", "depth").alias("prefix"), shared.alias("length")), "paths")
+    going_on = under_crowded.select(*PLACE, "text").join(paths.where("prefix IS NOT NULL"), PLACE)
+    others = suffixes.join(crowded_roots, "root", "left_anti").select(as_they_are)
+    return others.unionByName(going_on).unionByName(paths.where("prefix IS NULL"), allowMissingColumns=True)
+
+
+def _branch_depths(words: Words, order: np.ndarray) -> np.ndarray:
+    """How many first words each text in ``order`` has in common with the next one; 0 for the last."""
+    symbols, left, right = words.symbols(), order[:-1], order[1:]
+    reach = np.minimum(words.counts[left], words.counts[right])
+    differ = symbols[ranges(words.first[left], reach)] != symbols[ranges(words.first[right], reach)]
+    stops, begins = np.append(np.flatnonzero(differ), len(differ)), offsets_of(reach)[:-1]
+    return np.append(np.minimum(stops[np.searchsorted(stops, begins)] - begins, reach), 0)
+
+
+def longest_earlier_matches(suffixes: pa.Array) -> np.ndarray:
+    """For each of ``suffixes``, the most first words that it has in common with one before it.
+
+    Their tree is walked bottom-up, from its leaves in order and the depths at which neighbours branch (Kasai et al.,
+    CPM 2001). Where two branches meet, the later of their earliest leaves has found its deepest such node.
     """
-    n_suffixes, n_bytes = passages.agg(F.sum("n_windows"), F.sum(F.length("text"))).first()
-    n_groups = n_groups_for(passages.sparkSession, 2 * (n_suffixes or 0), max_group)
-    partition = _plan(passages, depth, max((n_suffixes or 0) // n_groups, min(_LEAST_CROWD, max_group // 2), 1))
-
-    n_waves = max(1, -(-(n_bytes or 0) * depth // max_shuffle_bytes))
-    groups_per_wave = -(-n_groups // n_waves)
-    repeats = []
-    for first in range(0, n_groups, groups_per_wave):
-        suffixes = _suffixes(passages, partition, n_groups, range(first, first + groups_per_wave))
-        later = materialize(suffixes.groupBy("group").applyInArrow(_later_leaves, _PLACE_SCHEMA), "repeats")
-        repeats.append(later.withColumn("n_windows", F.lit(1)))
-    if len(partition.crowded[-1]):
-        repeats.append(_undivided_repeats(passages, partition))
-    return reduce(DataFrame.unionByName, repeats)
+    words = Words(suffixes)
+    order = pc.sort_indices(cut_bytes(words.text, words.starts[words.first])).to_numpy().astype(np.int64)
+    lengths, open_nodes = [0] * len(order), []
+    for earliest, next_depth in zip(order.tolist(), _branch_depths(words, order).tolist()):
+        while open_nodes and open_nodes[-1][0] >= next_depth:
+            depth, other = open_nodes.pop()
+            earliest, later = (earliest, other) if earliest < other else (other, earliest)
+            lengths[later] = depth
+        open_nodes.append((next_depth, earliest))
+    return np.array(lengths, np.int32)
+
+
+def maximal_repeats(passages: DataFrame, window: int, max_group: int) -> DataFrame:
+    """The ``PLACE`` and ``length`` of the repeats of ``window`` words or more in stored ``passages``.
+
+    Only later occurrences are returned, and each window that also occurs earlier lies in exactly one of them.
+    A group has about as many words as ``max_group`` windows at most. The result reads intermediate tables.
+    """
+
+    def from_subtree(group: pa.Table) -> pa.Table:
+        group = group.sort_by([(name, "ascending") for name in PLACE])
+        lengths = np.maximum(longest_earlier_matches(group["text"].combine_chunks()), group["length"].to_numpy())
+        return group.select(PLACE).append_column("length", pa.array(lengths))
+
+    suffixes, found = materialize_measured(_suffixes(passages, window), "suffixes", n_words=F.sum("n_words"))
+    n_words = found["n_words"] or 0
+    n_groups = n_groups_for(passages.sparkSession, 2 * n_words, max_group * window)
+    leaves = _partitioned(suffixes, window, max(n_words // n_groups, min(_LEAST_CROWD, max_group // 2) * window))
+    groups = leaves.where("prefix IS NOT NULL").select(F.pmod("prefix", n_groups).alias("group"), "*").drop("prefix")
+    deep = groups.groupBy("group").applyInArrow(from_subtree, f"{_PLACE_SCHEMA}, length int")
+    return deep.unionByName(leaves.where("prefix IS NULL").select(*PLACE, "length")).where(F.col("length") >= window)

@@ -1,12 +1,18 @@
 import random
+from os.path import commonprefix
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from lakedock.llm import substrings
+from lakedock.llm import suffix_trees
 from lakedock.llm.substrings import remove_repeats
+from lakedock.llm.suffix_trees import longest_earlier_matches, maximal_repeats
 from tests.llm import plain
 from tests.llm.support import by_id, documents, odd_documents, prose
-from tests.support import bag
+from tests.support import bag, frame
 
 
 def assert_equals_plain(spark, texts, window, **options):
@@ -19,16 +25,46 @@ def assert_equals_plain(spark, texts, window, **options):
         assert row.n_removed == sum(end - start for start, end in row.removed)
 
 
-@pytest.mark.parametrize("window", [1, 6])
-def test_texts_of_few_different_words_equal_a_plain_search(spark, window):
+@pytest.mark.parametrize(("window", "max_group"), [(1, 200_000), (6, 200_000), (5, 6)])
+def test_texts_of_few_different_words_equal_a_plain_search(spark, window, max_group):
     rng = random.Random(window)
     words = ["a ", "b\n", "A\t ", "é\u00a0é "]
     texts = {7 * n % 61 - 9: "".join(rng.choices(words, k=rng.randrange(60))) for n in range(61)}
-    assert_equals_plain(spark, texts, window)
+    assert_equals_plain(spark, texts, window, max_group=max_group)
 
 
-def test_crowded_prefixes_and_several_waves(spark, monkeypatch):
-    monkeypatch.setattr(substrings, "_LEAST_SHUFFLE_BYTES", 1)
+def passages(spark, texts):
+    rows = [(doc, 0, 0, text.encode()) for doc, text in enumerate(texts)]
+    return frame(spark, rows, "doc bigint, tie bigint, start int, text binary")
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["a", "a\x01", "ab", "é"]), min_size=1, max_size=12), min_size=1, max_size=4))
+def test_the_depths_of_a_trees_nodes_equal_a_plain_comparison(texts):
+    suffixes = [words[start:] for words in texts for start in range(len(words))]
+    expected = [
+        max((len(commonprefix([suffix, earlier])) for earlier in suffixes[:number]), default=0)
+        for number, suffix in enumerate(suffixes)
+    ]
+    assert longest_earlier_matches(pa.array(map(" ".join, suffixes))).tolist() == expected
+
+
+@pytest.mark.parametrize("max_group", [4, 1000])
+def test_a_repeat_is_found_once_with_its_whole_length(spark, max_group):
+    words = [f"w{number}" for number in range(500)]
+    lengths = [300, 500, 19, 20, 450, 500]
+    texts = [" ".join([*["lead"] * doc, f"a{doc}", *words[:n], f"z{doc}"]) for doc, n in enumerate(lengths)]
+    found = maximal_repeats(passages(spark, texts), 20, max_group).select("doc", "start", "length")
+    assert bag(found) == {(1, 2, 300): 1, (3, 4, 20): 1, (4, 5, 450): 1, (5, 6, 500): 1}
+
+
+def test_prefixes_grow_until_their_suffixes_fit_a_group(spark):
+    texts = [f"all of us say {number % 3} {number % 7} {number}" for number in range(210)]
+    leaves = suffix_trees._partitioned(suffix_trees._suffixes(passages(spark, texts), 4), 4, crowd=70)
+    assert bag(leaves.groupBy("prefix").agg(F.count("*")).drop("prefix")) == {(10,): 21}
+
+
+def test_crowded_prefixes(spark):
     rng = random.Random(2)
     common, texts = prose(rng, 26), {}
     for doc_id in rng.sample(range(1000), 150):
