@@ -10,6 +10,7 @@ from lakedock.plans.deliveries import publish_rows, read_sides, read_zone
 from lakedock.plans.evolving import EvolvingTable
 from lakedock.plans.lake import Lake
 from lakedock.plans.replay import replay_archive
+from lakedock.plans.restore import lake_versions, restore_lake
 from lakedock.plans.rule_change import change_rule, roll_back, rules_in_force
 from lakedock.plans.single_file import convert, ingest_file, ingest_file_flagged
 from lakedock.plans.small_files import compact_lake
@@ -37,6 +38,7 @@ __all__ = [
     "ingest_batch",
     "ingest_file",
     "ingest_file_flagged",
+    "lake_versions",
     "preview_launch",
     "publish_rows",
     "read_csv",
@@ -46,6 +48,7 @@ __all__ = [
     "read_zone",
     "replay_archive",
     "required",
+    "restore_lake",
     "roll_back",
     "rules_in_force",
     "split",

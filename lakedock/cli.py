@@ -22,6 +22,7 @@ from lakedock.plans.deliveries import read_zone
 from lakedock.plans.evolving import ANY_FILE, EvolvingTable
 from lakedock.plans.lake import Lake
 from lakedock.plans.replay import replay_archive
+from lakedock.plans.restore import lake_versions, restore_lake
 from lakedock.plans.rule_change import change_rule, roll_back
 from lakedock.plans.run import LOG_FORMAT, log
 from lakedock.plans.single_file import convert, ingest_file, ingest_file_flagged
@@ -106,8 +107,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _files(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the data files that make up a zone now, for other tools to read."""
-    for path in sorted(read_zone(spark, _lake(args), args.zone).inputFiles()):
+    """Print the data files that make up a zone, for other tools to read."""
+    for path in sorted(read_zone(spark, _lake(args), args.zone, version=args.version).inputFiles()):
         print(path)
 
 
@@ -141,6 +142,17 @@ def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
             print(*delivery, sep="\t")
 
 
+def _versions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print a lake's recent versions: number, time, data files, and whether all of those are still stored."""
+    for version in lake_versions(spark, _lake(args)):
+        print(*version, sep="\t")
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make a lake hold again what it held at an earlier version."""
+    restore_lake(spark, _lake(args), args.version)
+
+
 def _transfer(spark: SparkSession, args: argparse.Namespace) -> None:
     """Move an archive to another file system, verifying each copy and never overwriting."""
     transfer_archive(spark, args.old, args.new, args.originals).groupBy("outcome").count().show()
@@ -224,6 +236,9 @@ def _parser() -> argparse.ArgumentParser:
     pending, load = command(_pending, "lake"), command(_load, "folder", "table")
     files = command(_files, "lake")
     files.add_argument("zone", choices=(RAW, VALID, INVALID, QUARANTINE))
+    files.add_argument("--version", type=int, help="default: the latest")
+    versions, restore = command(_versions, "lake"), command(_restore, "lake")
+    restore.add_argument("version", type=int)
     rule_change, rollback = command(_change_rule, "lake", "name"), command(_roll_back, "lake", "name")
     rule_change.add_argument("--since", metavar="TIME", help="take the deliveries from this day or time on")
     rule_change.add_argument("--until", metavar="TIME", help="take the deliveries before this day or time")
@@ -267,7 +282,7 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (batch, stream, load):
         sub.add_argument("--batch-bytes", type=int, default=BatchLimits.n_bytes, help="the most bytes of a batch")
         sub.add_argument("--batch-files", type=int, default=BatchLimits.n_files, help="the most files of a batch")
-    for sub in (*with_feed, files, changes, snapshot):
+    for sub in (*with_feed, files, changes, versions, restore, snapshot):
         for field in dataclasses.fields(Lake):
             sub.add_argument(f"--{field.name}", metavar="FOLDER", help=f"default: <lake>/{field.name}")
     for sub in (stream, follow):

@@ -21,7 +21,7 @@ from lakedock.functions.text import column
 from lakedock.operators.reconcile import ReconciliationError
 from lakedock.operators.split import reunite, split
 from lakedock.plans.lake import Lake
-from lakedock.plans.manifest import Change, Manifest, Selection, copies_in, new_entry
+from lakedock.plans.manifest import Change, Manifest, Selection, new_entry
 from lakedock.plans.run import Run, log, log_success
 from lakedock.session import Scratch, materialize_measured, preferring, side_by_side, work_folder
 from lakedock.sources import zones
@@ -195,23 +195,30 @@ def delivery_facts(raw: DataFrame, rule: Column, count_of_zone: dict[str, str] =
 
 
 def read_zone(
-    spark: SparkSession, lake: Lake, zone: str, feed: Feed = CATALOG_FEED, deliveries: DataFrame | None = None
+    spark: SparkSession,
+    lake: Lake,
+    zone: str,
+    feed: Feed = CATALOG_FEED,
+    deliveries: DataFrame | None = None,
+    *,
+    version: int | None = None,
 ) -> DataFrame:
     """The records of ``raw``, ``valid``, ``invalid`` or ``quarantine``; ``inputFiles`` names them for other tools.
 
-    Given ``deliveries``, it returns only theirs and opens only the data files that hold them.
+    Given ``deliveries``, it returns only theirs and opens only the data files that hold them. An earlier
+    ``version`` is read whole or not at all; ``lake_versions`` tells which ones can be.
     """
-    manifest, target = Manifest(spark, lake), lake.zones(feed)[zone]
+    manifest, target = Manifest(spark, lake, version), lake.zones(feed)[zone]
     if deliveries is None:
         return manifest.read(target).drop(zones.VERSION, zones.PART)
     chosen = Selection(deliveries.select(*DELIVERY_KEY).distinct())
-    records = target.read(spark, copies_in(target, manifest.parts_of(chosen))).drop(zones.VERSION, zones.PART)
+    records = target.read(spark, manifest.copies(target, chosen)).drop(zones.VERSION, zones.PART)
     return chosen.join(records, "left_semi").select(*map(column, records.columns))
 
 
-def read_sides(spark: SparkSession, lake: Lake, feed: Feed = CATALOG_FEED) -> DataFrame:
-    """The records of the valid and the invalid zone as of one commit, with a ``flag`` naming the zone."""
-    manifest, targets = Manifest(spark, lake), lake.zones(feed)
+def read_sides(spark: SparkSession, lake: Lake, feed: Feed = CATALOG_FEED, *, version: int | None = None) -> DataFrame:
+    """The valid and the invalid records of one ``version``, by default the latest, with a ``flag`` naming the zone."""
+    manifest, targets = Manifest(spark, lake, version), lake.zones(feed)
     sides = reunite(manifest.read(targets[VALID]), manifest.read(targets[INVALID]))
     return sides.select(*DELIVERY_KEY, *map(column, feed.columns), "flag")
 

@@ -114,14 +114,19 @@ def _latest(entries: DataFrame) -> DataFrame:
 
 
 class Manifest:
-    """A lake's manifest as it is now. Later commits don't show in it, so all reads through it agree."""
+    """A lake's manifest now, or at a ``version``. Later commits don't show in it, so all reads through it agree."""
 
-    def __init__(self, spark: SparkSession, lake: Lake) -> None:
+    def __init__(self, spark: SparkSession, lake: Lake, version: int | None = None) -> None:
         if lake.manifest is None:
             raise ValueError("This needs a lake with a manifest")
         self.spark, self._lake = spark, lake
         self._table = MergedTable(lake.manifest, f"{_DELIVERY_ENTRY}, {_PART_ENTRY}, commit int", _latest)
-        self._entries, self.version = self._table.unfolded(spark)
+        self._entries, self.version = self._table.unfolded(spark, version)
+        self._may_be_cleaned = version is not None
+
+    def kept_versions(self) -> range:
+        """The versions whose entries can still be read."""
+        return self._table.kept_states(self.spark)
 
     def deliveries(self, names: tuple[str, str] | None = None) -> DataFrame:
         """The entry of each delivery, or of those from the first to the last of two file ``names``."""
@@ -130,8 +135,11 @@ class Manifest:
 
     def changed_since(self, version: int) -> DataFrame:
         """The entries of the deliveries whose records have changed after ``version``. Older commits are skipped."""
-        later = self._deliveries(F.col("file_name").isNotNull() & (F.col("commit") > version))
-        return later.where(F.col("changed_in") > version)
+        return self.entered_since(version).where(F.col("changed_in") > version)
+
+    def entered_since(self, version: int) -> DataFrame:
+        """The entries of the deliveries whose records have changed, or have only moved, after ``version``."""
+        return self._deliveries(F.col("file_name").isNotNull() & (F.col("commit") > version))
 
     def last_batch(self) -> int:
         """The number of the last batch that a launch has published; 0 before the first."""
@@ -147,9 +155,17 @@ class Manifest:
         deliveries = chosen.join(self.deliveries(chosen.names), "left_semi")
         return self._fetch(self._entries.join(deliveries.select(F.inline("parts")), ["zone", "part"], "left_semi"))
 
+    def copies(self, zone: Zone, chosen: Selection | None = None) -> list[Copy]:
+        """What readers open of a zone, or of ``chosen`` deliveries there. Raises if a cleanup has erased any of it."""
+        entries = self.parts if chosen is None else self.parts_of(chosen)
+        copies = copies_in(zone, (entry for entry in entries if entry.visible))
+        if self._may_be_cleaned and (gone := set(copies) - zone.stored(self.spark)):
+            raise FileNotFoundError(f"{len(gone)} data files of version {self.version} are no longer in {zone.path}")
+        return copies
+
     def read(self, zone: Zone) -> DataFrame:
         """The records of a zone, with their version and part."""
-        return zone.read(self.spark, copies_in(zone, (entry for entry in self.parts if entry.visible)))
+        return zone.read(self.spark, self.copies(zone))
 
     def claim_zones(self) -> None:
         """Make the manifest's folder before the first write, and refuse zones that a lost manifest has described."""
@@ -170,7 +186,7 @@ class Manifest:
     ) -> Manifest:
         """Add entries, all or none, in place of those of the same parts and deliveries; return the new manifest.
 
-        With ``same_records`` the deliveries have only moved to other parts.
+        With ``same_records`` the deliveries keep their ``changed_in``, as when they have only moved to other parts.
         """
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         entries = listed_rows(self.spark, [entry._replace(since=now) for entry in parts], _PART_ENTRY)

@@ -18,6 +18,17 @@ from lakedock.sources.tables import read_table, table_query
 from lakedock.sources.zones import unsorted_writes
 
 
+def as_withdrawn(entries: DataFrame, reason: str) -> DataFrame:
+    """The manifest's ``entries`` of deliveries, as they are once the records have been taken out."""
+    emptied = {
+        "withdrawn": F.struct(F.lit(reason).alias("reason"), "n_rows"),
+        "parts": F.slice("parts", 1, 0),
+        **dict.fromkeys(["n_rows", "n_valid", "n_invalid"], F.lit(0)),
+        **dict.fromkeys(["as_sent", "held"], F.lit(False)),
+    }
+    return entries.withColumns(emptied)
+
+
 def withdraw(deliveries: DataFrame, lake: Lake, reason: str, feed: Feed = CATALOG_FEED) -> int:
     """Take the records of ``deliveries`` out of every zone, with one commit; return how many deliveries that were.
 
@@ -35,13 +46,7 @@ def withdraw(deliveries: DataFrame, lake: Lake, reason: str, feed: Feed = CATALO
             with unsorted_writes(spark), side_by_side(spark) as start:
                 for zone in lake.zones(feed).values():
                     start(change.write, zone)
-            emptied = {
-                "withdrawn": F.struct(F.lit(reason).alias("reason"), "n_rows"),
-                "parts": F.slice("parts", 1, 0),
-                **dict.fromkeys(["n_rows", "n_valid", "n_invalid"], F.lit(0)),
-                **dict.fromkeys(["as_sent", "held"], F.lit(False)),
-            }
-            change.commit(chosen.table.withColumns(emptied))
+            change.commit(as_withdrawn(chosen.table, reason))
         log.info("SUCCESS: withdrew %d deliveries", chosen.count)
     return chosen.count
 

@@ -65,15 +65,22 @@ class MergedTable:
         """The table, or the fold of only those stored rows that meet ``among``, which lets the scan skip the rest."""
         return self._read(spark, _live(self._parts(spark)), among)
 
-    def unfolded(self, spark: SparkSession) -> Unfolded:
-        """The stored rows, for a reader that narrows them down before it folds them."""
-        parts = self._parts(spark)
+    def unfolded(self, spark: SparkSession, n_writes: int | None = None) -> Unfolded:
+        """The rows stored now or after ``n_writes``, for a reader that narrows them down before it folds them."""
+        if n_writes is not None and n_writes not in (kept := self.kept_states(spark)):
+            raise ValueError(f"{self.path} has the versions from {kept[0]} to {kept[-1]}, not {n_writes}")
+        parts = [part for part in self._parts(spark) if n_writes is None or part.number <= n_writes]
         return Unfolded(self._scan(spark, _live(parts)), parts[0].number if parts else 0)
 
     def n_writes(self, spark: SparkSession) -> int:
         """The number of completed writes, for which no data file is listed."""
         return max((part.number for part in self._parts(spark)), default=0)
 
+    def kept_states(self, spark: SparkSession) -> range:
+        """The numbers of writes as of which the table can be read, even while the next write is under way."""
+        latest = self.n_writes(spark)
+        return range(max(latest - self.grace, 0), latest + 1)
+
     def merge(self, rows: DataFrame) -> None:
         """Insert the new keys of ``rows`` and fold the others into their stored rows."""
         spark = rows.sparkSession
