@@ -1,10 +1,12 @@
 """Removing every long run of words that already occurred earlier in the corpus.
 
-The repeats come from ``suffix_trees``. Two exact steps keep suffixes out of the trees that could tell nothing:
+The repeats come from ``suffix_trees``. Three exact steps keep suffixes out of the trees that could tell nothing:
 
 1. Each window picks an anchor, the phrase in it with the lowest hash. Equal windows pick equal anchors, so a
    window whose anchor is picked only once in the corpus would be a shallow leaf. The other windows form passages.
 2. Of equal passages only the earliest goes into the trees, since all windows of the others repeat it.
+3. Of a window that a task meets many times, only the earliest few do. Otherwise each of many near copies would be
+   cut into suffixes at the changes of all the others.
 """
 
 from __future__ import annotations
@@ -22,6 +24,9 @@ from lakedock.llm.suffix_trees import PLACE, first_occurrences, maximal_repeats
 from lakedock.llm.words import Words, extended, flat_bytes, in_chunks, offsets_of
 from lakedock.session import Scratch, materialize
 
+_PASSAGE_SCHEMA = "doc long, tie long, start int, n_windows int, text binary"
+_OCCURRENCES_PER_CHUNK = 4
+
 
 def _stretches(words: Words, lists: pa.Array, extra_words: int = 0) -> np.ndarray:
     """Which ``words`` lie in a stretch (``start``, ``n_windows``) of their text's list, or ``extra_words`` beyond."""
@@ -93,7 +98,45 @@ def _passages(texts: DataFrame, lone: DataFrame, window: int) -> DataFrame:
                 }
             )
 
-    return texts.join(lone, KEY, "left").mapInArrow(cut, "doc long, tie long, start int, n_windows int, text binary")
+    return texts.join(lone, KEY, "left").mapInArrow(cut, _PASSAGE_SCHEMA)
+
+
+def _earlier_occurrences(words: Words, starts: np.ndarray, window: int) -> np.ndarray:
+    """For the window at each of ``starts``, how many of those before it have the same words."""
+    names, covered = words.symbols().astype(np.int64), 1
+    while covered < window:
+        step = min(covered, window - covered)
+        pairs = pa.array(names[:-step] * len(words) + names[step:]).dictionary_encode()
+        names, covered = pairs.indices.to_numpy().astype(np.int64), covered + step
+    earlier = np.empty(len(starts), np.int64)
+    earlier[np.argsort(names[starts], kind="stable")] = np.arange(len(starts))
+    return earlier - offsets_of(np.bincount(names[starts]))[names[starts]]
+
+
+def _thinned(passages: DataFrame, window: int) -> DataFrame:
+    """Cut passages into the runs of windows that their chunk has had often, without ``text``, and those between."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            chunk = chunk.sort_by([(name, "ascending") for name in PLACE])
+            words = Words(chunk["text"])
+            starts = words.windows(window)[1]
+            is_surplus = _earlier_occurrences(words, starts, window) >= _OCCURRENCES_PER_CHUNK
+            for surplus in (False, True):
+                marked = np.zeros(len(words), bool)
+                marked[starts[is_surplus == surplus]] = True
+                passage, first, end = words.runs(marked)
+                texts = [None] * len(first) if surplus else words.phrases(first, end + window - 1)
+                yield pa.record_batch(
+                    {
+                        **{name: chunk[name].take(passage) for name in KEY},
+                        "start": (chunk["start"].to_numpy()[passage] + first - words.first[passage]).astype(np.int32),
+                        "n_windows": (end - first).astype(np.int32),
+                        "text": pa.array(texts, pa.binary()),
+                    }
+                )
+
+    return passages.mapInArrow(thin, _PASSAGE_SCHEMA)
 
 
 def _repeats(texts: DataFrame, window: int, max_group: int) -> DataFrame:
@@ -103,10 +146,10 @@ def _repeats(texts: DataFrame, window: int, max_group: int) -> DataFrame:
         with Scratch(spark) as inner:
             lone = materialize(_lone_windows(texts, window), "lone")
             passages = inner.keep(_passages(texts, lone, window), "passages")
-        originals = materialize(first_occurrences(passages, "text", "n_windows"), "originals")
-        copies = passages.join(originals, PLACE, "left_anti").select(*PLACE, "n_windows")
+        pieces = materialize(_thinned(first_occurrences(passages, "text"), window), "pieces")
+        copies = passages.join(pieces, PLACE, "left_anti").unionByName(pieces.where("text IS NULL")).drop("text")
         n_windows = (F.col("length") - window + 1).alias("n_windows")
-        repeated = maximal_repeats(originals, window, max_group).select(*PLACE, n_windows)
+        repeated = maximal_repeats(pieces.where("text IS NOT NULL"), window, max_group).select(*PLACE, n_windows)
         return outer.keep(_per_document(copies.unionByName(repeated)), "repeats")
 
 

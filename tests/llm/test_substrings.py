@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lakedock.llm import suffix_trees
+from lakedock.llm import substrings, suffix_trees
 from lakedock.llm.substrings import remove_repeats
 from lakedock.llm.suffix_trees import longest_earlier_matches, maximal_repeats
 from tests.llm import plain
@@ -64,7 +64,16 @@ def test_prefixes_grow_until_their_suffixes_fit_a_group(spark):
     assert bag(leaves.groupBy("prefix").agg(F.count("*")).drop("prefix")) == {(10,): 21}
 
 
-def test_crowded_prefixes(spark):
+def test_near_copies_do_not_cut_each_other_into_suffixes(spark):
+    words = [f"w{number}" for number in range(200)]
+    texts = [" ".join([*words[: n % 200], f"changed{n}", *words[n % 200 + 1 :]]) for n in range(0, 2800, 7)]
+    pieces = substrings._thinned(passages(spark, texts).coalesce(1), 20).where("text IS NOT NULL")
+    assert suffix_trees._suffixes(pieces, 20).count() < 4 * len(texts)
+    assert_equals_plain(spark, dict(enumerate(texts)), 20)
+
+
+def test_crowded_prefixes(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "_OCCURRENCES_PER_CHUNK", 1000)
     rng = random.Random(2)
     common, texts = prose(rng, 26), {}
     for doc_id in rng.sample(range(1000), 150):
