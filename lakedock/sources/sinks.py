@@ -10,6 +10,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from lakedock.operators.dealing import dealt_evenly
 from lakedock.session import preferring
 from lakedock.sources.dialects import PUBLISHED, Dialect
 
@@ -54,7 +55,7 @@ SINGLE_FILE = Layout(n_files=1)
 
 def _write(rows: DataFrame, path: str, file_format: str, layout: Layout, options: Mapping[str, str]) -> int:
     if layout.n_files is not None:
-        rows = rows.repartition(layout.n_files)
+        rows = dealt_evenly(rows, layout.n_files)
     elif layout.gather:
         rows = rows.hint("rebalance", *layout.folders)
     # Counted in the writing stage itself, where Spark takes each task's count once, even after retries.
